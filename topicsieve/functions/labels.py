@@ -8,30 +8,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topicsieve.functions.text import string_sql, strings_sql
+from topicsieve.functions.vectors import each, slots, vector
+
 # The top-level news topics: corporate, economics, government and markets.
 NEWS_CLASSES = ("CCAT", "ECAT", "GCAT", "MCAT")
 
+_TRAINING_ENTRIES = "split(upper(coalesce({}, '')), ',')"
+
+
+def class_array(classes: Sequence[str]) -> Column:
+    """The classes as an array, in slot order."""
+    return F.expr(strings_sql(classes))
+
+
+def slot_of(label: str, classes: Sequence[str]) -> Column:
+    """The slot of the class that a column names."""
+    return F.expr(f"int(array_position({strings_sql(classes)}, {label}) - 1)")
+
 
 def gold_entries(labels: str) -> Column:
     """The entries of a label line exactly as written. A null line is an empty one."""
-    return F.split(F.coalesce(labels, F.lit("")), ",")
+    return F.expr(f"split(coalesce({labels}, ''), ',')")
 
 
 def training_entries(labels: str) -> Column:
     """The upper-cased entries of a label line. A null line is an empty one."""
-    return F.split(F.upper(F.coalesce(labels, F.lit(""))), ",")
+    return F.expr(_TRAINING_ENTRIES.format(labels))
 
 
-def names_a_class(entries: Column, classes: Sequence[str]) -> Column:
-    """Whether any entry is one of ``classes``."""
-    return F.arrays_overlap(entries, F.lit(list(classes)))
+def names_a_class(labels: str, classes: Sequence[str]) -> Column:
+    """Whether a training label line names any of ``classes``."""
+    return F.arrays_overlap(training_entries(labels), class_array(classes))
 
 
-def class_mentions(entries: Column, classes: Sequence[str]) -> Column:
-    """For each class in turn, how many entries name it."""
-    return F.array(*[F.size(entries) - F.size(F.array_remove(entries, label)) for label in classes])
+def named_classes(labels: str, classes: Sequence[str]) -> Column:
+    """The distinct classes that a training label line names."""
+    return F.array_intersect(class_array(classes), training_entries(labels))
 
 
-def membership(mentions: Sequence[Column]) -> list[Column]:
+def class_mentions(labels: str, classes: Sequence[str]) -> Column:
+    """For each class in turn, how many entries of a training label line name it."""
+    return vector(
+        each(
+            "size({entries}) - size(array_remove({entries}, {label}))",
+            entries=_TRAINING_ENTRIES.format(labels),
+            label=list(map(string_sql, classes)),
+        )
+    )
+
+
+def membership(n_classes: int, mentions: str = "mentions") -> list[str]:
     """For each class in turn, 1 if it is mentioned at all and otherwise 0."""
-    return [F.least(count, F.lit(1)) for count in mentions]
+    return each("least({count}, 1)", count=slots(mentions, n_classes))
+
+
+def class_credit(n_classes: int, mentions: str = "mentions", amount: str = "1") -> list[str]:
+    """What a row adds to each class: ``amount`` for a token, the mentions for a document row."""
+    return each(
+        "if(token IS NULL, {count}, {amount} * {member})",
+        count=slots(mentions, n_classes),
+        member=membership(n_classes, mentions),
+        amount=amount,
+    )
+
+
+def net_class_credit(n_classes: int) -> list[str]:
+    """:func:`class_credit` for the mentions ``given``, less that for the mentions ``taken``."""
+    given, taken = (class_credit(n_classes, mentions) for mentions in ("given", "taken"))
+    return each("{given} - {taken}", given=given, taken=taken)

@@ -1,8 +1,11 @@
-"""From counts to class scores, and from scores to rankings and probabilities.
+"""From summed word weights to class scores, and from scores to rankings and probabilities.
 
-Scores are natural logarithms with one slot per class. A class that the model was not trained on
-has a null score and never wins. Scores are compared after rounding, so that the order of
+Scores are arrays of natural logarithms with one slot per class. A class that the model was not
+trained on has a null score and never wins. Scores are compared after rounding, so that the order of
 floating-point additions cannot decide a prediction; ties go to the last label in code point order.
+
+These expressions run once per document and use higher-order functions. That keeps a model's
+constants out of the generated code for the tokens, which can then be reused from model to model.
 """
 
 from collections.abc import Sequence
@@ -10,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import total
+from topicsieve.functions.text import strings_sql
+from topicsieve.functions.vectors import array_sql
 
 DECIMALS = 6
 
@@ -20,60 +24,55 @@ def rounded(value: Column | str) -> Column:
     return F.round(value, DECIMALS)
 
 
-def naive_bayes_scores(
-    class_docs: Sequence[Column],
-    class_tokens: Sequence[Column],
-    vocabulary: Column,
-    evidence: Sequence[Column],
-    n_tokens: Column,
+def linear_scores(
+    offsets: Sequence[float | None],
+    token_costs: Sequence[float] | None = None,
+    length: str = "n_tokens",
+    block: int = 0,
 ) -> Column:
+    """Per class, ``offset + evidence - length * token cost``; null where there is no offset.
+
+    ``block`` picks the setting if ``evidence`` holds several side by side.
+    """
+    score = f"offset + evidence[{block * len(offsets)} + slot]"
+    if token_costs is not None:
+        score += f" - {length} * {array_sql(token_costs)}[slot]"
+    return F.expr(f"transform({array_sql(offsets)}, (offset, slot) -> {score})")
+
+
+def naive_bayes_scores() -> Column:
     """Add-one multinomial scores for a model whose totals differ from row to row.
 
-    ``evidence`` is the sum of ``ln(count + 1)`` over the document's token occurrences. A model
-    without a vocabulary scores no class.
+    The row has the model's ``class_docs``, ``class_tokens`` and ``vocabulary``, and the document's
+    ``n_tokens`` and ``evidence``, which is the sum of ``ln(count + 1)`` over its token occurrences.
+    A model without a vocabulary scores no class.
     """
-    log_all_docs = F.log(total(docs + F.least(docs, F.lit(1)) for docs in class_docs))
-    return F.array(
-        *[
-            F.when(
-                (docs > 0) & (vocabulary > 0),
-                F.log(docs + 1) - log_all_docs + weight - n_tokens * F.log(tokens + vocabulary),
-            )
-            for docs, tokens, weight in zip(class_docs, class_tokens, evidence, strict=True)
-        ]
+    return F.expr(
+        """transform(class_docs, (n_docs, slot) -> CASE WHEN n_docs > 0 AND vocabulary > 0 THEN
+            ln((n_docs + 1) / aggregate(class_docs, 0D, (so_far, n) -> so_far + n + least(n, 1)))
+            + evidence[slot] - n_tokens * ln(class_tokens[slot] + vocabulary) END)"""
     )
 
 
-def ranked_classes(scores: Sequence[Column], classes: Sequence[str]) -> Column:
+def ranked_classes(classes: Sequence[str], scores: str = "scores") -> Column:
     """Structs of ``label``, ``slot`` and ``log_score``, best first; unscored classes are null."""
-    return F.sort_array(_contenders(scores, classes), asc=False)
+    return F.sort_array(_contenders(classes, scores), asc=False)
 
 
-def best_class(scores: Sequence[Column], classes: Sequence[str]) -> Column:
+def best_class(classes: Sequence[str], scores: str = "scores") -> Column:
     """The first struct of :func:`ranked_classes`, without sorting the others."""
-    return F.array_max(_contenders(scores, classes))
-
-
-def probabilities(scores: Sequence[Column]) -> list[Column]:
-    """Scores as probabilities, shifted by their maximum so that long documents cannot underflow."""
-    highest = F.array_max(F.array(*scores))
-    odds = [F.coalesce(F.exp(score - highest), F.lit(0.0)) for score in scores]
-    all_odds = total(odds)
-    return [value / all_odds for value in odds]
-
-
-def _contenders(scores: Sequence[Column], classes: Sequence[str]) -> Column:
-    return F.array(
-        *[
-            F.when(
-                F.isnotnull(score),
-                F.struct(
-                    rounded(score).alias("rounded_score"),
-                    F.lit(label).alias("label"),
-                    F.lit(slot).alias("slot"),
-                    score.alias("log_score"),
-                ),
-            )
-            for slot, (score, label) in enumerate(zip(scores, classes, strict=True))
-        ]
+    return F.array_max(_contenders(classes, scores))
+
+
+def probabilities(scores: str = "scores") -> Column:
+    """Scores as probabilities. Only differences are exponentiated, so length cannot underflow."""
+    odds_against = f"aggregate({scores}, 0D, (odds, rival) -> odds + coalesce(exp(rival - own), 0))"
+    return F.expr(f"transform({scores}, own -> if(own IS NULL, 0D, 1 / {odds_against}))")
+
+
+def _contenders(classes: Sequence[str], scores: str) -> Column:
+    return F.expr(
+        f"""transform({scores}, (score, slot) -> CASE WHEN score IS NOT NULL THEN named_struct(
+            'rounded_score', round(score, {DECIMALS}), 'label', {strings_sql(classes)}[slot],
+            'slot', slot, 'log_score', score) END)"""
     )

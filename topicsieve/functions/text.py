@@ -25,6 +25,11 @@ def string_sql(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def strings_sql(values: Iterable[str]) -> str:
+    """A SQL array of strings."""
+    return f"array({', '.join(map(string_sql, values))})"
+
+
 def pieces_sql(text: str) -> str:
     """The lower-cased pieces between white space, empty ones included. Null text is blank.
 

@@ -1,38 +1,70 @@
 """Short numeric vectors held in array columns, typically with one slot per class.
 
-Arithmetic is spelled out slot by slot, which keeps it inside whole-stage code generation and lets
-sums use hash aggregation with map-side combining.
+Arithmetic that runs once per token is spelled out slot by slot, which keeps it inside whole-stage
+code generation and lets sums use hash aggregation with map-side combining. The slots are written
+as SQL terms and parsed together: built from ``Column`` objects, a wide vector takes thousands of
+calls into the JVM.
+
+    >>> each("ln({n} + {alpha})", n=slots("counts", 2), alpha=0.5)
+    ['ln((counts[0]) + 0.5D)', 'ln((counts[1]) + 0.5D)']
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A SQL expression, or a number. ``None`` is a missing number.
+Term = str | int | float | None
+
 
-def slots(vector: str, width: int) -> list[Column]:
+def slots(name: str, width: int) -> list[str]:
     """The first ``width`` elements of an array column."""
-    return [F.expr(f"{vector}[{slot}]") for slot in range(width)]
+    return [f"{name}[{slot}]" for slot in range(width)]
 
 
-def sum_slots(values: Iterable[Column]) -> Column:
-    """An aggregate that sums each value into its own slot; nulls and empty groups give 0."""
-    zero = F.lit(0)
-    return F.array(*[F.coalesce(F.sum(value), zero) for value in values])
+def each(formula: str, **arguments: Term | Sequence[Term]) -> list[str]:
+    """Fill in ``formula`` once per slot. Lists give each slot its own term; others are shared."""
+    lists = {name: terms for name, terms in arguments.items() if not isinstance(terms, Term)}
+    per_slot = (arguments | dict(zip(lists, terms)) for terms in zip(*lists.values(), strict=True))
+    return [formula.format(**{name: sql(term) for name, term in own.items()}) for own in per_slot]
 
 
-def total(values: Iterable[Column]) -> Column:
-    """The sum of several columns within one row."""
-    return reduce(add, values)
+def total(terms: Iterable[Term]) -> str:
+    """The sum of several terms within one row."""
+    return f"({' + '.join(map(sql, terms))})"
 
 
-def dot(left: Sequence, right: Sequence) -> Column:
+def dot(left: Sequence[Term], right: Sequence[Term]) -> str:
     """The inner product of two vectors within one row."""
-    return total(a * b for a, b in zip(left, right, strict=True))
+    return total(each("{a} * {b}", a=left, b=right))
+
+
+def array_sql(terms: Iterable[Term]) -> str:
+    """The terms as a SQL array."""
+    return f"array({', '.join(map(sql, terms))})"
+
+
+def vector(terms: Iterable[Term]) -> Column:
+    """The terms as an array column."""
+    return F.expr(array_sql(terms))
+
+
+def sum_slots(terms: Sequence[Term]) -> Column:
+    """An aggregate that sums each term into its own slot; nulls and empty groups give 0."""
+    return vector(each("coalesce(sum({term}), 0)", term=terms))
 
 
 def blocks(values: Sequence, size: int) -> list[Sequence]:
     """Cut a vector that holds several settings side by side into one block per setting."""
     return [values[start : start + size] for start in range(0, len(values), size)]
+
+
+def sql(term: Term) -> str:
+    """A term in a form that is safe inside a larger expression. Numbers keep their full width."""
+    if term is None:
+        return "double(NULL)"
+    if isinstance(term, str):
+        return f"({term})"
+    literal = f"{term}L" if isinstance(term, int) else f"{float(term)!r}D"
+    return f"({literal})" if literal.startswith("-") else literal

@@ -10,13 +10,12 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import class_mentions, training_entries
-from topicsieve.functions.vectors import slots, sum_slots, total
+from topicsieve.functions.labels import class_credit, class_mentions, net_class_credit, slot_of
+from topicsieve.functions.vectors import slots, sum_slots, total, vector
 from topicsieve.operators.families import ModelFamily, class_totals
 from topicsieve.operators.grading import grade_counts, with_accuracy
-from topicsieve.operators.holdout import prediction_is_mentioned
 from topicsieve.operators.lookup import size_up
-from topicsieve.operators.model import class_credit, class_set, credit_rows, training_documents
+from topicsieve.operators.model import class_set, training_documents
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
 from topicsieve.sources.folders import materialize
 from topicsieve.sources.tables import local_table
@@ -46,7 +45,9 @@ def daily_retrain_backtest(
         "doc_id", "day", "tokens", F.element_at("history", -1)["given"].alias("mentions")
     ).where(F.array_max("mentions") > 0)
 
-    base = credit_rows(tokenizer.tokenize(training_documents(corpus, classes)), width)
+    base = tokenizer.occurrences(training_documents(corpus, classes), document_row=True).select(
+        "token", vector(class_credit(width)).alias("counts")
+    )
     asked_for = occurrences(gradable.select("day", "tokens")).withColumn("needed", F.lit(True))
     events = _label_changes(labelled, width)
     for more in (base, asked_for):
@@ -58,7 +59,7 @@ def daily_retrain_backtest(
     grades = (
         ModelFamily(classes, tokenizer, "day", counts, size_up(totals))
         .predict(gradable)
-        .withColumn("correct", prediction_is_mentioned(classes))
+        .withColumn("correct", F.get("mentions", slot_of("prediction", classes)) > 0)
         .groupBy("day")
         .agg(*grade_counts())
     )
@@ -71,7 +72,7 @@ def _label_histories(label_feed: DataFrame, classes: Sequence[str]) -> DataFrame
 
     Entries are reduced to one per story and day first, so even a flooded story has a short history.
     """
-    mentions = class_mentions(training_entries("labels"), classes).alias("mentions")
+    mentions = class_mentions("labels", classes).alias("mentions")
     by_day = Window.partitionBy("doc_id").orderBy("entered_on")
     return (
         label_feed.groupBy(
@@ -93,11 +94,10 @@ def _label_changes(labelled: DataFrame, width: int) -> DataFrame:
         .withColumn("day", F.date_add(F.greatest("day", "entered_on"), 1))
         .withColumn("added", F.sign(F.array_max("given")) - F.sign(F.array_max("taken")))
     )
-    credits = zip(class_credit(slots("given", width)), class_credit(slots("taken", width)))
     return occurrences(changes, document_row=True).select(
         "day",
         "token",
-        F.array(*[given - taken for given, taken in credits]).alias("counts"),
+        vector(net_class_credit(width)).alias("counts"),
         F.when(F.isnull("token"), F.col("added").cast("long")).alias("added"),
     )
 
@@ -110,6 +110,7 @@ def _running_counts(events: DataFrame, width: int) -> DataFrame:
     changes = slots("counts", width)
     up_to_day = Window.partitionBy("token").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     now = total(slots("so_far", width))
+    gained = f"if(token IS NULL, 0, int({now} > 0) - int({now} - {total(changes)} > 0))"
     return (
         events.groupBy("token", "day")
         .agg(
@@ -117,8 +118,8 @@ def _running_counts(events: DataFrame, width: int) -> DataFrame:
             F.sum("added").alias("added"),
             F.bool_or("needed").alias("needed"),
         )
-        .withColumn("so_far", F.array(*[F.sum(n).over(up_to_day) for n in changes]))
-        .withColumn("gained", (now > 0).cast("int") - (now - total(changes) > 0).cast("int"))
+        .withColumn("so_far", F.array(*[F.sum(F.expr(n)).over(up_to_day) for n in changes]))
+        .withColumn("gained", F.expr(gained))
     )
 
 

@@ -1,16 +1,17 @@
 """How far the scores can be trusted: as a ranking, and as probabilities."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.scores import best_class, probabilities, rounded
-from topicsieve.functions.vectors import dot, slots, total
-from topicsieve.operators.grading import grade_counts, in_gold, with_gold
+from topicsieve.functions.scores import best_class, probabilities, ranked_classes, rounded
+from topicsieve.functions.vectors import array_sql, dot, each, slots, total, vector
+from topicsieve.operators.grading import gold_flags, grade_counts, in_gold, with_gold
 from topicsieve.operators.line_search import LogLossLine
 from topicsieve.operators.model import Model
-from topicsieve.operators.ranking import running_totals
+from topicsieve.operators.ranking import greatest_per_key, running_totals
 from topicsieve.operators.scoring import score
 from topicsieve.sources.folders import materialize
 from topicsieve.sources.tables import local_table
@@ -21,27 +22,21 @@ CONFIDENCE_BIN_STARTS = (0.0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99, 0.999)
 def ranking_quality(model: Model, docs: DataFrame, gold_labels: DataFrame) -> DataFrame:
     """Per trained class, the exact area under the ROC curve and the average precision.
 
-    Documents are ranked by their lead: the class's score minus the best of the others. Equal leads
-    are counted together first, so a crowd of identical documents is a single row of the ranking.
+    Documents are ranked by their lead: the class's score minus the best of the others.
     """
     scores, trained = slots("scores", len(model.classes)), model.trained_slots
     contested = [(model.classes[slot],) for slot in trained if len(trained) > 1]
-    leads = [
-        rounded(own - F.array_max(F.array(F.lit(None), *scores[:slot], *scores[slot + 1 :])))
-        for slot, own in enumerate(scores)
-    ]
-    levels = (
-        with_gold(score(model, docs), gold_labels)
-        .select(model.per_trained_class(lead=leads, positive=list(map(in_gold, model.classes))))
-        .groupBy("label", "lead")
-        .agg(F.count_if("positive").alias("hits"), F.count_if(~F.col("positive")).alias("misses"))
+    rivals = [array_sql([None, *scores[:slot], *scores[slot + 1 :]]) for slot in range(len(scores))]
+    leads = each("{own} - array_max({rivals})", own=scores, rivals=rivals)
+    rows = with_gold(score(model, docs), gold_labels).select(
+        model.per_trained_class(lead=leads, positive=gold_flags(model.classes))
     )
     hits, misses = F.col("hits").cast("double"), F.col("misses")
     hits_so_far, misses_so_far = F.col("running_hits"), F.col("running_misses")
     pairs_won = hits * (F.col("total_misses") - misses_so_far + misses / 2)
     precision = hits_so_far / (hits_so_far + misses_so_far)
     quality = (
-        running_totals(materialize(levels), "label", F.desc("lead"), ["hits", "misses"])
+        _ranked_levels(rows, rounded("lead"))
         .groupBy("label")
         .agg(
             F.sum("hits").alias("n_positive"),
@@ -54,6 +49,54 @@ def ranking_quality(model: Model, docs: DataFrame, gold_labels: DataFrame) -> Da
     return labels.join(quality, "label", "left").fillna(0, ["n_positive", "n_negative"])
 
 
+def best_thresholds(log_odds: DataFrame, gold_labels: DataFrame) -> DataFrame:
+    """Per ``label``, the cut-off on ``log_odds`` that gives the highest F1; the highest, if several.
+
+    A document is given the class if it reaches the cut-off. Every value that occurs is tried.
+    """
+    rows = with_gold(log_odds, gold_labels).withColumn("positive", in_gold("label"))
+    candidates = _ranked_levels(rows, F.col("log_odds")).selectExpr(
+        "label",
+        "level AS threshold",
+        "running_hits + running_misses AS n_assigned",
+        "running_hits / n_assigned AS precision_rate",
+        "running_hits / greatest(total_hits, 1) AS recall_rate",
+        "2 * running_hits / (n_assigned + total_hits) AS f1",
+    )
+    return greatest_per_key(candidates, ["label"], ["f1", "threshold"]).select(candidates.columns)
+
+
+def shortlist_classes(
+    model: Model, held_out: DataFrame, gold_labels: DataFrame, docs: DataFrame, coverage_pct: int = 98
+) -> DataFrame:
+    """For each of ``docs``, the fewest best ``classes`` that hold a right one often enough.
+
+    This is split conformal prediction. The held-out documents show how far the best gold class can
+    trail the winner; every class within the ``coverage_pct`` percentile of that gap is listed. With
+    too few held-out documents to tell, all trained classes are.
+    """
+    scores = slots("scores", len(model.classes))
+    gold_scores = each("if({due}, {score}, NULL)", due=gold_flags(model.classes), score=scores)
+    gap = rounded(F.array_max("scores") - F.array_max(vector(gold_scores))).alias("gap")
+    gaps = with_gold(score(model, held_out), gold_labels).groupBy(F.lit(0).alias("pool"), gap).count()
+    (widest,) = (
+        running_totals(materialize(gaps).where("gap IS NOT NULL"), "pool", F.asc("gap"), ["count"])
+        .where(F.col("running_count") * 100 >= (F.col("total_count") + 1) * coverage_pct)
+        .agg(F.coalesce(F.min("gap"), F.lit(math.inf)))
+        .first()
+    )
+
+    def is_close(entry: Column) -> Column:
+        return rounded(F.array_max("scores") - entry["log_score"]) <= widest
+
+    listed = F.filter(ranked_classes(model.classes), is_close)["label"].alias("listed")
+    return (
+        score(model, docs)
+        .select("doc_id", listed)
+        .selectExpr("doc_id", "array_join(listed, ',') AS classes", "size(listed) AS n_classes")
+    )
+
+
 def calibration_table(
     model: Model,
     docs: DataFrame,
@@ -61,18 +104,17 @@ def calibration_table(
     bin_starts: Sequence[float] = CONFIDENCE_BIN_STARTS,
 ) -> DataFrame:
     """Confidence against real accuracy per bin, and what a cut-off at each bin would cover."""
-    scores = slots("scores", len(model.classes))
-    confidence = rounded(F.get(F.array(*probabilities(scores)), "best.slot"))
-    own_bin = total((F.col("confidence") >= start).cast("int") for start in bin_starts)
+    confidence = rounded(F.get(probabilities(), "best.slot")).alias("confidence")
+    own_bin = total(each("int(confidence >= {start})", start=bin_starts))
     bins = (
         with_gold(score(model, docs), gold_labels)
-        .withColumn("best", best_class(scores, model.classes))
-        .select(confidence.alias("confidence"), in_gold(F.col("best.label")).alias("correct"))
-        .groupBy(own_bin.alias("own_bin"))
+        .withColumn("best", best_class(model.classes))
+        .select(confidence, in_gold("best.label").alias("correct"))
+        .groupBy(F.expr(own_bin).alias("own_bin"))
         .agg(*grade_counts(), F.sum("confidence").alias("confidence"))
     )
 
-    def summed(column: str, bins_included: str = "true"):
+    def summed(column: str, bins_included: str = "true") -> Column:
         return F.expr(f"sum({column}) FILTER (WHERE {bins_included})")
 
     inside, covered = "own_bin = bin_no", "own_bin >= bin_no"
@@ -100,15 +142,16 @@ def fit_temperature(
     convex in the inverse of the temperature, so that is what is searched.
     """
     trained = model.trained_slots
-    scores = [F.col("scores")[slot] for slot in trained]
-    target = [in_gold(model.classes[slot]).cast("double") for slot in trained]
+    scores = [f"scores[{slot}]" for slot in trained]
+    target = each("double({flag})", flag=gold_flags([model.classes[slot] for slot in trained]))
+    above_gold = each("{own} - {gold}", own=scores, gold=dot(scores, target))
     points = (
         with_gold(score(model, docs), gold_labels)
-        .where(total(target) == 1)
+        .where(f"{total(target)} = 1")
         .select(
-            F.lit([0.0] * len(trained)).alias("start"),
-            F.array(*[value - dot(scores, target) for value in scores]).alias("direction"),
-            F.array(*target).alias("target"),
+            vector([0.0] * len(trained)).alias("start"),
+            vector(above_gold).alias("direction"),
+            vector(target).alias("target"),
         )
     )
     line = LogLossLine(materialize(points), len(trained))
@@ -119,3 +162,14 @@ def fit_temperature(
         row = (line.n_docs, 1 / after.step, before.loss, after.loss)
     schema = "n_docs BIGINT, temperature DOUBLE, loss_before DOUBLE, loss_after DOUBLE"
     return local_table(docs.sparkSession, [row], schema)
+
+
+def _ranked_levels(rows: DataFrame, level: Column) -> DataFrame:
+    """Per ``label`` and level, highest first, the running ``hits`` and ``misses`` of ``positive``.
+
+    Equal levels are counted together first, so a crowd of identical documents is a single row.
+    """
+    levels = rows.groupBy("label", level.alias("level")).agg(
+        F.expr("count_if(positive) AS hits"), F.expr("count_if(NOT positive) AS misses")
+    )
+    return running_totals(materialize(levels), "label", F.desc("level"), ["hits", "misses"])

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicsieve.functions.labels import class_array, slot_of
 from topicsieve.operators.centroids import assign, cluster_sums
 from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
@@ -63,9 +64,8 @@ def discover_subtopics(
         its ``class_share``, an ``example_story_id`` and its ``typical_words``. Those are the words
         that several of its stories hold and that most set it apart from the rest of its class.
     """
-    classes = F.lit(list(model.classes))
     docs = materialize(model.tokenizer.tokenize(stories.select("doc_id", "text")))
-    group_no = (F.array_position(classes, F.col("prediction")) - 1).cast("int").alias("group_no")
+    group_no = slot_of("prediction", model.classes).alias("group_no")
     grouped = docs.join(predict(model, docs).select("doc_id", group_no), "doc_id")
     members = materialize(cluster(grouped, themes_per_class, len(model.classes)))
 
@@ -93,7 +93,7 @@ def discover_subtopics(
         .groupBy(*themes.frame.columns)
         .agg(F.array_join(in_order, " ").alias("typical_words"))
         .select(
-            F.get(classes, "group_no").alias("prediction"),
+            F.get(class_array(model.classes), "group_no").alias("prediction"),
             F.row_number().over(by_size).alias("theme_no"),
             "n_stories",
             (F.col("n_stories") / F.col("class_stories")).alias("class_share"),

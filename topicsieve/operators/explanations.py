@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.scores import rounded
-from topicsieve.functions.vectors import slots, sum_slots, total
+from topicsieve.functions.vectors import each, slots, sum_slots, total, vector
 from topicsieve.operators.lookup import lookup
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import top_per_group
@@ -19,19 +19,21 @@ def token_evidence(model: Model, docs: DataFrame) -> DataFrame:
         "token",
         "tf",
         F.isnotnull("counts").alias("seen"),
-        *[F.zeroifnull(n).alias(f"n_{label.lower()}") for label, n in counts],
+        *[F.zeroifnull(F.expr(n)).alias(f"n_{label.lower()}") for label, n in counts],
     )
 
 
 def top_words(model: Model, k: int = 50) -> DataFrame:
     """Per class, the ``k`` of its words that are likeliest there relative to the other classes."""
     tally = model.tally
-    everywhere, all_tokens = total(tally.counts), sum(tally.occurrences)
-    log_ratios = [
-        F.log((n + 1) / (tokens + tally.vocabulary))
-        - F.log((everywhere - n + 1) / (all_tokens - tokens + tally.vocabulary))
-        for n, tokens in zip(tally.counts, tally.occurrences)
-    ]
+    log_ratios = each(
+        "ln(({n} + 1) / ({own} + {v})) - ln(({everywhere} - {n} + 1) / ({whole} - {own} + {v}))",
+        n=tally.counts,
+        everywhere=total(tally.counts),
+        own=tally.occurrences,
+        whole=sum(tally.occurrences),
+        v=tally.vocabulary,
+    )
     rows = (
         tally.words.select("token", model.per_trained_class(n=tally.counts, log_ratio=log_ratios))
         .where(F.col("n") > 0)
@@ -47,19 +49,19 @@ def explain_predictions(model: Model, docs: DataFrame, k: int = 3) -> DataFrame:
     The two classes are known only once the document is scored, so its looked-up words are kept
     beside the sums. That list is no longer than the document that it came from.
     """
-    weights = [F.zeroifnull(weight) for weight in slots("weights", len(model.classes))]
-    word = F.struct("token", "tf", F.array(*weights).alias("weights"))
+    weights = each("coalesce({weight}, 0)", weight=slots("weights", len(model.classes)))
+    word = F.struct("token", "tf", vector(weights).alias("weights"))
     scored = (
         lookup(docs, count_weights(model), ["token"], model.tokenizer.bags)
         .groupBy("doc_id")
         .agg(
             F.sum("tf").alias("n_tokens"),
-            sum_slots(F.col("tf") * weight for weight in weights).alias("evidence"),
+            sum_slots(each("tf * {weight}", weight=weights)).alias("evidence"),
             F.collect_list(word).alias("words"),
         )
         .withColumn("scores", model_scores(model))
     )
-    costs = F.lit(model.log_denominators())
+    costs = vector(model.log_denominators())
 
     def weighed(word: Column) -> Column:
         best, second = (

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.functions.labels import class_credit
 from topicsieve.functions.scores import naive_bayes_scores
-from topicsieve.functions.vectors import slots, sum_slots
+from topicsieve.functions.vectors import slots, sum_slots, vector
 from topicsieve.operators.lookup import Sized, lookup, measure, size_up
-from topicsieve.operators.model import EmptyModelError, class_credit, class_set, training_documents
-from topicsieve.operators.scoring import choose_class, sum_weights
-from topicsieve.operators.tally import WeightTable, add_up
+from topicsieve.operators.model import EmptyModelError, class_set, training_documents
+from topicsieve.operators.scoring import choose_class, log_counts, sum_weights
+from topicsieve.operators.tally import WeightTable, add_up, of_documents, of_words
 from topicsieve.operators.tokenizer import Tokenizer, carried_columns, occurrences
 from topicsieve.sources.folders import materialize
 
@@ -44,30 +45,23 @@ class ModelFamily:
         The prediction is null if that model has no vocabulary.
         """
         width = len(self.classes)
-        weights = F.array(*[F.log(n + 1) for n in slots("counts", width)]).alias("weights")
+        weights = vector(log_counts(slots("counts", width))).alias("weights")
         table = self.counts.frame.select(self.key, "token", weights)
         summed = sum_weights(
             docs, self.tokenizer.occurrences, WeightTable(table, self.counts.n_bytes, width)
         )
-        scores = naive_bayes_scores(
-            slots("class_docs", width),
-            slots("class_tokens", width),
-            F.col("vocabulary"),
-            slots("evidence", width),
-            F.col("n_tokens"),
-        )
-        scored = lookup(summed, self.totals, [self.key])
-        return choose_class(
-            scored.select(*carried_columns(docs), scores.alias("scores")), self.classes
+        scored = lookup(summed, self.totals, [self.key]).select(
+            *carried_columns(docs), naive_bayes_scores().alias("scores")
         )
+        return choose_class(scored, self.classes)
 
 
 def class_totals(width: int) -> list[Column]:
     """The aggregates ``class_docs`` and ``class_tokens`` over rows of ``token`` and ``counts``."""
-    counts, is_word = slots("counts", width), F.isnotnull("token")
+    counts = slots("counts", width)
     return [
-        sum_slots(F.when(~is_word, n) for n in counts).alias("class_docs"),
-        sum_slots(F.when(is_word, n) for n in counts).alias("class_tokens"),
+        sum_slots(of_documents(counts)).alias("class_docs"),
+        sum_slots(of_words(counts)).alias("class_tokens"),
     ]
 
 
@@ -87,9 +81,8 @@ def predict_per_source(
     width = len(classes)
     examples = tokenizer.tokenize(training_documents(corpus, classes))
     rows = occurrences(examples.withColumn("has_token", F.size("tokens") > 0), document_row=True)
-    usable = (F.isnull("token") & F.col("has_token")).cast("int")
-    credit = F.array(*class_credit(slots("mentions", width)), usable).alias("counts")
-    by_source = materialize(add_up(rows.select("source", "token", credit), width + 1, ["source"]))
+    credit = [*class_credit(width), "int(token IS NULL AND has_token)"]
+    by_source = materialize(add_up(rows, credit, ["source"]))
 
     large_sources = measure(
         by_source.where(F.isnull("token") & F.isnotnull("source"))
@@ -97,7 +90,7 @@ def predict_per_source(
         .select("source", F.concat(F.lit("source "), "source").alias("model"))
     )
     own = lookup(by_source, large_sources, ["source"]).where(F.isnotnull("model")).drop("source")
-    general = add_up(by_source, width + 1).withColumn("model", F.lit(GENERAL_MODEL))
+    general = add_up(by_source, slots("counts", width)).withColumn("model", F.lit(GENERAL_MODEL))
     counts = materialize(own.unionByName(general))
     words = size_up(counts.where(F.isnotnull("token")))
     if words.n_bytes == 0:

@@ -4,19 +4,31 @@ A prediction is correct if it equals any entry of the gold line exactly as writt
 without a prediction or without a gold row are not graded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import gold_entries
-from topicsieve.functions.vectors import slots, total
+from topicsieve.functions.labels import class_array, gold_entries
+from topicsieve.functions.text import string_sql
+from topicsieve.functions.vectors import each, slots, total, vector
+from topicsieve.operators.model import per_class
 from topicsieve.sources.tables import local_table
 
 # The lower ends of the document length bands, in tokens, with their names.
 LENGTH_BANDS = ((1, "1-9"), (10, "10-49"), (50, "50-199"), (200, "200+"))
 
+# The 95th percentile of the chi-square distribution with one degree of freedom.
+SIGNIFICANT_CHI_SQUARE = 3.841459
+
+RATES = {
+    "precision_rate": "{tp} / greatest({tp} + {fp}, 1)",
+    "recall_rate": "{tp} / greatest({tp} + {fn}, 1)",
+    "f1": "2 * {tp} / greatest(2 * {tp} + {fp} + {fn}, 1)",
+}
+
 
 def with_gold(rows: DataFrame, gold_labels: DataFrame, keep_ungraded: bool = False) -> DataFrame:
     """Add each document's gold line as ``gold``, a null line being an empty one.
@@ -27,15 +39,20 @@ def with_gold(rows: DataFrame, gold_labels: DataFrame, keep_ungraded: bool = Fal
     return rows.join(gold, "doc_id", "left" if keep_ungraded else "inner")
 
 
-def in_gold(label: Column | str) -> Column:
-    """Whether a label, given as a column or a plain value, is an entry of ``gold``."""
-    return F.array_contains(gold_entries("gold"), label)
+def in_gold(label: str) -> Column:
+    """Whether the label in the given column is an entry of ``gold``."""
+    return F.array_contains(gold_entries("gold"), F.col(label))
+
+
+def gold_flags(classes: Sequence[str]) -> list[str]:
+    """For each class in turn, whether it is an entry of ``gold``."""
+    return each("array_contains(split(gold, ','), {label})", label=list(map(string_sql, classes)))
 
 
 def grade(predictions: DataFrame, gold_labels: DataFrame, keep_ungraded: bool = False) -> DataFrame:
     """The graded predictions, with ``gold`` and the boolean ``correct``."""
     paired = with_gold(predictions, gold_labels, keep_ungraded)
-    return paired.withColumn("correct", F.when(F.isnotnull("gold"), in_gold(F.col("prediction"))))
+    return paired.withColumn("correct", F.when(F.isnotnull("gold"), in_gold("prediction")))
 
 
 def grade_counts() -> list[Column]:
@@ -70,7 +87,7 @@ def accuracy_by_source_and_length(graded: DataFrame) -> DataFrame:
 
 def confusion_matrix(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Documents by their set of gold classes and their prediction; each one counts once."""
-    named = F.concat_ws(",", *[F.when(in_gold(label), label) for label in sorted(classes)])
+    named = F.array_join(F.array_intersect(class_array(sorted(classes)), gold_entries("gold")), ",")
     gold_classes = F.coalesce(F.nullif(named, F.lit("")), F.lit("NONE")).alias("gold_classes")
     cells = graded.groupBy(gold_classes, "prediction").agg(F.count("*").alias("n_docs"))
     row_docs = F.sum("n_docs").over(Window.partitionBy("gold_classes"))
@@ -78,7 +95,7 @@ def confusion_matrix(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 
 def precision_recall(
-    rows: DataFrame, classes: Sequence[str], chosen: Sequence[Column] | None = None
+    rows: DataFrame, classes: Sequence[str], chosen: Sequence[str] | None = None
 ) -> DataFrame:
     """Precision, recall and F1 per class, then their ``MICRO`` and ``MACRO`` averages.
 
@@ -87,22 +104,56 @@ def precision_recall(
     """
     outcomes = _outcomes(classes, chosen)
     counted = rows.agg(
-        *[F.array(*map(F.count_if, cases)).alias(name) for name, cases in outcomes.items()]
+        *[vector(each("count_if({case})", case=outcomes[name])).alias(name) for name in outcomes]
+    )
+    counts = {name: slots(name, len(classes)) for name in outcomes}
+    pooled = {name: [total(terms)] for name, terms in counts.items()}
+    report = {name: counts[name] + 2 * pooled[name] for name in outcomes}
+    for name, formula in RATES.items():
+        own = each(formula, **counts)
+        report[name] = [*own, *each(formula, **pooled), f"{total(own)} / {len(classes)}"]
+    labels = [*classes, "MICRO", "MACRO"]
+    return counted.select(per_class(labels, range(len(labels)), **report))
+
+
+def multi_label_precision_recall(
+    decisions: DataFrame, gold_labels: DataFrame, classes: Sequence[str]
+) -> DataFrame:
+    """:func:`precision_recall` for rows of ``doc_id``, ``label`` and ``assigned``."""
+    given = each("bool_or(assigned AND label = {label})", label=list(map(string_sql, classes)))
+    per_document = decisions.groupBy("doc_id").agg(vector(given).alias("given"))
+    return precision_recall(with_gold(per_document, gold_labels), classes, slots("given", len(given)))
+
+
+def compare_with_baseline(
+    baseline: DataFrame, rivals: Mapping[str, DataFrame], gold_labels: DataFrame
+) -> DataFrame:
+    """Per named rival, its accuracy and whether it really differs from the baseline's.
+
+    McNemar's test looks only at the documents that one of the two gets right and the other wrong,
+    so it sees differences that two separate accuracy intervals would hide.
+    """
+    named = (
+        predictions.select(F.lit(name).alias("classifier"), "doc_id", "prediction")
+        for name, predictions in rivals.items()
+    )
+    before = grade(baseline, gold_labels).selectExpr("doc_id", "gold", "correct AS was_correct")
+    counted = (
+        reduce(DataFrame.unionByName, named)
+        .join(before, "doc_id")
+        .withColumn("correct", in_gold("prediction"))
+        .groupBy("classifier")
+        .agg(
+            *grade_counts(),
+            F.expr("avg(int(correct)) AS accuracy"),
+            F.expr("count_if(correct AND NOT was_correct) AS n_gained"),
+            F.expr("count_if(was_correct AND NOT correct) AS n_lost"),
+        )
+    )
+    chi_square = F.expr("pow(n_gained - n_lost, 2) / greatest(n_gained + n_lost, 1)")
+    return counted.withColumns(
+        {"chi_square": chi_square, "is_significant": chi_square > SIGNIFICANT_CHI_SQUARE}
     )
-    per_class = list(zip(*(slots(name, len(classes)) for name in outcomes)))
-    summed = [total(counts) for counts in zip(*per_class)]
-    rates = [_rates(*counts) for counts in per_class]
-    report = [
-        *zip(classes, per_class, rates),
-        ("MICRO", summed, _rates(*summed)),
-        ("MACRO", summed, [total(rate) / len(classes) for rate in zip(*rates)]),
-    ]
-    names = ["label", *outcomes, "precision_rate", "recall_rate", "f1"]
-    structs = [
-        F.struct(*[value.alias(name) for value, name in zip([F.lit(label), *counts, *rate], names)])
-        for label, counts, rate in report
-    ]
-    return counted.select(F.inline(F.array(*structs)))
 
 
 def bootstrap_intervals(
@@ -114,7 +165,7 @@ def bootstrap_intervals(
     drawing documents with replacement makes those numbers multinomial. So the documents are read
     once, and the resamples are drawn over the cells, of which K classes have at most K * 2**K.
     """
-    outcomes = [F.array(*cases).alias(name) for name, cases in _outcomes(classes).items()]
+    outcomes = [vector(cases).alias(name) for name, cases in _outcomes(classes).items()]
     cells = sorted(graded.groupBy(*outcomes).count().collect())
     sizes = np.array([cell["count"] for cell in cells], dtype=np.int64)
     n_total = int(sizes.sum())
@@ -135,18 +186,12 @@ def bootstrap_intervals(
     return local_table(graded.sparkSession, rows, schema)
 
 
-def _outcomes(
-    classes: Sequence[str], chosen: Sequence[Column] | None = None
-) -> dict[str, list[Column]]:
-    chosen = chosen or [F.col("prediction") == label for label in classes]
-    pairs = list(zip(chosen, map(in_gold, classes)))
+def _outcomes(classes: Sequence[str], chosen: Sequence[str] | None = None) -> dict[str, list[str]]:
+    """Per class, whether a row is a true positive, a false positive and a false negative."""
+    chosen = chosen or each("prediction = {label}", label=list(map(string_sql, classes)))
+    flags = {"given": chosen, "due": gold_flags(classes)}
     return {
-        "tp": [given & true for given, true in pairs],
-        "fp": [given & ~true for given, true in pairs],
-        "fn": [~given & true for given, true in pairs],
+        "tp": each("{given} AND {due}", **flags),
+        "fp": each("{given} AND NOT {due}", **flags),
+        "fn": each("NOT {given} AND {due}", **flags),
     }
-
-
-def _rates(tp: Column, fp: Column, fn: Column) -> list[Column]:
-    fractions = ((tp, tp + fp), (tp, tp + fn), (tp * 2, tp * 2 + fp + fn))
-    return [F.zeroifnull(F.try_divide(above, below)) for above, below in fractions]

@@ -10,13 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import membership
+from topicsieve.functions.labels import (
+    class_credit,
+    class_mentions,
+    membership,
+    names_a_class,
+    training_entries,
+)
 from topicsieve.functions.scores import naive_bayes_scores
-from topicsieve.functions.vectors import slots, sum_slots, total
+from topicsieve.functions.vectors import Term, each, slots, sum_slots, total, vector
 from topicsieve.operators.families import ModelFamily, class_totals
-from topicsieve.operators.grading import grade_counts, with_accuracy
+from topicsieve.operators.grading import with_accuracy
 from topicsieve.operators.lookup import lookup, measure, size_up
-from topicsieve.operators.model import class_set, credit_rows, training_documents
+from topicsieve.operators.model import class_set, count_words, training_documents
 from topicsieve.operators.scoring import choose_class
 from topicsieve.operators.tally import Tally, add_up
 from topicsieve.operators.tokenizer import Tokenizer
@@ -24,11 +30,6 @@ from topicsieve.sources.folders import materialize
 from topicsieve.sources.tables import local_table
 
 
-def prediction_is_mentioned(classes: Sequence[str]) -> Column:
-    """Whether ``prediction`` is one of the document's own classes."""
-    return F.map_from_arrays(F.lit(list(classes)), "mentions")[F.col("prediction")] > 0
-
-
 def cross_validate(
     corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer, n_folds: int = 5
 ) -> DataFrame:
@@ -53,32 +54,28 @@ def leave_one_out(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenize
     """Predict each training document from all the others, and say whether its labels agree."""
     classes = class_set(classes)
     width = len(classes)
-    examples = training_documents(corpus.select("doc_id", "text", "labels"), classes)
-    whole = Tally.of(credit_rows(tokenizer.tokenize(examples), width), width)
-
-    mentions, tf, n_tokens = slots("mentions", width), F.col("tf"), F.col("n_tokens")
-    members = membership(mentions)
-    others = [n - tf * member for n, member in zip(whole.counts, members)]
-    summed = (
+    whole = count_words(corpus, classes, tokenizer)
+    examples = corpus.where(names_a_class("labels", classes)).select(
+        "doc_id", "text", "labels", class_mentions("labels", classes).alias("mentions")
+    )
+    members = membership(width)
+    others = each("{n} - tf * {member}", n=whole.counts, member=members)
+    own_tokens = each("n_tokens * {member}", member=members)
+    scored = (
         lookup(examples, whole.sized(), ["token"], tokenizer.bags)
-        .groupBy("doc_id", "mentions")
+        .groupBy("doc_id", "labels")
         .agg(
-            F.sum(tf).alias("n_tokens"),
-            (whole.vocabulary - F.count_if(total(others) == 0)).alias("vocabulary"),
-            sum_slots(tf * F.log(n + 1) for n in others).alias("evidence"),
+            F.sum("tf").alias("n_tokens"),
+            F.expr(f"{whole.vocabulary} - count_if({total(others)} = 0) AS vocabulary"),
+            sum_slots(each("tf * ln({n} + 1)", n=others)).alias("evidence"),
         )
+        .where(F.col("vocabulary") > 0)
+        .withColumn("mentions", class_mentions("labels", classes))
+        .withColumn("class_docs", _without(whole.documents, slots("mentions", width)))
+        .withColumn("class_tokens", _without(whole.occurrences, own_tokens))
+        .select("doc_id", "labels", naive_bayes_scores().alias("scores"))
     )
-    scores = naive_bayes_scores(
-        [n - own for n, own in zip(whole.documents, mentions)],
-        [n - n_tokens * member for n, member in zip(whole.occurrences, members)],
-        F.col("vocabulary"),
-        slots("evidence", width),
-        n_tokens,
-    )
-    scored = summed.where(F.col("vocabulary") > 0).withColumn("scores", scores)
-    return choose_class(scored, classes).select(
-        "doc_id", "prediction", "log_score", prediction_is_mentioned(classes).alias("agrees")
-    )
+    return choose_class(scored, classes).withColumn("agrees", _agrees()).drop("labels")
 
 
 def _held_out_accuracy(
@@ -89,17 +86,12 @@ def _held_out_accuracy(
     A group's model needs rows only for words that the group uses and others use too.
     """
     width = len(classes)
-    examples = training_documents(corpus, classes)
-    rows = credit_rows(tokenizer.tokenize(examples), width, [group])
-    own = materialize(add_up(rows, width, [group]))
-    whole = Tally.of(own, width)
-
-    def without(everything: Sequence, part: str) -> Column:
-        return F.array(*[n - taken for n, taken in zip(everything, slots(part, width))])
-
+    rows = tokenizer.occurrences(training_documents(corpus, classes), document_row=True)
+    own, counts = materialize(add_up(rows, class_credit(width), [group])), slots("counts", width)
+    whole = Tally.of(own, counts)
     compared = materialize(
-        lookup(own, whole.weights(whole.counts), ["token"]).select(
-            group, "token", "counts", without(slots("weights", width), "counts").alias("others")
+        lookup(own, whole.weights(counts), ["token"]).select(
+            group, "token", "counts", _without(slots("weights", width), counts).alias("others")
         )
     )
     used_elsewhere = F.array_max("others") > 0
@@ -108,19 +100,27 @@ def _held_out_accuracy(
         .agg(*class_totals(width), F.count_if(~used_elsewhere).alias("own_words"))
         .select(
             group,
-            without(whole.documents, "class_docs").alias("class_docs"),
-            without(whole.occurrences, "class_tokens").alias("class_tokens"),
+            _without(whole.documents, slots("class_docs", width)).alias("class_docs"),
+            _without(whole.occurrences, slots("class_tokens", width)).alias("class_tokens"),
             (whole.vocabulary - F.col("own_words")).alias("vocabulary"),
         )
     )
-    counts = size_up(compared.where(used_elsewhere).selectExpr(group, "token", "others AS counts"))
+    shared = size_up(compared.where(used_elsewhere).selectExpr(group, "token", "others AS counts"))
     grades = (
-        ModelFamily(classes, tokenizer, group, counts, totals)
-        .predict(examples)
-        .where(F.isnotnull("prediction"))
-        .withColumn("correct", prediction_is_mentioned(classes))
+        ModelFamily(classes, tokenizer, group, shared, totals)
+        .predict(corpus.where(names_a_class("labels", classes)))
+        .withColumn("agrees", _agrees())
         .groupBy(group)
-        .agg(*grade_counts())
+        .agg(F.count_if("agrees").alias("n_correct"), F.count("agrees").alias("n_total"))
     )
     results = totals.frame.select(group, "vocabulary").join(grades, group, "left")
     return results.fillna(0, ["n_correct", "n_total"]), whole
+
+
+def _without(everything: Sequence[Term], part: Sequence[Term]) -> Column:
+    return vector(each("{everything} - {part}", everything=everything, part=part))
+
+
+def _agrees() -> Column:
+    """Whether the document's own labels name its prediction; null if it has none."""
+    return F.array_contains(training_entries("labels"), F.col("prediction"))

@@ -7,7 +7,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import gold_entries, names_a_class, training_entries
+from topicsieve.functions.labels import (
+    gold_entries,
+    named_classes,
+    names_a_class,
+    training_entries,
+)
 from topicsieve.operators.lookup import Sized, lookup, measure
 from topicsieve.operators.model import class_set
 from topicsieve.operators.tokenizer import Tokenizer
@@ -29,7 +34,7 @@ def parse_labels(labels: DataFrame, classes: Sequence[str]) -> DataFrame:
     """For each line with a class: its ``classes`` as written, ``n_classes`` and ``n_dropped``."""
     classes, entries = class_set(classes), training_entries("labels")
     return (
-        labels.where(names_a_class(entries, classes))
+        labels.where(names_a_class("labels", classes))
         .withColumn("kept", F.filter(entries, lambda entry: entry.isin(*classes)))
         .select(
             "doc_id",
@@ -42,7 +47,7 @@ def parse_labels(labels: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 def sole_class(classes: Sequence[str]) -> Column:
     """The class that ``labels`` names, if it names exactly one."""
-    named = F.array_intersect(F.lit(list(class_set(classes))), training_entries("labels"))
+    named = named_classes("labels", class_set(classes))
     return F.when(F.size(named) == 1, named[0])
 
 

@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import slots, sum_slots
+from topicsieve.functions.labels import class_array
+from topicsieve.functions.vectors import slots, sum_slots, vector
 from topicsieve.operators.model import EmptyModelError, class_set, training_documents
 from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.sources.folders import materialize
@@ -38,7 +39,7 @@ class LogisticModel:
         slot = F.array_position("shares", highest).cast("int") - 1
         return docs.select("doc_id", shares.alias("shares")).select(
             "doc_id",
-            F.get(F.lit(list(self.classes)), slot).alias("prediction"),
+            F.get(class_array(self.classes), slot).alias("prediction"),
             highest.alias("probability"),
         )
 
@@ -66,7 +67,7 @@ def train_logistic(
     trained = [slot for slot, n_docs in enumerate(class_docs) if n_docs]
     regression = None
     if len(trained) > 1:
-        mentions = F.array(*[F.col("mentions")[slot] for slot in trained])
+        mentions = vector(f"mentions[{slot}]" for slot in trained)
         examples = docs.select("features", F.posexplode(mentions).alias("label", "n_mentions"))
         regression = LogisticRegression(
             family="multinomial",

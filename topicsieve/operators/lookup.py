@@ -6,13 +6,11 @@ broadcast, and only the long tail is shuffled. Every broadcast hint of the libra
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from topicsieve.functions.vectors import total
 from topicsieve.sources.folders import materialize
@@ -27,10 +25,11 @@ Expand = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True, eq=False)
 class Sized:
-    """A DataFrame with a measured upper bound on its size in memory."""
+    """A DataFrame with measured upper bounds on its size in memory and on its rows per key."""
 
     frame: DataFrame
     n_bytes: int
+    rows_per_key: int = field(default=1, kw_only=True)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -55,14 +54,19 @@ def measure(frame: DataFrame) -> Sized:
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size of each row of ``frame`` in a hash table."""
-    fields = (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    return total(fields) + ROW_OVERHEAD_BYTES
+    values = [_value_bytes(column.name, column.dataType) for column in frame.schema]
+    return F.expr(total([ROW_OVERHEAD_BYTES, *values]))
+
+
+def vector_bytes(width: int) -> int:
+    """The size of a numeric array."""
+    return 24 + 8 * width
 
 
 def lookup(
     source: DataFrame, table: Sized, keys: Sequence[str], expand: Expand = lambda rows: rows
 ) -> DataFrame:
-    """Left join ``expand(source)`` to ``table``, which has at most one row per key.
+    """Left join ``expand(source)`` to ``table``.
 
     ``expand`` is the costly step that makes the rows to look up, such as cutting documents into
     tokens. It is passed separately so that the search for hot keys runs it on a sample only. The
@@ -72,32 +76,11 @@ def lookup(
     rows = expand(source)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, "left")
-    routed = lookup_hot_keys(source, table, keys, expand)
-    tail = routed.where(~F.col("settled")).select(*rows.columns).join(table.frame, keys, "left")
-    return routed.where("settled").drop("settled").unionByName(tail)
-
-
-def lookup_hot_keys(
-    source: DataFrame, table: Sized, keys: Sequence[str], expand: Expand
-) -> DataFrame:
-    """The broadcast half of :func:`lookup`. Rows that are not ``settled`` still need their join.
-
-    A key is hot if its share of the sampled rows is at least its row's share of the budget. Shares
-    add up to one, so the hot rows together cannot exceed the budget. Hot keys that the table lacks
-    are settled here too, and so are null keys.
-    """
-    keys = list(keys)
-    sample = expand(source.sample(HOT_KEY_SAMPLE, seed=0))
-    hits = materialize(sample.groupBy(*keys).agg(F.count("*").cast("double").alias("n_hits")))
-    all_hits = hits.agg(F.sum("n_hits")).first()[0] or 0.0
-    budget = broadcast_budget(source.sparkSession)
-    hot = materialize(
-        hits.join(table.frame, keys, "left")
-        .where(F.col("n_hits") * budget >= row_bytes(table.frame) * all_hits)
-        .select(*table.frame.columns, F.lit(True).alias("settled"))
-    )
-    settled = reduce(or_, map(F.isnull, keys), F.isnotnull("settled"))
-    return expand(source).join(F.broadcast(hot), keys, "left").withColumn("settled", settled)
+    hot = _hot_rows(expand(source.sample(HOT_KEY_SAMPLE, seed=0)), table, keys)
+    routed = rows.join(F.broadcast(hot), keys, "left")
+    settled = F.expr(" OR ".join(["is_hot IS NOT NULL", *[f"{key} IS NULL" for key in keys]]))
+    tail = routed.where(~settled).select(*rows.columns).join(table.frame, keys, "left")
+    return routed.where(settled).drop("is_hot").unionByName(tail)
 
 
 def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
@@ -106,15 +89,28 @@ def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(side) if wanted.fits_broadcast else side, list(keys), "left_semi")
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    zero = F.lit(0).cast("long")
+def _hot_rows(sample: DataFrame, table: Sized, keys: list[str]) -> DataFrame:
+    """The table's rows for the sample's hot keys, and an empty row for each hot key that it lacks.
+
+    A key is hot if its share of the sample is at least its rows' share of the budget. Shares of
+    the sample add up to one, so the hot rows together cannot exceed the budget.
+    """
+    hits = measure(sample.groupBy(*keys).agg(F.count("*").cast("double").alias("n_hits")))
+    all_hits = hits.frame.agg(F.sum("n_hits")).first()[0] or 0.0
+    budget = broadcast_budget(sample.sparkSession)
+    return materialize(
+        hits.frame.join(having_keys(table.frame, hits, keys), keys, "left")
+        .where(F.col("n_hits") * budget >= row_bytes(table.frame) * table.rows_per_key * all_hits)
+        .select(*table.frame.columns, F.lit(True).alias("is_hot"))
+    )
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
-        return F.coalesce(F.octet_length(value), zero) + 16
-    if isinstance(kind, StructType):
-        return total(_value_bytes(value[field.name], field.dataType) for field in kind) + 16
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return F.coalesce(F.array_size(value), zero) * 8 + 24
+        return f"{vector_bytes(0)} + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, ArrayType):
-        elements = F.aggregate(value, zero, lambda n, e: n + _value_bytes(e, kind.elementType))
-        return F.coalesce(elements, zero) + 24
-    return zero + 8
+        element = _value_bytes("element", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (n, element) -> n + {element}), 0)"
+    return "8"

@@ -17,16 +17,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import (
-    NEWS_CLASSES,
-    class_mentions,
-    membership,
-    names_a_class,
-    training_entries,
-)
-from topicsieve.functions.vectors import slots
+from topicsieve.functions.labels import NEWS_CLASSES, class_credit, class_mentions, names_a_class
+from topicsieve.functions.text import string_sql
+from topicsieve.functions.vectors import Term, each, sql
 from topicsieve.operators.tally import Tally
-from topicsieve.operators.tokenizer import Tokenizer, occurrences
+from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.sources.tables import local_table
 
 
@@ -70,20 +65,18 @@ class Model:
     def word_counts(self) -> DataFrame:
         """One row per token and class that occur together, with the totals needed to score."""
         tally = self.tally
-        per_class = self.per_trained_class(
-            n=tally.counts,
-            class_docs=[F.lit(n).cast("long") for n in tally.documents],
-            class_tokens=[F.lit(n).cast("long") for n in tally.occurrences],
+        rows = self.per_trained_class(
+            n=tally.counts, class_docs=tally.documents, class_tokens=tally.occurrences
         )
         vocabulary = F.lit(tally.vocabulary).cast("long").alias("vocabulary")
-        return tally.words.select("token", per_class, vocabulary).where(F.col("n") > 0)
+        return tally.words.select("token", rows, vocabulary).where(F.col("n") > 0)
 
     def log_likelihoods(self) -> DataFrame:
         """The smoothed log likelihood of every token in every trained class."""
         counts = self.tally.counts
-        likelihoods = [F.log(n + 1) - below for n, below in zip(counts, self.log_denominators())]
-        per_class = self.per_trained_class(n=counts, log_likelihood=likelihoods)
-        return self.tally.words.select("token", per_class)
+        likelihoods = each("ln({n} + 1) - {below}", n=counts, below=self.log_denominators())
+        rows = self.per_trained_class(n=counts, log_likelihood=likelihoods)
+        return self.tally.words.select("token", rows)
 
     def class_statistics(self) -> DataFrame:
         """One row per trained class: its totals and prior, and the totals of the whole model."""
@@ -97,16 +90,20 @@ class Model:
             "total_docs BIGINT, n_classes INT, vocabulary BIGINT, log_prior DOUBLE",
         )
 
-    def per_trained_class(self, **values: Sequence[Column]) -> Column:
+    def per_trained_class(self, **values: Sequence[Term]) -> Column:
         """A generator of one row per trained class: its ``label`` and its slot of each value."""
-        rows = [
-            F.struct(
-                F.lit(self.classes[slot]).alias("label"),
-                *[vector[slot].alias(name) for name, vector in values.items()],
-            )
-            for slot in self.trained_slots or [0]
-        ]
-        return F.inline(F.array(*rows))
+        return per_class(self.classes, self.trained_slots, **values)
+
+
+def per_class(classes: Sequence[str], chosen: Sequence[int], **values: Sequence[Term]) -> Column:
+    """A generator of one row per chosen slot: the class's ``label`` and its slot of each value."""
+    values = {"label": list(map(string_sql, classes)), **values}
+    fields = (
+        ", ".join(f"'{name}', {sql(terms[slot])}" for name, terms in values.items())
+        for slot in chosen or [0]
+    )
+    rows = f"array({', '.join(f'named_struct({row})' for row in fields)})"
+    return F.expr(f"inline({rows})" if chosen else f"inline(slice({rows}, 1, 0))")
 
 
 def log_priors(class_docs: Sequence[float]) -> list[float | None]:
@@ -133,24 +130,14 @@ def require_vocabulary(tally: Tally) -> Tally:
 
 def training_documents(corpus: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The documents that have a class, with ``labels`` replaced by per-class ``mentions``."""
-    entries = training_entries("labels")
-    with_class = corpus.where(names_a_class(entries, classes))
-    return with_class.withColumn("mentions", class_mentions(entries, classes)).drop("labels")
-
-
-def class_credit(mentions: Sequence[Column]) -> list[Column]:
-    """What a token row adds to ``n(w, c)``, or a document row to ``N(c)``, for each class."""
-    is_document_row = F.isnull("token")
-    return [
-        F.when(is_document_row, count).otherwise(member)
-        for count, member in zip(mentions, membership(mentions))
-    ]
+    with_class = corpus.where(names_a_class("labels", classes))
+    return with_class.withColumn("mentions", class_mentions("labels", classes)).drop("labels")
 
 
-def credit_rows(examples: DataFrame, n_classes: int, by: Sequence[str] = ()) -> DataFrame:
-    """Tokenized training documents as rows of ``token`` and ``counts``, ready to be added up."""
-    counts = F.array(*class_credit(slots("mentions", n_classes))).alias("counts")
-    return occurrences(examples, document_row=True).select(*by, "token", counts)
+def count_words(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer) -> Tally:
+    """``n(w, c)`` and ``N(c)`` of a labelled corpus, which may turn out to hold no word."""
+    rows = tokenizer.occurrences(training_documents(corpus, classes), document_row=True)
+    return Tally.of(rows, class_credit(len(classes)))
 
 
 def train(
@@ -167,9 +154,7 @@ def train(
         EmptyModelError: If no training token survives.
     """
     classes = class_set(classes)
-    examples = tokenizer.tokenize(training_documents(corpus, classes))
-    tally = Tally.of(credit_rows(examples, len(classes)), len(classes))
-    return Model(classes, tokenizer, require_vocabulary(tally))
+    return Model(classes, tokenizer, require_vocabulary(count_words(corpus, classes, tokenizer)))
 
 
 def merge(first: Model, *others: Model) -> Model:
@@ -186,5 +171,5 @@ def merge(first: Model, *others: Model) -> Model:
     tallies = [model.tally for model in (first, *others)]
     words = reduce(DataFrame.unionByName, (tally.words for tally in tallies))
     documents = [sum(per_model) for per_model in zip(*(tally.documents for tally in tallies))]
-    merged = Tally.of(words, len(first.classes)).with_documents(documents)
+    merged = Tally.of(words, first.tally.counts).with_documents(documents)
     return Model(first.classes, first.tokenizer, merged)

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.functions.labels import slot_of
 from topicsieve.functions.scores import best_class, rounded
-from topicsieve.functions.vectors import slots, sum_slots
+from topicsieve.functions.vectors import slots, sum_slots, vector
 from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import top_per_group
@@ -41,9 +42,7 @@ def unseen_word_rates(model: Model, docs: DataFrame) -> DataFrame:
             sum_slots(slots("weights", width)).alias("evidence"),
         )
     )
-    charged, ignored = (
-        best_class(slots(scores, width), model.classes)["label"] for scores in ("charged", "ignored")
-    )
+    charged, ignored = (best_class(model.classes, name)["label"] for name in ("charged", "ignored"))
     per_source = (
         parts.groupBy("doc_id", "source")
         .agg(
@@ -93,15 +92,13 @@ def word_drift(model: Model, docs: DataFrame, period: str) -> DataFrame:
             F.sum(F.when(is_word, F.col("n"))).alias("n_tokens"),
         )
     )
-    slot = F.array_position(F.lit(list(model.classes)), F.col("prediction")).cast("int") - 1
+    slot = slot_of("prediction", model.classes)
     words = lookup(lookup(used.where(is_word), sizes, group), model.tally.sized(), ["token"])
+    class_tokens = F.get(vector(model.tally.occurrences), slot)
     shares = words.withColumns(
         {
             "p": F.col("n") / F.col("n_tokens"),
-            "q": F.try_divide(
-                F.zeroifnull(F.get("counts", slot)),
-                F.get(F.lit([float(n) for n in model.tally.occurrences]), slot),
-            ),
+            "q": F.try_divide(F.zeroifnull(F.get("counts", slot)), class_tokens),
         }
     )
     p, q = F.col("p"), F.col("q")

@@ -61,11 +61,11 @@ def running_totals(rows: DataFrame, group: str, order: Column, values: Sequence[
     return ranged.join(starts, [group, "range_no"]).withColumns(running).drop("range_no")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``.
 
     This is an aggregate, not a window, so a key with very many rows is reduced before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
-    latest = F.max(F.struct(*order, *others)).alias("latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
+    greatest = F.max(F.struct(*order, *others)).alias("greatest")
+    return rows.groupBy(*key).agg(greatest).select(*key, "greatest.*")

@@ -10,11 +10,11 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import class_mentions, training_entries
-from topicsieve.functions.vectors import slots
+from topicsieve.functions.labels import class_mentions, net_class_credit
+from topicsieve.functions.vectors import each, slots, vector
 from topicsieve.operators.lookup import having_keys, measure
-from topicsieve.operators.model import Model, class_credit
-from topicsieve.operators.ranking import latest_per_key
+from topicsieve.operators.model import Model
+from topicsieve.operators.ranking import greatest_per_key
 from topicsieve.operators.scoring import predict
 from topicsieve.operators.tally import Tally
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
@@ -71,7 +71,7 @@ def revise_model(
         tokenizer: The model's tokenizer, if the caller has it at hand.
     """
     tokenizer = tokenizer or models.stored_tokenizer(store)
-    winners = measure(latest_per_key(revisions, ["doc_id"], ["revised_at", "revision_id"]))
+    winners = measure(greatest_per_key(revisions, ["doc_id"], ["revised_at", "revision_id"]))
     in_force = store.read(LABELS, winners).select(
         "doc_id", F.struct("revised_at", "revision_id", "labels").alias("old")
     )
@@ -123,18 +123,16 @@ def _revised_counts(store: Store, applied: DataFrame) -> tuple[DataFrame, dict]:
     classes, width = saved["classes"], len(saved["classes"])
     moved = applied.select(
         "tokens",
-        class_mentions(training_entries("labels"), classes).alias("given"),
-        class_mentions(training_entries("old.labels"), classes).alias("taken"),
+        class_mentions("labels", classes).alias("given"),
+        class_mentions("old.labels", classes).alias("taken"),
     ).where(F.col("given") != F.col("taken"))
-    credits = zip(class_credit(slots("given", width)), class_credit(slots("taken", width)))
-    net_credit = F.array(*[given - taken for given, taken in credits]).alias("counts")
-    change = Tally.of(occurrences(moved, document_row=True).select("token", net_credit), width)
+    change = Tally.of(occurrences(moved, document_row=True), net_class_credit(width))
 
     before = models.stored_counts(store, change.sized()).withColumnRenamed("counts", "before")
-    after = [F.zeroifnull(old) + step for old, step in zip(slots("before", width), change.counts)]
+    after = each("coalesce({old}, 0) + {step}", old=slots("before", width), step=change.counts)
     revised = materialize(
         change.words.join(before, "token", "left")
-        .select("token", F.isnull("before").alias("is_new"), F.array(*after).alias("counts"))
+        .select("token", F.isnull("before").alias("is_new"), vector(after).alias("counts"))
         .withColumn("deleted", F.array_max("counts") == 0)
     )
     gained = revised.agg(F.count_if("is_new") - F.count_if("deleted")).first()[0]

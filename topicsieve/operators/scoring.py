@@ -15,8 +15,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.scores import best_class, probabilities, ranked_classes, rounded
-from topicsieve.functions.vectors import slots, sum_slots
+from topicsieve.functions.scores import (
+    best_class,
+    linear_scores,
+    probabilities,
+    ranked_classes,
+    rounded,
+)
+from topicsieve.functions.vectors import each, slots, sum_slots
 from topicsieve.operators.lookup import Expand, having_keys, lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.tally import WeightTable
@@ -38,7 +44,7 @@ def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable) -> DataFram
     rows = lookup(docs, table, keys, expand)
     weights = slots("weights", table.width)
     if "value" in rows.columns:
-        weights = [weight * F.col("value") for weight in weights]
+        weights = each("value * {weight}", weight=weights)
     return rows.groupBy(*carried_columns(docs)).agg(
         F.count("token").alias("n_tokens"),
         F.count("weights").alias("n_known"),
@@ -46,29 +52,19 @@ def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable) -> DataFram
     )
 
 
-def linear_scores(
-    offsets: Sequence[float | None],
-    evidence: Sequence[Column],
-    token_costs: Sequence[float] | None = None,
-    length: Column | None = None,
-) -> Column:
-    """Per class, ``offset + evidence - length * token cost``; null where there is no offset."""
-    scores = [F.lit(offset) + weight for offset, weight in zip(offsets, evidence, strict=True)]
-    if token_costs is not None:
-        length = F.col("n_tokens") if length is None else length
-        scores = [score - length * cost for score, cost in zip(scores, token_costs, strict=True)]
-    return F.array(*scores)
+def log_counts(counts: Sequence[str]) -> list[str]:
+    """``ln(n + 1)`` of each count: a word's weight in the multinomial model."""
+    return each("ln({n} + 1)", n=counts)
 
 
 def count_weights(model: Model) -> WeightTable:
-    """``ln(n(w, c) + 1)`` for every word and class."""
-    return model.tally.weights([F.log(n + 1) for n in model.tally.counts])
+    """The :func:`log_counts` of every word."""
+    return model.tally.weights(log_counts(model.tally.counts))
 
 
 def model_scores(model: Model, length: str = "n_tokens") -> Column:
     """Multinomial scores from summed :func:`count_weights` and the number of tokens to charge."""
-    evidence = slots("evidence", len(model.classes))
-    return linear_scores(model.log_priors, evidence, model.log_denominators(), F.col(length))
+    return linear_scores(model.log_priors, model.log_denominators(), length)
 
 
 def score(model: Model, docs: DataFrame, count_unseen: bool = True) -> DataFrame:
@@ -84,9 +80,9 @@ def score(model: Model, docs: DataFrame, count_unseen: bool = True) -> DataFrame
 
 def choose_class(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Replace ``scores`` by the winning ``prediction`` and its ``log_score``."""
-    best = scored.withColumn("best", best_class(slots("scores", len(classes)), classes))
-    chosen = {"prediction": F.col("best.label"), "log_score": F.col("best.log_score")}
-    return best.withColumns(chosen).drop("scores", "best")
+    others = [name for name in scored.columns if name != "scores"]
+    chosen = [F.expr("best.label AS prediction"), "best.log_score"]
+    return scored.withColumn("best", best_class(classes)).select(*others, *chosen)
 
 
 def predict(model: Model, docs: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -114,14 +110,9 @@ def predict_batch(model: Model, docs: DataFrame) -> DataFrame:
 
 def class_scores(model: Model, docs: DataFrame) -> DataFrame:
     """Every document against every trained class: ``log_score``, ``probability`` and ``place``."""
-    scores = slots("scores", len(model.classes))
     return (
         score(model, docs)
-        .select(
-            "doc_id",
-            F.array(*probabilities(scores)).alias("probabilities"),
-            ranked_classes(scores, model.classes).alias("ranking"),
-        )
+        .withColumns({"probabilities": probabilities(), "ranking": ranked_classes(model.classes)})
         .select("doc_id", "probabilities", F.posexplode_outer("ranking").alias("position", "entry"))
         .where(F.isnotnull("entry"))
         .select(
@@ -136,10 +127,9 @@ def class_scores(model: Model, docs: DataFrame) -> DataFrame:
 
 def with_two_best(scored: DataFrame, model: Model) -> DataFrame:
     """Add the structs ``best`` and ``second``. With one trained class there are no rows."""
-    ranking = ranked_classes(slots("scores", len(model.classes)), model.classes)
     return (
         scored.where(F.lit(len(model.trained_slots) > 1))
-        .withColumn("ranking", ranking)
+        .withColumn("ranking", ranked_classes(model.classes))
         .withColumns({"best": F.get("ranking", 0), "second": F.get("ranking", 1)})
         .drop("ranking")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import names_a_class, training_entries
+from topicsieve.functions.labels import named_classes, names_a_class
 from topicsieve.operators.model import Model, class_set
 from topicsieve.operators.scoring import margins
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
@@ -56,10 +56,10 @@ def frequent_words(
     The frequent-items sketch tracks ``20 / min_share`` words, which keeps its error below a quarter
     of ``min_share`` whatever the order of the rows. Cutting at three quarters meets both bounds.
     """
-    classes, entries = class_set(classes), training_entries("labels")
+    classes = class_set(classes)
     tracked, reported = math.ceil(20 / min_share), math.ceil(2 / min_share)
-    own_classes = F.array_intersect(F.lit(list(classes)), entries)
-    examples = tokenizer.tokenize(corpus.where(names_a_class(entries, classes)))
+    own_classes = named_classes("labels", classes)
+    examples = tokenizer.tokenize(corpus.where(names_a_class("labels", classes)))
     return (
         occurrences(examples.select("tokens", _lane(), F.explode_outer(own_classes).alias("label")))
         .groupBy("label", "lane")

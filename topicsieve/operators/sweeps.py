@@ -7,30 +7,45 @@ training text and the test text are therefore read once, however many settings t
 import math
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.scores import best_class
+from topicsieve.functions.labels import class_credit, gold_entries
+from topicsieve.functions.scores import best_class, linear_scores
 from topicsieve.functions.text import is_number_sql
-from topicsieve.functions.vectors import blocks, slots, sum_slots
-from topicsieve.operators.grading import in_gold, with_accuracy, with_gold
+from topicsieve.functions.vectors import Term, blocks, each, slots, sum_slots, vector
+from topicsieve.operators.grading import with_accuracy, with_gold
 from topicsieve.operators.lookup import lookup
 from topicsieve.operators.model import (
     Model,
-    class_credit,
     class_set,
-    credit_rows,
+    count_words,
     log_priors,
     require_vocabulary,
     training_documents,
 )
-from topicsieve.operators.scoring import linear_scores, sum_weights
+from topicsieve.operators.scoring import log_counts, sum_weights
 from topicsieve.operators.tally import Tally
-from topicsieve.operators.tokenizer import StopList, Tokenizer, occurrences
+from topicsieve.operators.tokenizer import StopList, Tokenizer
 from topicsieve.operators.word_usage import WordUsage
 
 
+class _Totals(NamedTuple):
+    """The totals of the model that one setting gives."""
+
+    class_docs: Sequence[int]
+    class_tokens: Sequence[int]
+    n_docs: int
+    n_counts: int
+    vocabulary: int
+
+    @property
+    def token_costs(self) -> list[float]:
+        return [math.log(max(tokens + self.vocabulary, 1)) for tokens in self.class_tokens]
+
+
 def smoothing_sweep(
     model: Model,
     docs: DataFrame,
@@ -38,18 +53,18 @@ def smoothing_sweep(
     alphas: Sequence[float] = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0),
 ) -> DataFrame:
     """Accuracy for each smoothing constant; ``is_best`` marks the smallest of the best ones."""
-    alphas = sorted(set(map(float, alphas)))
-    table = model.tally.weights([F.log(n + alpha) for alpha in alphas for n in model.tally.counts])
-    evidence = blocks(slots("evidence", table.width), len(model.classes))
+    alphas, tally = sorted(set(map(float, alphas))), model.tally
+    weights = [term for a in alphas for term in each("ln({n} + {alpha})", n=tally.counts, alpha=a)]
+    summed = sum_weights(docs, model.tokenizer.occurrences, tally.weights(weights))
     score_sets = [
-        linear_scores(model.log_priors, block, model.log_denominators(alpha))
-        for alpha, block in zip(alphas, evidence)
+        linear_scores(model.log_priors, model.log_denominators(alpha), block=block)
+        for block, alpha in enumerate(alphas)
     ]
-    summed = sum_weights(docs, model.tokenizer.occurrences, table)
-    counted = _grade_settings(summed, gold_labels, model.classes, score_sets)
-    best = F.array_position("n_correct", F.array_max("n_correct")) - 1
+    best = "array_position(n_correct, array_max(n_correct)) - 1"
     report = _one_row_per_setting(
-        counted, alpha=alphas, is_best=[best == place for place in range(len(alphas))]
+        _grade_settings(summed, gold_labels, model.classes, score_sets),
+        alpha=vector(alphas),
+        is_best=vector(f"{best} = {block}" for block in range(len(alphas))),
     )
     return with_accuracy(report).select("alpha", "n_correct", "n_total", "accuracy", "is_best")
 
@@ -68,31 +83,19 @@ def learning_curve(
     """
     classes = class_set(classes)
     width = len(classes)
-    examples = tokenizer.tokenize(training_documents(corpus, classes))
-    examples = examples.withColumn("percentile", F.pmod("doc_id", F.lit(100)))
-
-    # The extra slot of each block counts documents and words regardless of class.
-    credit = [*class_credit(slots("mentions", width)), F.lit(1)]
-    shares = [F.when(F.col("percentile") < pct, n) for pct in percentages for n in credit]
-    rows = occurrences(examples, document_row=True).withColumn("counts", F.array(*shares))
-    tally = Tally.of(rows, len(shares))
-    documents, tokens, words, counts = (
-        blocks(values, width + 1)
-        for values in (tally.documents, tally.occurrences, tally.distinct, tally.counts)
-    )
-
-    table = tally.weights([F.log(n + 1) for block in counts for n in block[:width]])
-    evidence = blocks(slots("evidence", table.width), width)
-    score_sets = [
-        _scores_if_trained(n_docs[:width], n_tokens[:width], n_words[width], block)
-        for n_docs, n_tokens, n_words, block in zip(documents, tokens, words, evidence)
-    ]
-    summed = sum_weights(docs, tokenizer.occurrences, table)
+    examples = training_documents(corpus, classes).withColumn("lot", F.pmod("doc_id", F.lit(100)))
+    credit = _filtered(class_credit(width), each("lot < {pct}", pct=percentages))
+    tally = Tally.of(tokenizer.occurrences(examples, document_row=True), credit)
+    models = _totals_per_setting(tally, width)
+
+    counts = [n for block in blocks(tally.counts, width + 1) for n in block[:width]]
+    summed = sum_weights(docs, tokenizer.occurrences, tally.weights(log_counts(counts)))
+    score_sets = [_scores(totals, block, "n_tokens") for block, totals in enumerate(models)]
     report = _one_row_per_setting(
         _grade_settings(summed, gold_labels, classes, score_sets),
-        pct=list(map(F.lit, percentages)),
-        n_train=[n_docs[width] for n_docs in documents],
-        vocabulary=[n_words[width] for n_words in words],
+        pct=F.lit(list(percentages)),
+        n_train=vector(totals.n_docs for totals in models),
+        vocabulary=vector(totals.vocabulary for totals in models),
     )
     return with_accuracy(report)
 
@@ -104,27 +107,20 @@ def vocabulary_pruning_sweep(
     thresholds: Sequence[int] = (1, 2, 5, 20),
 ) -> DataFrame:
     """Model size and accuracy when only words found in at least ``min_docs`` documents are kept."""
-    width = len(usage.classes)
-    require_vocabulary(usage.tally)
-    keeps = [usage.docs_holding >= min_docs for min_docs in thresholds]
-    kept = _filtered_counts(usage.tally.words, usage.counts, keeps)
-    tokens, words = blocks(kept.occurrences, width + 1), blocks(kept.distinct, width + 1)
-
-    table = usage.tally.weights(
-        [
-            F.when(keep, F.log(n + 1) - math.log(max(n_class + n_words[width], 1)))
-            for keep, n_tokens, n_words in zip(keeps, tokens, words)
-            for n, n_class in zip(usage.counts, n_tokens)
-        ]
-    )
-    evidence = blocks(slots("evidence", table.width), width)
-    score_sets = [linear_scores(usage.log_priors, block) for block in evidence]
-    summed = sum_weights(docs, usage.tokenizer.occurrences, table)
+    tally = require_vocabulary(usage.tally)
+    keeps = each("{holding} >= {min_docs}", holding=usage.docs_holding, min_docs=thresholds)
+    models = _totals_after_filters(tally.words, usage.counts, keeps)
+
+    formula, weights = "if({keep}, ln({n} + 1) - {cost}, 0)", []
+    for keep, totals in zip(keeps, models):
+        weights += each(formula, keep=keep, n=usage.counts, cost=totals.token_costs)
+    summed = sum_weights(docs, usage.tokenizer.occurrences, tally.weights(weights))
+    score_sets = [linear_scores(usage.log_priors, block=block) for block in range(len(keeps))]
     report = _one_row_per_setting(
         _grade_settings(summed, gold_labels, usage.classes, score_sets),
-        min_docs=list(map(F.lit, thresholds)),
-        vocabulary=[n_words[width] for n_words in words],
-        n_counts=[sum(n_words[:width]) for n_words in words],
+        min_docs=F.lit(list(thresholds)),
+        vocabulary=vector(totals.vocabulary for totals in models),
+        n_counts=vector(totals.n_counts for totals in models),
     )
     return with_accuracy(report)
 
@@ -141,63 +137,63 @@ def token_filter_comparison(
     ``n_gained`` and ``n_lost`` count the documents whose grade differs from that with both on.
     """
     classes, unfiltered = class_set(classes), Tokenizer(drop_numbers=False)
-    width = len(classes)
     settings = list(product((True, False), repeat=2))
-    keeps = [
-        ~(F.col("is_stop_word") & drops_stop_words) & ~(F.col("is_number") & drops_numbers)
-        for drops_stop_words, drops_numbers in settings
-    ]
+    keeps = [f"NOT ({stop} AND is_stop_word OR {number} AND is_number)" for stop, number in settings]
 
     def flagged(rows: DataFrame) -> DataFrame:
         return stop_list.flag(rows).withColumn("is_number", F.expr(is_number_sql("token")))
 
-    examples = unfiltered.tokenize(training_documents(corpus, classes))
-    tally = Tally.of(credit_rows(examples, width), width)
-    kept = _filtered_counts(flagged(tally.words), tally.counts, keeps)
-    tokens, words = blocks(kept.occurrences, width + 1), blocks(kept.distinct, width + 1)
+    tally = count_words(corpus, classes, unfiltered)
+    models = _totals_after_filters(flagged(tally.words), tally.counts, keeps)
 
-    table, weights = tally.weights([F.log(n + 1) for n in tally.counts]), slots("weights", width)
+    kept_weights = [f"if({keep}, {w}, 0)" for keep in keeps for w in slots("weights", len(classes))]
+    table = tally.weights(log_counts(tally.counts))
     summed = (
         flagged(lookup(docs, table, ["token"], unfiltered.occurrences))
         .groupBy("doc_id")
         .agg(
-            F.array(*map(F.count_if, keeps)).alias("lengths"),
-            sum_slots(F.when(keep, weight) for keep in keeps for weight in weights).alias("evidence"),
+            vector(each("count_if({keep})", keep=keeps)).alias("lengths"),
+            sum_slots(kept_weights).alias("evidence"),
         )
     )
-    evidence = blocks(slots("evidence", len(settings) * width), width)
     score_sets = [
-        _scores_if_trained(tally.documents, n_tokens[:width], n_words[width], block, length)
-        for n_tokens, n_words, block, length in zip(
-            tokens, words, evidence, slots("lengths", len(settings))
-        )
+        _scores(totals._replace(class_docs=tally.documents), block, f"lengths[{block}]")
+        for block, totals in enumerate(models)
     ]
     return _one_row_per_setting(
         _grade_settings(summed, gold_labels, classes, score_sets, against_first=True),
-        drops_stop_words=[setting[0] for setting in settings],
-        drops_numbers=[setting[1] for setting in settings],
-        vocabulary=[n_words[width] for n_words in words],
+        drops_stop_words=F.lit([stop for stop, _ in settings]),
+        drops_numbers=F.lit([number for _, number in settings]),
+        vocabulary=vector(totals.vocabulary for totals in models),
     )
 
 
-def _filtered_counts(words: DataFrame, counts: Sequence[Column], keeps: Sequence[Column]) -> Tally:
-    """Per filter, a block with the class counts of the words it keeps and one slot for any word."""
-    kept = [F.when(keep, n) for keep in keeps for n in (*counts, F.lit(1))]
-    return Tally.summarize(words.select("token", F.array(*kept).alias("counts")), len(kept))
+def _filtered(counts: Sequence[Term], keeps: Sequence[str]) -> list[str]:
+    """Per filter, a block with the class counts that pass it and one slot for any class."""
+    return [term for keep in keeps for term in each("if({keep}, {n}, 0)", keep=keep, n=[*counts, 1])]
 
 
-def _scores_if_trained(
-    class_docs: Sequence[int],
-    class_tokens: Sequence[int],
-    vocabulary: int,
-    evidence: Sequence[Column],
-    length: Column | None = None,
-) -> Column:
+def _totals_per_setting(tally: Tally, width: int) -> list[_Totals]:
+    """Read the totals of a tally of :func:`_filtered` blocks."""
+    parts = (blocks(part, width + 1) for part in (tally.documents, tally.occurrences, tally.distinct))
+    return [
+        _Totals(docs[:width], tokens[:width], docs[width], sum(words[:width]), words[width])
+        for docs, tokens, words in zip(*parts)
+    ]
+
+
+def _totals_after_filters(
+    words: DataFrame, counts: Sequence[str], keeps: Sequence[str]
+) -> list[_Totals]:
+    kept = _filtered(counts, keeps)
+    tally = Tally.summarize(words.withColumn("counts", vector(kept)), len(kept))
+    return _totals_per_setting(tally, len(counts))
+
+
+def _scores(totals: _Totals, block: int, length: str) -> Column:
     """Multinomial scores; null without a vocabulary, or for a document without a token."""
-    length = F.col("n_tokens") if length is None else length
-    costs = [math.log(max(tokens + vocabulary, 1)) for tokens in class_tokens]
-    scores = linear_scores(log_priors(class_docs), evidence, costs, length)
-    return F.when((length > 0) & (vocabulary > 0), scores)
+    scores = linear_scores(log_priors(totals.class_docs), totals.token_costs, length, block)
+    return F.when(F.expr(f"{length} > 0 AND {totals.vocabulary} > 0"), scores)
 
 
 def _grade_settings(
@@ -208,28 +204,20 @@ def _grade_settings(
     against_first: bool = False,
 ) -> DataFrame:
     """One row of count vectors with a slot per setting. Null scores leave a document ungraded."""
+    named = {f"scores_{block}": scores for block, scores in enumerate(score_sets)}
+    predictions = F.array(*[best_class(classes, name) for name in named])["label"]
+    correct = F.transform(predictions, lambda label: F.array_contains(gold_entries("gold"), label))
+    graded = with_gold(summed, gold_labels).withColumns(named).select(correct.alias("grades"))
 
-    def is_correct(scores: Column) -> Column:
-        return in_gold(best_class([scores[slot] for slot in range(len(classes))], classes)["label"])
-
-    graded = with_gold(summed, gold_labels).select(
-        F.transform(F.array(*score_sets), is_correct).alias("grades")
-    )
-    grades = slots("grades", len(score_sets))
-    cases = {"n_correct": grades, "n_total": list(map(F.isnotnull, grades))}
+    counters = {"n_correct": "count_if({grade})", "n_total": "count({grade})"}
     if against_first:
-        right = [grade.eqNullSafe(True) for grade in grades]
-        cases["n_gained"] = [here & ~right[0] for here in right]
-        cases["n_lost"] = [right[0] & ~here for here in right]
-    return graded.agg(*[F.array(*map(F.count_if, cases[name])).alias(name) for name in cases])
-
-
-def _one_row_per_setting(counted: DataFrame, **described_by: Sequence) -> DataFrame:
-    """Unfold the count vectors into rows, after columns that describe each setting."""
+        counters["n_gained"] = "count_if({grade} AND grades[0] IS NOT TRUE)"
+        counters["n_lost"] = "count_if(grades[0] AND {grade} IS NOT TRUE)"
+    grades = slots("grades", len(score_sets))
+    return graded.agg(*[vector(each(counters[name], grade=grades)).alias(name) for name in counters])
 
-    def column(value) -> Column:
-        return F.lit(value).cast("long") if type(value) is int else F.lit(value)
 
-    vectors = [F.array(*map(column, values)).alias(name) for name, values in described_by.items()]
-    side_by_side = counted.select(*vectors, "*")
+def _one_row_per_setting(counted: DataFrame, **described_by: Column) -> DataFrame:
+    """Unfold the count vectors into rows, after vectors that describe the settings."""
+    side_by_side = counted.select(*[values.alias(name) for name, values in described_by.items()], "*")
     return side_by_side.select(F.inline(F.arrays_zip(*side_by_side.columns)))

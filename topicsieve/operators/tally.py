@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import slots, sum_slots
-from topicsieve.operators.lookup import Sized, row_bytes
+from topicsieve.functions.vectors import Term, each, slots, sum_slots, vector
+from topicsieve.operators.lookup import Sized, row_bytes, vector_bytes
 from topicsieve.sources.folders import materialize
 
 
@@ -18,9 +19,22 @@ class WeightTable(Sized):
     width: int
 
 
-def add_up(rows: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """Sum the ``counts`` vectors of each token. Hot words are combined before the shuffle."""
-    return rows.groupBy(*by, "token").agg(sum_slots(slots("counts", width)).alias("counts"))
+def add_up(rows: DataFrame, credit: Sequence[Term], by: Sequence[str] = ()) -> DataFrame:
+    """Sum what each token's rows are credited with into a ``counts`` vector.
+
+    Sums are combined before the shuffle, so the commonest word sends one row per task.
+    """
+    return rows.groupBy(*by, "token").agg(sum_slots(credit).alias("counts"))
+
+
+def of_documents(counts: Sequence[str]) -> list[str]:
+    """The counts in the document row, whose token is null; null in the rows of words."""
+    return each("if(token IS NULL, {n}, NULL)", n=counts)
+
+
+def of_words(counts: Sequence[str]) -> list[str]:
+    """The counts in the rows of words; null in the document row."""
+    return each("if(token IS NULL, NULL, {n})", n=counts)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,26 +61,22 @@ class Tally:
     key_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, width: int) -> "Tally":
-        """Add up rows of ``token`` and ``counts``."""
-        return cls.summarize(materialize(add_up(rows, width)), width)
+    def of(cls, rows: DataFrame, credit: Sequence[Term]) -> "Tally":
+        """:func:`add_up` rows that have a ``token``."""
+        return cls.summarize(materialize(add_up(rows, credit)), len(credit))
 
     @classmethod
     def summarize(cls, table: DataFrame, width: int) -> "Tally":
         """Total a table that has one row per token and is cheap to read again."""
-
-        def per_slot(aggregate: str) -> Column:
-            parts = (aggregate.format(n=f"counts[{slot}]") for slot in range(width))
-            return F.expr(f"array({', '.join(parts)})")
-
+        counts = slots("counts", width)
         totals = table.agg(
-            per_slot("coalesce(sum({n}) FILTER (WHERE token IS NULL), 0)"),
-            per_slot("coalesce(sum({n}) FILTER (WHERE token IS NOT NULL), 0)"),
-            per_slot("count(token) FILTER (WHERE {n} > 0)"),
+            sum_slots(of_documents(counts)),
+            sum_slots(of_words(counts)),
+            vector(each("count_if({n} > 0)", n=of_words(counts))),
             F.count("token"),
             F.zeroifnull(F.sum(row_bytes(table.select("token")))),
         ).first()
-        return cls(table.where(F.isnotnull("token")), *totals)
+        return cls(table.where("token IS NOT NULL"), *totals)
 
     @property
     def width(self) -> int:
@@ -74,7 +84,7 @@ class Tally:
         return len(self.documents)
 
     @property
-    def counts(self) -> list[Column]:
+    def counts(self) -> list[str]:
         """The slots of ``words``."""
         return slots("counts", self.width)
 
@@ -82,19 +92,20 @@ class Tally:
         """The same words with other document counts."""
         return replace(self, documents=list(documents))
 
-    def plus(self, rows: DataFrame) -> "Tally":
-        """A new tally with more rows of ``token`` and ``counts`` added."""
-        both = Tally.of(self.words.unionByName(rows), self.width)
-        return both.with_documents([a + b for a, b in zip(self.documents, both.documents)])
+    def plus(self, rows: DataFrame, credit: Sequence[Term]) -> "Tally":
+        """A new tally with more rows added."""
+        more = rows.select("token", vector(credit).alias("counts"))
+        both = Tally.of(self.words.unionByName(more), self.counts)
+        return both.with_documents(list(map(add, self.documents, both.documents)))
 
     def sized(self) -> Sized:
         """The counts as a table to look tokens up in."""
         return Sized(self.words, self._bytes_at(self.width))
 
-    def weights(self, values: Sequence[Column]) -> WeightTable:
+    def weights(self, terms: Sequence[Term]) -> WeightTable:
         """A weight vector for every word, computed from its row of ``words``."""
-        frame = self.words.select("token", F.array(*values).alias("weights"))
-        return WeightTable(frame, self._bytes_at(len(values)), len(values))
+        frame = self.words.select("token", vector(terms).alias("weights"))
+        return WeightTable(frame, self._bytes_at(len(terms)), len(terms))
 
     def _bytes_at(self, width: int) -> int:
-        return self.key_bytes + self.vocabulary * (24 + 8 * width)
+        return self.key_bytes + self.vocabulary * vector_bytes(width)

@@ -31,9 +31,9 @@ class StopList:
     @classmethod
     def of(cls, stop_words: DataFrame) -> "StopList":
         """Build the list from a ``word`` column. Nulls and repeats are ignored."""
-        words = stop_words.where(F.isnotnull("word")).select(F.lower("word").alias("word"))
-        short = F.when(F.octet_length("word") <= MAX_INLINE_WORD_BYTES, F.col("word"))
-        head = [row[0] for row in words.select(short).take(MAX_INLINE_STOP_WORDS + 1)]
+        words = stop_words.where("word IS NOT NULL").selectExpr("lower(word) AS word")
+        short = words.selectExpr(f"if(octet_length(word) <= {MAX_INLINE_WORD_BYTES}, word, NULL)")
+        head = [row[0] for row in short.take(MAX_INLINE_STOP_WORDS + 1)]
         words = words.distinct()
         if len(head) <= MAX_INLINE_STOP_WORDS and None not in head:
             return cls(words, inline=tuple(sorted(set(head))))
@@ -78,24 +78,26 @@ class Tokenizer:
         """Replace ``text`` by ``tokens`` in text order. Tokenized documents pass through."""
         if "text" not in docs.columns and "tokens" in docs.columns:
             return docs
-        stop_list = self.stop_list
-        dropped = is_one_of_sql("piece", ("", *(stop_list.inline if stop_list else ())))
-        if self.drop_numbers:
-            dropped += f" OR {is_number_sql('piece')}"
-        words = F.expr(f"filter({pieces_sql('text')}, piece -> NOT ({dropped}))")
-        docs = docs.withColumn("tokens", words).drop("text")
-        if stop_list and stop_list.table:
-            docs = _without_joined_stop_words(docs, stop_list)
+        words = f"filter({pieces_sql('text')}, piece -> {self._keeps('piece')}) AS tokens"
+        docs = docs.select(*carried_columns(docs), F.expr(words))
+        if self._joins_stop_list:
+            docs = _without_joined_stop_words(docs, self.stop_list)
         if self.word_pairs:
             docs = docs.withColumn("tokens", F.concat("tokens", _neighbour_pairs("tokens")))
         if self.buckets:
-            buckets = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(self.buckets)))
-            docs = docs.withColumn("tokens", buckets)
+            buckets = f"transform(tokens, token -> pmod(xxhash64(token), {self.buckets:d}))"
+            docs = docs.withColumn("tokens", F.expr(buckets))
         return docs
 
     def occurrences(self, docs: DataFrame, document_row: bool = False) -> DataFrame:
-        """Tokenize, then :func:`occurrences`."""
-        return occurrences(self.tokenize(docs), document_row)
+        """Tokenize, then :func:`occurrences`.
+
+        Plain words are filtered as rows, in generated code, which is faster than inside an array.
+        """
+        if "text" not in docs.columns or self._joins_stop_list or self.word_pairs or self.buckets:
+            return occurrences(self.tokenize(docs), document_row)
+        pieces = docs.withColumn("tokens", F.expr(pieces_sql("text")))
+        return occurrences(pieces, document_row).where(f"token IS NULL OR {self._keeps('token')}")
 
     def bags(self, docs: DataFrame) -> DataFrame:
         """Tokenize, then :func:`bags`."""
@@ -117,6 +119,16 @@ class Tokenizer:
             return mine.inline == theirs.inline
         return mine.words.union(theirs.words).groupBy("word").count().where("count = 1").isEmpty()
 
+    @property
+    def _joins_stop_list(self) -> bool:
+        return self.stop_list is not None and self.stop_list.table is not None
+
+    def _keeps(self, piece: str) -> str:
+        dropped = is_one_of_sql(piece, ("", *(self.stop_list.inline if self.stop_list else ())))
+        if self.drop_numbers:
+            dropped += f" OR {is_number_sql(piece)}"
+        return f"NOT ({dropped})"
+
 
 # The functions below use outer generators and filter afterwards. For an inner generator Spark
 # adds a not-empty check and pushes it below the projection, which tokenizes every text again.
@@ -128,9 +140,9 @@ def occurrences(docs: DataFrame, document_row: bool = False) -> DataFrame:
     With ``document_row``, every document also gives one row with a null token, so that a single
     pass can count both words and documents.
     """
-    tokens = F.array_append("tokens", F.lit(None)) if document_row else F.col("tokens")
-    rows = docs.select(*carried_columns(docs), F.explode_outer(tokens).alias("token"))
-    return rows if document_row else rows.where(F.isnotnull("token"))
+    tokens = "array_append(tokens, NULL)" if document_row else "tokens"
+    rows = docs.select(*carried_columns(docs), F.expr(f"explode_outer({tokens}) AS token"))
+    return rows if document_row else rows.where("token IS NOT NULL")
 
 
 def numbered_occurrences(docs: DataFrame) -> DataFrame:

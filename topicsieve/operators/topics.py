@@ -1,107 +1,85 @@
 """Large class sets and the topic tree.
 
-With hundreds of codes, a word has counts in few of them and a dense vector per word would be
-mostly zeros. The models here keep a sparse list per word, and the codes stay in a table.
+With hundreds of codes a rare word has counts in few of them, and one vector over all codes would
+be mostly zeros. So the codes are cut into blocks, and a word has a vector only for the blocks in
+which it occurs. The codes themselves stay in a table.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import training_entries
+from topicsieve.functions.labels import class_credit, gold_entries, training_entries
 from topicsieve.functions.scores import rounded
-from topicsieve.operators.lookup import Sized, having_keys, lookup, measure, size_up
+from topicsieve.functions.vectors import each, slots, sum_slots, vector
+from topicsieve.operators.families import class_totals
+from topicsieve.operators.grading import grade_counts, with_accuracy
+from topicsieve.operators.lookup import Sized, lookup, measure, row_bytes
 from topicsieve.operators.model import EmptyModelError
+from topicsieve.operators.scoring import log_counts
+from topicsieve.operators.tally import add_up, of_words
 from topicsieve.operators.tokenizer import Tokenizer, bags, occurrences
 from topicsieve.sources.folders import materialize
 
-# No token is empty, so this key is free for what a model adds once per document.
-WHOLE_DOCUMENT = ""
+BLOCK_WIDTH = 16
 
+# No token is empty, so this key is free for the document rows. Every block has one, through which
+# it learns the length of each document, even of one that shares no word with it.
+WHOLE_DOCUMENT = ""
 
-@dataclass(frozen=True, eq=False)
-class SparseModels:
-    """One multinomial model per set of competing codes; a set is named by its ``choice``.
 
-    ``terms`` has a row per ``choice`` and ``token`` with the ``entries`` of the codes it speaks
-    for. ``tf`` occurrences add ``offset + tf * weight`` to a code's score. The entries of
-    :data:`WHOLE_DOCUMENT` hold the prior and the cost per token of every trained code, so codes
-    that share no word with a document compete too.
-    """
+def score_codes(
+    corpus: DataFrame, docs: DataFrame, choices: DataFrame, tokenizer: Tokenizer
+) -> DataFrame:
+    """Train one multinomial model per set of rival codes, and score every document with each.
 
-    terms: DataFrame
-
-    @classmethod
-    def train(cls, corpus: DataFrame, choices: DataFrame, tokenizer: Tokenizer) -> "SparseModels":
-        """Train all the models in one pass. ``choices`` gives each ``code`` its ``choice``.
-
-        A document trains a model if it names one of its codes. Models without a word are left out.
-        """
-        entries = corpus.select("doc_id", F.explode(training_entries("labels")).alias("code"))
-        named = (
-            lookup(entries, measure(choices), ["code"])
-            .where(F.isnotnull("choice"))
-            .groupBy("doc_id", "choice", "code")
-            .agg(F.count("*").alias("mentions"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("choice", "code", "mentions")).alias("named"))
-        )
-        examples = tokenizer.tokenize(corpus.select("doc_id", "text").join(named, "doc_id"))
-        counts = materialize(
-            occurrences(examples.select("tokens", F.inline_outer("named")), document_row=True)
-            .groupBy("choice", "token", "code")
-            .agg(F.sum(F.when(F.isnull("token"), F.col("mentions")).otherwise(1)).alias("n"))
-        )
-        words = counts.where(F.isnotnull("token"))
-        if words.isEmpty():
-            raise EmptyModelError
-        terms = words.selectExpr("choice", "token", "code", "0D AS offset", "ln(n + 1) AS weight")
-        return cls(
-            materialize(
-                terms.unionByName(_whole_document_terms(counts))
-                .groupBy("choice", "token")
-                .agg(F.collect_list(F.struct("code", "offset", "weight")).alias("entries"))
-            )
-        )
+    ``choices`` gives each ``code`` the non-null name of its set, ``choice``. A document trains the
+    sets of the codes that it names. A code's counts do not depend on its rivals, only its prior and
+    its vocabulary do, so all sets share one training pass and one scoring pass.
 
-    @property
-    def choices(self) -> DataFrame:
-        """The ``choice`` of every model."""
-        return self.terms.where(F.col("token") == WHOLE_DOCUMENT).select("choice")
-
-    def best_codes(self, docs: DataFrame, k: int, among: Sized | None = None) -> DataFrame:
-        """The ``k`` best codes of each tokenized document's ``choice``, if it has a token.
-
-        ``among`` lists the choices that the documents have, so that other models are not shipped.
-        """
-        terms = self.terms if among is None else having_keys(self.terms, among, ["choice"])
-
-        def term_rows(rows: DataFrame) -> DataFrame:
-            with_length = bags(rows, document_row=True).where(F.col("tf") > 0)
-            return with_length.fillna({"token": WHOLE_DOCUMENT})
-
-        best_first = Window.partitionBy("doc_id").orderBy(F.desc("rounded_score"), F.desc("code"))
-        return (
-            lookup(docs, size_up(terms), ["choice", "token"], term_rows)
-            .select("doc_id", "tf", F.inline("entries"))
-            .groupBy("doc_id", "code")
-            .agg(F.sum(F.col("offset") + F.col("tf") * F.col("weight")).alias("log_score"))
-            .withColumn("rounded_score", rounded("log_score"))
-            .select("doc_id", F.row_number().over(best_first).alias("place"), "code", "log_score")
-            .where(F.col("place") <= k)
+    Returns:
+        ``doc_id``, ``choice``, ``code`` and ``log_score`` for every document with a token and every
+        trained code whose set has a vocabulary, whether or not the two share a word.
+    """
+    codes = measure(_numbered(choices))
+    counts = materialize(_count_by_block(corpus, codes, tokenizer))
+    n_bytes, n_words, n_blocks = counts.agg(
+        F.sum(row_bytes(counts)), F.count("token"), F.count_if(F.isnull("token"))
+    ).first()
+    if n_words == 0:
+        raise EmptyModelError
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.fillna({"token": WHOLE_DOCUMENT})
+
+    def token_rows(rows: DataFrame) -> DataFrame:
+        return keyed(bags(tokenizer.tokenize(rows), document_row=True).where("tf > 0"))
+
+    weights = vector(log_counts(of_words(slots("counts", BLOCK_WIDTH)))).alias("weights")
+    table = Sized(keyed(counts.select("token", "block", weights)), n_bytes, rows_per_key=n_blocks)
+    summed = (
+        lookup(docs.select("doc_id", "text"), table, ["token"], token_rows)
+        .groupBy("doc_id", "block")
+        .agg(
+            F.max("tf").alias("n_tokens"),
+            sum_slots(each("tf * {weight}", weight=slots("weights", BLOCK_WIDTH))).alias("sums"),
         )
+        .select("doc_id", "n_tokens", "block", F.posexplode("sums").alias("slot", "evidence"))
+    )
+    return (
+        lookup(summed, measure(_code_constants(counts, codes)), ["block", "slot"])
+        .where(F.isnotnull("code"))
+        .selectExpr("doc_id", "choice", "code", "log_prior + evidence - n_tokens * cost AS log_score")
+    )
 
 
 def suggest_codes(
     corpus: DataFrame, docs: DataFrame, codes: DataFrame, tokenizer: Tokenizer, k: int = 3
 ) -> DataFrame:
     """Train on every ``code`` as one class set and rank the ``k`` best for each document."""
-    everything = F.lit("").alias("choice")
-    models = SparseModels.train(corpus, codes.select("code", everything), tokenizer)
-    return models.best_codes(tokenizer.tokenize(docs.select("doc_id", "text", everything)), k)
+    scores = score_codes(corpus, docs, codes.select("code", F.lit("").alias("choice")), tokenizer)
+    best_first = Window.partitionBy("doc_id").orderBy(rounded("log_score").desc(), F.desc("code"))
+    place = F.row_number().over(best_first).alias("place")
+    return scores.select("doc_id", place, "code", "log_score").where(F.col("place") <= k)
 
 
 def predict_path(
@@ -109,24 +87,18 @@ def predict_path(
 ) -> DataFrame:
     """Walk each document down the tree, choosing among siblings with a model of just those.
 
-    All documents descend one level per pass. A code has one parent, so a walk that starts at the
-    top cannot enter a cycle, and the loop ends at the depth of the tree.
+    Every sibling set's winner is found at once, and the walk then follows the winners within the
+    document's row, so the depth of the tree costs no further passes over the text.
     """
-    top, under = F.lit("top"), F.lit("under ")
-    choice = F.coalesce(F.concat(under, "parent_code"), top).alias("choice")
-    models = SparseModels.train(corpus, topic_codes.select("code", choice), tokenizer)
-    docs = materialize(tokenizer.tokenize(docs.select("doc_id", "text")))
-
-    descending = docs.withColumn("choice", top)
-    open_choices, levels = measure(models.choices.where(F.col("choice") == top)), []
-    for depth in count(1):
-        chosen = materialize(models.best_codes(descending, 1, open_choices))
-        levels.append(chosen.select("doc_id", F.lit(depth).alias("depth"), "code", "log_score"))
-        reached = chosen.select("doc_id", F.concat(under, "code").alias("choice"))
-        open_choices = measure(reached.select("choice").distinct().join(models.choices, "choice"))
-        if open_choices.n_bytes == 0:
-            return reduce(DataFrame.unionByName, levels)
-        descending = docs.join(having_keys(reached, open_choices, ["choice"]), "doc_id")
+    choice = F.expr("coalesce(concat('under ', parent_code), 'top') AS choice")
+    contender = F.struct(rounded("log_score").alias("rounded_score"), "code", "log_score", "choice")
+    return (
+        score_codes(corpus, docs, topic_codes.select("code", choice), tokenizer)
+        .groupBy("doc_id")
+        .agg(F.collect_list(contender).alias("contenders"))
+        .select("doc_id", F.posexplode(_walk("contenders")).alias("position", "chosen"))
+        .selectExpr("doc_id", "position + 1 AS depth", "chosen.code", "chosen.log_score")
+    )
 
 
 def ancestors(topic_codes: DataFrame) -> Sized:
@@ -154,6 +126,21 @@ def ancestors(topic_codes: DataFrame) -> Sized:
         known = further
 
 
+def path_accuracy(paths: DataFrame, gold_labels: DataFrame, topic_codes: DataFrame) -> DataFrame:
+    """Per depth, how often the chosen code is a gold code or an ancestor of one.
+
+    Gold lines that name only the finest code thus count for the levels above it too.
+    """
+    entries = gold_labels.select("doc_id", F.explode(gold_entries("labels")).alias("code"))
+    due = (
+        lookup(entries, ancestors(topic_codes), ["code"])
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("lineage")).alias("due"))
+    )
+    graded = paths.join(due, "doc_id").withColumn("correct", F.expr("array_contains(due, code)"))
+    return with_accuracy(graded.groupBy("depth").agg(*grade_counts()))
+
+
 def rollup_counts(corpus: DataFrame, topic_codes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per code, the documents that name it, those that fall under it, and the latter's tokens.
 
@@ -180,21 +167,65 @@ def rollup_counts(corpus: DataFrame, topic_codes: DataFrame, tokenizer: Tokenize
     return topic_codes.select("code").join(totals, "code", "left").fillna(0)
 
 
-def _whole_document_terms(counts: DataFrame) -> DataFrame:
-    is_word, siblings = F.isnotnull("token"), Window.partitionBy("choice")
-    vocabularies = counts.where(is_word).groupBy("choice").agg(F.count_distinct("token").alias("v"))
+def _numbered(choices: DataFrame) -> DataFrame:
+    """Give each code a ``block`` and a ``slot``. Only codes with the same initial share a block."""
+    initial = F.ascii("code").cast("long")
+    place = F.row_number().over(Window.partitionBy(initial).orderBy("code")) - 1
+    return choices.withColumns({"initial": initial, "place": place}).selectExpr(
+        "code",
+        "choice",
+        f"shiftleft(initial, 32) + place DIV {BLOCK_WIDTH} AS block",
+        f"place % {BLOCK_WIDTH} AS slot",
+    )
+
+
+def _count_by_block(corpus: DataFrame, codes: Sized, tokenizer: Tokenizer) -> DataFrame:
+    entries = corpus.select("doc_id", F.explode(training_entries("labels")).alias("code"))
+    mentions = vector(each("count_if(slot = {slot})", slot=range(BLOCK_WIDTH))).alias("mentions")
+    named = lookup(entries, codes, ["code"]).where(F.isnotnull("block"))
+    examples = corpus.select("doc_id", "text").join(
+        named.groupBy("doc_id", "block")
+        .agg(mentions)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("block", "mentions")).alias("blocks")),
+        "doc_id",
+    )
+    per_block = tokenizer.tokenize(examples).select("tokens", F.inline_outer("blocks"))
+    return add_up(occurrences(per_block, document_row=True), class_credit(BLOCK_WIDTH), ["block"])
+
+
+def _code_constants(counts: DataFrame, codes: Sized) -> DataFrame:
+    """Each trained code's ``log_prior`` among its rivals and its ``cost`` per token."""
+    position = ["block", "slot"]
+    used = counts.select("block", "token", F.posexplode("counts").alias("slot", "n"))
+    vocabularies = (
+        lookup(used.where("n > 0 AND token IS NOT NULL"), codes, position)
+        .groupBy("choice")
+        .agg(F.count_distinct("token").alias("vocabulary"))
+    )
+    smoothed_docs = F.col("n_docs") + 1
+    prior = smoothed_docs / F.sum(smoothed_docs).over(Window.partitionBy("choice"))
     return (
-        counts.groupBy("choice", "code")
-        .agg(
-            (F.sum(F.when(~is_word, F.col("n"))) + 1).alias("smoothed_docs"),
-            F.zeroifnull(F.sum(F.when(is_word, F.col("n")))).alias("class_tokens"),
-        )
+        counts.groupBy("block")
+        .agg(*class_totals(BLOCK_WIDTH))
+        .select("block", "class_tokens", F.posexplode("class_docs").alias("slot", "n_docs"))
+        .where(F.col("n_docs") > 0)
+        .join(codes.frame, position)
         .join(vocabularies, "choice")
         .select(
-            "choice",
-            F.lit(WHOLE_DOCUMENT).alias("token"),
-            "code",
-            F.log(F.col("smoothed_docs") / F.sum("smoothed_docs").over(siblings)).alias("offset"),
-            (-F.log(F.col("class_tokens") + F.col("v"))).alias("weight"),
+            *codes.frame.columns,
+            F.log(prior).alias("log_prior"),
+            F.expr("ln(class_tokens[slot] + vocabulary) AS cost"),
         )
     )
+
+
+def _walk(contenders: str) -> Column:
+    """The winners from the top down. A code has one parent, so no walk can visit a code twice."""
+    next_choice = "coalesce(concat('under ', try_element_at(path, -1).code), 'top')"
+    winner = f"array_max(filter({contenders}, rival -> rival.choice = {next_choice}))"
+    has_ended = "size(path) > 0 AND try_element_at(path, -1) IS NULL"
+    return F.expr(
+        f"""array_compact(aggregate({contenders}, slice({contenders}, 1, 0),
+            (path, unused) -> if({has_ended}, path, array_append(path, {winner}))))"""
+    )

@@ -10,9 +10,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.functions.labels import class_credit, class_mentions
 from topicsieve.functions.scores import best_class, probabilities, ranked_classes, rounded
-from topicsieve.functions.vectors import dot, slots
-from topicsieve.operators.model import Model, credit_rows
+from topicsieve.functions.vectors import dot, each, slots, vector
+from topicsieve.operators.model import Model
 from topicsieve.operators.scoring import score
 from topicsieve.operators.tokenizer import occurrences
 from topicsieve.sources.folders import materialize
@@ -26,11 +27,10 @@ def refine_by_expectation_maximisation(model: Model, docs: DataFrame, iterations
     and adds those fractional counts to the original model, not to the previous iteration's.
     """
     docs, refined = _tokenized(model, docs), model
-    shares = F.array(*probabilities(slots("scores", len(model.classes)))).alias("counts")
     for _ in range(iterations):
-        shared_out = docs.join(score(refined, docs).select("doc_id", shares), "doc_id")
-        rows = occurrences(shared_out, document_row=True).select("token", "counts")
-        refined = replace(model, tally=model.tally.plus(rows))
+        shares = score(refined, docs).select("doc_id", probabilities().alias("shares"))
+        rows = occurrences(docs.join(shares, "doc_id"), document_row=True)
+        refined = replace(model, tally=model.tally.plus(rows, slots("shares", len(model.classes))))
     return refined
 
 
@@ -46,22 +46,21 @@ def self_train(
     classes, width = model.classes, len(model.classes)
     best, second = F.get("ranking", 0), F.get("ranking", 1)
     confident = second.isNull() | (rounded(best["log_score"] - second["log_score"]) >= min_margin)
-    mentions = F.array(*[(F.col("label") == label).cast("int") for label in classes])
-    ranking = ranked_classes(slots("scores", width), classes)
+    mentions = class_mentions("label", classes).alias("mentions")
 
     docs = _tokenized(model, docs)
     adopted = local_table(docs.sparkSession, [], "doc_id BIGINT, label STRING, round_no INT")
     for iteration in range(1, max_iterations + 1):
         newly = materialize(
             score(model, docs.join(adopted, "doc_id", "left_anti"))
-            .withColumn("ranking", ranking)
+            .withColumn("ranking", ranked_classes(classes))
             .select("doc_id", F.when(confident, best["label"]).alias("label"))
         ).where(F.isnotnull("label"))
         adopted = adopted.unionByName(newly.withColumn("round_no", F.lit(iteration)))
         if iteration == max_iterations or newly.isEmpty():
             break
-        examples = docs.join(newly.select("doc_id", mentions.alias("mentions")), "doc_id")
-        model = replace(model, tally=model.tally.plus(credit_rows(examples, width)))
+        rows = occurrences(docs.join(newly.select("doc_id", mentions), "doc_id"), document_row=True)
+        model = replace(model, tally=model.tally.plus(rows, class_credit(width)))
     return docs.select("doc_id").join(adopted, "doc_id", "left")
 
 
@@ -73,13 +72,16 @@ def estimate_class_shares(
     Only the priors change between iterations, so the text is scored once, and an iteration is one
     sum over a few numbers per document.
     """
-    trained, priors = model.trained_slots, model.log_priors
+    trained = model.trained_slots
+    priors = [model.log_priors[slot] for slot in trained]
     labels, width = [model.classes[slot] for slot in trained], len(trained)
-    scores = slots("scores", len(model.classes))
+    likelihoods = each("scores[int({slot})] - {prior}", slot=trained, prior=priors)
     fits = materialize(
-        score(model, docs.select("doc_id", "text")).select(
-            best_class(scores, model.classes)["label"].alias("prediction"),
-            F.array(*probabilities([scores[slot] - priors[slot] for slot in trained])).alias("fit"),
+        score(model, docs.select("doc_id", "text"))
+        .withColumn("likelihoods", vector(likelihoods))
+        .select(
+            best_class(model.classes)["label"].alias("prediction"),
+            probabilities("likelihoods").alias("fit"),
         )
     )
     schema = "label STRING, training_share DOUBLE, predicted_share DOUBLE, estimated_share DOUBLE"
@@ -88,11 +90,11 @@ def estimate_class_shares(
         return local_table(docs.sparkSession, [], schema)
 
     fit, present = slots("fit", width), slots("shares", width)
-    mean_posteriors = [F.avg(a * b / dot(fit, present)) for a, b in zip(fit, present)]
-    shares = training = [math.exp(priors[slot]) for slot in trained]
+    posteriors = vector(each("avg({a} * {b} / {all})", a=fit, b=present, all=dot(fit, present)))
+    shares = training = list(map(math.exp, priors))
     for _ in range(max_iterations):
         before = shares
-        shares = list(fits.withColumn("shares", F.lit(before)).agg(*mean_posteriors).first())
+        shares = fits.withColumn("shares", vector(before)).agg(posteriors).first()[0]
         if max(abs(a - b) for a, b in zip(shares, before)) <= tolerance:
             break
     return local_table(docs.sparkSession, list(zip(labels, training, predicted, shares)), schema)

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import membership
-from topicsieve.functions.scores import rounded
-from topicsieve.functions.vectors import slots, sum_slots, total
+from topicsieve.functions.scores import linear_scores, rounded
+from topicsieve.functions.vectors import each, slots, sql, sum_slots, total, vector
 from topicsieve.operators.lookup import Expand, lookup, measure
-from topicsieve.operators.model import Model, class_set, require_vocabulary, training_documents
-from topicsieve.operators.scoring import choose_class, linear_scores, sum_weights
+from topicsieve.operators.model import (
+    Model,
+    class_set,
+    per_class,
+    require_vocabulary,
+    training_documents,
+)
+from topicsieve.operators.scoring import choose_class, sum_weights
 from topicsieve.operators.tally import Tally, WeightTable
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
 from topicsieve.operators.word_usage import WordUsage
@@ -31,10 +37,8 @@ def emphasize_words(model: Model, word_weights: DataFrame) -> Model:
         .agg(F.array(*[F.max(F.when(label == c, weight)) for c in model.classes]).alias("factors"))
     )
     tally, width = model.tally, len(model.classes)
-    weighted = [n * F.coalesce(f, F.lit(1.0)) for n, f in zip(tally.counts, slots("factors", width))]
-    words = lookup(tally.words, factors, ["token"]).select(
-        "token", F.array(*weighted).alias("counts")
-    )
+    weighted = each("{n} * coalesce({factor}, 1)", n=tally.counts, factor=slots("factors", width))
+    words = lookup(tally.words, factors, ["token"]).select("token", vector(weighted).alias("counts"))
     return replace(model, tally=Tally.summarize(words, width).with_documents(tally.documents))
 
 
@@ -44,13 +48,15 @@ def predict_complement(model: Model, docs: DataFrame) -> DataFrame:
     There is no prior, and unseen words add nothing.
     """
     tally = model.tally
-    everywhere, all_tokens = total(tally.counts), sum(tally.occurrences)
-    table = tally.weights(
-        [
-            F.log((all_tokens - tokens + tally.vocabulary) / (everywhere - n + 1))
-            for n, tokens in zip(tally.counts, tally.occurrences)
-        ]
+    weights = each(
+        "ln(({whole} - {own} + {v}) / ({everywhere} - {n} + 1))",
+        n=tally.counts,
+        everywhere=total(tally.counts),
+        own=tally.occurrences,
+        whole=sum(tally.occurrences),
+        v=tally.vocabulary,
     )
+    table = tally.weights(weights)
     offsets = [None if prior is None else 0.0 for prior in model.log_priors]
     return _predict(docs, model.tokenizer.occurrences, table, offsets, model.classes)
 
@@ -62,13 +68,13 @@ def predict_bernoulli(usage: WordUsage, docs: DataFrame) -> DataFrame:
     absent term for its present one. The work is thus per word held, not per word in the vocabulary.
     """
     tally, tokenizer = require_vocabulary(usage.tally), usage.tokenizer
-    present = [(n + 1) / (size + 2) for n, size in zip(usage.class_docs_holding, usage.class_sizes)]
-    all_absent = tally.words.agg(sum_slots(F.log1p(-p) for p in present)).first()[0]
+    present = each("({n} + 1) / ({size} + 2)", n=usage.class_docs_holding, size=usage.class_sizes)
+    all_absent = tally.words.agg(sum_slots(each("log1p(-{p})", p=present))).first()[0]
     offsets = [
         None if prior is None else prior + absent
         for prior, absent in zip(usage.log_priors, all_absent)
     ]
-    table = tally.weights([F.log(p) - F.log1p(-p) for p in present])
+    table = tally.weights(each("ln({p}) - log1p(-{p})", p=present))
 
     def distinct_tokens(rows: DataFrame) -> DataFrame:
         return occurrences(tokenizer.tokenize(rows).withColumn("tokens", F.array_distinct("tokens")))
@@ -88,25 +94,19 @@ def predict_tfidf(
     Words in fewer than ``min_docs`` training documents add nothing. A word's idf is the same in
     every document, so it is applied after counting and the corpus is read once.
     """
-    damped = F.log(F.col("tf") + 1)
+    damped = "ln(1 + tf)"
     usage = WordUsage.of(corpus, classes, tokenizer, amount=damped)
-    width = len(usage.classes)
-    idf = F.log((usage.n_docs + 1) / (usage.docs_holding + 1))
+    common = require_vocabulary(usage.tally).words.where(f"{usage.docs_holding} >= {min_docs:d}")
+    idf = F.expr(f"ln({sql(usage.n_docs + 1)} / ({usage.docs_holding} + 1))")
+    values = vector(each("idf * {n}", n=usage.counts))
     kept = Tally.summarize(
-        require_vocabulary(usage.tally)
-        .words.where(usage.docs_holding >= min_docs)
-        .select("token", idf.alias("idf"), F.array(*[n * idf for n in usage.counts]).alias("counts")),
-        width,
-    )
-    table = kept.weights(
-        [
-            F.col("idf") * F.log((n + 1) / (tokens + kept.vocabulary))
-            for n, tokens in zip(kept.counts, kept.occurrences)
-        ]
+        common.withColumn("idf", idf).withColumn("counts", values), len(usage.classes)
     )
+    below = [tokens + kept.vocabulary for tokens in kept.occurrences]
+    table = kept.weights(each("idf * ln(({n} + 1) / {below})", n=kept.counts, below=below))
 
     def damped_bags(rows: DataFrame) -> DataFrame:
-        return tokenizer.bags(rows).withColumn("value", damped)
+        return tokenizer.bags(rows).withColumn("value", F.expr(damped))
 
     return _predict(docs, damped_bags, table, usage.log_priors, usage.classes)
 
@@ -121,25 +121,23 @@ def predict_multi_label(
     """
     classes = class_set(classes)
     width = len(classes)
-    rows = occurrences(tokenizer.tokenize(training_documents(corpus, classes)), document_row=True)
-    credit = F.array(*membership(slots("mentions", width)), F.lit(1)).alias("counts")
-    tally = require_vocabulary(Tally.of(rows.select("token", credit), width + 1))
+    rows = tokenizer.occurrences(training_documents(corpus, classes), document_row=True)
+    tally = require_vocabulary(Tally.of(rows, [*membership(width), 1]))
 
     *counts, overall = tally.counts
     *class_docs, n_docs = tally.documents
     *class_tokens, n_tokens = tally.occurrences
     vocabulary = tally.vocabulary
-    table = tally.weights([F.log((n + 1) / (overall - n + 1)) for n in counts])
+    table = tally.weights(each("ln(({n} + 1) / ({overall} - {n} + 1))", n=counts, overall=overall))
     log_odds = linear_scores(
-        [math.log((n + 1) / (n_docs - n + 1)) if n else None for n in class_docs],
-        slots("evidence", width),
+        [math.log((n + 1) / (n_docs - n + 1)) for n in class_docs],
         [math.log((n + vocabulary) / (n_tokens - n + vocabulary)) for n in class_tokens],
     )
-    by_class = F.explode(F.map_from_arrays(F.lit(list(classes)), log_odds))
+    trained = [slot for slot, n in enumerate(class_docs) if n]
     return (
         sum_weights(docs, tokenizer.occurrences, table)
-        .select("doc_id", by_class.alias("label", "log_odds"))
-        .where(F.isnotnull("log_odds"))
+        .withColumn("scores", log_odds)
+        .select("doc_id", per_class(classes, trained, log_odds=slots("scores", width)))
         .withColumn("log_odds", rounded("log_odds"))
         .withColumn("assigned", F.col("log_odds") > 0)
     )
@@ -152,5 +150,5 @@ def _predict(
     offsets: Sequence[float | None],
     classes: Sequence[str],
 ) -> DataFrame:
-    scores = linear_scores(offsets, slots("evidence", table.width)).alias("scores")
+    scores = linear_scores(offsets).alias("scores")
     return choose_class(sum_weights(docs, expand, table).select("doc_id", scores), classes)

@@ -3,20 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import and_
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import membership
+from topicsieve.functions.labels import class_credit, membership
 from topicsieve.functions.scores import rounded
-from topicsieve.functions.vectors import slots
+from topicsieve.functions.vectors import array_sql, each, vector
 from topicsieve.operators.lookup import having_keys, size_up
-from topicsieve.operators.model import Model, class_set, log_priors, training_documents
+from topicsieve.operators.model import (
+    Model,
+    class_set,
+    log_priors,
+    per_class,
+    training_documents,
+)
 from topicsieve.operators.ranking import top_per_group
 from topicsieve.operators.tally import Tally
 from topicsieve.operators.tokenizer import StopList, Tokenizer, bags
+from topicsieve.sources.folders import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,37 +39,26 @@ class WordUsage:
 
     @classmethod
     def of(
-        cls,
-        corpus: DataFrame,
-        classes: Sequence[str],
-        tokenizer: Tokenizer,
-        amount: Column | None = None,
+        cls, corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer, amount: str = "tf"
     ) -> "WordUsage":
         """Count a corpus. ``amount`` is what ``tf`` occurrences in a document count as."""
         classes = class_set(classes)
-        amount = F.col("tf") if amount is None else amount
-        mentions, is_document_row = slots("mentions", len(classes)), F.isnull("token")
-        members = membership(mentions)
-        credit = [
-            F.when(is_document_row, count).otherwise(amount * member)
-            for count, member in zip(mentions, members)
-        ]
         rows = bags(tokenizer.tokenize(training_documents(corpus, classes)), document_row=True)
-        rows = rows.select("token", F.array(*credit, *members, F.lit(1)).alias("counts"))
-        return cls(classes, tokenizer, Tally.of(rows, 2 * len(classes) + 1))
+        credit = [*class_credit(len(classes), amount=amount), *membership(len(classes)), 1]
+        return cls(classes, tokenizer, Tally.of(rows, credit))
 
     @property
-    def counts(self) -> list[Column]:
+    def counts(self) -> list[str]:
         """Per class, the word's occurrences."""
         return self.tally.counts[: len(self.classes)]
 
     @property
-    def class_docs_holding(self) -> list[Column]:
+    def class_docs_holding(self) -> list[str]:
         """Per class, its documents that hold the word."""
         return self.tally.counts[len(self.classes) : -1]
 
     @property
-    def docs_holding(self) -> Column:
+    def docs_holding(self) -> str:
         """The training documents that hold the word."""
         return self.tally.counts[-1]
 
@@ -77,36 +72,43 @@ class WordUsage:
         """The number of training documents."""
         return self.tally.documents[-1]
 
+    @property
+    def trained_slots(self) -> list[int]:
+        """The slots of the classes that have a document."""
+        return [slot for slot, size in enumerate(self.class_sizes) if size]
+
     @property
     def log_priors(self) -> list[float | None]:
         """The priors of the multinomial model."""
         return log_priors(self.tally.documents[: len(self.classes)])
 
-    def model_of(self, tokens: DataFrame) -> Model:
-        """The multinomial model whose vocabulary is limited to the ``token`` column given."""
+    def model(self, only: DataFrame | None = None) -> Model:
+        """The multinomial model of all words, or ``only`` of those in a stored ``token`` column."""
         width = len(self.classes)
-        words = having_keys(self.tally.words, size_up(tokens.select("token")), ["token"])
-        counts = words.select("token", F.slice("counts", 1, width).alias("counts"))
-        tally = Tally.of(counts, width).with_documents(self.tally.documents[:width])
+        words = self.tally.words.withColumn("counts", vector(self.counts))
+        if only is not None:
+            words = materialize(having_keys(words, size_up(only.select("token")), ["token"]))
+        tally = Tally.summarize(words, width).with_documents(self.tally.documents[:width])
         return Model(self.classes, self.tokenizer, tally)
 
 
-def select_by_chi_square(usage: WordUsage, per_class: int = 1000) -> DataFrame:
-    """Each class's most dependent words: ``label``, ``token``, ``chi_square`` and ``place``.
+def select_by_chi_square(usage: WordUsage, k: int = 1000) -> DataFrame:
+    """Each class's ``k`` most dependent words: ``label``, ``token``, ``chi_square`` and ``place``.
 
     The statistic is Pearson's, for the table of holding the word against having the class.
     """
-    n_docs, holding = float(usage.n_docs), usage.docs_holding.cast("double")
-    statistics = []
-    for label, size, both in zip(usage.classes, usage.class_sizes, usage.class_docs_holding):
-        imbalance = both * n_docs - holding * size
-        margins = holding * (n_docs - holding) * (size * (n_docs - size))
-        chi_square = rounded(F.zeroifnull(F.try_divide(imbalance * imbalance * n_docs, margins)))
-        trained_label = F.lit(label if size else None).cast("string")
-        statistics.append(F.struct(trained_label.alias("label"), chi_square.alias("chi_square")))
-    rows = usage.tally.words.select("token", F.inline(F.array(*statistics)))
-    order = [F.desc("chi_square"), F.asc("token")]
-    best = top_per_group(rows.where(F.isnotnull("label")), ["label"], order, per_class, "token")
+    chi_square = each(
+        """coalesce(try_divide({n} * pow({both} * {n} - {holding} * {size}, 2),
+            {holding} * ({n} - {holding}) * {size} * ({n} - {size})), 0)""",
+        n=float(usage.n_docs),
+        both=usage.class_docs_holding,
+        holding=f"double({usage.docs_holding})",
+        size=usage.class_sizes,
+    )
+    rows = usage.tally.words.select(
+        "token", per_class(usage.classes, usage.trained_slots, chi_square=chi_square)
+    ).withColumn("chi_square", rounded("chi_square"))
+    best = top_per_group(rows, ["label"], [F.desc("chi_square"), F.asc("token")], k, "token")
     return best.select("label", "token", "chi_square", "place")
 
 
@@ -119,21 +121,19 @@ def stop_word_candidates(
     limits are compared in whole numbers, so a word exactly on a limit is in.
     """
     trained = [pair for pair in zip(usage.class_docs_holding, usage.class_sizes) if pair[1]]
-    exact = [(holding.cast("decimal(19)"), size) for holding, size in trained]
+    common = f"{usage.docs_holding} * {min_share.denominator} >= {usage.n_docs * min_share.numerator}"
     evenly_spread = [
-        high * (low_size * max_spread.denominator) <= low * (high_size * max_spread.numerator)
-        for high, high_size in exact
-        for low, low_size in exact
-        if high is not low
+        f"{high} * {low_size * max_spread.denominator}BD "
+        f"<= {low} * {high_size * max_spread.numerator}BD"
+        for (high, high_size), (low, low_size) in permutations(trained, 2)
     ]
-    common = usage.docs_holding * min_share.denominator >= usage.n_docs * min_share.numerator
-    rates = F.array(*[holding / size for holding, size in trained]).cast("array<double>")
-    return usage.tally.words.where(reduce(and_, evenly_spread, common)).select(
+    rates = array_sql([None, *[f"{holding} / {size}" for holding, size in trained]])
+    return usage.tally.words.where(" AND ".join([common, *evenly_spread])).selectExpr(
         "token",
-        usage.docs_holding.alias("n_docs"),
-        (usage.docs_holding / usage.n_docs).alias("doc_share"),
-        F.array_min(rates).alias("lowest_rate"),
-        F.array_max(rates).alias("highest_rate"),
+        f"{usage.docs_holding} AS n_docs",
+        f"{usage.docs_holding} / {usage.n_docs} AS doc_share",
+        f"array_min({rates}) AS lowest_rate",
+        f"array_max({rates}) AS highest_rate",
     )
 
 
@@ -142,15 +142,10 @@ def stop_word_hits(docs: DataFrame, stop_list: StopList) -> DataFrame:
     pieces = stop_list.flag(Tokenizer(drop_numbers=False).bags(docs))
 
     # All other pieces fall together in the row with a null token.
-    hits = Tally.of(
-        pieces.select(
-            F.when(F.col("is_stop_word"), F.col("token")).alias("token"),
-            F.array("tf", F.lit(1)).alias("counts"),
-        ),
-        width=2,
-    )
+    pieces = pieces.withColumn("token", F.when(F.col("is_stop_word"), F.col("token")))
+    hits = Tally.of(pieces, ["tf", 1])
     n_pieces = hits.occurrences[0] + hits.documents[0]
-    matches, n_docs = map(F.zeroifnull, hits.counts)
+    matches, n_docs = (F.zeroifnull(F.expr(n)) for n in hits.counts)
     return stop_list.words.join(hits.words, F.col("word") == F.col("token"), "left").select(
         "word",
         matches.alias("occurrences"),

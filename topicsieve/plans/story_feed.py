@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.operators import monitoring, sketches, unlabelled
+from topicsieve.operators import calibration, monitoring, sketches, unlabelled
 from topicsieve.operators.scoring import predict
 from topicsieve.plans.inputs import Inputs
 
@@ -16,6 +16,15 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.least_certain(inputs.model, waiting).withColumnRenamed("doc_id", "story_id")
 
 
+def shortlist_story_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each story, the classes to offer an editor so that a right one is there 98% of the time."""
+    inputs = Inputs(spark, data_dir)
+    shortlists = calibration.shortlist_classes(
+        inputs.model, inputs.test_docs, inputs.gold_labels, inputs.stories()
+    )
+    return shortlists.withColumnRenamed("doc_id", "story_id")
+
+
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisive the predictions are in each class, to set thresholds for a second look."""
     inputs = Inputs(spark, data_dir)

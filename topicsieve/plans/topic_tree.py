@@ -30,6 +30,12 @@ def predict_topic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_path_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the walk down the tree is right at each depth, to decide how deep to trust it."""
+    inputs, paths = Inputs(spark, data_dir), predict_topic_path(spark, data_dir)
+    return topics.path_accuracy(paths, inputs.gold_labels, inputs.table("topic_codes"))
+
+
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the training corpus into 16 groups by its words alone, beside the known classes."""
     inputs = Inputs(spark, data_dir)

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicsieve.functions.labels import class_array
+from topicsieve.functions.text import string_sql
+from topicsieve.functions.vectors import each, vector
 from topicsieve.operators.lookup import Sized
 from topicsieve.operators.model import Model, class_set
 from topicsieve.operators.tally import Tally
@@ -114,14 +117,14 @@ def stored_tokenizer(store: Store) -> Tokenizer:
 
 def stored_counts(store: Store, tokens: Sized | None = None) -> DataFrame:
     """A saved model's ``token`` and ``counts`` vector, for all tokens or the given ones."""
-    by_class, zero = F.col("counts"), F.lit(0)
-    vector = F.array(*[F.coalesce(by_class[label], zero) for label in store.properties["classes"]])
-    return store.read(word_counts_table(store), tokens).select("token", vector.alias("counts"))
+    labels = list(map(string_sql, store.properties["classes"]))
+    counts = vector(each("coalesce(counts[{label}], 0)", label=labels)).alias("counts")
+    return store.read(word_counts_table(store), tokens).select("token", counts)
 
 
 def counts_by_class(classes: Sequence[str]) -> Column:
     """The ``counts`` vector in its stored form: a map from class to count, without zeros."""
-    return F.map_filter(F.map_from_arrays(F.lit(list(classes)), "counts"), lambda _, n: n != 0)
+    return F.map_filter(F.map_from_arrays(class_array(classes), "counts"), lambda _, n: n != 0)
 
 
 def class_statistics(
