@@ -67,7 +67,7 @@ def discover_subtopics(
     docs = materialize(model.tokenizer.tokenize(stories.select("doc_id", "text")))
     group_no = slot_of("prediction", model.classes).alias("group_no")
     grouped = docs.join(predict(model, docs).select("doc_id", group_no), "doc_id")
-    members = materialize(cluster(grouped, themes_per_class, len(model.classes)))
+    members = materialize(cluster(grouped, themes_per_class, len(model.classes), iterations=10))
 
     theme, in_class = ["group_no", "cluster_no"], Window.partitionBy("group_no")
     themes = measure(
@@ -129,12 +129,21 @@ def _inverse_document_frequencies(vectors: DataFrame, n_groups: int) -> np.ndarr
 
 
 def _moved_centroids(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """The sums scaled to unit length. A cluster that won no document keeps its centroid."""
-    sums = sums.reshape(-1, FEATURES_PER_GROUP)
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    moved = centroids.reshape(sums.shape).copy()
-    np.divide(sums, lengths, out=moved, where=lengths > 0)
-    return moved.reshape(centroids.shape)
+    """The sums as unit vectors. A cluster that won no document keeps its centroid.
+
+    The direction that the whole group shares is taken out first. Otherwise the largest cluster,
+    which resembles the group most, would draw in nearly every document.
+    """
+    sums = sums.reshape(len(centroids), -1, FEATURES_PER_GROUP)
+    shared = _unit_length(sums.sum(axis=0))
+    moved = _unit_length(sums - shared * (sums * shared).sum(axis=-1, keepdims=True))
+    kept = np.where(moved.any(axis=-1, keepdims=True), moved, centroids.reshape(sums.shape))
+    return kept.reshape(centroids.shape).astype(np.float32)
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-6)
 
 
 def _dense(cells: DataFrame, size: int) -> np.ndarray:

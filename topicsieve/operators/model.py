@@ -141,7 +141,10 @@ def count_words(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer)
 
 
 def train(
-    corpus: DataFrame, classes: Sequence[str] = NEWS_CLASSES, tokenizer: Tokenizer = Tokenizer()
+    corpus: DataFrame,
+    classes: Sequence[str] = NEWS_CLASSES,
+    tokenizer: Tokenizer = Tokenizer(),
+    allow_empty: bool = False,
 ) -> Model:
     """Count a labelled corpus in one pass.
 
@@ -149,19 +152,22 @@ def train(
         corpus: ``doc_id``, ``text`` and the label line ``labels``.
         classes: The labels to learn. Documents that name none of them add nothing.
         tokenizer: How to cut the text, with the optional stop list.
+        allow_empty: Accept a model without words, which cannot score but can still be merged.
 
     Raises:
         EmptyModelError: If no training token survives.
     """
     classes = class_set(classes)
-    return Model(classes, tokenizer, require_vocabulary(count_words(corpus, classes, tokenizer)))
+    tally = count_words(corpus, classes, tokenizer)
+    return Model(classes, tokenizer, tally if allow_empty else require_vocabulary(tally))
 
 
 def merge(first: Model, *others: Model) -> Model:
     """The model that training on all the models' corpora together would give.
 
     Raises:
-        ValueError: If the models' class sets, stop lists or token options differ.
+        ValueError: If the models' class sets, stop lists or token options differ, or if none of
+            them holds a word.
     """
     for other in others:
         if other.classes != first.classes:
@@ -172,4 +178,4 @@ def merge(first: Model, *others: Model) -> Model:
     words = reduce(DataFrame.unionByName, (tally.words for tally in tallies))
     documents = [sum(per_model) for per_model in zip(*(tally.documents for tally in tallies))]
     merged = Tally.of(words, first.tally.counts).with_documents(documents)
-    return Model(first.classes, first.tokenizer, merged)
+    return Model(first.classes, first.tokenizer, require_vocabulary(merged))

@@ -6,6 +6,7 @@ from topicsieve.plans.shared_sql import (
     ACCURACY,
     ALL_EXAMPLES,
     ALL_TEST_TOKENS,
+    CLASSES,
     DOCUMENT_FREQUENCIES,
     MODEL,
     PREDICTIONS,
@@ -155,10 +156,12 @@ _ONE_AGAINST_REST = (
 
 PREDICT_MULTI_LABEL = statement(*_ONE_AGAINST_REST, "SELECT *, log_odds > 0 AS assigned FROM log_odds")
 
-_DECISIONS = """decisions AS (
-    SELECT label, log_odds, log_odds > 0 AS given,
+_DECISIONS = f"""decisions AS (
+    SELECT label, log_odds, coalesce(log_odds > 0, false) AS given,
         list_contains(string_split(coalesce(labels, ''), ','), label) AS in_gold
-    FROM log_odds JOIN test_labels USING (doc_id))"""
+    FROM test_labels SEMI JOIN test_tokens USING (doc_id)
+    CROSS JOIN (SELECT unnest(list_value{CLASSES}) AS label)
+    LEFT JOIN log_odds USING (doc_id, label))"""
 
 MULTI_LABEL_PRECISION_RECALL = statement(*_ONE_AGAINST_REST, _DECISIONS, *PRECISION_RECALL_REPORT)
 
@@ -169,7 +172,7 @@ TUNE_CLASS_THRESHOLDS = statement(
         SELECT label, threshold, count(*) FILTER (log_odds >= threshold) AS n_assigned,
             count(*) FILTER (log_odds >= threshold AND in_gold) AS tp,
             count(*) FILTER (in_gold) AS n_due
-        FROM (SELECT DISTINCT label, log_odds AS threshold FROM decisions)
+        FROM (SELECT DISTINCT label, log_odds AS threshold FROM decisions WHERE threshold NOT NULL)
         JOIN decisions USING (label) GROUP BY ALL)""",
     """SELECT label, threshold, n_assigned, tp / n_assigned AS precision_rate,
         tp / greatest(n_due, 1) AS recall_rate, 2 * tp / (n_assigned + n_due) AS f1

@@ -29,10 +29,13 @@ def score_with_saved_model(
 def merge_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of the training corpus and one of the test corpus, and merge the saved two."""
     inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "models")
-    second_corpus = inputs.test_docs.join(inputs.gold_labels, "doc_id")
-    save_model(inputs.model, f"{output}/first")
-    save_model(train(second_corpus, NEWS_CLASSES, inputs.tokenizer), f"{output}/second")
-    merge_saved(spark, [f"{output}/first", f"{output}/second"], f"{output}/merged")
+    corpora = {
+        f"{output}/first": inputs.corpus(),
+        f"{output}/second": inputs.test_docs.join(inputs.gold_labels, "doc_id"),
+    }
+    for path, corpus in corpora.items():
+        save_model(train(corpus, NEWS_CLASSES, inputs.tokenizer, allow_empty=True), path)
+    merge_saved(spark, list(corpora), f"{output}/merged")
     return load_model(spark, f"{output}/merged").word_counts()
 
 
