@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from topicsieve.sources.tables import SCHEMAS
@@ -15,8 +17,22 @@ TOLERANCE = 1.000001e-6
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[tuple], list[tuple[str, str]]]:
-    """The rows of a DuckDB statement over a data folder, and its columns in Spark's terms."""
+class Result(NamedTuple):
+    """Collected rows, with the names and Spark types of their columns."""
+
+    rows: list[tuple]
+    columns: list[tuple[str, str]]
+
+    @classmethod
+    def of(cls, frame: "DataFrame | Result") -> "Result":
+        return frame if isinstance(frame, cls) else cls(frame.collect(), frame.dtypes)
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.columns])
+
+
+def run_sql(statement: str, data_dir: str) -> Result:
+    """Run a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = f"{data_dir}/{name}.parquet"
@@ -24,19 +40,19 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple], list[tuple[str,
                 connection.read_parquet(path).create_view(name)
         result = connection.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
-        return result.fetchall(), list(zip(result.columns, types))
+        return Result(result.fetchall(), list(zip(result.columns, types)))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame | Result, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows."""
-    rows, columns = run_sql(statement, data_dir)
-    assert frame.dtypes == columns
-    assert_rows(frame, rows)
+    found, expected = Result.of(frame), run_sql(statement, data_dir)
+    assert found.columns == expected.columns, f"{found.columns} are not {expected.columns}"
+    assert_rows(found, expected.rows)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(frame: DataFrame | Result, expected: Iterable[Sequence]) -> None:
     """The frame has these rows in any order; floats may differ by the tolerance."""
-    found, expected = sorted(frame.collect(), key=_order), sorted(expected, key=_order)
+    found, expected = sorted(Result.of(frame).rows, key=_order), sorted(expected, key=_order)
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for row, wanted in zip(found, expected):
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} is not {wanted}"

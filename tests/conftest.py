@@ -1,15 +1,32 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up, small_corpus
+from tests.comparing import Result
 from topicsieve import Model, start_session
+from topicsieve.operators.lookup import BUDGET_SETTING
+from topicsieve.plans.catalog import JOBS
 from topicsieve.sources import store
 
+# Session settings per data folder. The odd rows go the way that a huge model would: nothing is
+# small enough to be broadcast whole.
+FOLDER_SETTINGS = {
+    "news_dir": {},
+    "odd_dir": {
+        BUDGET_SETTING: "600",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
+    "one_class_dir": {},
+    "training_only_dir": {},
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -67,6 +84,52 @@ def training_only_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("bare"), made_up.training_only_tables())
 
 
+@pytest.fixture(params=FOLDER_SETTINGS)
+def folder(request) -> str:
+    """The name of each data folder in turn."""
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, folder) -> str:
+    """The path of that folder."""
+    return request.getfixturevalue(folder)
+
+
+@pytest.fixture
+def result(started_jobs, folder, job) -> Result:
+    """What the test's ``job`` returns on that folder."""
+    return started_jobs[folder, job].result()
+
+
+@pytest.fixture(scope="module")
+def jobs_by_name() -> dict:
+    """The functions that ``job`` parameters refer to."""
+    return JOBS
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, jobs_by_name):
+    """The jobs of a module's selected tests, run side by side: one alone leaves most cores idle."""
+    sessions = {name: spark.newSession() for name in FOLDER_SETTINGS}
+    paths = {name: request.getfixturevalue(name) for name in FOLDER_SETTINGS}
+    for name, session in sessions.items():
+        for setting, value in FOLDER_SETTINGS[name].items():
+            session.conf.set(setting, value)
+
+    def run(name: str, job: str) -> Result:
+        return Result.of(jobs_by_name[job](sessions[name], paths[name]))
+
+    cases = [
+        (item.callspec.params["folder"], item.callspec.params["job"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_model(spark) -> Model:
     """The model of the hand-sized corpus."""

@@ -10,44 +10,47 @@ import pytest
 from tests.comparing import assert_rows, run_sql
 from topicsieve import NEWS_CLASSES
 from topicsieve.plans import classification_sql, evaluation_sql, shared_sql, story_feed_sql
-from topicsieve.plans.catalog import JOBS
 
 
-class Data:
-    """One data folder, seen through the jobs and through SQL."""
+class Facts:
+    """Exact figures about one data folder, from SQL."""
 
-    def __init__(self, spark, data_dir: str) -> None:
-        self.spark, self.data_dir = spark, data_dir
-
-    def job(self, name: str) -> pd.DataFrame:
-        result = JOBS[name](self.spark, self.data_dir)
-        return pd.DataFrame(result.collect(), columns=result.columns)
+    def __init__(self, data_dir: str) -> None:
+        self.data_dir = data_dir
 
     def sql(self, *parts: str) -> pd.DataFrame:
         statement = shared_sql.statement(*parts) if len(parts) > 1 else parts[0]
-        rows, columns = run_sql(statement, self.data_dir)
-        return pd.DataFrame(rows, columns=[name for name, _ in columns])
+        return run_sql(statement, self.data_dir).to_pandas()
 
     def scores(self, scored: str) -> pd.DataFrame:
         rows = self.sql(scored, "SELECT doc_id, label, log_score FROM scores")
         return rows.pivot(index="doc_id", columns="label", values="log_score")
 
+    def log_priors(self) -> pd.Series:
+        statistics = self.sql(classification_sql.CLASS_STATISTICS)
+        return statistics.set_index("label").log_prior.sort_index()
+
 
-@pytest.fixture(params=["news_dir", "odd_dir", "one_class_dir", "training_only_dir"])
-def data(request, spark) -> Data:
-    return Data(spark, request.getfixturevalue(request.param))
+@pytest.fixture
+def data(data_dir) -> Facts:
+    return Facts(data_dir)
 
 
 @pytest.fixture
-def news(spark, news_dir) -> Data:
-    return Data(spark, news_dir)
+def found(result) -> pd.DataFrame:
+    return result.to_pandas()
+
+
+def of_job(name: str):
+    return pytest.mark.parametrize("job", [name])
 
 
 def log_loss(scores: np.ndarray, target: np.ndarray) -> float:
     return float((np.logaddexp.reduce(scores, axis=1) - (target * scores).sum(axis=1)).mean())
 
 
-def test_vocabulary_estimates(data):
+@of_job("approx_vocabulary_size")
+def test_vocabulary_estimates(data, found):
     exact = data.sql(
         shared_sql.TRAIN_TOKENS,
         "docs AS (SELECT doc_id, coalesce(source, '') AS name FROM train_docs)",
@@ -55,22 +58,23 @@ def test_vocabulary_estimates(data):
             count(DISTINCT doc_id) AS n_docs, count(token) AS n_tokens, count(DISTINCT token) AS n
         FROM docs LEFT JOIN train_tokens USING (doc_id) GROUP BY ROLLUP (name)""",
     )
-    both = exact.merge(data.job("approx_vocabulary_size"), how="outer")
+    both = exact.merge(found, how="outer")
     assert len(both) == len(exact)
     assert ((both.vocabulary_estimate - both.n).abs() <= np.ceil(0.03 * both.n)).all()
 
 
-def test_frequent_words(data):
-    exact, found = data.sql(classification_sql.TRAIN_MODEL), data.job("approx_frequent_words")
-    both = exact.merge(found, how="left")
+@of_job("approx_frequent_words")
+def test_frequent_words(data, found):
+    both = data.sql(classification_sql.TRAIN_MODEL).merge(found, how="left")
     share, listed = both.n / both.class_tokens, both.n_estimate.notna()
     assert listed.sum() == len(found)
     assert listed[share >= 0.002].all() and not listed[share < 0.001].any()
     assert ((both.n_estimate - both.n).abs() <= 0.001 * both.class_tokens)[listed].all()
 
 
-def test_margin_quantiles(data):
-    margins, found = data.sql(story_feed_sql.STORY_MARGINS), data.job("approx_margin_quantiles")
+@of_job("approx_margin_quantiles")
+def test_margin_quantiles(data, found):
+    margins = data.sql(story_feed_sql.STORY_MARGINS)
     expected_keys = product(set(margins.prediction), (1, 5, 25, 50, 75, 95))
     assert sorted(zip(found.prediction, found.pct)) == sorted(expected_keys)
     for row in found.itertuples():
@@ -80,15 +84,17 @@ def test_margin_quantiles(data):
         assert np.abs(positions - len(own) * row.pct / 100).min() <= len(own) / 200 + 1
 
 
-def test_hashed_words_predict_almost_like_plain_ones(data):
+@of_job("predict_hashed_words")
+def test_hashed_words_predict_almost_like_plain_ones(data, found):
     exact = data.sql(shared_sql.TEST_SCORES, "SELECT doc_id, n_tokens, prediction FROM predictions")
-    both = exact.merge(data.job("predict_hashed_words"), on=["doc_id", "n_tokens"], how="outer")
+    both = exact.merge(found, on=["doc_id", "n_tokens"], how="outer")
     assert len(both) == len(exact)
     assert (both.prediction_x != both.prediction_y).sum() <= 0.02 * len(exact)
 
 
-def test_temperature_has_the_least_loss(data):
-    scores, (fitted,) = data.scores(shared_sql.TEST_SCORES), data.job("fit_temperature").itertuples()
+@of_job("fit_temperature")
+def test_temperature_has_the_least_loss(data, found):
+    scores, (fitted,) = data.scores(shared_sql.TEST_SCORES), found.itertuples()
     gold = data.sql("SELECT doc_id, coalesce(labels, '') AS line FROM test_labels").set_index("doc_id")
     lines = gold.line.reindex(scores.index, fill_value="")
     target = np.array([[label in line.split(",") for label in scores] for line in lines], float)
@@ -108,13 +114,13 @@ def test_temperature_has_the_least_loss(data):
     assert len(scores.columns) > 1 or fitted.temperature == 1
 
 
-def test_class_shares_match_a_plain_iteration(data):
-    result = JOBS["estimate_class_shares"](data.spark, data.data_dir)
+@of_job("estimate_class_shares")
+def test_class_shares_match_a_plain_iteration(data, result):
     scores = data.scores(shared_sql.STORY_SCORES)
     if scores.empty:
-        assert result.isEmpty()
+        assert not result.rows
         return
-    priors = data.sql(classification_sql.CLASS_STATISTICS).set_index("label").log_prior[scores.columns]
+    priors = data.log_priors()
     predicted = Counter(data.sql(shared_sql.STORY_SCORES, shared_sql.PREDICTIONS).prediction)
     shares = np.exp(priors.to_numpy())
     for _ in range(100):
@@ -129,9 +135,10 @@ def test_class_shares_match_a_plain_iteration(data):
     )
 
 
-def test_bootstrap_intervals_match_resampling_the_documents(data):
+@of_job("bootstrap_metric_intervals")
+def test_bootstrap_intervals_match_resampling_the_documents(data, found):
     graded = data.sql(shared_sql.TEST_SCORES, shared_sql.GRADED, "SELECT * FROM graded")
-    found = data.job("bootstrap_metric_intervals").set_index("metric")
+    found = found.set_index("metric")
     assert found.n_total.tolist() == [len(graded)] * 2
     if graded.empty:
         assert found[["observed", "low", "high"]].isna().all(axis=None)
@@ -150,8 +157,9 @@ def test_bootstrap_intervals_match_resampling_the_documents(data):
     assert found.low.between(lowest, low).all() and found.high.between(high, highest).all()
 
 
-def test_learned_word_weights_beat_the_best_shared_weight(data):
-    found = data.job("learn_word_weights").set_index("token")
+@of_job("learn_word_weights")
+def test_learned_word_weights_beat_the_best_shared_weight(data, found):
+    found = found.set_index("token")
     bags = data.sql(shared_sql.TRAINING, shared_sql.DOCUMENT_FREQUENCIES, "SELECT * FROM train_bags")
     assert found.n_docs.to_dict() == Counter(bags.token) and found.weight.between(0, 10).all()
     likelihoods = data.sql(classification_sql.TOKEN_LOG_LIKELIHOODS).pivot(
@@ -159,7 +167,7 @@ def test_learned_word_weights_beat_the_best_shared_weight(data):
     )
     if bags.doc_id.nunique() < 100 or len(likelihoods.columns) < 2:
         return
-    priors = data.sql(classification_sql.CLASS_STATISTICS).set_index("label").log_prior.sort_index()
+    priors = data.log_priors().to_numpy()
     members = data.sql(shared_sql.MENTIONS, "SELECT DISTINCT * FROM mentions")
     target = pd.crosstab(members.doc_id, members.label, normalize="index")
     target = target.loc[np.unique(bags.doc_id)].to_numpy()
@@ -169,12 +177,12 @@ def test_learned_word_weights_beat_the_best_shared_weight(data):
         return terms.groupby(bags.doc_id.to_numpy()).sum().to_numpy()
 
     plain, learned = evidence(1.0), evidence(found.weight[bags.token].to_numpy())
-    shared = min(log_loss(priors.to_numpy() + w * plain, target) for w in np.geomspace(1e-4, 10, 500))
-    assert log_loss(priors.to_numpy() + learned, target) <= 0.9 * shared
+    shared = min(log_loss(priors + w * plain, target) for w in np.geomspace(1e-4, 10, 500))
+    assert log_loss(priors + learned, target) <= 0.9 * shared
 
 
-def test_logistic_regression_keeps_up_with_naive_bayes(data):
-    found = data.job("logistic_regression_baseline")
+@of_job("logistic_regression_baseline")
+def test_logistic_regression_keeps_up_with_naive_bayes(data, found):
     expected = data.sql(classification_sql.PREDICT_DOCUMENTS)
     (baseline,) = data.sql(evaluation_sql.EVALUATE_ACCURACY).itertuples()
     trained = data.sql(classification_sql.CLASS_STATISTICS).label
@@ -184,30 +192,31 @@ def test_logistic_regression_keeps_up_with_naive_bayes(data):
     assert found.correct.sum() >= baseline.n_correct - 0.07 * baseline.n_total
 
 
-def test_clusters_cover_every_document_and_keep_copies_together(data):
+@of_job("cluster_documents")
+def test_clusters_cover_every_document_and_keep_copies_together(data, found):
     bags = data.sql(
         shared_sql.TRAIN_TOKENS,
         "SELECT doc_id, string_agg(token, ' ' ORDER BY token) AS bag FROM train_tokens GROUP BY ALL",
     )
-    found = data.job("cluster_documents")
     assert sorted(found.doc_id) == sorted(bags.doc_id) and found.cluster_no.between(0, 15).all()
     assert (found.merge(bags).groupby("bag").cluster_no.nunique() == 1).all()
 
 
-def test_clusters_follow_the_known_classes(news):
-    found = news.job("cluster_documents")
+@of_job("cluster_documents")
+@pytest.mark.parametrize("folder", ["news_dir"])
+def test_clusters_follow_the_known_classes(found):
     table = pd.crosstab(found.cluster_no, found.known_class, normalize="all")
     assert table.max(axis=1).sum() >= table.sum().max() + 0.3
 
 
-def test_subtopics_are_described_by_words_that_recur_in_their_class(data):
-    themes = data.job("discover_subtopics")
+@of_job("discover_subtopics")
+def test_subtopics_are_described_by_words_that_recur_in_their_class(data, found):
     recurring = data.sql(
         shared_sql.STORY_SCORES,
         """SELECT prediction, token FROM predictions JOIN story_tokens USING (doc_id)
         GROUP BY ALL HAVING count(DISTINCT doc_id) > 1""",
     )
-    described = {(t.prediction, word) for t in themes.itertuples() for word in t.typical_words.split()}
+    described = {(t.prediction, word) for t in found.itertuples() for word in t.typical_words.split()}
     assert described <= set(zip(recurring.prediction, recurring.token))
-    assert themes.empty == recurring.empty
-    assert (themes.groupby("prediction").class_share.sum() <= 1 + 1e-9).all()
+    assert found.empty == recurring.empty
+    assert (found.groupby("prediction").class_share.sum() <= 1 + 1e-9).all()

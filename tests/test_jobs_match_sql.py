@@ -1,12 +1,10 @@
 """Every job that SQL can state returns what its statement does, on four kinds of data."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.comparing import assert_matches_sql
-from topicsieve.operators.lookup import BUDGET_SETTING
 from topicsieve.plans.catalog import JOBS
 
 STATEMENTS = {
@@ -15,39 +13,7 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
-# The odd rows go the way that a huge model would: nothing is small enough to broadcast whole.
-SETTINGS = {
-    "news_dir": {},
-    "odd_dir": {
-        BUDGET_SETTING: "600",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    },
-    "one_class_dir": {},
-    "training_only_dir": {},
-}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """All selected comparisons, started at once. Small jobs leave most cores idle on their own."""
-    sessions = {folder: spark.newSession() for folder in SETTINGS}
-    for folder, session in sessions.items():
-        for name, value in SETTINGS[folder].items():
-            session.conf.set(name, value)
-    data_dirs = {folder: request.getfixturevalue(folder) for folder in SETTINGS}
-
-    def compare(folder: str, job: str) -> None:
-        result = JOBS[job](sessions[folder], data_dirs[folder])
-        assert_matches_sql(result, STATEMENTS[job], data_dirs[folder])
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["folder"], case["job"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
 
 @pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.parametrize("folder", SETTINGS)
-def test_job_matches_its_statement(comparisons, folder, job):
-    comparisons[folder, job].result()
+def test_job_matches_its_statement(result, job, data_dir):
+    assert_matches_sql(result, STATEMENTS[job], data_dir)

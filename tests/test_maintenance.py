@@ -42,11 +42,11 @@ def test_fixes_may_come_in_any_order_and_more_than_once(spark, inputs, odd_dir,
     corrected = load_model(spark, path).word_counts()
     assert_matches_sql(corrected, maintenance_sql.APPLY_LABEL_FIXES, odd_dir)
     unknown = "SELECT DISTINCT * FROM label_fixes ANTI JOIN train_docs USING (doc_id)"
-    assert_rows(store.read(revisions.QUARANTINE), run_sql(unknown, odd_dir)[0])
+    assert_rows(store.read(revisions.QUARANTINE), run_sql(unknown, odd_dir).rows)
     winners = """SELECT * FROM label_fixes SEMI JOIN train_docs USING (doc_id)
         QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY fixed_at DESC, fix_id DESC) = 1"""
     revised = store.read(revisions.LABELS).where("revision_id IS NOT NULL")
-    assert_rows(revised, run_sql(winners, odd_dir)[0])
+    assert_rows(revised, run_sql(winners, odd_dir).rows)
 
 
 def test_applying_fixes_resumes_after_a_stop(spark, odd_dir, tmp_path, fail_once):

@@ -58,6 +58,14 @@ def test_missing_rows_are_refused(spark, saved, table):
         load_model(spark, str(saved))
 
 
+@pytest.mark.parametrize("files", ["_versions/*.json", "word_counts/*/*.parquet"])
+def test_a_truncated_file_is_refused(spark, saved, files):
+    for path in saved.glob(files):
+        path.write_bytes(path.read_bytes()[:20])
+    with pytest.raises(ModelFolderError, match="cannot be read"):
+        load_model(spark, str(saved))
+
+
 def test_another_schema_is_refused(spark, saved):
     rewrite(spark, saved, "word_counts", lambda rows: rows.withColumnRenamed("token", "term"))
     with pytest.raises(ModelFolderError, match="instead of"):

@@ -25,18 +25,18 @@ def test_a_new_store_has_empty_tables(spark, tmp_path):
     assert store.read(PRICES).isEmpty()
 
 
-def test_every_version_reads_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AT_SEGMENTS", 3)
+def test_every_version_reads_like_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 2)
     rng, store, states = random.Random(0), Store(spark, str(tmp_path)), [{}]
-    for _ in range(8):
+    for _ in range(9):
         rows = [(item, rng.randrange(100), rng.random() < 0.3) for item in rng.sample(range(8), 4)]
         store.commit(changes(spark, rows))
         updated = states[-1] | {item: None if gone else price for item, price, gone in rows}
         states.append({item: price for item, price in updated.items() if price is not None})
-        assert len(store.folders(PRICES)) <= 3
+        assert len(store.folders(PRICES)) == len(store.folders(LOG)) == store.version.bit_count()
     for version, state in enumerate(states):
         assert_rows(Store(spark, str(tmp_path), version).read(PRICES), state.items())
-    assert store.read(LOG).count() == 32
+    assert store.read(LOG).count() == 36
     wanted = size_up(spark.range(4).selectExpr("int(id) AS item"))
     assert_rows(store.read(PRICES, wanted), [row for row in states[-1].items() if row[0] < 4])
 

@@ -29,6 +29,16 @@ STORY_STREAMS = {
     "new-words": stories.watch_new_words,
 }
 
+# Short forms of the options that name the six paths of a text file run.
+SHORT_FLAGS = {
+    "train-docs": ["-x"],
+    "train-labels": ["-y"],
+    "test-docs": ["-xs"],
+    "gold-labels": ["-ys"],
+    "output": ["-o"],
+    "stop-words": ["-stop"],
+}
+
 OPTIONS = {
     "train-docs": {"help": "training documents, one per line"},
     "train-labels": {"help": "their label lines, in the same order"},
@@ -174,7 +184,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(action=action)
         for option in (*required, *optional):
-            command.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
+            flags = [*SHORT_FLAGS.get(option, []), f"--{option}"]
+            command.add_argument(*flags, required=option in required, **OPTIONS[option])
     args = parser.parse_args(arguments)
     try:
         args.action(args)

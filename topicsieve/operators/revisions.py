@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import class_mentions, net_class_credit
 from topicsieve.functions.vectors import each, slots, vector
-from topicsieve.operators.lookup import having_keys, measure
+from topicsieve.operators.lookup import Sized, having_keys, lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import greatest_per_key
 from topicsieve.operators.scoring import predict
@@ -85,9 +85,11 @@ def revise_model(
         .join(tokenizer.tokenize(texts.dropDuplicates(["doc_id"])), "doc_id", "left")
     )
     applied = newer.where(F.isnotnull("tokens"))
+    missing = newer.where(F.isnull("tokens")).selectExpr("doc_id", "true AS is_missing")
     unknown = (
-        revisions.dropDuplicates(["revision_id"])
-        .join(newer.where(F.isnull("tokens")), "doc_id", "left_semi")
+        lookup(revisions, Sized(missing, winners.n_bytes), ["doc_id"])
+        .where("is_missing")
+        .dropDuplicates(["revision_id"])
         .join(store.read(QUARANTINE), "revision_id", "left_anti")
     )
     if not applied.isEmpty():

@@ -14,7 +14,6 @@ from topicsieve.functions.vectors import each, slots, sum_slots, vector
 from topicsieve.operators.families import class_totals
 from topicsieve.operators.grading import grade_counts, with_accuracy
 from topicsieve.operators.lookup import Sized, lookup, measure, row_bytes
-from topicsieve.operators.model import EmptyModelError
 from topicsieve.operators.scoring import log_counts
 from topicsieve.operators.tally import add_up, of_words
 from topicsieve.operators.tokenizer import Tokenizer, bags, occurrences
@@ -42,11 +41,8 @@ def score_codes(
     """
     codes = measure(_numbered(choices))
     counts = materialize(_count_by_block(corpus, codes, tokenizer))
-    n_bytes, n_words, n_blocks = counts.agg(
-        F.sum(row_bytes(counts)), F.count("token"), F.count_if(F.isnull("token"))
-    ).first()
-    if n_words == 0:
-        raise EmptyModelError
+    size = F.zeroifnull(F.sum(row_bytes(counts)))
+    n_bytes, n_blocks = counts.agg(size, F.count_if(F.isnull("token"))).first()
 
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.fillna({"token": WHOLE_DOCUMENT})

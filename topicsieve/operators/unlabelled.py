@@ -6,6 +6,7 @@ next is materialized, so plans stay short and a lost executor repeats at most on
 
 import math
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from topicsieve.functions.vectors import dot, each, slots, vector
 from topicsieve.operators.model import Model
 from topicsieve.operators.scoring import score
 from topicsieve.operators.tokenizer import occurrences
-from topicsieve.sources.folders import materialize
+from topicsieve.sources.folders import cached_by_document, materialize
 from topicsieve.sources.tables import local_table
 
 
@@ -26,11 +27,12 @@ def refine_by_expectation_maximisation(model: Model, docs: DataFrame, iterations
     Each iteration shares every unlabelled document among the classes by its present probabilities
     and adds those fractional counts to the original model, not to the previous iteration's.
     """
-    docs, refined = _tokenized(model, docs), model
-    for _ in range(iterations):
-        shares = score(refined, docs).select("doc_id", probabilities().alias("shares"))
-        rows = occurrences(docs.join(shares, "doc_id"), document_row=True)
-        refined = replace(model, tally=model.tally.plus(rows, slots("shares", len(model.classes))))
+    refined, shares = model, slots("shares", len(model.classes))
+    with cached_by_document(_tokenized(model, docs)) as held:
+        for _ in range(iterations):
+            scored = score(refined, held).select("doc_id", probabilities().alias("shares"))
+            rows = occurrences(held.join(scored.hint("merge"), "doc_id"), document_row=True)
+            refined = replace(model, tally=model.tally.plus(rows, shares))
     return refined
 
 
@@ -43,25 +45,28 @@ def self_train(
         One row per document with a token: ``doc_id``, the adopted ``label`` and the iteration
         ``round_no`` that adopted it. Both are null for a document that was never adopted.
     """
-    classes, width = model.classes, len(model.classes)
     best, second = F.get("ranking", 0), F.get("ranking", 1)
     confident = second.isNull() | (rounded(best["log_score"] - second["log_score"]) >= min_margin)
-    mentions = class_mentions("label", classes).alias("mentions")
-
-    docs = _tokenized(model, docs)
-    adopted = local_table(docs.sparkSession, [], "doc_id BIGINT, label STRING, round_no INT")
-    for iteration in range(1, max_iterations + 1):
-        newly = materialize(
-            score(model, docs.join(adopted, "doc_id", "left_anti"))
-            .withColumn("ranking", ranked_classes(classes))
-            .select("doc_id", F.when(confident, best["label"]).alias("label"))
-        ).where(F.isnotnull("label"))
-        adopted = adopted.unionByName(newly.withColumn("round_no", F.lit(iteration)))
-        if iteration == max_iterations or newly.isEmpty():
-            break
-        rows = occurrences(docs.join(newly.select("doc_id", mentions), "doc_id"), document_row=True)
-        model = replace(model, tally=model.tally.plus(rows, class_credit(width)))
-    return docs.select("doc_id").join(adopted, "doc_id", "left")
+    label = F.when(confident, best["label"]).alias("label")
+    mentions = class_mentions("label", model.classes).alias("mentions")
+
+    with cached_by_document(_tokenized(model, docs)) as held:
+        waiting, adopted = held, []
+        for iteration in range(1, max_iterations + 1):
+            verdicts = materialize(
+                score(model, waiting)
+                .withColumn("ranking", ranked_classes(model.classes))
+                .select("doc_id", label, F.when(confident, iteration).alias("round_no"))
+            )
+            newly, undecided = verdicts.where("label IS NOT NULL"), verdicts.where("label IS NULL")
+            adopted.append(newly)
+            if iteration == max_iterations or newly.isEmpty():
+                break
+            examples = held.join(newly.select("doc_id", mentions), "doc_id")
+            rows = occurrences(examples, document_row=True)
+            model = replace(model, tally=model.tally.plus(rows, class_credit(len(model.classes))))
+            waiting = held.join(undecided, "doc_id", "left_semi")
+    return reduce(DataFrame.unionByName, adopted, undecided)
 
 
 def estimate_class_shares(
@@ -101,5 +106,4 @@ def estimate_class_shares(
 
 
 def _tokenized(model: Model, docs: DataFrame) -> DataFrame:
-    tokenized = model.tokenizer.tokenize(docs).select("doc_id", "tokens")
-    return materialize(tokenized).where(F.size("tokens") > 0)
+    return model.tokenizer.tokenize(docs).select("doc_id", "tokens")

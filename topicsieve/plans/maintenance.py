@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions.labels import NEWS_CLASSES
 from topicsieve.operators import revisions
-from topicsieve.operators.backfill import backfill, daily_summary
+from topicsieve.operators.backfill import archive_days, backfill, daily_summary
 from topicsieve.operators.model import merge, train
 from topicsieve.operators.scoring import predict
 from topicsieve.plans.inputs import Inputs
@@ -87,8 +87,12 @@ def backfill_story_predictions(
 ) -> DataFrame:
     """Classify the story archive into a table with a partition per day, and summarize each day.
 
-    Running it again on the same ``output`` classifies only the days that are not finished.
+    A first run stops after the newer half of the days, which readers want soonest. A second starts
+    over on the whole archive and skips the days that are finished, as any later one would.
     """
     inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "backfill")
-    backfill(inputs.model, inputs.table("story_feed"), output)
+    feed = inputs.table("story_feed")
+    if days := archive_days(feed):
+        backfill(inputs.model, feed, output, first_day=days[len(days) // 2])
+        backfill(inputs.model, feed, output)
     return daily_summary(spark, output, NEWS_CLASSES)

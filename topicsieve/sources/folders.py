@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,23 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "state"))
 
 
+@contextmanager
+def cached_by_document(docs: DataFrame) -> Iterator[DataFrame]:
+    """Hold documents partitioned and sorted by ``doc_id`` while a loop passes over them.
+
+    Unlike a checkpoint, a cache remembers its partitioning, so scoring the documents and joining
+    the scores back to them shuffles nothing. It keeps its lineage, and Spark rebuilds what a lost
+    executor held. Results that outlive the block must be materialized inside it.
+    """
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = docs.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id").persist()
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet to a path that must not exist, and return the written table."""
     frame.write.parquet(path)

@@ -6,7 +6,9 @@ adds a version, and earlier versions can still be loaded.
 """
 
 from collections.abc import Mapping, Sequence
+from json import JSONDecodeError
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +77,10 @@ def open_or_create(
 
 def open_model(spark: SparkSession, path: str, version: int | None = None) -> Store:
     """The store behind a saved model."""
-    store = Store(spark, path)
+    try:
+        store = Store(spark, path)
+    except (JSONDecodeError, Py4JJavaError) as error:
+        raise ModelFolderError(f"the manifest at {path} cannot be read") from error
     if "classes" not in store.properties:
         raise ModelFolderError(f"{path} holds no finished model")
     if version is None:
@@ -166,7 +171,7 @@ def _check_schema(store: Store, table: Table) -> None:
         return
     try:
         found = store.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders).schema
-    except PySparkException as error:
+    except (PySparkException, Py4JJavaError) as error:
         raise ModelFolderError(f"{table.name} at {store.root} cannot be read") from error
     expected = StructType.fromDDL(table.stored_schema).simpleString()
     found = StructType([field for field in found if field.name != "segment"]).simpleString()

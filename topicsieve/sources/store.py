@@ -10,6 +10,10 @@ segment per table, then publishes a manifest that lists the segments in force::
 
 A job that dies before its manifest is published leaves only segments that nobody reads. Nothing is
 ever overwritten or removed, so every version stays readable. One job at a time may write.
+
+So that a long-running stream does not leave readers thousands of segments, every eighth commit
+takes in the seven before it, every sixty-fourth also the seven merged ones before those, and so on.
+Both the segments to read and the times a row is rewritten grow only with the logarithm of commits.
 """
 
 import json
@@ -27,7 +31,7 @@ from topicsieve.operators.lookup import Sized, having_keys
 from topicsieve.sources.folders import list_names, publish_note, read_note
 from topicsieve.sources.tables import local_table
 
-COMPACT_AT_SEGMENTS = 32
+SEGMENTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Table:
         key: The columns that identify a row.
         append_only: Whether rows are only ever added. Otherwise a committed row replaces the one
             with the same key, or removes it if the row has a true ``deleted`` column.
-        partition_by: Columns that get a folder per value within each segment.
+        partition_by: Columns that get a folder per value. Such a table is never merged.
     """
 
     name: str
@@ -76,11 +80,11 @@ class Store:
         manifest = json.loads(read_note(spark, self._manifest_path(version))) if version else {}
         self.version: int = version
         self.properties: dict = manifest.get("properties", {})
-        self._segments: dict[str, list[str]] = manifest.get("segments", {})
+        self._tables: dict[str, dict] = manifest.get("tables", {})
 
     def folders(self, table: Table) -> list[str]:
         """The segment folders that make up a table, oldest first."""
-        return [self._folder(table, segment) for segment in self._segments.get(table.name, [])]
+        return [self._folder(table, segment) for segment in self._entry(table)["segments"]]
 
     def read(self, table: Table, keys: Sized | None = None) -> DataFrame:
         """The current rows of a table, or only those with the given keys."""
@@ -92,9 +96,10 @@ class Store:
             rows = rows.where(~F.col("deleted"))
         return rows.select(*table.columns)
 
-    def history(self, table: Table) -> DataFrame:
-        """All committed rows of a table, superseded ones included, with their ``version``."""
-        schema, folders = f"{table.stored_schema}, segment STRING", self.folders(table)
+    def history(self, table: Table, skip_segments: int = 0) -> DataFrame:
+        """The committed rows of a table, superseded ones included, with their ``version``."""
+        schema = f"{table.stored_schema}, segment STRING"
+        folders = self.folders(table)[skip_segments:]
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*folders) if folders else local_table(self.spark, [], schema)
         version = F.substring_index("segment", "-", 1).cast("int")
@@ -111,27 +116,35 @@ class Store:
                 )
                 for table, rows in changes.items()
             }
-        segments = self._segments | {name: write.result() for name, write in writes.items()}
+        tables = self._tables | {name: write.result() for name, write in writes.items()}
         properties = self.properties | properties
-        manifest = json.dumps({"properties": properties, "segments": segments}, indent=1)
+        manifest = json.dumps({"properties": properties, "tables": tables}, indent=1)
         publish_note(self.spark, self._manifest_path(version), manifest)
-        self.version, self.properties, self._segments = version, properties, segments
+        self.version, self.properties, self._tables = version, properties, tables
 
-    def _write(self, table: Table, rows: DataFrame, segment: str) -> list[str]:
-        """Write one segment and return the table's new list of segments."""
-        earlier = self._segments.get(table.name, [])
+    def _write(self, table: Table, rows: DataFrame, segment: str) -> dict:
+        """Write one segment and return the table's new entry for the manifest."""
         if not table.append_only and "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         fields = StructType.fromDDL(table.stored_schema)
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields])
-        if not table.append_only and len(earlier) >= COMPACT_AT_SEGMENTS:
+
+        earlier, n_commits = self._entry(table)["segments"], self._entry(table)["commits"] + 1
+        kept = earlier if table.partition_by else earlier[: len(earlier) - _taken_in(n_commits)]
+        if kept != earlier:
             newer = rows.withColumn("version", F.lit(self.version + 1))
-            merged = _newest(self.history(table).unionByName(newer), table)
-            rows, earlier = merged.where(~F.col("deleted")).select(*fields.names), []
+            rows = self.history(table, skip_segments=len(kept)).unionByName(newer)
+            if not table.append_only:
+                # A deletion must stay on record while an older segment may still hold the row.
+                rows = _newest(rows, table).where(~F.col("deleted") | bool(kept))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, segment))
-        return [*earlier, segment]
+        writer = rows.select(*fields.names).write.partitionBy(*table.partition_by)
+        writer.parquet(self._folder(table, segment))
+        return {"commits": n_commits, "segments": [*kept, segment]}
+
+    def _entry(self, table: Table) -> dict:
+        return self._tables.get(table.name, {"commits": 0, "segments": []})
 
     def _folder(self, table: Table, segment: str) -> str:
         return f"{self.root}/{table.name}/segment={segment}"
@@ -140,6 +153,12 @@ class Store:
         return f"{self.root}/_versions/{version:08d}.json"
 
 
+def _taken_in(commit_no: int) -> int:
+    """How many of a table's latest segments its n-th commit merges into its own."""
+    carried, remainder = divmod(commit_no, SEGMENTS_PER_MERGE)
+    return 0 if remainder else SEGMENTS_PER_MERGE - 1 + _taken_in(carried)
+
+
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     """A key has at most one row per segment, so its window is small."""
     age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("version")))

@@ -24,8 +24,8 @@ GRADED_STORIES = Table(
     "entry STRUCT<labelled_at: TIMESTAMP_NTZ, entry_id: BIGINT, labels: STRING>",
     key=("story_id",),
 )
-WAITING_ENTRIES = Table(
-    "waiting_entries",
+EARLY_ENTRIES = Table(
+    "early_entries",
     "story_id BIGINT, received_at TIMESTAMP_NTZ, "
     "labelled_at TIMESTAMP_NTZ, entry_id BIGINT, labels STRING",
     key=("story_id",),
@@ -101,11 +101,13 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
     ).selectExpr("doc_id AS story_id", "arrived_at", "if(n_tokens > 0, prediction, NULL) prediction")
     stories = before.unionByName(classified, allowMissingColumns=True)
 
-    # An entry is released by the batch that brings its story, and never looked at again.
-    released = store.read(WAITING_ENTRIES, story_ids).join(classified, "story_id", "left_semi")
-    arrivals = size_up(stories.select("story_id", "arrived_at"))
-    entries = batch.where(~is_story).select(*WAITING_ENTRIES.columns).unionByName(released)
-    entries = lookup(entries, arrivals, ["story_id"])
+    # Entries are looked at again whenever their story is, which cannot change the newest of them.
+    arrived = batch.where(~is_story).select(*EARLY_ENTRIES.columns, F.lit(True).alias("is_new"))
+    entries = lookup(
+        arrived.unionByName(store.read(EARLY_ENTRIES, story_ids), allowMissingColumns=True),
+        size_up(stories.select("story_id", "arrived_at")),
+        ["story_id"],
+    )
     close = F.expr(f"abs(received_at - arrived_at) <= INTERVAL {max_hours_apart:d} HOURS")
     newest = F.max(F.struct("labelled_at", "entry_id", "labels")).alias("newest")
     after = materialize(
@@ -117,7 +119,7 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
     store.commit(
         {
             GRADED_STORIES: after,
-            WAITING_ENTRIES: entries.where(F.isnull("arrived_at")),
+            EARLY_ENTRIES: entries.where("is_new AND arrived_at IS NULL"),
             DAILY_GRADES: accumulate(store, DAILY_GRADES, movements),
         }
     )
