@@ -26,10 +26,10 @@ CLASS_WORDS = {
     "GCAT": ["vote", "minister", "law", "выборы", "court"],
     "MCAT": ["stocks", "bond", "yields", "rally", "📈"],
 }
-FILLER = ["the", "THE", "said", "of", "it's", "42", "3.", "NaN", "1,000", "5%", "&amp;", "${x}", "\\"]
-SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", " ", " ", "\x1f"]
+FILLER = "the THE said of it's 42 3. NaN 1,000 5% &amp; ${x} \\".split()
+SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\u00a0", "\u2028", "\x1f"]
 EMPTY_TEXTS = [None, "", " \t ", "the 42 of", "never-seen-before"]
-ODD_LINES = [None, "", "ecat", "GCAT, ECAT", "MCAT,MCAT", "GCAT;ECAT", "CCAT,,", "C2", "LOOP1", "STRAY"]
+ODD_LINES = [None, "", *"ecat|GCAT, ECAT|MCAT,MCAT|GCAT;ECAT|CCAT,,|C2|LOOP1|STRAY".split("|")]
 TOPIC_CODES = [
     *[(label, None) for label in CLASS_WORDS],
     *[(f"C{number}", "CCAT") for number in range(1, 20)],
@@ -72,22 +72,29 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         text = "".join(word + rng.choice(SPACES) for word in words)
         text = rng.choices([text, "no news today", rng.choice(EMPTY_TEXTS)], [6, 3, 1])[0]
         fine = [code for code, _ in TOPIC_CODES if code[0].upper() == label[0]]
-        line = ",".join([label, *rng.sample(fine, 2), *rng.sample(list(CLASS_WORDS), rng.random() < 0.2)])
+        codes = [label, *rng.sample(fine, 2), *rng.sample(list(CLASS_WORDS), rng.random() < 0.2)]
+        line = ",".join(codes)
         source = rng.choices(["big-wire", "small-wire", "*", "", None], [12, 2, 1, 1, 1])[0]
         return source, text, rng.choice(ODD_LINES) if rng.random() < 0.2 else line
 
     def moment() -> datetime:
         return START + timedelta(hours=12 * rng.randrange(12))
 
+    def with_new_word(text: str | None) -> str | None:
+        return text and f"{text} {rng.choice('xy ')}"
+
+    def editors_line(story_id: int) -> str | None:
+        return rng.choice([feed.get(story_id, story()), story()])[2]
+
     train = {doc_id: story() for doc_id in rng.sample(range(-300, 300), 240)}
     test = {doc_id: story() for doc_id in rng.sample(range(-100, 100), 70)}
     feed = {story_id: story() for story_id in range(60)}
     deliveries = [
-        (story_id, source, rng.choice([moment(), None]), moment(), text and f"{text} {rng.choice('xy ')}")
+        (story_id, source, rng.choice([moment(), None]), moment(), with_new_word(text))
         for story_id, (source, text, _) in feed.items()
     ]
     entries = [
-        (entry_id, story_id, moment(), moment(), rng.choice([feed.get(story_id, story()), story()])[2])
+        (entry_id, story_id, moment(), moment(), editors_line(story_id))
         for entry_id, story_id in enumerate([*rng.choices(range(64), k=60), *[7] * 30])
     ]
     fixed_ids = [*rng.choices(list(train), k=30), *list(train)[:1] * 12, list(train)[-1], 999, 999]
@@ -105,7 +112,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "word_weights": [
             *[("FIRM", "ccat", weight) for weight in (2.0, 5.0, math.nan, math.inf, None)],
             *[("vote", "GCAT", 0.0), ("law", "GCAT", -1.0), ("bond", "MCAT", 0.25)],
-            *[(None, "ECAT", 2.0), ("trade", None, 2.0), ("trade ", "ECAT", 9.0), ("zzz", "C1", 3.0)],
+            (None, "ECAT", 2.0),
+            ("trade", None, 2.0),
+            ("trade ", "ECAT", 9.0),
+            ("zzz", "C1", 3.0),
         ],
         "label_fixes": fixes + fixes[:5],
         "story_feed": deliveries + deliveries[:4] + deliveries[7:8] * 30,

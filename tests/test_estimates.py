@@ -95,7 +95,7 @@ def test_hashed_words_predict_almost_like_plain_ones(data, found):
 @of_job("fit_temperature")
 def test_temperature_has_the_least_loss(data, found):
     scores, (fitted,) = data.scores(shared_sql.TEST_SCORES), found.itertuples()
-    gold = data.sql("SELECT doc_id, coalesce(labels, '') AS line FROM test_labels").set_index("doc_id")
+    gold = data.sql("SELECT doc_id, coalesce(labels, '') line FROM test_labels").set_index("doc_id")
     lines = gold.line.reindex(scores.index, fill_value="")
     target = np.array([[label in line.split(",") for label in scores] for line in lines], float)
     used = target.reshape(scores.shape).sum(axis=1) == 1
@@ -107,7 +107,7 @@ def test_temperature_has_the_least_loss(data, found):
     def loss(temperature: float) -> float:
         return log_loss(scores.to_numpy()[used] / temperature, target[used])
 
-    rivals = [*np.geomspace(0.1, 1000, 500), fitted.temperature * 1.0001, fitted.temperature / 1.0001]
+    rivals = [*np.geomspace(0.1, 1000, 500), *(fitted.temperature * np.array([0.9999, 1.0001]))]
     assert fitted.loss_before == pytest.approx(loss(1))
     assert fitted.loss_after == pytest.approx(loss(fitted.temperature))
     assert loss(fitted.temperature) <= min(map(loss, rivals))
@@ -147,7 +147,8 @@ def test_bootstrap_intervals_match_resampling_the_documents(data, found):
     due = np.array([[label in entries for label in NEWS_CLASSES] for entries in graded.entries])
 
     def metrics(rows: np.ndarray) -> tuple[float, float]:
-        hits, either = (given & due)[rows].sum(axis=0), given[rows].sum(axis=0) + due[rows].sum(axis=0)
+        hits = (given & due)[rows].sum(axis=0)
+        either = given[rows].sum(axis=0) + due[rows].sum(axis=0)
         return hits.sum() / len(rows), (2 * hits / np.maximum(either, 1)).mean()
 
     draws = np.random.default_rng(1).integers(len(graded), size=(4000, len(graded)))
@@ -160,7 +161,7 @@ def test_bootstrap_intervals_match_resampling_the_documents(data, found):
 @of_job("learn_word_weights")
 def test_learned_word_weights_beat_the_best_shared_weight(data, found):
     found = found.set_index("token")
-    bags = data.sql(shared_sql.TRAINING, shared_sql.DOCUMENT_FREQUENCIES, "SELECT * FROM train_bags")
+    bags = data.sql(shared_sql.TRAINING, shared_sql.DOCUMENT_FREQUENCIES, "FROM train_bags")
     assert found.n_docs.to_dict() == Counter(bags.token) and found.weight.between(0, 10).all()
     likelihoods = data.sql(classification_sql.TOKEN_LOG_LIKELIHOODS).pivot(
         index="token", columns="label", values="log_likelihood"
@@ -196,7 +197,7 @@ def test_logistic_regression_keeps_up_with_naive_bayes(data, found):
 def test_clusters_cover_every_document_and_keep_copies_together(data, found):
     bags = data.sql(
         shared_sql.TRAIN_TOKENS,
-        "SELECT doc_id, string_agg(token, ' ' ORDER BY token) AS bag FROM train_tokens GROUP BY ALL",
+        "SELECT doc_id, string_agg(token, ' ' ORDER BY token) bag FROM train_tokens GROUP BY ALL",
     )
     assert sorted(found.doc_id) == sorted(bags.doc_id) and found.cluster_no.between(0, 15).all()
     assert (found.merge(bags).groupby("bag").cluster_no.nunique() == 1).all()
@@ -216,7 +217,7 @@ def test_subtopics_are_described_by_words_that_recur_in_their_class(data, found)
         """SELECT prediction, token FROM predictions JOIN story_tokens USING (doc_id)
         GROUP BY ALL HAVING count(DISTINCT doc_id) > 1""",
     )
-    described = {(t.prediction, word) for t in found.itertuples() for word in t.typical_words.split()}
+    described = {(t.prediction, w) for t in found.itertuples() for w in t.typical_words.split()}
     assert described <= set(zip(recurring.prediction, recurring.token))
     assert found.empty == recurring.empty
     assert (found.groupby("prediction").class_share.sum() <= 1 + 1e-9).all()

@@ -96,7 +96,8 @@ def test_unusable_class_sets_are_refused(spark, classes):
 
 
 def test_any_table_and_any_class_names_will_do(spark):
-    rows = [("?", None), ("goal", "it's"), ("opera", "{art}\\"), ("a", ""), ("b", ""), ("opera", "")]
+    training = [("goal", "it's"), ("opera", "{art}\\"), ("a", ""), ("b", "")]
+    rows = [("?", None), *training, ("opera", "")]
     table = corpus_of(spark, rows).toDF("key", "body", "desk")
     predictions = classify_held_out(table, "key", "body", "desk", ["It's", "{Art}\\"])
     assert_rows(predictions["key", "prediction"], [(0, "{ART}\\"), (5, "{ART}\\")])
@@ -113,7 +114,7 @@ def test_likelihoods_of_each_class_add_up_to_one(small_model):
 
 
 def test_scores_agree_with_mllib_where_no_word_is_unseen(spark, odd_dir):
-    corpus = Inputs(spark, odd_dir).docs("train_docs").withColumn("label", F.expr("pmod(doc_id, 3)"))
+    corpus = Inputs(spark, odd_dir).docs("train_docs").selectExpr("*", "pmod(doc_id, 3) AS label")
     model = train(corpus.withColumn("labels", F.col("label").cast("string")), ["0", "1", "2"])
     tokenized = model.tokenizer.tokenize(corpus)
     counter = CountVectorizer(inputCol="tokens", outputCol="features").fit(tokenized)

@@ -22,7 +22,9 @@ def rewrite(spark, saved: Path, table: str, change) -> None:
     rows.write.mode("overwrite").parquet(str(segment))
 
 
-@pytest.mark.parametrize("options", [{}, {"word_pairs": True}, {"buckets": 64, "drop_numbers": False}])
+@pytest.mark.parametrize(
+    "options", [{}, {"word_pairs": True}, {"buckets": 64, "drop_numbers": False}]
+)
 def test_a_loaded_model_predicts_like_the_original(spark, tmp_path, options):
     model, docs = model_of(spark, **options), corpus_of(spark, TEST).drop("labels")
     save_model(model, str(tmp_path / "model"))

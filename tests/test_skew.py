@@ -44,7 +44,7 @@ def test_lookup_is_a_left_join_within_any_budget(configure, probe, table, broadc
     assert broadcasts and all(size_up(frame).n_bytes <= budget for frame in broadcasts)
 
 
-def test_hot_keys_are_broadcast_whether_or_not_the_table_has_them(configure, probe, table, broadcasts):
+def test_hot_keys_are_broadcast_even_if_the_table_lacks_them(configure, probe, table, broadcasts):
     configure(BUDGET_SETTING, BUDGET)
     lookup(probe, table, ["key"])
     assert_rows(broadcasts[-1]["key", "value"], [("1", 2), ("-1", None), (None, None)])
@@ -53,7 +53,7 @@ def test_hot_keys_are_broadcast_whether_or_not_the_table_has_them(configure, pro
 @pytest.fixture(scope="module")
 def grouped_rows() -> list[tuple]:
     rng = random.Random(0)
-    return [(rng.choice("aabcde"), order, rng.randrange(9)) for order in rng.sample(range(9000), 3000)]
+    return [(rng.choice("aabcde"), n, rng.randrange(9)) for n in rng.sample(range(9000), 3000)]
 
 
 def by_group(rows: list[tuple]) -> list[list[tuple]]:
@@ -62,7 +62,7 @@ def by_group(rows: list[tuple]) -> list[list[tuple]]:
 
 def test_top_per_group(spark, grouped_rows):
     rows = local_table(spark, grouped_rows, "name STRING, rank INT, n INT")
-    expected = [(*row, i + 1) for group in by_group(grouped_rows) for i, row in enumerate(group[:7])]
+    expected = [(*row, i) for rows in by_group(grouped_rows) for i, row in enumerate(rows[:7], 1)]
     assert_rows(top_per_group(rows, ["name"], [F.desc("rank")], 7, "rank"), expected)
 
 

@@ -120,11 +120,14 @@ def test_the_model_follows_corrections_and_withdrawals(
 ):
     feed = local_table(spark, sum(STORY_BATCHES, []), SCHEMAS["story_feed"])
     run_with_failure(
-        lambda: labels.train_continuously(feed, label_inbox, output, tokenizer=small_model.tokenizer),
+        lambda: labels.train_continuously(
+            feed, label_inbox, output, tokenizer=small_model.tokenizer
+        ),
         nth_commit=3,
     )
     final = [(MARKETS[4], "MCAT"), (LATE[4], "MCAT"), (UNDATED[4], "ECAT")]
-    assert_rows(load_model(spark, output).word_counts(), model_of(spark, final).word_counts().collect())
+    expected = model_of(spark, final).word_counts().collect()
+    assert_rows(load_model(spark, output).word_counts(), expected)
     with pytest.raises(ModelFolderError, match="another stop list"):
         labels.train_continuously(feed, label_inbox, output)
 

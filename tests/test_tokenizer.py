@@ -15,7 +15,8 @@ from topicsieve.operators import tokenizer as tokenizer_module
 
 NUMBERS = ["42", "-3.5", "+1", "3.", ".5", "1e5", "1E-3", "NaN", "-nan", "inf", "-Infinity", "١٢"]
 NEAR_NUMBERS = ["1,000", "5%", "$5", "1e", ".", "-", "1.2.3", "1d", "3f", "0x1p3", "1_000", "info"]
-PARTS = [*"aZßİΣé19٣.e+-'&\\\x00😀", " ", " ", "\n", " ", "​", "inf", "nan", "the"]
+PARTS = [*"aZßİΣé19٣.e+-'&\\\x00😀", " ", " ", "\n", " ", "\u200b", "inf", "nan", "the"]
+TEXTS = st.lists(st.sampled_from(PARTS)).map("".join) | st.none()
 
 
 def tokens_of(spark, texts, tokenizer=Tokenizer()) -> list[list]:
@@ -47,13 +48,14 @@ def test_blank_and_null_texts_have_no_tokens(spark):
 
 
 def test_stop_words_match_whole_pieces_in_any_case_but_are_not_trimmed(spark):
-    tokenizer = tokenizer_of(spark, ["THE", "&amp;", "bond ", "o'clock", "a\\n", "${env:HOME}", None])
+    words = ["THE", "&amp;", "bond ", "o'clock", "a\\n", "${env:HOME}", None]
+    tokenizer = tokenizer_of(spark, words)
     text = "The at&amp;t &amp; bond the. O'clock a\\n ${env:HOME}"
     assert tokens_of(spark, [text], tokenizer) == [["at&amp;t", "bond", "the."]]
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.none(), min_size=60, max_size=60))
+@given(st.lists(TEXTS, min_size=60, max_size=60))
 def test_every_shape_of_tokens_agrees_with_plain_python(spark, texts):
     tokenizer, docs = tokenizer_of(spark, ["The"]), docs_of(spark, texts)
     expected = [plain_tokens(text, {"the"}) for text in texts]
@@ -86,5 +88,6 @@ def test_buckets_depend_on_the_word_alone(spark):
 def test_very_long_texts_and_words_are_taken_whole(spark):
     long_word = "9" * 200_000 + "x"
     text = " ".join(f"w{number % 150_000}" for number in range(300_000)) + " " + long_word
-    totals = Tokenizer().bags(docs_of(spark, [text])).selectExpr("count(*)", "sum(tf)", "min(token)")
+    bag = Tokenizer().bags(docs_of(spark, [text]))
+    totals = bag.selectExpr("count(*)", "sum(tf)", "min(token)")
     assert_rows(totals, [(150_001, 300_001, long_word)])

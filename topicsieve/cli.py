@@ -122,8 +122,9 @@ def stream_training(args: argparse.Namespace) -> None:
     spark = start_session()
     feed = spark.read.schema(SCHEMAS["story_feed"]).parquet(args.stories)
     stop_words = lines.read_stop_words(spark, args.stop_words) if args.stop_words else None
+    tokenizer = Tokenizer.ignoring(stop_words)
     labels.train_continuously(
-        feed, Inbox(args.entries), args.model, args.classes, Tokenizer.ignoring(stop_words), args.every
+        feed, Inbox(args.entries), args.model, args.classes, tokenizer, args.every
     ).awaitTermination()
 
 
@@ -131,7 +132,8 @@ def stream_accuracy(args: argparse.Namespace) -> None:
     """Grade arriving stories against arriving label entries, day by day."""
     spark = start_session()
     model, inboxes = load_model(spark, args.model), (Inbox(args.stories), Inbox(args.entries))
-    labels.monitor_accuracy(spark, model, *inboxes, args.output, every=args.every).awaitTermination()
+    query = labels.monitor_accuracy(spark, model, *inboxes, args.output, every=args.every)
+    query.awaitTermination()
     labels.daily_accuracy(spark, args.output).orderBy("received_on", ascending=False).show()
 
 

@@ -55,7 +55,8 @@ def backfill(
 
 def archive_days(story_feed: DataFrame) -> list[date]:
     """The dates on which a story was received, in order."""
-    return sorted(row[0] for row in story_feed.select(F.to_date("received_at")).distinct().collect())
+    days = story_feed.select(F.to_date("received_at")).distinct()
+    return sorted(day for (day,) in days.collect())
 
 
 def read_days(spark: SparkSession, output: str, table: Table) -> DataFrame:

@@ -82,7 +82,7 @@ def _label_histories(label_feed: DataFrame, classes: Sequence[str]) -> DataFrame
         .withColumn("given", F.max("entry").over(by_day)["mentions"])
         .withColumn("taken", F.coalesce(F.lag("given").over(by_day), F.lit([0] * len(classes))))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("entered_on", "given", "taken"))).alias("history"))
+        .agg(F.expr("sort_array(collect_list(struct(entered_on, given, taken))) AS history"))
     )
 
 

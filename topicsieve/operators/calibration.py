@@ -50,7 +50,7 @@ def ranking_quality(model: Model, docs: DataFrame, gold_labels: DataFrame) -> Da
 
 
 def best_thresholds(log_odds: DataFrame, gold_labels: DataFrame) -> DataFrame:
-    """Per ``label``, the cut-off on ``log_odds`` that gives the highest F1; the highest, if several.
+    """Per ``label``, the highest cut-off on ``log_odds`` that gives the best F1.
 
     A document is given the class if it reaches the cut-off. Every value that occurs is tried.
     """
@@ -67,7 +67,11 @@ def best_thresholds(log_odds: DataFrame, gold_labels: DataFrame) -> DataFrame:
 
 
 def shortlist_classes(
-    model: Model, held_out: DataFrame, gold_labels: DataFrame, docs: DataFrame, coverage_pct: int = 98
+    model: Model,
+    held_out: DataFrame,
+    gold_labels: DataFrame,
+    docs: DataFrame,
+    coverage_pct: int = 98,
 ) -> DataFrame:
     """For each of ``docs``, the fewest best ``classes`` that hold a right one often enough.
 
@@ -78,7 +82,8 @@ def shortlist_classes(
     scores = slots("scores", len(model.classes))
     gold_scores = each("if({due}, {score}, NULL)", due=gold_flags(model.classes), score=scores)
     gap = rounded(F.array_max("scores") - F.array_max(vector(gold_scores))).alias("gap")
-    gaps = with_gold(score(model, held_out), gold_labels).groupBy(F.lit(0).alias("pool"), gap).count()
+    graded = with_gold(score(model, held_out), gold_labels)
+    gaps = graded.groupBy(F.lit(0).alias("pool"), gap).count()
     (widest,) = (
         running_totals(materialize(gaps).where("gap IS NOT NULL"), "pool", F.asc("gap"), ["count"])
         .where(F.col("running_count") * 100 >= (F.col("total_count") + 1) * coverage_pct)

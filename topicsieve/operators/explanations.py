@@ -65,7 +65,8 @@ def explain_predictions(model: Model, docs: DataFrame, k: int = 3) -> DataFrame:
 
     def weighed(word: Column) -> Column:
         best, second = (
-            F.get(word["weights"], slot) - F.get(costs, slot) for slot in ("best.slot", "second.slot")
+            F.get(word["weights"], slot) - F.get(costs, slot)
+            for slot in ("best.slot", "second.slot")
         )
         against = rounded(word["tf"] * (second - best)).alias("against")
         return F.struct(against, word["token"].alias("token"), word["tf"].alias("tf"))

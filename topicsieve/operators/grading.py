@@ -122,7 +122,8 @@ def multi_label_precision_recall(
     """:func:`precision_recall` for rows of ``doc_id``, ``label`` and ``assigned``."""
     given = each("bool_or(assigned AND label = {label})", label=list(map(string_sql, classes)))
     per_document = decisions.groupBy("doc_id").agg(vector(given).alias("given"))
-    return precision_recall(with_gold(per_document, gold_labels), classes, slots("given", len(given)))
+    graded = with_gold(per_document, gold_labels)
+    return precision_recall(graded, classes, chosen=slots("given", len(classes)))
 
 
 def compare_with_baseline(

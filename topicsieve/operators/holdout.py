@@ -33,7 +33,7 @@ from topicsieve.sources.tables import local_table
 def cross_validate(
     corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer, n_folds: int = 5
 ) -> DataFrame:
-    """Accuracy on each fold, which is the remainder of ``doc_id``, of a model of the other folds."""
+    """Accuracy on each fold, the remainder of ``doc_id``, of a model of the other folds."""
     fold = F.pmod("doc_id", F.lit(n_folds)).cast("int").alias("fold")
     folded = corpus.select("doc_id", "text", "labels", fold)
     results, whole = _held_out_accuracy(folded, "fold", class_set(classes), tokenizer)

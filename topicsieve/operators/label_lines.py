@@ -58,8 +58,9 @@ def find_faults(
 
     ``corpora`` maps a name to its documents and its label lines.
     """
+    classes = class_set(classes)
     reports = [
-        _faults(docs, labels, class_set(classes), tokenizer).select(F.lit(name).alias("corpus"), "*")
+        _faults(docs, labels, classes, tokenizer).select(F.lit(name).alias("corpus"), "*")
         for name, (docs, labels) in corpora.items()
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -94,7 +94,7 @@ def predict(model: Model, docs: DataFrame, keep_empty: bool = False) -> DataFram
 
 
 def predict_batch(model: Model, docs: DataFrame) -> DataFrame:
-    """:func:`predict` with ``keep_empty``, materialized, for a batch that is small beside the model.
+    """:func:`predict` with ``keep_empty``, materialized, for one micro-batch.
 
     A model that is too large to broadcast is first cut down to the batch's words, so that each
     batch scans it and none has to shuffle it.

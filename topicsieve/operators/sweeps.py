@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.labels import class_credit, gold_entries
 from topicsieve.functions.scores import best_class, linear_scores
 from topicsieve.functions.text import is_number_sql
-from topicsieve.functions.vectors import Term, blocks, each, slots, sum_slots, vector
+from topicsieve.functions.vectors import blocks, each, slots, sum_slots, vector
 from topicsieve.operators.grading import with_accuracy, with_gold
 from topicsieve.operators.lookup import lookup
 from topicsieve.operators.model import (
@@ -138,7 +138,7 @@ def token_filter_comparison(
     """
     classes, unfiltered = class_set(classes), Tokenizer(drop_numbers=False)
     settings = list(product((True, False), repeat=2))
-    keeps = [f"NOT ({stop} AND is_stop_word OR {number} AND is_number)" for stop, number in settings]
+    keeps = [f"NOT ({a} AND is_stop_word OR {b} AND is_number)" for a, b in settings]
 
     def flagged(rows: DataFrame) -> DataFrame:
         return stop_list.flag(rows).withColumn("is_number", F.expr(is_number_sql("token")))
@@ -168,14 +168,15 @@ def token_filter_comparison(
     )
 
 
-def _filtered(counts: Sequence[Term], keeps: Sequence[str]) -> list[str]:
+def _filtered(counts: Sequence[str], keeps: Sequence[str]) -> list[str]:
     """Per filter, a block with the class counts that pass it and one slot for any class."""
-    return [term for keep in keeps for term in each("if({keep}, {n}, 0)", keep=keep, n=[*counts, 1])]
+    return [f"if({keep}, {n}, 0)" for keep in keeps for n in (*counts, 1)]
 
 
 def _totals_per_setting(tally: Tally, width: int) -> list[_Totals]:
     """Read the totals of a tally of :func:`_filtered` blocks."""
-    parts = (blocks(part, width + 1) for part in (tally.documents, tally.occurrences, tally.distinct))
+    figures = (tally.documents, tally.occurrences, tally.distinct)
+    parts = (blocks(figure, width + 1) for figure in figures)
     return [
         _Totals(docs[:width], tokens[:width], docs[width], sum(words[:width]), words[width])
         for docs, tokens, words in zip(*parts)
@@ -214,10 +215,12 @@ def _grade_settings(
         counters["n_gained"] = "count_if({grade} AND grades[0] IS NOT TRUE)"
         counters["n_lost"] = "count_if(grades[0] AND {grade} IS NOT TRUE)"
     grades = slots("grades", len(score_sets))
-    return graded.agg(*[vector(each(counters[name], grade=grades)).alias(name) for name in counters])
+    return graded.agg(
+        *[vector(each(counter, grade=grades)).alias(name) for name, counter in counters.items()]
+    )
 
 
 def _one_row_per_setting(counted: DataFrame, **described_by: Column) -> DataFrame:
     """Unfold the count vectors into rows, after vectors that describe the settings."""
-    side_by_side = counted.select(*[values.alias(name) for name, values in described_by.items()], "*")
+    side_by_side = counted.withColumns(described_by).select(*described_by, *counted.columns)
     return side_by_side.select(F.inline(F.arrays_zip(*side_by_side.columns)))

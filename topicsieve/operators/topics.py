@@ -64,7 +64,8 @@ def score_codes(
     return (
         lookup(summed, measure(_code_constants(counts, codes)), ["block", "slot"])
         .where(F.isnotnull("code"))
-        .selectExpr("doc_id", "choice", "code", "log_prior + evidence - n_tokens * cost AS log_score")
+        .withColumn("log_score", F.expr("log_prior + evidence - n_tokens * cost"))
+        .select("doc_id", "choice", "code", "log_score")
     )
 
 

@@ -38,7 +38,9 @@ def emphasize_words(model: Model, word_weights: DataFrame) -> Model:
     )
     tally, width = model.tally, len(model.classes)
     weighted = each("{n} * coalesce({factor}, 1)", n=tally.counts, factor=slots("factors", width))
-    words = lookup(tally.words, factors, ["token"]).select("token", vector(weighted).alias("counts"))
+    words = lookup(tally.words, factors, ["token"]).select(
+        "token", vector(weighted).alias("counts")
+    )
     return replace(model, tally=Tally.summarize(words, width).with_documents(tally.documents))
 
 
@@ -77,7 +79,8 @@ def predict_bernoulli(usage: WordUsage, docs: DataFrame) -> DataFrame:
     table = tally.weights(each("ln({p}) - log1p(-{p})", p=present))
 
     def distinct_tokens(rows: DataFrame) -> DataFrame:
-        return occurrences(tokenizer.tokenize(rows).withColumn("tokens", F.array_distinct("tokens")))
+        tokenized = tokenizer.tokenize(rows)
+        return occurrences(tokenized.withColumn("tokens", F.array_distinct("tokens")))
 
     return _predict(docs, distinct_tokens, table, offsets, usage.classes)
 

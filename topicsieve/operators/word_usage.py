@@ -1,5 +1,6 @@
 """In how many documents each word occurs, and what that says about the word."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -121,7 +122,7 @@ def stop_word_candidates(
     limits are compared in whole numbers, so a word exactly on a limit is in.
     """
     trained = [pair for pair in zip(usage.class_docs_holding, usage.class_sizes) if pair[1]]
-    common = f"{usage.docs_holding} * {min_share.denominator} >= {usage.n_docs * min_share.numerator}"
+    common = f"{usage.docs_holding} >= {math.ceil(usage.n_docs * min_share)}"
     evenly_spread = [
         f"{high} * {low_size * max_spread.denominator}BD "
         f"<= {low} * {high_size * max_spread.numerator}BD"

@@ -49,7 +49,8 @@ PREDICT_TFIDF = statement(
     classes("_valued", _SAME_PRIORS),
     ranking(
         """SELECT model, doc_id, label, any_value(log_prior) + coalesce(sum(
-            ln(1 + tf) * idf * ln((coalesce(n, 0) + 1) / (class_tokens + vocabulary))), 0) AS log_score
+            ln(1 + tf) * idf * ln((coalesce(n, 0) + 1) / (class_tokens + vocabulary))
+        ), 0) AS log_score
         FROM test_bags CROSS JOIN classes_valued LEFT JOIN kept USING (token)
         LEFT JOIN counts_valued USING (model, token, label) GROUP BY ALL"""
     ),
@@ -84,7 +85,8 @@ PREDICT_WITH_SELECTED_WORDS = statement(
 _TERMS = """{name} AS (
     SELECT doc_id, token FROM {tokens}
     UNION ALL SELECT * FROM (
-        SELECT doc_id, token || ' ' || lead(token) OVER (PARTITION BY doc_id ORDER BY position) AS pair
+        SELECT doc_id,
+            token || ' ' || lead(token) OVER (PARTITION BY doc_id ORDER BY position) AS pair
         FROM {tokens})
     WHERE pair IS NOT NULL)"""
 
@@ -116,7 +118,8 @@ PREDICT_BERNOULLI = statement(
     TEST_TOKENS,
     _TEST_BAGS,
     DOCUMENT_FREQUENCIES,
-    "chances AS (SELECT token, label, (holding + 1) / (class_size + 2) AS p FROM class_frequencies)",
+    """chances AS (
+        SELECT token, label, (holding + 1) / (class_size + 2) AS p FROM class_frequencies)""",
     "absences AS (SELECT label, fsum(ln(1 - p)) AS lacks_all FROM chances GROUP BY ALL)",
     ranking(
         """SELECT model, doc_id, label,
@@ -154,7 +157,9 @@ _ONE_AGAINST_REST = (
         FROM side_scores GROUP BY ALL)""",
 )
 
-PREDICT_MULTI_LABEL = statement(*_ONE_AGAINST_REST, "SELECT *, log_odds > 0 AS assigned FROM log_odds")
+PREDICT_MULTI_LABEL = statement(
+    *_ONE_AGAINST_REST, "SELECT *, log_odds > 0 AS assigned FROM log_odds"
+)
 
 _DECISIONS = f"""decisions AS (
     SELECT label, log_odds, coalesce(log_odds > 0, false) AS given,
@@ -176,7 +181,8 @@ TUNE_CLASS_THRESHOLDS = statement(
         JOIN decisions USING (label) GROUP BY ALL)""",
     """SELECT label, threshold, n_assigned, tp / n_assigned AS precision_rate,
         tp / greatest(n_due, 1) AS recall_rate, 2 * tp / (n_assigned + n_due) AS f1
-    FROM trials QUALIFY row_number() OVER (PARTITION BY label ORDER BY f1 DESC, threshold DESC) = 1""",
+    FROM trials
+    QUALIFY row_number() OVER (PARTITION BY label ORDER BY f1 DESC, threshold DESC) = 1""",
 )
 
 COMPARE_CLASSIFIERS = statement(
@@ -186,8 +192,10 @@ COMPARE_CLASSIFIERS = statement(
         UNION ALL SELECT 'complement', * FROM ({PREDICT_COMPLEMENT})
         UNION ALL SELECT 'weighted', * FROM ({PREDICT_WEIGHTED_WORDS}))""",
     """paired AS (
-        SELECT classifier, list_contains(string_split(coalesce(labels, ''), ','), prediction) AS correct,
-            bool_or(correct AND classifier = 'multinomial') OVER (PARTITION BY doc_id) AS was_correct
+        SELECT classifier,
+            list_contains(string_split(coalesce(labels, ''), ','), prediction) AS correct,
+            bool_or(correct AND classifier = 'multinomial')
+                OVER (PARTITION BY doc_id) AS was_correct
         FROM choices JOIN test_labels USING (doc_id))""",
     f"""SELECT classifier, {ACCURACY}, count(*) FILTER (correct > was_correct) AS n_gained,
         count(*) FILTER (correct < was_correct) AS n_lost,

@@ -74,7 +74,8 @@ CLASS_RANKING_QUALITY = statement(
         FROM scores own JOIN scores other USING (doc_id) JOIN gold USING (doc_id)
         WHERE own.label <> other.label GROUP BY ALL)""",
     """ranked AS (
-        SELECT *, avg(positive::INT) OVER (PARTITION BY label ORDER BY lead DESC) AS precision_there,
+        SELECT *,
+            avg(positive::INT) OVER (PARTITION BY label ORDER BY lead DESC) AS precision_there,
             count(*) FILTER (NOT positive) OVER (PARTITION BY label ORDER BY lead)
             - count(*) FILTER (NOT positive) OVER (PARTITION BY label, lead) / 2 AS beaten
         FROM leads)""",
@@ -93,7 +94,8 @@ CALIBRATION_TABLE = statement(
         SELECT doc_id, correct, round(g.odds / sum(s.odds), 6) AS confidence
         FROM graded g JOIN scores s USING (doc_id) GROUP BY doc_id, correct, g.odds)""",
     """bins AS (
-        SELECT len([s FOR s IN [0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99, 0.999] IF s <= confidence]) AS bin_no,
+        SELECT
+            len([s FOR s IN [0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99, 0.999] IF s <= confidence]) bin_no,
             count(*) AS n_docs, avg(confidence) AS mean_confidence,
             count(*) FILTER (correct) AS n_correct
         FROM confidences GROUP BY ALL)""",

@@ -21,7 +21,9 @@ def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_usage.stop_word_hits(inputs.docs("train_docs"), inputs.tokenizer.stop_list)
 
 
-def stop_word_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stop_word_candidates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Common words that say little about the class, also written as a ready-made stop list."""
     candidates = word_usage.stop_word_candidates(Inputs(spark, data_dir).word_usage)
     candidates.select("token").write.text(output or scratch_path(spark, "stop-word-candidates"))

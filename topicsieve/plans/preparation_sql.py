@@ -12,7 +12,8 @@ from topicsieve.plans.shared_sql import (
 
 TOKENIZE_CORPUS = statement(
     TRAIN_TOKENS,
-    """SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY position) - 1)::INT AS token_no,
+    """SELECT doc_id,
+        (row_number() OVER (PARTITION BY doc_id ORDER BY position) - 1)::INT AS token_no,
         token FROM train_tokens""",
 )
 
@@ -61,11 +62,14 @@ AUDIT_INPUTS = statement(
     """docs AS (
         SELECT 'train' AS corpus, doc_id, doc_id IN (SELECT doc_id FROM train_tokens) AS has_token
         FROM train_docs
-        UNION ALL SELECT 'test', doc_id, doc_id IN (SELECT doc_id FROM test_tokens) FROM test_docs)""",
+        UNION ALL SELECT 'test', doc_id, doc_id IN (SELECT doc_id FROM test_tokens)
+        FROM test_docs)""",
     """lines AS (
-        SELECT 'train' AS corpus, * FROM train_labels UNION ALL SELECT 'test', * FROM test_labels)""",
+        SELECT 'train' AS corpus, * FROM train_labels
+        UNION ALL SELECT 'test', * FROM test_labels)""",
     """entries AS (
-        SELECT corpus, doc_id, unnest(string_split(coalesce(labels, ''), ',')) AS entry FROM lines)""",
+        SELECT corpus, doc_id, unnest(string_split(coalesce(labels, ''), ',')) AS entry
+        FROM lines)""",
     f"""faults AS (
         SELECT corpus, doc_id, 'no_label_row' AS finding
         FROM docs ANTI JOIN lines USING (corpus, doc_id)

@@ -9,7 +9,7 @@ CLASSES = "('CCAT', 'ECAT', 'GCAT', 'MCAT')"
 
 # Unicode white space, and a lower-cased floating-point literal.
 WHITE_SPACE = (
-    r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 )
 NUMBER = r"[+-]?((\p{Nd}+(\.\p{Nd}*)?|\.\p{Nd}+)(e[+-]?\p{Nd}+)?|inf|infinity|nan)"
 
@@ -60,7 +60,8 @@ def classes(name: str = "", class_docs: str | None = None) -> str:
         SELECT model, label, class_docs,
             (SELECT coalesce(sum(n), 0) FROM counts{name} c
              WHERE c.model = d.model AND c.label = d.label) AS class_tokens,
-            (SELECT count(DISTINCT token) FROM counts{name} c WHERE c.model = d.model) AS vocabulary,
+            (SELECT count(DISTINCT token) FROM counts{name} c
+             WHERE c.model = d.model) AS vocabulary,
             ln((class_docs + 1) / sum(class_docs + 1) OVER (PARTITION BY model)) AS log_prior
         FROM ({class_docs}) d(model, label, class_docs))"""
 
@@ -73,7 +74,8 @@ def model(examples: str, words: str = "train_tokens", name: str = "") -> str:
 def ranking(scored: str, name: str = "") -> str:
     """``scores``, which adds ``place`` to the scored classes, and the winning ``predictions``."""
     return f"""scores{name} AS MATERIALIZED (
-        SELECT *, (row_number() OVER (PARTITION BY model, doc_id ORDER BY {BEST_FIRST}))::INT AS place,
+        SELECT *,
+            (row_number() OVER (PARTITION BY model, doc_id ORDER BY {BEST_FIRST}))::INT AS place,
             exp(log_score - max(log_score) OVER (PARTITION BY model, doc_id)) AS odds
         FROM ({scored})),
     predictions{name} AS (SELECT *, label AS prediction FROM scores{name} WHERE place = 1)"""

@@ -17,7 +17,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortlist_story_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each story, the classes to offer an editor so that a right one is there 98% of the time."""
+    """For each story, the classes to offer an editor: a right one is there 98% of the time."""
     inputs = Inputs(spark, data_dir)
     shortlists = calibration.shortlist_classes(
         inputs.model, inputs.test_docs, inputs.gold_labels, inputs.stories()

@@ -40,7 +40,8 @@ SHORTLIST_STORY_CLASSES = statement(
     """gaps AS (
         SELECT round(max(log_score)
             - max(log_score) FILTER (list_contains(string_split(labels, ','), label)), 6) AS gap
-        FROM scores_held_out JOIN test_labels USING (doc_id) GROUP BY doc_id HAVING gap IS NOT NULL)""",
+        FROM scores_held_out JOIN test_labels USING (doc_id)
+        GROUP BY doc_id HAVING gap IS NOT NULL)""",
     """allowed AS (
         SELECT coalesce(list(gap ORDER BY gap)[((count(*) + 1) * 98 + 99) // 100], 'inf') AS widest
         FROM gaps)""",

@@ -65,7 +65,8 @@ def classify_files(
             answers test line k, and the files are written in parallel.
 
     Raises:
-        ValueError: If neither ``gold_labels`` nor ``output`` is given, or no training token is left.
+        ValueError: If neither ``gold_labels`` nor ``output`` is given.
+        EmptyModelError: If no training token survives.
         FileExistsError: If ``output`` exists.
     """
     if gold_labels is None and output is None:
@@ -85,6 +86,6 @@ def classify_files(
 
 
 def align_files(spark: SparkSession, docs: str, labels: str, output: str) -> DataFrame:
-    """Pair a document file with its label file into a table of ``line_no``, ``text``, ``labels``."""
+    """Write documents and their label lines as one table: ``line_no``, ``text`` and ``labels``."""
     corpus = lines.read_corpus(spark, docs, labels)
     return write_table(corpus.withColumnRenamed("doc_id", "line_no"), output)

@@ -50,7 +50,9 @@ _PATHS = (
     TRAIN_TOKENS,
     TEST_TOKENS,
     _NAMED_CODES,
-    "siblings AS (SELECT code AS label, coalesce('under ' || parent_code, 'top') AS model FROM topic_codes)",
+    """siblings AS (
+        SELECT code AS label, coalesce('under ' || parent_code, 'top') AS model
+        FROM topic_codes)""",
     model("SELECT model, doc_id, label FROM mentions JOIN siblings USING (label)"),
     scores("SELECT * FROM (SELECT DISTINCT model FROM siblings) CROSS JOIN test_tokens"),
     """paths(doc_id, depth, code, log_score) AS (

@@ -71,7 +71,7 @@ LEAVE_ONE_OUT_PREDICTIONS = statement(
             SELECT doc_id, sum(tf) AS length, count(*) FILTER (df = 1) AS own_words
             FROM train_bags JOIN frequencies USING (token) GROUP BY ALL)
         CROSS JOIN classes
-        LEFT JOIN (SELECT *, count(*) AS named FROM mentions GROUP BY ALL) USING (doc_id, label))""",
+        LEFT JOIN (SELECT *, count(*) named FROM mentions GROUP BY ALL) USING (doc_id, label))""",
     """classes_without AS (
         SELECT *, ln((class_docs + 1) / sum(class_docs + 1) OVER (PARTITION BY model)) AS log_prior
         FROM remaining WHERE class_docs > 0)""",
@@ -95,7 +95,8 @@ DAILY_RETRAIN_BACKTEST = statement(
             PARTITION BY model, story_id ORDER BY labelled_at DESC, entry_id DESC) = 1)""",
     f"""added AS (
         SELECT * FROM (
-            SELECT model, 's' || story_id AS doc_id, unnest(string_split(upper(labels), ',')) AS label
+            SELECT model, 's' || story_id AS doc_id,
+                unnest(string_split(upper(labels), ',')) AS label
             FROM known_then)
         WHERE label IN {CLASSES})""",
     model(
@@ -158,7 +159,8 @@ TOKEN_FILTER_COMPARISON = statement(
     "usually_right AS (SELECT doc_id FROM graded WHERE model = 0 AND correct)",
     f"""SELECT drops_stop_words, drops_numbers, {_VOCABULARY} AS vocabulary, {GRADE_COUNTS},
         count(*) FILTER (correct AND usually_right.doc_id IS NULL) AS n_gained,
-        (SELECT count(*) FROM usually_right) - count(usually_right.doc_id) FILTER (correct) AS n_lost
+        (SELECT count(*) FROM usually_right)
+            - count(usually_right.doc_id) FILTER (correct) AS n_lost
     FROM models LEFT JOIN graded USING (model) LEFT JOIN usually_right USING (doc_id)
     GROUP BY model, drops_stop_words, drops_numbers""",
 )

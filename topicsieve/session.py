@@ -1,4 +1,4 @@
-"""A Spark session tuned for this library. Every job also runs in a session with default settings."""
+"""A Spark session tuned for this library. Every job also runs with Spark's default settings."""
 
 from collections.abc import Mapping
 
@@ -17,7 +17,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. ``settings`` are added to the recommended ones and override them.
 
     Without ``master``, Spark takes it from ``spark-submit`` or runs locally.

@@ -98,7 +98,9 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
     fresh = batch.where(is_story).dropDuplicates(["story_id"]).join(before, "story_id", "left_anti")
     classified = predict_batch(
         model, fresh.selectExpr("story_id AS doc_id", "received_at AS arrived_at", "text")
-    ).selectExpr("doc_id AS story_id", "arrived_at", "if(n_tokens > 0, prediction, NULL) prediction")
+    ).selectExpr(
+        "doc_id AS story_id", "arrived_at", "if(n_tokens > 0, prediction, NULL) AS prediction"
+    )
     stories = before.unionByName(classified, allowMissingColumns=True)
 
     # Entries are looked at again whenever their story is, which cannot change the newest of them.

@@ -65,4 +65,5 @@ def accumulate(store: Store, table: Table, rows: DataFrame, **merged_by: Column)
     figures = [name for name in table.columns if name not in table.key]
     aggregates = [merged_by.get(name, F.sum(name)).alias(name) for name in figures]
     arrived = measure(rows.groupBy(*table.key).agg(*aggregates))
-    return store.read(table, arrived).unionByName(arrived.frame).groupBy(*table.key).agg(*aggregates)
+    old_and_new = store.read(table, arrived).unionByName(arrived.frame)
+    return old_and_new.groupBy(*table.key).agg(*aggregates)
