@@ -136,6 +136,24 @@ def small_model(spark) -> Model:
     return small_corpus.model_of(spark)
 
 
+@pytest.fixture
+def files(tmp_path) -> dict[str, str]:
+    """The hand-sized corpus as text files."""
+    contents = {
+        "train_docs": [text for text, _ in small_corpus.TRAINING],
+        "train_labels": [line for _, line in small_corpus.TRAINING],
+        "test_docs": [text for text, _ in small_corpus.TEST],
+        "stop_words": small_corpus.STOP_WORDS,
+    }
+    return {name: small_corpus.write(tmp_path / name, rows) for name, rows in contents.items()}
+
+
+@pytest.fixture
+def gold_file(tmp_path) -> str:
+    """The gold labels that go with those files."""
+    return small_corpus.write(tmp_path / "gold", (line for _, line in small_corpus.TEST))
+
+
 @pytest.fixture
 def fail_once(monkeypatch):
     """Make the n-th commit from now die, just before or just after its manifest is published."""

@@ -1,5 +1,7 @@
 """A corpus that is made up for the tests, and small enough to work through by hand."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve import Model, Tokenizer, train
@@ -28,6 +30,21 @@ TEST = [
     ("firm zzz zzz zzz zzz", "CCAT"),
 ]
 
+# The classes of the test documents that have a token.
+PREDICTED = ["MCAT", "CCAT", "ECAT", "GCAT", "GCAT", "GCAT"]
+
+
+def write(path: Path, rows) -> str:
+    """Write a text file with one line per row."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{row}\n" for row in rows))
+    return str(path)
+
+
+def parts(folder: Path) -> list[list[str]]:
+    """The lines of each part file, in name order."""
+    return [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
+
 
 def corpus_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Texts with their label lines, numbered from 0."""

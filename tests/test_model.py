@@ -103,6 +103,14 @@ def test_any_table_and_any_class_names_will_do(spark):
     assert_rows(predictions["key", "prediction"], [(0, "{ART}\\"), (5, "{ART}\\")])
 
 
+def test_other_columns_are_carried_along_unless_their_name_is_taken(spark, small_model):
+    docs = docs_of(spark, ["stocks rally"])
+    carried = predict(small_model, docs.selectExpr("*", "7 AS value", "string(NULL) AS source"))
+    assert_rows(carried, [(0, 7, None, 2, "MCAT", SCORES[0][3])])
+    with pytest.raises(ValueError, match="prediction"):
+        predict(small_model, docs.selectExpr("*", "'old' AS prediction"))
+
+
 def test_probabilities_survive_a_very_long_document(spark, small_model):
     scored = class_scores(small_model, docs_of(spark, ["stocks rally " * 100_000]))
     assert_rows(scored["place", "probability"], [(1, 1.0), (2, 0.0), (3, 0.0), (4, 0.0)])

@@ -7,39 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_rows
-from tests.small_corpus import STOP_WORDS, TEST, TRAINING
+from tests.small_corpus import PREDICTED, parts, write
 from topicsieve import EmptyModelError, classify_files
-from topicsieve.cli import main
 from topicsieve.plans.text_files import align_files
 from topicsieve.sources import lines
 
-WRITTEN = ["MCAT", "CCAT", "ECAT", "GCAT", "GCAT", "GCAT"]
-
-
-def write(path: Path, rows) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{row}\n" for row in rows))
-    return str(path)
-
-
-def parts(folder: Path) -> list[list[str]]:
-    return [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
-
-
-@pytest.fixture
-def inputs(tmp_path) -> dict[str, str]:
-    return {
-        "train_docs": write(tmp_path / "train.txt", (text for text, _ in TRAINING)),
-        "train_labels": write(tmp_path / "labels.txt", (line for _, line in TRAINING)),
-        "test_docs": write(tmp_path / "test.txt", (text for text, _ in TEST)),
-        "stop_words": write(tmp_path / "stop.txt", STOP_WORDS),
-    }
-
-
-@pytest.fixture
-def gold(tmp_path) -> str:
-    return write(tmp_path / "gold.txt", (line for _, line in TEST))
-
 
 def test_only_lf_crlf_and_cr_end_a_line(spark, tmp_path):
     (tmp_path / "a").write_bytes("a\r\n\nb\r c\x0c\x85 ".encode())
@@ -91,65 +63,38 @@ def test_output_is_in_order(spark, configure, tmp_path, writer, n_files):
     assert len(written) == n_files and sum(written, []) == list(map(str, positions))
 
 
-def test_classes_are_written_and_graded_by_test_line(spark, tmp_path, inputs, gold):
-    run = classify_files(spark, **inputs, gold_labels=gold, output=str(tmp_path / "out"))
-    assert parts(tmp_path / "out") == [WRITTEN]
+def test_classes_are_written_and_graded_by_test_line(spark, tmp_path, files, gold_file):
+    run = classify_files(spark, **files, gold_labels=gold_file, output=str(tmp_path / "out"))
+    assert parts(tmp_path / "out") == [PREDICTED]
     assert_rows(run.accuracy, [(3, 6, 0.5, 50.0)])
 
 
-def test_line_aligned_output_answers_every_line(spark, tmp_path, inputs):
-    run = classify_files(spark, **inputs, output=str(tmp_path / "out"), line_aligned=True)
-    assert sum(parts(tmp_path / "out"), []) == [*WRITTEN[:3], "CCAT", *WRITTEN[3:]]
+def test_line_aligned_output_answers_every_line(spark, tmp_path, files):
+    run = classify_files(spark, **files, output=str(tmp_path / "out"), line_aligned=True)
+    assert sum(parts(tmp_path / "out"), []) == [*PREDICTED[:3], "CCAT", *PREDICTED[3:]]
     assert run.accuracy is None
 
 
-def test_without_predictions_there_is_one_empty_file(spark, tmp_path, inputs):
-    write(Path(inputs["test_docs"]), ["", "12"])
-    classify_files(spark, **inputs, output=str(tmp_path / "out"))
+def test_without_predictions_there_is_one_empty_file(spark, tmp_path, files):
+    write(Path(files["test_docs"]), ["", "12"])
+    classify_files(spark, **files, output=str(tmp_path / "out"))
     assert parts(tmp_path / "out") == [[]]
 
 
-def test_a_call_with_nothing_to_do_is_refused(spark, inputs):
+def test_a_call_with_nothing_to_do_is_refused(spark, files):
     with pytest.raises(ValueError, match="nothing to do"):
-        classify_files(spark, **inputs)
+        classify_files(spark, **files)
 
 
-def test_existing_output_is_left_alone(spark, tmp_path, inputs):
+def test_existing_output_is_left_alone(spark, tmp_path, files):
     write(tmp_path / "out" / "part-0", ["kept"])
     with pytest.raises(FileExistsError):
-        classify_files(spark, **inputs, output=str(tmp_path / "out"))
+        classify_files(spark, **files, output=str(tmp_path / "out"))
     assert parts(tmp_path / "out") == [["kept"]]
 
 
-def test_nothing_is_written_when_no_training_token_survives(spark, tmp_path, inputs):
-    write(Path(inputs["train_docs"]), ["the 12"])
+def test_nothing_is_written_when_no_training_token_survives(spark, tmp_path, files):
+    write(Path(files["train_docs"]), ["the 12"])
     with pytest.raises(EmptyModelError):
-        classify_files(spark, **inputs, output=str(tmp_path / "out"))
+        classify_files(spark, **files, output=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
-
-
-def options(**paths) -> list[str]:
-    return [f"--{name.replace('_', '-')}={path}" for name, path in paths.items()]
-
-
-def test_the_classify_command_prints_the_percentage(spark, inputs, gold, capsys):
-    assert main(["classify", *options(**inputs, gold_labels=gold)]) == 0
-    assert capsys.readouterr().out == "50.0\n"
-
-
-def test_the_command_line_reports_a_refusal_in_one_line(spark, inputs, capsys):
-    assert main(["classify", *options(**inputs)]) == 1
-    assert capsys.readouterr().err.startswith("topicsieve: nothing to do")
-
-
-def test_training_and_scoring_are_separate_commands(spark, tmp_path, inputs):
-    model, output, test_docs = tmp_path / "model", tmp_path / "out", inputs.pop("test_docs")
-    assert main(["train", *options(**inputs, output=model)]) == 0
-    assert main(["score", *options(model=model, test_docs=test_docs, output=output)]) == 0
-    predictions = spark.read.parquet(str(output)).orderBy("doc_id")
-    assert [row.prediction for row in predictions.collect()] == WRITTEN
-
-
-def test_the_english_stop_list_holds_words_and_entities(spark, tmp_path):
-    assert main(["english-stop-list", *options(output=tmp_path / "stop")]) == 0
-    assert {"the", "&amp;", "&euro;"} <= set(sum(parts(tmp_path / "stop"), []))

@@ -59,6 +59,7 @@ OPTIONS = {
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name that the jobs command lists"},
     "data": {"help": "the folder of standard tables"},
+    "store": {"help": "where to keep the model, report or table that some jobs write"},
 }
 
 
@@ -150,12 +151,15 @@ def jobs(_: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one of those jobs, and write its result as Parquet or show its first rows."""
+    job, store = JOBS[args.job], [] if args.store is None else [args.store]
+    if store and "output" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} stores nothing, so it takes no --store")
     spark = start_session()
     if args.output is None:
-        JOBS[args.job](spark, args.data).show(truncate=80)
+        job(spark, args.data, *store).show(truncate=80)
     else:
         require_absent(spark, args.output)
-        JOBS[args.job](spark, args.data).write.parquet(args.output)
+        job(spark, args.data, *store).write.parquet(args.output)
 
 
 # Each command with its required and its optional options.
@@ -173,7 +177,7 @@ COMMANDS = {
     stream_accuracy: (["model", "stories", "entries", "output"], ["every"]),
     english_stop_list: (["output"], []),
     jobs: ([], []),
-    run: (["job", "data"], ["output"]),
+    run: (["job", "data"], ["output", "store"]),
 }
 
 

@@ -70,7 +70,8 @@ def lookup(
 
     ``expand`` is the costly step that makes the rows to look up, such as cutting documents into
     tokens. It is passed separately so that the search for hot keys runs it on a sample only. The
-    sample decides which way a row travels, never whether it is joined.
+    sample decides which way a row travels, never whether it is joined. Beyond the budget the rows
+    are made twice, once for each way, which costs less than shuffling or storing all of them.
     """
     keys = list(keys)
     rows = expand(source)

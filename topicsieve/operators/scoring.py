@@ -5,8 +5,8 @@ For the multinomial model,
     score(d, c) = ln prior(c) + sum of ln(n(w, c) + 1) over d's tokens - |d| * ln(T(c) + V)
 
 so one lookup per token serves all classes, and an unseen word needs no row: it adds nothing to
-the sum and still counts in ``|d|``. Sums are combined where the tokens are made, and what crosses
-the network is one row per document.
+the sum and still counts in ``|d|``. Sums are combined where the tokens are looked up, so with a
+model that can be broadcast, what crosses the network is one row per document.
 """
 
 from collections.abc import Sequence
@@ -29,22 +29,29 @@ from topicsieve.operators.tally import WeightTable
 from topicsieve.operators.tokenizer import carried_columns, occurrences
 from topicsieve.sources.folders import materialize
 
+# Scoring adds columns of these names, so documents must not bring their own.
+RESERVED_COLUMNS = frozenset(
+    "token weights n_tokens n_known evidence scores best prediction log_score".split()
+)
+
 
-def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable) -> DataFrame:
+def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable, scale: str = "1") -> DataFrame:
     """Add up the weight vectors of each document's tokens.
 
-    ``expand`` turns documents into token rows; if it gives them a ``value``, that scales the
-    weights. Every column of the table but ``weights`` is part of the key to look up.
+    Args:
+        expand: Turns the documents into token rows.
+        table: Every column but ``weights`` is part of the key to look up.
+        scale: What a token row's weights are multiplied by.
 
     Returns:
         One row per document that has a row: its other columns, ``n_tokens`` (its token rows),
         ``n_known`` (those found in the table) and the summed vector ``evidence``.
     """
+    if taken := sorted(RESERVED_COLUMNS.intersection(docs.columns)):
+        raise ValueError(f"rename or drop the documents' columns {taken} before scoring")
     keys = [name for name in table.frame.columns if name != "weights"]
     rows = lookup(docs, table, keys, expand)
-    weights = slots("weights", table.width)
-    if "value" in rows.columns:
-        weights = each("value * {weight}", weight=weights)
+    weights = each("{scale} * {weight}", scale=scale, weight=slots("weights", table.width))
     return rows.groupBy(*carried_columns(docs)).agg(
         F.count("token").alias("n_tokens"),
         F.count("weights").alias("n_known"),

@@ -31,6 +31,7 @@ def refine_by_expectation_maximisation(model: Model, docs: DataFrame, iterations
     with cached_by_document(_tokenized(model, docs)) as held:
         for _ in range(iterations):
             scored = score(refined, held).select("doc_id", probabilities().alias("shares"))
+            # Both sides are already partitioned alike, so a merge join moves no data.
             rows = occurrences(held.join(scored.hint("merge"), "doc_id"), document_row=True)
             refined = replace(model, tally=model.tally.plus(rows, shares))
     return refined
@@ -45,6 +46,8 @@ def self_train(
         One row per document with a token: ``doc_id``, the adopted ``label`` and the iteration
         ``round_no`` that adopted it. Both are null for a document that was never adopted.
     """
+    if max_iterations < 1:
+        raise ValueError("self-training needs at least one iteration")
     best, second = F.get("ranking", 0), F.get("ranking", 1)
     confident = second.isNull() | (rounded(best["log_score"] - second["log_score"]) >= min_margin)
     label = F.when(confident, best["label"]).alias("label")

@@ -107,11 +107,7 @@ def predict_tfidf(
     )
     below = [tokens + kept.vocabulary for tokens in kept.occurrences]
     table = kept.weights(each("idf * ln(({n} + 1) / {below})", n=kept.counts, below=below))
-
-    def damped_bags(rows: DataFrame) -> DataFrame:
-        return tokenizer.bags(rows).withColumn("value", F.expr(damped))
-
-    return _predict(docs, damped_bags, table, usage.log_priors, usage.classes)
+    return _predict(docs, tokenizer.bags, table, usage.log_priors, usage.classes, scale=damped)
 
 
 def predict_multi_label(
@@ -152,6 +148,7 @@ def _predict(
     table: WeightTable,
     offsets: Sequence[float | None],
     classes: Sequence[str],
+    scale: str = "1",
 ) -> DataFrame:
     scores = linear_scores(offsets).alias("scores")
-    return choose_class(sum_weights(docs, expand, table).select("doc_id", scores), classes)
+    return choose_class(sum_weights(docs, expand, table, scale).select("doc_id", scores), classes)

@@ -21,7 +21,7 @@ from topicsieve.operators.lookup import Sized
 from topicsieve.operators.model import Model, class_set
 from topicsieve.operators.tally import Tally
 from topicsieve.operators.tokenizer import Tokenizer
-from topicsieve.sources.folders import require_absent
+from topicsieve.sources.folders import materialize, require_absent
 from topicsieve.sources.store import Store, Table
 
 STOP_WORDS = Table("stop_words", "word STRING", ("word",), append_only=True)
@@ -104,7 +104,10 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Mo
     for table in (word_counts_table(store), STOP_WORDS):
         _check_schema(store, table)
     tokenizer = stored_tokenizer(store)
-    tally = Tally.summarize(stored_counts(store), len(saved["classes"]))
+    counts = stored_counts(store)
+    if len(store.folders(word_counts_table(store))) > 1:
+        counts = materialize(counts)
+    tally = Tally.summarize(counts, len(saved["classes"]))
     if (tally.occurrences, tally.vocabulary) != (saved["class_tokens"], saved["vocabulary"]):
         raise ModelFolderError(f"the word counts at {path} do not add up to the class statistics")
     return Model(tuple(saved["classes"]), tokenizer, tally.with_documents(saved["class_docs"]))

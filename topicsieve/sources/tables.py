@@ -29,7 +29,7 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING",
 }
 
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
+SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
