@@ -30,7 +30,9 @@ class LogisticModel:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``prediction`` and its ``probability`` for each document with a token."""
-        docs = self.tokenizer.tokenize(docs).where(F.size("tokens") > 0)
+        # A filter would be pushed below the projection and tokenize every text twice.
+        unless_empty = "explode(if(size(tokens) > 0, array(tokens), NULL)) AS tokens"
+        docs = self.tokenizer.tokenize(docs).selectExpr("doc_id", unless_empty)
         shares = F.lit([1.0])
         if self.regression is not None:
             docs = self.regression.transform(_with_features(docs, self.regression.numFeatures))

@@ -85,7 +85,10 @@ def lookup(
 
 
 def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``wanted``. A small ``wanted`` spares ``rows`` the shuffle."""
+    """The rows whose key is in ``wanted``.
+
+    Within the budget ``rows`` is not shuffled. Beyond it, adaptive execution splits any hot key.
+    """
     side = wanted.frame.select(*keys)
     return rows.join(F.broadcast(side) if wanted.fits_broadcast else side, list(keys), "left_semi")
 
