@@ -142,3 +142,18 @@ def test_grades_are_revised_and_entries_wait_for_their_story(
         labels.daily_accuracy(spark, output), [(MONDAY, 2, 2, 2, 1.0), (TUESDAY, 2, 1, 1, 1.0)]
     )
     assert_rows(Store(spark, output, version=1).read(labels.DAILY_GRADES), [(MONDAY, 1, 0, 1)])
+
+
+def test_a_running_stream_picks_up_new_files(spark, small_model, tmp_path, output):
+    inbox = deliver(tmp_path, "story_feed", [[MARKETS]])
+    query = stories.classify_stories(spark, small_model, inbox, output, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "next.parquet", "story_feed", [COMPANY, MARKETS])
+        (tmp_path / "next.parquet").rename(f"{inbox.path}/next.parquet")
+        # A trigger that listed the folder just before the file came can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(Store(spark, output).read(stories.PREDICTIONS)[["story_id"]], [(1,), (5,)])
