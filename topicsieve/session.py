@@ -1,6 +1,7 @@
 """A Spark session tuned for this library. Every job also runs with Spark's default settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,20 @@ def start_session(
     builder = SparkSession.builder.appName("topicsieve")
     builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs that run inside the block, then put them back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name, value in settings.items() if before[name] != value]
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
