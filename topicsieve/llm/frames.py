@@ -39,8 +39,7 @@ def join_side(frame: DataFrame) -> DataFrame:
 
     Beyond the broadcast budget the join shuffles, and its hot keys are split.
     """
-    table = size_up(store(frame))
-    return F.broadcast(table.frame) if table.fits_broadcast else table.frame
+    return size_up(store(frame)).hinted
 
 
 def uniform(*columns: Column | str) -> Column:

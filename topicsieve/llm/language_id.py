@@ -116,11 +116,10 @@ def identify_languages(
     """
     languages, width = model.languages, len(model.languages)
     scored = store(_text_evidence(model, pages))
-    by_declared = store(_votes(scored, "declared_slot", "vote", "declared_votes", width))
+    by_declared = join_side(_votes(scored, "declared_slot", "vote", "declared_votes", width))
     corpus_votes = by_declared.agg(sum_slots(slots("declared_votes", width))).first()[0]
     rows = scored.join(join_side(_host_votes(scored, languages)), "host", "left")
-    # One row per language at most.
-    rows = rows.join(F.broadcast(by_declared), "declared_slot", "left")
+    rows = rows.join(by_declared, "declared_slot", "left")
 
     even = F.array_repeat(F.lit(1 / width), width)
     rows = rows.withColumn("corpus", _updated(even, vector(corpus_votes)))

@@ -8,7 +8,6 @@ Each task builds its own archives, and Spark's file writer commits them. So they
 system that Spark reaches, and a task that is retried leaves no partial or duplicate file.
 """
 
-import io
 import struct
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -33,6 +32,7 @@ COMPRESSION_LEVEL = 3
 DICTIONARY_BYTES = 110 * 2**10
 SEGMENT_BYTES = 512
 SAMPLE_PAYLOAD_BYTES = 2**14
+READ_PIECE_BYTES = 2**14
 READ_BATCH_BYTES = 4 * 2**20
 
 # Values that the WARC and Zstandard formats lay down.
@@ -121,14 +121,14 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     """Measure the payloads of :func:`read_warc`, following each revisit to its response.
 
     Returns:
-        ``page_id``, ``payload_bytes``, the SHA-256 ``payload_digest``, ``record_type``, the
-        ``page_id`` that a revisit ``refers_to``, and ``url``.
+        ``page_id``, ``payload_bytes``, the SHA-256 ``payload_digest``, ``record_type`` and the
+        ``page_id`` that a revisit ``refers_to``.
     """
     measures = {
         "payload_bytes": F.octet_length("payload").cast("bigint"),
         "payload_digest": F.sha2("payload", 256),
     }
-    measured = store(records.withColumns(measures).drop("payload", "archive"))
+    measured = store(records.withColumns(measures).drop("payload", "archive", "url"))
     responses = measured.where("record_type = 'response'")
     originals = responses.selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", *measures
@@ -136,7 +136,7 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     revisits = measured.where("record_type = 'revisit'").drop(*measures)
     revisits = revisits.join(store(originals.distinct()), "refers_to_record", "left")
     both = revisits.unionByName(responses, allowMissingColumns=True)
-    return both.select("page_id", *measures, "record_type", "refers_to", "url")
+    return both.select("page_id", *measures, "record_type", "refers_to")
 
 
 def _with_originals(payloads: DataFrame) -> DataFrame:
@@ -221,21 +221,12 @@ def _uri(url: str) -> str:
 
 
 def _read_archive(path: str, content: bytes) -> Iterator[dict]:
-    magic, size = struct.unpack_from(SKIPPABLE_HEADER, content)
-    dictionary = None
-    if magic == DICTIONARY_MAGIC:
-        _, _, embedded = struct.unpack_from(f"{SKIPPABLE_HEADER}{size}s", content)
-        if embedded.startswith(zstandard.FRAME_HEADER):
-            embedded = zstandard.decompress(embedded)
-        dictionary = zstandard.ZstdCompressionDict(embedded)
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(content, read_across_frames=True)
-    stream = io.BufferedReader(frames)
-    while version := stream.readline():
-        lines = iter(lambda: stream.readline().decode().strip(), "")
+    for record in _frames(path, memoryview(content)):
+        head, _, rest = record.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
         parts = (line.partition(":") for line in lines)
         fields = {name.lower(): value.strip() for name, _, value in parts}
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
+        if not version.startswith("WARC/") or fields.get("content-length") != str(len(rest) - 4):
             raise ValueError(f"{path} holds a damaged record")
         if fields["warc-type"] in ("response", "revisit"):
             yield {
@@ -245,10 +236,31 @@ def _read_archive(path: str, content: bytes) -> Iterator[dict]:
                 "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
                 "url": fields.get("warc-target-uri"),
                 "refers_to_record": fields.get("warc-refers-to"),
-                "payload": block.partition(b"\r\n\r\n")[2],
+                "payload": rest[:-4].partition(b"\r\n\r\n")[2],
             }
 
 
+def _frames(path: str, content: memoryview) -> Iterator[bytes]:
+    """Decompress each frame on its own. Input is fed in pieces, since what is left over is copied."""
+    magic, size = struct.unpack_from(SKIPPABLE_HEADER, content)
+    dictionary = None
+    if magic == DICTIONARY_MAGIC:
+        _, _, embedded = struct.unpack_from(f"{SKIPPABLE_HEADER}{size}s", content)
+        is_packed = embedded.startswith(zstandard.FRAME_HEADER)
+        embedded = zstandard.decompress(embedded) if is_packed else embedded
+        dictionary = zstandard.ZstdCompressionDict(embedded)
+    decompressor = zstandard.ZstdDecompressor(dictionary)
+    while content:
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            if not (piece := content[:READ_PIECE_BYTES]):
+                raise ValueError(f"{path} ends in a damaged record")
+            parts.append(frame.decompress(piece))
+            content = content[len(piece) - len(frame.unused_data) :]
+        if record := b"".join(parts):
+            yield record
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows as Python values, a few at a time, so that no batch is held twice."""
     for batch in batches:
