@@ -46,9 +46,10 @@ class ModelFamily:
         """
         width = len(self.classes)
         weights = vector(log_counts(slots("counts", width))).alias("weights")
-        table = self.counts.frame.select(self.key, "token", weights)
+        heat = F.array_max("counts").alias("heat")
+        table = self.counts.frame.select(self.key, "token", weights, heat)
         summed = sum_weights(
-            docs, self.tokenizer.occurrences, WeightTable(table, self.counts.n_bytes, width)
+            docs, self.tokenizer.occurrences, WeightTable.of(table, self.counts.n_bytes, width)
         )
         scored = lookup(summed, self.totals, [self.key]).select(
             *carried_columns(docs), naive_bayes_scores().alias("scores")

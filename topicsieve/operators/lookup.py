@@ -7,6 +7,7 @@ broadcast, and only the long tail is shuffled. Every broadcast hint of the libra
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +20,34 @@ BUDGET_SETTING = "spark.topicsieve.broadcastBytes"
 DEFAULT_BUDGET_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
 HOT_KEY_SAMPLE = 0.01
+KEY_RANGES = 32
 
 Expand = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
 class Sized:
-    """A DataFrame with measured upper bounds on its size in memory and on its rows per key."""
+    """A DataFrame with measured upper bounds on its size in memory and on its rows per key.
+
+    ``with_heat``, where the table knows how often its keys occur, is the same rows with that count
+    as ``heat``.
+    """
 
     frame: DataFrame
     n_bytes: int
     rows_per_key: int = field(default=1, kw_only=True)
+    with_heat: DataFrame | None = field(default=None, kw_only=True)
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether the whole table is within the broadcast budget."""
         return self.n_bytes <= broadcast_budget(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table as one side of a join: to be broadcast, but only within the budget."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one broadcast may hold."""
@@ -77,8 +89,7 @@ def lookup(
     rows = expand(source)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, "left")
-    hot = _hot_rows(expand(source.sample(HOT_KEY_SAMPLE, seed=0)), table, keys)
-    routed = rows.join(F.broadcast(hot), keys, "left")
+    routed = rows.join(hot_rows(source, table, keys, expand), keys, "left")
     settled = F.expr(" OR ".join(["is_hot IS NOT NULL", *[f"{key} IS NULL" for key in keys]]))
     tail = routed.where(~settled).select(*rows.columns).join(table.frame, keys, "left")
     return routed.where(settled).drop("is_hot").unionByName(tail)
@@ -87,13 +98,44 @@ def lookup(
 def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``wanted``.
 
-    Within the budget ``rows`` is not shuffled. Beyond it, adaptive execution splits any hot key.
+    Within the budget ``rows`` is not shuffled. Beyond it, it is, so reduce any copies first.
     """
     side = wanted.frame.select(*keys)
     return rows.join(F.broadcast(side) if wanted.fits_broadcast else side, list(keys), "left_semi")
 
 
-def _hot_rows(sample: DataFrame, table: Sized, keys: list[str]) -> DataFrame:
+def hot_rows(source: DataFrame, table: Sized, keys: Sequence[str], expand: Expand) -> DataFrame:
+    """The table's most used rows, marked ``is_hot`` and ready to be broadcast within the budget.
+
+    A table that knows its own heat spares the scan that would sample ``source``.
+    """
+    if table.with_heat is None:
+        sample = expand(source.sample(HOT_KEY_SAMPLE, seed=0))
+        return F.broadcast(_hot_in_sample(sample, table, list(keys)))
+    level = F.floor(4 * F.log1p("heat"))
+    sizes = table.with_heat.groupBy(level).agg(F.sum(row_bytes(table.frame))).collect()
+    sizes.sort(reverse=True)
+    budget = broadcast_budget(source.sparkSession)
+    totals = accumulate(n_bytes for _, n_bytes in sizes)
+    fitting = [own for (own, _), n_bytes in zip(sizes, totals) if n_bytes <= budget]
+    hottest = table.with_heat.where(level.isin(fitting))
+    return F.broadcast(hottest.select(*table.frame.columns, F.lit(True).alias("is_hot")))
+
+
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A few ranges that cover the integer ``key`` of ``wanted``, which must be cheap to read.
+
+    Unlike a join, ranges reach the scan, which skips the row groups outside them.
+    """
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.expr(f"{key} DIV {(high - low) // KEY_RANGES + 1}")
+    ranges = sorted(wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
+
+
+def _hot_in_sample(sample: DataFrame, table: Sized, keys: list[str]) -> DataFrame:
     """The table's rows for the sample's hot keys, and an empty row for each hot key that it lacks.
 
     A key is hot if its share of the sample is at least its rows' share of the budget. Shares of

@@ -6,7 +6,9 @@ For the multinomial model,
 
 so one lookup per token serves all classes, and an unseen word needs no row: it adds nothing to
 the sum and still counts in ``|d|``. Sums are combined where the tokens are looked up, so with a
-model that can be broadcast, what crosses the network is one row per document.
+model that can be broadcast, what crosses the network is one row per document. Of a larger model
+the commonest words are broadcast, and only the distinct rare words of each document are shuffled.
+Either way the text is read and tokenized once.
 """
 
 from collections.abc import Sequence
@@ -23,7 +25,7 @@ from topicsieve.functions.scores import (
     rounded,
 )
 from topicsieve.functions.vectors import each, slots, sum_slots
-from topicsieve.operators.lookup import Expand, having_keys, lookup, measure
+from topicsieve.operators.lookup import Expand, having_keys, hot_rows, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.tally import WeightTable
 from topicsieve.operators.tokenizer import carried_columns, occurrences
@@ -31,7 +33,8 @@ from topicsieve.sources.folders import materialize
 
 # Scoring adds columns of these names, so documents must not bring their own.
 RESERVED_COLUMNS = frozenset(
-    "token weights n_tokens n_known evidence scores best prediction log_score".split()
+    "token weights is_hot tail_scale tail_salt n_tokens n_known evidence".split()
+    + "scores best prediction log_score".split()
 )
 
 
@@ -50,12 +53,35 @@ def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable, scale: str
     if taken := sorted(RESERVED_COLUMNS.intersection(docs.columns)):
         raise ValueError(f"rename or drop the documents' columns {taken} before scoring")
     keys = [name for name in table.frame.columns if name != "weights"]
-    rows = lookup(docs, table, keys, expand)
-    weights = each("{scale} * {weight}", scale=scale, weight=slots("weights", table.width))
-    return rows.groupBy(*carried_columns(docs)).agg(
+    carried, weights = carried_columns(docs), slots("weights", table.width)
+    sums = [
         F.count("token").alias("n_tokens"),
         F.count("weights").alias("n_known"),
-        sum_slots(weights).alias("evidence"),
+        sum_slots(each("{scale} * {weight}", scale=scale, weight=weights)).alias("evidence"),
+    ]
+    if table.fits_broadcast:
+        return expand(docs).join(table.hinted, keys, "left").groupBy(*carried).agg(*sums)
+
+    # A document's hot words collapse into one row without a token, and each of its other words into
+    # a row of its own. The salt spreads the former over the join, in which they match nothing.
+    parts = (
+        expand(docs)
+        .join(hot_rows(docs, table, keys, expand), keys, "left")
+        .groupBy(*carried, F.expr("if(is_hot, NULL, token) AS token"))
+        .agg(*sums, F.expr(f"sum({scale}) AS tail_scale"))
+        .withColumn("tail_salt", F.expr("if(token IS NULL, hash(doc_id), hash(token))"))
+    )
+    tail = table.frame.withColumn("tail_salt", F.hash("token"))
+    hot = slots("evidence", table.width)
+    evidence = each("{hot} + coalesce(tail_scale * {weight}, 0)", hot=hot, weight=weights)
+    return (
+        parts.join(tail, [*keys, "tail_salt"], "left")
+        .groupBy(*carried)
+        .agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.expr("sum(if(weights IS NULL, n_known, n_tokens)) AS n_known"),
+            sum_slots(evidence).alias("evidence"),
+        )
     )
 
 
@@ -110,8 +136,8 @@ def predict_batch(model: Model, docs: DataFrame) -> DataFrame:
     weights = count_weights(model)
     if not weights.fits_broadcast:
         tokens = measure(occurrences(docs.select("tokens")).distinct())
-        needed = measure(having_keys(weights.frame, tokens, ["token"]))
-        weights = WeightTable(needed.frame, needed.n_bytes, weights.width)
+        needed = measure(having_keys(weights.with_heat, tokens, ["token"]))
+        weights = WeightTable.of(needed.frame, needed.n_bytes, weights.width)
     return materialize(_predict(model, docs, weights, keep_empty=True))
 
 

@@ -18,6 +18,11 @@ class WeightTable(Sized):
 
     width: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, n_bytes: int, width: int) -> "WeightTable":
+        """The table of rows that have a key, ``weights`` and the key's frequency as ``heat``."""
+        return cls(rows.drop("heat"), n_bytes, width, with_heat=rows)
+
 
 def add_up(rows: DataFrame, credit: Sequence[Term], by: Sequence[str] = ()) -> DataFrame:
     """Sum what each token's rows are credited with into a ``counts`` vector.
@@ -104,8 +109,9 @@ class Tally:
 
     def weights(self, terms: Sequence[Term]) -> WeightTable:
         """A weight vector for every word, computed from its row of ``words``."""
-        frame = self.words.select("token", vector(terms).alias("weights"))
-        return WeightTable(frame, self._bytes_at(len(terms)), len(terms))
+        heat = F.array_max("counts").alias("heat")
+        rows = self.words.select("token", vector(terms).alias("weights"), heat)
+        return WeightTable.of(rows, self._bytes_at(len(terms)), len(terms))
 
     def _bytes_at(self, width: int) -> int:
         return self.key_bytes + self.vocabulary * vector_bytes(width)
