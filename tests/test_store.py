@@ -1,6 +1,7 @@
 """Versioned tables."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -41,6 +42,18 @@ def test_every_version_reads_like_a_dictionary_across_merges(spark, tmp_path, mo
     assert_rows(store.read(PRICES, wanted), [row for row in states[-1].items() if row[0] < 4])
 
 
+def test_dated_tables_are_merged_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 2)
+    table = Table("sales", "n INT, day DATE", ("day",), day="day")
+    store = Store(spark, str(tmp_path))
+    days = [date(2024, 3, day) for day in (4, 5, 6)]
+    for n in range(2):
+        rows = [(n, day) for day in days[n : n + 2]]
+        store.commit({table: local_table(spark, rows, table.schema)})
+    assert len(store.folders(table)) == 1
+    assert_rows(store.read(table), zip([0, 1, 1], days))
+
+
 def test_an_unfinished_commit_changes_no_table(spark, tmp_path, fail_once):
     Store(spark, str(tmp_path)).commit(changes(spark, [(1, 10, False)]), note="first")
     fail_once(1)

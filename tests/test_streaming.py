@@ -16,6 +16,7 @@ from tests.made_up import write_table
 from tests.small_corpus import model_of
 from topicsieve import ModelFolderError, load_model
 from topicsieve.operators.lookup import BUDGET_SETTING
+from topicsieve.sources.folders import list_names, shared_folder
 from topicsieve.sources.store import Store
 from topicsieve.sources.tables import SCHEMAS, local_table
 from topicsieve.streaming import labels, stories
@@ -93,10 +94,10 @@ def test_each_story_is_classified_once(spark, small_model, story_inbox, output,
     run_with_failure(lambda: stories.classify_stories(spark, small_model, story_inbox, output))
     store = Store(spark, output)
     assert_rows(
-        store.read(stories.PREDICTIONS).drop("log_score"),
+        store.read(stories.PREDICTIONS).drop("log_score", "received_on"),
         [(1, "wire", "MCAT"), (3, None, "GCAT"), (4, "desk", "MCAT"), (5, "desk", "CCAT")],
     )
-    assert_rows(store.read(stories.SKIPPED), [(2, "wire")])
+    assert_rows(store.read(stories.SKIPPED), [(2, "wire", MONDAY)])
 
 
 def test_late_stories_count_in_their_own_hour(
@@ -142,6 +143,39 @@ def test_grades_are_revised_and_entries_wait_for_their_story(
         labels.daily_accuracy(spark, output), [(MONDAY, 2, 2, 2, 1.0), (TUESDAY, 2, 1, 1, 1.0)]
     )
     assert_rows(Store(spark, output, version=1).read(labels.DAILY_GRADES), [(MONDAY, 1, 0, 1)])
+    assert_rows(Store(spark, output).read(labels.EARLY_ENTRIES)[["entry_id"]], [(13,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stories.classify_stories, stories.PREDICTIONS),
+        (stories.count_classes_by_hour, stories.HOURLY_COUNTS),
+        (stories.watch_new_words, stories.COUNTED_STORIES),
+        (labels.monitor_accuracy, labels.GRADED_STORIES),
+    ],
+)
+def test_a_batch_opens_no_other_days_and_leaves_no_working_data(
+    spark, small_model, tmp_path, output, job, table
+):
+    month = [(day, "wire", None, at(24 * day), "stocks zap") for day in range(28)]
+    inboxes = [deliver(tmp_path, "story_feed", [month[:-1]])]
+    if job is labels.monitor_accuracy:
+        inboxes.append(deliver(tmp_path, "label_feed", [[]]))
+    working_data = set(list_names(spark, shared_folder(spark)))
+    job(spark, small_model, *inboxes, output).awaitTermination()
+
+    # The files of the middle of the month are deliberately unreadable during the second batch.
+    hidden = {path: path.read_bytes() for path in Path(output).glob("*/*/*=2024-03-1?/*.parquet")}
+    for path, content in hidden.items():
+        path.write_bytes(bytes(len(content)))
+    write_table(Path(inboxes[0].path, "late.parquet"), "story_feed", [month[0], month[-1]])
+    job(spark, small_model, *inboxes, output).awaitTermination()
+    for path, content in hidden.items():
+        path.write_bytes(content)
+
+    assert len(hidden) >= 10 and Store(spark, output).history(table).count() == len(month)
+    assert set(list_names(spark, shared_folder(spark))) <= working_data
 
 
 def test_a_running_stream_picks_up_new_files(spark, small_model, tmp_path, output):

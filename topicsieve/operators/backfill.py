@@ -15,14 +15,16 @@ DAILY_PREDICTIONS = Table(
     "story_id BIGINT, prediction STRING, log_score DOUBLE, received_on DATE",
     key=("story_id",),
     append_only=True,
-    partition_by=("received_on",),
+    day="received_on",
+    whole_days=True,
 )
 DAILY_SKIPPED = Table(
     "skipped",
     "story_id BIGINT, received_on DATE",
     key=("story_id",),
     append_only=True,
-    partition_by=("received_on",),
+    day="received_on",
+    whole_days=True,
 )
 
 
@@ -34,20 +36,23 @@ def backfill(
     last_day: date = date.max,
     redo: bool = False,
     days_per_commit: int = 31,
+    max_days: int | None = None,
 ) -> list[date]:
     """Classify the stories received from ``first_day`` to ``last_day`` and store them by date.
 
     A date is finished once the commit that holds it is published. A later call skips finished
     dates, so a stopped run is resumed by calling again. With ``redo`` the dates in the range are
-    classified afresh and replace their earlier results; other dates are not touched.
+    classified afresh and replace their earlier results, even if they no longer have a story; other
+    dates are not touched. With ``max_days`` a call stops after that many dates, oldest first.
 
     Returns:
         The dates that this call wrote.
     """
     store = Store(story_feed.sparkSession, output)
-    finished = {} if redo else store.properties.get("days", {})
-    days = archive_days(_received_between(story_feed, first_day, last_day))
-    days = [day for day in days if day.isoformat() not in finished]
+    stored = map(date.fromisoformat, store.properties.get("days", {}))
+    finished = {day for day in stored if first_day <= day <= last_day}
+    received = set(archive_days(_received_between(story_feed, first_day, last_day)))
+    days = sorted(received | finished if redo else received - finished)[:max_days]
     for start in range(0, len(days), days_per_commit):
         _write_days(model, story_feed, store, days[start : start + days_per_commit])
     return days
@@ -61,11 +66,7 @@ def archive_days(story_feed: DataFrame) -> list[date]:
 
 def read_days(spark: SparkSession, output: str, table: Table) -> DataFrame:
     """One of the two daily tables, with each date taken from the commit that wrote it last."""
-    store = Store(spark, output)
-    days = store.properties.get("days", {})
-    in_force = ", ".join(f"'{day} {version}'" for day, version in days.items()) or "NULL"
-    current = store.history(table).where(f"concat(received_on, ' ', version) IN ({in_force})")
-    return current.select(*table.columns)
+    return Store(spark, output).read(table)
 
 
 def daily_summary(spark: SparkSession, output: str, classes: tuple[str, ...]) -> DataFrame:

@@ -3,6 +3,7 @@
 A revision gives one document a whole new label line. The revision with the greatest time, then the
 greatest id, wins. The model folder remembers each document's winner, so a revision that comes
 again, or comes late, changes nothing: batches may be replayed and may arrive in any order.
+Training documents and stories are numbered apart, so every id goes with the name of its ``corpus``.
 """
 
 from operator import add
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import class_mentions, net_class_credit
 from topicsieve.functions.vectors import each, slots, vector
-from topicsieve.operators.lookup import Sized, having_keys, lookup, measure
+from topicsieve.operators.lookup import Sized, having_keys, key_ranges, lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import greatest_per_key
 from topicsieve.operators.scoring import predict
@@ -22,9 +23,11 @@ from topicsieve.sources import models
 from topicsieve.sources.folders import materialize
 from topicsieve.sources.store import Store, Table
 
-REVISION_COLUMNS = "revision_id BIGINT, doc_id BIGINT, revised_at TIMESTAMP_NTZ, labels STRING"
-LABELS = Table("labels", REVISION_COLUMNS, ("doc_id",))
-QUARANTINE = Table("quarantine", REVISION_COLUMNS, ("revision_id",))
+REVISION_COLUMNS = (
+    "revision_id BIGINT, doc_id BIGINT, revised_at TIMESTAMP_NTZ, labels STRING, corpus STRING"
+)
+LABELS = Table("labels", REVISION_COLUMNS, ("doc_id", "corpus"))
+QUARANTINE = Table("quarantine", REVISION_COLUMNS, ("doc_id", "corpus", "revision_id"))
 PREDICTIONS = Table(
     "predictions",
     "doc_id BIGINT, prediction STRING, previous_prediction STRING, model_version INT",
@@ -34,14 +37,17 @@ PREDICTIONS = Table(
 
 def revisions_from_fixes(fixes: DataFrame) -> DataFrame:
     """Rows of ``label_fixes`` as revisions."""
-    return fixes.selectExpr("fix_id AS revision_id", "doc_id", "fixed_at AS revised_at", "labels")
+    return _revisions(fixes.select("fix_id", "doc_id", "fixed_at", "labels"), "training")
 
 
 def revisions_from_entries(entries: DataFrame) -> DataFrame:
     """Rows of ``label_feed`` as revisions."""
-    return entries.selectExpr(
-        "entry_id AS revision_id", "story_id AS doc_id", "labelled_at AS revised_at", "labels"
-    )
+    return _revisions(entries.select("entry_id", "story_id", "labelled_at", "labels"), "stories")
+
+
+def winning_revisions(revisions: DataFrame) -> DataFrame:
+    """Each document's latest revision."""
+    return greatest_per_key(revisions, LABELS.key, ["revised_at", "revision_id"])
 
 
 def in_batches(revisions: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -52,8 +58,8 @@ def in_batches(revisions: DataFrame, n_batches: int) -> list[DataFrame]:
 
 def save_with_labels(model: Model, labels: DataFrame, path: str) -> None:
     """Save a model with the label lines it was trained on, so that they can be taken back later."""
-    unrevised = labels.selectExpr("NULL AS revision_id", "doc_id", "NULL AS revised_at", "labels")
-    models.save_model(model, path, also={LABELS: unrevised})
+    unrevised = _revisions(labels.selectExpr("NULL", "doc_id", "NULL", "labels"), "training")
+    models.save_model(model, path, also={LABELS: unrevised}, resume=True)
 
 
 def revise_model(
@@ -66,16 +72,26 @@ def revise_model(
 
     Args:
         store: The model folder.
-        docs: ``doc_id`` and ``text`` of all documents that can be revised; copies count once.
-        revisions: ``revision_id``, ``doc_id``, ``revised_at`` and ``labels``.
+        docs: ``doc_id`` and ``text`` of all documents of the revised corpus; copies count once.
+            If they are stored roughly in order of id, only the revised stretches are read.
+        revisions: From :func:`revisions_from_fixes` or :func:`revisions_from_entries`.
         tokenizer: The model's tokenizer, if the caller has it at hand.
+
+    Raises:
+        ModelFolderError: If a count would turn negative, because a text is not the one that the
+            model was trained on. Nothing is committed then.
     """
     tokenizer = tokenizer or models.stored_tokenizer(store)
-    winners = measure(greatest_per_key(revisions, ["doc_id"], ["revised_at", "revision_id"]))
-    in_force = store.read(LABELS, winners).select(
+    winners = measure(winning_revisions(revisions))
+    nearby = key_ranges(winners.frame, "doc_id")
+    in_force = store.read(LABELS, winners, nearby).select(
         "doc_id", F.struct("revised_at", "revision_id", "labels").alias("old")
     )
-    texts = having_keys(docs.select("doc_id", "text"), winners, ["doc_id"])
+    texts = docs.select("doc_id", "text").where(nearby)
+    if not winners.fits_broadcast:
+        # The join below will shuffle, so a flood of copies must be reduced before it.
+        texts = texts.dropDuplicates(["doc_id"])
+    texts = having_keys(texts, winners, ["doc_id"])
     is_newer = F.isnull("old.revision_id") | (
         F.struct("revised_at", "revision_id") > F.struct("old.revised_at", "old.revision_id")
     )
@@ -90,7 +106,7 @@ def revise_model(
         lookup(revisions, Sized(missing, winners.n_bytes), ["doc_id"])
         .where("is_missing")
         .dropDuplicates(["revision_id"])
-        .join(store.read(QUARANTINE), "revision_id", "left_anti")
+        .join(store.read(QUARANTINE, winners, nearby), "revision_id", "left_anti")
     )
     if not applied.isEmpty():
         counts, statistics = _revised_counts(store, applied)
@@ -119,6 +135,10 @@ def refresh_predictions(spark: SparkSession, model_path: str, docs: DataFrame, o
         store.commit({PREDICTIONS: changed})
 
 
+def _revisions(rows: DataFrame, corpus: str) -> DataFrame:
+    return rows.select("*", F.lit(corpus)).toDF(*LABELS.columns)
+
+
 def _revised_counts(store: Store, applied: DataFrame) -> tuple[DataFrame, dict]:
     """The new rows of every word whose counts move, and the new class statistics."""
     saved = store.properties
@@ -137,9 +157,14 @@ def _revised_counts(store: Store, applied: DataFrame) -> tuple[DataFrame, dict]:
         .select("token", F.isnull("before").alias("is_new"), vector(after).alias("counts"))
         .withColumn("deleted", F.array_max("counts") == 0)
     )
-    gained = revised.agg(F.count_if("is_new") - F.count_if("deleted")).first()[0]
+    gained, least = revised.agg(
+        F.count_if("is_new") - F.count_if("deleted"), F.zeroifnull(F.min(F.array_min("counts")))
+    ).first()
+    class_docs = list(map(add, saved["class_docs"], change.documents))
+    if min(least, *class_docs) < 0:
+        raise models.ModelFolderError(f"the revisions take back counts that {store.root} lacks")
     statistics = models.class_statistics(
-        list(map(add, saved["class_docs"], change.documents)),
+        class_docs,
         list(map(add, saved["class_tokens"], change.occurrences)),
         saved["vocabulary"] + gained,
     )

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
@@ -37,7 +40,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _short_lived.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
@@ -46,7 +51,28 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and joins multiply those estimates from
     one iteration to the next until planning stalls. A table starts again from its real size.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, "state"))
+    path = scratch_path(frame.sparkSession, "state")
+    stored = write_table(frame, path)
+    _short_lived.get([]).append(path)
+    return stored
+
+
+@contextmanager
+def short_lived_data(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that the two functions above made inside it.
+
+    That keeps a stream or a long loop from filling the shared folder. Results that must outlive the
+    block are committed to a store or written with :func:`write_table`.
+    """
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 @contextmanager

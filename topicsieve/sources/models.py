@@ -36,15 +36,20 @@ def word_counts_table(store: Store) -> Table:
     return _word_counts_table(store.properties["token_options"])
 
 
-def save_model(model: Model, path: str, also: Mapping[Table, DataFrame] | None = None) -> None:
+def save_model(
+    model: Model, path: str, also: Mapping[Table, DataFrame] | None = None, resume: bool = False
+) -> None:
     """Save a model to a new folder, optionally together with other tables.
 
+    With ``resume``, the folder may also be one in which an earlier save stopped before its end.
+
     Raises:
         FileExistsError: If something is at ``path`` already.
         ValueError: If the counts are fractional, as they are after expectation-maximisation.
     """
     tally, spark = model.tally, model.tally.words.sparkSession
-    require_absent(spark, path)
+    if not resume or Store(spark, path).version > 0:
+        require_absent(spark, path)
     if not all(isinstance(n, int) for n in (*tally.documents, *tally.occurrences)):
         raise ValueError("only a model with whole counts can be saved")
     words = tally.words.select("token", counts_by_class(model.classes).alias("counts"))
@@ -93,8 +98,8 @@ def open_model(spark: SparkSession, path: str, version: int | None = None) -> St
 def load_model(spark: SparkSession, path: str, version: int | None = None) -> Model:
     """Load a saved model: its latest version, unless ``version`` names another.
 
-    The tables must have the expected schemas and add up to the saved statistics, which also
-    exposes a lost part file.
+    The tables must have the expected schemas, and their positive counts must add up to the saved
+    statistics. That also exposes a lost part file or a negative count.
 
     Raises:
         ModelFolderError: If they do not, or if saving never finished.
@@ -104,6 +109,8 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Mo
     for table in (word_counts_table(store), STOP_WORDS):
         _check_schema(store, table)
     tokenizer = stored_tokenizer(store)
+    if min(saved["class_docs"]) < 0:
+        raise ModelFolderError(f"a class at {path} has a negative number of documents")
     counts = stored_counts(store)
     if len(store.folders(word_counts_table(store))) > 1:
         counts = materialize(counts)
@@ -126,7 +133,7 @@ def stored_tokenizer(store: Store) -> Tokenizer:
 def stored_counts(store: Store, tokens: Sized | None = None) -> DataFrame:
     """A saved model's ``token`` and ``counts`` vector, for all tokens or the given ones."""
     labels = list(map(string_sql, store.properties["classes"]))
-    counts = vector(each("coalesce(counts[{label}], 0)", label=labels)).alias("counts")
+    counts = vector(each("greatest(counts[{label}], 0)", label=labels)).alias("counts")
     return store.read(word_counts_table(store), tokens).select("token", counts)
 
 

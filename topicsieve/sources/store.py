@@ -14,6 +14,7 @@ ever overwritten or removed, so every version stays readable. One job at a time
 So that a long-running stream does not leave readers thousands of segments, every eighth commit
 takes in the seven before it, every sixty-fourth also the seven merged ones before those, and so on.
 Both the segments to read and the times a row is rewritten grow only with the logarithm of commits.
+Merged segments are sorted by key, so that a reader can skip the dates and keys it does not need.
 """
 
 import json
@@ -23,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,14 +45,17 @@ class Table:
         key: The columns that identify a row.
         append_only: Whether rows are only ever added. Otherwise a committed row replaces the one
             with the same key, or removes it if the row has a true ``deleted`` column.
-        partition_by: Columns that get a folder per value. Such a table is never merged.
+        day: A date column that gets a folder per value. A key must keep to one date.
+        whole_days: Whether a commit replaces whole dates. The property ``days`` then maps each date
+            in force to the version that wrote it, and segments are never merged.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     append_only: bool = False
-    partition_by: tuple[str, ...] = ()
+    day: str | None = None
+    whole_days: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -86,11 +90,23 @@ class Store:
         """The segment folders that make up a table, oldest first."""
         return [self._folder(table, segment) for segment in self._entry(table)["segments"]]
 
-    def read(self, table: Table, keys: Sized | None = None) -> DataFrame:
-        """The current rows of a table, or only those with the given keys."""
-        rows = self.history(table)
+    def read(
+        self, table: Table, keys: Sized | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The current rows of a table.
+
+        Args:
+            keys: If given, only rows that agree with one of these on their common key columns.
+            within: A condition on the key or the date. It reaches the scan, so other dates are not
+                opened and other key ranges are not decoded.
+        """
+        rows = self.history(table) if within is None else self.history(table).where(within)
+        if table.whole_days:
+            days = self.properties.get("days", {})
+            in_force = ", ".join(f"'{day} {version}'" for day, version in days.items()) or "NULL"
+            rows = rows.where(f"concat({table.day}, ' ', version) IN ({in_force})")
         if keys is not None:
-            rows = having_keys(rows, keys, table.key)
+            rows = having_keys(rows, keys, [key for key in table.key if key in keys.frame.columns])
         if not table.append_only:
             rows = _newest(rows, table) if len(self.folders(table)) > 1 else rows
             rows = rows.where(~F.col("deleted"))
@@ -130,17 +146,19 @@ class Store:
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields])
 
         earlier, n_commits = self._entry(table)["segments"], self._entry(table)["commits"] + 1
-        kept = earlier if table.partition_by else earlier[: len(earlier) - _taken_in(n_commits)]
+        kept = earlier if table.whole_days else earlier[: len(earlier) - _taken_in(n_commits)]
+        folders = [table.day] if table.day else []
         if kept != earlier:
             newer = rows.withColumn("version", F.lit(self.version + 1))
             rows = self.history(table, skip_segments=len(kept)).unionByName(newer)
             if not table.append_only:
                 # A deletion must stay on record while an older segment may still hold the row.
                 rows = _newest(rows, table).where(~F.col("deleted") | bool(kept))
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.select(*fields.names).write.partitionBy(*table.partition_by)
-        writer.parquet(self._folder(table, segment))
+            order = list(dict.fromkeys([*folders, *table.key]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif table.day:
+            rows = rows.hint("rebalance", table.day)
+        rows.select(*fields.names).write.partitionBy(*folders).parquet(self._folder(table, segment))
         return {"commits": n_commits, "segments": [*kept, segment]}
 
     def _entry(self, table: Table) -> dict:

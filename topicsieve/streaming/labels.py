@@ -1,5 +1,6 @@
 """Jobs that follow the stream of editors' label entries."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,21 @@ from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.sources.folders import materialize
 from topicsieve.sources.models import open_or_create
 from topicsieve.sources.store import Store, Table
-from topicsieve.streaming.runner import Inbox, accumulate, start
+from topicsieve.streaming.runner import Inbox, accumulate, on_days_of, start
 
 GRADED_STORIES = Table(
     "stories",
     "story_id BIGINT, arrived_at TIMESTAMP_NTZ, prediction STRING, "
-    "entry STRUCT<labelled_at: TIMESTAMP_NTZ, entry_id: BIGINT, labels: STRING>",
+    "entry STRUCT<labelled_at: TIMESTAMP_NTZ, entry_id: BIGINT, labels: STRING>, received_on DATE",
     key=("story_id",),
+    day="received_on",
 )
 EARLY_ENTRIES = Table(
     "early_entries",
     "story_id BIGINT, received_at TIMESTAMP_NTZ, "
-    "labelled_at TIMESTAMP_NTZ, entry_id BIGINT, labels STRING",
-    key=("story_id",),
-    append_only=True,
+    "labelled_at TIMESTAMP_NTZ, entry_id BIGINT, labels STRING, received_on DATE",
+    key=("story_id", "entry_id"),
+    day="received_on",
 )
 DAILY_GRADES = Table(
     "daily_grades",
@@ -52,7 +54,8 @@ def train_continuously(
     commits a new version, which ``load_model`` reads while the stream goes on.
 
     Args:
-        stories: The stored ``story_id`` and ``text`` of all stories; copies count once.
+        stories: The stored ``story_id`` and ``text`` of all stories; copies count once. Keep the
+            table roughly in order of id, and a batch reads only the stretches that it labels.
     """
     spark = stories.sparkSession
     store = open_or_create(spark, model_path, classes, tokenizer)
@@ -92,24 +95,27 @@ def daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -> None:
-    is_story = F.isnull("entry_id")
-    story_ids = measure(batch.select("story_id").distinct())
-    before = materialize(store.read(GRADED_STORIES, story_ids))
+    """Stories and entries further apart cannot match, so only the dates near the batch are read."""
+    is_story, batch = F.isnull("entry_id"), batch.selectExpr("*", "date(received_at) received_on")
+    story_ids = measure(batch.select("story_id", "received_on").distinct())
+    days = on_days_of(story_ids.frame, "received_on", math.ceil(max_hours_apart / 24))
+    before = materialize(store.read(GRADED_STORIES, story_ids, days))
     fresh = batch.where(is_story).dropDuplicates(["story_id"]).join(before, "story_id", "left_anti")
-    classified = predict_batch(
-        model, fresh.selectExpr("story_id AS doc_id", "received_at AS arrived_at", "text")
-    ).selectExpr(
-        "doc_id AS story_id", "arrived_at", "if(n_tokens > 0, prediction, NULL) AS prediction"
+    docs = fresh.selectExpr("story_id AS doc_id", "received_at AS arrived_at", "text")
+    classified = predict_batch(model, docs).selectExpr(
+        "doc_id AS story_id",
+        "arrived_at",
+        "date(arrived_at) AS received_on",
+        "if(n_tokens > 0, prediction, NULL) AS prediction",
     )
     stories = before.unionByName(classified, allowMissingColumns=True)
 
-    # Entries are looked at again whenever their story is, which cannot change the newest of them.
-    arrived = batch.where(~is_story).select(*EARLY_ENTRIES.columns, F.lit(True).alias("is_new"))
-    entries = lookup(
-        arrived.unionByName(store.read(EARLY_ENTRIES, story_ids), allowMissingColumns=True),
-        size_up(stories.select("story_id", "arrived_at")),
-        ["story_id"],
-    )
+    arrived = batch.where(~is_story).select(*EARLY_ENTRIES.columns, F.lit(False).alias("waited"))
+    waiting = store.read(EARLY_ENTRIES, story_ids, days).withColumn("waited", F.lit(True))
+    arrivals = size_up(stories.select("story_id", "arrived_at"))
+    entries = lookup(arrived.distinct().unionByName(waiting), arrivals, ["story_id"])
+    # A new entry without a story begins to wait, and a waiting one whose story has come stops.
+    early = entries.withColumn("deleted", F.isnotnull("arrived_at")).where("deleted = waited")
     close = F.expr(f"abs(received_at - arrived_at) <= INTERVAL {max_hours_apart:d} HOURS")
     newest = F.max(F.struct("labelled_at", "entry_id", "labels")).alias("newest")
     after = materialize(
@@ -121,7 +127,7 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
     store.commit(
         {
             GRADED_STORIES: after,
-            EARLY_ENTRIES: entries.where("is_new AND arrived_at IS NULL"),
+            EARLY_ENTRIES: early,
             DAILY_GRADES: accumulate(store, DAILY_GRADES, movements),
         }
     )

@@ -4,16 +4,20 @@ The state of these jobs lives in their output tables and not behind a watermark:
 repeated, and a label corrected, any time later, so nothing can be forgotten. Each micro-batch moves
 all of a job's tables in one commit and ignores whatever they already reflect. A batch that Spark
 replays after a stop therefore changes nothing, and every story counts exactly once.
+
+Tables that grow with the feed have a folder per date, and a batch opens only the dates it touches.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.operators.lookup import measure
+from topicsieve.sources.folders import short_lived_data
 from topicsieve.sources.store import Store, Table
 from topicsieve.sources.tables import SCHEMAS
 
@@ -37,23 +41,41 @@ def start(
     """Start the query, or resume it from the progress kept in the store's folder.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it ends once it has
-    worked through the files that are there.
+    worked through the files that are there. A batch's working data goes when the batch ends.
     """
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with short_lived_data(store.spark):
+            apply_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{store.root}/_progress")
         .trigger(**trigger)
         .start()
     )
 
 
+def on_days_of(rows: DataFrame, day: str, margin_days: int = 0) -> Column:
+    """Whether the column ``day`` is within ``margin_days`` of a date that ``rows`` has in it."""
+    days = [found for (found,) in rows.select(day).distinct().collect()]
+    margin = [timedelta(offset) for offset in range(-margin_days, margin_days + 1)]
+    near = sorted({found + offset for found in days for offset in margin})
+    literals = ", ".join(f"DATE '{wanted}'" for wanted in near) or "NULL"
+    return F.expr(f"{day} IN ({literals})")
+
+
 def first_deliveries(batch: DataFrame, store: Store, *records: Table) -> DataFrame:
-    """The batch's distinct stories that none of ``records`` lists yet, keyed by ``doc_id``."""
-    story_ids = measure(batch.select("story_id").distinct())
-    fresh = batch.dropDuplicates(["story_id"])
+    """The batch's distinct stories that none of ``records`` lists yet, keyed by ``doc_id``.
+
+    Copies of a story share their ``received_on`` date, so only the batch's dates are searched.
+    """
+    batch = batch.withColumn("received_on", F.to_date("received_at"))
+    story_ids = measure(batch.select("story_id", "received_on").distinct())
+    days, fresh = on_days_of(story_ids.frame, "received_on"), batch.dropDuplicates(["story_id"])
     for table in records:
-        fresh = fresh.join(store.read(table, story_ids), "story_id", "left_anti")
+        fresh = fresh.join(store.read(table, story_ids, days), "story_id", "left_anti")
     return fresh.withColumnRenamed("story_id", "doc_id")
 
 
@@ -65,5 +87,6 @@ def accumulate(store: Store, table: Table, rows: DataFrame, **merged_by: Column)
     figures = [name for name in table.columns if name not in table.key]
     aggregates = [merged_by.get(name, F.sum(name)).alias(name) for name in figures]
     arrived = measure(rows.groupBy(*table.key).agg(*aggregates))
-    old_and_new = store.read(table, arrived).unionByName(arrived.frame)
+    days = on_days_of(arrived.frame, table.day) if table.day else None
+    old_and_new = store.read(table, arrived, days).unionByName(arrived.frame)
     return old_and_new.groupBy(*table.key).agg(*aggregates)

@@ -11,18 +11,21 @@ from topicsieve.sources.folders import materialize
 from topicsieve.sources.store import Store, Table
 from topicsieve.streaming.runner import Inbox, accumulate, first_deliveries, start
 
+_ONE_ROW_PER_STORY = {"key": ("story_id",), "append_only": True, "day": "received_on"}
 PREDICTIONS = Table(
     "predictions",
-    "story_id BIGINT, source STRING, prediction STRING, log_score DOUBLE",
-    key=("story_id",),
-    append_only=True,
+    "story_id BIGINT, source STRING, prediction STRING, log_score DOUBLE, received_on DATE",
+    **_ONE_ROW_PER_STORY,
+)
+SKIPPED = Table("skipped", "story_id BIGINT, source STRING, received_on DATE", **_ONE_ROW_PER_STORY)
+COUNTED_STORIES = Table(
+    "counted_stories", "story_id BIGINT, received_on DATE", **_ONE_ROW_PER_STORY
 )
-SKIPPED = Table("skipped", "story_id BIGINT, source STRING", key=("story_id",), append_only=True)
-COUNTED_STORIES = Table("counted_stories", "story_id BIGINT", key=("story_id",), append_only=True)
 HOURLY_COUNTS = Table(
     "hourly_counts",
     "story_date DATE, story_hour INT, prediction STRING, n_stories BIGINT, n_tokens BIGINT",
     key=("story_date", "story_hour", "prediction"),
+    day="story_date",
 )
 WORD_COLUMNS = "token STRING, n_stories BIGINT, occurrences BIGINT, first_on DATE, last_on DATE"
 UNKNOWN_WORDS = Table("unknown_words", WORD_COLUMNS, key=("token",))
@@ -37,7 +40,7 @@ def classify_stories(
 
     def apply_batch(batch: DataFrame) -> None:
         fresh = first_deliveries(batch, store, PREDICTIONS, SKIPPED)
-        results = predict_batch(model, fresh.select("doc_id", "source", "text"))
+        results = predict_batch(model, fresh.select("doc_id", "source", "received_on", "text"))
         results = results.withColumnRenamed("doc_id", "story_id")
         has_token = F.col("n_tokens") > 0
         store.commit({PREDICTIONS: results.where(has_token), SKIPPED: results.where(~has_token)})
@@ -55,11 +58,11 @@ def count_classes_by_hour(
 
     def apply_batch(batch: DataFrame) -> None:
         fresh = first_deliveries(batch, store, COUNTED_STORIES)
-        results = predict_batch(model, fresh.select("doc_id", *hour, "text"))
+        results = predict_batch(model, fresh.select("doc_id", "received_on", *hour, "text"))
         counted = results.where(F.col("n_tokens") > 0).withColumn("n_stories", F.lit(1))
         store.commit(
             {
-                COUNTED_STORIES: results.selectExpr("doc_id AS story_id"),
+                COUNTED_STORIES: results.selectExpr("doc_id AS story_id", "received_on"),
                 HOURLY_COUNTS: accumulate(store, HOURLY_COUNTS, counted),
             }
         )
@@ -83,11 +86,8 @@ def watch_new_words(
     extremes = {"first_on": F.min("first_on"), "last_on": F.max("last_on")}
 
     def apply_batch(batch: DataFrame) -> None:
-        fresh = materialize(
-            first_deliveries(batch, store, COUNTED_STORIES).selectExpr(
-                "doc_id", "to_date(received_at) AS received_on", "text"
-            )
-        )
+        fresh = first_deliveries(batch, store, COUNTED_STORIES)
+        fresh = materialize(fresh.select("doc_id", "received_on", "text"))
         words = measure(
             model.tokenizer.bags(fresh)
             .groupBy("token")
@@ -103,7 +103,7 @@ def watch_new_words(
         tallies = materialize(accumulate(store, UNKNOWN_WORDS, unknown, **extremes))
         store.commit(
             {
-                COUNTED_STORIES: fresh.selectExpr("doc_id AS story_id"),
+                COUNTED_STORIES: fresh.selectExpr("doc_id AS story_id", "received_on"),
                 UNKNOWN_WORDS: tallies,
                 WATCH_LIST: tallies.where(F.col("n_stories") >= min_stories),
             }
