@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from topicsieve import load_model
+from tests.made_up import START
+from tests.small_corpus import corpus_of, docs_of, model_of
+from topicsieve import ModelFolderError, load_model, save_model
 from topicsieve.operators import revisions
 from topicsieve.operators.backfill import (
     DAILY_PREDICTIONS,
@@ -14,11 +16,14 @@ from topicsieve.operators.backfill import (
     daily_summary,
     read_days,
 )
+from topicsieve.operators.releases import Releases, load_serving
 from topicsieve.plans import alternatives, maintenance, maintenance_sql, preparation
 from topicsieve.plans.classification_sql import TRAIN_MODEL
 from topicsieve.plans.inputs import Inputs
 from topicsieve.sources.lines import read_stop_words
+from topicsieve.sources.models import word_counts_table
 from topicsieve.sources.store import Store
+from topicsieve.sources.tables import SCHEMAS, local_table
 
 
 @pytest.fixture(scope="module")
@@ -42,16 +47,17 @@ def test_fixes_may_come_in_any_order_and_more_than_once(spark, inputs, odd_dir,
     corrected = load_model(spark, path).word_counts()
     assert_matches_sql(corrected, maintenance_sql.APPLY_LABEL_FIXES, odd_dir)
     unknown = "SELECT DISTINCT * FROM label_fixes ANTI JOIN train_docs USING (doc_id)"
-    assert_rows(store.read(revisions.QUARANTINE), run_sql(unknown, odd_dir).rows)
+    assert_rows(store.read(revisions.QUARANTINE).drop("corpus"), run_sql(unknown, odd_dir).rows)
     winners = """SELECT * FROM label_fixes SEMI JOIN train_docs USING (doc_id)
         QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY fixed_at DESC, fix_id DESC) = 1"""
-    revised = store.read(revisions.LABELS).where("revision_id IS NOT NULL")
+    revised = store.read(revisions.LABELS).where("revision_id IS NOT NULL").drop("corpus")
     assert_rows(revised, run_sql(winners, odd_dir).rows)
 
 
-def test_applying_fixes_resumes_after_a_stop(spark, odd_dir, tmp_path, fail_once):
+@pytest.mark.parametrize("nth_commit", [1, 3])
+def test_applying_fixes_resumes_after_a_stop(spark, odd_dir, tmp_path, fail_once, nth_commit):
     path = str(tmp_path / "model")
-    fail_once(3)
+    fail_once(nth_commit)
     with pytest.raises(OSError, match="made-up"):
         maintenance.apply_label_fixes(spark, odd_dir, path)
     resumed = maintenance.apply_label_fixes(spark, odd_dir, path)
@@ -59,7 +65,58 @@ def test_applying_fixes_resumes_after_a_stop(spark, odd_dir, tmp_path, fail_once
     assert Store(spark, path).version == 3
 
 
-def test_a_second_update_changes_nothing_and_the_first_model_stays(spark, odd_dir, tmp_path):
+def test_a_story_and_a_training_document_with_one_id_stay_apart(spark, tmp_path):
+    path = str(tmp_path / "model")
+    trained, story = ("profit firm", "CCAT"), ("stocks rally", "MCAT")
+    revisions.save_with_labels(model_of(spark, [trained]), corpus_of(spark, [trained]), path)
+    entries = local_table(spark, [(1, 0, START, START, "MCAT")], SCHEMAS["label_feed"])
+    store, stories = Store(spark, path), docs_of(spark, story[:1])
+    revisions.revise_model(store, stories, revisions.revisions_from_entries(entries))
+    expected = model_of(spark, [trained, story]).word_counts().collect()
+    assert_rows(load_model(spark, path).word_counts(), expected)
+
+    fixes = local_table(spark, [(1, 0, START, None)], SCHEMAS["label_fixes"])
+    with pytest.raises(ModelFolderError, match="take back"):
+        revisions.revise_model(store, stories, revisions.revisions_from_fixes(fixes))
+    assert Store(spark, path).version == 2
+
+
+def test_a_model_with_a_negative_count_is_refused(spark, tmp_path):
+    path = str(tmp_path / "model")
+    save_model(model_of(spark, [("profit firm", "CCAT")]), path)
+    # These counts are deliberately corrupted for the test; they still add up.
+    rows = spark.sql("VALUES ('profit', map('CCAT', 3L)), ('firm', map('CCAT', -1L))")
+    store = Store(spark, path)
+    store.commit({word_counts_table(store): rows.toDF("token", "counts")})
+    with pytest.raises(ModelFolderError):
+        load_model(spark, path)
+
+
+@pytest.mark.parametrize("nth_commit", [3, 4], ids=["retraining", "promotion"])
+def test_a_stopped_release_leaves_the_old_model_in_service(
+    spark, odd_dir, tmp_path, fail_once, nth_commit
+):
+    fail_once(nth_commit)
+    with pytest.raises(OSError, match="made-up"):
+        maintenance.retrain_and_promote(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(load_serving(spark, str(tmp_path)).word_counts(), TRAIN_MODEL, odd_dir)
+    maintenance.retrain_and_promote(spark, odd_dir, str(tmp_path))
+    written = files_under(tmp_path)
+    report = maintenance.retrain_and_promote(spark, odd_dir, str(tmp_path))
+    assert files_under(tmp_path) == written
+    assert_matches_sql(report, maintenance_sql.RETRAIN_AND_PROMOTE, odd_dir)
+    releases = Releases(spark, str(tmp_path))
+    for row in report.collect():
+        version = None if row.in_service else row.model_version
+        assert releases.load(version).tally.vocabulary == row.vocabulary
+
+
+def test_a_second_update_changes_nothing_and_the_first_model_stays(
+    spark, odd_dir, tmp_path, fail_once
+):
+    fail_once(1)
+    with pytest.raises(OSError, match="made-up"):
+        maintenance.rescore_after_model_update(spark, odd_dir, str(tmp_path))
     maintenance.rescore_after_model_update(spark, odd_dir, str(tmp_path))
     written = files_under(tmp_path)
     again = maintenance.rescore_after_model_update(spark, odd_dir, str(tmp_path))
@@ -91,8 +148,13 @@ def test_running_a_day_again_replaces_only_that_day(spark, inputs, small_model,
     replacement = read_days(spark, other, DAILY_PREDICTIONS).collect()
     untouched = [row for row in before if row.received_on != day]
     assert_rows(read_days(spark, output, DAILY_PREDICTIONS), untouched + replacement)
+    assert_rows(Store(spark, output).read(DAILY_PREDICTIONS), untouched + replacement)
     assert list(Path(output).glob(f"predictions/*/received_on={day}"))
 
+    emptied = feed.where(f"date(received_at) <> '{day}'")
+    assert backfill(small_model, emptied, output, day, day, redo=True) == [day]
+    assert_rows(read_days(spark, output, DAILY_PREDICTIONS), untouched)
+
 
 def test_the_audit_writes_a_row_for_each_finding(spark, odd_dir, tmp_path):
     counts = preparation.audit_inputs(spark, odd_dir, str(tmp_path / "report"))

@@ -6,8 +6,8 @@ Each writes under ``output``, or under a new folder in the shared working folder
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions.labels import NEWS_CLASSES
-from topicsieve.operators import revisions
-from topicsieve.operators.backfill import archive_days, backfill, daily_summary
+from topicsieve.operators import releases, revisions
+from topicsieve.operators.backfill import backfill, daily_summary
 from topicsieve.operators.model import merge, train
 from topicsieve.operators.scoring import predict
 from topicsieve.plans.inputs import Inputs
@@ -39,6 +39,41 @@ def merge_models(spark: SparkSession, data_dir: str, output: str | None = None)
     return load_model(spark, f"{output}/merged").word_counts()
 
 
+def compare_model_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The words whose evidence for each class moves most when the labelled stories are added."""
+    inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "model")
+    if not is_saved(spark, output):
+        save_model(inputs.model, output, resume=True)
+    _add_labelled_stories(inputs, output)
+    return releases.compare_models(load_model(spark, output, version=1), load_model(spark, output))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain on all corrected and new labels, and serve the new model only if it grades better.
+
+    Running it again on the same ``output`` finishes what a stop left undone, and else does nothing.
+    """
+    inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "releases")
+    fixes = revisions.winning_revisions(revisions.revisions_from_fixes(inputs.table("label_fixes")))
+    entries = revisions.revisions_from_entries(inputs.table("label_feed"))
+    corrected = inputs.table("train_labels").join(fixes, "doc_id", "left_anti")
+    corrected = corrected.unionByName(fixes.select("doc_id", "labels"))
+    story_labels = revisions.winning_revisions(entries).select("doc_id", "labels")
+    docs = inputs.docs("train_docs")
+    corpora = {
+        1: inputs.corpus(),
+        2: docs.join(corrected, "doc_id").union(inputs.stories().join(story_labels, "doc_id")),
+    }
+    folder = releases.Releases(spark, output)
+    for version, corpus in corpora.items():
+        if version > folder.latest_version:
+            test = (inputs.test_docs, inputs.gold_labels)
+            folder.release(corpus, NEWS_CLASSES, inputs.tokenizer, *test)
+    return folder.report()
+
+
 def merge_saved(spark: SparkSession, model_paths: list[str], output: str) -> None:
     """Merge saved models into a new saved model, without reading their text again."""
     require_absent(spark, output)
@@ -72,27 +107,31 @@ def rescore_after_model_update(
     inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "rescoring")
     model_path, predictions_path = f"{output}/model", f"{output}/predictions"
     if not is_saved(spark, model_path):
-        save_model(inputs.model, model_path)
+        save_model(inputs.model, model_path, resume=True)
     if Store(spark, predictions_path).version == 0:
         revisions.refresh_predictions(spark, model_path, inputs.test_docs, predictions_path)
-    stories = inputs.table("story_feed").withColumnRenamed("story_id", "doc_id")
-    entries = revisions.revisions_from_entries(inputs.table("label_feed"))
-    revisions.revise_model(open_model(spark, model_path), stories, entries)
+    _add_labelled_stories(inputs, model_path)
     revisions.refresh_predictions(spark, model_path, inputs.test_docs, predictions_path)
     return Store(spark, predictions_path).read(revisions.PREDICTIONS)
 
 
 def backfill_story_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, days_per_run: int = 21
 ) -> DataFrame:
     """Classify the story archive into a table with a partition per day, and summarize each day.
 
-    A first run stops after the newer half of the days, which readers want soonest. A second starts
-    over on the whole archive and skips the days that are finished, as any later one would.
+    The work is done in runs of ``days_per_run`` dates. Each starts from what is stored and looks at
+    the archive afresh, just as a restart after a stop does.
     """
     inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "backfill")
-    feed = inputs.table("story_feed")
-    if days := archive_days(feed):
-        backfill(inputs.model, feed, output, first_day=days[len(days) // 2])
-        backfill(inputs.model, feed, output)
+    n_written = days_per_run
+    while n_written == days_per_run:
+        feed = inputs.table("story_feed")
+        n_written = len(backfill(inputs.model, feed, output, max_days=days_per_run))
     return daily_summary(spark, output, NEWS_CLASSES)
+
+
+def _add_labelled_stories(inputs: Inputs, model_path: str) -> None:
+    stories = inputs.table("story_feed").withColumnRenamed("story_id", "doc_id")
+    entries = revisions.revisions_from_entries(inputs.table("label_feed"))
+    revisions.revise_model(open_model(inputs.spark, model_path), stories, entries)
