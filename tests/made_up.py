@@ -124,6 +124,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (doc_id, row[1], rng.choice(["de", "EN", "en,fr", " es", None]))
             for doc_id, row in train.items()
         ],
+        "submitted_labels": [
+            (3 * doc_id, rng.choice([line and line[:4], line, *ODD_LINES[:3]]))
+            for doc_id, (_, _, line) in list(test.items())[5:]
+        ],
     }
 
 

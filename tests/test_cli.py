@@ -87,3 +87,13 @@ def test_a_job_writes_its_result_and_its_report(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(result), AUDIT_INPUTS, odd_dir)
     assert report.exists()
     assert run("run", job="train_model", data=odd_dir, store=report) == 1
+
+
+def test_grade_find_slips_and_compare(spark, files, gold_file, model, tmp_path, capsys):
+    assert run("grade", labels=files["train_labels"], gold_labels=gold_file) == 0
+    assert "accuracy_pct" in capsys.readouterr().out
+    slips, moves = str(tmp_path / "slips"), str(tmp_path / "moves")
+    run("find-slips", model=model, test_docs=files["test_docs"], labels=gold_file, output=slips)
+    assert spark.read.parquet(slips).collect() == [(0, 6, 4, 0, 4)]
+    main(["compare", "--model", model, "--versions", "1", "1", "--output", moves])
+    assert spark.read.parquet(moves).isEmpty()

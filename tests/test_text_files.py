@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_rows
 from tests.small_corpus import PREDICTED, parts, write
 from topicsieve import EmptyModelError, classify_files
-from topicsieve.plans.text_files import align_files
+from topicsieve.plans.text_files import align_files, find_slips, grade_file
 from topicsieve.sources import lines
 
 
@@ -98,3 +98,26 @@ def test_nothing_is_written_when_no_training_token_survives(spark, tmp_path, fil
     with pytest.raises(EmptyModelError):
         classify_files(spark, **files, output=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_list_of_files_folders_and_globs_is_numbered_in_path_order(spark, tmp_path):
+    for name in ("a", "b/inner", "c1", "c2", "c3"):
+        write(tmp_path / name, [name])
+    listed = f"{tmp_path}/c{{1,3}},{tmp_path}/a,{tmp_path}/b,{tmp_path}/a"
+    assert_rows(lines.read_lines(spark, listed), enumerate(["a", "b/inner", "c1", "c3"]))
+
+
+def test_a_label_file_is_graded_exactly_as_written(spark, tmp_path):
+    given = write(tmp_path / "given", ["CCAT", "ccat", "", "CCAT,GCAT", "GCAT", "MCAT"])
+    gold = write(tmp_path / "gold", ["C1,CCAT", "CCAT", "", "CCAT,GCAT", "CCAT, GCAT"])
+    assert_rows(grade_file(spark, given, gold), [(6, 5, 1, 5, 20.0)])
+    assert_rows(grade_file(spark, write(tmp_path / "none", []), gold), [(0, 5, 0, 0, None)])
+
+
+def test_slips_are_found_across_blocks(small_model, tmp_path):
+    texts = ["profit", "vote", "stocks rally", "vote", "profit", "42", "vote", "42", "42", "42"]
+    docs = write(tmp_path / "docs", texts)
+    given = ["CCAT", "gcat,C1", "", "MCAT", "GCAT", "CCAT", "", "", "GCAT"]
+    labels = write(tmp_path / "labels", given)
+    expected = [(0, 3, 2, 0, 2), (3, 2, 0, 1, 2), (6, 1, 0, -2, 1), (9, 0, 0, 0, 0)]
+    assert_rows(find_slips(small_model, docs, labels, block_lines=3, max_shift=2), expected)

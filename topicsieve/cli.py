@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from topicsieve.functions.labels import NEWS_CLASSES
 from topicsieve.operators.backfill import backfill
+from topicsieve.operators.releases import compare_models, load_serving
 from topicsieve.operators.scoring import predict
 from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.plans import maintenance, text_files
@@ -48,7 +49,11 @@ OPTIONS = {
     "classes": {"nargs": "+", "default": NEWS_CLASSES, "help": "the labels to learn"},
     "line-aligned": {"action": "store_true", "help": "answer every line, and write in parallel"},
     "output": {"help": "the folder to write"},
-    "model": {"help": "the folder of a saved model"},
+    "labels": {"help": "a label or predicted class for each document, one per line"},
+    "block-lines": {"type": int, "default": 50, "help": "document lines to judge together"},
+    "max-shift": {"type": int, "default": 20, "help": "the greatest slip to look for, in lines"},
+    "model": {"help": "the folder of a saved model, or to classify with, of releases"},
+    "versions": {"nargs": 2, "type": int, "help": "the old and the new version"},
     "models": {"nargs": "+", "help": "the folders of saved models"},
     "stories": {"help": "Parquet files with the columns of story_feed"},
     "entries": {"help": "Parquet files with the columns of label_feed"},
@@ -94,7 +99,7 @@ def score(args: argparse.Namespace) -> None:
     spark = start_session()
     require_absent(spark, args.output)
     docs = lines.read_documents(spark, args.test_docs)
-    predict(load_model(spark, args.model), docs).write.parquet(args.output)
+    predict(load_serving(spark, args.model), docs).write.parquet(args.output)
 
 
 def merge(args: argparse.Namespace) -> None:
@@ -102,11 +107,32 @@ def merge(args: argparse.Namespace) -> None:
     maintenance.merge_saved(start_session(), args.models, args.output)
 
 
+def compare(args: argparse.Namespace) -> None:
+    """Write the words whose evidence moved most between two versions of a saved model."""
+    spark = start_session()
+    require_absent(spark, args.output)
+    old, new = (load_model(spark, args.model, version) for version in args.versions)
+    compare_models(old, new).write.parquet(args.output)
+
+
+def grade(args: argparse.Namespace) -> None:
+    """Grade an existing file of predicted classes against gold labels, without training."""
+    text_files.grade_file(start_session(), args.labels, args.gold_labels).show()
+
+
+def find_slips(args: argparse.Namespace) -> None:
+    """Write, per block of lines, by how many lines a label file has slipped against its texts."""
+    spark = start_session()
+    require_absent(spark, args.output)
+    options = (args.test_docs, args.labels, args.block_lines, args.max_shift)
+    text_files.find_slips(load_serving(spark, args.model), *options).write.parquet(args.output)
+
+
 def backfill_days(args: argparse.Namespace) -> None:
     """Classify an archive of stories into a table with one partition per day."""
     spark = start_session()
     feed = spark.read.schema(SCHEMAS["story_feed"]).parquet(args.stories)
-    model = load_model(spark, args.model)
+    model = load_serving(spark, args.model)
     days = backfill(model, feed, args.output, args.first_day, args.last_day, args.redo)
     print(f"wrote {len(days)} days")
 
@@ -114,7 +140,7 @@ def backfill_days(args: argparse.Namespace) -> None:
 def stream_stories(args: argparse.Namespace) -> None:
     """Apply a saved model to story files as they arrive."""
     spark, job = start_session(), STORY_STREAMS[args.keep]
-    model = load_model(spark, args.model)
+    model = load_serving(spark, args.model)
     job(spark, model, Inbox(args.stories), args.output, every=args.every).awaitTermination()
 
 
@@ -132,7 +158,7 @@ def stream_training(args: argparse.Namespace) -> None:
 def stream_accuracy(args: argparse.Namespace) -> None:
     """Grade arriving stories against arriving label entries, day by day."""
     spark = start_session()
-    model, inboxes = load_model(spark, args.model), (Inbox(args.stories), Inbox(args.entries))
+    model, inboxes = load_serving(spark, args.model), (Inbox(args.stories), Inbox(args.entries))
     query = labels.monitor_accuracy(spark, model, *inboxes, args.output, every=args.every)
     query.awaitTermination()
     labels.daily_accuracy(spark, args.output).orderBy("received_on", ascending=False).show()
@@ -171,6 +197,9 @@ COMMANDS = {
     train: (["train-docs", "train-labels", "output"], ["stop-words", "classes"]),
     score: (["model", "test-docs", "output"], []),
     merge: (["models", "output"], []),
+    compare: (["model", "versions", "output"], []),
+    grade: (["labels", "gold-labels"], []),
+    find_slips: (["model", "test-docs", "labels", "output"], ["block-lines", "max-shift"]),
     backfill_days: (["model", "stories", "output"], ["first-day", "last-day", "redo"]),
     stream_stories: (["model", "stories", "keep", "output"], ["every"]),
     stream_training: (["model", "stories", "entries"], ["stop-words", "classes", "every"]),

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import NEWS_CLASSES
-from topicsieve.operators.grading import accuracy, grade
+from topicsieve.functions.labels import NEWS_CLASSES, named_classes
+from topicsieve.operators.grading import accuracy, grade, in_gold
 from topicsieve.operators.model import Model, train
 from topicsieve.operators.scoring import predict
 from topicsieve.operators.tokenizer import Tokenizer
@@ -54,7 +55,7 @@ def classify_files(
 ) -> FileRun:
     """Train, classify the test lines, and then write the classes, grade them, or both.
 
-    Every input is a path to a file, folder or glob with one record per line.
+    Every input is a comma-separated list of files, folders or globs with one record per line.
 
     Args:
         gold_labels: Label lines for the test documents, to measure accuracy against.
@@ -89,3 +90,78 @@ def align_files(spark: SparkSession, docs: str, labels: str, output: str) -> Dat
     """Write documents and their label lines as one table: ``line_no``, ``text`` and ``labels``."""
     corpus = lines.read_corpus(spark, docs, labels)
     return write_table(corpus.withColumnRenamed("doc_id", "line_no"), output)
+
+
+def grade_file(spark: SparkSession, predictions: str, gold_labels: str) -> DataFrame:
+    """Grade a file of predicted classes against a file of gold label lines, line by line.
+
+    A prediction is right if it is not empty and equals an entry of its gold line as written.
+    Surplus lines of either input are counted, but not graded.
+
+    Returns:
+        One row: ``n_predictions``, ``n_gold``, ``n_correct``, ``n_total`` and ``accuracy_pct``.
+    """
+    given = lines.read_lines(spark, predictions).toDF("line_no", "prediction")
+    gold = lines.read_lines(spark, gold_labels).toDF("line_no", "gold")
+    return (
+        given.join(gold, "line_no", "full")
+        .agg(
+            F.count("prediction").alias("n_predictions"),
+            F.count("gold").alias("n_gold"),
+            F.count_if((F.col("prediction") != "") & in_gold("prediction")).alias("n_correct"),
+        )
+        .withColumn("n_total", F.least("n_predictions", "n_gold"))
+        .withColumn("accuracy_pct", F.expr("try_divide(100 * n_correct, n_total)"))
+    )
+
+
+def find_slips(
+    model: Model, docs: str, labels: str, block_lines: int = 50, max_shift: int = 20
+) -> DataFrame:
+    """Find where, and by how many lines, a label file has slipped against its document file.
+
+    In each block of document lines, the model's predictions are held against the label lines at
+    every shift up to ``max_shift`` either way. A block and the labels in its reach meet in one row,
+    so the shifts cost no shuffle. Ties go to the smallest shift, and then to the negative one.
+
+    Returns:
+        Per block: ``first_line``, its lines with a token (``n_predicted``), how many agree with
+        their own label line (``n_agree``), the ``best_shift`` and how many do there (``n_best``).
+    """
+    if block_lines < 1 or max_shift < 0:
+        raise ValueError("a block needs a line, and the greatest shift cannot be negative")
+    spark = model.tally.words.sparkSession
+    predicted = F.when(F.col("n_tokens") > 0, F.struct("doc_id", "prediction"))
+    blocks = (
+        predict(model, lines.read_documents(spark, docs), keep_empty=True)
+        .groupBy(F.expr(f"doc_id DIV {block_lines} AS block_no"))
+        .agg(F.collect_list(predicted).alias("predicted"))
+    )
+    reached = F.sequence(
+        F.expr(f"greatest(doc_id - {max_shift}, 0) DIV {block_lines}"),
+        F.expr(f"(doc_id + {max_shift}) DIV {block_lines}"),
+    )
+    line = F.struct("doc_id", named_classes("labels", model.classes).alias("classes"))
+    in_reach = (
+        lines.read_labels(spark, labels)
+        .withColumn("block_no", F.explode(reached))
+        .groupBy("block_no")
+        .agg(F.sort_array(F.collect_list(line)).alias("near"))
+    )
+    partner = "get(near, int(own.doc_id + shift - near[0].doc_id))"
+    agreeing = f"size(filter(predicted, own -> array_contains({partner}.classes, own.prediction)))"
+    trials = F.expr(
+        f"transform(sequence({-max_shift}, {max_shift}), shift -> "
+        f"named_struct('n', bigint({agreeing}), 'nearness', -abs(shift), 'back', -shift))"
+    )
+    return (
+        blocks.join(in_reach, "block_no", "left")
+        .withColumn("trials", trials)
+        .selectExpr(
+            f"block_no * {block_lines} AS first_line",
+            "bigint(size(predicted)) AS n_predicted",
+            f"trials[{max_shift}].n AS n_agree",
+            "-array_max(trials).back AS best_shift",
+            "array_max(trials).n AS n_best",
+        )
+    )

@@ -1,5 +1,6 @@
 """Headerless text with one record per line, where the line number is the only identity."""
 
+import re
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -15,10 +16,10 @@ SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``text`` for a file, folder or glob.
+    """``line_no`` and ``text`` for a file, folder or glob, or a comma-separated list of them.
 
     Lines end at LF, CRLF or CR. They are numbered from 0 without gaps, blank ones included, across
-    the files in path order.
+    the files in path order. A byte order mark at the start of a file is not part of its first line.
     """
     return _numbered_lines(spark, path)[0]
 
@@ -36,7 +37,7 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """One stop word per line: ``word``."""
-    return spark.read.text(path).toDF("word")
+    return spark.read.text(_paths(path)).toDF("word")
 
 
 def read_corpus(spark: SparkSession, docs_path: str, labels_path: str) -> DataFrame:
@@ -62,6 +63,11 @@ def write_one_file(rows: DataFrame, position: str, text: str, path: str) -> None
     blocks.repartition(1).sortWithinPartitions("block_no").select("block").write.text(path)
 
 
+def _paths(listed: str) -> list[str]:
+    """The distinct entries of a comma-separated list. Commas in braces belong to a glob."""
+    return list(dict.fromkeys(re.findall(r"(?:\{[^}]*\}|[^,])+", listed)))
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """Number the lines without shuffling or copying them; also give the size of the input.
 
@@ -71,7 +77,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """
     _pin_split_count(spark)
     split = ["_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(_paths(path), recursiveFileLookup=True).select(
         "value",
         *split,
         F.xxhash64(*split).alias("split_id"),

@@ -26,6 +26,7 @@ SCHEMAS = {
         "entry_id BIGINT, story_id BIGINT, labelled_at TIMESTAMP_NTZ, "
         "received_at TIMESTAMP_NTZ, labels STRING"
     ),
+    "submitted_labels": "line_id BIGINT, label STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING",
 }
 
