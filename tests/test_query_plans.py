@@ -4,13 +4,18 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import topicsieve
+from tests.comparing import assert_rows
 from topicsieve import predict
 from topicsieve.functions.labels import NEWS_CLASSES, class_credit
-from topicsieve.operators.lookup import BUDGET_SETTING
+from topicsieve.operators.lookup import BUDGET_SETTING, hot_rows, key_ranges, size_up
 from topicsieve.operators.model import training_documents
+from topicsieve.operators.scoring import count_weights, score
+from topicsieve.operators.sketches import vocabulary_estimates
 from topicsieve.operators.tally import add_up
+from topicsieve.plans.catalog import JOBS
 from topicsieve.sources import folders
 from topicsieve.sources.tables import read_table, spread
 
@@ -50,7 +55,48 @@ def test_scoring_shuffles_one_row_per_document_and_stays_in_the_jvm(small_model,
 def test_a_model_beyond_the_budget_is_joined_by_shuffle(configure, small_model, docs, plan_of):
     configure(BUDGET_SETTING, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert count_nodes(plan_of(predict(small_model, docs)), "SortMergeJoin") == 1
+    plan = plan_of(predict(small_model, docs))
+    assert count_nodes(plan, "SortMergeJoin") == 1
+    assert count_nodes(plan, "Scan parquet") == plan.count("regexp_replace") == 1
+
+
+@pytest.mark.parametrize("budget", [0, 600, 1200])
+def test_scoring_beyond_the_budget_needs_no_sample_and_gives_the_same_scores(
+    configure, monkeypatch, small_model, docs, budget
+):
+    expected = score(small_model, docs).select("doc_id", "n_tokens", "n_known", F.explode("scores"))
+    configure(BUDGET_SETTING, budget)
+    monkeypatch.setattr(type(docs), "sample", None)
+    hot = hot_rows(docs, count_weights(small_model), ["token"], small_model.tokenizer.occurrences)
+    assert (budget > 0) <= size_up(hot.drop("is_hot")).n_bytes <= budget
+    found = score(small_model, docs).select("doc_id", "n_tokens", "n_known", F.explode("scores"))
+    assert_rows(found, expected.collect())
+
+
+def test_the_key_ranges_of_a_batch_reach_the_scan(spark, configure, docs, plan_of):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    wanted = spark.sql("VALUES -9223372036854775808L, 5L, 7L, 9223372036854775807L t(doc_id)")
+    plan = plan_of(docs.where(key_ranges(wanted, "doc_id")))
+    assert "And(GreaterThanOrEqual(doc_id,5),LessThanOrEqual(doc_id,7))" in plan
+    assert wanted.where(key_ranges(wanted, "doc_id")).count() == 4
+
+
+@pytest.mark.parametrize(
+    "job", ["cross_validate", "leave_source_out_accuracy", "predict_topic_path"]
+)
+def test_the_training_text_is_read_once(spark, odd_dir, monkeypatch, plan_of, job):
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(
+        frame_class, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame)
+    )
+    plans.append(plan_of(JOBS[job](spark, odd_dir)))
+    assert sum(plan.count("train_docs.parquet") for plan in plans) == 1
+
+
+def test_vocabulary_estimates_use_only_fixed_width_aggregates(small_model, docs, plan_of):
+    plan = plan_of(vocabulary_estimates(docs, small_model.tokenizer))
+    assert "ObjectHashAggregate" not in plan and "Sort" not in plan
 
 
 def test_bags_need_no_shuffle_and_sort_each_document_once(small_model, docs, plan_of):

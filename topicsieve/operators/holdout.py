@@ -18,14 +18,23 @@ from topicsieve.functions.labels import (
     training_entries,
 )
 from topicsieve.functions.scores import naive_bayes_scores
-from topicsieve.functions.vectors import Term, each, slots, sum_slots, total, vector
+from topicsieve.functions.vectors import (
+    Term,
+    array_sql,
+    blocks,
+    each,
+    slots,
+    sum_slots,
+    total,
+    vector,
+)
 from topicsieve.operators.families import ModelFamily, class_totals
 from topicsieve.operators.grading import with_accuracy
 from topicsieve.operators.lookup import lookup, measure, size_up
 from topicsieve.operators.model import class_set, count_words, training_documents
-from topicsieve.operators.scoring import choose_class
+from topicsieve.operators.scoring import choose_class, log_counts, sum_weights
 from topicsieve.operators.tally import Tally, add_up
-from topicsieve.operators.tokenizer import Tokenizer
+from topicsieve.operators.tokenizer import Tokenizer, occurrences
 from topicsieve.sources.folders import materialize
 from topicsieve.sources.tables import local_table
 
@@ -33,31 +42,59 @@ from topicsieve.sources.tables import local_table
 def cross_validate(
     corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer, n_folds: int = 5
 ) -> DataFrame:
-    """Accuracy on each fold, the remainder of ``doc_id``, of a model of the other folds."""
-    fold = F.pmod("doc_id", F.lit(n_folds)).cast("int").alias("fold")
-    folded = corpus.select("doc_id", "text", "labels", fold)
-    results, whole = _held_out_accuracy(folded, "fold", class_set(classes), tokenizer)
-    folds = local_table(corpus.sparkSession, [(fold,) for fold in range(n_folds)], "fold INT")
-    unused = {"vocabulary": whole.vocabulary, "n_correct": 0, "n_total": 0}
-    return with_accuracy(folds.join(results, "fold", "left").fillna(unused))
+    """Accuracy on each fold, the remainder of ``doc_id``, of a model of the other folds.
+
+    A word has one row, with a block of class counts per fold, so the table to look tokens up in is
+    no longer than the vocabulary.
+    """
+    classes = class_set(classes)
+    width, folds = len(classes), range(n_folds)
+    fold = F.pmod("doc_id", F.lit(n_folds)).cast("int")
+    examples = _tokenized_examples(corpus, classes, tokenizer).withColumn("fold", fold)
+    rows = occurrences(training_documents(examples, classes), document_row=True)
+    credit = [f"if(fold = {own}, {amount}, 0)" for own in folds for amount in class_credit(width)]
+    tally = Tally.of(rows, credit)
+
+    def of_other_folds(values: Sequence[Term]) -> list[list[str]]:
+        whole = list(map(total, zip(*blocks(values, width))))
+        return [each("{all} - {own}", all=whole, own=own) for own in blocks(values, width)]
+
+    def of_own_fold(per_fold: Sequence[Sequence[Term]]) -> Column:
+        return vector(map(array_sql, per_fold))[F.col("fold")]
+
+    others = of_other_folds(tally.counts)
+    vocabularies = tally.words.selectExpr(*(f"count_if({total(n)} > 0)" for n in others)).first()
+    table = tally.weights(log_counts([count for block in others for count in block]))
+    model = {
+        "evidence": F.slice("evidence", F.col("fold") * width + 1, width),
+        "class_docs": of_own_fold(of_other_folds(tally.documents)),
+        "class_tokens": of_own_fold(of_other_folds(tally.occurrences)),
+        "vocabulary": vector(vocabularies)[F.col("fold")],
+    }
+    scored = sum_weights(examples, occurrences, table).withColumns(model)
+    chosen = choose_class(scored.withColumn("scores", naive_bayes_scores()), classes)
+    schema = "fold INT, vocabulary BIGINT"
+    sizes = local_table(corpus.sparkSession, list(enumerate(vocabularies)), schema)
+    return _with_grades(sizes, chosen, "fold")
 
 
 def leave_group_out(
     corpus: DataFrame, group: str, classes: Sequence[str], tokenizer: Tokenizer
 ) -> DataFrame:
     """Accuracy on each value of the non-null column ``group`` of a model of all other values."""
-    grouped = corpus.select("doc_id", "text", "labels", group)
-    return with_accuracy(_held_out_accuracy(grouped, group, class_set(classes), tokenizer)[0])
+    classes = class_set(classes)
+    examples = _tokenized_examples(corpus, classes, tokenizer, group)
+    family = _models_without_each(examples, group, classes, tokenizer)
+    return _with_grades(family.totals.frame[group, "vocabulary"], family.predict(examples), group)
 
 
 def leave_one_out(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """Predict each training document from all the others, and say whether its labels agree."""
     classes = class_set(classes)
     width = len(classes)
-    whole = count_words(corpus, classes, tokenizer)
-    examples = corpus.where(names_a_class("labels", classes)).select(
-        "doc_id", "text", "labels", class_mentions("labels", classes).alias("mentions")
-    )
+    examples = _tokenized_examples(corpus, classes, tokenizer)
+    whole = count_words(examples, classes, tokenizer)
+    examples = examples.withColumn("mentions", class_mentions("labels", classes))
     members = membership(width)
     others = each("{n} - tf * {member}", n=whole.counts, member=members)
     own_tokens = each("n_tokens * {member}", member=members)
@@ -78,10 +115,18 @@ def leave_one_out(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenize
     return choose_class(scored, classes).withColumn("agrees", _agrees()).drop("labels")
 
 
-def _held_out_accuracy(
+def _tokenized_examples(
+    corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenizer, *columns: str
+) -> DataFrame:
+    """Pair and tokenize the documents that have a class once, for both training and scoring."""
+    examples = corpus.where(names_a_class("labels", classes))
+    return materialize(tokenizer.tokenize(examples.select("doc_id", "text", "labels", *columns)))
+
+
+def _models_without_each(
     corpus: DataFrame, group: str, classes: tuple[str, ...], tokenizer: Tokenizer
-) -> tuple[DataFrame, Tally]:
-    """Per group, ``vocabulary``, ``n_correct`` and ``n_total``; also the whole corpus's counts.
+) -> ModelFamily:
+    """For each group, the model of all others.
 
     A group's model needs rows only for words that the group uses and others use too.
     """
@@ -106,15 +151,16 @@ def _held_out_accuracy(
         )
     )
     shared = size_up(compared.where(used_elsewhere).selectExpr(group, "token", "others AS counts"))
+    return ModelFamily(classes, tokenizer, group, shared, totals)
+
+
+def _with_grades(groups: DataFrame, predictions: DataFrame, group: str) -> DataFrame:
     grades = (
-        ModelFamily(classes, tokenizer, group, shared, totals)
-        .predict(corpus.where(names_a_class("labels", classes)))
-        .withColumn("agrees", _agrees())
+        predictions.withColumn("agrees", _agrees())
         .groupBy(group)
         .agg(F.count_if("agrees").alias("n_correct"), F.count("agrees").alias("n_total"))
     )
-    results = totals.frame.select(group, "vocabulary").join(grades, group, "left")
-    return results.fillna(0, ["n_correct", "n_total"]), whole
+    return with_accuracy(groups.join(grades, group, "left").fillna(0, ["n_correct", "n_total"]))
 
 
 def _without(everything: Sequence[Term], part: Sequence[Term]) -> Column:

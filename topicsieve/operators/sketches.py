@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import named_classes, names_a_class
+from topicsieve.functions.vectors import vector
 from topicsieve.operators.model import Model, class_set
 from topicsieve.operators.scoring import margins
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
@@ -20,29 +21,37 @@ MERGE_LANES = 256
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 REGISTER_BITS = 14
 
+# A KLL sketch of this size is off by less than 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4000
+
 
 def vocabulary_estimates(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Exact document and token counts and estimated distinct tokens, per ``source`` and in all."""
-    lanes = (
-        occurrences(tokenizer.tokenize(docs).withColumn("lane", _lane()), document_row=True)
-        .groupBy("source", "lane")
-        .agg(
-            F.count_if(F.isnull("token")).alias("n_docs"),
-            F.count("token").alias("n_tokens"),
-            F.hll_sketch_agg("token", REGISTER_BITS).alias("sketch"),
-        )
+    """Exact document and token counts and estimated distinct tokens, per ``source`` and in all.
+
+    Each HyperLogLog register is a row of its own. That makes the aggregate one of fixed width,
+    which stays in generated code and a hash table however many sources there are.
+    """
+    hashed = F.when(F.isnotnull("token"), F.xxhash64("token")).alias("hashed")
+    rank = F.expr("bit_count(hashed ^ (hashed - 1))")
+    registers = (
+        tokenizer.occurrences(docs, document_row=True)
+        .select("source", hashed)
+        .groupBy("source", F.shiftrightunsigned("hashed", 64 - REGISTER_BITS).alias("register"))
+        .agg(F.count("*").alias("n"), F.max(rank).alias("rank"))
         .withColumn("grouped_by", F.explode(F.lit(["source", "all"])))
     )
     # An empty corpus still gets its overall row.
     overall = docs.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grouped_by"))
     source = F.when(F.col("grouped_by") == "all", "*").otherwise(F.col("source")).alias("source")
     return (
-        lanes.unionByName(overall, allowMissingColumns=True)
-        .groupBy("grouped_by", source)
+        registers.unionByName(overall, allowMissingColumns=True)
+        .groupBy("grouped_by", source, "register")
+        .agg(F.sum("n").alias("n"), F.max("rank").alias("rank"))
+        .groupBy("grouped_by", "source")
         .agg(
-            F.sum("n_docs").alias("n_docs"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vocabulary_estimate"),
+            F.expr("sum(n) FILTER (WHERE register IS NULL) AS n_docs"),
+            F.expr("sum(n) FILTER (WHERE register IS NOT NULL) AS n_tokens"),
+            _distinct_estimate().alias("vocabulary_estimate"),
         )
         .fillna(0)
     )
@@ -82,16 +91,37 @@ def margin_quantiles(
     model: Model, docs: DataFrame, percentages: Sequence[int] = (1, 5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Per predicted class, approximate percentiles of the margin over the runner-up."""
-    quantiles = F.percentile_approx("margin", [pct / 100 for pct in percentages], accuracy=2000)
+    ranks = vector(pct / 100 for pct in percentages)
     return (
         margins(model, docs.select("doc_id", "text"))
+        .groupBy("prediction", _lane())
+        .agg(
+            F.count("*").alias("n_stories"),
+            F.kll_sketch_agg_double("margin", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("prediction")
-        .agg(F.count("*").alias("n_stories"), quantiles.alias("margin"))
+        .agg(
+            F.sum("n_stories").alias("n_stories"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .withColumn("margin", F.kll_sketch_get_quantile_double("sketch", ranks))
         .withColumn("pct", F.lit(list(percentages)))
         .select("prediction", "n_stories", F.inline(F.arrays_zip("pct", "margin")))
         .select("prediction", "pct", "n_stories", "margin")
     )
 
 
+def _distinct_estimate() -> Column:
+    """The HyperLogLog estimate (Flajolet et al., 2007) from the rows of the filled registers.
+
+    While a twentieth of the registers are empty, counting those is the more exact.
+    """
+    size = float(2**REGISTER_BITS)
+    n_empty = size - F.count("rank")
+    harmonic = 0.7213 * size**2 / (n_empty + F.sum(F.pow(0.5, "rank")))
+    estimate = F.when(n_empty >= size / 20, size * F.log(size / n_empty)).otherwise(harmonic)
+    return F.round(estimate).cast("bigint")
+
+
 def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")

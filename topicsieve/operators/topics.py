@@ -5,6 +5,9 @@ be mostly zeros. So the codes are cut into blocks, and a word has a vector only
 which it occurs. The codes themselves stay in a table.
 """
 
+from dataclasses import dataclass, replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +15,12 @@ from topicsieve.functions.labels import class_credit, gold_entries, training_ent
 from topicsieve.functions.scores import rounded
 from topicsieve.functions.vectors import each, slots, sum_slots, vector
 from topicsieve.operators.families import class_totals
-from topicsieve.operators.grading import grade_counts, with_accuracy
-from topicsieve.operators.lookup import Sized, lookup, measure, row_bytes
+from topicsieve.operators.grading import with_accuracy
+from topicsieve.operators.lookup import Sized, lookup, measure, size_up
 from topicsieve.operators.scoring import log_counts
 from topicsieve.operators.tally import add_up, of_words
 from topicsieve.operators.tokenizer import Tokenizer, bags, occurrences
-from topicsieve.sources.folders import materialize
+from topicsieve.sources.folders import cached_by_document, materialize, materialize_as_table
 
 BLOCK_WIDTH = 16
 
@@ -25,77 +28,108 @@ BLOCK_WIDTH = 16
 # it learns the length of each document, even of one that shares no word with it.
 WHOLE_DOCUMENT = ""
 
+TOP_CHOICE = "top"
 
-def score_codes(
-    corpus: DataFrame, docs: DataFrame, choices: DataFrame, tokenizer: Tokenizer
-) -> DataFrame:
-    """Train one multinomial model per set of rival codes, and score every document with each.
 
-    ``choices`` gives each ``code`` the non-null name of its set, ``choice``. A document trains the
-    sets of the codes that it names. A code's counts do not depend on its rivals, only its prior and
-    its vocabulary do, so all sets share one training pass and one scoring pass.
+@dataclass(frozen=True, eq=False)
+class CodeModels:
+    """One multinomial model for each set of rival codes. A set is named by its ``choice``.
 
-    Returns:
-        ``doc_id``, ``choice``, ``code`` and ``log_score`` for every document with a token and every
-        trained code whose set has a vocabulary, whether or not the two share a word.
+    Attributes:
+        weights: ``choice``, ``token``, ``block`` and the word's ``weights`` in that block.
+        constants: Each trained ``code`` of a set that has a vocabulary, with its prior and cost.
     """
-    codes = measure(_numbered(choices))
-    counts = materialize(_count_by_block(corpus, codes, tokenizer))
-    size = F.zeroifnull(F.sum(row_bytes(counts)))
-    n_bytes, n_blocks = counts.agg(size, F.count_if(F.isnull("token"))).first()
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.fillna({"token": WHOLE_DOCUMENT})
-
-    def token_rows(rows: DataFrame) -> DataFrame:
-        return keyed(bags(tokenizer.tokenize(rows), document_row=True).where("tf > 0"))
-
-    weights = vector(log_counts(of_words(slots("counts", BLOCK_WIDTH)))).alias("weights")
-    table = Sized(keyed(counts.select("token", "block", weights)), n_bytes, rows_per_key=n_blocks)
-    summed = (
-        lookup(docs.select("doc_id", "text"), table, ["token"], token_rows)
-        .groupBy("doc_id", "block")
-        .agg(
-            F.max("tf").alias("n_tokens"),
-            sum_slots(each("tf * {weight}", weight=slots("weights", BLOCK_WIDTH))).alias("sums"),
+
+    weights: Sized
+    constants: Sized
+
+    @classmethod
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, choices: DataFrame, tokenizer: Tokenizer
+    ) -> "CodeModels":
+        """Train the sets of ``choices``, which gives each ``code`` its non-null ``choice``.
+
+        A document trains the sets of the codes that it names. A code's counts do not depend on its
+        rivals, only its prior and its vocabulary do, so all sets share one pass.
+        """
+        codes = measure(_numbered(choices))
+        counts = materialize(count_by_block(docs, labels, codes, tokenizer))
+        weights = vector(log_counts(of_words(slots("counts", BLOCK_WIDTH)))).alias("weights")
+        rows = counts.select("choice", "token", "block", weights).fillna({"token": WHOLE_DOCUMENT})
+        per_choice = counts.where("token IS NULL").groupBy("choice").count()
+        n_blocks = per_choice.agg(F.max("count")).first()[0] or 1
+        table = replace(size_up(rows), rows_per_key=n_blocks)
+        return cls(table, measure(_code_constants(counts, codes)))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``code`` and ``log_score`` for each trained code of a document's ``choice``.
+
+        ``docs`` are tokenized; one without a token has no rows.
+        """
+
+        def token_rows(rows: DataFrame) -> DataFrame:
+            return bags(rows, document_row=True).where("tf > 0").fillna({"token": WHOLE_DOCUMENT})
+
+        sums = sum_slots(each("tf * {weight}", weight=slots("weights", BLOCK_WIDTH)))
+        summed = (
+            lookup(docs, self.weights, ["choice", "token"], token_rows)
+            .groupBy("doc_id", "block")
+            .agg(F.max("tf").alias("n_tokens"), sums.alias("sums"))
+            .select("doc_id", "n_tokens", "block", F.posexplode("sums").alias("slot", "evidence"))
+        )
+        return (
+            lookup(summed, self.constants, ["block", "slot"])
+            .where(F.isnotnull("code"))
+            .selectExpr("doc_id", "code", "log_prior + evidence - n_tokens * cost AS log_score")
         )
-        .select("doc_id", "n_tokens", "block", F.posexplode("sums").alias("slot", "evidence"))
-    )
-    return (
-        lookup(summed, measure(_code_constants(counts, codes)), ["block", "slot"])
-        .where(F.isnotnull("code"))
-        .withColumn("log_score", F.expr("log_prior + evidence - n_tokens * cost"))
-        .select("doc_id", "choice", "code", "log_score")
-    )
 
 
 def suggest_codes(
-    corpus: DataFrame, docs: DataFrame, codes: DataFrame, tokenizer: Tokenizer, k: int = 3
+    train_docs: DataFrame,
+    train_labels: DataFrame,
+    docs: DataFrame,
+    codes: DataFrame,
+    tokenizer: Tokenizer,
+    k: int = 3,
 ) -> DataFrame:
     """Train on every ``code`` as one class set and rank the ``k`` best for each document."""
-    scores = score_codes(corpus, docs, codes.select("code", F.lit("").alias("choice")), tokenizer)
+    choice = F.lit(TOP_CHOICE).alias("choice")
+    models = CodeModels.train(train_docs, train_labels, codes.select("code", choice), tokenizer)
+    scores = models.score(tokenizer.tokenize(docs.select("doc_id", "text", choice)))
     best_first = Window.partitionBy("doc_id").orderBy(rounded("log_score").desc(), F.desc("code"))
     place = F.row_number().over(best_first).alias("place")
     return scores.select("doc_id", place, "code", "log_score").where(F.col("place") <= k)
 
 
 def predict_path(
-    corpus: DataFrame, docs: DataFrame, topic_codes: DataFrame, tokenizer: Tokenizer
+    train_docs: DataFrame,
+    train_labels: DataFrame,
+    docs: DataFrame,
+    topic_codes: DataFrame,
+    tokenizer: Tokenizer,
 ) -> DataFrame:
     """Walk each document down the tree, choosing among siblings with a model of just those.
 
-    Every sibling set's winner is found at once, and the walk then follows the winners within the
-    document's row, so the depth of the tree costs no further passes over the text.
+    The documents are tokenized and shuffled once. At each level a document is scored only against
+    the children of the code that it chose, so the work does not grow with the breadth of the tree.
+    A code has one parent, so no walk can visit a code twice.
     """
-    choice = F.expr("coalesce(concat('under ', parent_code), 'top') AS choice")
-    contender = F.struct(rounded("log_score").alias("rounded_score"), "code", "log_score", "choice")
-    return (
-        score_codes(corpus, docs, topic_codes.select("code", choice), tokenizer)
-        .groupBy("doc_id")
-        .agg(F.collect_list(contender).alias("contenders"))
-        .select("doc_id", F.posexplode(_walk("contenders")).alias("position", "chosen"))
-        .selectExpr("doc_id", "position + 1 AS depth", "chosen.code", "chosen.log_score")
-    )
+
+    def under(parent: str) -> Column:
+        return F.coalesce(F.concat(F.lit("under "), parent), F.lit(TOP_CHOICE)).alias("choice")
+
+    choices = topic_codes.select("code", under("parent_code"))
+    models = CodeModels.train(train_docs, train_labels, choices, tokenizer)
+    best = F.max(F.struct(rounded("log_score"), "code", "log_score")).alias("best")
+    levels = []
+    with cached_by_document(tokenizer.tokenize(docs.select("doc_id", "text"))) as held:
+        walking = held.withColumn("choice", F.lit(TOP_CHOICE))
+        while not levels or not levels[-1].isEmpty():
+            chosen = models.score(walking).groupBy("doc_id").agg(best)
+            columns = ["doc_id", f"{len(levels) + 1} AS depth", "best.code", "best.log_score"]
+            levels.append(materialize_as_table(chosen.selectExpr(*columns)))
+            walking = held.join(levels[-1].select("doc_id", under("code")), "doc_id")
+    return reduce(DataFrame.union, levels)
 
 
 def ancestors(topic_codes: DataFrame) -> Sized:
@@ -126,16 +160,28 @@ def ancestors(topic_codes: DataFrame) -> Sized:
 def path_accuracy(paths: DataFrame, gold_labels: DataFrame, topic_codes: DataFrame) -> DataFrame:
     """Per depth, how often the chosen code is a gold code or an ancestor of one.
 
-    Gold lines that name only the finest code thus count for the levels above it too.
+    Gold lines that name only the finest code thus count for the levels above it too. A walk always
+    goes on to the bottom, but editors may stop earlier. A step below the deepest gold code can be
+    neither right nor wrong, so it counts as ``n_too_shallow`` and is left out of the accuracy.
     """
     entries = gold_labels.select("doc_id", F.explode(gold_entries("labels")).alias("code"))
     due = (
         lookup(entries, ancestors(topic_codes), ["code"])
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("lineage")).alias("due"))
+        .agg(
+            F.flatten(F.collect_list("lineage")).alias("due"),
+            F.zeroifnull(F.max(F.array_size("lineage"))).alias("gold_depth"),
+        )
+    )
+    return with_accuracy(
+        paths.join(due, "doc_id")
+        .groupBy("depth")
+        .agg(
+            F.expr("count_if(depth > gold_depth) AS n_too_shallow"),
+            F.expr("count_if(array_contains(due, code)) AS n_correct"),
+            F.expr("count_if(depth <= gold_depth) AS n_total"),
+        )
     )
-    graded = paths.join(due, "doc_id").withColumn("correct", F.expr("array_contains(due, code)"))
-    return with_accuracy(graded.groupBy("depth").agg(*grade_counts()))
 
 
 def rollup_counts(corpus: DataFrame, topic_codes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -164,31 +210,32 @@ def rollup_counts(corpus: DataFrame, topic_codes: DataFrame, tokenizer: Tokenize
     return topic_codes.select("code").join(totals, "code", "left").fillna(0)
 
 
-def _numbered(choices: DataFrame) -> DataFrame:
-    """Give each code a ``block`` and a ``slot``. Only codes with the same initial share a block."""
-    initial = F.ascii("code").cast("long")
-    place = F.row_number().over(Window.partitionBy(initial).orderBy("code")) - 1
-    return choices.withColumns({"initial": initial, "place": place}).selectExpr(
-        "code",
-        "choice",
-        f"shiftleft(initial, 32) + place DIV {BLOCK_WIDTH} AS block",
-        f"place % {BLOCK_WIDTH} AS slot",
-    )
-
-
-def _count_by_block(corpus: DataFrame, codes: Sized, tokenizer: Tokenizer) -> DataFrame:
-    entries = corpus.select("doc_id", F.explode(training_entries("labels")).alias("code"))
+def count_by_block(
+    docs: DataFrame, labels: DataFrame, codes: Sized, tokenizer: Tokenizer
+) -> DataFrame:
+    """Each word's ``counts`` per block. Label lines become blocks before they meet their texts."""
+    entries = labels.select("doc_id", F.explode(training_entries("labels")).alias("code"))
     mentions = vector(each("count_if(slot = {slot})", slot=range(BLOCK_WIDTH))).alias("mentions")
-    named = lookup(entries, codes, ["code"]).where(F.isnotnull("block"))
-    examples = corpus.select("doc_id", "text").join(
-        named.groupBy("doc_id", "block")
+    named = (
+        lookup(entries, codes, ["code"])
+        .where(F.isnotnull("block"))
+        .groupBy("doc_id", "choice", "block")
         .agg(mentions)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("block", "mentions")).alias("blocks")),
-        "doc_id",
+        .agg(F.collect_list(F.struct("choice", "block", "mentions")).alias("blocks"))
     )
-    per_block = tokenizer.tokenize(examples).select("tokens", F.inline_outer("blocks"))
-    return add_up(occurrences(per_block, document_row=True), class_credit(BLOCK_WIDTH), ["block"])
+    examples = tokenizer.tokenize(docs.select("doc_id", "text").join(named, "doc_id"))
+    rows = occurrences(examples.select("tokens", F.inline_outer("blocks")), document_row=True)
+    return add_up(rows, class_credit(BLOCK_WIDTH), ["choice", "block"])
+
+
+def _numbered(choices: DataFrame) -> DataFrame:
+    """Give each code a ``slot`` in a ``block`` of its rivals, which is named by its first code."""
+    place = F.row_number().over(Window.partitionBy("choice").orderBy("code")) - 1
+    in_block = Window.partitionBy("choice", F.floor(F.col("place") / BLOCK_WIDTH))
+    block, slot = F.min("code").over(in_block), F.col("place") % BLOCK_WIDTH
+    numbered = choices.withColumn("place", place)
+    return numbered.select("code", "choice", block.alias("block"), slot.alias("slot"))
 
 
 def _code_constants(counts: DataFrame, codes: Sized) -> DataFrame:
@@ -215,14 +262,3 @@ def _code_constants(counts: DataFrame, codes: Sized) -> DataFrame:
             F.expr("ln(class_tokens[slot] + vocabulary) AS cost"),
         )
     )
-
-
-def _walk(contenders: str) -> Column:
-    """The winners from the top down. A code has one parent, so no walk can visit a code twice."""
-    next_choice = "coalesce(concat('under ', try_element_at(path, -1).code), 'top')"
-    winner = f"array_max(filter({contenders}, rival -> rival.choice = {next_choice}))"
-    has_ended = "size(path) > 0 AND try_element_at(path, -1) IS NULL"
-    return F.expr(
-        f"""array_compact(aggregate({contenders}, slice({contenders}, 1, 0),
-            (path, unused) -> if({has_ended}, path, array_append(path, {winner}))))"""
-    )

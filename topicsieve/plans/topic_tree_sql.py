@@ -70,8 +70,14 @@ TOPIC_PATH_ACCURACY = statement(
         SELECT DISTINCT doc_id, code FROM lineage JOIN (
             SELECT doc_id, unnest(string_split(labels, ',')) AS start FROM test_labels
         ) USING (start))""",
+    """depths AS (
+        SELECT doc_id, max(depth) AS gold_depth FROM due
+        JOIN (SELECT start AS code, count(*) AS depth FROM lineage GROUP BY ALL) USING (code)
+        GROUP BY ALL)""",
     """graded AS (
-        SELECT depth, due.code IS NOT NULL AS correct
-        FROM paths JOIN test_labels USING (doc_id) LEFT JOIN due USING (doc_id, code))""",
-    f"SELECT depth, {ACCURACY} FROM graded GROUP BY ALL",
+        SELECT depth, CASE WHEN depth <= gold_depth THEN due.code IS NOT NULL END AS correct
+        FROM paths JOIN test_labels USING (doc_id) LEFT JOIN depths USING (doc_id)
+        LEFT JOIN due USING (doc_id, code))""",
+    f"""SELECT depth, count(*) - count(correct) AS n_too_shallow, {ACCURACY}
+    FROM graded GROUP BY ALL""",
 )
