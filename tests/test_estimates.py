@@ -182,6 +182,17 @@ def test_learned_word_weights_beat_the_best_shared_weight(data, found):
     assert log_loss(priors + learned, target) <= 0.9 * shared
 
 
+@of_job("predict_with_learned_weights")
+@pytest.mark.parametrize("folder", ["news_dir", "one_class_dir", "training_only_dir"])
+def test_learned_weights_lower_the_held_out_loss(data, found):
+    plain = data.sql(classification_sql.PREDICT_DOCUMENTS)
+    expected = dict(zip(plain.doc_id, plain.prediction))
+    assert dict(zip(found.doc_id, found.plain_prediction)) == expected
+    if found.loss.count() >= 400:
+        assert found.correct.mean() >= found.plain_correct.mean() - 0.07
+        assert found.loss.mean() < found.plain_loss.mean()
+
+
 @of_job("logistic_regression_baseline")
 def test_logistic_regression_keeps_up_with_naive_bayes(data, found):
     expected = data.sql(classification_sql.PREDICT_DOCUMENTS)
@@ -219,5 +230,6 @@ def test_subtopics_are_described_by_words_that_recur_in_their_class(data, found)
     )
     described = {(t.prediction, w) for t in found.itertuples() for w in t.typical_words.split()}
     assert described <= set(zip(recurring.prediction, recurring.token))
-    assert found.empty == recurring.empty
-    assert (found.groupby("prediction").class_share.sum() <= 1 + 1e-9).all()
+    predicted = data.sql(shared_sql.STORY_SCORES, "SELECT prediction FROM predictions").prediction
+    assert found.groupby("prediction").n_stories.sum().to_dict() == Counter(predicted)
+    assert np.allclose(found.groupby("prediction").class_share.sum().astype(float), 1)

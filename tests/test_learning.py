@@ -2,13 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_rows
-from tests.small_corpus import corpus_of, docs_of
+from tests.small_corpus import TRAINING, corpus_of, docs_of
+from topicsieve import NEWS_CLASSES, Tokenizer
+from topicsieve.operators import clustering
 from topicsieve.operators.calibration import fit_temperature
 from topicsieve.operators.clustering import discover_subtopics
+from topicsieve.operators.convergence import ConvergenceWarning, minimize
+from topicsieve.operators.logistic import train_logistic
 from topicsieve.operators.topics import ancestors
+from topicsieve.operators.word_weights import learn_word_weights
 from topicsieve.sources.tables import local_table
 
 
@@ -26,6 +32,47 @@ def test_planted_themes_are_found(spark, small_model):
     assert {row.prediction for row in themes} == {"GCAT"}
 
 
+def test_a_theme_without_shared_words_is_still_listed(spark, small_model):
+    themes = discover_subtopics(small_model, docs_of(spark, ["vote", "stocks rally"]))
+    assert_rows(themes, [("GCAT", 1, 1, 1.0, 0, ""), ("MCAT", 1, 1, 1.0, 1, "")])
+
+
+def test_groups_beyond_one_broadcast_are_clustered_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_CENTROID_CELLS", 2 * 4 * 1000)
+    rng = random.Random(0)
+    rows = [(n, n % 3, [f"{n % 2}-{w}" for w in rng.sample(range(9), 5)]) for n in range(300)]
+    docs = local_table(spark, rows, "doc_id BIGINT, group_no INT, tokens ARRAY<STRING>")
+    found = clustering.cluster(docs, n_clusters=4, n_groups=3, n_features=1000).collect()
+    clusters = {(row.group_no, row.cluster_no, row.doc_id % 2) for row in found}
+    assert len(found) == 300 and len(clusters) == len({own[:2] for own in clusters})
+
+
+@pytest.mark.parametrize("fit", [train_logistic, learn_word_weights, clustering.cluster])
+def test_a_fit_says_when_it_stops_at_its_safety_limit(spark, fit):
+    arguments = corpus_of(spark, TRAINING), NEWS_CLASSES, Tokenizer()
+    if fit is clustering.cluster:
+        arguments = Tokenizer().tokenize(arguments[0]), 2
+    with pytest.warns(ConvergenceWarning):
+        fit(*arguments, max_iterations=1)
+
+
+def test_minimizing_ends_near_the_optimum():
+    scales = np.geomspace(1, 100, 50)
+
+    def objective(at: np.ndarray) -> tuple[float, np.ndarray]:
+        return 1 + scales @ (at - 3) ** 2, 2 * scales * (at - 3)
+
+    assert objective(minimize("a made-up fit", objective, np.zeros(50), 200))[0] < 1.005
+
+
+def test_the_regression_converges_to_the_shares_of_its_examples(spark):
+    rows = [("left", "CCAT")] * 300 + [("left", "CCAT,ECAT")] * 150 + [("right", "ECAT")] * 400
+    model = train_logistic(corpus_of(spark, rows), NEWS_CLASSES, Tokenizer())
+    left, right = sorted(model.predict(docs_of(spark, ["LEFT left", "right"])).collect())
+    assert left[1:] == ("CCAT", pytest.approx(0.75, abs=0.01))
+    assert right[1:] == ("ECAT", pytest.approx(1, abs=0.01))
+
+
 @pytest.mark.parametrize("gold, temperature", [("MCAT", 0.1), ("ECAT", 1000.0)])
 def test_temperature_stops_at_the_ends_of_its_range(spark, small_model, gold, temperature):
     corpus = corpus_of(spark, [("stocks rally " * 5000, gold)])

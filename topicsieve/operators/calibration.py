@@ -10,6 +10,7 @@ from topicsieve.functions.scores import best_class, probabilities, ranked_classe
 from topicsieve.functions.vectors import array_sql, dot, each, slots, total, vector
 from topicsieve.operators.grading import gold_flags, grade_counts, in_gold, with_gold
 from topicsieve.operators.line_search import LogLossLine
+from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import greatest_per_key, running_totals
 from topicsieve.operators.scoring import score
@@ -53,17 +54,25 @@ def best_thresholds(log_odds: DataFrame, gold_labels: DataFrame) -> DataFrame:
     """Per ``label``, the highest cut-off on ``log_odds`` that gives the best F1.
 
     A document is given the class if it reaches the cut-off. Every value that occurs is tried.
+    ``f1`` is measured on the labels that chose the cut-off, and so is optimistic. For
+    ``held_out_f1``, the documents with even ids get the cut-off of the odd ones, and vice versa.
     """
     rows = with_gold(log_odds, gold_labels).withColumn("positive", in_gold("label"))
-    candidates = _ranked_levels(rows, F.col("log_odds")).selectExpr(
-        "label",
-        "level AS threshold",
-        "running_hits + running_misses AS n_assigned",
-        "running_hits / n_assigned AS precision_rate",
-        "running_hits / greatest(total_hits, 1) AS recall_rate",
-        "2 * running_hits / (n_assigned + total_hits) AS f1",
+    rows = materialize(rows.selectExpr("label", "log_odds", "positive", "pmod(doc_id, 2) AS half"))
+    by_half = _best_cut_offs(rows.withColumn("label", F.expr("concat(1 - half, label)")))
+    for_other_half = measure(by_half.selectExpr("label AS part", "threshold"))
+    held_out = (
+        lookup(rows.withColumn("part", F.expr("concat(half, label)")), for_other_half, ["part"])
+        .withColumn("given", F.expr("log_odds >= threshold"))
+        .groupBy("label")
+        .agg(
+            F.expr(
+                "2 * count_if(given AND positive) "
+                "/ greatest(count_if(given) + count_if(positive), 1) AS held_out_f1"
+            )
+        )
     )
-    return greatest_per_key(candidates, ["label"], ["f1", "threshold"]).select(candidates.columns)
+    return _best_cut_offs(rows).join(held_out, "label")
 
 
 def shortlist_classes(
@@ -169,6 +178,18 @@ def fit_temperature(
     return local_table(docs.sparkSession, [row], schema)
 
 
+def _best_cut_offs(rows: DataFrame) -> DataFrame:
+    candidates = _ranked_levels(rows, F.col("log_odds")).selectExpr(
+        "label",
+        "level AS threshold",
+        "running_hits + running_misses AS n_assigned",
+        "running_hits / n_assigned AS precision_rate",
+        "running_hits / greatest(total_hits, 1) AS recall_rate",
+        "2 * running_hits / (n_assigned + total_hits) AS f1",
+    )
+    return greatest_per_key(candidates, ["label"], ["f1", "threshold"]).select(candidates.columns)
+
+
 def _ranked_levels(rows: DataFrame, level: Column) -> DataFrame:
     """Per ``label`` and level, highest first, the running ``hits`` and ``misses`` of ``positive``.
 

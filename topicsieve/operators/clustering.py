@@ -1,73 +1,77 @@
 """Grouping documents by their words alone, with spherical k-means (Dhillon and Modha, 2001)."""
 
+from functools import reduce
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import class_array, slot_of
-from topicsieve.operators.centroids import assign, cluster_sums
+from topicsieve.operators.convergence import converge
 from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import top_per_group
 from topicsieve.operators.scoring import predict
+from topicsieve.operators.sparse import Space, assign, cluster_sums, summed
 from topicsieve.operators.tokenizer import occurrences
-from topicsieve.sources.folders import materialize
+from topicsieve.sources.folders import materialize, materialize_as_table
 
-FEATURES_PER_GROUP = 2**16
-MAX_CENTROID_CELLS = 2**24
+HASH_WIDTH = 2**20
+MAX_CENTROID_CELLS = 2**25
 MIN_DOCS_PER_FEATURE = 2
 
 
-def cluster(docs: DataFrame, n_clusters: int, n_groups: int = 1, iterations: int = 6) -> DataFrame:
+def cluster(
+    docs: DataFrame,
+    n_clusters: int,
+    n_groups: int = 1,
+    n_features: int = HASH_WIDTH,
+    max_iterations: int = 100,
+) -> DataFrame:
     """``doc_id``, ``group_no`` and ``cluster_no`` for each tokenized document with a token.
 
-    A document is the idf-weighted set of its hashed words, so the centroids have a fixed size. The
-    documents of each ``group_no``, from 0 to below ``n_groups``, get clusters of their own.
+    A document is the idf-weighted set of its words, hashed into ``n_features`` buckets, which
+    bounds the centroids. The documents of each ``group_no``, from 0 to below ``n_groups``, get
+    clusters of their own; as many groups as fit one broadcast are clustered at a time.
 
-    Iterations alternate between two halves of the corpus. That halves their cost, and no document
-    is compared with a centroid that it has just pulled towards itself, which is what traps plain
-    k-means on sparse text. An iteration shuffles only each task's partial sums. Halves and starting
-    clusters follow from a document's words, so equal documents always end up together.
+    Every step assigns every document: one half of the corpus to the centroids of the other, then
+    the other way round. So no document is compared with a centroid that it has pulled towards
+    itself, which is what traps plain k-means on sparse text. The final centroids are those of both
+    halves. A step shuffles only each task's partial sums. Halves and starting clusters follow from
+    a document's words, so equal documents always end up together.
     """
-    n_features = n_groups * FEATURES_PER_GROUP
-    if n_clusters * n_features > MAX_CENTROID_CELLS:
-        raise ValueError(f"{n_groups} groups of {n_clusters} clusters are too many to broadcast")
-    context = docs.sparkSession.sparkContext
-    vectors = materialize(_hashed_vectors(docs, n_clusters)).where(F.size("features") > 0)
-    idf = context.broadcast(_inverse_document_frequencies(vectors, n_groups))
-
-    def assigned_by(centroids: np.ndarray):
-        shared = context.broadcast(centroids)
-        return lambda batches: (assign(batch, idf.value, shared.value) for batch in batches)
-
-    def summed_after(step):
-        return lambda batches: cluster_sums(step(batches), idf.value, n_clusters)
-
-    centroids = np.zeros((n_clusters, n_features), np.float32)
-    for iteration in range(iterations):
-        step = assigned_by(centroids) if iteration else iter
-        half = vectors.where(F.col("half") == iteration % 2).select("features", "cluster_no")
-        partial_sums = half.mapInArrow(summed_after(step), "cell BIGINT, weight DOUBLE")
-        sums = _dense(partial_sums.groupBy("cell").sum("weight"), centroids.size)
-        centroids = _moved_centroids(centroids, sums)
-    final = vectors.select("doc_id", "group_no", "features", "cluster_no")
-    return final.mapInArrow(assigned_by(centroids), final.schema.toNullable()).drop("features")
+    per_turn = MAX_CENTROID_CELLS // (n_clusters * n_features)
+    if per_turn == 0:
+        raise ValueError(f"{n_clusters} centroids of {n_features} features cannot be broadcast")
+    vectors = materialize_as_table(_hashed_vectors(docs, n_clusters, n_features))
+    turns = []
+    for first in range(0, n_groups, per_turn):
+        groups = range(first, min(first + per_turn, n_groups))
+        own = vectors.where(f"group_no BETWEEN {first} AND {groups[-1]} AND size(features) > 0")
+        turns.append(_cluster_groups(own, groups, n_clusters, n_features, max_iterations))
+    return reduce(DataFrame.union, turns)
 
 
 def discover_subtopics(
-    model: Model, stories: DataFrame, themes_per_class: int = 8, n_words: int = 10
+    model: Model,
+    stories: DataFrame,
+    themes_per_class: int = 8,
+    n_words: int = 10,
+    n_features: int = HASH_WIDTH,
 ) -> DataFrame:
     """Recurring themes among the stories predicted for each class, as proposals for topic codes.
 
     Returns:
         One row per theme: ``prediction``, ``theme_no`` (1 is the class's largest), ``n_stories``,
         its ``class_share``, an ``example_story_id`` and its ``typical_words``. Those are the words
-        that several of its stories hold and that most set it apart from the rest of its class.
+        that several of its stories hold and that most set it apart from the rest of its class;
+        there are none if its stories share no word.
     """
     docs = materialize(model.tokenizer.tokenize(stories.select("doc_id", "text")))
     group_no = slot_of("prediction", model.classes).alias("group_no")
     grouped = docs.join(predict(model, docs).select("doc_id", group_no), "doc_id")
-    members = materialize(cluster(grouped, themes_per_class, len(model.classes), iterations=10))
+    members = materialize(cluster(grouped, themes_per_class, len(model.classes), n_features))
 
     theme, in_class = ["group_no", "cluster_no"], Window.partitionBy("group_no")
     themes = measure(
@@ -88,10 +92,14 @@ def discover_subtopics(
     order = [F.desc("distinctiveness"), F.desc("holding"), F.asc("token")]
     in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     by_size = in_class.orderBy(F.desc("n_stories"), "cluster_no")
-    return (
+    words = (
         top_per_group(scored, theme, order, n_words, "token")
-        .groupBy(*themes.frame.columns)
+        .groupBy(*theme)
         .agg(F.array_join(in_order, " ").alias("typical_words"))
+    )
+    return (
+        themes.frame.join(words, theme, "left")
+        .fillna({"typical_words": ""})
         .select(
             F.get(class_array(model.classes), "group_no").alias("prediction"),
             F.row_number().over(by_size).alias("theme_no"),
@@ -103,15 +111,14 @@ def discover_subtopics(
     )
 
 
-def _hashed_vectors(docs: DataFrame, n_clusters: int) -> DataFrame:
+def _hashed_vectors(docs: DataFrame, n_clusters: int, n_features: int) -> DataFrame:
     """Each group has its own range of feature numbers, so groups never meet in a centroid."""
     if "group_no" not in docs.columns:
         docs = docs.withColumn("group_no", F.lit(0))
-    size = FEATURES_PER_GROUP
-    numbers = F.expr(f"transform(tokens, t -> int(pmod(xxhash64(t), {size}) + group_no * {size}))")
-    features = F.sort_array(F.array_distinct(numbers)).alias("features")
+    number = f"pmod(xxhash64(token), {n_features}) + group_no * {n_features}L"
+    features = F.expr(f"sort_array(array_distinct(transform(tokens, token -> {number})))")
     draw = F.xxhash64("features")
-    return docs.select("doc_id", "group_no", features).withColumns(
+    return docs.select("doc_id", "group_no", features.alias("features")).withColumns(
         {
             "half": F.pmod(draw, F.lit(2)),
             "cluster_no": F.pmod(F.shiftright(draw, 1), F.lit(n_clusters)).cast("int"),
@@ -119,36 +126,65 @@ def _hashed_vectors(docs: DataFrame, n_clusters: int) -> DataFrame:
     )
 
 
-def _inverse_document_frequencies(vectors: DataFrame, n_groups: int) -> np.ndarray:
-    """The group sizes are counted in the same pass, in extra cells after the features."""
-    n_features = n_groups * FEATURES_PER_GROUP
-    cells = F.explode(F.array_append("features", F.col("group_no") + n_features)).alias("cell")
-    counts = _dense(vectors.select(cells).groupBy("cell").count(), n_features + n_groups)
-    holding, group_docs = counts[:n_features], np.repeat(counts[n_features:], FEATURES_PER_GROUP)
-    return np.where(holding >= MIN_DOCS_PER_FEATURE, np.log((group_docs + 1) / (holding + 1)), 0.0)
+def _cluster_groups(
+    vectors: DataFrame, groups: range, n_clusters: int, n_features: int, max_iterations: int
+) -> DataFrame:
+    """The arrays that the tasks refer to are broadcast by Spark along with their functions."""
+    space = used, _ = _feature_space(vectors, n_features)
+    group_starts = np.searchsorted(used, np.array(groups[1:]) * n_features)
+
+    def assigned_by(centroids: np.ndarray):
+        return lambda batches: (assign(batch, space, centroids) for batch in batches)
+
+    def sum_half(half: int, assigned) -> np.ndarray:
+        rows = vectors.where(F.col("half") == half).select("features", "cluster_no")
+        size = n_clusters * len(used)
+        sums = summed(rows, lambda part: cluster_sums(assigned(part), space, n_clusters), size)
+        return sums.reshape(n_clusters, len(used))
+
+    def moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        parts = (np.split(matrix, group_starts, axis=1) for matrix in (centroids, sums))
+        return np.hstack(list(map(_moved_centroids, *parts)))
+
+    both, similarity = sum_half(1, iter), 0.0
+    centroids = moved(np.zeros_like(both), both)
+
+    def step() -> float:
+        nonlocal both, centroids, similarity
+        before, similarity, both = similarity, 0.0, 0.0
+        for half in (0, 1):
+            sums = sum_half(half, assigned_by(centroids))
+            similarity, both = similarity + np.vdot(centroids, sums), both + sums
+            centroids = moved(centroids, sums)
+        return 1 - before / similarity if similarity > 0 else 0.0
+
+    converge("k-means", step, max_iterations)
+    final = vectors.select("doc_id", "group_no", "features", "cluster_no")
+    return final.mapInArrow(assigned_by(moved(centroids, both)), final.schema).drop("features")
+
+
+def _feature_space(vectors: DataFrame, n_features: int) -> Space:
+    """The features that several documents of a group hold, but not all."""
+    group_docs = dict(vectors.groupBy("group_no").count().collect())
+    holders = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    shared = holders.where(F.col("count") >= MIN_DOCS_PER_FEATURE).toArrow().sort_by("feature")
+    features, holding = (column.to_numpy() for column in shared.columns)
+    n_docs = pd.Series(features // n_features).map(group_docs).to_numpy(float)
+    idf = np.log((n_docs + 1) / (holding + 1))
+    return features[idf > 0], idf[idf > 0]
 
 
 def _moved_centroids(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """The sums as unit vectors. A cluster that won no document keeps its centroid.
+    """One group's sums as unit vectors. A cluster that won no document keeps its centroid.
 
     The direction that the whole group shares is taken out first. Otherwise the largest cluster,
     which resembles the group most, would draw in nearly every document.
     """
-    sums = sums.reshape(len(centroids), -1, FEATURES_PER_GROUP)
     shared = _unit_length(sums.sum(axis=0))
     moved = _unit_length(sums - shared * (sums * shared).sum(axis=-1, keepdims=True))
-    kept = np.where(moved.any(axis=-1, keepdims=True), moved, centroids.reshape(sums.shape))
-    return kept.reshape(centroids.shape).astype(np.float32)
+    return np.where(moved.any(axis=-1, keepdims=True), moved, centroids).astype(np.float32)
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
     return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-6)
-
-
-def _dense(cells: DataFrame, size: int) -> np.ndarray:
-    """Rows of a distinct position below ``size`` and its value, as an array."""
-    positions, values = cells.toArrow().columns
-    array = np.zeros(size)
-    array[positions.to_numpy()] = values.to_numpy()
-    return array

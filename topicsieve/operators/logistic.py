@@ -1,48 +1,63 @@
-"""Multinomial logistic regression on the same words, as a yardstick for Naive Bayes."""
+"""Multinomial logistic regression on the same words, as a yardstick for Naive Bayes.
 
+Tasks sum the gradient and L-BFGS takes the steps. Spark's own estimator always rescales each
+feature by its deviation, which on rare words makes it need several times as many passes.
+"""
+
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import class_array
-from topicsieve.functions.vectors import slots, sum_slots, vector
+from topicsieve.functions.labels import membership
+from topicsieve.functions.scores import best_class, probabilities
+from topicsieve.functions.vectors import each, slots, sum_slots, vector
+from topicsieve.operators.convergence import minimize
+from topicsieve.operators.lookup import measure
 from topicsieve.operators.model import EmptyModelError, class_set, training_documents
-from topicsieve.operators.tokenizer import Tokenizer
-from topicsieve.sources.folders import materialize
+from topicsieve.operators.scoring import sum_weights
+from topicsieve.operators.sparse import log_loss_sums, summed
+from topicsieve.operators.tally import WeightTable
+from topicsieve.operators.tokenizer import Tokenizer, occurrences
+from topicsieve.sources.folders import materialize_as_table
+
+HASH_WIDTH = 2**20
 
-# The L2 penalty on the summed loss. It is divided by the number of documents, so that more data
-# is regularized less.
-PENALTY = 0.05
+# The L2 penalties on the summed loss that are tried, strongest first.
+PENALTIES = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """A fitted regression over the trained ``classes``. With a single class there is none."""
+    """A fitted regression over the trained ``classes``, and the ``penalty`` that was chosen."""
 
     classes: tuple[str, ...]
     tokenizer: Tokenizer
-    regression: LogisticRegressionModel | None
+    coefficients: WeightTable
+    intercepts: Sequence[float]
+    penalty: float
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``prediction`` and its ``probability`` for each document with a token."""
-        # A filter would be pushed below the projection and tokenize every text twice.
-        unless_empty = "explode(if(size(tokens) > 0, array(tokens), NULL)) AS tokens"
-        docs = self.tokenizer.tokenize(docs).selectExpr("doc_id", unless_empty)
-        shares = F.lit([1.0])
-        if self.regression is not None:
-            docs = self.regression.transform(_with_features(docs, self.regression.numFeatures))
-            shares = vector_to_array(F.col("probability"))
-        highest = F.array_max("shares")
-        slot = F.array_position("shares", highest).cast("int") - 1
-        return docs.select("doc_id", shares.alias("shares")).select(
-            "doc_id",
-            F.get(class_array(self.classes), slot).alias("prediction"),
-            highest.alias("probability"),
+        docs = self.tokenizer.tokenize(docs)
+        present = docs.selectExpr("doc_id", "array_distinct(tokens) AS tokens")
+        scores = each(
+            "{intercept} + {evidence} / sqrt(greatest(n_known, 1))",
+            intercept=self.intercepts,
+            evidence=slots("evidence", len(self.classes)),
+        )
+        return (
+            sum_weights(present, occurrences, self.coefficients)
+            .withColumn("scores", vector(scores))
+            .select(
+                "doc_id",
+                best_class(self.classes)["label"].alias("prediction"),
+                F.array_max(probabilities()).alias("probability"),
+            )
         )
 
 
@@ -50,37 +65,60 @@ def train_logistic(
     corpus: DataFrame,
     classes: Sequence[str],
     tokenizer: Tokenizer,
-    n_features: int = 2**16,
-    max_iterations: int = 15,
+    n_features: int = HASH_WIDTH,
+    max_iterations: int = 500,
 ) -> LogisticModel:
-    """Fit the regression. A document with several classes is an example of each.
+    """Fit the regression to convergence. A document with several classes is an example of each.
 
-    Words are hashed into ``n_features`` columns, which fixes the size of the coefficients that
-    every iteration sends to the executors, whatever the vocabulary.
+    The penalty is chosen by the loss on a fifth of the documents, and then all of them are fitted.
+    A document is its set of words at unit length, so a long story weighs no more than a headline.
+    Words are hashed into ``n_features`` buckets, which bounds the coefficients that every iteration
+    sends to the executors. Only buckets that hold a training word get any.
     """
-    classes = class_set(classes)
-    docs = _with_features(tokenizer.tokenize(training_documents(corpus, classes)), n_features)
-    docs = materialize(docs.select("features", "mentions", F.size("tokens").alias("n_tokens")))
-    class_docs, longest = docs.agg(
-        sum_slots(slots("mentions", len(classes))), F.max("n_tokens")
-    ).first()
-    if not longest:
+    classes, tokenizer = class_set(classes), replace(tokenizer, buckets=n_features)
+    docs = tokenizer.tokenize(training_documents(corpus, classes))
+    features = F.sort_array(F.array_distinct("tokens")).alias("features")
+    docs = materialize_as_table(docs.select(features, "mentions"))
+    used = docs.select(F.explode("features").alias("token")).groupBy("token").count()
+    used = used.withColumnRenamed("count", "heat").toArrow().sort_by("token")
+    if not len(used):
         raise EmptyModelError
+    class_docs = docs.agg(sum_slots(slots("mentions", len(classes)))).first()[0]
     trained = [slot for slot, n_docs in enumerate(class_docs) if n_docs]
-    regression = None
-    if len(trained) > 1:
-        mentions = vector(f"mentions[{slot}]" for slot in trained)
-        examples = docs.select("features", F.posexplode(mentions).alias("label", "n_mentions"))
-        regression = LogisticRegression(
-            family="multinomial",
-            maxIter=max_iterations,
-            regParam=PENALTY / sum(class_docs),
-            standardization=False,
-        ).fit(examples.where(F.col("n_mentions") > 0))
-    return LogisticModel(tuple(classes[slot] for slot in trained), tokenizer, regression)
-
-
-def _with_features(docs: DataFrame, n_features: int) -> DataFrame:
-    """Word presence at unit length, so that a very long story weighs no more than a headline."""
-    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=n_features, binary=True)
-    return Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(docs))
+    members = vector(membership(len(classes))[slot] for slot in trained).alias("members")
+
+    examples = docs.select("features", members)
+    penalty, fitted = _fit(examples, used["token"].to_numpy(), len(trained), max_iterations)
+    rows = used.append_column("weights", pa.array(list(fitted[:, :-1].T)))
+    stored = measure(corpus.sparkSession.createDataFrame(rows))
+    table = WeightTable.of(stored.frame, stored.n_bytes, len(trained))
+    labels = tuple(classes[slot] for slot in trained)
+    return LogisticModel(labels, tokenizer, table, fitted[:, -1].tolist(), penalty)
+
+
+def _fit(
+    examples: DataFrame, used: np.ndarray, n_classes: int, max_iterations: int
+) -> tuple[float, np.ndarray]:
+    """The penalty, and a row of coefficients per class. Each fit starts from the one before."""
+    space = used, np.ones(len(used))
+
+    def loss_and_gradient(part: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = summed(part, lambda batches: log_loss_sums(batches, space, at), at.size + 1)
+        return sums[-1], sums[:-1].reshape(at.shape)
+
+    def fitted(part: DataFrame, penalty: float, start: np.ndarray) -> np.ndarray:
+        def objective(at: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = loss_and_gradient(part, at)
+            return loss + penalty / 2 * np.vdot(at, at), gradient + penalty * at
+
+        return minimize("the logistic regression", objective, start, max_iterations)
+
+    validates = F.pmod(F.xxhash64("features"), F.lit(5)) == 0
+    chosen, best, least = PENALTIES[0], np.zeros((n_classes, len(used) + 1)), math.inf
+    for penalty in PENALTIES:
+        trial = fitted(examples.where(~validates), penalty, best)
+        loss, _ = loss_and_gradient(examples.where(validates), trial)
+        if loss >= least:
+            break
+        chosen, best, least = penalty, trial, loss
+    return chosen, fitted(examples, chosen, best)

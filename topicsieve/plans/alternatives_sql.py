@@ -162,7 +162,7 @@ PREDICT_MULTI_LABEL = statement(
 )
 
 _DECISIONS = f"""decisions AS (
-    SELECT label, log_odds, coalesce(log_odds > 0, false) AS given,
+    SELECT doc_id, label, log_odds, coalesce(log_odds > 0, false) AS given,
         list_contains(string_split(coalesce(labels, ''), ','), label) AS in_gold
     FROM test_labels SEMI JOIN test_tokens USING (doc_id)
     CROSS JOIN (SELECT unnest(list_value{CLASSES}) AS label)
@@ -173,16 +173,25 @@ MULTI_LABEL_PRECISION_RECALL = statement(*_ONE_AGAINST_REST, _DECISIONS, *PRECIS
 TUNE_CLASS_THRESHOLDS = statement(
     *_ONE_AGAINST_REST,
     _DECISIONS,
+    """parts AS (SELECT *, unnest([NULL, abs(doc_id) % 2]) AS half FROM decisions)""",
     """trials AS (
-        SELECT label, threshold, count(*) FILTER (log_odds >= threshold) AS n_assigned,
+        SELECT label, a.half, threshold, count(*) FILTER (log_odds >= threshold) AS n_assigned,
             count(*) FILTER (log_odds >= threshold AND in_gold) AS tp,
-            count(*) FILTER (in_gold) AS n_due
-        FROM (SELECT DISTINCT label, log_odds AS threshold FROM decisions WHERE threshold NOT NULL)
-        JOIN decisions USING (label) GROUP BY ALL)""",
+            count(*) FILTER (in_gold) AS n_due, 2 * tp / (n_assigned + n_due) AS f1
+        FROM (SELECT DISTINCT label, half, log_odds AS threshold FROM parts) a
+        JOIN parts b USING (label)
+        WHERE threshold IS NOT NULL AND a.half IS NOT DISTINCT FROM b.half GROUP BY 1, 2, 3)""",
+    """best AS (
+        SELECT * FROM trials QUALIFY row_number() OVER (
+            PARTITION BY label, half ORDER BY f1 DESC, threshold DESC) = 1)""",
+    """held_out AS (
+        SELECT d.label, 2 * count(*) FILTER (log_odds >= threshold AND in_gold) / greatest(
+            count(*) FILTER (log_odds >= threshold) + count(*) FILTER (in_gold), 1) AS held_out_f1
+        FROM decisions d LEFT JOIN best ON best.label = d.label AND half <> abs(doc_id) % 2
+        GROUP BY ALL)""",
     """SELECT label, threshold, n_assigned, tp / n_assigned AS precision_rate,
-        tp / greatest(n_due, 1) AS recall_rate, 2 * tp / (n_assigned + n_due) AS f1
-    FROM trials
-    QUALIFY row_number() OVER (PARTITION BY label ORDER BY f1 DESC, threshold DESC) = 1""",
+        tp / greatest(n_due, 1) AS recall_rate, f1, held_out_f1
+    FROM best JOIN held_out USING (label) WHERE half IS NULL""",
 )
 
 COMPARE_CLASSIFIERS = statement(

@@ -19,14 +19,16 @@ def predict_fine_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best of all codes below the top level, for each test document."""
     inputs = Inputs(spark, data_dir)
     fine_codes = inputs.table("topic_codes").where(F.isnotnull("parent_code"))
-    return topics.suggest_codes(inputs.corpus(), inputs.test_docs, fine_codes, inputs.tokenizer)
+    training = inputs.docs("train_docs"), inputs.table("train_labels")
+    return topics.suggest_codes(*training, inputs.test_docs, fine_codes, inputs.tokenizer)
 
 
 def predict_topic_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's way down the topic tree, one choice among siblings at a time."""
     inputs = Inputs(spark, data_dir)
+    training = inputs.docs("train_docs"), inputs.table("train_labels")
     return topics.predict_path(
-        inputs.corpus(), inputs.test_docs, inputs.table("topic_codes"), inputs.tokenizer
+        *training, inputs.test_docs, inputs.table("topic_codes"), inputs.tokenizer
     )
 
 
@@ -36,16 +38,27 @@ def topic_path_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.path_accuracy(paths, inputs.gold_labels, inputs.table("topic_codes"))
 
 
-def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the training corpus into 16 groups by its words alone, beside the known classes."""
+def cluster_documents(
+    spark: SparkSession, data_dir: str, n_features: int = clustering.HASH_WIDTH
+) -> DataFrame:
+    """Sort the training corpus into 16 groups by its words alone, beside the known classes.
+
+    Words are hashed into ``n_features`` buckets.
+    """
     inputs = Inputs(spark, data_dir)
-    groups = clustering.cluster(inputs.tokenizer.tokenize(inputs.docs("train_docs")), n_clusters=16)
+    docs = inputs.tokenizer.tokenize(inputs.docs("train_docs"))
+    groups = clustering.cluster(docs, n_clusters=16, n_features=n_features)
     return groups.join(inputs.table("train_labels"), "doc_id", "left").select(
         "doc_id", "cluster_no", sole_class(NEWS_CLASSES).alias("known_class")
     )
 
 
-def discover_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring themes among each class's stories, with their typical words."""
+def discover_subtopics(
+    spark: SparkSession, data_dir: str, n_features: int = clustering.HASH_WIDTH
+) -> DataFrame:
+    """Recurring themes among each class's stories, with their typical words.
+
+    Each class's words are hashed into ``n_features`` buckets.
+    """
     inputs = Inputs(spark, data_dir)
-    return clustering.discover_subtopics(inputs.model, inputs.stories())
+    return clustering.discover_subtopics(inputs.model, inputs.stories(), n_features=n_features)
