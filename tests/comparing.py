@@ -1,16 +1,14 @@
 """Comparing DataFrames with expected rows and with DuckDB statements."""
 
 import math
-import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from topicsieve.sources.tables import SCHEMAS
-
 # One unit in the sixth decimal, by which two correctly rounded results can differ.
 TOLERANCE = 1.000001e-6
 
@@ -34,10 +32,8 @@ class Result(NamedTuple):
 def run_sql(statement: str, data_dir: str) -> Result:
     """Run a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                connection.read_parquet(path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in result.types]
         return Result(result.fetchall(), list(zip(result.columns, types)))

@@ -63,6 +63,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def news_dir() -> str:
     """Two thousand news stories with their labels and feeds."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -97,7 +99,7 @@ def data_dir(request, folder) -> str:
 
 
 @pytest.fixture
-def result(started_jobs, folder, job) -> Result:
+def result(started_jobs, data_dir, folder, job) -> Result:
     """What the test's ``job`` returns on that folder."""
     return started_jobs[folder, job].result()
 
@@ -112,7 +114,8 @@ def jobs_by_name() -> dict:
 def started_jobs(request, spark, jobs_by_name):
     """The jobs of a module's selected tests, run side by side: one alone leaves most cores idle."""
     sessions = {name: spark.newSession() for name in FOLDER_SETTINGS}
-    paths = {name: request.getfixturevalue(name) for name in FOLDER_SETTINGS}
+    present = [name for name in sessions if name != "news_dir" or "TEST_DATA_DIR" in os.environ]
+    paths = {name: request.getfixturevalue(name) for name in present}
     for name, session in sessions.items():
         for setting, value in FOLDER_SETTINGS[name].items():
             session.conf.set(setting, value)
@@ -126,7 +129,7 @@ def started_jobs(request, spark, jobs_by_name):
         if item.module is request.module and "result" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases) if case[0] in paths}
     pool.shutdown(cancel_futures=True)
 
 
