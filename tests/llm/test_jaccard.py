@@ -106,13 +106,25 @@ def test_large_groups_and_a_shared_template_make_no_pairs(spark, after_each_stor
     after_each_store(lambda _, table: sizes.append(table.count()))
     rows = [(i, prose(100)) for i in range(1000)]
     rows += [(i, f"{prose(100, 1)} visitor {i}") for i in range(1000, 2000)]
-    rows += [(i, f"{prose(86, 2)} {' '.join([str(i)] * 4)} {prose(12, i)}") for i in range(2000, 3000)]
+    rows += [(i, f"{prose(86, 2)} {i} {i} {i} {i} {prose(12, i)}") for i in range(2000, 3000)]
     found = jaccard_join(documents(spark, rows)).drop("n_shingles")
     groups = [(i, i // 1000 * 1000, 999) for i in range(2000)]
     assert_rows(found, groups + [(i, i, 0) for i in range(2000, 3000)])
     assert max(sizes) < 10 * len(rows)
 
 
+def test_a_fragment_that_leads_a_large_group_does_not_make_it_pair_up(spark, after_each_store):
+    sizes = []
+    after_each_store(lambda _, table: sizes.append(table.count()))
+    # The fragment's shingles are the rarest of the group, because the ending is a common passage.
+    fragment, ending = prose(100), prose(28, 1)
+    rows = [(i, f"{fragment} {ending} visitor {i}") for i in range(1500)] + [(-1, fragment)]
+    rows += [(i, f"{prose(200, -i)} {fragment[-60:]} {ending} visitor") for i in range(-9, -1)]
+    found = jaccard_join(documents(spark, rows)).drop("n_shingles")
+    assert_rows(found, [(i, min(i, 0), 1499 * (i >= 0)) for i, _ in rows])
+    assert max(sizes) < 10 * len(rows)
+
+
 def test_the_boundary_follows_the_cost(spark):
     draw = random.Random(0)
     common = [" ".join(draw.sample("abcdefghijklmnopqrst", 10)) for _ in range(300)]

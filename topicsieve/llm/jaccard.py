@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it implies.
 
-``shingles`` merges equal sets and ``signatures`` indexes the others, light sets by subsets and heavy
-ones by single shingles. Pairing up the sets in each list would be quadratic in a large group of
-near copies, so the lists are resolved in two steps:
+``shingles`` merges equal sets and ``signatures`` indexes the others, light sets by subsets and
+heavy ones by single shingles. Pairing up the sets in each list would be quadratic in a large group
+of near copies, so the lists are resolved in two steps:
 
 1. A set that is linked with the leader of its lists joins that centre's *family*, and from then on
    is held as its small difference from the centre, its ``delta``.
@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm.components import connected_components
@@ -26,6 +26,7 @@ from topicsieve.llm.signatures import Threshold, cheapest_boundary, n_unshared,
 TILE_SETS = 1024
 TILE_SHINGLES = 2**18
 COLUMNS_PER_PRODUCT = 4096
+FRUITLESS_ATTEMPTS = 2
 
 _TILE = ["tile_row", "tile_column"]
 _PROFILE = ["family", "set_id", "n_docs", "slack", "delta"]
@@ -60,7 +61,7 @@ def jaccard_join(
     if boundary is None:
         boundary = cheapest_boundary(sets.cores, threshold)
     cores = sets.cores.drop("n_sets")
-    members = store(_join_families(cores, threshold, boundary))
+    members = _join_families(cores, threshold, boundary)
     families = store(
         members.groupBy("family").agg(
             F.count("*").alias("n_members"),
@@ -96,12 +97,35 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def _join_families(cores: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
     """Add each set's ``family`` (its centre's ``set_id``), ``delta`` and ``slack``.
 
-    Among sets of similar size, a list is led by the one with the fewest rarer shingles, which is
-    the least edited. A set tries the best of its lists' leaders, and otherwise is its own centre.
+    Lists are first led by the set with the fewest rarer shingles, which is the least edited. That
+    can be a fragment which a whole group of near copies is not linked with. So a large crowd that
+    one leader has refused tries again under random leaders, for as long as that helps.
+    """
+    members = store(_follow_leaders(cores, threshold, boundary, F.col("n_skipped")))
+    waiting = [math.inf] * FRUITLESS_ATTEMPTS
+    while True:
+        refused = members.where("refused_by IS NOT NULL").groupBy("refused_by").count()
+        crowds = refused.where(F.col("count") > TILE_SETS)
+        n_waiting = crowds.agg(F.sum("count")).first()[0]
+        if not n_waiting or n_waiting > waiting[-FRUITLESS_ATTEMPTS] / 2:
+            return members
+        waiting.append(n_waiting)
+        crowds, at_random = store(crowds), F.xxhash64("set_id", F.lit(len(waiting)))
+        again = members.join(crowds, "refused_by", "left_semi").select(*cores.columns)
+        settled = members.join(crowds, "refused_by", "left_anti")
+        members = store(settled.unionByName(_follow_leaders(again, threshold, boundary, at_random)))
+
+
+def _follow_leaders(
+    cores: DataFrame, threshold: Threshold, boundary: int, rank: Column
+) -> DataFrame:
+    """Each set joins the one that leads most of its lists, if linked, or else is its own centre.
+
+    A list has one leader, that of least ``rank``, for the sets of each class of sizes.
     """
     size_class = F.floor(F.log("n_shingles") / math.log(1.5)).alias("size_class")
     entries = signatures(cores, "set_id", threshold, boundary).select(
-        "signature", size_class, "set_id", F.struct("n_skipped", "set_id").alias("rank")
+        "signature", size_class, "set_id", F.struct(rank, "set_id").alias("rank")
     )
     leaders = store(
         entries.groupBy("signature", "size_class")
@@ -123,6 +147,7 @@ def _join_families(cores: DataFrame, threshold: Threshold, boundary: int) -> Dat
         F.when(joins, F.col("family")).otherwise(F.col("set_id")).alias("family"),
         F.when(joins, F.col("delta")).otherwise(F.array()).alias("delta"),
         F.when(joins, F.col("slack")).otherwise(alone).alias("slack"),
+        F.when(~joins, F.col("family")).alias("refused_by"),
     )
 
 
