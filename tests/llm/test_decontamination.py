@@ -31,22 +31,24 @@ def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypat
     query, term = (np.tile(column, 2) for column in queries.nonzero())
     found = sorted(index.search(query, term, threshold))
     scores = queries[:, :80] @ impacts.T
-    assert found and [hit[:2] for hit in found] == list(zip(*np.nonzero(scores >= threshold - 1e-9)))
+    reaching = list(zip(*np.nonzero(scores >= threshold - 1e-9)))
+    assert found and [hit[:2] for hit in found] == reaching
     assert np.allclose([hit[2] for hit in found], [scores[hit[:2]] for hit in found])
 
 
 def test_impacts_are_bm25_weights_as_shares(spark):
-    hashed = local_table(spark, [(1, [7, 7, 8]), (2, [8])], "item_key BIGINT, question ARRAY<BIGINT>")
+    rows = [(1, [7, 7, 8]), (2, [8])]
+    hashed = local_table(spark, rows, "item_key BIGINT, question ARRAY<BIGINT>")
     damping = 1.2 * (0.25 + 0.75 * 3 / 2)
     rare, common = math.log(2) * 2 / (2 + damping), math.log(1.2) / (1 + damping)
-    shares = [(1, 0, 7, rare / (rare + common)), (1, 0, 8, common / (rare + common)), (2, 0, 8, 1.0)]
-    assert_rows(bm25_postings(hashed), shares)
+    share = rare / (rare + common)
+    assert_rows(bm25_postings(hashed), [(1, 0, 7, share), (1, 0, 8, 1 - share), (2, 0, 8, 1.0)])
 
 
 @pytest.mark.parametrize("shard_words", [800, 10**6])
 def test_planted_items_are_found_wherever_they_stand(spark, shard_words):
     rows = [
-        (at, f"{prose(at, 1000 + at)} {' '.join(ITEMS[at % 20][1:])} {prose(at % 7 * 20, 2000 + at)}")
+        (at, " ".join([prose(at, 1000 + at), *ITEMS[at % 20][1:], prose(at % 7 * 20, 2000 + at)]))
         for at in range(140)
     ]
     rows += [(at, prose(500, 3000 + at)) for at in range(140, 200)]
@@ -81,6 +83,7 @@ def test_odd_rows(spark):
 
 def test_the_last_fifth_of_a_completion_is_its_answer(spark):
     ten = words(10)
-    items = local_table(spark, [(1, "\n".join(ten)), (2, "a b"), (3, None)], "item_id INT, text STRING")
+    rows = [(1, "\n".join(ten)), (2, "a b"), (3, None)]
+    items = local_table(spark, rows, "item_id INT, text STRING")
     expected = [(1, " ".join(ten[:8]), " ".join(ten[8:])), (2, "a b", ""), (3, None, None)]
     assert_rows(as_completions(items), expected)

@@ -33,7 +33,8 @@ def test_only_a_table_within_the_budget_is_broadcast(spark, configure):
     configure(BUDGET_SETTING, "4000")
     for n_rows, is_broadcast in ((100, True), (101, False)):
         joined = spark.range(1000).join(join_side(spark.range(n_rows)), "id")
-        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_a_hot_key_is_split_when_a_stored_table_is_joined_back(spark, configure):

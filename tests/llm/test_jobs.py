@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample tables."""
 
 import zlib
+from pathlib import Path
 
 import pytest
 
@@ -30,10 +31,13 @@ def losing_executors(spark, after_each_store):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.near_duplicates, jobs_sql.NEAR_DUPLICATES), (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES)],
+    [
+        (jobs.near_duplicates, jobs_sql.NEAR_DUPLICATES),
+        (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES),
+    ],
     ids=["near_duplicates", "archive_pages"],
 )
-def test_jobs_match_sql_although_executors_are_lost(spark, news_dir, losing_executors, job, statement):
+def test_jobs_match_sql_despite_lost_executors(spark, news_dir, losing_executors, job, statement):
     found, expected = job(spark, news_dir), run_sql(statement, news_dir)
     assert found.dtypes == expected.columns
     assert_rows(found, expected.rows)
@@ -50,7 +54,7 @@ def test_quality_verdicts(spark, news_dir, texts):
 
 def test_benchmark_leaks_include_every_copied_item(spark, news_dir, texts):
     items = jobs.read(spark, news_dir, "benchmark").collect()
-    copied = {(no, item_id) for no, text in texts.items() for item_id, item in items if item in text}
+    copied = {(no, key) for no, text in texts.items() for key, item in items if item in text}
     found = {row[:2] for row in jobs.benchmark_leaks(spark, news_dir).collect()}
     assert copied and copied <= found and len(found) < 1.3 * len(copied)
 
@@ -84,10 +88,13 @@ def test_classifiers_do_well_without_seeing_held_out_labels(
 
 
 def test_page_jobs_answer_every_page(spark, news_dir):
-    n_pages = jobs.read(spark, news_dir, "pages").count()
-    languages = jobs.page_languages(spark, news_dir)
-    assert 0.97 * n_pages < languages.where("language = declared").count() <= languages.count() == n_pages
-    cleaned = jobs.pages_without_boilerplate(spark, news_dir).collect()
+    # In the smaller samples no site repeats a line often enough to make it boilerplate.
+    data_dir = str(Path(news_dir).with_name("sf0.1"))
+    n_pages = jobs.read(spark, data_dir, "pages").count()
+    languages = jobs.page_languages(spark, data_dir)
+    assert languages.count() == n_pages
+    assert languages.where("language = declared").count() > 0.97 * n_pages
+    cleaned = jobs.pages_without_boilerplate(spark, data_dir).collect()
     assert len(cleaned) == n_pages and any(row.n_dropped for row in cleaned)
     assert all(len(row.text.splitlines()) == row.n_lines - row.n_dropped for row in cleaned)
 
@@ -123,7 +130,8 @@ def test_each_stage_takes_effect_on_odd_rows(spark, news_dir):
         (300, f"{prose(60, 100)} edited", "en", "b", 0),
         rows[1],
     ]
-    docs = with_clashes(local_table(spark, rows, DOCUMENTS), "doc accepted language site topic sampled")
+    docs = local_table(spark, rows, DOCUMENTS)
+    docs = with_clashes(docs, "doc accepted language site topic sampled")
     results, dtypes = [by_id(docs)], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, news_dir))
@@ -139,6 +147,6 @@ def test_each_stage_takes_effect_on_odd_rows(spark, news_dir):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_takes_nulls_and_an_empty_table(spark, news_dir, stage):
     blank = local_table(spark, [(1, None, None, None, None), (None,) * 5], DOCUMENTS)
-    keeps_blanks = stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_contaminated)
-    assert list(by_id(stage(spark, blank, news_dir))) == [1] * keeps_blanks
+    keeping = (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_contaminated)
+    assert list(by_id(stage(spark, blank, news_dir))) == ([1] if stage in keeping else [])
     assert stage(spark, blank.limit(0), news_dir).count() == 0

@@ -55,8 +55,8 @@ def test_a_page_does_not_vote_for_itself(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None, "en", "h"), (2, "", None, None), (3, "12 #!", "", ""), (4, prose(20), "zz", "h")]
-    rows += [(None, prose(200_000, 1, "de"), None, None), rows[-1]]
+    rows = [(1, None, "en", "h"), (2, "", None, None), (3, "12 #!", "", "")]
+    rows += [(4, prose(20), "zz", "h")] * 2 + [(None, prose(200_000, 1, "de"), None, None)]
     pages = with_clashes(pages_of(spark, rows), "vote prior corpus language scores")
     found = identify_languages(model, pages)
     assert found.count() == 6

@@ -15,16 +15,17 @@ def smith_waterman(template: list[int], text: list[int]) -> int:
     table = np.zeros((len(template) + 1, len(text) + 1), int)
     for i, wanted in enumerate(template):
         for j, word in enumerate(text):
-            step = 2 if word == wanted else -1
-            table[i + 1, j + 1] = max(0, table[i, j] + step, table[i, j + 1] - 1, table[i + 1, j] - 1)
+            paired = table[i, j] + (2 if word == wanted else -1)
+            table[i + 1, j + 1] = max(0, paired, table[i, j + 1] - 1, table[i + 1, j] - 1)
     return table.max()
 
 
 def test_a_wide_band_scores_like_the_full_alignment():
     draw = random.Random(0)
-    template, texts = draw.choices(range(4), k=15), [draw.choices(range(4), k=25) for _ in range(40)]
+    template = draw.choices(range(4), k=15)
+    texts = [draw.choices(range(4), k=25) for _ in range(40)]
     runs = Runs(np.concatenate(texts), np.arange(41) * 25)
-    score, _, first, last = align(np.array(template), runs, np.arange(40), runs.bounds[:-1], band=30)
+    score, _, first, last = align(np.array(template), runs, np.arange(40), runs.bounds[:-1], 30)
     assert score.tolist() == [smith_waterman(template, text) for text in texts]
     spans = [runs.values[start : end + 1].tolist() for start, end in zip(first, last)]
     assert score.tolist() == [smith_waterman(template, span) for span in spans]
@@ -48,7 +49,7 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
 
 
 def test_an_edited_text_is_found_and_a_fragment_or_another_name_is_not(spark):
-    edited = MIT_TEXT.replace("free of charge, ", "").replace("THE AUTHORS", "EXAMPLE AND ITS STAFF")
+    edited = MIT_TEXT.replace("free of charge, ", "").replace("THE AUTHORS", "SOME OTHER FIRM")
     rows = [(1, edited), (2, MIT_TEXT[:500]), (3, "Released under the Example License")]
     (match,) = scan_licenses(documents(spark, rows)).collect()
     assert (match.doc_id, match.license_id) == (1, "MIT") and 0.95 < match.coverage < 1

@@ -20,7 +20,9 @@ def pages_of(spark, rows):
 def plain_removal(rows: list[tuple], max_ratio: float, min_pages: int) -> list[tuple]:
     pages = Counter(host for _, host, _ in rows)
     holding = Counter(
-        (host, line) for _, host, text in rows for line in set(map(str.strip, (text or "").split("\n")))
+        (host, line)
+        for _, host, text in rows
+        for line in set(map(str.strip, (text or "").split("\n")))
     )
 
     def stays(host: str | None, line: str) -> bool:
@@ -41,7 +43,8 @@ def test_removal_matches_plain_python(spark, configure, assert_native, budget):
     hosts = ["big"] * 30 + ["mid"] * 8 + [None] * 5 + [f"small{n}" for n in range(20)]
 
     def line() -> str:
-        return draw.choice(["", " ", "{}", "{}", "{}", "\t{} \r"]).format(int(draw.paretovariate(0.4)))
+        shape = draw.choice(["", " ", "{}", "{}", "{}", "\t{} \r"])
+        return shape.format(int(draw.paretovariate(0.4)))
 
     rows = [(i, draw.choice(hosts), "\n".join(line() for _ in range(i % 12))) for i in range(400)]
     rows += [(None, "big", None), rows[11], rows[11]]

@@ -49,7 +49,8 @@ def test_each_archive_leads_with_the_dictionary_and_has_a_frame_per_record(spark
     assert all(b"\r\nWARC-Date: 2024-03-04T00:00:00Z\r\n" in record for record, _ in frames)
     without_dictionary = sum(len(zstandard.compress(record)) for record, _ in frames)
     assert sum(size for _, size in frames) < without_dictionary / 2
-    assert_rows(read_warc(spark, str(folder)).selectExpr("page_id", "url", "string(payload)"), PAGES)
+    records = read_warc(spark, str(folder))
+    assert_rows(records.selectExpr("page_id", "url", "string(payload)"), PAGES)
 
 
 @pytest.mark.parametrize("budget", ["0", "1000000"])

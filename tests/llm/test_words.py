@@ -25,7 +25,9 @@ def assert_same_up_to_naming(hashed: list[list], plain: list[list]) -> None:
 @given(TEXTS, st.integers(1, 5))
 def test_equal_grams_and_only_those_get_equal_hashes(texts, n):
     words = [re.findall(r"[^ \t-\r]+", text.replace("A", "a")) for text in texts]
-    grams = [[tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, 1)) if own] for own in words]
+    grams = [
+        [tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, 1)) if own] for own in words
+    ]
     hashed = Words.between_spaces(pa.array(["skipped", *texts]).slice(1)).hashes().grams(n)
     assert_same_up_to_naming(lists(hashed), grams)
     assert lists(hashed.distinct()) == [sorted(set(own)) for own in lists(hashed)]

@@ -97,25 +97,6 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def sum_matrices(
-    frame: DataFrame,
-    summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    shape: tuple[int, int],
-) -> np.ndarray:
-    """Add up the matrices that ``summarize`` makes of each partition, cell by cell in a shuffle."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = summarize(batches).ravel()
-        filled = np.flatnonzero(values)
-        yield pa.record_batch({"cell": filled, "value": values[filled]})
-
-    sums = frame.mapInArrow(cells, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
-    cell, value = sums.toArrow().columns
-    matrix = np.zeros(shape)
-    matrix.flat[cell.to_numpy()] = value.to_numpy()
-    return matrix
-
-
 def tiled(
     left: DataFrame, right: DataFrame, key: str, name: str, load: Column
 ) -> tuple[DataFrame, DataFrame]:

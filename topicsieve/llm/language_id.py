@@ -19,17 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.vectors import slots, sum_slots, vector
-from topicsieve.llm.frames import (
-    as_vectors,
-    join_side,
-    map_texts,
-    store,
-    sum_matrices,
-    text_chunks,
-    valid_text,
-)
+from topicsieve.llm.frames import as_vectors, join_side, map_texts, store, text_chunks, valid_text
 from topicsieve.llm.pages import domain_of, primary_language, suffix_of
 from topicsieve.llm.words import Runs, is_letter, text_bytes
+from topicsieve.operators.sparse import summed
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 15
@@ -83,18 +76,19 @@ def train_language_model(examples: DataFrame, max_languages: int = 200) -> Langu
     sizes = examples.where(F.col("lang") != UNDETERMINED).groupBy("lang").count()
     commonest = sizes.orderBy(F.desc("count"), "lang").take(max_languages)
     languages = (UNDETERMINED, *sorted(row.lang for row in commonest))
-    shape = (len(languages), 2**TRIGRAM_BITS)
+    size = len(languages) << TRIGRAM_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(shape)
+        counts = np.zeros(size)
         for chunk in text_chunks(batches):
             trigrams = _trigrams(chunk["text"])
-            offsets = np.repeat(chunk["slot"].to_numpy() * shape[1], trigrams.sizes)
-            counts += np.bincount(offsets + trigrams.values, minlength=counts.size).reshape(shape)
+            offsets = np.repeat(chunk["slot"].to_numpy() << TRIGRAM_BITS, trigrams.sizes)
+            counts += np.bincount(offsets + trigrams.values, minlength=size)
         return counts
 
     known = examples.select(_slot_of(F.col("lang"), languages).alias("slot"), "text")
-    counts = sum_matrices(known.where("slot > 0"), count, shape) + TRIGRAM_SMOOTHING
+    counts = summed(known.where("slot > 0"), count, size).reshape(len(languages), -1)
+    counts += TRIGRAM_SMOOTHING
     likelihoods = counts / counts.sum(axis=1, keepdims=True)
     return LanguageModel(languages, np.log(likelihoods).astype(np.float32))
 
@@ -134,7 +128,8 @@ def identify_languages(
 
     def best(scores: str) -> Column:
         place = F.array_position(scores, F.array_max(scores)).cast("int")
-        return F.element_at(F.lit(list(languages)), F.when(F.col("has_letters"), place).otherwise(1))
+        language = F.element_at(F.lit(list(languages)), place)
+        return F.when(F.col("has_letters"), language).otherwise(UNDETERMINED)
 
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score))
     confidence = F.when(F.col("has_letters"), F.exp(F.array_max("scores")) / odds).otherwise(0.0)

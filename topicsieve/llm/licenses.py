@@ -62,7 +62,8 @@ def scan_licenses(
         ``doc_id``, ``license_id``, the template's ``kind``, ``n_matched`` words, their share of the
         template (``coverage``), and the span ``text[span_start:span_end]`` in code points.
     """
-    wordings = Words.alphanumeric(pa.array([own.wording for own in templates], pa.string())).hashes()
+    texts = pa.array([own.wording for own in templates], pa.string())
+    wordings = Words.alphanumeric(texts).hashes()
     if len(wordings.values) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
     index = fingerprint_index(wordings)

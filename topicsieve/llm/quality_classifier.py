@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.llm.frames import as_vectors, flat, map_texts, store, sum_matrices
+from topicsieve.llm.frames import as_vectors, flat, map_texts, store
 from topicsieve.llm.labels import binary_labels
 from topicsieve.llm.words import Runs, Words, is_letter, text_bytes, within
+from topicsieve.operators.sparse import summed
 
 STATISTICS = (
     "log_words",
@@ -109,10 +110,11 @@ def train_quality_model(
         for batch in batches:
             mapped = features.of(batch["statistics"])
             sums += mapped.T @ np.column_stack([mapped, batch["label"].to_numpy() - mean_label])
-        return np.triu(sums)
+        return np.triu(sums).ravel()
 
     calibrates = F.pmod(F.xxhash64("statistics"), F.lit(5)) == 0
-    sums = sum_matrices(examples.where(~calibrates), normal_equations, (n_features, n_features + 1))
+    sums = summed(examples.where(~calibrates), normal_equations, n_features * (n_features + 1))
+    sums = sums.reshape(n_features, -1)
     gram = sums[:, :-1] + np.triu(sums[:, :-1], 1).T
     weights = np.linalg.solve(gram + penalty * np.eye(n_features), sums[:, -1])
     return _calibrated(QualityModel(features, weights, mean_label), examples.where(calibrates))

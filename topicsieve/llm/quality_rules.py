@@ -93,7 +93,8 @@ def adaptive_thresholds(
     def bounds(basis: str) -> Column:
         fields = [bound for name in SIGNALS for bound in _fences(name, fence)]
         is_enough = F.col("n_docs") >= (1 if basis == "corpus" else min_group_docs)
-        return F.when(is_enough, F.struct(F.lit(basis).alias("basis"), *fields)).alias(f"of_{basis}")
+        chosen = F.struct(F.lit(basis).alias("basis"), *fields)
+        return F.when(is_enough, chosen).alias(f"of_{basis}")
 
     sketches = [
         F.kll_sketch_agg_double(F.expr(signal.formula), SKETCH_SIZE).alias(name)
@@ -146,7 +147,8 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
     """
 
     def beside_equal(values: str, key: str) -> str:
-        own, before, after = map(key.format, ("own", f"get({values}, i - 1)", f"get({values}, i + 1)"))
+        neighbours = (f"get({values}, i - 1)", f"get({values}, i + 1)")
+        own, before, after = map(key.format, ("own", *neighbours))
         return f"filter({values}, (own, i) -> {own} = {before} OR {own} = {after})"
 
     window, place = "words[{0}], words[{0} + 1], words[{0} + 2]", "int(own & 2147483647)"

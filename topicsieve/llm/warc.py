@@ -241,7 +241,7 @@ def _read_archive(path: str, content: bytes) -> Iterator[dict]:
 
 
 def _frames(path: str, content: memoryview) -> Iterator[bytes]:
-    """Decompress each frame on its own. Input is fed in pieces, since what is left over is copied."""
+    """Decompress each frame on its own. Input is fed in pieces, as any surplus is copied."""
     magic, size = struct.unpack_from(SKIPPABLE_HEADER, content)
     dictionary = None
     if magic == DICTIONARY_MAGIC:
