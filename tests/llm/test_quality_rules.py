@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_rows
 from tests.llm.texts import by_id, prose, with_clashes, words
 from topicsieve.llm.quality_rules import adaptive_thresholds, apply_quality_rules, measure_texts
@@ -56,12 +60,24 @@ def test_each_group_is_judged_by_its_own_habits(spark, assert_native):
     assert_native(judged)
 
 
+def test_merged_sketches_give_the_quartiles_within_one_percent(spark):
+    lengths = np.random.default_rng(0).lognormal(1.5, 0.5, 5000)
+    rows = [(str(no % 400), length) for no, length in enumerate(lengths)]
+    others = dict.fromkeys(["n_words", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words"], 1)
+    measured = local_table(spark, rows, "source STRING, word_chars DOUBLE").withColumns(
+        {name: F.lit(n) for name, n in (others | {"lang": "en", "base_failed": False}).items()}
+    )
+    bounds = adaptive_thresholds(measured.repartition(7), fence=0.0)
+    (found,) = bounds.select("min_word_length", "max_word_length").distinct().collect()
+    assert found == pytest.approx(np.quantile(lengths, [0.25, 0.75]), rel=0.01)
+
+
 def test_odd_rows(spark):
     good = prose(80)
     rows = [(1, None, None, None), (2, "", "en", "s"), (None, good, None, None)]
     rows += [(3, good, "en", "s")] * 2
     docs = with_clashes(corpus(spark, rows), "words lines kept n_words symbols")
-    # Without a fence the equal texts lie exactly on every bound.
+    # Even without a fence, texts that tie on every signal lie between the quartiles.
     judged = apply_quality_rules(docs, fence=0.0).select("doc_id", "kept")
     assert_rows(judged, [(1, False), (2, False), (None, True), (3, True), (3, True)])
     assert not by_id(apply_quality_rules(corpus(spark, rows[:2])))[1].kept

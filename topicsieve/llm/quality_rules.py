@@ -1,15 +1,16 @@
 """Quality rules whose thresholds come from the corpus itself, per language and source.
 
 What is a normal word length or share of symbols depends on the language and on the kind of source,
-so fixed cut-offs suit only one of them. Here each signal is summarized per group in a mergeable KLL
-quantile sketch, and a document fails if it lies far outside its group's quartiles. Unlike cutting
-at a percentile, that removes nothing from a clean group. Only built-in functions are used.
+so fixed cut-offs suit only one of them. Here each signal is summarized per group in a mergeable
+quantile sketch (DDSketch; Masson, Rim and Lee, 2019), and a document fails if it lies far outside
+its group's quartiles. Unlike cutting at a percentile, that removes next to nothing from a clean
+group. Only built-in functions are used, and verdicts do not depend on the partitioning.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.llm.frames import join_side, store
@@ -17,7 +18,10 @@ from topicsieve.llm.pages import trimmed
 
 MIN_WORDS = 50
 MAX_REPEAT_PCT = 50
-SKETCH_SIZE = 400
+
+# A quantile is the upper end of its bucket: at most 1% too high, and never below the least value.
+BUCKET_RATIO = 1.01
+LEAST_VALUE = 1e-6
 
 SPACES = "\t\n\v\f\r"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -75,6 +79,22 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def sketch_signals(measured: DataFrame) -> DataFrame:
+    """The sketch of each ``lang``, ``source`` and ``signal``: its ``n`` documents per ``bucket``.
+
+    Buckets grow geometrically, so a sketch has at most a few thousand rows. Sketches merge by
+    adding their counts, which gives the same result in any order.
+    """
+    formulas = F.array(*(F.expr(signal.formula) for signal in SIGNALS.values()))
+    values = F.explode(F.map_from_arrays(F.lit(list(SIGNALS)), formulas)).alias("signal", "value")
+    bucket = F.ceil(F.log(BUCKET_RATIO, F.greatest("value", F.lit(LEAST_VALUE))))
+    return (
+        measured.select("lang", "source", values)
+        .groupBy("lang", "source", "signal", bucket.alias("bucket"))
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def adaptive_thresholds(
     measured: DataFrame, fence: float = 3.0, min_group_docs: int = 100
 ) -> DataFrame:
@@ -85,29 +105,29 @@ def adaptive_thresholds(
     takes the bounds of its language, and a language that small those of the corpus; ``basis`` says
     which. The wider levels merge the groups' sketches and read no document again.
     """
+    groups = sketch_signals(measured.where("NOT base_failed").withColumns(_group_keys()))
+    cell = ["signal", "bucket"]
+    levels = [["lang", "source", *cell], ["lang", *cell], cell]
+    # In the merged sketches, null stands for all sources or all languages.
+    merged = groups.groupingSets(levels, *levels[0]).agg(F.sum("n").alias("n"))
+    sketch = Window.partitionBy("lang", "source", "signal")
+    fences = F.struct(*(bound for name in SIGNALS for bound in _fences(name, fence)))
+    bounds = store(
+        merged.withColumn("n_docs", F.sum("n").over(sketch))
+        .withColumn("rank", F.sum("n").over(sketch.orderBy("bucket")) / F.col("n_docs"))
+        .groupBy("lang", "source", "n_docs")
+        .agg(fences.alias("fences"))
+    )
 
-    def merged(sketches: DataFrame, *keys: str) -> DataFrame:
-        merges = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in SIGNALS]
-        return sketches.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), *merges)
-
-    def bounds(basis: str) -> Column:
-        fields = [bound for name in SIGNALS for bound in _fences(name, fence)]
-        is_enough = F.col("n_docs") >= (1 if basis == "corpus" else min_group_docs)
-        chosen = F.struct(F.lit(basis).alias("basis"), *fields)
-        return F.when(is_enough, chosen).alias(f"of_{basis}")
+    def if_enough(basis: str, n_docs: int = min_group_docs) -> Column:
+        named = F.col("fences").withField("basis", F.lit(basis))
+        return F.when(F.col("n_docs") >= n_docs, named).alias(f"of_{basis}")
 
-    sketches = [
-        F.kll_sketch_agg_double(F.expr(signal.formula), SKETCH_SIZE).alias(name)
-        for name, signal in SIGNALS.items()
-    ]
-    passed = measured.where("NOT base_failed").withColumns(_group_keys())
-    groups = store(passed.groupBy("lang", "source").agg(F.count("*").alias("n_docs"), *sketches))
-    lanes = groups.withColumn("lane", F.pmod(F.xxhash64("source"), F.lit(256)))
-    languages = store(merged(merged(lanes, "lang", "lane"), "lang"))
-    of_corpus = merged(languages).select(bounds("corpus")).scalar()
+    of_corpus = bounds.where("lang IS NULL").select(if_enough("corpus", 1)).scalar()
     return (
-        groups.select("lang", "source", bounds("group"))
-        .join(languages.select("lang", bounds("language")), "lang")
+        bounds.where("source IS NOT NULL")
+        .select("lang", "source", if_enough("group"))
+        .join(bounds.where("source IS NULL").select("lang", if_enough("language")), "lang")
         .select("lang", "source", F.coalesce("of_group", "of_language", of_corpus).alias("chosen"))
         .select("lang", "source", "chosen.*")
     )
@@ -119,8 +139,7 @@ def apply_quality_rules(docs: DataFrame, **options) -> DataFrame:
     Every row is answered, repeated ones and those with a null id too, and no rows give no rows. A
     null text has no words and fails the base rules. Texts of any length count in full. A null
     language or source is the group of the empty string. A value exactly on a bound passes. Other
-    columns are ignored. ``options`` are those of :func:`adaptive_thresholds`. The sketches of large
-    groups are randomized, so a document very near a bound can fall either way from run to run.
+    columns are ignored. ``options`` are those of :func:`adaptive_thresholds`.
 
     Returns:
         The columns of :func:`measure_texts`, ``kept``, and the names of the ``failed_signals``,
@@ -166,8 +185,13 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def _fences(name: str, fence: float) -> tuple[Column, Column]:
-    signal = SIGNALS[name]
-    lower, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
+    """One signal's bounds, as aggregates over the buckets of a group and their ``rank``."""
+
+    def quantile(rank: float) -> Column:
+        reaches = (F.col("signal") == name) & (F.col("rank") >= rank)
+        return F.pow(BUCKET_RATIO, F.min(F.when(reaches, F.col("bucket"))))
+
+    signal, lower, upper = SIGNALS[name], quantile(0.25) / BUCKET_RATIO, quantile(0.75)
     reach = fence * F.greatest(upper - lower, F.lit(signal.least_spread))
     least = lower - reach if signal.two_sided else F.lit(0.0)
     return least.alias(f"min_{name}"), (upper + reach).alias(f"max_{name}")
