@@ -10,6 +10,7 @@ from tests.comparing import assert_rows, run_sql
 from tests.llm.test_quality_rules import COUNTS, plain_counts
 from tests.llm.texts import by_id, prose, with_clashes
 from topicsieve.llm import jobs, jobs_sql
+from topicsieve.llm.__main__ import main
 from topicsieve.llm.frames import store
 from topicsieve.sources.tables import local_table
 
@@ -43,6 +44,12 @@ def test_jobs_match_sql_despite_lost_executors(spark, news_dir, losing_executors
     assert_rows(found, expected.rows)
 
 
+def test_the_command_line_writes_the_result_and_the_archives(spark, news_dir, tmp_path):
+    paths = [f"--data={news_dir}", f"--output={tmp_path}/out", f"--archives={tmp_path}/warc"]
+    main(["archive_pages", *paths])
+    assert spark.read.parquet(f"{tmp_path}/out").count() and list(tmp_path.glob("warc/*.warc.zst"))
+
+
 def test_quality_verdicts(spark, news_dir, texts):
     verdicts = jobs.quality_verdicts(spark, news_dir)
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in texts.items()]

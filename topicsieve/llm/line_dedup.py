@@ -69,4 +69,5 @@ def _is_listed(line: Column) -> Column:
 
         return F.aggregate("steps", F.lit(0), advance, lambda at: F.get("lines", at) == wanted)
 
+    # Passing the hash through an array has it computed once instead of at every step.
     return F.exists(F.array(line), search)
