@@ -106,7 +106,7 @@ def revise_model(
         lookup(revisions, Sized(missing, winners.n_bytes), ["doc_id"])
         .where("is_missing")
         .dropDuplicates(["revision_id"])
-        .join(store.read(QUARANTINE, winners, nearby), "revision_id", "left_anti")
+        .join(store.read(QUARANTINE, within=nearby), "revision_id", "left_anti")
     )
     if not applied.isEmpty():
         counts, statistics = _revised_counts(store, applied)

@@ -107,6 +107,7 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
         "arrived_at",
         "date(arrived_at) AS received_on",
         "if(n_tokens > 0, prediction, NULL) AS prediction",
+        "true AS has_changed",
     )
     stories = before.unionByName(classified, allowMissingColumns=True)
 
@@ -120,13 +121,14 @@ def _grade(model: Model, batch: DataFrame, store: Store, max_hours_apart: int) -
     newest = F.max(F.struct("labelled_at", "entry_id", "labels")).alias("newest")
     after = materialize(
         stories.join(entries.where(close).groupBy("story_id").agg(newest), "story_id", "left")
+        .withColumn("has_changed", F.expr("has_changed OR NOT entry <=> greatest(entry, newest)"))
         .withColumn("entry", F.greatest("entry", "newest"))
         .drop("newest")
     )
     movements = _grade_counts(after, sign=1).unionByName(_grade_counts(before, sign=-1))
     store.commit(
         {
-            GRADED_STORIES: after,
+            GRADED_STORIES: after.where("has_changed"),
             EARLY_ENTRIES: early,
             DAILY_GRADES: accumulate(store, DAILY_GRADES, movements),
         }
