@@ -62,7 +62,9 @@ def test_minimizing_ends_near_the_optimum():
     def objective(at: np.ndarray) -> tuple[float, np.ndarray]:
         return 1 + scales @ (at - 3) ** 2, 2 * scales * (at - 3)
 
-    assert objective(minimize("a made-up fit", objective, np.zeros(50), 200))[0] < 1.005
+    for start in (np.zeros(50), 3 - 0.1 / scales**2):
+        found = minimize("a made-up fit", objective, start, np.full(50, 1e4), 2.0, 200)
+        assert objective(found)[0] < 1.001
 
 
 def test_the_regression_converges_to_the_shares_of_its_examples(spark):

@@ -30,38 +30,50 @@ def minimize(
     fit: str,
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
+    curvatures: np.ndarray,
+    convexity: float,
     max_iterations: int,
 ) -> np.ndarray:
-    """L-BFGS on a positive, strictly convex ``objective`` that gives its value and gradient."""
+    """L-BFGS on a positive ``objective`` that gives its value and gradient.
+
+    The first steps from a good start gain little, however far away the minimum is. So a step is
+    judged by the most that could still be gained, which the gradient bounds.
+
+    Args:
+        curvatures: A rough second derivative for each coordinate, to scale the steps by.
+        convexity: A lower bound on the second derivative in any direction.
+    """
     point, (value, gradient), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
 
+    def possible_gain() -> float:
+        return np.vdot(gradient, gradient) / (2 * convexity * value) if value else 0.0
+
     def step() -> float:
         nonlocal point, value, gradient
-        move = -_newton_estimate(gradient, history)
-        for _ in range(MAX_SHORTENINGS if move.any() else 0):
+        move = -_newton_estimate(gradient, curvatures, history)
+        for _ in range(MAX_SHORTENINGS if possible_gain() >= TOLERANCE else 0):
             new_value, new_gradient = objective(point + move)
             if new_value < value:
                 history.append((move, new_gradient - gradient))
-                gain = 1 - new_value / value
                 point, value, gradient = point + move, new_value, new_gradient
-                return gain
+                break
             move = move / 4
-        return 0.0
+        return possible_gain()
 
     converge(fit, step, max_iterations)
     return point
 
 
-def _newton_estimate(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _newton_estimate(gradient: np.ndarray, curvatures: np.ndarray, history: deque) -> np.ndarray:
     """The gradient over the curvature that past moves and changes of gradient imply."""
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1.0)
+        return gradient / curvatures
     shares = []
     for move, change in reversed(history):
         shares.append(np.vdot(move, gradient) / np.vdot(move, change))
         gradient = gradient - shares[-1] * change
     move, change = history[-1]
-    estimate = gradient * np.vdot(move, change) / np.vdot(change, change)
+    estimate = gradient / curvatures * np.vdot(move, change) / np.vdot(change, change / curvatures)
     for move, change in history:
         estimate += move * (shares.pop() - np.vdot(change, estimate) / np.vdot(move, change))
     return estimate

@@ -30,6 +30,9 @@ HASH_WIDTH = 2**20
 # The L2 penalties on the summed loss that are tried, strongest first.
 PENALTIES = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 
+# A typical p * (1 - p). Times a feature's sum of squares, it is about that feature's curvature.
+TYPICAL_VARIANCE = 0.02
+
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
@@ -79,8 +82,13 @@ def train_logistic(
     docs = tokenizer.tokenize(training_documents(corpus, classes))
     features = F.sort_array(F.array_distinct("tokens")).alias("features")
     docs = materialize_as_table(docs.select(features, "mentions"))
-    used = docs.select(F.explode("features").alias("token")).groupBy("token").count()
-    used = used.withColumnRenamed("count", "heat").toArrow().sort_by("token")
+    used = (
+        docs.selectExpr("size(features) AS length", "explode(features) AS token")
+        .groupBy("token")
+        .agg(F.sum(1 / F.col("length")).alias("heat"))
+        .toArrow()
+        .sort_by("token")
+    )
     if not len(used):
         raise EmptyModelError
     class_docs = docs.agg(sum_slots(slots("mentions", len(classes)))).first()[0]
@@ -88,7 +96,7 @@ def train_logistic(
     members = vector(membership(len(classes))[slot] for slot in trained).alias("members")
 
     examples = docs.select("features", members)
-    penalty, fitted = _fit(examples, used["token"].to_numpy(), len(trained), max_iterations)
+    penalty, fitted = _fit(examples, used, len(trained), max_iterations)
     rows = used.append_column("weights", pa.array(list(fitted[:, :-1].T)))
     stored = measure(corpus.sparkSession.createDataFrame(rows))
     table = WeightTable.of(stored.frame, stored.n_bytes, len(trained))
@@ -97,10 +105,11 @@ def train_logistic(
 
 
 def _fit(
-    examples: DataFrame, used: np.ndarray, n_classes: int, max_iterations: int
+    examples: DataFrame, used: pa.Table, n_classes: int, max_iterations: int
 ) -> tuple[float, np.ndarray]:
     """The penalty, and a row of coefficients per class. Each fit starts from the one before."""
-    space = used, np.ones(len(used))
+    space = used["token"].to_numpy(), np.ones(len(used))
+    squares = np.append(used["heat"].to_numpy(), examples.count())
 
     def loss_and_gradient(part: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray]:
         sums = summed(part, lambda batches: log_loss_sums(batches, space, at), at.size + 1)
@@ -111,7 +120,8 @@ def _fit(
             loss, gradient = loss_and_gradient(part, at)
             return loss + penalty / 2 * np.vdot(at, at), gradient + penalty * at
 
-        return minimize("the logistic regression", objective, start, max_iterations)
+        curvatures = penalty + TYPICAL_VARIANCE * squares
+        return minimize("the regression", objective, start, curvatures, penalty, max_iterations)
 
     validates = F.pmod(F.xxhash64("features"), F.lit(5)) == 0
     chosen, best, least = PENALTIES[0], np.zeros((n_classes, len(used) + 1)), math.inf
