@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm.components import connected_components
-from topicsieve.llm.frames import flat, store, tiled
+from topicsieve.llm.frames import flat, join_side, store, tiled
 from topicsieve.llm.shingles import shingle_sets
 from topicsieve.llm.signatures import Threshold, cheapest_boundary, n_unshared, signatures
 
@@ -89,9 +89,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     ``options`` and the treatment of odd rows are those of :func:`jaccard_join`.
     """
-    firsts = jaccard_join(docs, count_links=False, **options).where("doc_id = component_id")
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(firsts, once["doc_id"] == firsts["doc_id"], "left_semi")
+    groups = jaccard_join(docs, count_links=False, **options)
+    later = join_side(groups.where("doc_id <> component_id").select("doc_id"))
+    docs = docs.where("doc_id IS NOT NULL")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id"])
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _join_families(cores: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
