@@ -21,6 +21,9 @@ STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held several times outside the heap on its way to Python, so keep it small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": f"{CHUNK_BYTES}b",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
@@ -61,7 +64,8 @@ def valid_text(column: str) -> Column:
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a task's arrays cover about two megabytes of ``text``."""
     for batch in batches:
-        chunk_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        chunk_no = (np.cumsum(lengths) - lengths) // CHUNK_BYTES
         _, firsts, sizes = np.unique(chunk_no, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, sizes)
 
