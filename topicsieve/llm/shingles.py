@@ -21,7 +21,7 @@ MAX_HOT_SHINGLES = 2**21
 
 _PRIME = 2**31 - 1
 _CENSUS_COLUMNS = ("doc_id", "text_key", "n_shingles", "digest_a", "digest_b", "shingle", "n_sets")
-_POSTINGS = "bucket BIGINT, set_id ARRAY<BIGINT>, shingle ARRAY<BIGINT>"
+_POSTINGS = "bucket INT, set_id ARRAY<BIGINT>, shingle ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,9 +66,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int, min_shared_pct: int) -> Sh
 
     n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_shingles // SHINGLES_PER_BUCKET + 1, n_partitions)
+    n_buckets = n_partitions * (n_shingles // (n_partitions * SHINGLES_PER_BUCKET) + 1)
     hot = _hot_shingles(census, n_shingles)
-    shared = _shared_postings(originals, shingle_words, hot, n_buckets)
+    shared = _shared_postings(originals, shingle_words, hot, n_buckets, n_partitions)
     return ShingleSets(
         documents.join(sets, digest, "left").select("doc_id", "n_shingles", "set_id", "n_docs"),
         store(_cores(shared, sets, n_buckets, min_shared_pct)),
@@ -115,7 +115,7 @@ def _hot_shingles(census: DataFrame, n_shingles: int) -> pd.Series:
 
 
 def _shared_postings(
-    texts: DataFrame, shingle_words: int, hot: pd.Series, n_buckets: int
+    texts: DataFrame, shingle_words: int, hot: pd.Series, n_buckets: int, n_partitions: int
 ) -> DataFrame:
     """The postings of the shingles that several sets hold, addressed to their sets' buckets.
 
@@ -142,7 +142,8 @@ def _shared_postings(
         return pa.table(_packed(_bucket_of(set_id[keep], n_buckets), **columns))
 
     postings = map_texts(texts.select("doc_id", "text"), post, _POSTINGS)
-    return postings.groupBy("bucket").applyInArrow(count, f"{_POSTINGS}, n_sets ARRAY<BIGINT>")
+    buckets = postings.repartitionById(n_partitions, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(count, f"{_POSTINGS}, n_sets ARRAY<BIGINT>")
 
 
 def _cores(shared: DataFrame, sets: DataFrame, n_buckets: int, min_shared_pct: int) -> DataFrame:
@@ -163,14 +164,13 @@ def _cores(shared: DataFrame, sets: DataFrame, n_buckets: int, min_shared_pct: i
             .append_column("n_sets", as_lists(n_sets[order], bounds))
         )
 
-    bucket = _bucket_of(F.col("set_id"), n_buckets).alias("bucket")
+    bucket = _bucket_of(F.col("set_id"), n_buckets).cast("int").alias("bucket")
     addressed = sets.select(bucket, "set_id", "n_shingles", "n_docs")
     schema = (
         "set_id BIGINT, n_shingles BIGINT, n_docs BIGINT, core ARRAY<BIGINT>, n_sets ARRAY<BIGINT>"
     )
-    return shared.groupBy("bucket").cogroup(addressed.groupBy("bucket")).applyInArrow(
-        assemble, schema
-    )
+    buckets = shared.groupBy("bucket").cogroup(addressed.groupBy("bucket"))
+    return buckets.applyInArrow(assemble, schema)
 
 
 def _bucket_of(keys: np.ndarray | Column, n_buckets: int) -> np.ndarray | Column:
@@ -184,4 +184,4 @@ def _packed(bucket: np.ndarray, **columns: np.ndarray) -> dict:
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(changes(narrow[order]))
     lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
-    return {"bucket": bucket[order[bounds[:-1]]], **lists}
+    return {"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **lists}
