@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,23 @@ STORING_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
+TEXT_SCAN_SETTINGS = {
+    # Vectored reads copy whole column chunks through native buffers of ever new threads.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # The default of 4096 rows is meant for short values; of documents, it is many megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def tune_text_scans(spark: SparkSession) -> None:
+    """Make scans of long texts use less executor memory, unless the user has chosen otherwise.
+
+    This lasts for the session, because a returned plan is only scanned later.
+    """
+    for name, value in TEXT_SCAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, where it outlives any executor, and read it back.
