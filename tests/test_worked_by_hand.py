@@ -12,7 +12,7 @@ With the labelled story added, CCAT has 4/11, 3/11, 2/11 and for q 2/11; GCAT ha
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from math import log
+from math import log, log2
 from pathlib import Path
 
 import pytest
@@ -92,6 +92,19 @@ EXPECTED = {
     "confusion_matrix": [(C, C, 1, 0.5), (C, G, 1, 0.5), (G, G, 1, 1.0)],
     "class_precision_recall": PRECISION_RECALL,
     "class_ranking_quality": [(C, 2, 1, 1.0, 1.0), (G, 1, 2, 1.0, 1.0)],
+    "accuracy_by_source_and_length": [
+        ("both", "x", "1-9", 2, 2, 1.0),
+        ("both", "", "1-9", 0, 1, 0.0),
+        ("source", "x", "*", 2, 2, 1.0),
+        ("source", "", "*", 0, 1, 0.0),
+        ("length", "*", "1-9", *TWO_OF_THREE),
+        ("all", "*", "*", *TWO_OF_THREE),
+    ],
+    "calibration_table": [
+        (2, 1, round(32 / 59, 6), 0.0, 1.0, 2 / 3),
+        (4, 1, round(8 / 11, 6), 1.0, 2 / 3, 1.0),
+        (5, 1, round(9 / 11, 6), 1.0, 1 / 3, 1.0),
+    ],
     # Document 11 is a tie without itself, and GCAT is not trained without document 32.
     "leave_one_out_predictions": [
         (0, C, log(2 / 125), True),
@@ -162,6 +175,17 @@ EXPECTED = {
     "review_queue": [(C, 1, 5, G, log(27 / 8))],
     "shortlist_story_classes": [(0, "GCAT,CCAT", 2), (5, "CCAT,GCAT", 2)],
     "unseen_word_rates": [("x", 1, 2, 1, 1, 0.5, 1), ("", 1, 2, 1, 1, 0.5, 0)],
+    # Each story has one word in common with its class: b is a third of GCAT, and a is 3/5 of CCAT.
+    "weekly_word_drift": [
+        (MONDAY.date(), G, 1, 2, (log2(6 / 5) / 2 + 1 / 2 + log2(4 / 5) / 3 + 2 / 3) / 2),
+        (MONDAY.date(), C, 1, 2, (log2(10 / 11) / 2 + 1 / 2 + log2(12 / 11) * 3 / 5 + 2 / 5) / 2),
+    ],
+    "score_with_saved_model": [(0, G, log(1 / 45)), (5, C, log(3 / 80))],
+    "backfill_story_predictions": [(MONDAY.date(), 0, 0, 1, 0, 0), (TUESDAY.date(), 1, 0, 0, 0, 0)],
+    "merge_models": [
+        *((word, C, n, 4, 8, 4) for word, n in zip("abcq", (4, 2, 1, 1))),
+        *((word, G, n, 2, 5, 4) for word, n in zip("bc", (1, 4))),
+    ],
     "rescore_after_model_update": [(1, C, None, 1), (2, G, None, 1), (3, C, G, 2)],
     "retrain_and_promote": [(1, 3, 3, *TWO_OF_THREE, False), (2, 4, 4, *ALL_THREE, True)],
     "compare_model_versions": [
@@ -198,6 +222,15 @@ AT_THE_LIMIT = {
         ),
         [(1, C, 1), (2, None, None)],
     ),
+    # The story is a tie every time, so each class gets half of its words and counts in elevenths.
+    "semi_supervised_em": (
+        trained_on(
+            [("x", "a", C), ("x", "b", G)],
+            story_feed=[(1, "x", None, MONDAY, "a b q")] * 2,
+            test_docs=[(1, "x", "a"), (2, "x", "q")],
+        ),
+        [(1, C, log(5 / 22)), (2, G, log(3 / 22))],
+    ),
     # Of eleven documents, five hold a and five b, so both have an idf of ln 2; c is too rare.
     "predict_tfidf": (
         trained_on(
