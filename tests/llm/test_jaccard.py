@@ -10,6 +10,7 @@ from tests.llm.texts import documents, prose, with_clashes, words
 from topicsieve.llm import frames, jaccard, shingles
 from topicsieve.llm.jaccard import drop_near_duplicates, jaccard_join
 from topicsieve.llm.signatures import Threshold, cheapest_boundary
+from topicsieve.operators.lookup import BUDGET_SETTING
 
 
 def brute_force(rows: list[tuple], pct: int = 80, n: int = 5) -> list[tuple]:
@@ -66,6 +67,14 @@ def test_components_are_the_same_without_counting_links(spark):
     assert_rows(found, [row[:3] for row in brute_force(rows)])
 
 
+def test_the_join_is_exact_when_no_side_table_can_be_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BUDGET_SETTING, "0")
+    monkeypatch.setattr(jaccard, "TILE_SETS", 8)
+    rows = drifting_copies(2, 300)
+    assert_rows(jaccard_join(documents(spark, rows)), brute_force(rows))
+
+
 def test_odd_rows(spark):
     long = words(200_000)
     rows = [

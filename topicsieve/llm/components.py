@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.llm.frames import store
+from topicsieve.llm.frames import join_side, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in cycle((_large_star, _small_star)):
         edges = store(_downwards(edges))
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = store(
+        nodes = join_side(
             ends.groupBy("node")
             .agg(F.min("low").alias("least"), F.count("*").alias("degree"))
             .where("least < node")

@@ -55,7 +55,7 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def join_side(frame: DataFrame) -> DataFrame:
-    """:func:`store` a table that will be joined to texts, and broadcast it if it measures small.
+    """:func:`store` the narrow side of a join, and broadcast it if it measures small.
 
     Beyond the broadcast budget the join shuffles, and its hot keys are split.
     """

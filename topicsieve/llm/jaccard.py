@@ -62,7 +62,7 @@ def jaccard_join(
         boundary = cheapest_boundary(sets.cores, threshold)
     cores = sets.cores.drop("n_sets")
     members = _join_families(cores, threshold, boundary)
-    families = store(
+    families = join_side(
         members.groupBy("family").agg(
             F.count("*").alias("n_members"),
             F.sum(F.when(F.col("slack") >= 0, F.col("n_docs"))).alias("n_close_docs"),
@@ -79,7 +79,7 @@ def jaccard_join(
     columns = ["doc_id", "n_shingles", "coalesce(component, set_id, doc_id) AS component_id"]
     if count_links:
         counts = links.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
-        per_set = store(counts.join(per_set, "set_id", "left"))
+        per_set = join_side(counts.join(per_set, "set_id", "left"))
         columns.append("coalesce(n_linked, 0) + coalesce(n_docs - 1, 0) AS n_links")
     return sets.documents.join(per_set, "set_id", "left").selectExpr(*columns)
 
@@ -113,7 +113,7 @@ def _join_families(cores: DataFrame, threshold: Threshold, boundary: int) -> Dat
         if not n_waiting or n_waiting > waiting[-FRUITLESS_ATTEMPTS] / 2:
             return members
         waiting.append(n_waiting)
-        crowds, at_random = store(crowds), F.xxhash64("set_id", F.lit(len(waiting)))
+        crowds, at_random = join_side(crowds), F.xxhash64("set_id", F.lit(len(waiting)))
         again = members.join(crowds, "refused_by", "left_semi").select(*cores.columns)
         settled = members.join(crowds, "refused_by", "left_anti")
         members = store(settled.unionByName(_follow_leaders(again, threshold, boundary, at_random)))
@@ -130,6 +130,7 @@ def _follow_leaders(
     entries = signatures(cores, "set_id", threshold, boundary).select(
         "signature", size_class, "set_id", F.struct(rank, "set_id").alias("rank")
     )
+    # Signatures outnumber the documents, so broadcasting these would cost too much memory.
     leaders = store(
         entries.groupBy("signature", "size_class")
         .agg(F.min("rank")["set_id"].alias("family"), F.count("*").alias("n_listed"))

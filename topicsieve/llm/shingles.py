@@ -61,8 +61,10 @@ def shingle_sets(docs: DataFrame, shingle_words: int, min_shared_pct: int) -> Sh
             F.count("*").alias("n_docs"),
         )
     )
-    copies = rows.select("doc_id", "text_key").subtract(sets.select("set_id", "set_text_key"))
-    originals = texts.join(join_side(copies), ["doc_id", "text_key"], "left_anti")
+    row_key = ["doc_id", "text_key"]
+    naming_rows = sets.select("set_id", "set_text_key").toDF(*row_key)
+    copies = rows.select(*row_key).distinct().join(naming_rows, row_key, "left_anti")
+    originals = texts.join(join_side(copies), row_key, "left_anti")
 
     n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
