@@ -1,5 +1,9 @@
 """Each kind of evidence decides where the others say little."""
 
+import random
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 
 from tests.llm.texts import SYLLABLES, by_id, prose, with_clashes
@@ -74,3 +78,14 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = train_language_model(examples(spark, [("bb", prose(500)), ("aa", prose(500))]))
     row = identify_languages(twins, pages_of(spark, [(1, prose(20), None, None)])).first()
     assert (row.language, row.confidence, row.accepted) == ("aa", 0.5, False)
+
+
+def test_the_rarest_of_hundreds_of_languages_are_identified(spark):
+    # Made-up language codes, each with one made-up word of its own.
+    codes = list(map("".join, product(ascii_lowercase, repeat=2)))[:205]
+    texts = [f"{''.join(random.Random(code).choices(ascii_lowercase, k=20))} " for code in codes]
+    rows = [(code, text * 200) for code, text in zip(codes, texts)]
+    model = train_language_model(examples(spark, rows + rows[:200]))
+    pages = pages_of(spark, [(no, texts[no] * 5, code, None) for no, code in enumerate(codes)])
+    found = by_id(identify_languages(model, pages))
+    assert [row.language for _, row in sorted(found.items()) if row.accepted] == codes

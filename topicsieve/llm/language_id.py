@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import slots, sum_slots, vector
+from topicsieve.functions.vectors import blocks, slots, sum_slots, vector
 from topicsieve.llm.frames import as_vectors, join_side, map_texts, store, text_chunks, valid_text
 from topicsieve.llm.pages import domain_of, primary_language, suffix_of
 from topicsieve.llm.words import Runs, is_letter, text_bytes
@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 TRIGRAM_BITS = 15
 TRIGRAM_SMOOTHING = 0.05
 
+# How many languages are counted in one pass over the examples, which bounds a task's counters.
+LANGUAGES_PER_PASS = 200
+
 # How many pages' worth of weight each level of a prior gives to the level above it.
 PRIOR_PAGES = 5.0
 
@@ -65,32 +68,21 @@ class LanguageModel(NamedTuple):
     log_likelihoods: np.ndarray
 
 
-def train_language_model(examples: DataFrame, max_languages: int = 200) -> LanguageModel:
-    """Count the trigrams of every ``text`` in each of the commonest values of ``lang``.
+def train_language_model(examples: DataFrame) -> LanguageModel:
+    """Count the trigrams of every ``text`` in each value of ``lang``, however rare.
 
     Rows without a language or without letters add nothing. With no examples, only ``und`` is known.
+    The model takes 128 KB per language.
     """
     examples = examples.select(
         primary_language("lang").alias("lang"), valid_text("text").alias("text")
     )
-    sizes = examples.where(F.col("lang") != UNDETERMINED).groupBy("lang").count()
-    commonest = sizes.orderBy(F.desc("count"), "lang").take(max_languages)
-    languages = (UNDETERMINED, *sorted(row.lang for row in commonest))
-    size = len(languages) << TRIGRAM_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(size)
-        for chunk in text_chunks(batches):
-            trigrams = _trigrams(chunk["text"])
-            offsets = np.repeat(chunk["slot"].to_numpy() << TRIGRAM_BITS, trigrams.sizes)
-            counts += np.bincount(offsets + trigrams.values, minlength=size)
-        return counts
-
-    known = examples.select(_slot_of(F.col("lang"), languages).alias("slot"), "text")
-    counts = summed(known.where("slot > 0"), count, size).reshape(len(languages), -1)
-    counts += TRIGRAM_SMOOTHING
-    likelihoods = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(likelihoods).astype(np.float32))
+    named = examples.where(F.col("lang") != UNDETERMINED).select("lang").distinct()
+    languages = tuple(sorted(row.lang for row in named.collect()))
+    parts = [_log_likelihoods(np.zeros((1, 1 << TRIGRAM_BITS)))]
+    for block in blocks(languages, LANGUAGES_PER_PASS):
+        parts.append(_log_likelihoods(_trigram_counts(examples, block)))
+    return LanguageModel((UNDETERMINED, *languages), np.concatenate(parts))
 
 
 def identify_languages(
@@ -147,6 +139,28 @@ def identify_languages(
     )
 
 
+def _trigram_counts(examples: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
+    """One row of counts for each of ``languages``."""
+    size = len(languages) << TRIGRAM_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(size)
+        for chunk in text_chunks(batches):
+            trigrams = _trigrams(chunk["text"])
+            offsets = np.repeat(chunk["slot"].to_numpy() << TRIGRAM_BITS, trigrams.sizes)
+            counts += np.bincount(offsets + trigrams.values, minlength=size)
+        return counts
+
+    slot = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+    known = examples.select(slot.alias("slot"), "text").where("slot >= 0")
+    return summed(known, count, size).reshape(len(languages), -1)
+
+
+def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + TRIGRAM_SMOOTHING
+    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def _trigrams(texts: pa.Array) -> Runs:
     """For each byte of a letter, the bucket of that byte with its two neighbours."""
     text = text_bytes(pc.utf8_lower(texts))
