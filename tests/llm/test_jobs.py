@@ -151,6 +151,14 @@ def test_each_stage_takes_effect_on_odd_rows(spark, news_dir):
     assert docs.count() == len(results[-1]) > 0
 
 
+def test_boilerplate_on_a_small_share_of_a_large_source_goes(spark, news_dir):
+    heads = ["Our menu\n"] * 180 + ["Our footer\n"] * 12 + ["A saying\n"] * 5 + [""] * 5803
+    rows = [(no, f"{head}Story {no}", "en", "a", 0) for no, head in enumerate(heads)]
+    docs = corpus_pipeline.strip_boilerplate(spark, local_table(spark, rows, DOCUMENTS), news_dir)
+    expected = [(no, f"Story {no}" if no < 192 else text) for no, text, *_ in rows]
+    assert_rows(docs.select("doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_takes_nulls_and_an_empty_table(spark, news_dir, stage):
     blank = local_table(spark, [(1, None, None, None, None), (None,) * 5], DOCUMENTS)
