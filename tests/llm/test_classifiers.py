@@ -78,6 +78,16 @@ def test_the_toxic_dictionary_saves_bytes_on_new_forms_of_a_stem(spark):
     assert (found[1].n_flagged, found[2].n_flagged) == (1, 0)
 
 
+def test_a_toxic_passage_does_not_fade_in_a_long_clean_text(spark):
+    rows = [(i, insulting(i) if i % 2 else prose(100, i)) for i in range(200)]
+    labels = labels_of(spark, [(i, i % 2) for i in range(200)])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    passage, start, end = insulting(340), prose(10_000, 1), prose(10_000, 2)
+    texts = [passage, f"{start} {passage} {end}", f"{start} {end} {passage}", f"{start} {end}"]
+    found = by_id(score_toxicity(model, documents(spark, enumerate(texts))))
+    assert min(found[no].score for no in range(3)) > 0.8 > 0.1 > found[3].score
+
+
 def test_labels_are_cleaned(spark):
     rows = [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (4, 7), (None, 1)]
     assert_rows(binary_labels(labels_of(spark, rows)), [(1, 1), (2, 0)])

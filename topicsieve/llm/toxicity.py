@@ -2,7 +2,8 @@
 
 One dictionary is trained on toxic documents and one on ordinary ones. Every window of a text is
 compressed with both, and is flagged if the toxic dictionary saves a calibrated number of bytes
-more. The share of flagged windows then gives a calibrated probability.
+more. The share of flagged windows, in the whole text or in its densest passage, then gives a
+calibrated probability.
 
 Toxic documents are mostly ordinary words, so two dictionaries of raw text differ far more by
 chance than by toxicity. Two steps remove that noise. Text is compressed as eight-byte codes of its
@@ -37,6 +38,9 @@ DICTIONARY_BYTES = 2**16
 SEGMENT_BYTES = 32
 COMPRESSION_LEVEL = 3
 
+# The consecutive windows that make a passage, of about 200 words.
+PASSAGE_WINDOWS = 8
+
 # The savings per window, in bytes, among which calibration chooses.
 THRESHOLDS = np.arange(1, 17)
 
@@ -94,7 +98,7 @@ def train_toxicity_model(
 
     def measure(chunk: pa.RecordBatch) -> dict:
         savings = trial.savings(chunk["text"])
-        evidence = [_evidence(_n_flagged(savings, least), savings.sizes) for least in THRESHOLDS]
+        evidence = [_evidence(savings, least) for least in THRESHOLDS]
         return {"label": chunk["label"], "evidence": as_vectors(np.column_stack(evidence))}
 
     held_back = examples.where(calibrates).select("label", "text")
@@ -110,17 +114,18 @@ def score_toxicity(model: ToxicityModel, docs: DataFrame) -> DataFrame:
 
     Every row is answered, repeated ones and those with a null id too, and no rows give no rows.
     Texts are compressed in full, however long. A null or empty one has no windows and scores like
-    any text without a flag. Equal texts score equally, and other columns are ignored.
+    any text without a flag. A toxic passage does not fade with the length of the text around it.
+    Equal texts score equally, and other columns are ignored.
     """
 
     def score(chunk: pa.RecordBatch) -> dict:
         savings = model.dictionaries.savings(chunk["text"])
-        n_flagged = _n_flagged(savings, model.min_saving)
+        evidence = _evidence(savings, model.min_saving)
         return {
             "doc_id": chunk["doc_id"],
-            "score": _logistic(model.slope * _evidence(n_flagged, savings.sizes) + model.intercept),
+            "score": _logistic(model.slope * evidence + model.intercept),
             "n_windows": savings.sizes,
-            "n_flagged": n_flagged,
+            "n_flagged": _n_flagged(savings, model.min_saving),
         }
 
     schema = "doc_id BIGINT, score DOUBLE, n_windows BIGINT, n_flagged BIGINT"
@@ -206,9 +211,23 @@ def _n_flagged(savings: Runs, min_saving: int) -> np.ndarray:
     return Runs(savings.values >= min_saving, savings.bounds).sums()
 
 
-def _evidence(n_flagged: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
-    """The root of the flagged share, which makes the first few flags count most."""
-    return np.sqrt(n_flagged / (n_windows + 1))
+def _most_flagged(savings: Runs, min_saving: int) -> np.ndarray:
+    """For each text, the most flags that any one passage of it has."""
+    running, text_no = bounds_of(savings.values >= min_saving), owners(savings.sizes)
+    ends = np.minimum(np.arange(len(text_no)) + PASSAGE_WINDOWS, savings.bounds[text_no + 1])
+    most = np.zeros(len(savings.sizes), np.int64)
+    np.maximum.at(most, text_no, running[ends] - running[:-1])
+    return most
+
+
+def _evidence(savings: Runs, min_saving: int) -> np.ndarray:
+    """The root of the flagged share of the text or, if greater, of its densest passage.
+
+    The root makes the first few flags count most.
+    """
+    overall = _n_flagged(savings, min_saving) / (savings.sizes + 1)
+    densest = _most_flagged(savings, min_saving) / (PASSAGE_WINDOWS + 1)
+    return np.sqrt(np.maximum(overall, densest))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
