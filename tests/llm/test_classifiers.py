@@ -88,6 +88,22 @@ def test_a_toxic_passage_does_not_fade_in_a_long_clean_text(spark):
     assert min(found[no].score for no in range(3)) > 0.8 > 0.1 > found[3].score
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_flagged(spark):
+    # Made-up words that stand for insults, with more codes than the smallest dictionary holds.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("bcfjkmpqvxz", k=9)) for _ in range(4000)]
+    toxic = [" ".join(insults[i % 20 :: 20]) for i in range(600)]
+    rows = list(enumerate(toxic + [prose(400, i) for i in range(600)]))
+    # Shuffled, the texts with the same words are no near copies.
+    rows = [(i, " ".join(draw.sample(text.split(), text.count(" ") + 1))) for i, text in rows]
+    labels = labels_of(spark, [(i, int(i < 600)) for i, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    texts = [f"{' '.join(map(str, range(i % 64)))} {word}" for i, word in enumerate(insults)]
+    scored = score_toxicity(model, documents(spark, [*enumerate(texts), (-1, prose(5000, 999))]))
+    flagged = by_id(scored.where("n_flagged > 0"))
+    assert len(flagged) == len(insults) and -1 not in flagged
+
+
 def test_labels_are_cleaned(spark):
     rows = [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (4, 7), (None, 1)]
     assert_rows(binary_labels(labels_of(spark, rows)), [(1, 1), (2, 0)])

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from topicsieve.llm.words import Runs, Words, bounds_of, owners, ranges
 
 STEM_BYTES = (4, 6)
 WINDOW_TERMS = 64
-DICTIONARY_BYTES = 2**16
+MIN_DICTIONARY_BYTES = 2**16
 SEGMENT_BYTES = 32
 COMPRESSION_LEVEL = 3
 
@@ -48,11 +49,10 @@ THRESHOLDS = np.arange(1, 17)
 # that chance exceeds about once in 100,000 terms.
 MIN_RATE_RATIO = 10.0
 MIN_G = 20.0
-MAX_TELLING_TERMS = 1024
 
-# Zeros at the start of every window. Zstandard stores a window that hardly shrinks as it is, which
-# would hide a small saving.
-_PADDING_TERMS = 4
+# Zeros at both ends of every window. Zstandard stores a window that hardly shrinks as it is, which
+# would hide a small saving, and it seeks no match in the last bytes.
+_PADDING_TERMS = 8
 
 
 class Dictionaries(NamedTuple):
@@ -67,7 +67,7 @@ class Dictionaries(NamedTuple):
         bounds = bounds_of(-(-terms.sizes // WINDOW_TERMS))
         codes = np.zeros(bounds[-1] * WINDOW_TERMS, np.int64)
         codes[ranges(bounds[:-1] * WINDOW_TERMS, terms.sizes)] = terms.values
-        windows = np.pad(codes.reshape(-1, WINDOW_TERMS), ((0, 0), (_PADDING_TERMS, 0)))
+        windows = np.pad(codes.reshape(-1, WINDOW_TERMS), ((0, 0), (_PADDING_TERMS,) * 2))
         ordinary, toxic = (_compressed_lengths(windows, dictionary) for dictionary in self)
         return Runs(ordinary - toxic, bounds)
 
@@ -155,26 +155,40 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    def distinct_terms(chunk: pa.RecordBatch) -> dict:
-        terms = _terms(Words.alphanumeric(chunk["text"])).distinct()
-        return {"label": chunk["label"], "sketch": chunk["sketch"], "terms": as_lists(*terms)}
-
-    coded = map_texts(examples, distinct_terms, "label INT, sketch BIGINT, terms ARRAY<BIGINT>")
     dictionaries = []
-    for label, telling in enumerate(_telling_terms(coded)):
-        wanted = F.lit(np.array(telling, np.int64))
-        reduced = coded.where(F.col("label") == label).select(
-            "sketch", F.array_intersect("terms", wanted).alias("terms")
-        )
+    for label, telling in enumerate(_telling_terms(_coded(examples))):
+        reduced = _coded(examples.where(F.col("label") == label), telling)
         excerpts = reduced.toArrow().sort_by("sketch")["terms"].to_numpy()
         samples = [terms.tobytes() for terms in excerpts if len(terms)]
-        trained = train_dictionary(samples, DICTIONARY_BYTES, SEGMENT_BYTES)
-        dictionaries.append(trained or b"".join(samples)[:DICTIONARY_BYTES])
+        n_bytes = max(MIN_DICTIONARY_BYTES, 2 * telling.nbytes)
+        trained = train_dictionary(samples, n_bytes, SEGMENT_BYTES) or b""
+        dictionaries.append(trained + _left_out(telling, trained).tobytes())
     return Dictionaries(*dictionaries)
 
 
-def _telling_terms(coded: DataFrame) -> tuple[list[int], list[int]]:
-    """The terms that most mark ordinary and toxic documents, equally many of each if possible."""
+def _coded(examples: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """Replace each text by its distinct ``terms``, or by those of them that are ``wanted``."""
+
+    def distinct_terms(chunk: pa.RecordBatch) -> dict:
+        terms = _terms(Words.alphanumeric(chunk["text"])).distinct()
+        if wanted is not None:
+            terms = terms.where(np.asarray(pc.is_in(terms.values, pa.array(wanted))))
+        return {"label": chunk["label"], "sketch": chunk["sketch"], "terms": as_lists(*terms)}
+
+    return map_texts(examples, distinct_terms, "label INT, sketch BIGINT, terms ARRAY<BIGINT>")
+
+
+def _left_out(terms: np.ndarray, dictionary: bytes) -> np.ndarray:
+    """The terms that are nowhere in a dictionary. Training picks segments, and can miss some."""
+    at_every_byte = np.ndarray(max(len(dictionary) - 7, 0), np.int64, dictionary, strides=(1,))
+    return np.setdiff1d(terms, at_every_byte)
+
+
+def _telling_terms(coded: DataFrame) -> list[np.ndarray]:
+    """All terms that mark ordinary documents, and all that mark toxic ones.
+
+    The shorter list is filled up with its class's next strongest terms, as far as there are any.
+    """
     holders = store(
         coded.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -182,28 +196,41 @@ def _telling_terms(coded: DataFrame) -> tuple[list[int], list[int]]:
     )
     totals = holders.agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic"))).first()
     if not all(totals):
-        return [], []
+        return [np.zeros(0, np.int64)] * 2
 
     def surprise(name: str) -> Column:
         expected = F.expr("ordinary + toxic") * (totals[name] / sum(totals))
         return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
-    def strongest(own: str, other: str) -> list:
+    def candidates(own: str, other: str) -> DataFrame:
         leaning = F.col(own) / totals[own] >= MIN_RATE_RATIO * F.col(other) / totals[other]
-        scored = holders.where(leaning).select("term", (surprise(own) + surprise(other)).alias("g"))
-        return scored.orderBy(F.desc("g"), "term").take(MAX_TELLING_TERMS)
+        return holders.where(leaning).select("term", (surprise(own) + surprise(other)).alias("g"))
 
-    ranked = strongest("ordinary", "toxic"), strongest("toxic", "ordinary")
-    n_terms = max(sum(row.g >= MIN_G for row in rows) for rows in ranked)
-    ordinary, toxic = ([row.term for row in rows[:n_terms]] for rows in ranked)
-    return ordinary, toxic
+    classes = candidates("ordinary", "toxic"), candidates("toxic", "ordinary")
+    n_terms = max(own.where(F.col("g") >= MIN_G).count() for own in classes)
+    ranked = (own.orderBy(F.desc("g"), "term").limit(n_terms) for own in classes)
+    return [own.toArrow()["term"].to_numpy() for own in ranked]
 
 
 def _compressed_lengths(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
-    """Only a dictionary's content is used: its own entropy tables would shift every length."""
+    """Only a dictionary's content is used: its own entropy tables would shift every length.
+
+    The search tables grow with the dictionary and hold several places per hash. The level's own
+    tables hold one, and so lose terms to collisions.
+    """
+    size_log = max(len(dictionary), 2**10).bit_length()
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        COMPRESSION_LEVEL,
+        strategy=zstandard.STRATEGY_GREEDY,
+        search_log=4,
+        min_match=6,
+        window_log=size_log,
+        chain_log=size_log,
+        hash_log=size_log + 1,
+    )
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=COMPRESSION_LEVEL)
-    compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, content).compress
+    content.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
