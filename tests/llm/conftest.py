@@ -1,8 +1,8 @@
-"""Watching the intermediate tables that the operators store."""
+"""The sample texts, and watching the intermediate tables that the operators store."""
 
 import pytest
 
-from topicsieve.llm import frames
+from topicsieve.llm import frames, jobs
 
 
 @pytest.fixture
@@ -36,3 +36,16 @@ def assert_native(after_each_store):
             assert not [name for name in slow if name in plan]
 
     return check
+
+
+@pytest.fixture(scope="session")
+def texts(spark, news_dir) -> dict[int, str]:
+    return dict(jobs.read(spark, news_dir, "documents").select("doc_id", "text").collect())
+
+
+@pytest.fixture
+def losing_executors(spark, after_each_store):
+    """After every stored table, drop all shuffle output, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+    after_each_store(lambda *_: tracker.removeOutputsOnExecutor(environment.executorId()))

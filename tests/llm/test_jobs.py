@@ -17,26 +17,14 @@ from topicsieve.sources.tables import local_table
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 
-@pytest.fixture(scope="module")
-def texts(spark, news_dir) -> dict[int, str]:
-    return dict(jobs.read(spark, news_dir, "documents").select("doc_id", "text").collect())
-
-
-@pytest.fixture
-def losing_executors(spark, after_each_store):
-    """After every stored table, drop all shuffle output, as the loss of every executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker = environment.mapOutputTracker()
-    after_each_store(lambda *_: tracker.removeOutputsOnExecutor(environment.executorId()))
-
-
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
         (jobs.near_duplicates, jobs_sql.NEAR_DUPLICATES),
         (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES),
+        (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES),
     ],
-    ids=["near_duplicates", "archive_pages"],
+    ids=["near_duplicates", "archive_pages", "repeated_passages"],
 )
 def test_jobs_match_sql_despite_lost_executors(spark, news_dir, losing_executors, job, statement):
     found, expected = job(spark, news_dir), run_sql(statement, news_dir)

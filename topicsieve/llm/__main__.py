@@ -20,6 +20,9 @@ JOBS = {
         jobs.source_mix,
         jobs.archive_pages,
         jobs.quality_scores,
+        jobs.token_alignments,
+        jobs.repeated_passages,
+        jobs.benchmark_like_sample,
     )
 }
 

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicsieve.llm.words import Runs, bounds_of, changes, run_bounds
 from topicsieve.operators.lookup import size_up
 from topicsieve.session import using_settings
-from topicsieve.sources.folders import materialize_as_table
+from topicsieve.sources.folders import (
+    materialize_as_table,
+    scratch_path,
+    short_lived_data,
+    write_table,
+)
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -44,6 +50,17 @@ def tune_text_scans(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def finished(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``build`` returns to the shared folder, and remove the tables that it stored.
+
+    Meanwhile scans of long texts use less executor memory, unless the user has chosen otherwise.
+    The session's settings are put back afterwards.
+    """
+    unset = {key: own for key, own in TEXT_SCAN_SETTINGS.items() if not spark.conf.get(key, None)}
+    with using_settings(spark, STORING_SETTINGS | unset), short_lived_data(spark):
+        return write_table(build(), scratch_path(spark, name))
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, where it outlives any executor, and read it back.
 
@@ -62,6 +79,22 @@ def join_side(frame: DataFrame) -> DataFrame:
     return size_up(store(frame)).hinted
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Drop rows without a ``doc_id``; of those that share one, keep the least hash of ``text``.
+
+    Only the rows of repeated ids are shuffled, after each task has reduced its own.
+    """
+    docs = docs.where("doc_id IS NOT NULL")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    repeated = join_side(repeated)
+    rows = docs.select("doc_id", F.struct("*").alias("doc"))
+    order = F.struct(F.xxhash64("doc.text"), F.xxhash64(F.col("doc").cast("string")))
+    chosen = rows.join(repeated, "doc_id").groupBy("doc_id").agg(F.min_by("doc", order))
+    return rows.join(repeated, "doc_id", "left_anti").union(chosen).select(F.inline(F.array("doc")))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 to below 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
@@ -115,7 +148,21 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all rows of an array column."""
-    return pc.list_flatten(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def as_runs(lists: pa.Array | pa.ChunkedArray) -> Runs:
+    """The rows of an array column; a null row is empty."""
+    return Runs(flat(lists), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()))
+
+
+def packed(bucket: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per ``bucket``, with its part of each column as an array, which shuffles cheaply."""
+    narrow = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    bounds = run_bounds(changes(narrow[order]))
+    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
+    return {"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **lists}
 
 
 def tiled(

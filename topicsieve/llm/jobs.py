@@ -6,13 +6,18 @@ Each job reads the Parquet tables that it needs from one folder:
 - ``labels``: ``doc_id``, ``quality``, ``toxic``, for some of the documents
 - ``pages``: ``page_id``, ``url``, ``html``
 - ``benchmark``: ``item_id``, ``text``
+
+A job leaves only its result in the shared folder; its working tables are removed.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.llm.decontamination import as_completions, find_leaks
-from topicsieve.llm.frames import store
+from topicsieve.llm.frames import finished, store
 from topicsieve.llm.jaccard import jaccard_join
 from topicsieve.llm.language_id import identify_languages, train_language_model
 from topicsieve.llm.licenses import scan_licenses
@@ -31,13 +36,19 @@ from topicsieve.llm.quality_classifier import (
     train_quality_model,
 )
 from topicsieve.llm.quality_rules import apply_quality_rules
+from topicsieve.llm.resampling import resample
+from topicsieve.llm.substring_dedup import remove_repeated_passages
+from topicsieve.llm.token_alignment import align_tokens, describe_alignments
 from topicsieve.llm.toxicity import score_toxicity, train_toxicity_model
+from topicsieve.llm.vocabularies import VocabularyPair
 from topicsieve.llm.warc import describe_payloads, read_warc, write_warc
 from topicsieve.sources.folders import scratch_path
 
 TOXIC_FROM = 0.3
 GOOD_QUALITY_FROM = 0.7
 MIXED_BY = ("source", "lang", "topic")
+VOCABULARY_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+RESAMPLING_SEED = 7
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,16 +56,27 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _job(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(build)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return finished(spark, build.__name__, lambda: build(spark, *arguments, **options))
+
+    return run
+
+
+@_job
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and how many documents it is linked with."""
     return jaccard_join(read(spark, data_dir, "documents"))
 
 
+@_job
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license text or notice in the documents, with its coverage and span."""
     return scan_licenses(read(spark, data_dir, "documents"))
 
 
+@_job
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -62,12 +84,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
 
 
+@_job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with that item and the overlap."""
     items = as_completions(read(spark, data_dir, "benchmark"))
     return find_leaks(read(spark, data_dir, "documents"), items)
 
 
+@_job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. The labels of a held-out quarter are not learned from."""
     docs = read(spark, data_dir, "documents")
@@ -75,6 +99,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_toxicity(model, docs), TOXIC_FROM)
 
 
+@_job
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible text without the lines that its site repeats, and how many went."""
     pages = read(spark, data_dir, "pages").select(
@@ -85,6 +110,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("page_id", "host", "n_lines", n_dropped, "text")
 
 
+@_job
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each page, by a text model that is trained on the documents."""
     model = train_language_model(read(spark, data_dir, "documents"))
@@ -97,12 +123,14 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(model, pages).withColumnRenamed("doc_id", "page_id")
 
 
+@_job
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents make up half the tokens in a flatter mix of sources, languages and topics."""
     profiles = profile_documents(read(spark, data_dir, "documents"))
     return mix(profiles, tempered_targets(profiles, MIXED_BY))
 
 
+@_job
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, then read those back and describe every record."""
     folder = folder or scratch_path(spark, "warc")
@@ -110,6 +138,7 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
     return describe_payloads(read_warc(spark, folder))
 
 
+@_job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good. The labels of a held-out quarter are not learned from."""
     statistics = document_statistics(read(spark, data_dir, "documents"))
@@ -117,6 +146,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_quality(model, statistics), GOOD_QUALITY_FROM)
 
 
+@_job
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual those links are."""
+    vocabularies = VocabularyPair(*VOCABULARY_FILES)
+    return describe_alignments(align_tokens(read(spark, data_dir, "documents"), vocabularies))
+
+
+@_job
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}+|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+@_job
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs, target = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, seed=RESAMPLING_SEED)
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 

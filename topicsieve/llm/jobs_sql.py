@@ -54,3 +54,36 @@ SELECT page_id, payload_bytes, payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM firsts
 """
+
+REPEATED_PASSAGES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM texts
+),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS passage
+    FROM words
+),
+repeats AS (
+    SELECT doc_id, place, word, place + 19 <= n
+        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+),
+judged AS (
+    SELECT *, bool_or(is_repeat) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW
+    ) AS is_removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

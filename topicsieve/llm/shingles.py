@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.llm.frames import as_lists, flat, join_side, map_texts, store
+from topicsieve.llm.frames import as_lists, flat, join_side, map_texts, packed, store
 from topicsieve.llm.words import Runs, Words, changes, mix, run_bounds
 
 SHINGLES_PER_BUCKET = 2**21
@@ -131,7 +131,7 @@ def _shared_postings(
         sets = _sets_of(chunk["text"].take(rows), shingle_words)
         set_id, shingle = np.repeat(set_ids, sets.sizes), sets.values
         salt = np.where(known.value.index.get_indexer(shingle) >= 0, set_id, 0)
-        return _packed(_bucket_of(shingle ^ salt, n_buckets), set_id=set_id, shingle=shingle)
+        return packed(_bucket_of(shingle ^ salt, n_buckets), set_id=set_id, shingle=shingle)
 
     def count(bucket: pa.Table) -> pa.Table:
         set_id, shingle = flat(bucket["set_id"]), flat(bucket["shingle"])
@@ -141,7 +141,7 @@ def _shared_postings(
         counts[place >= 0] = known.value.to_numpy()[place[place >= 0]]
         keep = np.flatnonzero(counts[codes] > 1)
         columns = {"set_id": set_id[keep], "shingle": shingle[keep], "n_sets": counts[codes[keep]]}
-        return pa.table(_packed(_bucket_of(set_id[keep], n_buckets), **columns))
+        return pa.table(packed(_bucket_of(set_id[keep], n_buckets), **columns))
 
     postings = map_texts(texts.select("doc_id", "text"), post, _POSTINGS)
     buckets = postings.repartitionById(n_partitions, "bucket").groupBy("bucket")
@@ -178,12 +178,3 @@ def _cores(shared: DataFrame, sets: DataFrame, n_buckets: int, min_shared_pct: i
 def _bucket_of(keys: np.ndarray | Column, n_buckets: int) -> np.ndarray | Column:
     """A hash that cannot overflow, and that NumPy and Spark compute alike for either sign."""
     return (keys % _PRIME + _PRIME) * 742_938_285 % _PRIME % n_buckets
-
-
-def _packed(bucket: np.ndarray, **columns: np.ndarray) -> dict:
-    """One row per bucket, with that bucket's part of each column as an array."""
-    narrow = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    bounds = run_bounds(changes(narrow[order]))
-    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
-    return {"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **lists}

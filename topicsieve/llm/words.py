@@ -35,6 +35,16 @@ class Runs(NamedTuple):
         """The runs with only the marked values."""
         return Runs(self.values[keep], bounds_of(Runs(keep, self.bounds).sums()))
 
+    def take(self, numbers: np.ndarray) -> "Runs":
+        """The runs with these numbers, in that order."""
+        sizes = self.bounds[numbers + 1] - self.bounds[numbers]
+        return Runs(self.values[ranges(self.bounds[numbers], sizes)], bounds_of(sizes))
+
+    def followed_by(self, more: "Runs") -> "Runs":
+        """These runs and then the others."""
+        bounds = np.append(self.bounds, self.bounds[-1] + more.bounds[1:])
+        return Runs(np.append(self.values, more.values), bounds)
+
     def distinct(self) -> "Runs":
         """Each run as a sorted set."""
         values = self.values.copy()
@@ -67,20 +77,31 @@ class Words(NamedTuple):
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
         """The pieces between ASCII white space, with A to Z lower-cased."""
-        text = text_bytes(pc.ascii_lower(texts))
-        return cls._marked(text, (text.values != ord(" ")) & ~within(text.values, "\t", "\r"))
+        return cls.verbatim(pc.ascii_lower(texts))
+
+    @classmethod
+    def verbatim(cls, texts: pa.Array) -> "Words":
+        """The pieces between ASCII white space, unchanged."""
+        text = text_bytes(texts)
+        return cls.marked(text, (text.values != ord(" ")) & ~within(text.values, "\t", "\r"))
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits, lower-cased, so that case and punctuation don't count."""
         text = text_bytes(pc.utf8_lower(texts))
-        return cls._marked(text, is_letter(text.values) | within(text.values, "0", "9"))
+        return cls.marked(text, is_letter(text.values) | within(text.values, "0", "9"))
 
     @classmethod
-    def _marked(cls, text: Runs, in_word: np.ndarray) -> "Words":
+    def marked(cls, text: Runs, in_word: np.ndarray) -> "Words":
+        """The runs of the marked bytes of :func:`text_bytes`."""
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         return cls(text, edges[0::2].copy(), edges[1::2].copy())
 
+    @property
+    def bounds(self) -> np.ndarray:
+        """The number of each text's first word, and the number of words in all."""
+        return np.searchsorted(self.starts, self.text.bounds)
+
     def hashes(self) -> Runs:
         """The hash of each word, taken eight bytes at a time."""
         padded = np.append(self.text.values, np.zeros(8, np.uint8))
@@ -96,7 +117,7 @@ class Words(NamedTuple):
         n_more = (lengths[longer] - 1) // 8
         word, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
         np.add.at(hashes, word, piece_hashes(self.starts[word] + skipped, lengths[word] - skipped))
-        return Runs(hashes, np.searchsorted(self.starts, self.text.bounds))
+        return Runs(hashes, self.bounds)
 
 
 def text_bytes(texts: pa.Array) -> Runs:
