@@ -10,6 +10,7 @@ import topicsieve
 from tests.comparing import assert_rows
 from topicsieve import predict
 from topicsieve.functions.labels import NEWS_CLASSES, class_credit
+from topicsieve.operators.explanations import explain_predictions, token_evidence
 from topicsieve.operators.lookup import BUDGET_SETTING, hot_rows, key_ranges, size_up
 from topicsieve.operators.model import training_documents
 from topicsieve.operators.scoring import count_weights, score
@@ -52,22 +53,29 @@ def test_scoring_shuffles_one_row_per_document_and_stays_in_the_jvm(small_model,
     assert count_nodes(plan, "Exchange") == 1 and "hashpartitioning(doc_id" in plan
 
 
-def test_a_model_beyond_the_budget_is_joined_by_shuffle(configure, small_model, docs, plan_of):
+@pytest.mark.parametrize("job", [predict, token_evidence, explain_predictions])
+def test_beyond_the_budget_the_text_is_read_and_tokenized_once_and_joined_once(
+    configure, monkeypatch, small_model, docs, plan_of, job
+):
     configure(BUDGET_SETTING, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = plan_of(predict(small_model, docs))
+    plans, write, take = [], folders.write_table, type(docs).take
+
+    def watched(action):
+        return lambda frame, argument: plans.append(plan_of(frame)) or action(frame, argument)
+
+    monkeypatch.setattr(folders, "write_table", watched(write))
+    monkeypatch.setattr(type(docs), "take", watched(take))
+    plan = plan_of(job(small_model, docs)) + "".join(plans)
     assert count_nodes(plan, "SortMergeJoin") == 1
-    assert count_nodes(plan, "Scan parquet") == plan.count("regexp_replace") == 1
+    assert plan.count("train_docs.parquet") == plan.count("regexp_replace") == 1
 
 
 @pytest.mark.parametrize("budget", [0, 600, 1200])
-def test_scoring_beyond_the_budget_needs_no_sample_and_gives_the_same_scores(
-    configure, monkeypatch, small_model, docs, budget
-):
+def test_scoring_beyond_the_budget_gives_the_same_scores(configure, small_model, docs, budget):
     expected = score(small_model, docs).select("doc_id", "n_tokens", "n_known", F.explode("scores"))
     configure(BUDGET_SETTING, budget)
-    monkeypatch.setattr(type(docs), "sample", None)
-    hot = hot_rows(docs, count_weights(small_model), ["token"], small_model.tokenizer.occurrences)
+    hot = hot_rows(count_weights(small_model))
     assert (budget > 0) <= size_up(hot.drop("is_hot")).n_bytes <= budget
     found = score(small_model, docs).select("doc_id", "n_tokens", "n_known", F.explode("scores"))
     assert_rows(found, expected.collect())

@@ -1,19 +1,22 @@
 """Lookups, rankings and running sums when one key holds a third of the rows."""
 
 import random
+from dataclasses import replace
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from topicsieve import predict
 from topicsieve.operators import lookup as lookup_module
-from topicsieve.operators.lookup import BUDGET_SETTING, lookup, measure, size_up
+from topicsieve.operators.lookup import BUDGET_SETTING, lookup, measure, salted_join, size_up
 from topicsieve.operators.ranking import greatest_per_key, running_totals, top_per_group
 from topicsieve.sources.tables import local_table
 
 N_ROWS = 120_000
 BUDGET = 4_000
+N_PARTITIONS = 16
 
 
 @pytest.fixture
@@ -36,18 +39,49 @@ def broadcasts(monkeypatch) -> list:
     return seen
 
 
+@pytest.fixture
+def by_shuffle(configure) -> None:
+    """Nothing is broadcast, and Spark does nothing of its own about skew."""
+    configure(BUDGET_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", N_PARTITIONS)
+
+
+def assert_balanced(rows) -> None:
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == N_PARTITIONS and max(sizes) < 2.2 * sum(sizes) / N_PARTITIONS
+
+
 @pytest.mark.parametrize("budget", [0, BUDGET, 10**9])
 def test_lookup_is_a_left_join_within_any_budget(configure, probe, table, broadcasts, budget):
     configure(BUDGET_SETTING, budget)
+    table = replace(table, with_heat=table.frame.withColumn("heat", 10**6 / (F.col("value") + 1)))
     found, expected = lookup(probe, table, ["key"]), probe.join(table.frame, "key", "left")
     assert found.count() == N_ROWS and found.exceptAll(expected).isEmpty()
-    assert broadcasts and all(size_up(frame).n_bytes <= budget for frame in broadcasts)
+    assert broadcasts and all(size_up(own.drop("is_hot")).n_bytes <= budget for own in broadcasts)
+
+
+def test_known_unknown_and_null_keys_are_all_spread(by_shuffle, probe, table):
+    found = lookup(probe.select("key"), table, ["key"])
+    assert_balanced(found.where("value IS NULL OR value >= 0"))
+    assert found.where("value = 2").count() == N_ROWS // 3
+
+
+def test_replicas_meet_their_rows_though_the_key_types_differ(spark, by_shuffle):
+    rows = spark.range(9000).selectExpr("id", "int(if(id % 2 = 0, 7, id)) AS key")
+    table = spark.range(20).selectExpr("id DIV 2 AS key", "id AS value")
+    assert_rows(salted_join(rows, table, ["key"], "id"), rows.join(table, "key", "left").collect())
 
 
-def test_hot_keys_are_broadcast_even_if_the_table_lacks_them(configure, probe, table, broadcasts):
-    configure(BUDGET_SETTING, BUDGET)
-    lookup(probe, table, ["key"])
-    assert_rows(broadcasts[-1]["key", "value"], [("1", 2), ("-1", None), (None, None)])
+def test_scoring_spreads_a_frequent_unseen_word(spark, by_shuffle, monkeypatch, small_model):
+    joins = []
+    monkeypatch.setattr(
+        lookup_module, "salted_join", lambda *given: joins.append(salted_join(*given)) or joins[-1]
+    )
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('novel vote w', id) AS text")
+    assert predict(small_model, docs).where("prediction = 'GCAT'").count() == 20_000
+    assert_balanced(joins[0].where("weights IS NULL OR size(weights) > 0"))
 
 
 @pytest.fixture(scope="module")

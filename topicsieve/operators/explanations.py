@@ -14,7 +14,7 @@ from topicsieve.operators.scoring import count_weights, model_scores, with_two_b
 def token_evidence(model: Model, docs: DataFrame) -> DataFrame:
     """Each document's distinct tokens with ``tf``, ``seen`` and an ``n_CLASS`` count per class."""
     counts = zip(model.classes, model.tally.counts)
-    return lookup(docs, model.tally.sized(), ["token"], model.tokenizer.bags).select(
+    return lookup(model.tokenizer.bags(docs), model.tally.sized(), ["token"]).select(
         "doc_id",
         "token",
         "tf",
@@ -52,7 +52,7 @@ def explain_predictions(model: Model, docs: DataFrame, k: int = 3) -> DataFrame:
     weights = each("coalesce({weight}, 0)", weight=slots("weights", len(model.classes)))
     word = F.struct("token", "tf", vector(weights).alias("weights"))
     scored = (
-        lookup(docs, count_weights(model), ["token"], model.tokenizer.bags)
+        lookup(model.tokenizer.bags(docs), count_weights(model), ["token"])
         .groupBy("doc_id")
         .agg(
             F.sum("tf").alias("n_tokens"),

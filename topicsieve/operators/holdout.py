@@ -99,7 +99,7 @@ def leave_one_out(corpus: DataFrame, classes: Sequence[str], tokenizer: Tokenize
     others = each("{n} - tf * {member}", n=whole.counts, member=members)
     own_tokens = each("n_tokens * {member}", member=members)
     scored = (
-        lookup(examples, whole.sized(), ["token"], tokenizer.bags)
+        lookup(tokenizer.bags(examples), whole.sized(), ["token"])
         .groupBy("doc_id", "labels")
         .agg(
             F.sum("tf").alias("n_tokens"),

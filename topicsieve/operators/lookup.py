@@ -1,11 +1,13 @@
 """Joins against a keyed table of known size that stay balanced however skewed the keys are.
 
 Word frequencies are as skewed as keys get, and a vocabulary grows without limit. A table within
-the broadcast budget is broadcast whole. From a larger one only the rows of the hot keys are
-broadcast, and only the long tail is shuffled. Every broadcast hint of the library is in this file.
+the broadcast budget is broadcast whole. A larger one is joined by shuffle, with its crowded keys
+salted and their rows replicated; if it knows its commonest keys, those bypass the shuffle
+altogether. Every broadcast hint of the library is in this file.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -14,20 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from topicsieve.functions.vectors import total
-from topicsieve.sources.folders import materialize
+from topicsieve.sources.folders import materialize, materialize_as_table
 
 BUDGET_SETTING = "spark.topicsieve.broadcastBytes"
 DEFAULT_BUDGET_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
-HOT_KEY_SAMPLE = 0.01
 KEY_RANGES = 32
 
-Expand = Callable[[DataFrame], DataFrame]
+# Crowded keys are found in a sample of the rows, in which they must occur this often at least.
+KEY_SAMPLE = 0.02
+MIN_SAMPLED = 8
+
+# A key is cut into pieces so small that at least this many make up an average partition.
+PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True, eq=False)
 class Sized:
-    """A DataFrame with measured upper bounds on its size in memory and on its rows per key.
+    """A DataFrame with a measured upper bound on its size in memory.
 
     ``with_heat``, where the table knows how often its keys occur, is the same rows with that count
     as ``heat``.
@@ -35,7 +41,6 @@ class Sized:
 
     frame: DataFrame
     n_bytes: int
-    rows_per_key: int = field(default=1, kw_only=True)
     with_heat: DataFrame | None = field(default=None, kw_only=True)
 
     @property
@@ -75,24 +80,34 @@ def vector_bytes(width: int) -> int:
     return 24 + 8 * width
 
 
-def lookup(
-    source: DataFrame, table: Sized, keys: Sequence[str], expand: Expand = lambda rows: rows
-) -> DataFrame:
-    """Left join ``expand(source)`` to ``table``.
+def lookup(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:
+    """Left join ``rows`` to ``table``, computing them only once.
 
-    ``expand`` is the costly step that makes the rows to look up, such as cutting documents into
-    tokens. It is passed separately so that the search for hot keys runs it on a sample only. The
-    sample decides which way a row travels, never whether it is joined. Beyond the budget the rows
-    are made twice, once for each way, which costs less than shuffling or storing all of them.
+    Beyond the budget they are stored first, so that a costly step such as cutting documents into
+    tokens is not repeated in order to find the crowded keys.
     """
     keys = list(keys)
-    rows = expand(source)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, "left")
-    routed = rows.join(hot_rows(source, table, keys, expand), keys, "left")
-    settled = F.expr(" OR ".join(["is_hot IS NOT NULL", *[f"{key} IS NULL" for key in keys]]))
-    tail = routed.where(~settled).select(*rows.columns).join(table.frame, keys, "left")
-    return routed.where(settled).drop("is_hot").unionByName(tail)
+    rows = materialize_as_table(rows).withColumn("row_index", F.col("_metadata.row_index"))
+    if table.with_heat is None:
+        return salted_join(rows, table.frame, keys, "row_index").drop("row_index")
+    hot = hot_rows(table)
+    tail = salted_join(rows.join(hot, keys, "left_anti"), table.frame, keys, "row_index")
+    return rows.join(hot, keys).drop("is_hot").unionByName(tail).drop("row_index")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], deal_by: str) -> DataFrame:
+    """Left join ``rows``, which must be cheap to read again, to a table of any size.
+
+    The rows of a crowded key are dealt out by the hash of ``deal_by``, and the table's rows for it
+    are replicated to meet them. Crowding is measured on ``rows``, so null keys and keys that the
+    table lacks are spread too. The measure decides where a row goes, never whether it is joined.
+    """
+    n_salts = _salts_per_key(rows, keys)
+    dealt = rows.withColumn("join_salt", F.pmod(F.xxhash64(deal_by), n_salts))
+    replicas = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(replicas, [*keys, "join_salt"], "left").drop("join_salt")
 
 
 def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
@@ -104,18 +119,12 @@ def having_keys(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFram
     return rows.join(F.broadcast(side) if wanted.fits_broadcast else side, list(keys), "left_semi")
 
 
-def hot_rows(source: DataFrame, table: Sized, keys: Sequence[str], expand: Expand) -> DataFrame:
-    """The table's most used rows, marked ``is_hot`` and ready to be broadcast within the budget.
-
-    A table that knows its own heat spares the scan that would sample ``source``.
-    """
-    if table.with_heat is None:
-        sample = expand(source.sample(HOT_KEY_SAMPLE, seed=0))
-        return F.broadcast(_hot_in_sample(sample, table, list(keys)))
+def hot_rows(table: Sized) -> DataFrame:
+    """The table's hottest rows, marked ``is_hot`` and ready to be broadcast within the budget."""
     level = F.floor(4 * F.log1p("heat"))
     sizes = table.with_heat.groupBy(level).agg(F.sum(row_bytes(table.frame))).collect()
     sizes.sort(reverse=True)
-    budget = broadcast_budget(source.sparkSession)
+    budget = broadcast_budget(table.frame.sparkSession)
     totals = accumulate(n_bytes for _, n_bytes in sizes)
     fitting = [own for (own, _), n_bytes in zip(sizes, totals) if n_bytes <= budget]
     hottest = table.with_heat.where(level.isin(fitting))
@@ -135,20 +144,21 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
     return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
 
 
-def _hot_in_sample(sample: DataFrame, table: Sized, keys: list[str]) -> DataFrame:
-    """The table's rows for the sample's hot keys, and an empty row for each hot key that it lacks.
-
-    A key is hot if its share of the sample is at least its rows' share of the budget. Shares of
-    the sample add up to one, so the hot rows together cannot exceed the budget.
-    """
-    hits = measure(sample.groupBy(*keys).agg(F.count("*").cast("double").alias("n_hits")))
-    all_hits = hits.frame.agg(F.sum("n_hits")).first()[0] or 0.0
-    budget = broadcast_budget(sample.sparkSession)
-    return materialize(
-        hits.frame.join(having_keys(table.frame, hits, keys), keys, "left")
-        .where(F.col("n_hits") * budget >= row_bytes(table.frame) * table.rows_per_key * all_hits)
-        .select(*table.frame.columns, F.lit(True).alias("is_hot"))
-    )
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key is cut. Fewer keys are cut than there are pieces in all."""
+    typed = ", ".join(f"TRY_CAST({key} AS {kind})" for key, kind in rows.select(*keys).dtypes)
+    key_hash = f"xxhash64({typed})"
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = PIECES_PER_PARTITION * n_partitions
+    sample = rows.sample(KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    counts = sample.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED)
+    commonest = dict(counts.orderBy(F.desc("count")).take(n_pieces + 1))
+    n_sampled, crowded = commonest.pop(None, 0), defaultdict(list)
+    for hashed, n in commonest.items():
+        if n_shares := n * n_pieces // n_sampled:
+            crowded[2 ** n_shares.bit_length()].append(f"{hashed}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(own)}) THEN {n}L" for n, own in crowded.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END" if cases else "1L")
 
 
 def _value_bytes(value: str, kind: DataType) -> str:

@@ -1,7 +1,5 @@
 """Watching a model on new stories: doubt, unknown words and drift."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +27,12 @@ def unseen_word_rates(model: Model, docs: DataFrame) -> DataFrame:
     ``n_flipped`` counts the documents whose prediction would differ if unseen words added nothing.
     """
     width = len(model.classes)
-    token_rows = partial(model.tokenizer.occurrences, document_row=True)
+    rows = model.tokenizer.occurrences(docs.select("doc_id", "source", "text"), document_row=True)
 
     # A document's known words collapse into one row; each of its unseen words keeps its own.
     unseen = F.when(F.isnull("weights"), F.col("token")).alias("unseen")
     parts = materialize(
-        lookup(docs.select("doc_id", "source", "text"), count_weights(model), ["token"], token_rows)
+        lookup(rows, count_weights(model), ["token"])
         .groupBy("doc_id", "source", unseen)
         .agg(
             F.count("token").alias("n_tokens"),

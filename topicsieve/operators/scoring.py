@@ -11,7 +11,8 @@ the commonest words are broadcast, and only the distinct rare words of each docu
 Either way the text is read and tokenized once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from topicsieve.functions.scores import (
     rounded,
 )
 from topicsieve.functions.vectors import each, slots, sum_slots
-from topicsieve.operators.lookup import Expand, having_keys, hot_rows, measure
+from topicsieve.operators.lookup import having_keys, hot_rows, lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.tally import WeightTable
 from topicsieve.operators.tokenizer import carried_columns, occurrences
@@ -33,10 +34,12 @@ from topicsieve.sources.folders import materialize
 
 # Scoring adds columns of these names, so documents must not bring their own.
 RESERVED_COLUMNS = frozenset(
-    "token weights is_hot tail_scale tail_salt n_tokens n_known evidence".split()
+    "token weights is_hot tail_scale row_index join_salt n_tokens n_known evidence".split()
     + "scores best prediction log_score".split()
 )
 
+Expand = Callable[[DataFrame], DataFrame]
+
 
 def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable, scale: str = "1") -> DataFrame:
     """Add up the weight vectors of each document's tokens.
@@ -63,19 +66,17 @@ def sum_weights(docs: DataFrame, expand: Expand, table: WeightTable, scale: str
         return expand(docs).join(table.hinted, keys, "left").groupBy(*carried).agg(*sums)
 
     # A document's hot words collapse into one row without a token, and each of its other words into
-    # a row of its own. The salt spreads the former over the join, in which they match nothing.
+    # a row of its own. Only those are looked up, which also spreads a frequent unseen word.
     parts = (
         expand(docs)
-        .join(hot_rows(docs, table, keys, expand), keys, "left")
+        .join(hot_rows(table), keys, "left")
         .groupBy(*carried, F.expr("if(is_hot, NULL, token) AS token"))
         .agg(*sums, F.expr(f"sum({scale}) AS tail_scale"))
-        .withColumn("tail_salt", F.expr("if(token IS NULL, hash(doc_id), hash(token))"))
     )
-    tail = table.frame.withColumn("tail_salt", F.hash("token"))
     hot = slots("evidence", table.width)
     evidence = each("{hot} + coalesce(tail_scale * {weight}, 0)", hot=hot, weight=weights)
     return (
-        parts.join(tail, [*keys, "tail_salt"], "left")
+        lookup(parts, replace(table, with_heat=None), keys)
         .groupBy(*carried)
         .agg(
             F.sum("n_tokens").alias("n_tokens"),

@@ -149,7 +149,7 @@ def token_filter_comparison(
     kept_weights = [f"if({keep}, {w}, 0)" for keep in keeps for w in slots("weights", len(classes))]
     table = tally.weights(log_counts(tally.counts))
     summed = (
-        flagged(lookup(docs, table, ["token"], unfiltered.occurrences))
+        flagged(lookup(unfiltered.occurrences(docs), table, ["token"]))
         .groupBy("doc_id")
         .agg(
             vector(each("count_if({keep})", keep=keeps)).alias("lengths"),

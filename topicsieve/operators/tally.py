@@ -105,7 +105,8 @@ class Tally:
 
     def sized(self) -> Sized:
         """The counts as a table to look tokens up in."""
-        return Sized(self.words, self._bytes_at(self.width))
+        with_heat = self.words.withColumn("heat", F.array_max("counts"))
+        return Sized(self.words, self._bytes_at(self.width), with_heat=with_heat)
 
     def weights(self, terms: Sequence[Term]) -> WeightTable:
         """A weight vector for every word, computed from its row of ``words``."""

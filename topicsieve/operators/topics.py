@@ -5,7 +5,7 @@ be mostly zeros. So the codes are cut into blocks, and a word has a vector only
 which it occurs. The codes themselves stay in a table.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,23 +56,17 @@ class CodeModels:
         counts = materialize(count_by_block(docs, labels, codes, tokenizer))
         weights = vector(log_counts(of_words(slots("counts", BLOCK_WIDTH)))).alias("weights")
         rows = counts.select("choice", "token", "block", weights).fillna({"token": WHOLE_DOCUMENT})
-        per_choice = counts.where("token IS NULL").groupBy("choice").count()
-        n_blocks = per_choice.agg(F.max("count")).first()[0] or 1
-        table = replace(size_up(rows), rows_per_key=n_blocks)
-        return cls(table, measure(_code_constants(counts, codes)))
+        return cls(size_up(rows), measure(_code_constants(counts, codes)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``code`` and ``log_score`` for each trained code of a document's ``choice``.
 
         ``docs`` are tokenized; one without a token has no rows.
         """
-
-        def token_rows(rows: DataFrame) -> DataFrame:
-            return bags(rows, document_row=True).where("tf > 0").fillna({"token": WHOLE_DOCUMENT})
-
+        rows = bags(docs, document_row=True).where("tf > 0").fillna({"token": WHOLE_DOCUMENT})
         sums = sum_slots(each("tf * {weight}", weight=slots("weights", BLOCK_WIDTH)))
         summed = (
-            lookup(docs, self.weights, ["choice", "token"], token_rows)
+            lookup(rows, self.weights, ["choice", "token"])
             .groupBy("doc_id", "block")
             .agg(F.max("tf").alias("n_tokens"), sums.alias("sums"))
             .select("doc_id", "n_tokens", "block", F.posexplode("sums").alias("slot", "evidence"))

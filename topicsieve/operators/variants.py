@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.labels import membership
 from topicsieve.functions.scores import linear_scores, rounded
 from topicsieve.functions.vectors import each, slots, sql, sum_slots, total, vector
-from topicsieve.operators.lookup import Expand, lookup, measure
+from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import (
     Model,
     class_set,
@@ -18,7 +18,7 @@ from topicsieve.operators.model import (
     require_vocabulary,
     training_documents,
 )
-from topicsieve.operators.scoring import choose_class, sum_weights
+from topicsieve.operators.scoring import Expand, choose_class, sum_weights
 from topicsieve.operators.tally import Tally, WeightTable
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
 from topicsieve.operators.word_usage import WordUsage
