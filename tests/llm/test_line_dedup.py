@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.comparing import assert_rows
-from tests.llm.texts import with_clashes
+from tests.llm.texts import prose, with_clashes, words
 from topicsieve.llm.line_dedup import remove_boilerplate
 from topicsieve.llm.pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from topicsieve.operators.lookup import BUDGET_SETTING
@@ -17,7 +17,7 @@ def pages_of(spark, rows):
     return local_table(spark, rows, "page_id BIGINT, host STRING, text STRING").repartition(3)
 
 
-def plain_removal(rows: list[tuple], max_ratio: float, min_pages: int) -> list[tuple]:
+def plain_removal(rows: list[tuple], max_ratio: float, spare_pages: int) -> list[tuple]:
     pages = Counter(host for _, host, _ in rows)
     holding = Counter(
         (host, line)
@@ -27,7 +27,7 @@ def plain_removal(rows: list[tuple], max_ratio: float, min_pages: int) -> list[t
 
     def stays(host: str | None, line: str) -> bool:
         n = holding[host, line.strip()]
-        return host is None or not line.strip() or n < min_pages or n / pages[host] <= max_ratio
+        return host is None or not line.strip() or (n - spare_pages) / pages[host] <= max_ratio
 
     return [
         (page_id, host, text and "\n".join(line for line in text.split("\n") if stays(host, line)))
@@ -48,18 +48,45 @@ def test_removal_matches_plain_python(spark, configure, assert_native, budget):
 
     rows = [(i, draw.choice(hosts), "\n".join(line() for _ in range(i % 12))) for i in range(400)]
     rows += [(None, "big", None), rows[11], rows[11]]
-    cleaned = remove_boilerplate(pages_of(spark, rows), max_ratio=0.1, min_pages=3)
+    cleaned = remove_boilerplate(pages_of(spark, rows), max_ratio=0.1, spare_pages=3)
     assert_rows(cleaned, plain_removal(rows, 0.1, 3))
     assert_native(cleaned)
 
 
 def test_a_line_at_the_ratio_stays_and_the_same_line_goes_on_a_smaller_site(spark):
-    rows = [(i, "even", "menu" if i < 5 else f"{i}") for i in range(100)]
-    rows += [(i, "over", "menu" if i < 5 else f"{i}") for i in range(99)]
+    rows = [(i, "even", "menu" if i < 7 else f"{i}") for i in range(100)]
+    rows += [(i, "over", "menu" if i < 7 else f"{i}") for i in range(99)]
     first = remove_boilerplate(pages_of(spark, rows)).where("page_id = 0")
     assert_rows(first, [(0, "even", "menu"), (0, "over", "")])
 
 
+def test_the_pages_that_a_line_may_be_on_rise_evenly_with_the_site(spark):
+    sites = [(size, n) for size in (1, 2, 3, 4, 19, 20, 39, 40) for n in range(1, min(size, 5) + 1)]
+    rows = [(i, f"{n}/{size}", "menu" if i < n else "") for size, n in sites for i in range(size)]
+    emptied = remove_boilerplate(pages_of(spark, rows)).where("page_id = 0 AND text = ''")
+    expected = "3/3 3/4 4/4 3/19 4/19 5/19 4/20 5/20 4/39 5/39 5/40".split()
+    assert sorted(row.host for row in emptied.collect()) == sorted(expected)
+
+
+def test_copies_count_once_so_that_articles_stay_and_menus_go(spark, assert_native):
+    def edited(seed: int) -> str:
+        own = words(300, 3)
+        for place in random.Random(seed).sample(range(300), 3):
+            own[place] = f"edit{seed}"
+        return "\n".join(" ".join(own[start : start + 30]) for start in range(0, 300, 30))
+
+    texts = [prose(40, seed) for seed in range(100, 200)] + [f"{prose(90, 1)}\n{prose(9)}"] * 50
+    texts += [f"{prose(300, 2)}\nposted by user{no}" for no in range(6)]
+    texts += [*map(edited, range(400)), prose(100_000)]
+    rows = [(no, "site", f"Our menu\n{text}") for no, text in enumerate(texts)]
+    odd = [(None, "site", None), (-1, "site", ""), (-2, None, "Our menu")] * 9
+    pages = with_clashes(pages_of(spark, rows + odd), "weight hashes words page_no")
+    cleaned = remove_boilerplate(pages, max_ratio=0.001, count_copies_once=True)
+    expected = [(no, "site", text) for no, text in enumerate(texts)]
+    assert_rows(cleaned.select("page_id", "host", "text"), expected + odd)
+    assert_native(cleaned)
+
+
 def test_very_long_pages_and_clashing_columns(spark):
     template = "\n".join(map(str, range(30_000)))
     pages = pages_of(spark, [(i, "h", f"{template}\nown {i}") for i in range(5)])

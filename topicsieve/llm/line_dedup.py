@@ -9,26 +9,48 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.frames import join_side, store
 from topicsieve.llm.pages import trimmed
+from topicsieve.operators.lookup import salted_join
+
+# Pages are counted in these parts, so that fractions of pages add up exactly in any order.
+PAGE = 720_720
+
+SHINGLE_WORDS = 5
+SKETCH_SHINGLES = 32
 
 
 def remove_boilerplate(
-    pages: DataFrame, host: str = "host", max_ratio: float = 0.05, min_pages: int = 5
+    pages: DataFrame,
+    host: str = "host",
+    max_ratio: float = 0.05,
+    spare_pages: int = 2,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Drop from each ``text`` the lines found on more than ``max_ratio`` of its host's pages.
 
     Every row comes back with all its columns, whatever their names; only ``text`` changes, to the
     empty string if no line is left. Lines end at line feeds and are compared without surrounding
-    white space. A line counts once per page, and a repeated row counts as another page. Blank
-    lines, lines exactly at the ratio, null texts and pages with a null host stay as they are. Texts
-    of any length are read in full, and no rows give no rows.
+    white space. A line counts once per page, and a repeated row is a copy of a page. Blank lines,
+    lines exactly at the ratio, null texts and pages with a null host stay as they are. Texts of any
+    length are read in full, and no rows give no rows.
 
     Args:
         host: The column that names the site.
-        min_pages: A line on fewer pages always stays, or a small site would lose all its text.
+        spare_pages: Smooths the ratio: it is taken off a line's pages before dividing. Without it
+            every line of a small site would exceed the ratio.
+        count_copies_once: Whether pages that share over two thirds of their text count as one
+            together. A reprinted article then keeps its lines, for deduplication to choose one copy
+            of it, while a menu around different articles still goes.
     """
     site = F.when(F.isnotnull(host), F.xxhash64(host)).alias("site")
     rows = pages.select(F.struct("*").alias("page"), site, "text")
-    boilerplate = join_side(_boilerplate(rows.where("site IS NOT NULL"), max_ratio, min_pages))
+    lines = F.array_remove(F.transform(F.split("text", "\n"), trimmed), "")
+    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    listed = rows.where("site IS NOT NULL").select("site", "text", hashes.alias("hashes"))
+    if count_copies_once:
+        listed = _shared_among_copies(listed)
+    else:
+        listed = listed.withColumn("weight", F.lit(PAGE))
+    boilerplate = join_side(_boilerplate(listed, max_ratio, spare_pages))
     kept = F.filter(
         F.split("page.text", "\n"), lambda line: ~_is_listed(F.xxhash64(trimmed(line)))
     )
@@ -37,23 +59,54 @@ def remove_boilerplate(
     return cleaned.select(F.inline(F.array(F.col("page").withField("text", text))))
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _shared_among_copies(pages: DataFrame) -> DataFrame:
+    """Give each page a ``weight``: one ``PAGE``, divided among its site's copies of it.
+
+    A page's least shingle hashes are a sample of its text that its copies draw too. It has as many
+    copies as there are pages behind each of the commoner two thirds of that sample. That takes two
+    grouped counts, and no page is compared with another.
+    """
+    shingle = ", ".join(f"get(words, i + {step})" for step in range(SHINGLE_WORDS))
+    starts = f"slice(words, 1, greatest(size(words) - {SHINGLE_WORDS - 1}, 1))"
+    shingles = f"transform({starts}, (word, i) -> xxhash64(site, {shingle}))"
+    words = F.array_remove(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "), "")
+    sketched = store(
+        pages.withColumn("words", words).selectExpr(
+            "monotonically_increasing_id() AS page_no",
+            "site",
+            "hashes",
+            f"array_distinct(slice(sort_array({shingles}), 1, {SKETCH_SHINGLES})) AS sketch",
+        )
+    )
+    entries = sketched.select("page_no", F.explode("sketch").alias("shingle"))
+    holders = store(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
+    copied = (
+        salted_join(entries, holders.hint("merge"), ["shingle"], "page_no")
+        .groupBy("page_no")
+        .agg(F.expr("sort_array(collect_list(coalesce(n, 1))) AS counts"))
+        .selectExpr("page_no", "counts[int(size(counts) DIV 3)] AS n_copies")
+        .where("n_copies > 1")
+    )
+    weight = F.expr(f"{PAGE} DIV coalesce(n_copies, 1)")
+    return sketched.join(join_side(copied), "page_no", "left").withColumn("weight", weight)
+
+
+def _boilerplate(pages: DataFrame, max_ratio: float, spare_pages: int) -> DataFrame:
     """Per ``site``, the sorted hashes of its boilerplate ``lines``, with ``steps`` to search them.
 
     A site has fewer such lines than its average page has lines, divided by ``max_ratio``. So the
     list does not grow with the number of pages.
     """
-    lines = F.array_remove(F.transform(F.split("text", "\n"), trimmed), "")
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    totals = store(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+    totals = store(pages.groupBy("site").agg(F.sum("weight").alias("site_weight")))
     steps = "transform(sequence(int(log2(size(lines))) + 1, 0), power -> shiftleft(1, power))"
     return (
-        pages.select("site", F.explode(hashes).alias("line"))
+        pages.select("site", "weight", F.explode_outer("hashes").alias("line"))
+        .where("line IS NOT NULL")
         .groupBy("site", "line")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .agg((F.sum("weight") - spare_pages * PAGE).alias("surplus"))
+        .where("surplus > 0")
         .join(totals, "site")
-        .where(F.col("n_pages") / F.col("site_pages") > max_ratio)
+        .where(F.col("surplus") / F.col("site_weight") > max_ratio)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         .withColumn("steps", F.expr(steps))
