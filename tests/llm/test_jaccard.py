@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.texts import documents, prose, with_clashes, words
-from topicsieve.llm import frames, jaccard, shingles
+from topicsieve.llm import deltas, frames, shingles
 from topicsieve.llm.jaccard import drop_near_duplicates, jaccard_join
 from topicsieve.llm.signatures import Threshold, cheapest_boundary
 from topicsieve.operators.lookup import BUDGET_SETTING
@@ -52,8 +52,9 @@ def drifting_copies(seed: int, vocabulary: int) -> list[tuple]:
 def test_links_and_components_are_exact_at_any_boundary(
     spark, monkeypatch, boundary, pct, n, vocabulary
 ):
-    monkeypatch.setattr(jaccard, "TILE_SETS", 8)
-    monkeypatch.setattr(jaccard, "COLUMNS_PER_PRODUCT", 7)
+    monkeypatch.setattr(deltas, "TILE_SETS", 8)
+    monkeypatch.setattr(deltas, "COLUMNS_PER_PRODUCT", 7)
+    monkeypatch.setattr(deltas, "SHORT_LIST_PAIRS", 4)
     monkeypatch.setattr(frames, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 2000)
     rows = drifting_copies(vocabulary, vocabulary)
@@ -70,7 +71,7 @@ def test_components_are_the_same_without_counting_links(spark):
 def test_the_join_is_exact_when_no_side_table_can_be_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(BUDGET_SETTING, "0")
-    monkeypatch.setattr(jaccard, "TILE_SETS", 8)
+    monkeypatch.setattr(deltas, "TILE_SETS", 8)
     rows = drifting_copies(2, 300)
     assert_rows(jaccard_join(documents(spark, rows)), brute_force(rows))
 
@@ -101,9 +102,11 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 3, 4, 5, 6, 7]
 
 
-def test_an_id_with_two_texts_gets_one_row(spark):
-    found = jaccard_join(documents(spark, [(1, prose(20)), (1, prose(30, 1))])).collect()
-    assert found in ([(1, 16, 1, 0)], [(1, 26, 1, 0)])
+def test_an_id_with_two_texts_keeps_the_one_that_was_compared(spark):
+    docs = documents(spark, [(no // 2, prose(20 + no % 2 * 10, no)) for no in range(24)])
+    kept = [(row.doc_id, len(row.text.split()) - 4) for row in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 12
+    assert_rows(shingles.shingle_sets(docs, 5, 80).documents.select("doc_id", "n_shingles"), kept)
 
 
 def test_no_rows(spark):
@@ -134,6 +137,43 @@ def test_a_fragment_that_leads_a_large_group_does_not_make_it_pair_up(spark, aft
     assert max(sizes) < 10 * len(rows)
 
 
+def copies_without_their_original(n: int, n_words: int, n_edits: int) -> list[tuple]:
+    draw, rows = random.Random(0), []
+    for no in range(n):
+        own = words(n_words)
+        for place in draw.sample(range(5, n_words - 5), n_edits):
+            own[place] = f"edit{no}"
+        rows.append((no, " ".join(own)))
+    return rows
+
+
+@pytest.mark.parametrize(("n_words", "n_edits"), [(60, 1), (130, 2)])
+def test_a_group_that_has_no_central_member_takes_linear_room(
+    spark, after_each_store, monkeypatch, n_words, n_edits
+):
+    sizes, deal = [], deltas.tiled
+
+    def watched(*arguments) -> tuple:
+        sides = deal(*arguments)
+        sizes.extend(side.count() for side in sides)
+        return sides
+
+    after_each_store(lambda _, table: sizes.append(table.count()))
+    monkeypatch.setattr(deltas, "tiled", watched)
+    rows = copies_without_their_original(8000, n_words, n_edits)
+    found = jaccard_join(documents(spark, rows), count_links=False)
+    assert_rows(found.select("doc_id", "component_id"), [(no, 0) for no, _ in rows])
+    assert max(sizes) < 3 * len(rows)
+
+
+def test_a_group_near_the_threshold_falls_into_the_exact_components(spark, monkeypatch):
+    monkeypatch.setattr(deltas, "TILE_SETS", 16)
+    rows = copies_without_their_original(300, 120, 2)
+    expected = brute_force(rows)
+    assert 20 < len({row[2] for row in expected}) < 280
+    assert_rows(jaccard_join(documents(spark, rows)), expected)
+
+
 def test_the_boundary_follows_the_cost(spark):
     draw = random.Random(0)
     common = [" ".join(draw.sample("abcdefghijklmnopqrst", 10)) for _ in range(300)]

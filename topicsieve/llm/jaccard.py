@@ -4,31 +4,26 @@
 heavy ones by single shingles. Pairing up the sets in each list would be quadratic in a large group
 of near copies, so the lists are resolved in two steps:
 
-1. A set that is linked with the leader of its lists joins that centre's *family*, and from then on
-   is held as its small difference from the centre, its ``delta``.
+1. Sets that share their longest lists form a *family*. Its centre is their consensus, the shingles
+   that most of them hold, which need not be any document. From then on a set is held as its small
+   difference from that centre, its ``delta``.
 2. The lists are scanned with one entry per family. Where two families could hold a link, the
-   members of the smaller *visit* the larger and are compared with its members, in bounded tiles.
+   members of the smaller *visit* the larger. ``deltas`` then finds the links within each family.
+
+Every choice of families and centres gives the same links; it only moves the cost.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.llm.components import connected_components
-from topicsieve.llm.frames import flat, join_side, store, tiled
+from topicsieve.llm import deltas
+from topicsieve.llm.frames import join_side, one_row_per_id, store, tiled
 from topicsieve.llm.shingles import shingle_sets
 from topicsieve.llm.signatures import Threshold, cheapest_boundary, n_unshared, signatures
+from topicsieve.operators.lookup import Sized, lookup, salted_join, size_up
 
-TILE_SETS = 1024
-TILE_SHINGLES = 2**18
-COLUMNS_PER_PRODUCT = 4096
-FRUITLESS_ATTEMPTS = 2
-
-_TILE = ["tile_row", "tile_column"]
 _PROFILE = ["family", "set_id", "n_docs", "slack", "delta"]
 
 
@@ -61,113 +56,82 @@ def jaccard_join(
     if boundary is None:
         boundary = cheapest_boundary(sets.cores, threshold)
     cores = sets.cores.drop("n_sets")
-    members = _join_families(cores, threshold, boundary)
-    families = join_side(
-        members.groupBy("family").agg(
-            F.count("*").alias("n_members"),
-            F.sum(F.when(F.col("slack") >= 0, F.col("n_docs"))).alias("n_close_docs"),
-        )
+    choices = join_side(_choose_families(cores, threshold, boundary))
+    chosen = cores.join(choices, "set_id", "left")
+    chosen = chosen.withColumn("family", F.coalesce("family", "set_id"))
+    sizes = size_up(store(chosen.groupBy("family").agg(F.count("*").alias("n_members"))))
+    centres = store(_consensus(chosen, sizes))
+    members = store(_against_centre(chosen, centres, threshold))
+    guests = _visitors(_candidate_families(members, threshold, boundary), members, sizes)
+    profiles = members.select(*_PROFILE, F.lit(True).alias("is_member")).union(
+        store(_against_centre(guests, centres, threshold).select(*_PROFILE, F.lit(False)))
     )
-    pairs = _candidate_families(members, threshold, boundary)
-    visitors = store(_visitors(pairs, members, families, threshold))
-    if count_links:
-        links = store(_counted_links(members, families, visitors, threshold))
-    else:
-        links = _spanning_links(members, visitors, threshold)
+    profiles = deltas.linkable(profiles, threshold)
 
-    per_set = connected_components(links.select("set_id", "family")).toDF("set_id", "component")
-    columns = ["doc_id", "n_shingles", "coalesce(component, set_id, doc_id) AS component_id"]
+    per_set = deltas.components(profiles, threshold).toDF("set_id", "component")
+    columns = ["doc_id", "n_shingles", "coalesce(component, set_id) AS component_id"]
     if count_links:
-        counts = links.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
-        per_set = join_side(counts.join(per_set, "set_id", "left"))
-        columns.append("coalesce(n_linked, 0) + coalesce(n_docs - 1, 0) AS n_links")
-    return sets.documents.join(per_set, "set_id", "left").selectExpr(*columns)
+        per_set = store(deltas.link_counts(profiles, threshold).join(per_set, "set_id", "left"))
+        columns.append("coalesce(n_linked, 0) + n_docs - 1 AS n_links")
+    return lookup(sets.documents, size_up(per_set), ["set_id"]).selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep, with all its columns, one row of the smallest ``doc_id`` of each component.
 
-    ``options`` and the treatment of odd rows are those of :func:`jaccard_join`.
+    ``options`` and the treatment of odd rows are those of :func:`jaccard_join`. Of rows with the
+    same id, the one that stays has the text that was compared.
     """
+    docs = one_row_per_id(docs)
     groups = jaccard_join(docs, count_links=False, **options)
     later = join_side(groups.where("doc_id <> component_id").select("doc_id"))
-    docs = docs.where("doc_id IS NOT NULL")
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def _join_families(cores: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
-    """Add each set's ``family`` (its centre's ``set_id``), ``delta`` and ``slack``.
+def _choose_families(cores: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
+    """``set_id`` and its ``family``: the set that leads the most entries of its lists.
 
-    Lists are first led by the set with the fewest rarer shingles, which is the least edited. That
-    can be a fragment which a whole group of near copies is not linked with. So a large crowd that
-    one leader has refused tries again under random leaders, for as long as that helps.
-    """
-    members = store(_follow_leaders(cores, threshold, boundary, F.col("n_skipped")))
-    waiting = [math.inf] * FRUITLESS_ATTEMPTS
-    while True:
-        refused = members.where("refused_by IS NOT NULL").groupBy("refused_by").count()
-        crowds = refused.where(F.col("count") > TILE_SETS)
-        n_waiting = crowds.agg(F.sum("count")).first()[0]
-        if not n_waiting or n_waiting > waiting[-FRUITLESS_ATTEMPTS] / 2:
-            return members
-        waiting.append(n_waiting)
-        crowds, at_random = join_side(crowds), F.xxhash64("set_id", F.lit(len(waiting)))
-        again = members.join(crowds, "refused_by", "left_semi").select(*cores.columns)
-        settled = members.join(crowds, "refused_by", "left_anti")
-        members = store(settled.unionByName(_follow_leaders(again, threshold, boundary, at_random)))
-
-
-def _follow_leaders(
-    cores: DataFrame, threshold: Threshold, boundary: int, rank: Column
-) -> DataFrame:
-    """Each set joins the one that leads most of its lists, if linked, or else is its own centre.
-
-    A list has one leader, that of least ``rank``, for the sets of each class of sizes.
+    A list has one leader, the set with the fewest rarer shingles, for each class of sizes.
     """
     size_class = F.floor(F.log("n_shingles") / math.log(1.5)).alias("size_class")
     entries = signatures(cores, "set_id", threshold, boundary).select(
-        "signature", size_class, "set_id", F.struct(rank, "set_id").alias("rank")
+        "signature", size_class, "set_id", "n_skipped"
     )
     # Signatures outnumber the documents, so broadcasting these would cost too much memory.
     leaders = store(
         entries.groupBy("signature", "size_class")
-        .agg(F.min("rank")["set_id"].alias("family"), F.count("*").alias("n_listed"))
+        .agg(F.expr("min((n_skipped, set_id)).set_id AS family"), F.count("*").alias("n_listed"))
         .where("n_listed > 1")
     )
-    choices = (
-        entries.join(leaders, ["signature", "size_class"])
+    return (
+        salted_join(entries, leaders, ["signature", "size_class"], "set_id")
+        .where("family IS NOT NULL")
         .groupBy("set_id", "family")
         .agg(F.sum("n_listed").alias("n_led"))
         .groupBy("set_id")
         .agg(F.max(F.struct("n_led", "family"))["family"].alias("family"))
     )
-    chosen = cores.join(choices, "set_id", "left")
-    chosen = chosen.withColumn("family", F.coalesce("family", "set_id"))
-    joins, alone = F.col("is_linked"), threshold.slack(F.col("n_shingles"), n_unshared())
-    return _against_centre(chosen, cores, threshold).select(
-        *cores.columns,
-        F.when(joins, F.col("family")).otherwise(F.col("set_id")).alias("family"),
-        F.when(joins, F.col("delta")).otherwise(F.array()).alias("delta"),
-        F.when(joins, F.col("slack")).otherwise(alone).alias("slack"),
-        F.when(~joins, F.col("family")).alias("refused_by"),
-    )
 
 
-def _against_centre(sets: DataFrame, cores: DataFrame, threshold: Threshold) -> DataFrame:
-    """Add the ``delta`` from the ``family``'s centre, the ``slack`` left, and ``is_linked``."""
-    centres = cores.select(
-        F.col("set_id").alias("family"),
-        F.col("core").alias("centre"),
-        threshold.slack(F.col("n_shingles"), n_unshared()).alias("centre_slack"),
+def _consensus(members: DataFrame, sizes: Sized) -> DataFrame:
+    """Each ``family``'s ``centre``. By majority, it is under twice its members' mean size."""
+    votes = members.select("family", F.explode("core").alias("shingle"))
+    return (
+        lookup(votes.groupBy("family", "shingle").count(), sizes, ["family"])
+        .where("2 * count > n_members")
+        .groupBy("family")
+        .agg(F.sort_array(F.collect_list("shingle")).alias("centre"))
     )
+
+
+def _against_centre(sets: DataFrame, centres: DataFrame, threshold: Threshold) -> DataFrame:
+    """Add the ``delta`` from the ``family``'s centre, and the ``slack`` that it leaves."""
     delta = F.concat(F.array_except("core", "centre"), F.array_except("centre", "core"))
     return (
-        sets.join(centres, "family")
-        .withColumn("delta", delta)
+        salted_join(sets, centres, ["family"], "set_id")
+        .withColumn("delta", F.coalesce(delta, "core"))
         .withColumn("slack", threshold.slack(F.col("n_shingles"), n_unshared() + F.size("delta")))
-        .withColumn("is_linked", F.expr("slack + centre_slack >= 0"))
+        .drop("centre")
     )
 
 
@@ -188,11 +152,11 @@ def _candidate_families(members: DataFrame, threshold: Threshold, boundary: int)
         )
     )
     one, other = tiled(
-        entries.where("slack >= 0"), entries, "signature", "family", F.lit(1 / TILE_SETS)
+        entries.where("slack >= 0"), entries, "signature", "family", F.lit(1 / deltas.TILE_SETS)
     )
     return (
         one.alias("a")
-        .join(other.alias("b"), ["signature", *_TILE])
+        .join(other.alias("b"), ["signature", "tile_row", "tile_column"])
         .where("a.family < b.family OR (a.family > b.family AND b.slack < 0)")
         .where("(a.scans OR b.scans) AND a.slack + b.slack >= 0")
         .where(f"100 * a.largest >= {threshold.pct} * b.smallest")
@@ -202,86 +166,12 @@ def _candidate_families(members: DataFrame, threshold: Threshold, boundary: int)
     )
 
 
-def _visitors(
-    pairs: DataFrame, members: DataFrame, families: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """The members of the smaller family of each pair, measured against the larger one's centre."""
+def _visitors(pairs: DataFrame, members: DataFrame, sizes: Sized) -> DataFrame:
+    """The members of the smaller family of each pair, under the name of the larger ``family``."""
     for side in ("one", "other"):
-        pairs = pairs.join(families.selectExpr(f"family AS {side}", f"n_members AS n_{side}"), side)
+        pairs = pairs.join(sizes.hinted.toDF(side, f"n_{side}"), side)
     visits = pairs.selectExpr(
         "if(n_one < n_other, one, other) AS home", "if(n_one < n_other, other, one) AS family"
     )
     guests = members.selectExpr("family AS home", "set_id", "n_shingles", "n_docs", "core")
-    measured = _against_centre(visits.join(guests, "home"), members, threshold)
-    return measured.select(*_PROFILE, "is_linked")
-
-
-def _spanning_links(members: DataFrame, visitors: DataFrame, threshold: Threshold) -> DataFrame:
-    """``set_id`` and each ``family`` that it has a link into. A link to the centre is enough."""
-    doubtful = visitors.where("NOT is_linked").withColumn("is_member", F.lit(False))
-    found = (members, visitors.where("is_linked"), _compare(doubtful, members, threshold))
-    own, direct, compared = (links.select("set_id", "family") for links in found)
-    return own.union(direct).union(compared)
-
-
-def _counted_links(
-    members: DataFrame, families: DataFrame, visitors: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """Like :func:`_spanning_links`, with ``n_linked``: how many documents of other sets.
-
-    The members with slack to spare are all linked with each other, so they are counted, not
-    compared. The outlying ones visit their own family.
-    """
-    close = members.join(families, "family").selectExpr(
-        "set_id", "family", "if(slack >= 0, n_close_docs - n_docs, 0) AS n_linked"
-    )
-    outlying = members.where("slack < 0").select(*_PROFILE, F.lit(True).alias("is_member"))
-    guests = visitors.select(*_PROFILE, F.lit(False).alias("is_member"))
-    return close.union(_compare(outlying.union(guests), members, threshold))
-
-
-def _compare(visitors: DataFrame, members: DataFrame, threshold: Threshold) -> DataFrame:
-    """Count the links between each family and its visitors. A tile emits a row per set at most."""
-    regained = 2 * threshold.cost_of_difference
-
-    def count(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        guest, host = (
-            {name: side[name].to_numpy() for name in side.column_names if name != "delta"}
-            for side in (guests, hosts)
-        )
-        slack = guest["slack"][:, None] + host["slack"]
-        linked = slack + regained * _overlaps(guests["delta"], hosts["delta"]) >= 0
-        linked &= guest["set_id"][:, None] != host["set_id"]
-        # Two outlying members meet twice, and each counts the link when it is the visitor.
-        met_once = ~guest["is_member"][:, None] | (host["slack"] >= 0)
-        n_linked = np.concatenate([linked @ host["n_docs"], guest["n_docs"] @ (linked & met_once)])
-        names = {name: np.concatenate([guest[name], host[name]]) for name in ("set_id", "family")}
-        return pa.table({**names, "n_linked": n_linked}).filter(n_linked > 0)
-
-    load = F.greatest(F.size("delta") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-    guests, hosts = tiled(
-        visitors.select(*_PROFILE, "is_member"), members.select(*_PROFILE), "family", "set_id", load
-    )
-    # Both sides stem from one table; new aliases keep Spark from mistaking one for the other.
-    hosts = hosts.toDF(*hosts.columns)
-    tiles = guests.groupBy("family", *_TILE).cogroup(hosts.groupBy("family", *_TILE))
-    return tiles.applyInArrow(count, "set_id BIGINT, family BIGINT, n_linked BIGINT")
-
-
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many values each set on the left has in common with each on the right."""
-
-    def incidence(sets: pa.ChunkedArray, columns: np.ndarray) -> np.ndarray:
-        rows, values = pc.list_parent_indices(sets).to_numpy(), flat(sets)
-        places = np.searchsorted(columns, values).clip(max=len(columns) - 1)
-        found = columns[places] == values
-        matrix = np.zeros((len(sets), len(columns)), np.float32)
-        matrix[rows[found], places[found]] = 1
-        return matrix
-
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    common = np.intersect1d(flat(left), flat(right))
-    for start in range(0, len(common), COLUMNS_PER_PRODUCT):
-        columns = common[start : start + COLUMNS_PER_PRODUCT]
-        overlaps += (incidence(left, columns) @ incidence(right, columns).T).astype(np.int64)
-    return overlaps
+    return lookup(guests, size_up(store(visits)), ["home"]).where("family IS NOT NULL")

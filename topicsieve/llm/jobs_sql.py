@@ -34,8 +34,7 @@ reached(doc_id, other) AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
 SELECT doc_id, n AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

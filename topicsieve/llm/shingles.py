@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.frames import as_lists, flat, join_side, map_texts, packed, store
 from topicsieve.llm.words import Runs, Words, changes, mix, run_bounds
+from topicsieve.operators.lookup import lookup, size_up
 
 SHINGLES_PER_BUCKET = 2**21
 MAX_HOT_SHINGLES = 2**21
@@ -29,8 +30,8 @@ class ShingleSets:
     """A corpus as sets. A set is named by the smallest ``doc_id`` that has it.
 
     Attributes:
-        documents: ``doc_id``, ``n_shingles``, ``set_id`` and that set's ``n_docs``; the last two
-            are null for the empty set.
+        documents: ``doc_id``, ``n_shingles``, ``set_id`` and that set's ``n_docs``. Empty sets
+            are not merged.
         cores: ``set_id``, ``n_shingles``, ``n_docs`` and the ``core``, rarest shingle first, with
             the number of sets that hold each (``n_sets``; a lower bound for hot shingles).
     """
@@ -71,10 +72,11 @@ def shingle_sets(docs: DataFrame, shingle_words: int, min_shared_pct: int) -> Sh
     n_buckets = n_partitions * (n_shingles // (n_partitions * SHINGLES_PER_BUCKET) + 1)
     hot = _hot_shingles(census, n_shingles)
     shared = _shared_postings(originals, shingle_words, hot, n_buckets, n_partitions)
-    return ShingleSets(
-        documents.join(sets, digest, "left").select("doc_id", "n_shingles", "set_id", "n_docs"),
-        store(_cores(shared, sets, n_buckets, min_shared_pct)),
+    copied = size_up(sets.where("n_docs > 1").drop("set_text_key"))
+    named = lookup(documents.drop("text_key"), copied, digest).selectExpr(
+        "doc_id", "n_shingles", "coalesce(set_id, doc_id) AS set_id", "coalesce(n_docs, 1) n_docs"
     )
+    return ShingleSets(named, store(_cores(shared, sets, n_buckets, min_shared_pct)))
 
 
 def _sets_of(texts: pa.Array, shingle_words: int) -> Runs:
