@@ -2,14 +2,17 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.texts import documents, prose, with_clashes, words
-from topicsieve.llm import wand
+from topicsieve.llm import jobs, wand
 from topicsieve.llm.decontamination import as_completions, bm25_postings, find_leaks
+from topicsieve.llm.words import Runs, bounds_of
 from topicsieve.sources.tables import local_table
 
 ITEMS = [(no, prose(n, 100 + no), prose(6, 200 + no)) for no, n in enumerate([12, 40, 64, 300] * 5)]
@@ -22,20 +25,87 @@ def benchmark(spark, rows=ITEMS):
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8, 1.0])
 def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypatch, threshold):
     monkeypatch.setattr(wand, "WALKS_PER_STEP", 500)
+    monkeypatch.setattr(wand, "POSTINGS_PER_STEP", 3000)
     draw = np.random.default_rng(0)
     frequency = 1 / np.arange(1, 81)
     impacts = draw.random((101, 80)) * (draw.random((101, 80)) < frequency)
     impacts /= impacts.sum(axis=1, keepdims=True)
     queries = draw.random((300, 90)) < np.append(frequency**0.5, [0.5] * 10)
-    index = wand.BlockMaxIndex.of(*impacts.nonzero(), impacts[impacts.nonzero()])
+    index = wand.BlockMaxIndex.of(*impacts.nonzero(), impacts[impacts.nonzero()], threshold)
     query, term = (np.tile(column, 2) for column in queries.nonzero())
-    found = sorted(index.search(query, term, threshold))
+    found = sorted(zip(*index.search(query, term)))
     scores = queries[:, :80] @ impacts.T
     reaching = list(zip(*np.nonzero(scores >= threshold - 1e-9)))
     assert found and [hit[:2] for hit in found] == reaching
     assert np.allclose([hit[2] for hit in found], [scores[hit[:2]] for hit in found])
 
 
+def test_common_terms_lead_nowhere_and_few_ranges_are_opened():
+    draw = np.random.default_rng(0)
+    entries = [np.unique(draw.zipf(1.15, 40)) for _ in range(5000)]
+    entry, term = np.repeat(range(5000), list(map(len, entries))), np.concatenate(entries)
+    _, term_no, holders = np.unique(term, return_inverse=True, return_counts=True)
+    weight = np.log(5001 / holders)[term_no]
+    index = wand.BlockMaxIndex.of(entry, term, weight / np.bincount(entry, weight)[entry], 0.5)
+    assert not index.leading.sizes[index.terms.get_indexer(range(1, 20))].any()
+    queries = [np.union1d(own, draw.zipf(1.15, 90)) for own in entries[:100]]
+    asked = Runs(index.terms.get_indexer(np.concatenate(queries)), bounds_of([*map(len, queries)]))
+    opened = index._open_ranges(asked.where(asked.values >= 0))
+    assert 100 <= sum(len(query) for query, *_ in opened) < 200
+
+
+def plain_leaks(texts: dict[int, str], items: list[tuple]) -> list[tuple]:
+    """Score every passage against every question, none of which has more than 64 words."""
+
+    def split(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def overlap(part: list[str], around: list[str]) -> float:
+        width = min(len(part), 3)
+        wanted, held = ({*zip(*(own[i:] for i in range(width)))} for own in (part, around))
+        return len(wanted & held) / len(wanted)
+
+    asked = {key: (split(question), split(answer)) for key, question, answer in items}
+    holders = Counter(word for question, _ in asked.values() for word in set(question))
+    mean, weights = sum(len(question) for question, _ in asked.values()) / len(asked), {}
+    for key, (question, _) in asked.items():
+        damping = 1.2 * (0.25 + 0.75 * len(question) / mean)
+        weights[key] = {
+            word: math.log((len(asked) + 1) / (holders[word] + 0.5)) * tf / (tf + damping)
+            for word, tf in Counter(question).items()
+        }
+    best = {}
+    for doc_id, own in zip(texts, map(split, texts.values())):
+        for start in range(0, max(len(own) - 64, 1), 64):
+            passage = set(own[start : start + 128])
+            for key, (question, answer) in asked.items():
+                score = sum(map(weights[key].get, weights[key].keys() & passage))
+                if (share := round(score / sum(weights[key].values()), 6)) >= 0.5:
+                    reach = len(question) + len(answer) + 64
+                    around = own[max(start - reach, 0) : start + 128 + reach]
+                    found = overlap(question, around), overlap(answer, around), share
+                    best[doc_id, key] = max(found, best.get((doc_id, key), found))
+    return [(*pair, *found) for pair, found in best.items() if found[0] >= 0.5]
+
+
+def test_the_job_finds_what_exhaustive_scoring_does(spark, news_dir, texts):
+    items = as_completions(jobs.read(spark, news_dir, "benchmark")).collect()
+    columns = ["doc_id", "item_id", "question_overlap", "answer_overlap", "bm25_share"]
+    assert_rows(jobs.benchmark_leaks(spark, news_dir).select(columns), plain_leaks(texts, items))
+
+
+def test_short_questions_and_scripts_without_spaces_are_reported(spark):
+    # Made-up test items.
+    items = [(1, "Which river runs through the town?", "The long one")]
+    items += [(2, "世界上最高的山峰是哪一座？", "珠穆朗玛峰"), (3, "เมืองหลวงคือที่ไหน", None)]
+    rows = [(1, f"{prose(90)} Which river runs through the town? {prose(90, 1)}")]
+    rows += [(2, "老师问我们世界上最高的山峰是哪一座，答案当然是珠穆朗玛峰了。")]
+    rows += [(3, "ครูถามว่าเมืองหลวงคือที่ไหนครับ"), (4, "这一座山不是很高，上面的世界却是最美的。")]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(1, 1, False, False), (2, 2, True, True), (3, 3, False, True)]
+    assert_rows(leaks.select("doc_id", "item_id", "answer_leaked", "conclusive"), expected)
+
+
 def test_impacts_are_bm25_weights_as_shares(spark):
     rows = [(1, [7, 7, 8]), (2, [8])]
     hashed = local_table(spark, rows, "item_key BIGINT, question ARRAY<BIGINT>")
@@ -53,7 +123,8 @@ def test_planted_items_are_found_wherever_they_stand(spark, shard_words):
     ]
     rows += [(at, prose(500, 3000 + at)) for at in range(140, 200)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark), shard_words=shard_words)
-    assert_rows(leaks.drop("first_word"), [(at, at % 20, 1.0, 1.0, 1.0, True) for at in range(140)])
+    expected = [(at, at % 20, 1.0, 1.0, 1.0, True, True) for at in range(140)]
+    assert_rows(leaks.drop("first_word"), expected)
 
 
 def test_wording_decides_and_the_answer_is_reported_apart(spark):
@@ -76,7 +147,8 @@ def test_odd_rows(spark):
     rows += [(4, "What is it? Seven.")] * 2 + [(5, "What is it? Nothing.")]
     docs = with_clashes(documents(spark, rows), "item_id item_key question")
     leaks = find_leaks(docs, with_clashes(benchmark(spark, items), "text doc_id"), 1.0, 1.0)
-    assert_rows(leaks.select("doc_id", "item_id"), [(3, 1), (None, 1), (4, None), (4, None)])
+    expected = [(3, 1, True), (None, 1, True), (4, None, True), (4, None, True), (5, None, False)]
+    assert_rows(leaks.select("doc_id", "item_id", "conclusive"), expected)
     assert find_leaks(docs, benchmark(spark, [])).count() == 0
     assert find_leaks(documents(spark, []), benchmark(spark, items)).count() == 0
 

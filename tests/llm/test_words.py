@@ -41,3 +41,8 @@ def test_alphanumeric_words_ignore_case_and_punctuation_of_any_script():
 def test_long_words_are_hashed_to_their_last_byte():
     long = ["x" * 5000 + "a", "x" * 5000 + "b", "abcdefgh12345678", "12345678abcdefgh"]
     assert len(set(Words.between_spaces(pa.array(long)).hashes().values)) == 4
+
+
+def test_every_character_of_a_script_without_spaces_is_a_word():
+    hashed = Words.alphanumeric(pa.array(["ab山の山，𠀀x2？", "한국어 😀"])).hashes()
+    assert_same_up_to_naming(lists(hashed), [["ab", "山", "の", "山", "𠀀", "x2"], ["한국어", "😀"]])

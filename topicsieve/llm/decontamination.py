@@ -10,13 +10,14 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.llm.frames import as_lists, map_texts, store, valid_text
+from topicsieve.llm.frames import as_lists, as_runs, join_side, map_texts, store, valid_text
 from topicsieve.llm.wand import BlockMaxIndex
-from topicsieve.llm.words import Runs, Words, owners, ranges
+from topicsieve.llm.words import Runs, Words, changes, owners, ranges, run_bounds
 from topicsieve.sources.tables import local_table
 
 # The usual BM25 parameters: saturation of repeats, and length normalization.
@@ -27,8 +28,9 @@ K1, B = 1.2, 0.75
 PART_WORDS = 64
 
 GRAM_WORDS = 3
+GRAMS_PER_STEP = 2**19
 
-# A few shared trigrams are a common phrase, unless they are the whole item.
+# Fewer shared trigrams could be a common phrase, unless they are the whole item.
 MIN_SHARED_GRAMS = 6
 
 # How far from the question, in words, the answer may begin or end.
@@ -36,16 +38,53 @@ ANSWER_REACH = 64
 
 _LEAKS = (
     "doc_id BIGINT, item_key BIGINT, bm25_share DOUBLE, question_overlap DOUBLE, "
-    "answer_overlap DOUBLE, first_word BIGINT"
+    "answer_overlap DOUBLE, conclusive BOOLEAN, first_word BIGINT"
 )
 
 
-class Item(NamedTuple):
-    """A test item as word hashes."""
-
-    key: int
-    question: np.ndarray
-    answer: np.ndarray
+class _Wordings(NamedTuple):
+    """Questions or answers as their distinct trigrams. A shorter one is one gram of less width."""
+
+    n_words: np.ndarray
+    widths: np.ndarray
+    grams: Runs
+
+    @classmethod
+    def of(cls, words: Runs) -> "_Wordings":
+        widths = words.sizes.clip(1, GRAM_WORDS)
+        groups = [np.flatnonzero(widths == width) for width in range(1, GRAM_WORDS + 1)]
+        grams = (words.take(own).grams(width).distinct() for width, own in enumerate(groups, 1))
+        order = np.argsort(np.concatenate(groups))
+        return cls(words.sizes, widths, reduce(Runs.followed_by, grams).take(order))
+
+    def n_shared(
+        self, item: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """For each ``item``, how many of its grams lie within its own ``words[low:high]``."""
+        counts, size = np.zeros(len(item), np.int64), len(words)
+        for width in np.unique(self.widths[item]):
+            hits = np.flatnonzero(self.widths[item] == width)
+            wanted = pd.Index(self.grams.take(np.unique(item[hits])).values).unique()
+            code = wanted.get_indexer(Runs(words, np.array([0, size])).grams(width).values)
+            at = np.flatnonzero(code >= 0)
+            occurrences = np.append(np.sort(code[at] * size + at), len(wanted) * size)
+            steps = run_bounds(changes(np.cumsum(self.n_words[item[hits]]) // GRAMS_PER_STEP))
+            for some in np.split(hits, steps[1:-1]):
+                grams = self.grams.take(item[some])
+                hit, base = np.repeat(some, grams.sizes), wanted.get_indexer(grams.values) * size
+                first = occurrences[np.searchsorted(occurrences, base + low[hit])] - base
+                counts[some] = Runs(first + width <= high[hit], grams.bounds).sums()
+        return counts
+
+
+class _Shard(NamedTuple):
+    """Some items with the index of their questions' parts, and the item behind each part."""
+
+    index: BlockMaxIndex
+    item_of: np.ndarray
+    keys: np.ndarray
+    questions: _Wordings
+    answers: _Wordings
 
 
 def as_completions(items: DataFrame) -> DataFrame:
@@ -68,7 +107,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document (``doc_id``, ``text``) and test item whose question it holds.
 
-    Case and punctuation are ignored, and texts are searched in full, however long. Null and empty
+    Case and punctuation are ignored, and scripts without spaces are compared by characters.
+    Questions count however short, and texts are searched in full, however long. Null and empty
     texts or questions match nothing, and an empty table on either side gives no rows. Values
     exactly at a threshold count. A repeated item counts once. Repeated documents and null ids are
     reported like any others, and other columns are ignored.
@@ -82,8 +122,9 @@ def find_leaks(
 
     Returns:
         ``doc_id``, ``item_id`` and, for the best passage (the first, on a tie), ``bm25_share``,
-        ``question_overlap``, ``answer_overlap`` (0 without an answer), ``answer_leaked`` and the
-        number of the passage's ``first_word``.
+        ``question_overlap``, ``answer_overlap`` (0 without an answer), ``answer_leaked``, the
+        number of the passage's ``first_word``, and whether the match is ``conclusive``: six shared
+        trigrams or the whole item, which a common phrase is not.
     """
     if min_bm25_share <= 0:
         raise ValueError("min_bm25_share must be positive")
@@ -96,9 +137,9 @@ def find_leaks(
     leaks = [local_table(docs.sparkSession, [], _LEAKS)]
     for shard_no in range(n_shards):
         in_shard = F.pmod("item_key", F.lit(n_shards)) == shard_no
-        if shard := _load_shard(hashed.where(in_shard), postings.where(in_shard)):
-            leaks.append(_search(docs, shard, min_bm25_share, min_overlap))
-    names = store(items.select("item_key", "item_id"))
+        if shard := _load_shard(hashed.where(in_shard), postings.where(in_shard), min_bm25_share):
+            leaks.append(_search(docs, shard, min_overlap))
+    names = join_side(items.select("item_key", "item_id"))
     return (
         reduce(DataFrame.union, leaks)
         .join(names, "item_key")
@@ -110,6 +151,7 @@ def find_leaks(
             "answer_overlap",
             (F.col("answer_overlap") >= min_overlap).alias("answer_leaked"),
             "first_word",
+            "conclusive",
         )
     )
 
@@ -151,47 +193,54 @@ def _hashed_items(items: DataFrame) -> DataFrame:
     return map_texts(texts, hash_words, schema)
 
 
-def _load_shard(hashed: DataFrame, postings: DataFrame) -> tuple[BlockMaxIndex, list[Item]] | None:
-    """A shard's index, and the item behind each of its entries; None for an empty shard."""
-    rows = postings.toArrow().to_pandas()
+def _load_shard(hashed: DataFrame, postings: DataFrame, min_share: float) -> _Shard | None:
+    """None for a shard without items."""
+    rows, items = postings.toArrow().to_pandas(), hashed.toArrow().sort_by("item_key")
     if rows.empty:
         return None
-    items = {row[0]: Item(*row) for row in hashed.toArrow().to_pandas().itertuples(index=False)}
-    entries = rows.groupby(["item_key", "part_no"])
+    entries, keys = rows.groupby(["item_key", "part_no"]), items["item_key"].to_numpy()
     index = BlockMaxIndex.of(
-        entries.ngroup().to_numpy(), rows["term"].to_numpy(), rows["impact"].to_numpy()
+        entries.ngroup().to_numpy(), rows["term"].to_numpy(), rows["impact"].to_numpy(), min_share
     )
-    return index, [items[key] for key, _ in entries.size().index]
-
-
-def _search(
-    docs: DataFrame, shard: tuple[BlockMaxIndex, list[Item]], min_share: float, min_overlap: float
-) -> DataFrame:
-    index, item_of = shard
-
-    def search(chunk: pa.RecordBatch) -> dict:
-        words = Words.alphanumeric(chunk["text"]).hashes()
-        text_no, starts, lengths = _passages(words)
-        retrieved = index.search(owners(lengths), words.values[ranges(starts, lengths)], min_share)
-        best = {}
-        for passage, entry, share in retrieved:
-            text, item = text_no[passage], item_of[entry]
-            own = words.values[words.bounds[text] : words.bounds[text + 1]]
-            first_word = starts[passage] - words.bounds[text]
-            if overlaps := _verify(item, own, first_word, min_overlap):
-                rank = (*overlaps, round(share, 6), -first_word)
-                best[text, item.key] = max(rank, best.get((text, item.key), rank))
-        question, answer, share, before = np.array(list(best.values())).reshape(-1, 4).T
-        return {
-            "doc_id": chunk["doc_id"].take(np.array([text for text, _ in best], np.int64)),
-            "item_key": [key for _, key in best],
-            "bm25_share": share,
-            "question_overlap": question,
-            "answer_overlap": answer,
-            "first_word": -before.astype(np.int64),
-        }
-
-    return store(map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), search, _LEAKS))
+    wordings = (_Wordings.of(as_runs(items[name])) for name in ("question", "answer"))
+    return _Shard(index, np.searchsorted(keys, entries["item_key"].first()), keys, *wordings)
+
+
+def _search(docs: DataFrame, shard: _Shard, min_overlap: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(shard)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return store(map_texts(texts, lambda chunk: _leaks(chunk, shared.value, min_overlap), _LEAKS))
+
+
+def _leaks(chunk: pa.RecordBatch, shard: _Shard, min_overlap: float) -> dict:
+    """Retrieve for every passage, verify around each hit, and keep a text's best for each item."""
+    index, item_of, keys, questions, answers = shard
+    words = Words.alphanumeric(chunk["text"]).hashes()
+    text_no, starts, lengths = _passages(words)
+    passage, entry, share = index.search(owners(lengths), words.values[ranges(starts, lengths)])
+    text, start, item = text_no[passage], starts[passage], item_of[entry]
+
+    reach = questions.n_words[item] + answers.n_words[item] + ANSWER_REACH
+    low = np.maximum(start - reach, words.bounds[text])
+    high = np.minimum(start + 2 * PART_WORDS + reach, words.bounds[text + 1])
+    asked, answered = (own.n_shared(item, words.values, low, high) for own in (questions, answers))
+    n_asked, n_answered = questions.grams.sizes[item], answers.grams.sizes[item]
+    columns = {
+        "text": text,
+        "item_key": keys[item],
+        "question_overlap": asked / n_asked,
+        "answer_overlap": answered / np.maximum(n_answered, 1),
+        "bm25_share": share.round(6),
+        "first_word": start - words.bounds[text],
+        "conclusive": asked + answered >= np.minimum(n_asked + n_answered, MIN_SHARED_GRAMS),
+    }
+    ranks = ["question_overlap", "answer_overlap", "bm25_share", "first_word"]
+    best = (
+        pd.DataFrame(columns)[asked >= min_overlap * n_asked]
+        .sort_values(ranks, ascending=[False, False, False, True])
+        .drop_duplicates(["text", "item_key"])
+    )
+    return {"doc_id": chunk["doc_id"].take(best["text"].to_numpy()), **best}
 
 
 def _passages(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,25 +249,3 @@ def _passages(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text_no = owners(counts)
     starts = words.bounds[text_no] + PART_WORDS * ranges(0, counts)
     return text_no, starts, np.minimum(words.bounds[text_no + 1] - starts, 2 * PART_WORDS)
-
-
-def _verify(
-    item: Item, text: np.ndarray, first_word: int, min_overlap: float
-) -> tuple[float, float] | None:
-    """The overlap of the question and of the answer with a passage's surroundings, if leaked."""
-    reach = len(item.question) + len(item.answer) + ANSWER_REACH
-    around = text[max(first_word - reach, 0) : first_word + 2 * PART_WORDS + reach].tolist()
-    asked, n_asked = _shared_grams(item.question.tolist(), around)
-    if asked < min_overlap * n_asked:
-        return None
-    answered, n_answered = _shared_grams(item.answer.tolist(), around)
-    if asked + answered < min(MIN_SHARED_GRAMS, n_asked + n_answered):
-        return None
-    return asked / n_asked, answered / max(n_answered, 1)
-
-
-def _shared_grams(part: list[int], text: list[int]) -> tuple[int, int]:
-    """How many of a part's distinct trigrams the text holds, and how many there are."""
-    width = min(GRAM_WORDS, len(part))
-    wanted = set(zip(*(part[offset:] for offset in range(width))))
-    return len(wanted.intersection(zip(*(text[offset:] for offset in range(width))))), len(wanted)

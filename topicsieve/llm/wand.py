@@ -3,102 +3,148 @@
 Blocks cover the same ranges of entries in every posting list (Dimopoulos, Nepomnyachiy and Suel,
 2013). With a fixed threshold, each query's walk through each range is then independent of all
 others, so one NumPy operation can move thousands of walks by one pivot.
+
+Most ranges are never opened. An entry's commonest terms cannot reach the threshold by themselves,
+so only its other postings *lead*. A query reads just the leading postings of its terms, which are
+few, and a range is opened only where those and an upper bound on the rest reach the threshold. The
+long lists of common terms are merely probed there. The hits are those of scoring everything.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from topicsieve.llm.words import changes, ranges, run_bounds
+from topicsieve.llm.words import Runs, bounds_of, changes, owners, run_bounds
 
+# A block knows the entries that it lists as the bits of one byte.
 BLOCK_ENTRIES = 8
-WALKS_PER_STEP = 2**14
+
+POSTINGS_PER_STEP = 2**17
+WALKS_PER_STEP = 2**12
+
+# The share of the threshold that an entry's trailing terms stay below. More leaves fewer postings
+# to read, and more ranges to open.
+TRAILING_SHARE = 0.6
 
 # Sums that differ by less than this differ only by rounding.
 ROUNDING = 1e-9
 
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") > 0
+_N_BITS, _LOWEST_BIT = _BITS.sum(axis=1), _BITS.argmax(axis=1)
 
-class BlockMaxIndex(NamedTuple):
-    """Postings in order of term and entry, cut into blocks that know their greatest impact.
 
-    A posting's key is ``term number * width + entry``.
+class BlockMaxIndex(NamedTuple):
+    """Postings in order of term and place, cut into blocks that know their greatest impact.
+
+    Attributes:
+        entries: The entry at each place. They are ordered by their rarest term, so that those which
+            are retrieved together tend to share a range.
+        blocks: Each block's key, ``term number * n_ranges + range number``.
+        leading: For each term, the numbers of its leading postings.
+        trailing: For each place, the sum of its entry's other impacts.
     """
 
+    threshold: float
     terms: pd.Index
-    width: int
-    keys: np.ndarray
+    entries: np.ndarray
+    n_ranges: int
+    places: np.ndarray
     impacts: np.ndarray
-    term_blocks: np.ndarray
-    block_bounds: np.ndarray
-    block_range: np.ndarray
+    blocks: pd.Index
+    block_starts: np.ndarray
+    block_bits: np.ndarray
     block_max: np.ndarray
+    leading: Runs
+    trailing: np.ndarray
 
     @classmethod
-    def of(cls, entry: np.ndarray, term: np.ndarray, impact: np.ndarray) -> "BlockMaxIndex":
-        """Index at least one posting. Entries are numbered from 0."""
-        term_no, terms = pd.factorize(term)
-        width = (int(entry.max()) // BLOCK_ENTRIES + 1) * BLOCK_ENTRIES
-        order = np.lexsort((entry, term_no))
-        keys, impacts = (term_no * width + entry)[order], impact[order]
-        bounds = run_bounds(changes(keys // BLOCK_ENTRIES))
-        block_term, first_entry = np.divmod(keys[bounds[:-1]], width)
+    def of(
+        cls, entry: np.ndarray, term: np.ndarray, impact: np.ndarray, threshold: float
+    ) -> "BlockMaxIndex":
+        """Index at least one posting for a positive threshold."""
+        terms = pd.Series(term).value_counts().index
+        term_no = terms.get_indexer(term)
+        entries = pd.Series(term_no).groupby(entry).max().sort_values(kind="stable").index
+        place, n_ranges = entries.get_indexer(entry), -(-len(entries) // BLOCK_ENTRIES)
+        order = np.lexsort((place, term_no))
+        place, term_no, impact = place[order], term_no[order], impact[order]
+        block = term_no * n_ranges + place // BLOCK_ENTRIES
+        starts = np.flatnonzero(changes(block))
+        leads = pd.Series(impact).groupby(place).cumsum().to_numpy() > TRAILING_SHARE * threshold
         return cls(
-            pd.Index(terms),
-            width,
-            keys,
-            impacts,
-            term_blocks=run_bounds(changes(block_term)),
-            block_bounds=bounds,
-            block_range=first_entry // BLOCK_ENTRIES,
-            block_max=np.maximum.reduceat(impacts, bounds[:-1]),
+            threshold - ROUNDING,
+            terms,
+            entries.to_numpy(),
+            n_ranges,
+            place,
+            impact,
+            blocks=pd.Index(block[starts]),
+            block_starts=starts,
+            block_bits=_as_bits(place, starts),
+            block_max=np.maximum.reduceat(impact, starts),
+            leading=Runs(np.arange(len(place)), bounds_of(np.bincount(term_no))).where(leads),
+            trailing=np.bincount(place, impact * ~leads),
         )
 
-    def search(
-        self, query: np.ndarray, term: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Every query, entry and score where the query's distinct terms reach ``threshold``.
+    def search(self, query: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every query, entry and score where the query's distinct terms reach the threshold.
 
         The two arrays pair query numbers with the terms that those queries hold.
         """
         term_no = self.terms.get_indexer(term)
-        pairs = np.sort((query * len(self.terms) + term_no)[term_no >= 0])
-        query, term_no = np.divmod(pairs[changes(pairs)], len(self.terms))
-        n_ranges, found = self.width // BLOCK_ENTRIES, []
-        steps = run_bounds(changes(query // max(WALKS_PER_STEP // n_ranges, 1)))
+        pairs = np.sort((query << 32 | term_no)[term_no >= 0])
+        pairs = pairs[changes(pairs)]
+        asked = Runs(pairs & 0xFFFFFFFF, bounds_of(np.bincount(pairs >> 32)))
+        found = [(pairs[:0], pairs[:0], np.zeros(0))]
+        for query, range_no, hopeful in self._open_ranges(asked):
+            own = asked.take(query)
+            walk = owners(own.sizes)
+            block = self.blocks.get_indexer(own.values * self.n_ranges + range_no[walk])
+            for hit, slot, score in self._walk(walk[block >= 0], block[block >= 0], hopeful):
+                found.append((query[hit], range_no[hit] * BLOCK_ENTRIES + slot, score))
+        query, place, score = map(np.concatenate, zip(*found))
+        return query, self.entries[place], score
+
+    def _open_ranges(self, asked: Runs) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of queries, each with a range and the bits of its entries that might hit."""
+        loads = Runs(self.leading.sizes[asked.values], asked.bounds).sums()
+        steps = run_bounds(changes(np.cumsum(loads) // POSTINGS_PER_STEP))
+        width = self.n_ranges * BLOCK_ENTRIES
         for start, end in zip(steps[:-1], steps[1:]):
-            firsts = self.term_blocks[term_no[start:end]]
-            n_blocks = self.term_blocks[term_no[start:end] + 1] - firsts
-            block = ranges(firsts, n_blocks)
-            walk = np.repeat((query[start:end] - query[start]) * n_ranges, n_blocks)
-            walk += self.block_range[block]
-            is_live = (np.bincount(walk, self.block_max[block]) >= threshold - ROUNDING)[walk]
-            for number, entry, score in self._walk(walk[is_live], block[is_live], threshold):
-                found.append((query[start] + number // n_ranges, entry, score))
-        return found
-
-    def _walk(self, walk: np.ndarray, block: np.ndarray, threshold: float):
-        """WAND inside the live ranges, with a cursor per block and its maximum as the bound."""
-        at, threshold = self.block_bounds[block], threshold - ROUNDING
-        while len(at):
-            order = np.argsort(walk * self.width + self.keys[at] % self.width)
-            walk, block, at = walk[order], block[order], at[order]
-            entry, is_first = self.keys[at] % self.width, changes(walk)
-            own = np.cumsum(is_first) - 1
-            reach = np.cumsum(self.block_max[block])
-            reach -= (reach - self.block_max[block])[is_first][own]
+            posting, _ = self.leading.take(asked.values[asked.bounds[start] : asked.bounds[end]])
+            query = np.repeat(np.arange(start, end), loads[start:end])
+            number, cells = pd.factorize(query * width + self.places[posting])
+            bounds = np.bincount(number, self.impacts[posting]) + self.trailing[cells % width]
+            cells = np.sort(cells[bounds >= self.threshold])
+            for first in range(0, len(cells), WALKS_PER_STEP):
+                some = cells[first : first + WALKS_PER_STEP]
+                walks, starts = np.unique(some // BLOCK_ENTRIES, return_index=True)
+                yield *np.divmod(walks, self.n_ranges), _as_bits(some, starts)
+
+    def _walk(self, walk: np.ndarray, block: np.ndarray, hopeful: np.ndarray) -> Iterator[tuple]:
+        """WAND inside the open ranges, with a cursor per block and its maximum as the bound.
+
+        A cursor is the bits of the hopeful entries that its block lists and it has not yet passed.
+        """
+        cursor, shape = self.block_bits[block] & hopeful[walk], (len(hopeful), BLOCK_ENTRIES)
+        while len(live := np.flatnonzero(cursor)):
+            walk, block, cursor = walk[live], block[live], cursor[live]
+            cells = walk * BLOCK_ENTRIES + _LOWEST_BIT[cursor]
+            reach = np.bincount(cells, self.block_max[block], np.prod(shape)).reshape(shape)
 
             # The pivot is the first entry at which the cursors so far could reach the threshold.
-            pivots = np.full(own[-1] + 1, self.width)
-            np.minimum.at(pivots, own[reach >= threshold], entry[reach >= threshold])
-            pivot_key = self.keys[at] - entry + pivots[own]
-            behind = entry < pivots[own]
-            at[behind] = np.searchsorted(self.keys, pivot_key[behind])
-
-            ends = self.block_bounds[block + 1]
-            on_pivot = (at < ends) & (self.keys.take(at, mode="clip") == pivot_key)
-            scores = np.bincount(own[on_pivot], self.impacts[at[on_pivot]], len(pivots))
-            hits = scores >= threshold
-            yield from zip(walk[is_first][hits], pivots[hits], scores[hits])
-            at += on_pivot
-            walk, block, at = walk[at < ends], block[at < ends], at[at < ends]
+            pivots = (reach.cumsum(axis=1) < self.threshold).sum(axis=1)
+            bit = 1 << pivots[walk]
+            on = np.flatnonzero(cursor & bit)
+            at = self.block_starts[block[on]] + _N_BITS[self.block_bits[block[on]] & bit[on] - 1]
+            scores = np.bincount(walk[on], self.impacts[at], len(hopeful))
+            hits = np.flatnonzero(scores >= self.threshold)
+            yield hits, pivots[hits], scores[hits]
+            cursor = cursor & -2 * bit
+
+
+def _as_bits(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each run of places within one range, the byte that has their bits set."""
+    return np.bitwise_or.reduceat(1 << places % BLOCK_ENTRIES, starts).astype(np.uint8)

@@ -12,6 +12,25 @@ _GOLDEN, _FIRST, _SECOND = np.array(
 )
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
+# Ranges of code points: general punctuation and symbols, CJK punctuation, and full-width signs.
+WIDE_SIGNS = (
+    (0x2000, 0x303F),
+    (0xFF00, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+)
+
+# Scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and Han.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
+
 
 class Runs(NamedTuple):
     """One run of ``values`` per text: that of text ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -87,9 +106,17 @@ class Words(NamedTuple):
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
-        """The runs of letters and digits, lower-cased, so that case and punctuation don't count."""
+        """The runs of letters and digits, lower-cased, so that case and punctuation don't count.
+
+        In a script without spaces, every character is a word.
+        """
         text = text_bytes(pc.utf8_lower(texts))
-        return cls.marked(text, is_letter(text.values) | within(text.values, "0", "9"))
+        in_word = is_letter(text.values) | within(text.values, "0", "9")
+        at, n_bytes = _characters(text.values, UNSPACED_SCRIPTS)
+        in_word[ranges(at, n_bytes)] = False
+        _, starts, ends = cls.marked(text, in_word)
+        places = np.searchsorted(starts, at)
+        return cls(text, np.insert(starts, places, at), np.insert(ends, places, at + n_bytes))
 
     @classmethod
     def marked(cls, text: Runs, in_word: np.ndarray) -> "Words":
@@ -135,16 +162,25 @@ def within(data: np.ndarray, first: str, last: str) -> np.ndarray:
 def is_letter(data: np.ndarray) -> np.ndarray:
     """Which bytes of lower-cased UTF-8 belong to letters.
 
-    Beyond ASCII, that is all but Latin-1 signs (U+0080 to U+00BF), general punctuation and symbols
-    (U+2000 to U+2FFF) and CJK punctuation (U+3000 to U+303F).
+    Beyond ASCII, that is all but Latin-1 signs (U+0080 to U+00BF) and ``WIDE_SIGNS``.
     """
     letter = (data >= 0x80) | within(data, "a", "z")
     short = np.flatnonzero(data == 0xC2)
-    long = np.flatnonzero((data[:-1] == 0xE2) | ((data[:-1] == 0xE3) & (data[1:] == 0x80)))
-    letter[np.concatenate([short, short + 1, long, long + 1, long + 2])] = False
+    letter[np.concatenate([short, short + 1, ranges(*_characters(data, WIDE_SIGNS))])] = False
     return letter
 
 
+def _characters(data: np.ndarray, blocks: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the byte count of each character in ascending ranges from U+0800 on."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data.take(at + step, mode="clip").astype(np.int64) for step in range(4))
+    is_long = lead >= 0xF0
+    points = (lead & 0x0F) << 18 | (rest[0] & 0x3F) << 12 | (rest[1] & 0x3F) << 6 | rest[2] & 0x3F
+    edges = np.add(blocks, [0, 1]).ravel()
+    inside = np.searchsorted(edges, np.where(is_long, points, points >> 6), side="right") % 2 == 1
+    return at[inside], 3 + is_long[inside]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     mixed = values.view(np.uint64)
