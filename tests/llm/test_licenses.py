@@ -1,40 +1,100 @@
-"""License scans: spans, edited texts, and the alignment against a full table."""
+"""License scans: spans, names, edited texts, and the results of aligning without any index."""
 
 import random
+import re
 
 import numpy as np
-import pyarrow as pa
+import pytest
 
-from tests.llm.texts import documents, prose, with_clashes
-from topicsieve.llm.license_texts import MIT_TEXT, STANDARD_TEMPLATES, Template
-from topicsieve.llm.licenses import align, fingerprint_index, scan_licenses
-from topicsieve.llm.words import Runs, Words
+from tests.comparing import assert_rows
+from tests.llm.texts import documents, prose, with_clashes, words
+from topicsieve.llm import jobs
+from topicsieve.llm.license_texts import GNU_HEADER, MIT_TEXT, STANDARD_TEMPLATES, Template
+from topicsieve.llm.licenses import Pattern, align, fingerprint_index, scan_licenses
+from topicsieve.llm.words import Runs
 
 
-def smith_waterman(template: list[int], text: list[int]) -> int:
-    table = np.zeros((len(template) + 1, len(text) + 1), int)
-    for i, wanted in enumerate(template):
-        for j, word in enumerate(text):
-            paired = table[i, j] + (2 if word == wanted else -1)
-            table[i + 1, j + 1] = max(0, paired, table[i, j + 1] - 1, table[i + 1, j] - 1)
-    return table.max()
+def split(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
 
 
-def test_a_wide_band_scores_like_the_full_alignment():
+WORDINGS = {template: split(template.wording) for template in STANDARD_TEMPLATES}
+
+
+def full_alignment(template: Template, text: list[str]) -> tuple[int, int]:
+    """The score and matched words of the best chain of equal words that keeps the names whole."""
+    wording, required, glued = split(template.wording), set(), set()
+    for name in map(split, template.names):
+        start = next(i for i in range(len(wording)) if wording[i : i + len(name)] == name)
+        required.update(range(start, start + len(name)))
+        glued.update(range(start + 1, start + len(name)))
+    chains = {}
+    for i, wanted in enumerate(wording):
+        longer = {}
+        for j in (j for j, word in enumerate(text) if word == wanted):
+            options = [(0, 0)] * (i <= min(required, default=i)) + [
+                (score - (j - last + 4) * (last < j - 1), n)
+                for last, (score, n) in chains.items()
+                if last == j - 1 or (last < j and i not in glued)
+            ]
+            if options:
+                longer[j] = max(options)[0] + 8, max(options)[1] + 1
+        chains = {} if i in required else chains
+        chains |= {j: max(own, chains.get(j, own)) for j, own in longer.items()}
+    return max([(0, 0), *chains.values()])
+
+
+def best_license(text: str) -> tuple[str, int] | None:
+    own, found = split(text), []
+    present = set(own)
+    for no, (template, wording) in enumerate(WORDINGS.items()):
+        size = len(wording)
+        if sum(word in present for word in wording) >= 0.8 * size:
+            score, n = full_alignment(template, own)
+            found += [(score, n - size, no, template.license_id, n)] * (n >= 0.8 * size)
+    return max(found)[-2:] if found else None
+
+
+@pytest.mark.parametrize("names", [(), ("a b c", "d d")])
+def test_a_wide_band_scores_like_the_full_alignment(names):
     draw = random.Random(0)
-    template = draw.choices(range(4), k=15)
-    texts = [draw.choices(range(4), k=25) for _ in range(40)]
-    runs = Runs(np.concatenate(texts), np.arange(41) * 25)
-    score, _, first, last = align(np.array(template), runs, np.arange(40), runs.bounds[:-1], 30)
-    assert score.tolist() == [smith_waterman(template, text) for text in texts]
-    spans = [runs.values[start : end + 1].tolist() for start, end in zip(first, last)]
-    assert score.tolist() == [smith_waterman(template, span) for span in spans]
+    template = Template("made-up", "text", "b a a b c c a d b d d a c", names)
+    texts = [draw.choices("abcd", k=40) for _ in range(40)]
+    hashed = [Pattern.of(Template("made-up", "text", " ".join(text))).words for text in texts]
+    text_no, shift = np.divmod(np.arange(40 * 60), 60)
+    runs = Runs(np.concatenate(hashed), np.arange(41) * 40)
+    score, _, first, _ = align(Pattern.of(template), runs, text_no, 40 * text_no + shift - 15, 1).T
+    best = [score[first // 40 == no].max(initial=0) for no in range(40)]
+    assert any(best) and best == [full_alignment(template, text)[0] for text in texts]
+
+
+def test_every_template_is_winnowed_to_a_fingerprint_in_each_window():
+    patterns = list(map(Pattern.of, STANDARD_TEMPLATES))
+    for no, places in fingerprint_index(patterns).groupby("template_no")["place"]:
+        n_pairs = len(patterns[no].words) - 1
+        assert np.diff([-1, *places, n_pairs]).max() <= 3 and len(places) < n_pairs
 
 
-def test_winnowing_keeps_a_fingerprint_in_every_window():
-    wording = Words.alphanumeric(pa.array([MIT_TEXT])).hashes()
-    places = fingerprint_index(wording)["place"]
-    assert np.diff(places).max() <= 4 and len(places) < len(wording.values) / 2
+def test_edited_templates_are_found_as_by_full_alignment(spark):
+    draw, texts = random.Random(0), []
+    for template in STANDARD_TEMPLATES * 2 + STANDARD_TEMPLATES[:10] * 8:
+        own = split(template.wording)
+        for _ in range(draw.randint(1, 1 + len(own) // 6)):
+            at = draw.randrange(len(own))
+            own[at : at + draw.randint(0, 2)] = words(draw.choice([0, 0, 1, 1, 2, 6, 30]), at)
+        texts.append(f"{prose(20)} {' '.join(own)} {prose(20, 1)}")
+    expected = {(no, *best) for no, best in enumerate(map(best_license, texts)) if best}
+    matches = scan_licenses(documents(spark, enumerate(texts)))
+    found = set(map(tuple, matches.select("doc_id", "license_id", "n_matched").collect()))
+    assert len(expected) > 100 and len(found & expected) >= 0.97 * len(expected)
+    assert {no for no, *_ in found} <= {no for no, *_ in expected}
+
+
+def test_the_job_finds_what_aligning_every_line_does(spark, news_dir, texts):
+    lines = [(no, line) for no, text in texts.items() for line in text.split("\n")]
+    expected = [(no, *best) for no, line in lines if (best := best_license(line))]
+    matches = jobs.license_matches(spark, news_dir)
+    assert_rows(matches.select("doc_id", "license_id", "n_matched"), expected)
 
 
 def test_every_template_is_found_as_itself_with_its_span(spark):
@@ -43,7 +103,7 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
     rows = [(no, f"{before}{wording.upper()}. {prose(9)}") for no, wording in enumerate(wordings)]
     found = sorted(scan_licenses(documents(spark, rows)).drop("n_matched").collect())
     assert found == [
-        (no, own.license_id, own.kind, 1.0, len(before), len(before) + len(wordings[no]))
+        (no, own.license_id, own.kind, 1.0, len(before), len(before) + len(wordings[no]), 1.0)
         for no, own in enumerate(STANDARD_TEMPLATES)
     ]
 
@@ -55,6 +115,36 @@ def test_an_edited_text_is_found_and_a_fragment_or_another_name_is_not(spark):
     assert (match.doc_id, match.license_id) == (1, "MIT") and 0.95 < match.coverage < 1
 
 
+def test_a_short_notice_may_lack_a_word_and_a_long_text_may_be_interrupted(spark):
+    rows = [(0, "Licensed under Apache License, Version 2.0")]
+    rows += [(n, MIT_TEXT.replace("The above", f"{prose(n)} The above")) for n in (70, 400)]
+    size = len(split(MIT_TEXT))
+    expected = [(0, "Apache-2.0", 7 / 8, 1.0)]
+    expected += [(n, "MIT", 1.0, size / (size + n)) for n in (70, 400)]
+    matches = scan_licenses(documents(spark, rows))
+    assert_rows(matches.select("doc_id", "license_id", "coverage", "span_share"), expected)
+
+
+def test_a_word_inside_the_name_makes_it_another_license(spark):
+    cases = {
+        GNU_HEADER.format("GNU Affero General Public License", "version 3"): "AGPL-3.0",
+        GNU_HEADER.format("GNU Lesser General Public License", "version 2.1"): "LGPL-2.1",
+        GNU_HEADER.format("GNU Library General Public License", "version 2"): None,
+        GNU_HEADER.format("GNU General Public License", "version 1"): None,
+        "Licensed under CC BY-SA 3.0": None,
+        "Licensed under the Apache License, Version 1.1": None,
+    }
+    matches = scan_licenses(documents(spark, enumerate(cases)), min_coverage=0.5)
+    expected = [(no, name) for no, name in enumerate(cases.values()) if name]
+    assert_rows(matches.select("doc_id", "license_id"), expected)
+
+
+@pytest.mark.parametrize("parts", [("Free",), ("Free for all", ("for none",))])
+def test_a_template_that_could_never_match_is_refused(parts):
+    with pytest.raises(ValueError, match="made-up"):
+        Pattern.of(Template("made-up", "notice", *parts))
+
+
 def test_odd_rows(spark):
     notice = "All rights reserved. "
     rows = [(1, None), (2, ""), (3, notice * 3), (4, f"{prose(200_000)} {notice}"), (None, notice)]

@@ -4,33 +4,38 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording by which a license shows in a text. Its ``kind`` is text, header, notice or tag."""
+    """A wording by which a license shows in a text. Its ``kind`` is text, header, notice or tag.
+
+    ``names`` are the phrases of the wording that tell this license from others. A match must hold
+    the first occurrence of each, word for word.
+    """
 
     license_id: str
     kind: str
     wording: str
+    names: tuple[str, ...] = ()
 
 
-# The usual names of common licenses, by SPDX identifier.
+# The usual names and versions of common licenses, by SPDX identifier.
 NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC0-1.0": "CC0 1.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
+    "AGPL-3.0": ("GNU Affero General Public License", "version 3"),
+    "Apache-2.0": ("Apache License", "version 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC0-1.0": ("CC0 1.0",),
+    "GPL-2.0": ("GNU General Public License", "version 2"),
+    "GPL-3.0": ("GNU General Public License", "version 3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.1": ("GNU Lesser General Public License", "version 2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "version 3"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License", "version 2.0"),
 }
 
 # The published wordings of some licenses and of their file headers.
@@ -83,13 +88,13 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
-GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version.
+GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the {0}
+as published by the Free Software Foundation, either {1} of the License, or (at your option) any
+later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for
+more details.
 """
 
 MPL_HEADER = """
@@ -97,19 +102,36 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+
+def _notice(verb: str, names: tuple[str, ...]) -> str:
+    article = "the " if names[0].endswith("License") else ""
+    return f"{verb} under {article}{', '.join(names)}"
+
+
 STANDARD_TEMPLATES = (
-    Template("Apache-2.0", "header", APACHE_HEADER),
+    Template("Apache-2.0", "header", APACHE_HEADER, NAMES["Apache-2.0"]),
     Template("BSD-2-Clause", "text", BSD_TEXT.format(third_clause="")),
-    Template("BSD-3-Clause", "text", BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE)),
-    Template("GPL-2.0", "header", GPL_HEADER.format(version=2)),
-    Template("GPL-3.0", "header", GPL_HEADER.format(version=3)),
+    Template(
+        "BSD-3-Clause",
+        "text",
+        BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE),
+        ("endorse or promote",),
+    ),
+    *(
+        Template(spdx_id, "header", GNU_HEADER.format(*names), names)
+        for spdx_id, names in NAMES.items()
+        if "GPL" in spdx_id
+    ),
     Template("MIT", "text", MIT_TEXT),
-    Template("MPL-2.0", "header", MPL_HEADER),
+    Template("MPL-2.0", "header", MPL_HEADER, ("Mozilla Public License", "2.0")),
     Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved"),
-    *(Template(spdx_id, "tag", f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
     *(
-        Template(spdx_id, "notice", f"{verb} under {name}")
-        for spdx_id, name in NAMES.items()
+        Template(spdx_id, "tag", f"SPDX-License-Identifier: {spdx_id}", (spdx_id,))
+        for spdx_id in NAMES
+    ),
+    *(
+        Template(spdx_id, "notice", _notice(verb, names), names)
+        for spdx_id, names in NAMES.items()
         for verb in ("distributed", "licensed", "released")
     ),
 )

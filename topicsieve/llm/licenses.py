@@ -1,11 +1,15 @@
 """Finding license texts and notices: fingerprints pick the places, and alignment measures them.
 
 Templates are winnowed (Schleimer, Wilkerson and Aiken, 2003) into an inverted index, which is
-broadcast. Every word trigram of every text is looked up in it. Hits that agree on where a template
-would start form a candidate, and a Smith-Waterman alignment in a band around that diagonal tells
-how much of the template is there. The corpus is read once and never shuffled.
+broadcast. Every pair of neighbouring words of every text is looked up in it. Hits that agree on
+where a template would start form a *piece*. The template is then aligned within bands around all
+its pieces at once, so an alignment can pass from one band to the next across a long insertion.
+
+One rule serves templates of every length: enough of the words must be there, and those that name
+the license must be there unbroken. The corpus is read once and never shuffled.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,32 +22,56 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.frames import map_texts
 from topicsieve.llm.license_texts import STANDARD_TEMPLATES, Template
-from topicsieve.llm.words import Runs, Words, changes, run_bounds
+from topicsieve.llm.words import Runs, Words, changes, ranges
 
-GRAM_WORDS = 3
-WINNOW_WINDOW = 4
-MIN_FINGERPRINT_SHARE = 0.2
-MAX_BAND = 64
+GRAM_WORDS = 2
+WINNOW_WINDOW = 3
 MAX_TEMPLATE_WORDS = 2**20
-CANDIDATES_PER_ALIGNMENT = 4096
 
-# In a shorter template one word can name another license, so all of its words must be found.
-WHOLE_BELOW_WORDS = 16
+# A piece holds this share of a template's fingerprints, on diagonals at most this far apart.
+MIN_FINGERPRINT_SHARE = 0.05
+MAX_DRIFT = 4
+
+# What a matched word scores, and what a run of other words in the text costs beside 1 for each.
+# Leaving out words of the template is free, as the coverage accounts for those.
+MATCH = 8
+GAP_OPENING = 5
+
+_NO_ALIGNMENT = -(2**60)
+_TEXTS_APART = 2**40
+
+
+class Pattern(NamedTuple):
+    """A template's word hashes, which of them are in a name, and which continue one."""
+
+    words: np.ndarray
+    is_required: np.ndarray
+    is_glued: np.ndarray
 
-# A cell of the alignment packs its score, matched words and first word into one integer, in that
-# order of significance. Taking maxima then carries all three along, and no traceback is needed.
-_FIELD = 2**21
-_MATCH = 2 * _FIELD**2 + _FIELD
-_PENALTY = _FIELD**2
+    @classmethod
+    def of(cls, template: Template) -> "Pattern":
+        """Raises ValueError if the wording is a single word or lacks one of its names."""
+        hashed = Words.alphanumeric(pa.array([template.wording, *template.names])).hashes()
+        words, *names = np.split(hashed.values, hashed.bounds[1:-1])
+        if len(words) < GRAM_WORDS:
+            raise ValueError(f"a template of {template.license_id} has under {GRAM_WORDS} words")
+        pattern = cls(words, *np.zeros((2, len(words)), bool))
+        for name in names:
+            places = np.flatnonzero((sliding_window_view(words, len(name)) == name).all(axis=1))
+            if not len(places):
+                raise ValueError(f"a template of {template.license_id} lacks one of its names")
+            pattern.is_required[places[0] : places[0] + len(name)] = True
+            pattern.is_glued[places[0] + 1 : places[0] + len(name)] = True
+        return pattern
 
 
 class Match(NamedTuple):
     """An aligned template, with the span as word numbers in the chunk. Better ones sort higher."""
 
     score: int
-    n_matched: int
+    less_missing: int
     template_no: int
-    text_no: int
+    n_matched: int
     first_word: int
     last_word: int
 
@@ -53,112 +81,135 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each place where a document (``doc_id``, ``text``) holds a template.
 
-    Case, punctuation and line breaks are ignored. Of overlapping matches the best aligned stays,
-    and on a tie the later template. Texts are searched in full, however long; null and empty ones,
-    like an empty table, give no rows. Repeated rows and null ids are reported like any others.
-    Other columns are ignored.
+    That takes ``min_coverage`` of the template's words, in order, and all its ``names`` without an
+    inserted word. Elsewhere an insertion may be about eight times as long as the text that it cuts
+    off. Case, punctuation and line breaks are ignored. Of overlapping matches the best aligned
+    stays; on a tie the more complete one, and then the later template. Texts are searched in full,
+    however long; null and empty ones, like an empty table, give no rows. Repeated rows and null ids
+    are reported like any others. Other columns are ignored.
 
     Returns:
         ``doc_id``, ``license_id``, the template's ``kind``, ``n_matched`` words, their share of the
-        template (``coverage``), and the span ``text[span_start:span_end]`` in code points.
+        template (``coverage``), the span ``text[span_start:span_end]`` in code points, and the
+        matched share of its words (``span_share``).
     """
-    texts = pa.array([own.wording for own in templates], pa.string())
-    wordings = Words.alphanumeric(texts).hashes()
-    if len(wordings.values) > MAX_TEMPLATE_WORDS:
+    patterns = list(map(Pattern.of, templates))
+    sizes = np.array([len(pattern.words) for pattern in patterns], np.int64)
+    if sizes.sum() > MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
-    index = fingerprint_index(wordings)
+    index = fingerprint_index(patterns)
     license_ids, kinds = [own.license_id for own in templates], [own.kind for own in templates]
 
     def scan(chunk: pa.RecordBatch) -> dict:
         words = Words.alphanumeric(chunk["text"])
-        matches = _without_overlaps(_matches(words.hashes(), wordings, index, min_coverage))
+        matches = _without_overlaps(_matches(words.hashes(), patterns, index, min_coverage))
         found = Match(*np.array(matches, np.int64).reshape(-1, len(Match._fields)).T)
+        text_no = np.searchsorted(words.bounds, found.first_word, side="right") - 1
         return {
-            "doc_id": chunk["doc_id"].take(found.text_no),
+            "doc_id": chunk["doc_id"].take(text_no),
             "license_id": [license_ids[number] for number in found.template_no],
             "kind": [kinds[number] for number in found.template_no],
             "n_matched": found.n_matched,
-            "coverage": found.n_matched / wordings.sizes[found.template_no],
-            "span_start": _code_points(words.text, found.text_no, words.starts[found.first_word]),
-            "span_end": _code_points(words.text, found.text_no, words.ends[found.last_word]),
+            "coverage": found.n_matched / sizes[found.template_no],
+            "span_start": _code_points(words.text, text_no, words.starts[found.first_word]),
+            "span_end": _code_points(words.text, text_no, words.ends[found.last_word]),
+            "span_share": found.n_matched / (found.last_word - found.first_word + 1),
         }
 
     schema = (
         "doc_id BIGINT, license_id STRING, kind STRING, n_matched BIGINT, coverage DOUBLE, "
-        "span_start BIGINT, span_end BIGINT"
+        "span_start BIGINT, span_end BIGINT, span_share DOUBLE"
     )
     return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), scan, schema)
 
 
-def fingerprint_index(wordings: Runs) -> pd.DataFrame:
-    """The least ``fingerprint`` of every window of trigrams, with ``template_no`` and ``place``.
+def fingerprint_index(patterns: Sequence[Pattern]) -> pd.DataFrame:
+    """The least ``fingerprint`` of every window of word pairs, with ``template_no`` and ``place``.
 
-    Any run of six words that a text shares with a template holds one. Short templates keep all
-    their trigrams.
+    Any run of four words that a text shares with a template holds one. Pairs inside a name count
+    as least, so a name of two words or more holds one too.
     """
-    grams, rows = wordings.grams(GRAM_WORDS), []
-    for number in np.flatnonzero(grams.sizes):
-        own = grams.values[grams.bounds[number] : grams.bounds[number + 1]]
-        width = 1 if wordings.sizes[number] < WHOLE_BELOW_WORDS else WINNOW_WINDOW
-        least = sliding_window_view(own, width).argmin(axis=1)
-        rows += [(own[place], number, place) for place in np.unique(least + np.arange(len(least)))]
+    rows = []
+    for number, (words, _, is_glued) in enumerate(patterns):
+        grams = Runs(words, np.array([0, len(words)])).grams(GRAM_WORDS).values
+        ranks = np.lexsort((grams, ~is_glued[1:])).argsort()
+        least = sliding_window_view(ranks, min(WINNOW_WINDOW, len(ranks))).argmin(axis=1)
+        rows += [(grams[at], number, at) for at in np.unique(least + np.arange(len(least)))]
     return pd.DataFrame(rows, columns=["fingerprint", "template_no", "place"], dtype=np.int64)
 
 
 def align(
-    template: np.ndarray, texts: Runs, text_no: np.ndarray, diagonal: np.ndarray, band: int
-) -> tuple[np.ndarray, ...]:
-    """Align one template locally, within ``band`` words of each of several diagonals at once.
+    pattern: Pattern, texts: Runs, text_no: np.ndarray, diagonal: np.ndarray, min_matched: int
+) -> np.ndarray:
+    """Align one template along the given lanes, which ascend by text and diagonal.
+
+    A lane pairs the template's word ``i`` with the chunk's word ``diagonal + i``. It holds the best
+    alignment whose last matched word of the text is there.
 
-    A match scores 2; a changed, added or missing word costs 1. Returns each best alignment's score,
-    matched words, first word and last word.
+    Returns:
+        A row of score, matched words, first word and last word for the best alignment from each
+        first word, among those that hold all names and ``min_matched`` words.
     """
-    lanes = np.arange(2 * band + 1)
-    origin, ramp = diagonal - band, lanes * _PENALTY
-    low, high = texts.bounds[text_no, None], texts.bounds[text_no + 1, None]
-    row = np.zeros((len(diagonal), len(lanes)), np.int64)
-    best, last = np.zeros((2, len(diagonal)), np.int64)
-    for place, word in enumerate(template):
-        at = origin[:, None] + place + lanes
-        is_equal = (texts.values.take(at, mode="clip") == word) & (at >= low) & (at < high)
-        above = row
-        row = np.maximum(above, place + lanes) + np.where(is_equal, _MATCH, -_PENALTY)
-        row[:, :-1] = np.maximum(row[:, :-1], above[:, 1:] - _PENALTY)
-        row = np.maximum.accumulate(row + ramp, axis=1) - ramp
-        last = np.where(row.max(axis=1) > best, place + row.argmax(axis=1), last)
-        best = np.maximum(best, row.max(axis=1))
-    return best // _FIELD**2, best // _FIELD % _FIELD, origin + best % _FIELD, origin + last
+    ramp, lanes = text_no * _TEXTS_APART + diagonal, np.arange(len(diagonal))
+    low, high = texts.bounds[text_no], texts.bounds[text_no + 1]
+    has_next = np.diff(ramp, append=ramp[-1]) == 1
+    names_before = np.cumsum(pattern.is_required) - pattern.is_required
+    names_after = pattern.is_required.sum() - np.cumsum(pattern.is_required)
+    cells, found = np.full((3, len(lanes)), _NO_ALIGNMENT), []
+    for place, (word, is_required, is_glued) in enumerate(zip(*pattern)):
+        at = diagonal + place
+        equal = lanes[(texts.values.take(at, mode="clip") == word) & (at >= low) & (at < high)]
+        best = cells[:, equal]
+        if not is_glued:
+            lifted = cells[0] + ramp
+            records = lanes * (lifted == np.maximum.accumulate(lifted))
+            source = np.maximum.accumulate(records)[equal]
+            gapped = cells[:, source]
+            gapped[0] -= GAP_OPENING + ramp[equal] - ramp[source]
+            best = np.where(gapped[0] > best[0], gapped, best)
+        if not names_before[place]:
+            best = np.where(best[0] > 0, best, np.outer([0, 0, 1], at[equal]))
+        best += [[MATCH], [1], [0]]
+        cells = np.where(has_next & ~is_required, np.roll(cells, -1, axis=1), _NO_ALIGNMENT)
+        cells[:, equal] = np.where(best[0] >= cells[0, equal], best, cells[:, equal])
+        if not names_after[place]:
+            found.append(np.vstack([best, at[equal]])[:, (best[0] > 0) & (best[1] >= min_matched)])
+    found = np.hstack(found)
+    found = found[:, np.lexsort((found[3], -found[0], found[2]))]
+    return found[:, changes(found[2])].T
 
 
 def _matches(
-    texts: Runs, wordings: Runs, index: pd.DataFrame, min_coverage: float
+    texts: Runs, patterns: Sequence[Pattern], index: pd.DataFrame, min_coverage: float
 ) -> Iterator[Match]:
-    n_fingerprints = np.bincount(index["template_no"])
-    for number, hits in _hits(texts, index).groupby("template_no"):
-        template = wordings.values[wordings.bounds[number] : wordings.bounds[number + 1]]
-        band = min(max(len(template) // 3, 2), MAX_BAND)
-        needed = len(template) * (1 if len(template) < WHOLE_BELOW_WORDS else min_coverage)
-        text_no, diagonal = hits["text_no"].to_numpy(), hits["diagonal"].to_numpy()
-        bounds = run_bounds(changes(text_no) | (np.diff(diagonal, prepend=0) > band))
-        middles = (bounds[:-1] + bounds[1:]) // 2
-        candidates = middles[np.diff(bounds) >= MIN_FINGERPRINT_SHARE * n_fingerprints[number]]
-        for start in range(0, len(candidates), CANDIDATES_PER_ALIGNMENT):
-            some = candidates[start : start + CANDIDATES_PER_ALIGNMENT]
-            aligned = align(template, texts, text_no[some], diagonal[some], band)
-            for text, score, n_matched, first, last in zip(text_no[some], *aligned):
-                if n_matched >= needed:
-                    yield Match(score, n_matched, number, text, first, last)
-
-
-def _hits(texts: Runs, index: pd.DataFrame) -> pd.DataFrame:
-    """The texts' trigrams that are fingerprints, ordered by where their template would start."""
+    for number, pieces in _pieces(texts, index).groupby("template_no"):
+        size = len(patterns[number].words)
+        needed = math.ceil(round(min_coverage * size, 9))
+        band = size - min(needed, size) + MAX_DRIFT
+        text_no, low, high = pieces[["text_no", "low", "high"]].to_numpy().T
+        firsts = text_no * _TEXTS_APART + _TEXTS_APART // 2 + low - band
+        lanes = np.unique(ranges(firsts, high - low + 2 * band + 1))
+        text_no, diagonal = lanes // _TEXTS_APART, lanes % _TEXTS_APART - _TEXTS_APART // 2
+        for score, n_matched, *span in align(patterns[number], texts, text_no, diagonal, needed):
+            yield Match(score, n_matched - size, number, n_matched, *span)
+
+
+def _pieces(texts: Runs, index: pd.DataFrame) -> pd.DataFrame:
+    """Each piece's ``template_no`` and ``text_no``, and its diagonals from ``low`` to ``high``."""
     grams = texts.grams(GRAM_WORDS)
     at = np.flatnonzero(pd.Series(grams.values).isin(index["fingerprint"]))
     text_no = np.searchsorted(grams.bounds, at, side="right") - 1
     word = at - grams.bounds[text_no] + texts.bounds[text_no]
     hits = pd.DataFrame({"fingerprint": grams.values[at], "text_no": text_no, "word": word})
     hits = hits.merge(index, on="fingerprint")
-    return hits.assign(diagonal=hits["word"] - hits["place"]).sort_values(["text_no", "diagonal"])
+    hits["diagonal"] = hits["word"] - hits["place"]
+    hits = hits.sort_values(["template_no", "text_no", "diagonal"])
+    hits["piece"] = (hits["diagonal"].diff() > MAX_DRIFT).cumsum()
+    pieces = hits.groupby(["template_no", "text_no", "piece"], as_index=False).agg(
+        low=("diagonal", "min"), high=("diagonal", "max"), n_found=("place", "nunique")
+    )
+    n_fingerprints = np.bincount(index["template_no"])[pieces["template_no"]]
+    return pieces[pieces["n_found"] >= MIN_FINGERPRINT_SHARE * n_fingerprints]
 
 
 def _without_overlaps(matches: Iterator[Match]) -> list[Match]:
