@@ -1,17 +1,27 @@
 """Each kind of evidence decides where the others say little."""
 
+import math
+import pickle
 import random
+import re
+from collections import Counter, defaultdict
 from itertools import product
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
+from tests.comparing import assert_rows
 from tests.llm.texts import SYLLABLES, by_id, prose, with_clashes
-from topicsieve.llm.language_id import identify_languages, train_language_model
+from topicsieve.llm import trigrams
+from topicsieve.llm.language_id import identify_languages
+from topicsieve.llm.trigrams import train_language_model
+from topicsieve.operators.lookup import BUDGET_SETTING
 from topicsieve.sources.tables import local_table
 
 # A word that is equally common in every made-up language.
 NEUTRAL = "kiwi"
+EXAMPLES = [(lang, f"{prose(200, n, lang)} {NEUTRAL}") for lang in SYLLABLES for n in range(40)]
 
 
 def examples(spark, rows):
@@ -24,8 +34,7 @@ def pages_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, f"{prose(200, n, lang)} {NEUTRAL}") for lang in SYLLABLES for n in range(40)]
-    return train_language_model(examples(spark, rows + [(None, "x"), ("EN-gb", None)]))
+    return train_language_model(examples(spark, EXAMPLES + [(None, "x"), ("EN-gb", None)]))
 
 
 def test_evidence_is_fused(spark, model):
@@ -51,6 +60,56 @@ def test_evidence_is_fused(spark, model):
     assert found[-1].confidence > found[-2].confidence and not found[-6].accepted
 
 
+def plain_identification(rows: list[tuple]) -> list[tuple]:
+    """Bayes' rule with every language kept for every page. Hosts look like ``a.name.suffix``."""
+
+    def buckets(text: str) -> list[int]:
+        padded = [b"\0" + word.encode() + b"\0" for word in re.findall(r"\w+", text)]
+        triples = [own[i : i + 3] for own in padded for i in range(len(own) - 2)]
+        return [int.from_bytes(own, "big") * 0x9E3779B1 % 2**32 >> 17 for own in triples]
+
+    def groups(declared: str | None, host: str) -> list[tuple]:
+        labels = host.split(".")
+        return [(), tuple(labels[2:]), tuple(labels[1:]), tuple(labels), ("declared", declared)]
+
+    def leaning(prior: np.ndarray, lang: str | None, trust: float) -> np.ndarray:
+        return (1 - trust) * prior + trust * (np.array(names) == lang) if lang else prior
+
+    names, counts, votes, tallies = ["und", "de", "en", "fr"], defaultdict(Counter), {}, Counter()
+    for lang, text in EXAMPLES:
+        counts[lang].update(buckets(text))
+    sizes = {lang: counts[lang].total() + 0.05 * 2**15 for lang in names}
+    for no, text, declared, host in rows:
+        own = buckets(text)
+        logs = [sum(math.log((counts[n][b] + 0.05) / sizes[n]) for b in own) for n in names]
+        odds = np.exp((np.array(logs) - max(logs)) / math.sqrt(len(own)))
+        votes[no] = odds / odds.sum()
+        for group in groups(declared, host):
+            tallies[group] = tallies[group] + votes[no]
+    results = []
+    for no, _, declared, host in rows:
+        everyone, *site, claims = (tallies[group] - votes[no] for group in groups(declared, host))
+        corpus = (everyone + 5 / 4) / (everyone.sum() + 5)
+        prior = leaning(corpus, {"at": "de", "jp": "und"}.get(host[-2:]), 0.7)
+        for others in site:
+            prior = (others + 5 * prior) / (others.sum() + 5)
+        given = leaning(corpus, {"xx": "und"}.get(declared, declared), 0.9)
+        given = (claims + 5 * given) / (claims.sum() + 5) if declared else given
+        odds = votes[no] * prior * given / corpus
+        results.append((no, names[odds.argmax()], float(odds.max() / odds.sum())))
+    return results
+
+
+def test_sparse_votes_give_the_posteriors_of_the_dense_formula(spark, model):
+    draw, rows = random.Random(0), []
+    for no in range(300):
+        text = f"{NEUTRAL} {prose(draw.choice([0, 0, 1, 2, 30]), no, draw.choice([*SYLLABLES]))}"
+        host = ".".join(map(draw.choice, ["abc", "defgh", ["at", "jp", "example"]]))
+        rows.append((no, text, draw.choice([None, "xx", *SYLLABLES]), host))
+    found = identify_languages(model, pages_of(spark, rows))
+    assert_rows(found.select("doc_id", "language", "confidence"), plain_identification(rows))
+
+
 def test_a_page_does_not_vote_for_itself(spark, model):
     def confidence(host: str | None) -> float:
         return identify_languages(model, pages_of(spark, [(1, NEUTRAL, None, host)])).first()[2]
@@ -80,12 +139,20 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert (row.language, row.confidence, row.accepted) == ("aa", 0.5, False)
 
 
-def test_the_rarest_of_hundreds_of_languages_are_identified(spark):
+def test_thousands_of_languages_are_all_identified_within_the_budget(spark, configure, monkeypatch):
+    configure(BUDGET_SETTING, 500_000)
+    sizes, load = [], trigrams._load_shard
+    monkeypatch.setattr(
+        trigrams,
+        "_load_shard",
+        lambda rows: sizes.append(len(pickle.dumps(shard := load(rows)))) or shard,
+    )
     # Made-up language codes, each with one made-up word of its own.
-    codes = list(map("".join, product(ascii_lowercase, repeat=2)))[:205]
+    codes = list(map("".join, product(ascii_lowercase, repeat=3)))[:5000]
     texts = [f"{''.join(random.Random(code).choices(ascii_lowercase, k=20))} " for code in codes]
-    rows = [(code, text * 200) for code, text in zip(codes, texts)]
+    rows = [(code, text * 50) for code, text in zip(codes, texts)]
     model = train_language_model(examples(spark, rows + rows[:200]))
     pages = pages_of(spark, [(no, texts[no] * 5, code, None) for no, code in enumerate(codes)])
     found = by_id(identify_languages(model, pages))
     assert [row.language for _, row in sorted(found.items()) if row.accepted] == codes
+    assert len(sizes) > 1 and max(sizes) <= 500_000 and sum(sizes) < 200 * len(codes)

@@ -2,34 +2,23 @@
 
     P(language | page)  ~  P(text | language) * P(declared | language) * P(language | host)
 
-The text's likelihood comes from a Naive Bayes model of letter trigrams. The other two factors are
+The text's likelihood comes from the Naive Bayes model in ``trigrams``. The other two factors are
 learned from the pages at hand, by adding up in groups what their texts alone say. So the declared
 language counts for as much as it proves reliable. A host's prior is smoothed towards that of its
 registered domain, that towards its address suffix, and that towards the whole corpus. A page's own
 vote is left out at every level, so that its text is not counted twice.
-"""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+Votes are rows, one for each language that a text leaves open, which is usually a single one. So
+neither a page nor a host takes more room as the number of languages grows.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import blocks, slots, sum_slots, vector
-from topicsieve.llm.frames import as_vectors, join_side, map_texts, store, text_chunks, valid_text
+from topicsieve.llm.frames import store
 from topicsieve.llm.pages import domain_of, primary_language, suffix_of
-from topicsieve.llm.words import Runs, is_letter, text_bytes
-from topicsieve.operators.sparse import summed
-
-UNDETERMINED = "und"
-TRIGRAM_BITS = 15
-TRIGRAM_SMOOTHING = 0.05
-
-# How many languages are counted in one pass over the examples, which bounds a task's counters.
-LANGUAGES_PER_PASS = 200
+from topicsieve.llm.trigrams import UNDETERMINED, LanguageModel, with_candidates
+from topicsieve.operators.lookup import lookup, size_up
 
 # How many pages' worth of weight each level of a prior gives to the level above it.
 PRIOR_PAGES = 5.0
@@ -56,33 +45,8 @@ SUFFIXES = {
     "zh": "cn tw",
 }
 
-
-class LanguageModel(NamedTuple):
-    """Each language's log likelihood of every hashed trigram.
-
-    The first language is ``und``, under which all trigrams are equally likely. It wins where a text
-    fits no trained language.
-    """
-
-    languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
-
-
-def train_language_model(examples: DataFrame) -> LanguageModel:
-    """Count the trigrams of every ``text`` in each value of ``lang``, however rare.
-
-    Rows without a language or without letters add nothing. With no examples, only ``und`` is known.
-    The model takes 128 KB per language.
-    """
-    examples = examples.select(
-        primary_language("lang").alias("lang"), valid_text("text").alias("text")
-    )
-    named = examples.where(F.col("lang") != UNDETERMINED).select("lang").distinct()
-    languages = tuple(sorted(row.lang for row in named.collect()))
-    parts = [_log_likelihoods(np.zeros((1, 1 << TRIGRAM_BITS)))]
-    for block in blocks(languages, LANGUAGES_PER_PASS):
-        parts.append(_log_likelihoods(_trigram_counts(examples, block)))
-    return LanguageModel((UNDETERMINED, *languages), np.concatenate(parts))
+# The groups whose votes are added up. A page's claimed language is its declared one, if known.
+LEVELS = ("corpus", "suffix", "domain", "host", "claimed")
 
 
 def identify_languages(
@@ -94,157 +58,109 @@ def identify_languages(
     Texts count in full, however long. A null, empty or letterless text is ``und``. A null
     ``declared`` or ``host`` is no evidence, and a declared language that the model lacks speaks for
     ``und``. Ties go to ``und`` and then to the first in the alphabet. Other columns are ignored.
+    No prior brings back a language that the text rules out (see ``trigrams.MAX_DEFICIT``).
 
     Returns:
         ``doc_id``, ``language``, its probability as ``confidence``, the ``text_language`` that the
         text alone suggests, ``declared``, and whether the page is ``accepted``: in a known language
         with at least ``min_confidence``.
     """
-    languages, width = model.languages, len(model.languages)
-    scored = store(_text_evidence(model, pages))
-    by_declared = join_side(_votes(scored, "declared_slot", "vote", "declared_votes", width))
-    corpus_votes = by_declared.agg(sum_slots(slots("declared_votes", width))).first()[0]
-    rows = scored.join(join_side(_host_votes(scored, languages)), "host", "left")
-    rows = rows.join(by_declared, "declared_slot", "left")
-
-    even = F.array_repeat(F.lit(1 / width), width)
-    rows = rows.withColumn("corpus", _updated(even, vector(corpus_votes)))
-    rows = rows.withColumn("prior", _leaning_to("suffix_slot", SUFFIX_TRUST))
-    for level in ("suffix_votes", "domain_votes", "host_votes"):
-        rows = rows.withColumn("prior", _updated(F.col("prior"), F.col(level)))
-    given_declared = _updated(_leaning_to("declared_slot", DECLARED_TRUST), F.col("declared_votes"))
-    log_posterior = F.transform(
-        F.arrays_zip("text_score", "prior", "corpus", given_declared.alias("given_declared")),
-        lambda own: own.text_score + F.log(own.prior * own.given_declared / own.corpus),
+    inputs = pages.selectExpr("bigint(doc_id)", "string(host)", "string(declared)", "text")
+    scored = with_candidates(model, inputs).withColumn("page_no", F.monotonically_increasing_id())
+    scored = store(scored)
+    ballots = _ballots(model, scored)
+    tallies = store(
+        ballots.groupBy("group", "language")
+        .agg(F.sum("vote").alias("votes"))
+        .withColumn("pages", F.expr("sum(votes) OVER (PARTITION BY group)"))
+    )
+    contested = lookup(ballots.where("is_contested"), size_up(tallies), ["group", "language"])
+    decided = (
+        _posteriors(model, contested)
+        .groupBy("page_no")
+        .agg(
+            F.min(_rank(F.log("odds"), F.col("language")))["language"].alias("fused"),
+            (F.max("odds") / F.sum("odds")).alias("share"),
+        )
     )
 
-    def best(scores: str) -> Column:
-        place = F.array_position(scores, F.array_max(scores)).cast("int")
-        language = F.element_at(F.lit(list(languages)), place)
-        return F.when(F.col("has_letters"), language).otherwise(UNDETERMINED)
-
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score))
-    confidence = F.when(F.col("has_letters"), F.exp(F.array_max("scores")) / odds).otherwise(0.0)
+    ranks = F.transform("candidates", lambda own: _rank(own.text_score, own.language))
+    text_language = F.coalesce(F.array_min(ranks)["language"], F.lit(UNDETERMINED))
     accepted = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
     return (
-        rows.withColumn("scores", log_posterior)
+        scored.join(decided, "page_no", "left")
         .select(
             "doc_id",
-            best("scores").alias("language"),
-            F.round(confidence, 6).alias("confidence"),
-            best("text_score").alias("text_language"),
+            F.coalesce("fused", text_language).alias("language"),
+            F.round(F.coalesce("share", F.size("candidates")), 6).alias("confidence"),
+            text_language.alias("text_language"),
             "declared",
         )
         .withColumn("accepted", accepted)
     )
 
 
-def _trigram_counts(examples: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
-    """One row of counts for each of ``languages``."""
-    size = len(languages) << TRIGRAM_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(size)
-        for chunk in text_chunks(batches):
-            trigrams = _trigrams(chunk["text"])
-            offsets = np.repeat(chunk["slot"].to_numpy() << TRIGRAM_BITS, trigrams.sizes)
-            counts += np.bincount(offsets + trigrams.values, minlength=size)
-        return counts
-
-    slot = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
-    known = examples.select(slot.alias("slot"), "text").where("slot >= 0")
-    return summed(known, count, size).reshape(len(languages), -1)
-
-
-def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + TRIGRAM_SMOOTHING
-    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def _trigrams(texts: pa.Array) -> Runs:
-    """For each byte of a letter, the bucket of that byte with its two neighbours."""
-    text = text_bytes(pc.utf8_lower(texts))
-    letter = is_letter(text.values)
-    padded = np.pad(text.values * letter, 1).astype(np.uint32)
-    codes = padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]
-    buckets = codes * np.uint32(0x9E3779B1) >> 32 - TRIGRAM_BITS
-    return Runs(buckets.astype(np.uint16), text.bounds).where(letter)
-
-
-def _text_evidence(model: LanguageModel, pages: DataFrame) -> DataFrame:
-    """Replace the text by its log likelihoods, ``text_score``, and their shares, its ``vote``."""
-    shared = pages.sparkSession.sparkContext.broadcast(model.log_likelihoods)
-
-    def score(chunk: pa.RecordBatch) -> dict:
-        buckets, bounds = trigrams = _trigrams(chunk["text"])
-        buckets, has_letters = buckets.astype(np.intp), trigrams.sizes > 0
-        sums = np.column_stack([Runs(own[buckets], bounds).sums() for own in shared.value])
-        # Trigrams overlap and words recur, so the evidence grows only as the root of the length.
-        scores = sums / np.sqrt(np.maximum(trigrams.sizes, 1))[:, None]
-        scores -= scores.max(axis=1, keepdims=True)
-        votes = np.exp(scores) * (has_letters / np.exp(scores).sum(axis=1))[:, None]
-        carried = {name: chunk[name] for name in ("doc_id", "host", "declared", "declared_slot")}
-        evidence = {"text_score": as_vectors(scores), "vote": as_vectors(votes)}
-        return {**carried, **evidence, "has_letters": has_letters}
-
-    inputs = pages.select(
-        F.col("doc_id").cast("bigint"),
-        F.col("host").cast("string"),
-        F.col("declared").cast("string"),
-        _slot_of(primary_language("declared"), model.languages).alias("declared_slot"),
-        "text",
-    )
-    schema = (
-        "doc_id BIGINT, host STRING, declared STRING, declared_slot BIGINT, has_letters BOOLEAN, "
-        "text_score ARRAY<DOUBLE>, vote ARRAY<DOUBLE>"
+def _ballots(model: LanguageModel, scored: DataFrame) -> DataFrame:
+    """A row for each candidate of each page at each ``level`` at which it is in a ``group``."""
+    known = size_up(model.table.selectExpr("language AS tag", "language AS known"))
+    values = {
+        "corpus": F.lit(""),
+        "suffix": suffix_of("host"),
+        "domain": domain_of("host"),
+        "claimed": F.when(F.isnotnull("tag"), F.coalesce("known", F.lit(UNDETERMINED))),
+    }
+    groups = F.array(*(F.when(F.isnotnull(own), F.xxhash64(F.lit(own), own)) for own in LEVELS))
+    return (
+        lookup(scored.withColumn("tag", primary_language("declared")), known, ["tag"])
+        .withColumns(values)
+        .withColumns({"groups": groups, "is_contested": F.size("candidates") > 1})
+        .select("page_no", "suffix", "claimed", "groups", "is_contested", F.inline("candidates"))
+        .select("*", F.posexplode("groups").alias("level", "group"))
+        .where("group IS NOT NULL")
+        .drop("groups")
     )
-    return map_texts(inputs, score, schema)
 
 
-def _votes(rows: DataFrame, key: str, votes: str, name: str, width: int) -> DataFrame:
-    return rows.groupBy(key).agg(sum_slots(slots(votes, width)).alias(name))
+def _posteriors(model: LanguageModel, ballots: DataFrame) -> DataFrame:
+    """``page_no``, ``language`` and its ``odds``, from ballots that know their group's votes."""
 
+    def of_others(level: str, count: str) -> Column:
+        return F.expr(f"max(if(level = {LEVELS.index(level)}, greatest({count}, 0), 0))")
 
-def _host_votes(scored: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """For each host, the summed votes of its pages, of its domain's and of its suffix's."""
-    width = len(languages)
-    hosts = _votes(scored.where("host IS NOT NULL"), "host", "vote", "host_votes", width)
-    hosts = store(hosts.withColumn("domain", domain_of("host")))
-    domains = _votes(hosts, "domain", "host_votes", "domain_votes", width)
-    domains = store(domains.withColumn("suffix", suffix_of("domain")))
-    spoken = [
-        F.when(F.col("suffix").isin(suffixes.split()), F.lit(language))
-        for language, suffixes in SUFFIXES.items()
-    ]
-    suffixes = _votes(domains, "suffix", "domain_votes", "suffix_votes", width)
-    suffixes = suffixes.withColumn("suffix_slot", _slot_of(F.coalesce(*spoken), languages))
-    return hosts.join(domains.join(store(suffixes), "suffix"), "domain").drop("domain", "suffix")
+    def updated(prior: Column, level: str) -> Column:
+        seen, n_pages = F.col(f"{level}_votes"), F.col(f"{level}_pages")
+        return (seen + PRIOR_PAGES * prior) / (n_pages + PRIOR_PAGES)
 
+    def leaning_to(language: Column, trust: float) -> Column:
+        moved = (1 - trust) * corpus + trust * (language == F.col("language")).cast("double")
+        return F.coalesce(moved, corpus)
 
-def _slot_of(language: Column, languages: tuple[str, ...]) -> Column:
-    """A language's place in the model: that of ``und`` if it has none, and null for null."""
-    place = F.array_position(F.lit(list(languages)), language)
-    return place - F.signum(place).cast("bigint")
+    corpus = updated(F.lit(1 / model.n_languages), "corpus")
+    prior = leaning_to(_spoken_under_suffix(model), SUFFIX_TRUST)
+    for level in ("suffix", "domain", "host"):
+        prior = updated(prior, level)
+    given_declared = updated(leaning_to(F.col("claimed"), DECLARED_TRUST), "claimed")
+    return (
+        ballots.groupBy("page_no", "language", "vote", "suffix", "claimed")
+        .agg(
+            *(of_others(level, "votes - vote").alias(f"{level}_votes") for level in LEVELS),
+            *(of_others(level, "pages - 1").alias(f"{level}_pages") for level in LEVELS),
+        )
+        .withColumn("odds", F.col("vote") * prior * given_declared / corpus)
+    )
 
 
-def _leaning_to(slot: str, trust: float) -> Column:
-    """The ``corpus`` prior with a share ``trust`` moved to one language, if the slot names one."""
-    moved = F.when(F.isnotnull(slot), trust).otherwise(0.0)
-    return F.transform(
-        "corpus",
-        lambda share, own: (1 - moved) * share + moved * own.eqNullSafe(F.col(slot)).cast("double"),
-    )
+def _spoken_under_suffix(model: LanguageModel) -> Column:
+    """The language of a country's ``suffix``; ``und`` if the model lacks it, and else null."""
+    listed = model.table.where(F.col("language").isin(*SUFFIXES)).select("language")
+    known = {row.language for row in listed.collect()}
+    spoken = [
+        F.when(F.col("suffix").isin(own.split()), language if language in known else UNDETERMINED)
+        for language, own in SUFFIXES.items()
+    ]
+    return F.coalesce(*spoken)
 
 
-def _updated(prior: Column, votes: Column) -> Column:
-    """The prior after seeing the votes of a group's other pages; unchanged for null ``votes``."""
-    others = F.zip_with(
-        F.coalesce(votes, "vote"), "vote", lambda all_, own: F.greatest(all_ - own, F.lit(0.0))
-    )
-    pooled = F.zip_with(others, prior, lambda seen, share: seen + PRIOR_PAGES * share)
-    return F.aggregate(
-        others,
-        F.lit(PRIOR_PAGES),
-        lambda total, seen: total + seen,
-        lambda total: F.transform(pooled, lambda weight: weight / total),
-    )
+def _rank(score: Column, language: Column) -> Column:
+    """Sorts the best score first, then ``und``, then by the alphabet."""
+    return F.struct(-F.round(score, 9), language != UNDETERMINED, language.alias("language"))
