@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from topicsieve.llm.decontamination import as_completions, find_leaks
 from topicsieve.llm.frames import finished, store
 from topicsieve.llm.jaccard import jaccard_join
-from topicsieve.llm.language_id import identify_languages, train_language_model
+from topicsieve.llm.language_id import identify_languages
 from topicsieve.llm.licenses import scan_licenses
 from topicsieve.llm.line_dedup import remove_boilerplate
-from topicsieve.llm.mixing import mix, profile_documents, tempered_targets
+from topicsieve.llm.mixing import flatter_targets, mix, profile_documents
 from topicsieve.llm.pages import (
     FURNITURE_ELEMENTS,
     HIDDEN_ELEMENTS,
@@ -40,13 +40,13 @@ from topicsieve.llm.resampling import resample
 from topicsieve.llm.substring_dedup import remove_repeated_passages
 from topicsieve.llm.token_alignment import align_tokens, describe_alignments
 from topicsieve.llm.toxicity import score_toxicity, train_toxicity_model
+from topicsieve.llm.trigrams import train_language_model
 from topicsieve.llm.vocabularies import VocabularyPair
 from topicsieve.llm.warc import describe_payloads, read_warc, write_warc
 from topicsieve.sources.folders import scratch_path
 
 TOXIC_FROM = 0.3
 GOOD_QUALITY_FROM = 0.7
-MIXED_BY = ("source", "lang", "topic")
 VOCABULARY_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 RESAMPLING_SEED = 7
 
@@ -66,8 +66,8 @@ def _job(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @_job
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and how many documents it is linked with."""
-    return jaccard_join(read(spark, data_dir, "documents"))
+    """Each document's number of shingles and its group of near duplicates."""
+    return jaccard_join(read(spark, data_dir, "documents"), count_links=False)
 
 
 @_job
@@ -127,7 +127,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents make up half the tokens in a flatter mix of sources, languages and topics."""
     profiles = profile_documents(read(spark, data_dir, "documents"))
-    return mix(profiles, tempered_targets(profiles, MIXED_BY))
+    return mix(profiles, flatter_targets(profiles))
 
 
 @_job
