@@ -1,16 +1,26 @@
 """Archives round-trip exactly and have the published layout."""
 
 import hashlib
+import shutil
 import struct
 from datetime import datetime, timezone
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.texts import prose, with_clashes
-from topicsieve.llm.warc import describe_payloads, read_warc, write_warc
+from topicsieve.llm import warc
+from topicsieve.llm.warc import (
+    UnfinishedArchivesError,
+    describe_payloads,
+    index_archives,
+    read_index,
+    read_warc,
+    write_warc,
+)
 from topicsieve.operators.lookup import BUDGET_SETTING
 from topicsieve.sources.tables import local_table
 
@@ -32,7 +42,7 @@ def frames_of(content: bytes, dictionary: zstandard.ZstdCompressionDict):
         assert zstandard.get_frame_parameters(content).dict_id == dictionary.dict_id()
         yield record, len(content) - len(reader.unused_data)
         content = reader.unused_data
-    assert content == struct.pack("<II", 0x184D2A50, 0)
+    assert not content
 
 
 def test_each_archive_leads_with_the_dictionary_and_has_a_frame_per_record(spark, tmp_path):
@@ -91,8 +101,38 @@ def test_a_truncated_archive_fails_the_job(spark, tmp_path):
     write_warc(pages_of(spark, PAGES[:1]), f"{tmp_path}/warc")
     assert read_warc(spark, f"{tmp_path}/warc").count() == 1
     (archive,) = (tmp_path / "warc").glob("*.warc.zst")
-    # This copy is deliberately cut short for the test.
-    (tmp_path / "cut").mkdir()
-    (tmp_path / "cut" / archive.name).write_bytes(archive.read_bytes()[:-60])
+    # The archive is deliberately cut short for the test.
+    archive.write_bytes(archive.read_bytes()[:-60])
     with pytest.raises(PythonException, match="damaged"):
-        read_warc(spark, f"{tmp_path}/cut").count()
+        read_warc(spark, f"{tmp_path}/warc").count()
+
+
+def test_a_write_that_stopped_before_its_end_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "publish_note", lambda *_: None)
+    write_warc(pages_of(spark, PAGES), f"{tmp_path}/warc")
+    assert list(tmp_path.glob("warc/*.warc.zst"))
+    for folder in ("warc", "missing"):
+        with pytest.raises(UnfinishedArchivesError):
+            read_warc(spark, f"{tmp_path}/{folder}")
+
+
+def test_tasks_that_run_twice_leave_each_archive_once(spark, tmp_path, monkeypatch):
+    publish = warc._publish
+    monkeypatch.setattr(warc, "_publish", lambda index, to: index.count() and publish(index, to))
+    write_warc(pages_of(spark, PAGES), f"{tmp_path}/warc")
+    indexed = {row.archive for row in read_index(spark, f"{tmp_path}/warc").collect()}
+    assert indexed == {path.name for path in tmp_path.glob("warc/*.warc.zst")}
+
+
+def test_one_archive_is_read_in_ranges_and_can_be_indexed_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 5000)
+    folder, copy = tmp_path / "a wärc 1%", tmp_path / "copy"
+    write_warc(pages_of(spark, PAGES).repartition(1), str(folder))
+    (archive,) = folder.glob("*.warc.zst")
+    assert read_warc(spark, str(folder)).select(F.spark_partition_id()).distinct().count() > 1
+    some = read_warc(spark, str(folder), "page_id % 100 = 7")
+    assert_rows(some.selectExpr("page_id", "url", "string(payload)"), PAGES[7::100])
+    copy.mkdir()
+    shutil.copy(archive, copy)
+    index_archives(spark, str(copy))
+    assert_rows(read_index(spark, str(copy)), read_index(spark, str(folder)).collect())

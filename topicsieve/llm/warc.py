@@ -4,59 +4,73 @@ The layout is that of the IIPC's "Zstandard Compression for WARC Files": a skipp
 dictionary, then one frame per record, so that any record can be read on its own. Small records
 compress well that way, since the dictionary holds the headers and markup that they share.
 
-Each task builds its own archives, and Spark's file writer commits them. So they can go to any file
-system that Spark reaches, and a task that is retried leaves no partial or duplicate file.
+Tasks stream their archives straight into the folder and return where each record lies. Spark
+commits those rows as the folder's *index*, and a marker is published last. Readers go by the index
+alone. So they refuse a write that stopped, ignore what a lost task left, and read an archive of any
+size in ranges. The folder must be one that Arrow reaches too: mounted, HDFS, S3, GCS or Azure.
 """
 
+import hashlib
 import struct
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import chain
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, SubTreeFileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicsieve.llm.dictionaries import train_dictionary
-from topicsieve.llm.frames import bounded_sample, join_side, store, valid_text
-from topicsieve.sources.folders import change_extensions, require_absent
+from topicsieve.llm.frames import bounded_sample, store, valid_text
+from topicsieve.operators.lookup import lookup, salted_join, size_up
+from topicsieve.sources.folders import exists, publish_note, qualified_uri, require_absent
 
 EXTENSION = ".warc.zst"
+INDEX_FOLDER = "index"
+FINISHED_MARKER = "_FINISHED"
 MIN_REVISIT_BYTES = 100
 COMPRESSION_LEVEL = 3
 DICTIONARY_BYTES = 110 * 2**10
 SEGMENT_BYTES = 512
-SAMPLE_PAYLOAD_BYTES = 2**14
-READ_PIECE_BYTES = 2**14
-READ_BATCH_BYTES = 4 * 2**20
+
+# The compressed bytes of one read, of one task, and of one step of a scan without an index.
+RANGE_BYTES = 2**20
+TASK_BYTES = 32 * 2**20
+SCAN_PIECE_BYTES = 2**14
+
+BATCH_BYTES = 2 * 2**20
 
 # Values that the WARC and Zstandard formats lay down.
 DICTIONARY_MAGIC = 0x184D2A5D
-EXTENSION_MAGIC = 0x184D2A50
 SKIPPABLE_HEADER = "<II"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Spark's text writer ends each row with a separator. An empty extension frame is plain ASCII and
-# is ignored by every reader, so with it as the separator a row is written as a valid archive.
-_EMPTY_FRAME = struct.pack(SKIPPABLE_HEADER, EXTENSION_MAGIC, 0).decode("ascii")
-
+_INDEX = "archive STRING, offset BIGINT, length BIGINT, page_id BIGINT, url STRING"
 _RECORDS = (
     "archive STRING, record_id STRING, record_type STRING, page_id BIGINT, url STRING, "
     "refers_to_record STRING, payload BINARY"
 )
 
 
+class UnfinishedArchivesError(ValueError):
+    """Raised for a folder whose archives have no finished index."""
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
     captured_at: datetime | None = None,
-    archive_bytes: int = 32 * 2**20,
+    archive_bytes: int = 256 * 2**20,
     dictionary_records: int = 2000,
+    dictionary_sample_bytes: int = 16 * 2**20,
 ) -> None:
     """Archive every row (``page_id``, ``url``, ``html``) in ``folder``, which must not exist.
 
@@ -68,9 +82,10 @@ def write_warc(
 
     Args:
         captured_at: The records' date; by default, now.
-        archive_bytes: An archive is closed at this compressed size. A task holds one at a time.
-        dictionary_records: The most records that the dictionary is trained on. If there are too
-            few to train one, the archives have none.
+        archive_bytes: An archive is closed at this compressed size.
+        dictionary_records: The most records that the dictionary is trained on, each of them whole.
+            If there are too few to train one, the archives have none.
+        dictionary_sample_bytes: The most bytes that their payloads and addresses may add up to.
     """
     spark = pages.sparkSession
     require_absent(spark, folder)
@@ -82,44 +97,95 @@ def write_warc(
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
 
-    shortened = payloads.withColumn("payload", F.substring("payload", 1, SAMPLE_PAYLOAD_BYTES))
-    sample = bounded_sample(shortened, "page_id", dictionary_records).toArrow().to_pylist()
+    sample = _sample(payloads, dictionary_records, dictionary_sample_bytes)
     samples = [_page_record(date, **page) for page in sample]
     dictionary = train_dictionary(samples, DICTIONARY_BYTES, SEGMENT_BYTES)
+    uri, schema = qualified_uri(spark, folder), _arrow_schema(_INDEX)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress, opening = _open_archive(dictionary, date)
-        frames = (compress(_page_record(date, **page)) for page in _rows(batches))
-        for group in _filled_to(archive_bytes, frames, len):
-            yield pa.record_batch({"archive": [b"".join([opening(), *group])]})
+        (compress, leading), files = _compressor(dictionary), _files_in(uri, create=True)
+        records = ((page, compress(_page_record(date, **page))) for page in _rows(batches))
+        for number, first in enumerate(records):
+            stem = f"part-{TaskContext.get().partitionId():05d}-{number:05d}"
+            opening = leading + compress(_info_record(date, f"{uri}/{stem}"))
+            draft, digest = f".{stem}-{uuid.uuid4().hex}.open", hashlib.sha256()
+            with files.open_output_stream(draft, compression=None) as stream:
+                stream.write(opening)
+                entries = _append(stream, chain([first], records), archive_bytes, digest.update)
+                index = list(_batches(entries, schema))
+            # Named by its content, an archive that a retried task writes again replaces itself.
+            name = f"{stem}-{digest.hexdigest()[:16]}{EXTENSION}"
+            files.move(draft, name)
+            yield from (own.set_column(0, "archive", pa.repeat(name, len(own))) for own in index)
+
+    _publish(_with_originals(payloads).mapInArrow(pack, _INDEX), folder)
+
+
+def index_archives(spark: SparkSession, folder: str) -> None:
+    """Make complete archives that came without an index readable, by scanning each of them once."""
+    uri, schema = qualified_uri(spark, folder), _arrow_schema(_INDEX)
+
+    def entries(name: str) -> Iterator[dict]:
+        with _files_in(uri).open_input_file(name) as archive:
+            for offset, length, content in _scan(name, archive):
+                if record := _parse(name, content):
+                    yield record | {"offset": offset, "length": length}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _rows(batches):
+            yield from _batches(entries(unquote(file["file_name"])), schema)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(folder)
+    _publish(files.select("_metadata.file_name").mapInArrow(scan, _INDEX), folder)
+
 
-    archives = _with_originals(payloads).mapInArrow(pack, "archive BINARY")
-    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep=_EMPTY_FRAME)
-    change_extensions(spark, folder, ".txt", EXTENSION)
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's ``archive``, compressed ``offset`` and ``length``, ``page_id`` and ``url``.
+
+    Raises:
+        UnfinishedArchivesError: If the folder is missing, or its write never came to an end.
+    """
+    if not exists(spark, f"{folder}/{FINISHED_MARKER}"):
+        raise UnfinishedArchivesError(f"{folder} holds no finished index of archives")
+    return spark.read.schema(_INDEX).parquet(f"{folder}/{INDEX_FOLDER}")
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The response and revisit records of the archives in ``folder``. Damaged ones fail the job.
+def read_warc(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
+    """The response and revisit records of :func:`read_index` that meet the condition ``wanted``.
+
+    Only the ranges that hold them are read. A damaged or missing archive fails the job. A repeated
+    record is returned each time, and a finished folder without archives gives no rows.
 
     Returns:
         ``archive``, ``record_id``, ``record_type``, ``page_id``, ``url``, a revisit's
         ``refers_to_record``, and the ``payload``, which is empty for a revisit.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    index = read_index(spark, folder).where(wanted)
+    uri, schema = qualified_uri(spark, folder), _arrow_schema(_RECORDS)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for file in _rows(batches) for record in _read_archive(**file))
-        for group in _filled_to(READ_BATCH_BYTES, records, lambda own: len(own["payload"]) + 512):
-            yield pa.RecordBatch.from_pylist(group, schema)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(folder)
-    return files.select("path", "content").mapInArrow(unpack, _RECORDS)
+        files = _files_in(uri)
+        records = (own for row in _rows(batches) for own in _read_range(files, **row))
+        yield from _batches(records, schema)
+
+    n_bytes = index.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    return (
+        index.withColumn("range_no", F.expr(f"offset DIV {RANGE_BYTES}"))
+        .repartition(n_tasks, "archive", "range_no")
+        .groupBy("archive", "range_no")
+        .agg(F.sort_array(F.collect_list(F.array("offset", "length"))).alias("frames"))
+        .drop("range_no")
+        .mapInArrow(unpack, _RECORDS)
+    )
 
 
 def describe_payloads(records: DataFrame) -> DataFrame:
     """Measure the payloads of :func:`read_warc`, following each revisit to its response.
 
+    Every record is answered, repeated ones too, and no rows give no rows. A revisit whose response
+    is not among the records gets nulls.
+
     Returns:
         ``page_id``, ``payload_bytes``, the SHA-256 ``payload_digest``, ``record_type`` and the
         ``page_id`` that a revisit ``refers_to``.
@@ -134,11 +200,36 @@ def describe_payloads(records: DataFrame) -> DataFrame:
         "record_id AS refers_to_record", "page_id AS refers_to", *measures
     )
     revisits = measured.where("record_type = 'revisit'").drop(*measures)
-    revisits = revisits.join(store(originals.distinct()), "refers_to_record", "left")
+    revisits = salted_join(revisits, originals.distinct(), ["refers_to_record"], "record_id")
     both = revisits.unionByName(responses, allowMissingColumns=True)
     return both.select("page_id", *measures, "record_type", "refers_to")
 
 
+def _sample(payloads: DataFrame, max_records: int, max_bytes: int) -> list[dict]:
+    """Whole pages in the order of a hash, passing over those that no longer fit the bytes."""
+    keyed = payloads.withColumn("key", F.xxhash64("page_id", "url", "payload"))
+    sizes, chosen = keyed.selectExpr("key", "octet_length(payload) + octet_length(url)"), []
+    for key, n_bytes in dict(bounded_sample(sizes, "key", max_records).collect()).items():
+        if n_bytes <= max_bytes:
+            chosen.append(f"{key}L")
+            max_bytes -= n_bytes
+    pages = keyed.where(f"key IN ({', '.join(chosen) or 'NULL'})").dropDuplicates(["key"])
+    return pages.toArrow().sort_by("key").drop_columns("key").to_pylist()
+
+
+def _publish(index: DataFrame, folder: str) -> None:
+    index.write.parquet(f"{folder}/{INDEX_FOLDER}")
+    publish_note(index.sparkSession, f"{folder}/{FINISHED_MARKER}", "")
+
+
+def _files_in(uri: str, create: bool = False) -> FileSystem:
+    """The folder as a file system of its own. Arrow has another name for Hadoop's S3 scheme."""
+    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    if create:
+        files.create_dir(path)
+    return SubTreeFileSystem(path, files)
+
+
 def _with_originals(payloads: DataFrame) -> DataFrame:
     """Add ``first_id`` and ``first_url`` where a payload is long enough and occurs again."""
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
@@ -149,29 +240,40 @@ def _with_originals(payloads: DataFrame) -> DataFrame:
         .where("n_pages > 1")
         .selectExpr("digest", "first.page_id AS first_id", "first.url AS first_url")
     )
-    return payloads.join(join_side(repeated), "digest", "left")
+    return lookup(payloads, size_up(store(repeated)), ["digest"])
 
 
-def _open_archive(dictionary: bytes | None, date: str):
-    """A function that compresses one record, and one that gives the first frames of an archive."""
+def _compressor(dictionary: bytes | None) -> tuple[Callable[[bytes], bytes], bytes]:
+    """A function that compresses one record, and the frame with which an archive must lead."""
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, trained, write_checksum=True).compress
-    leading = b""
-    if dictionary:
-        packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
-        leading = struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
-
-    def opening() -> bytes:
-        fields = {
-            "WARC-Type": "warcinfo",
-            "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
-            "WARC-Date": date,
-            "Content-Type": "application/warc-fields",
-        }
-        info = b"software: topicsieve\r\nformat: WARC File Format 1.1\r\n"
-        return leading + compress(_record(fields, info))
-
-    return compress, opening
+    if not dictionary:
+        return compress, b""
+    packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
+    return compress, struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
+
+
+def _append(
+    stream: pa.NativeFile, records: Iterable[tuple], n_bytes: int, watch: Callable[[bytes], None]
+) -> Iterator[dict]:
+    """Write pages' frames until the archive has reached ``n_bytes``; yield their index entries."""
+    for page, frame in records:
+        place = {"offset": stream.tell(), "length": len(frame)}
+        stream.write(frame)
+        watch(frame)
+        yield {"page_id": page["page_id"], "url": _uri(page["url"]), **place}
+        if stream.tell() >= n_bytes:
+            return
+
+
+def _info_record(date: str, archive: str) -> bytes:
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive} {date}').urn}>",
+        "WARC-Date": date,
+        "Content-Type": "application/warc-fields",
+    }
+    return _record(fields, b"software: topicsieve\r\nformat: WARC File Format 1.1\r\n")
 
 
 def _page_record(
@@ -220,45 +322,67 @@ def _uri(url: str) -> str:
     return quote(url, safe=punctuation) or "about:blank"
 
 
-def _read_archive(path: str, content: bytes) -> Iterator[dict]:
-    for record in _frames(path, memoryview(content)):
-        head, _, rest = record.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        parts = (line.partition(":") for line in lines)
-        fields = {name.lower(): value.strip() for name, _, value in parts}
-        if not version.startswith("WARC/") or fields.get("content-length") != str(len(rest) - 4):
-            raise ValueError(f"{path} holds a damaged record")
-        if fields["warc-type"] in ("response", "revisit"):
-            yield {
-                "archive": path,
-                "record_id": fields["warc-record-id"],
-                "record_type": fields["warc-type"],
-                "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
-                "url": fields.get("warc-target-uri"),
-                "refers_to_record": fields.get("warc-refers-to"),
-                "payload": rest[:-4].partition(b"\r\n\r\n")[2],
-            }
-
-
-def _frames(path: str, content: memoryview) -> Iterator[bytes]:
-    """Decompress each frame on its own. Input is fed in pieces, as any surplus is copied."""
-    magic, size = struct.unpack_from(SKIPPABLE_HEADER, content)
-    dictionary = None
-    if magic == DICTIONARY_MAGIC:
-        _, _, embedded = struct.unpack_from(f"{SKIPPABLE_HEADER}{size}s", content)
-        is_packed = embedded.startswith(zstandard.FRAME_HEADER)
-        embedded = zstandard.decompress(embedded) if is_packed else embedded
-        dictionary = zstandard.ZstdCompressionDict(embedded)
-    decompressor = zstandard.ZstdDecompressor(dictionary)
-    while content:
-        frame, parts = decompressor.decompressobj(), []
+def _read_range(files: FileSystem, archive: str, frames: list[list[int]]) -> Iterator[dict]:
+    """The records at some ascending offsets and lengths, which are fetched in one read."""
+    start, end = frames[0][0], sum(frames[-1])
+    with files.open_input_file(archive) as file:
+        if file.size() < end:
+            raise ValueError(f"{archive} ends in a damaged record")
+        decompressor, content = _decompressor(file), memoryview(file.read_at(end - start, start))
+    for offset, length in frames:
+        try:
+            record = decompressor.decompressobj().decompress(content[offset - start :][:length])
+        except zstandard.ZstdError as error:
+            raise ValueError(f"{archive} holds a damaged record") from error
+        yield _parse(archive, record)
+
+
+def _scan(name: str, archive: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """Each record's offset, length and content. Input comes in pieces, as any surplus is copied."""
+    decompressor, offset, size, ahead = _decompressor(archive), 0, archive.size(), b""
+    while offset < size:
+        frame, parts, start = decompressor.decompressobj(), [], offset
         while not frame.eof:
-            if not (piece := content[:READ_PIECE_BYTES]):
-                raise ValueError(f"{path} ends in a damaged record")
+            ahead = ahead or memoryview(archive.read_at(RANGE_BYTES, offset))
+            if not (piece := ahead[:SCAN_PIECE_BYTES]):
+                raise ValueError(f"{name} ends in a damaged record")
             parts.append(frame.decompress(piece))
-            content = content[len(piece) - len(frame.unused_data) :]
+            n_used = len(piece) - len(frame.unused_data)
+            offset, ahead = offset + n_used, ahead[n_used:]
         if record := b"".join(parts):
-            yield record
+            yield start, offset - start, record
+
+
+def _decompressor(archive: pa.NativeFile) -> zstandard.ZstdDecompressor:
+    header = archive.read_at(struct.calcsize(SKIPPABLE_HEADER), 0)
+    magic, size = struct.unpack(SKIPPABLE_HEADER, header)
+    if magic != DICTIONARY_MAGIC:
+        return zstandard.ZstdDecompressor()
+    embedded = archive.read_at(size, len(header))
+    if embedded.startswith(zstandard.FRAME_HEADER):
+        embedded = zstandard.decompress(embedded)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(embedded))
+
+
+def _parse(archive: str, record: bytes) -> dict | None:
+    """The columns of a response or revisit record; None for any other kind."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    version, *lines = head.decode().split("\r\n")
+    parts = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip() for name, _, value in parts}
+    if not version.startswith("WARC/") or fields.get("content-length") != str(len(rest) - 4):
+        raise ValueError(f"{archive} holds a damaged record")
+    if fields["warc-type"] not in ("response", "revisit"):
+        return None
+    return {
+        "archive": archive,
+        "record_id": fields["warc-record-id"],
+        "record_type": fields["warc-type"],
+        "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        "url": fields.get("warc-target-uri"),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload": rest[:-4].partition(b"\r\n\r\n")[2],
+    }
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -268,14 +392,18 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 64).to_pylist()
 
 
-def _filled_to(n_bytes: int, items: Iterable, size_of) -> Iterator[list]:
-    """Consecutive groups of items, each ending once it has reached ``n_bytes``."""
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches, each ending once it has reached about ``BATCH_BYTES``."""
     group, size = [], 0
-    for item in items:
-        group.append(item)
-        size += size_of(item)
-        if size >= n_bytes:
-            yield group
+    for row in rows:
+        group.append(row)
+        size += 512 + len(row.get("payload", b""))
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(group, schema)
             group, size = [], 0
     if group:
-        yield group
+        yield pa.RecordBatch.from_pylist(group, schema)
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
