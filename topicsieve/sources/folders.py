@@ -124,15 +124,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the filled part files that a writer has just put into ``folder`` another extension."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        path = status.getPath().toString()
-        if path.endswith(old) and status.getLen() > 0:
-            _, target = _locate(spark, path.removesuffix(old) + new)
-            if not file_system.rename(status.getPath(), target):
-                raise OSError(f"could not rename {path}")
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, percent-encoded URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
