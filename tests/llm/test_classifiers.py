@@ -1,5 +1,6 @@
 """The toxicity and quality classifiers on held-out made-up documents."""
 
+import math
 import random
 
 import numpy as np
@@ -16,7 +17,7 @@ from topicsieve.llm.quality_classifier import (
     score_quality,
     train_quality_model,
 )
-from topicsieve.llm.toxicity import score_toxicity, train_toxicity_model
+from topicsieve.llm.toxicity import score_toxicity, train_toxicity_model, without_near_copies
 from topicsieve.sources.tables import local_table
 
 # Made-up words that stand for insults.
@@ -50,7 +51,7 @@ def quality(docs, labels):
 def test_held_out_documents_and_odd_rows(spark, scores, marked):
     rows = [(i, marked(i) if i % 5 == 0 else prose(60 + i % 200, i)) for i in range(900)]
     odd = [(-1, None), (-2, ""), (-3, "\n".join(marked(3 * i) for i in range(1500))), (None, "x")]
-    docs = with_clashes(documents(spark, rows + odd + rows[:1]), "label score statistics sketch")
+    docs = with_clashes(documents(spark, rows + odd + rows[:1]), "label score statistics key least")
     labels = [(i, int(i % 5 == 0)) for i in range(600)] + [(None, 1), (-1, None), (9999, 1), (0, 1)]
     scored = scores(docs, with_clashes(labels_of(spark, labels), "text"))
     found = by_id(scored)
@@ -104,6 +105,55 @@ def test_every_word_of_a_large_toxic_vocabulary_is_flagged(spark):
     assert len(flagged) == len(insults) and -1 not in flagged
 
 
+def test_toxicity_scores_follow_from_the_windows_that_hold_an_insult(spark):
+    rows = [(i, insulting(i) if i % 2 else prose(100, i)) for i in range(200)]
+    labels = labels_of(spark, [(i, i % 2) for i in range(200)])
+    model = train_toxicity_model(documents(spark, rows), labels)._replace(min_saving=2)
+    draw, texts, expected = random.Random(0), [], []
+    for no in range(60):
+        own = [str(draw.randrange(10**7)) for _ in range(no * 10)]
+        own = [draw.choice(INSULTS) if draw.random() < no % 4 / 100 else word for word in own]
+        # A word has a term for each of its stems of four and six bytes, and one for itself.
+        terms = [word in INSULTS for word in own for length in (4, 6, 0) if len(word) >= length]
+        flags = [any(terms[start : start + 64]) for start in range(0, len(terms), 64)]
+        densest = max(sum(flags[start : start + 8]) for start in range(len(flags) + 1))
+        evidence = math.sqrt(max(sum(flags) / (len(flags) + 1), densest / 9))
+        score = 1 / (1 + math.exp(-model.slope * evidence - model.intercept))
+        texts.append((no, " ".join(own)))
+        expected.append((no, score, len(flags), sum(flags)))
+    assert_rows(score_toxicity(model, documents(spark, texts)), expected)
+
+
+def test_examples_that_merely_share_a_line_are_no_near_copies(spark):
+    rows = [(0, f"{prose(60)}\n{prose(30, no)}") for no in range(1, 41)] + [(0, None), (0, "")]
+    rows += [(1, f"{prose(300)} {no // 2}") for no in range(20)]
+    kept = without_near_copies(local_table(spark, rows, "label INT, text STRING"))
+    assert_rows(kept.groupBy("label").count(), [(0, 41), (1, 1)])
+
+
+def test_quality_scores_are_those_of_kernel_ridge_regression_and_an_isotonic_fit(spark):
+    rows = [(i, junk(i) if i % 4 else prose(40 + i, i)) for i in range(300)]
+    statistics = document_statistics(documents(spark, rows))
+    labels = np.array([(i % 4 == 0) != (i % 11 == 0) for i in range(300)], int)
+    model = train_quality_model(statistics, labels_of(spark, enumerate(labels.tolist())))
+    table = statistics.selectExpr("*", "pmod(xxhash64(statistics), 5) = 0").orderBy("doc_id")
+    _, points, calibrates = map(np.array, zip(*table.collect()))
+    _, frequencies, phases = model.features
+    mapped = np.cos((points - points.mean(axis=0)) @ frequencies + phases)
+    kernel = mapped @ mapped[~calibrates].T / 128
+    penalized = kernel[~calibrates] + 0.1 * np.eye(kernel.shape[1])
+    ridge = kernel @ np.linalg.solve(penalized, labels[~calibrates] - labels.mean()) + labels.mean()
+    bins = np.where(calibrates, np.floor(200 * ridge), np.nan)
+    used = np.unique(bins[calibrates])
+
+    def rate(low: float, high: float) -> float:
+        return labels[(bins >= low) & (bins <= high)].mean()
+
+    fit = [max(min(rate(a, b) for b in used[used >= c]) for a in used[used <= c]) for c in used]
+    scores = np.interp(ridge, [ridge[bins == own].mean() for own in used], fit)
+    assert_rows(score_quality(model, statistics), zip(range(300), scores.tolist(), ridge.tolist()))
+
+
 def test_labels_are_cleaned(spark):
     rows = [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (4, 7), (None, 1)]
     assert_rows(binary_labels(labels_of(spark, rows)), [(1, 1), (2, 0)])

@@ -12,6 +12,8 @@ from tests.llm.texts import by_id, prose, with_clashes
 from topicsieve.llm import jobs, jobs_sql
 from topicsieve.llm.__main__ import main
 from topicsieve.llm.frames import store
+from topicsieve.llm.trigrams import train_language_model
+from topicsieve.sources.folders import list_names, shared_folder
 from topicsieve.sources.tables import local_table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -102,7 +104,12 @@ def test_the_source_mix_expects_half_the_tokens(spark, news_dir, texts):
 
 
 def test_the_pipeline_leaves_distinct_clean_documents(spark, news_dir, texts, losing_executors):
-    result = corpus_pipeline.run(spark, news_dir)
+    session, before = spark.newSession(), set(list_names(spark, shared_folder(spark)))
+    settings = session.conf.getAll
+    result = corpus_pipeline.run(session, news_dir)
+    left = set(list_names(spark, shared_folder(spark))) - before
+    assert {name.partition("-")[0] for name in left} == dict(corpus_pipeline.STAGES).keys()
+    assert session.conf.getAll == settings
     assert result.dtypes == jobs.read(spark, news_dir, "documents").dtypes
     kept = [row.text for row in result.collect()]
     assert 0.3 * len(texts) < len(kept) == len(set(kept)) < 0.6 * len(texts)
@@ -147,6 +154,27 @@ def test_boilerplate_on_a_small_share_of_a_large_source_goes(spark, news_dir):
     assert_rows(docs.select("doc_id", "text"), expected)
 
 
+def test_one_whole_copy_of_a_reprinted_article_stays_and_the_menu_goes(spark, news_dir):
+    texts = [prose(60, no) for no in range(989)] + [prose(300, 2000)] * 5
+    texts += [f"{prose(300, 2001)}\nposted by user{no}" for no in range(6)]
+    rows = [(no, f"Our menu\n{text}", "en", "a", 0) for no, text in enumerate(texts)]
+    docs = local_table(spark, rows + rows[:1] * 9, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = store(stage(spark, docs, news_dir))
+    assert_rows(docs.select("doc_id", "text"), [(no, texts[no]) for no in (*range(990), 994)])
+
+
+def test_a_corpus_without_language_tags_is_kept_or_tagged_by_a_given_model(spark, news_dir, caplog):
+    rows = [(no, prose(60, no, lang), lang, "a", 0) for no, lang in enumerate(["en", "de"] * 20)]
+    tagged = local_table(spark, [*rows, (-1, "123", None, "a", 0)], DOCUMENTS)
+    untagged = tagged.selectExpr("doc_id", "text", "string(NULL) AS lang", "source", "n_chars")
+    kept = corpus_pipeline.keep_identified(spark, untagged, news_dir)
+    assert_rows(kept, untagged.where("doc_id >= 0").collect())
+    assert "no language is known" in caplog.text
+    model = train_language_model(tagged)
+    assert_rows(corpus_pipeline.keep_identified(spark, untagged, news_dir, model), rows)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_takes_nulls_and_an_empty_table(spark, news_dir, stage):
     blank = local_table(spark, [(1, None, None, None, None), (None,) * 5], DOCUMENTS)

@@ -1,5 +1,6 @@
 """The counts against plain Python, and the thresholds on groups with different habits."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.texts import by_id, prose, with_clashes, words
+from topicsieve.llm import jobs
 from topicsieve.llm.quality_rules import adaptive_thresholds, apply_quality_rules, measure_texts
 from topicsieve.sources.tables import local_table
 
@@ -55,8 +57,6 @@ def test_each_group_is_judged_by_its_own_habits(spark, assert_native):
     judged = apply_quality_rules(corpus(spark, rows))
     failed = [(-1, "symbols"), (-2, "symbols"), (-3, "symbols"), (-4, "word_length")]
     assert_rows(judged.where("NOT kept").select("doc_id", "failed_signals"), failed)
-    bases = adaptive_thresholds(measure_texts(corpus(spark, rows))).select("source", "basis")
-    assert_rows(bases, [("news", "group"), ("social", "group"), ("", "language"), ("x", "corpus")])
     assert_native(judged)
 
 
@@ -67,11 +67,53 @@ def test_merged_sketches_give_the_quartiles_within_one_percent(spark):
     measured = local_table(spark, rows, "source STRING, word_chars DOUBLE").withColumns(
         {name: F.lit(n) for name, n in (others | {"lang": "en", "base_failed": False}).items()}
     )
-    bounds = adaptive_thresholds(measured.repartition(7), fence=0.0)
+    bounds = adaptive_thresholds(measured.repartition(7), fence=0.0, prior_docs=10**6)
     (found,) = bounds.select("min_word_length", "max_word_length").distinct().collect()
     assert found == pytest.approx(np.quantile(lengths, [0.25, 0.75]), rel=0.01)
 
 
+def test_bounds_move_gradually_from_the_language_to_the_group(spark):
+    sizes = [1, 5, 10, 20, 40, 60, 80, 99, 100, 140, 3000]
+    rows = [("rest", length) for length in np.linspace(4, 8, 50_000)]
+    rows += [(str(n), length) for n in sizes for length in np.linspace(6, 10, n)]
+    others = dict.fromkeys(["n_words", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words"], 1)
+    measured = local_table(spark, rows, "source STRING, word_chars DOUBLE").withColumns(
+        {name: F.lit(n) for name, n in (others | {"lang": "en", "base_failed": False}).items()}
+    )
+    found = dict(adaptive_thresholds(measured, fence=0.0)["source", "max_word_length"].collect())
+    assert (found["1"], found["3000"]) == pytest.approx((7, 9), rel=0.03)
+    assert 0 <= min(steps := np.diff([found[str(n)] for n in sizes])) and max(steps) < 0.6
+
+
+def test_the_job_keeps_what_plain_quartiles_keep(spark, news_dir):
+    def quantile(values: list[float], rank: float) -> float:
+        value = sorted(values)[math.ceil(round(rank * len(values), 9)) - 1]
+        return 1.01 ** math.ceil(round(math.log(max(value, 1e-6), 1.01), 9))
+
+    def points(values: list[float]) -> list[float]:
+        return [quantile(values, (no + 0.5) / 30) for no in range(30)]
+
+    signals = {}
+    for doc_id, text, lang, source, _ in jobs.read(spark, news_dir, "documents").collect():
+        n, chars, symbols, twice, repeats, failed = plain_counts(text)
+        if not failed:
+            n_lines = sum(1 for line in text.split("\n") if line.split())
+            signals[doc_id, lang, source] = chars / n, symbols / n, twice / n_lines, repeats / n
+    kept = {doc_id for doc_id, _, _ in signals}
+    for no, least_spread in enumerate([0.4, 0.03, 0.1, 0.1]):
+        for group in {key[1:] for key in signals}:
+            blend = []
+            for depth in range(3):
+                own = {k[0]: v[no] for k, v in signals.items() if k[1:][:depth] == group[:depth]}
+                blend = [*own.values(), *(blend and points(blend))]
+            low, high = quantile(blend, 0.25) / 1.01, quantile(blend, 0.75)
+            reach = 3 * max(high - low, least_spread)
+            least = 0 if no else low - reach
+            kept -= {doc_id for doc_id, value in own.items() if not least <= value <= high + reach}
+    assert len(kept) < len(signals)
+    assert set(by_id(jobs.quality_verdicts(spark, news_dir).where("kept"))) == kept
+
+
 def test_odd_rows(spark):
     good = prose(80)
     rows = [(1, None, None, None), (2, "", "en", "s"), (None, good, None, None)]

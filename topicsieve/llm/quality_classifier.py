@@ -70,7 +70,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``statistics`` of its whole ``text``, stored for training and scoring.
 
     A null text counts as empty. Every row is answered, repeated ones and those with a null id too.
-    Other columns are ignored.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def describe(chunk: pa.RecordBatch) -> dict:
@@ -121,7 +121,10 @@ def train_quality_model(
 
 
 def score_quality(model: QualityModel, statistics: DataFrame) -> DataFrame:
-    """``doc_id``, ``score`` from 0 to 1 and the uncalibrated ``ridge_score`` of every row."""
+    """``doc_id``, ``score`` from 0 to 1 and the uncalibrated ``ridge_score`` of every row.
+
+    Equal texts tie, as do all that fall on one step of the calibration. No rows give no rows.
+    """
     return _scored(model, statistics, "doc_id")
 
 

@@ -23,6 +23,10 @@ MAX_REPEAT_PCT = 50
 BUCKET_RATIO = 1.01
 LEAST_VALUE = 1e-6
 
+# A sketch is handed down to a narrower group as this many evenly spaced quantiles, which include
+# both quartiles.
+PRIOR_POINTS = 30
+
 SPACES = "\t\n\v\f\r"
 SYMBOLS = r"[#*$%&|<>]+"
 
@@ -95,42 +99,33 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_thresholds(
-    measured: DataFrame, fence: float = 3.0, min_group_docs: int = 100
-) -> DataFrame:
+def adaptive_thresholds(measured: DataFrame, fence: float = 3.0, prior_docs: int = 30) -> DataFrame:
     """For each ``lang`` and ``source``, every signal's bounds as ``min_NAME`` and ``max_NAME``.
 
     A bound lies ``fence`` times the distance between the quartiles beyond the nearer one. Only
-    documents that pass the base rules count. A group with fewer than ``min_group_docs`` of them
-    takes the bounds of its language, and a language that small those of the corpus; ``basis`` says
-    which. The wider levels merge the groups' sketches and read no document again.
+    documents that pass the base rules count. A group's sketch is blended with ``prior_docs``
+    documents' worth of its language's, and that with as much of the corpus's. So bounds move
+    gradually from the language's to a group's own as it grows. The wider levels merge the groups'
+    sketches and read no document again.
     """
-    groups = sketch_signals(measured.where("NOT base_failed").withColumns(_group_keys()))
-    cell = ["signal", "bucket"]
-    levels = [["lang", "source", *cell], ["lang", *cell], cell]
-    # In the merged sketches, null stands for all sources or all languages.
-    merged = groups.groupingSets(levels, *levels[0]).agg(F.sum("n").alias("n"))
-    sketch = Window.partitionBy("lang", "source", "signal")
-    fences = F.struct(*(bound for name in SIGNALS for bound in _fences(name, fence)))
-    bounds = store(
-        merged.withColumn("n_docs", F.sum("n").over(sketch))
-        .withColumn("rank", F.sum("n").over(sketch.orderBy("bucket")) / F.col("n_docs"))
-        .groupBy("lang", "source", "n_docs")
-        .agg(fences.alias("fences"))
-    )
-
-    def if_enough(basis: str, n_docs: int = min_group_docs) -> Column:
-        named = F.col("fences").withField("basis", F.lit(basis))
-        return F.when(F.col("n_docs") >= n_docs, named).alias(f"of_{basis}")
-
-    of_corpus = bounds.where("lang IS NULL").select(if_enough("corpus", 1)).scalar()
-    return (
-        bounds.where("source IS NOT NULL")
-        .select("lang", "source", if_enough("group"))
-        .join(bounds.where("source IS NULL").select("lang", if_enough("language")), "lang")
-        .select("lang", "source", F.coalesce("of_group", "of_language", of_corpus).alias("chosen"))
-        .select("lang", "source", "chosen.*")
-    )
+    groups = store(sketch_signals(measured.where("NOT base_failed").withColumns(_group_keys())))
+    blended = None
+    for level in ([], ["lang"], ["lang", "source"]):
+        keys = [*level, "signal"]
+        parts = groups.select(*keys, "bucket", (F.col("n") * PRIOR_POINTS).alias("n"))
+        if blended is not None:
+            prior = join_side(_as_prior(blended, prior_docs))
+            inherited = groups.select(*keys).distinct().join(prior, [*level[:-1], "signal"])
+            parts = parts.union(inherited.select(*parts.columns))
+        sketch = Window.partitionBy(*keys)
+        blended = (
+            parts.groupBy(*keys, "bucket")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("n_all", F.sum("n").over(sketch))
+            .withColumn("n_so_far", F.sum("n").over(sketch.orderBy("bucket")))
+        )
+    fences = [bound for name in SIGNALS for bound in _fences(name, fence)]
+    return blended.groupBy("lang", "source").agg(*fences)
 
 
 def apply_quality_rules(docs: DataFrame, **options) -> DataFrame:
@@ -184,11 +179,21 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _as_prior(sketches: DataFrame, prior_docs: int) -> DataFrame:
+    """Thin each sketch to its ``PRIOR_POINTS`` quantiles, of ``prior_docs`` each."""
+
+    def points_within(n: str) -> str:
+        return f"(2 * {PRIOR_POINTS} * ({n}) + n_all) DIV (2 * n_all)"
+
+    n_points = F.expr(f"{points_within('n_so_far')} - {points_within('n_so_far - n')}")
+    return sketches.withColumn("n", n_points * prior_docs).where("n > 0").drop("n_all", "n_so_far")
+
+
 def _fences(name: str, fence: float) -> tuple[Column, Column]:
-    """One signal's bounds, as aggregates over the buckets of a group and their ``rank``."""
+    """One signal's bounds, as aggregates over the buckets of a group."""
 
     def quantile(rank: float) -> Column:
-        reaches = (F.col("signal") == name) & (F.col("rank") >= rank)
+        reaches = (F.col("signal") == name) & (F.col("n_so_far") >= rank * F.col("n_all"))
         return F.pow(BUCKET_RATIO, F.min(F.when(reaches, F.col("bucket"))))
 
     signal, lower, upper = SIGNALS[name], quantile(0.25) / BUCKET_RATIO, quantile(0.75)

@@ -58,11 +58,11 @@ def resample(
     documents give no rows.
 
     Args:
-        share_pct: The percentage to draw, rounded down, of the documents with ``min_words`` or more.
+        share_pct: The percentage to draw, rounded down, of documents with ``min_words`` or more.
 
     Returns:
-        Every document's ``doc_id``, ``n_features``, ``weight``, ``score``, and ``rank`` from 1 among
-        the drawn ones, or null.
+        Every document's ``doc_id``, ``n_features``, ``weight``, ``score``, and ``rank`` from 1
+        among the drawn ones, or null.
     """
     if not 0 <= share_pct <= 100 or not 0 < n_buckets <= MAX_BUCKETS:
         raise ValueError(f"share_pct must be from 0 to 100, and n_buckets from 1 to {MAX_BUCKETS}")

@@ -38,6 +38,7 @@ WINDOW_TERMS = 64
 MIN_DICTIONARY_BYTES = 2**16
 SEGMENT_BYTES = 32
 COMPRESSION_LEVEL = 3
+NEAR_COPY_SIMILARITY = 0.8
 
 # The consecutive windows that make a passage, of about 200 words.
 PASSAGE_WINDOWS = 8
@@ -92,8 +93,8 @@ def train_toxicity_model(
     """
     chosen = join_side(bounded_sample(binary_labels(labels), "doc_id", max_labelled))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text")
-    examples = store(_without_near_copies(sample))
-    calibrates = F.pmod(F.xxhash64("sketch"), F.lit(3)) == 0
+    examples = store(without_near_copies(sample))
+    calibrates = F.pmod("key", F.lit(3)) == 0
     trial = _train_dictionaries(examples.where(~calibrates))
 
     def measure(chunk: pa.RecordBatch) -> dict:
@@ -141,24 +142,42 @@ def _terms(words: Words) -> Runs:
     return Runs(codes.ravel(), whole.bounds * codes.shape[1]).where(exists.ravel())
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One text per label and ``sketch``, its least shingle, which near copies mostly share."""
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """Each label's distinct texts under their hash as ``key``, without most near copies.
+
+    Near copies mostly have the same least shingle. Texts that do are compared with the least of
+    them, and go only if they are similar. The sample's bound also bounds those groups.
+    """
+
+    def shingles(texts: pa.Array) -> list[np.ndarray]:
+        sets = Words.alphanumeric(texts).hashes().grams(5).distinct()
+        return np.split(sets.values, sets.bounds[1:-1])
 
     def sketch(chunk: pa.RecordBatch) -> dict:
-        shingles = Words.alphanumeric(chunk["text"]).hashes().grams(5)
-        least = np.full(len(chunk), np.iinfo(np.int64).max)
-        np.minimum.at(least, owners(shingles.sizes), shingles.values)
-        return {"label": chunk["label"], "sketch": least, "text": chunk["text"]}
+        least = np.array([own[:1].sum() for own in shingles(chunk["text"])])
+        return {"label": chunk["label"], "least": least, "text": chunk["text"]}
+
+    def compare(chunk: pa.RecordBatch) -> dict:
+        stays = np.array(chunk["first"].is_null())
+        later = chunk.filter(~stays)
+        pairs = zip(shingles(later["text"]), shingles(later["first"])) if len(later) else []
+        for row, (own, first) in zip(np.flatnonzero(~stays), pairs):
+            n_shared = len(np.intersect1d(own, first, assume_unique=True))
+            stays[row] = n_shared < NEAR_COPY_SIMILARITY * (len(own) + len(first) - n_shared)
+        return {name: chunk[name].filter(stays) for name in ("label", "text")}
 
-    sketched = map_texts(sample, sketch, "label INT, sketch BIGINT, text STRING")
-    return sketched.groupBy("label", "sketch").agg(F.min("text").alias("text"))
+    sketched = map_texts(sample, sketch, "label INT, least BIGINT, text STRING")
+    first = F.expr("nullif(first(text) OVER (PARTITION BY label, least ORDER BY text), text)")
+    grouped = sketched.repartition("label", "least").distinct().withColumn("first", first)
+    kept = map_texts(grouped, compare, "label INT, text STRING")
+    return kept.withColumn("key", F.xxhash64("text"))
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
     dictionaries = []
     for label, telling in enumerate(_telling_terms(_coded(examples))):
         reduced = _coded(examples.where(F.col("label") == label), telling)
-        excerpts = reduced.toArrow().sort_by("sketch")["terms"].to_numpy()
+        excerpts = reduced.toArrow().sort_by("key")["terms"].to_numpy()
         samples = [terms.tobytes() for terms in excerpts if len(terms)]
         n_bytes = max(MIN_DICTIONARY_BYTES, 2 * telling.nbytes)
         trained = train_dictionary(samples, n_bytes, SEGMENT_BYTES) or b""
@@ -173,9 +192,9 @@ def _coded(examples: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
         terms = _terms(Words.alphanumeric(chunk["text"])).distinct()
         if wanted is not None:
             terms = terms.where(np.asarray(pc.is_in(terms.values, pa.array(wanted))))
-        return {"label": chunk["label"], "sketch": chunk["sketch"], "terms": as_lists(*terms)}
+        return {"label": chunk["label"], "key": chunk["key"], "terms": as_lists(*terms)}
 
-    return map_texts(examples, distinct_terms, "label INT, sketch BIGINT, terms ARRAY<BIGINT>")
+    return map_texts(examples, distinct_terms, "label INT, key BIGINT, terms ARRAY<BIGINT>")
 
 
 def _left_out(terms: np.ndarray, dictionary: bytes) -> np.ndarray:
