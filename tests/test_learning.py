@@ -3,16 +3,20 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
 from tests.small_corpus import TRAINING, corpus_of, docs_of
 from topicsieve import NEWS_CLASSES, Tokenizer
-from topicsieve.operators import clustering
+from topicsieve.operators import clustering, penalties
 from topicsieve.operators.calibration import fit_temperature
 from topicsieve.operators.clustering import discover_subtopics
 from topicsieve.operators.convergence import ConvergenceWarning, minimize
 from topicsieve.operators.logistic import train_logistic
+from topicsieve.operators.lookup import BUDGET_SETTING
+from topicsieve.operators.penalties import PenalizedFit
+from topicsieve.operators.sparse import word_weight_sums
 from topicsieve.operators.topics import ancestors
 from topicsieve.operators.word_weights import learn_word_weights
 from topicsieve.sources.tables import local_table
@@ -67,6 +71,42 @@ def test_minimizing_ends_near_the_optimum():
         assert objective(found)[0] < 1.001
 
 
+@pytest.mark.parametrize(("budget", "side_by_side"), [(10**6, 4), (16, 2)])
+def test_penalties_share_their_passes_and_the_held_back_loss_chooses(
+    spark, configure, monkeypatch, budget, side_by_side
+):
+    configure(BUDGET_SETTING, budget)
+    widths, add = [], penalties.summed_in_blocks
+
+    def watched(rows, task_sums, size: int, shuffle: bool) -> np.ndarray:
+        widths.append(size // 3)
+        return add(rows, task_sums, size, shuffle)
+
+    def squared_errors(batches, points: np.ndarray) -> np.ndarray:
+        # The fitted examples lie at 2 and the held-back ones at 1, so halving the estimate is best.
+        n_fitted, n_held = sum(np.bincount(batch["is_held"], minlength=2) for batch in batches)
+        errors = points - 2
+        return np.hstack([n_fitted * errors, n_fitted * errors**2 / 2, n_held * (points - 1) ** 2])
+
+    monkeypatch.setattr(penalties, "summed_in_blocks", watched)
+    examples = spark.range(0, 1250, numPartitions=2).selectExpr("array(id) AS features")
+    fit = PenalizedFit("a made-up fit", examples, squared_errors, np.array([1000.0]), 50)
+    best = fit.compare([100_000.0, 1000.0, 100.0, 10.0])
+    assert (best.penalty, *best.descent.point) == (1000, pytest.approx(1, abs=0.05))
+    assert max(widths) == side_by_side and len(widths) <= 2 * 4 // side_by_side
+    assert fit.compare([100_000.0, 1000.0, 100.0, 10.0], min_reduction=0.9).penalty == 100
+
+
+def test_a_held_back_document_is_scored_without_its_own_words():
+    document = {"features": [3, 8], "tf": [2, 1], "counts": [[5, 1], [1, 0]], "members": [1, 0]}
+    batch = pa.RecordBatch.from_pylist([document | {"is_held": held} for held in (False, True)])
+    weights, sizes = np.array([[0.5, 2.0], [0.5 + 1e-6, 2.0]]), np.array([20.0, 10.0])
+    sums, nudged = word_weight_sums([batch], weights, np.array([3, 8]), np.zeros(2), sizes)
+    odds = np.array([(6 / 20) * (2 / 20) ** 2, (4 / 17) * (1 / 17) ** 2]) / (2 / 10 * (1 / 10) ** 2)
+    assert sums[2:] == pytest.approx(np.log1p(1 / odds))
+    assert sums[0] == pytest.approx((nudged[2] - sums[2]) / 1e-6, rel=1e-4)
+
+
 def test_the_regression_converges_to_the_shares_of_its_examples(spark):
     rows = [("left", "CCAT")] * 300 + [("left", "CCAT,ECAT")] * 150 + [("right", "ECAT")] * 400
     model = train_logistic(corpus_of(spark, rows), NEWS_CLASSES, Tokenizer())

@@ -1,5 +1,6 @@
 """When an iterative fit has converged, and telling the caller if it has not."""
 
+import math
 import warnings
 from collections import deque
 from collections.abc import Callable
@@ -11,7 +12,6 @@ import numpy as np
 TOLERANCE = 1e-3
 
 REMEMBERED_STEPS = 6
-MAX_SHORTENINGS = 12
 
 
 class ConvergenceWarning(RuntimeWarning):
@@ -26,6 +26,40 @@ def converge(fit: str, step: Callable[[], float], max_iterations: int) -> None:
         warnings.warn(message, ConvergenceWarning, stacklevel=2)
 
 
+class Descent:
+    """L-BFGS on a positive objective, one evaluation at a time so that several can share a pass.
+
+    Args:
+        curvatures: A rough second derivative for each coordinate, to scale the steps by.
+        convexity: A lower bound on the second derivative in any direction.
+
+    Attributes:
+        point: The best point so far.
+        proposal: Where the objective is to be evaluated next.
+        possible_gain: The most that could still be gained, as a share of the objective. The first
+            steps from a good start gain little, however far away the minimum is, so a step is
+            judged by this bound from the gradient.
+    """
+
+    def __init__(self, start: np.ndarray, curvatures: np.ndarray, convexity: float) -> None:
+        self.point, self.proposal, self.possible_gain = start, start, math.inf
+        self._curvatures, self._convexity = curvatures, convexity
+        self._value, self._gradient, self._history = math.inf, None, deque(maxlen=REMEMBERED_STEPS)
+
+    def advance(self, value: float, gradient: np.ndarray) -> bool:
+        """Take the objective at the proposal. If it is lower, move there and return true."""
+        move = self.proposal - self.point
+        if not value < self._value:
+            self.proposal = self.point + move / 4
+            return False
+        if self._gradient is not None and np.vdot(move, change := gradient - self._gradient) > 0:
+            self._history.append((move, change))
+        self.point, self._value, self._gradient = self.proposal, value, gradient
+        self.proposal = self.point - _newton_estimate(gradient, self._curvatures, self._history)
+        self.possible_gain = value and np.vdot(gradient, gradient) / (2 * self._convexity * value)
+        return True
+
+
 def minimize(
     fit: str,
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
@@ -34,34 +68,16 @@ def minimize(
     convexity: float,
     max_iterations: int,
 ) -> np.ndarray:
-    """L-BFGS on a positive ``objective`` that gives its value and gradient.
-
-    The first steps from a good start gain little, however far away the minimum is. So a step is
-    judged by the most that could still be gained, which the gradient bounds.
-
-    Args:
-        curvatures: A rough second derivative for each coordinate, to scale the steps by.
-        convexity: A lower bound on the second derivative in any direction.
-    """
-    point, (value, gradient), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
-
-    def possible_gain() -> float:
-        return np.vdot(gradient, gradient) / (2 * convexity * value) if value else 0.0
+    """Run a :class:`Descent` to convergence on an ``objective`` that gives value and gradient."""
+    descent = Descent(start, curvatures, convexity)
 
     def step() -> float:
-        nonlocal point, value, gradient
-        move = -_newton_estimate(gradient, curvatures, history)
-        for _ in range(MAX_SHORTENINGS if possible_gain() >= TOLERANCE else 0):
-            new_value, new_gradient = objective(point + move)
-            if new_value < value:
-                history.append((move, new_gradient - gradient))
-                point, value, gradient = point + move, new_value, new_gradient
-                break
-            move = move / 4
-        return possible_gain()
+        if descent.possible_gain >= TOLERANCE:
+            descent.advance(*objective(descent.proposal))
+        return descent.possible_gain
 
     converge(fit, step, max_iterations)
-    return point
+    return descent.point
 
 
 def _newton_estimate(gradient: np.ndarray, curvatures: np.ndarray, history: deque) -> np.ndarray:

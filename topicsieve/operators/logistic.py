@@ -4,9 +4,9 @@ Tasks sum the gradient and L-BFGS takes the steps. Spark's own estimator always
 feature by its deviation, which on rare words makes it need several times as many passes.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from topicsieve.functions.labels import membership
 from topicsieve.functions.scores import best_class, probabilities
 from topicsieve.functions.vectors import each, slots, sum_slots, vector
-from topicsieve.operators.convergence import minimize
 from topicsieve.operators.lookup import measure
 from topicsieve.operators.model import EmptyModelError, class_set, training_documents
+from topicsieve.operators.penalties import PenalizedFit
 from topicsieve.operators.scoring import sum_weights
-from topicsieve.operators.sparse import log_loss_sums, summed
+from topicsieve.operators.sparse import log_loss_sums
 from topicsieve.operators.tally import WeightTable
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
 from topicsieve.sources.folders import materialize_as_table
 
 HASH_WIDTH = 2**20
 
-# The L2 penalties on the summed loss that are tried, strongest first.
+# The L2 penalties on the summed loss that are tried side by side, strongest first.
 PENALTIES = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 
 # A typical p * (1 - p). Times a feature's sum of squares, it is about that feature's curvature.
@@ -107,28 +107,10 @@ def train_logistic(
 def _fit(
     examples: DataFrame, used: pa.Table, n_classes: int, max_iterations: int
 ) -> tuple[float, np.ndarray]:
-    """The penalty, and a row of coefficients per class. Each fit starts from the one before."""
-    space = used["token"].to_numpy(), np.ones(len(used))
+    """The penalty, and a row of coefficients per class."""
+    sums = partial(log_loss_sums, space=(used["token"].to_numpy(), np.ones(len(used))))
     squares = np.append(used["heat"].to_numpy(), examples.count())
-
-    def loss_and_gradient(part: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray]:
-        sums = summed(part, lambda batches: log_loss_sums(batches, space, at), at.size + 1)
-        return sums[-1], sums[:-1].reshape(at.shape)
-
-    def fitted(part: DataFrame, penalty: float, start: np.ndarray) -> np.ndarray:
-        def objective(at: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = loss_and_gradient(part, at)
-            return loss + penalty / 2 * np.vdot(at, at), gradient + penalty * at
-
-        curvatures = penalty + TYPICAL_VARIANCE * squares
-        return minimize("the regression", objective, start, curvatures, penalty, max_iterations)
-
-    validates = F.pmod(F.xxhash64("features"), F.lit(5)) == 0
-    chosen, best, least = PENALTIES[0], np.zeros((n_classes, len(used) + 1)), math.inf
-    for penalty in PENALTIES:
-        trial = fitted(examples.where(~validates), penalty, best)
-        loss, _ = loss_and_gradient(examples.where(validates), trial)
-        if loss >= least:
-            break
-        chosen, best, least = penalty, trial, loss
-    return chosen, fitted(examples, chosen, best)
+    curvatures = np.tile(TYPICAL_VARIANCE * squares, (n_classes, 1))
+    regression = PenalizedFit("the regression", examples, sums, curvatures, max_iterations)
+    best = regression.compare(PENALTIES)
+    return best.penalty, regression.fit(best.penalty, best.descent.point)

@@ -1,11 +1,11 @@
-"""The NumPy steps of k-means and logistic regression that run inside tasks, batch by batch.
+"""The NumPy steps of the iterative fits that run inside tasks, batch by batch.
 
 A batch has ``features``, a document's distinct feature numbers. Centroids and coefficients have one
 row per cluster or class, and one column per feature in use.
 """
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Space = tuple[np.ndarray, np.ndarray]
 Batches = Iterable[pa.RecordBatch]
 
+BLOCK_CELLS = 2**16
+_BLOCKS = "start BIGINT, values BINARY"
+
 
 def summed(rows: DataFrame, task_sums: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
     """Add up the vectors that ``task_sums`` makes of each partition, cell by cell in a shuffle."""
@@ -36,6 +39,32 @@ def summed(rows: DataFrame, task_sums: Callable[[Batches], np.ndarray], size: in
     return vector
 
 
+def summed_in_blocks(
+    rows: DataFrame, task_sums: Callable[[Batches], np.ndarray], size: int, shuffle: bool
+) -> np.ndarray:
+    """:func:`summed` for long, dense vectors. Without ``shuffle``, all of them are collected."""
+
+    def block(start: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+
+    def cut(batches: Batches) -> Batches:
+        sums = task_sums(batches)
+        return (block(at, sums[at : at + BLOCK_CELLS]) for at in range(0, size, BLOCK_CELLS))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            total += sum(np.frombuffer(values.as_buffer()) for values in batch["values"])
+        yield block(batch["start"][0].as_py(), total)
+
+    blocks, vector = rows.mapInArrow(cut, _BLOCKS), np.zeros(size)
+    if shuffle:
+        blocks = blocks.groupBy("start").applyInArrow(add, _BLOCKS)
+    for start, values in zip(*blocks.toArrow().columns):
+        vector[start.as_py() :][:BLOCK_CELLS] += np.frombuffer(values.as_buffer())
+    return vector
+
+
 def assign(batch: pa.RecordBatch, space: Space, centroids: np.ndarray) -> pa.RecordBatch:
     """The batch with ``cluster_no`` set to each document's most similar centroid."""
     owner, column, value = _unit_vectors(batch, space)
@@ -53,23 +82,63 @@ def cluster_sums(batches: Batches, space: Space, n_clusters: int) -> np.ndarray:
     return sums.ravel()
 
 
-def log_loss_sums(batches: Batches, space: Space, coefficients: np.ndarray) -> np.ndarray:
-    """The gradient of the summed log loss of the classes in ``members``, followed by that loss.
+def log_loss_sums(batches: Batches, models: np.ndarray, space: Space) -> np.ndarray:
+    """For each regression, a row of its gradient followed by the two losses of :func:`_judge`.
 
-    The last column of ``coefficients`` holds the intercepts.
+    The last column of a model's coefficients holds the intercepts.
     """
-    gradient, loss = np.zeros_like(coefficients), 0.0
+    gradients, losses = np.zeros_like(models), np.zeros((len(models), 2))
     for batch in batches:
         owner, column, value = _unit_vectors(batch, space)
-        members = batch["members"].flatten().to_numpy().reshape(len(batch), -1).T
-        scores = [np.bincount(owner, value * row[column], len(batch)) for row in coefficients]
-        scores = scores + coefficients[:, -1:]
-        log_shares = scores - np.logaddexp.reduce(scores)
-        loss -= np.vdot(members, log_shares)
-        for row, errors in zip(gradient, np.exp(log_shares) * members.sum(axis=0) - members):
-            np.add.at(row, column, value * errors[owner])
-            row[-1] += errors.sum()
-    return np.append(gradient, loss)
+        members, is_held = _by_class(batch["members"]), np.asarray(batch["is_held"])
+        for coefficients, gradient, loss in zip(models, gradients, losses):
+            scores = [np.bincount(owner, value * row[column], len(batch)) for row in coefficients]
+            own_losses, errors = _judge(scores + coefficients[:, -1:], members, is_held)
+            loss += own_losses
+            gradient[:, -1] += errors.sum(axis=1)
+            for row, own in zip(gradient, errors):
+                np.add.at(row, column, value * own[owner])
+    return np.hstack([gradients.reshape(len(models), -1), losses])
+
+
+def word_weight_sums(
+    batches: Batches, weights: np.ndarray, used: np.ndarray, priors: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Like :func:`log_loss_sums`, for each row of ``weights`` on the words of Naive Bayes.
+
+    A batch also has each feature's ``tf`` and its training ``counts``, class by class. A held-back
+    document is scored leave-one-out: its own words are first taken out of the counts.
+
+    Args:
+        priors: The log prior of each class.
+        sizes: The tokens of each class plus the size of the vocabulary.
+    """
+    sums, columns = np.zeros((len(weights), len(used) + 2)), pd.Index(used)
+    for batch in batches:
+        owner = batch["features"].value_parent_indices().to_numpy()
+        column = columns.get_indexer(batch["features"].flatten().to_numpy())
+        tf, counts = batch["tf"].flatten().to_numpy(), _by_class(batch["counts"].flatten())
+        members, is_held = _by_class(batch["members"]), np.asarray(batch["is_held"])
+        left_out = members * is_held
+        costs = np.log(sizes[:, None] - left_out * np.bincount(owner, tf))
+        evidence = tf * (np.log1p(counts - left_out[:, owner] * tf) - costs[:, owner])
+        for own, row in zip(weights, sums):
+            scores = [np.bincount(owner, per_class) for per_class in evidence * own[column]]
+            losses, errors = _judge(scores + priors[:, None], members / members.sum(0), is_held)
+            row[-2:] += losses
+            np.add.at(row, column, (evidence * errors[:, owner]).sum(axis=0))
+    return sums
+
+
+def _judge(scores: np.ndarray, targets: np.ndarray, is_held: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The summed log loss of the fitted and the held-back documents, and the former's errors."""
+    log_shares = scores - np.logaddexp.reduce(scores)
+    losses = np.bincount(is_held, -(targets * log_shares).sum(axis=0), 2)
+    return losses, (np.exp(log_shares) * targets.sum(axis=0) - targets) * ~is_held
+
+
+def _by_class(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).T
 
 
 def _unit_vectors(batch: pa.RecordBatch, space: Space) -> tuple[np.ndarray, ...]:
