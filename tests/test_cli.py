@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.small_corpus import PREDICTED, parts
+from tests.small_corpus import PREDICTED, TEST, parts
 from topicsieve import load_model, save_model
 from topicsieve.cli import main
 from topicsieve.plans.catalog import JOBS
@@ -95,5 +95,9 @@ def test_grade_find_slips_and_compare(spark, files, gold_file, model, tmp_path,
     slips, moves = str(tmp_path / "slips"), str(tmp_path / "moves")
     run("find-slips", model=model, test_docs=files["test_docs"], labels=gold_file, output=slips)
     assert spark.read.parquet(slips).collect() == [(0, 6, 4, 0, 4)]
+    copy = tmp_path / "repaired"
+    run("repair-slips", model=model, test_docs=files["test_docs"], labels=gold_file, output=copy)
+    assert sum(parts(copy), []) == [line for _, line in TEST]
+    assert run("roll-back", model=model, version=1, predictions=moves, documents=slips) == 1
     main(["compare", "--model", model, "--versions", "1", "1", "--output", moves])
     assert spark.read.parquet(moves).isEmpty()

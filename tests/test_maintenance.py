@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from tests.made_up import START
+from tests.made_up import START, write_tables
 from tests.small_corpus import corpus_of, docs_of, model_of
 from topicsieve import ModelFolderError, load_model, save_model
 from topicsieve.operators import revisions
@@ -111,6 +111,48 @@ def test_a_stopped_release_leaves_the_old_model_in_service(
         assert releases.load(version).tally.vocabulary == row.vocabulary
 
 
+def test_a_stopped_rollback_is_finished_and_a_broken_version_is_refused(
+    spark, inputs, odd_dir, tmp_path, fail_once
+):
+    # Each release takes two commits; then come the predictions, the service and the corrections.
+    fail_once(7)
+    with pytest.raises(OSError, match="made-up"):
+        maintenance.roll_back_release(spark, odd_dir, str(tmp_path))
+    releases, predictions = Releases(spark, f"{tmp_path}/releases"), f"{tmp_path}/predictions"
+    assert (releases.in_service, Store(spark, predictions).version) == (1, 1)
+    finished = maintenance.roll_back_release(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(finished, maintenance_sql.ROLL_BACK_RELEASE, odd_dir)
+    assert releases.load(2).tally.vocabulary
+
+    for manifest in tmp_path.glob("releases/model-2-*/_versions/*.json"):
+        manifest.unlink()
+    written = files_under(tmp_path)
+    releases.roll_back(1, inputs.test_docs, predictions)
+    for version in (2, 3):
+        with pytest.raises(ModelFolderError):
+            releases.roll_back(version, inputs.test_docs, predictions)
+    assert files_under(tmp_path) == written
+
+
+def test_mended_labels_stand_in_for_the_originals_and_unknown_entries_are_kept(spark, tmp_path):
+    given = [" c11\xa0;Zz,zz,", "ccat", "CCAT,C1", None, "LOOP"]
+    codes = [("C11", "C1", None), ("C1", "CCAT", None), ("CCAT", None, None), ("LOOP", "LOOP", "")]
+    tables = dict.fromkeys(["train_labels", "test_labels"], list(enumerate(given)))
+    data_dir, output = write_tables(tmp_path, tables | {"topic_codes": codes}), f"{tmp_path}/mended"
+    mended = ["C1,C11,CCAT", "CCAT", "C1,CCAT", "", "LOOP"]
+    expected = [
+        (corpus, no, line, 2 * (no == 0), int(no == 0), no in gaining)
+        for corpus, gaining in (("train", [0]), ("test", [0, 1]))
+        for no, line in enumerate(mended)
+    ]
+    assert_rows(preparation.mend_label_lines(spark, data_dir, output), expected)
+    assert_rows(Inputs(spark, output).gold_labels, enumerate(mended))
+    quarantine = spark.read.parquet(f"{output}/quarantine.parquet")
+    assert_rows(quarantine, [("train", 0, "ZZ"), ("test", 0, "ZZ")])
+    with pytest.raises(FileExistsError):
+        preparation.mend_label_lines(spark, data_dir, data_dir)
+
+
 def test_a_second_update_changes_nothing_and_the_first_model_stays(
     spark, odd_dir, tmp_path, fail_once
 ):

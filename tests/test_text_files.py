@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_rows
 from tests.small_corpus import PREDICTED, parts, write
 from topicsieve import EmptyModelError, classify_files
-from topicsieve.plans.text_files import align_files, find_slips, grade_file
+from topicsieve.plans.text_files import align_files, find_slips, grade_file, repair_slips
 from topicsieve.sources import lines
 
 
@@ -121,3 +121,17 @@ def test_slips_are_found_across_blocks(small_model, tmp_path):
     labels = write(tmp_path / "labels", given)
     expected = [(0, 3, 2, 0, 2), (3, 2, 0, 1, 2), (6, 1, 0, -2, 1), (9, 0, 0, 0, 0)]
     assert_rows(find_slips(small_model, docs, labels, block_lines=3, max_shift=2), expected)
+
+
+def test_a_slip_is_repaired_from_the_very_line_where_it_begins(spark, small_model, tmp_path):
+    texts = {"CCAT": "profit", "gcat, C1": "vote", "MCAT": "stocks rally"}
+    due = ["\ufeffmarked", *list(texts) * 6][:18]
+    docs = write(tmp_path / "docs", [texts.get(line, "42") for line in due])
+    # One stray line has pushed all from the ninth on down, and the last one is lost.
+    labels = write(tmp_path / "labels", ["\ufeff" + due[0], *due[1:8], "stray", *due[8:-1]])
+    output, expected = str(tmp_path / "repaired"), [*due[:-1], ""]
+    repaired = repair_slips(small_model, docs, labels, output, block_lines=6, max_shift=1)
+    assert_rows(repaired, [(no, int(no >= 8), line) for no, line in enumerate(expected)])
+    assert_rows(lines.read_lines(spark, output), enumerate(expected))
+    with pytest.raises(FileExistsError):
+        repair_slips(small_model, docs, labels, output)

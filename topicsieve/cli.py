@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from topicsieve.functions.labels import NEWS_CLASSES
 from topicsieve.operators.backfill import backfill
-from topicsieve.operators.releases import compare_models, load_serving
+from topicsieve.operators.releases import Releases, compare_models, load_serving
 from topicsieve.operators.scoring import predict
 from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.plans import maintenance, text_files
@@ -54,6 +54,9 @@ OPTIONS = {
     "max-shift": {"type": int, "default": 20, "help": "the greatest slip to look for, in lines"},
     "model": {"help": "the folder of a saved model, or to classify with, of releases"},
     "versions": {"nargs": 2, "type": int, "help": "the old and the new version"},
+    "version": {"type": int, "help": "the release to put back into service"},
+    "predictions": {"help": "the folder of stored predictions"},
+    "documents": {"help": "Parquet files with their doc_id and text"},
     "models": {"nargs": "+", "help": "the folders of saved models"},
     "stories": {"help": "Parquet files with the columns of story_feed"},
     "entries": {"help": "Parquet files with the columns of label_feed"},
@@ -128,6 +131,19 @@ def find_slips(args: argparse.Namespace) -> None:
     text_files.find_slips(load_serving(spark, args.model), *options).write.parquet(args.output)
 
 
+def repair_slips(args: argparse.Namespace) -> None:
+    """Write a copy of a label file with its slipped stretches moved back into line."""
+    options = (args.test_docs, args.labels, args.output, args.block_lines, args.max_shift)
+    text_files.repair_slips(load_serving(start_session(), args.model), *options)
+
+
+def roll_back(args: argparse.Namespace) -> None:
+    """Put an earlier release back into service, and correct the stored predictions."""
+    spark = start_session()
+    docs = spark.read.parquet(args.documents)
+    Releases(spark, args.model).roll_back(args.version, docs, args.predictions)
+
+
 def backfill_days(args: argparse.Namespace) -> None:
     """Classify an archive of stories into a table with one partition per day."""
     spark = start_session()
@@ -200,6 +216,8 @@ COMMANDS = {
     compare: (["model", "versions", "output"], []),
     grade: (["labels", "gold-labels"], []),
     find_slips: (["model", "test-docs", "labels", "output"], ["block-lines", "max-shift"]),
+    repair_slips: (["model", "test-docs", "labels", "output"], ["block-lines", "max-shift"]),
+    roll_back: (["model", "version", "predictions", "documents"], []),
     backfill_days: (["model", "stories", "output"], ["first-day", "last-day", "redo"]),
     stream_stories: (["model", "stories", "keep", "output"], ["every"]),
     stream_training: (["model", "stories", "entries"], ["stop-words", "classes", "every"]),

@@ -12,6 +12,9 @@ OTHER_WHITE_SPACE = (
     r"\t-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
+# The same characters and the plain space, spelled out.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 # A lower-cased floating-point literal, in the decimal digits of any script.
 NUMBER = r"^[+-]?((\p{Nd}++(\.\p{Nd}*+)?|\.\p{Nd}++)(e[+-]?\p{Nd}++)?|inf|infinity|nan)$"
 

@@ -12,6 +12,7 @@ from topicsieve.functions.vectors import each, total
 from topicsieve.operators.grading import grade, grade_counts, with_accuracy
 from topicsieve.operators.model import Model, per_class, require_vocabulary, train
 from topicsieve.operators.ranking import top_per_group
+from topicsieve.operators.revisions import upsert_predictions
 from topicsieve.operators.scoring import predict
 from topicsieve.operators.tokenizer import Tokenizer
 from topicsieve.sources.models import ModelFolderError, load_model, save_model
@@ -54,30 +55,54 @@ class Releases:
         corpus: DataFrame,
         classes: Sequence[str],
         tokenizer: Tokenizer,
-        test_docs: DataFrame,
-        gold_labels: DataFrame,
+        test_docs: DataFrame | None = None,
+        gold_labels: DataFrame | None = None,
     ) -> None:
         """Train, save and grade the next version. It serves if it gets more documents right.
 
         It is compared with the recorded grade, so give every release the same test documents.
+        Without any it is not graded, and serves at once.
         """
+
+        def graded(model: Model) -> tuple[int | None, int | None]:
+            if test_docs is None:
+                return None, None
+            if not model.tally.vocabulary:
+                return 0, 0
+            return grade(predict(model, test_docs), gold_labels).agg(*grade_counts()).first()
+
         spark, version = self._store.spark, self.latest_version + 1
         folder = f"model-{version}-{uuid.uuid4().hex}"
         path = f"{self._store.root}/{folder}"
         save_model(train(corpus, classes, tokenizer, allow_empty=True), path)
-        model, n_correct, n_total = load_model(spark, path), 0, 0
-        if model.tally.vocabulary:
-            graded = grade(predict(model, test_docs), gold_labels)
-            n_correct, n_total = graded.agg(*grade_counts()).first()
+        model = load_model(spark, path)
         n_train = corpus.where(names_a_class("labels", model.classes)).count()
-        record = dict(zip(FIGURES, (n_train, model.tally.vocabulary, n_correct, n_total)))
-        is_better = version == 1 or n_correct > self._records[self.in_service - 1]["n_correct"]
+        record = dict(zip(FIGURES, (n_train, model.tally.vocabulary, *graded(model))))
+        serves = version == 1 or test_docs is None
+        if not serves:
+            to_beat = self._records[self.in_service - 1]["n_correct"]
+            serves = record["n_correct"] > (graded(self.load())[0] if to_beat is None else to_beat)
         self._store.commit(
             {},
             releases=[*self._records, record | {"folder": folder}],
-            in_service=version if is_better else self.in_service,
+            in_service=version if serves else self.in_service,
         )
 
+    def roll_back(self, version: int, docs: DataFrame, predictions: str) -> None:
+        """Put ``version`` back into service, and correct the stored ``predictions`` for ``docs``.
+
+        The withdrawn version stays readable. Service changes first, so that it scores nothing more.
+        If the job stops after that, running it again corrects the predictions.
+
+        Raises:
+            ValueError: If the version is missing, incomplete or without words. Nothing changes.
+        """
+        model = self.load(version)
+        require_vocabulary(model.tally)
+        if version != self.in_service:
+            self._store.commit({}, in_service=version)
+        upsert_predictions(model, version, docs, predictions)
+
     def report(self) -> DataFrame:
         """One row per ``model_version``: its size, its grade and whether it is ``in_service``."""
         rows = [(number, *map(own.get, FIGURES)) for number, own in enumerate(self._records, 1)]

@@ -117,13 +117,18 @@ def revise_model(
 
 
 def refresh_predictions(spark: SparkSession, model_path: str, docs: DataFrame, output: str) -> None:
-    """Bring the stored predictions for ``docs`` up to the saved model's latest version.
+    """Bring the stored predictions for ``docs`` up to the saved model's latest version."""
+    version = models.open_model(spark, model_path).version
+    upsert_predictions(models.load_model(spark, model_path, version), version, docs, output)
+
+
+def upsert_predictions(model: Model, version: int, docs: DataFrame, output: str) -> None:
+    """Make the stored predictions for ``docs`` those of ``model``, in one commit.
 
     Only new documents and those whose class changes are written, with the class they had before
     and the model version that moved them.
     """
-    store, version = Store(spark, output), models.open_model(spark, model_path).version
-    model = models.load_model(spark, model_path, version)
+    store = Store(docs.sparkSession, output)
     before = store.read(PREDICTIONS).selectExpr("doc_id", "prediction AS previous_prediction")
     changed = materialize(
         predict(model, docs.select("doc_id", "text"))

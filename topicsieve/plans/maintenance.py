@@ -4,6 +4,7 @@ Each writes under ``output``, or under a new folder in the shared working folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import NEWS_CLASSES
 from topicsieve.operators import releases, revisions
@@ -56,22 +57,22 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     Running it again on the same ``output`` finishes what a stop left undone, and else does nothing.
     """
     inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "releases")
-    fixes = revisions.winning_revisions(revisions.revisions_from_fixes(inputs.table("label_fixes")))
-    entries = revisions.revisions_from_entries(inputs.table("label_feed"))
-    corrected = inputs.table("train_labels").join(fixes, "doc_id", "left_anti")
-    corrected = corrected.unionByName(fixes.select("doc_id", "labels"))
-    story_labels = revisions.winning_revisions(entries).select("doc_id", "labels")
-    docs = inputs.docs("train_docs")
-    corpora = {
-        1: inputs.corpus(),
-        2: docs.join(corrected, "doc_id").union(inputs.stories().join(story_labels, "doc_id")),
-    }
-    folder = releases.Releases(spark, output)
-    for version, corpus in corpora.items():
-        if version > folder.latest_version:
-            test = (inputs.test_docs, inputs.gold_labels)
-            folder.release(corpus, NEWS_CLASSES, inputs.tokenizer, *test)
-    return folder.report()
+    return _release_both(inputs, output, inputs.test_docs, inputs.gold_labels).report()
+
+
+def roll_back_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Serve the retrained model, then restore the first and correct the stored predictions.
+
+    Running it again on the same ``output`` finishes what a stop left undone, and else does nothing.
+    """
+    inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "rollback")
+    versions, predictions = f"{output}/releases", f"{output}/predictions"
+    folder = _release_both(inputs, versions)
+    if folder.in_service == 2:
+        revisions.upsert_predictions(folder.load(), 2, inputs.test_docs, predictions)
+    folder.roll_back(1, inputs.test_docs, predictions)
+    serving = F.lit(releases.Releases(spark, versions).in_service).alias("version_in_service")
+    return Store(spark, predictions).read(revisions.PREDICTIONS).select("*", serving)
 
 
 def merge_saved(spark: SparkSession, model_paths: list[str], output: str) -> None:
@@ -131,6 +132,25 @@ def backfill_story_predictions(
     return daily_summary(spark, output, NEWS_CLASSES)
 
 
+def _release_both(inputs: Inputs, output: str, *test: DataFrame) -> releases.Releases:
+    """Release the first model and the one of all corrected and new labels, unless that is done."""
+    fixes = revisions.winning_revisions(revisions.revisions_from_fixes(inputs.table("label_fixes")))
+    entries = revisions.revisions_from_entries(inputs.table("label_feed"))
+    corrected = inputs.table("train_labels").join(fixes, "doc_id", "left_anti")
+    corrected = corrected.unionByName(fixes.select("doc_id", "labels"))
+    story_labels = revisions.winning_revisions(entries).select("doc_id", "labels")
+    docs = inputs.docs("train_docs")
+    corpora = {
+        1: inputs.corpus(),
+        2: docs.join(corrected, "doc_id").union(inputs.stories().join(story_labels, "doc_id")),
+    }
+    folder = releases.Releases(inputs.spark, output)
+    for version, corpus in corpora.items():
+        if version > folder.latest_version:
+            folder.release(corpus, NEWS_CLASSES, inputs.tokenizer, *test)
+    return folder
+
+
 def _add_labelled_stories(inputs: Inputs, model_path: str) -> None:
     stories = inputs.table("story_feed").withColumnRenamed("story_id", "doc_id")
     entries = revisions.revisions_from_entries(inputs.table("label_feed"))

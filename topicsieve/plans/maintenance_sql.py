@@ -75,7 +75,7 @@ COMPARE_MODEL_VERSIONS = statement(
     FROM moved WHERE round(evidence_change, 6) <> 0 QUALIFY place <= 50""",
 )
 
-RETRAIN_AND_PROMOTE = statement(
+_BOTH_RELEASES = (
     TRAINING,
     TEST_TOKENS,
     STORIES,
@@ -86,6 +86,17 @@ RETRAIN_AND_PROMOTE = statement(
     model(_TWO_VERSIONS.format(documents="corrected_mentions"), words="pooled_tokens"),
     "versions AS (SELECT unnest([1, 2]) AS model)",
     scores("SELECT * FROM versions CROSS JOIN test_tokens"),
+)
+
+ROLL_BACK_RELEASE = statement(
+    *_BOTH_RELEASES,
+    """SELECT doc_id, a.prediction, nullif(b.prediction, a.prediction) AS previous_prediction,
+        if(a.prediction = b.prediction, 2, 1) AS model_version, 1 AS version_in_service
+    FROM predictions a JOIN predictions b USING (doc_id) WHERE a.model < b.model""",
+)
+
+RETRAIN_AND_PROMOTE = statement(
+    *_BOTH_RELEASES,
     GRADED,
     """figures AS (
         SELECT model AS model_version,

@@ -1,12 +1,15 @@
 """Jobs that clean and check the inputs before a model is trained."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import NEWS_CLASSES
+from topicsieve.functions.labels import NEWS_CLASSES, gold_entries, training_entries
 from topicsieve.operators import label_lines, sketches, word_usage
+from topicsieve.operators.mending import mend_lines
 from topicsieve.operators.tokenizer import numbered_occurrences
+from topicsieve.operators.topics import ancestors
 from topicsieve.plans.inputs import Inputs
-from topicsieve.sources.folders import scratch_path, write_table
+from topicsieve.sources.folders import materialize, require_absent, scratch_path, write_table
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,26 @@ def audit_inputs(spark: SparkSession, data_dir: str, output: str | None = None)
     return label_lines.count_faults(report, list(corpora))
 
 
+def mend_label_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write copies of the training and gold labels that are cleaned against the topic tree.
+
+    ``output`` gets ``train_labels.parquet`` and ``test_labels.parquet``, which can stand in for the
+    originals, and ``quarantine.parquet`` with each unknown ``entry``, its ``corpus`` and document.
+    """
+    inputs, output = Inputs(spark, data_dir), output or scratch_path(spark, "mended-labels")
+    require_absent(spark, output)
+    lineages, copies, quarantine = ancestors(inputs.table("topic_codes")), [], []
+    for name, entries in (("train", training_entries), ("test", gold_entries)):
+        labels, corpus = inputs.table(f"{name}_labels"), F.lit(name).alias("corpus")
+        mended = materialize(mend_lines(labels, lineages, NEWS_CLASSES, entries("labels")))
+        n_unknown = F.size("unknown").alias("n_unknown")
+        copy = mended.select(corpus, "doc_id", "labels", "n_added", n_unknown, "gained_class")
+        copies.append(write_table(copy, f"{output}/{name}_labels.parquet"))
+        quarantine.append(mended.select(corpus, "doc_id", F.explode("unknown").alias("entry")))
+    write_table(DataFrame.union(*quarantine), f"{output}/quarantine.parquet")
+    return DataFrame.union(*copies)
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vocabulary of each source and of the whole corpus, to size a model."""
     inputs = Inputs(spark, data_dir)

@@ -3,9 +3,11 @@
 from topicsieve.plans.shared_sql import (
     CLASSES,
     DOCUMENT_FREQUENCIES,
+    LINEAGE,
     TEST_TOKENS,
     TRAIN_TOKENS,
     TRAINING,
+    WHITE_SPACE,
     statement,
     tokens,
 )
@@ -89,3 +91,26 @@ AUDIT_INPUTS = statement(
             'class_in_other_case', 'class_with_spaces']) AS finding)
     LEFT JOIN faults USING (corpus, finding) GROUP BY ALL""",
 )
+
+MEND_LABEL_LINES = statement(
+    LINEAGE,
+    """lines AS (
+        SELECT 'train' AS corpus, *, string_split(upper(labels), ',') AS as_read FROM train_labels
+        UNION ALL SELECT 'test', *, string_split(labels, ',') FROM test_labels)""",
+    f"""entries AS (
+        SELECT DISTINCT corpus, doc_id,
+            regexp_replace(piece, '^{WHITE_SPACE}|{WHITE_SPACE}$', '', 'g') AS entry
+        FROM (SELECT *, unnest(regexp_split_to_array(upper(labels), '[,;]')) AS piece FROM lines)
+        WHERE entry <> '')""",
+    f"""codes AS (
+        SELECT corpus, doc_id, code AS entry FROM entries JOIN lineage ON entry = start
+        UNION SELECT * FROM entries WHERE entry IN {CLASSES})""",
+    """paired AS (
+        SELECT corpus, doc_id, codes.entry AS code, entries.entry AS given
+        FROM codes FULL JOIN entries USING (corpus, doc_id, entry))""",
+    f"""SELECT corpus, doc_id, coalesce(string_agg(code, ',' ORDER BY code), '') AS labels,
+        (count(code) FILTER (given IS NULL))::INT AS n_added,
+        (count(given) FILTER (code IS NULL))::INT AS n_unknown,
+        count(*) FILTER (code IN {CLASSES} AND NOT list_contains(as_read, code)) > 0 AS gained_class
+    FROM lines LEFT JOIN paired USING (corpus, doc_id) GROUP BY corpus, doc_id""",
+)

@@ -147,3 +147,9 @@ STORY_MENTIONS = f"""current_labels AS (
 POOLED_TOKENS = """pooled_tokens AS (
         SELECT 'd' || doc_id AS doc_id, token FROM train_tokens
         UNION ALL SELECT 's' || doc_id, token FROM story_tokens)"""
+
+# Each listed code with itself and every listed code that its parents lead to.
+LINEAGE = """lineage(start, code) AS (
+    SELECT code, code FROM topic_codes
+    UNION SELECT start, parent.code FROM lineage JOIN topic_codes child USING (code)
+    JOIN topic_codes parent ON parent.code = child.parent_code)"""

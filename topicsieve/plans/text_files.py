@@ -128,28 +128,94 @@ def find_slips(
         Per block: ``first_line``, its lines with a token (``n_predicted``), how many agree with
         their own label line (``n_agree``), the ``best_shift`` and how many do there (``n_best``).
     """
+    return _shift_trials(model, docs, labels, block_lines, max_shift).selectExpr(
+        f"block_no * {block_lines} AS first_line",
+        "bigint(size(array_compact(lines.prediction))) AS n_predicted",
+        f"trials[{max_shift}].n AS n_agree",
+        "best_shift",
+        "array_max(trials).n AS n_best",
+    )
+
+
+def repair_slips(
+    model: Model, docs: str, labels: str, output: str, block_lines: int = 50, max_shift: int = 20
+) -> DataFrame:
+    """Write a copy of a label file with the stretches of :func:`find_slips` moved back into line.
+
+    A line takes its block's best shift. Where that changes from one block to the next, the border
+    moves by up to half a block to where most lines agree; ties go to the nearest, then the earlier.
+    The copy has one line per document line, empty where the shift leads beyond the label file.
+
+    Returns:
+        Each document's ``line_no``, its ``shift``, and the ``label`` line that was written for it.
+
+    Raises:
+        FileExistsError: If ``output`` exists.
+    """
+    require_absent(model.tally.words.sparkSession, output)
+    blocks = _shift_trials(model, docs, labels, block_lines, max_shift)
+    blocks = materialize(blocks.select("block_no", F.struct("lines", "near", "best_shift")))
+    earlier = blocks.toDF("block_no", "earlier").withColumn("block_no", F.col("block_no") + 1)
+    # Each row joins the second half of a block to the first half of the next, around their edge.
+    halves = earlier.join(blocks.toDF("block_no", "later"), "block_no", "full")
+    half, edge = block_lines // 2, f"block_no * {block_lines}"
+
+    def both_ways(side: str, condition: str) -> str:
+        before, after = (_partner(f"{side}.near", shift) for shift in ("old_shift", "new_shift"))
+        return (
+            f"transform(filter(coalesce({side}.lines, array()), own -> own.doc_id {condition}), "
+            f"own -> named_struct('line_no', own.doc_id, 'old_label', {before}.labels, "
+            f"'new_label', {after}.labels, 'gain', int({_agrees(before)}) - int({_agrees(after)})))"
+        )
+
+    sides = ("earlier", f">= {edge} + {half - block_lines}"), ("later", f"< {edge} + {half}")
+    gained = "aggregate(stretch, 0, (n, line) -> n + if(line.line_no < place, line.gain, 0))"
+    border = (
+        f"array_max(transform(sequence({edge} - {half}, {edge} + {half}), place -> "
+        f"named_struct('n', {gained}, 'nearness', -abs(place - {edge}), 'back', -place))).back"
+    )
+    repaired = materialize(
+        halves.withColumn("old_shift", F.coalesce("earlier.best_shift", "later.best_shift"))
+        .withColumn("new_shift", F.coalesce("later.best_shift", "earlier.best_shift"))
+        .withColumn("stretch", F.concat(*(F.expr(both_ways(*side)) for side in sides)))
+        .withColumn("border", F.expr(f"if(old_shift = new_shift, 0, -{border})"))
+        .select("old_shift", "new_shift", "border", F.inline_outer("stretch"))
+        .where("line_no IS NOT NULL")
+        .selectExpr(
+            "line_no",
+            "if(line_no < border, old_shift, new_shift) AS shift",
+            "coalesce(if(line_no < border, old_label, new_label), '') AS label",
+        )
+    )
+    lines.write_lines(repaired, "line_no", "label", output)
+    return repaired
+
+
+def _shift_trials(
+    model: Model, docs: str, labels: str, block_lines: int, max_shift: int
+) -> DataFrame:
+    """Per block: its ``lines``, the label lines ``near`` it, its ``trials`` and ``best_shift``."""
     if block_lines < 1 or max_shift < 0:
         raise ValueError("a block needs a line, and the greatest shift cannot be negative")
     spark = model.tally.words.sparkSession
-    predicted = F.when(F.col("n_tokens") > 0, F.struct("doc_id", "prediction"))
+    predicted = F.struct("doc_id", F.expr("if(n_tokens > 0, prediction, NULL) AS prediction"))
     blocks = (
         predict(model, lines.read_documents(spark, docs), keep_empty=True)
         .groupBy(F.expr(f"doc_id DIV {block_lines} AS block_no"))
-        .agg(F.collect_list(predicted).alias("predicted"))
+        .agg(F.collect_list(predicted).alias("lines"))
     )
     reached = F.sequence(
         F.expr(f"greatest(doc_id - {max_shift}, 0) DIV {block_lines}"),
         F.expr(f"(doc_id + {max_shift}) DIV {block_lines}"),
     )
-    line = F.struct("doc_id", named_classes("labels", model.classes).alias("classes"))
+    line = F.struct("doc_id", "labels", named_classes("labels", model.classes).alias("classes"))
     in_reach = (
         lines.read_labels(spark, labels)
         .withColumn("block_no", F.explode(reached))
         .groupBy("block_no")
         .agg(F.sort_array(F.collect_list(line)).alias("near"))
     )
-    partner = "get(near, int(own.doc_id + shift - near[0].doc_id))"
-    agreeing = f"size(filter(predicted, own -> array_contains({partner}.classes, own.prediction)))"
+    agreeing = f"size(filter(lines, own -> {_agrees(_partner('near', 'shift'))}))"
     trials = F.expr(
         f"transform(sequence({-max_shift}, {max_shift}), shift -> "
         f"named_struct('n', bigint({agreeing}), 'nearness', -abs(shift), 'back', -shift))"
@@ -157,11 +223,14 @@ def find_slips(
     return (
         blocks.join(in_reach, "block_no", "left")
         .withColumn("trials", trials)
-        .selectExpr(
-            f"block_no * {block_lines} AS first_line",
-            "bigint(size(predicted)) AS n_predicted",
-            f"trials[{max_shift}].n AS n_agree",
-            "-array_max(trials).back AS best_shift",
-            "array_max(trials).n AS n_best",
-        )
+        .withColumn("best_shift", F.expr("-array_max(trials).back"))
     )
+
+
+def _partner(near: str, shift: str) -> str:
+    """The label line that a shift pairs with the document line ``own``, or null."""
+    return f"get({near}, int(own.doc_id + {shift} - {near}[0].doc_id))"
+
+
+def _agrees(partner: str) -> str:
+    return f"array_contains({partner}.classes, own.prediction) IS TRUE"

@@ -5,6 +5,7 @@ from topicsieve.plans.shared_sql import (
     ALL_EXAMPLES,
     ALL_TEST_TOKENS,
     CORPUS,
+    LINEAGE,
     TEST_TOKENS,
     TRAIN_TOKENS,
     mentions,
@@ -15,15 +16,10 @@ from topicsieve.plans.shared_sql import (
 
 _NAMED_CODES = mentions("mentions", CORPUS, classes="(SELECT code FROM topic_codes)")
 
-_LINEAGE = """lineage(start, code) AS (
-    SELECT code, code FROM topic_codes
-    UNION SELECT start, parent.code FROM lineage JOIN topic_codes child USING (code)
-    JOIN topic_codes parent ON parent.code = child.parent_code)"""
-
 TOPIC_ROLLUP_COUNTS = statement(
     TRAIN_TOKENS,
     _NAMED_CODES,
-    _LINEAGE,
+    LINEAGE,
     """under AS (
         SELECT code, doc_id, bool_or(label = code) AS named
         FROM mentions JOIN lineage ON label = start GROUP BY ALL)""",
@@ -65,7 +61,7 @@ PREDICT_TOPIC_PATH = statement(*_PATHS, "SELECT * FROM paths")
 
 TOPIC_PATH_ACCURACY = statement(
     *_PATHS,
-    _LINEAGE,
+    LINEAGE,
     """due AS (
         SELECT DISTINCT doc_id, code FROM lineage JOIN (
             SELECT doc_id, unnest(string_split(labels, ',')) AS start FROM test_labels

@@ -47,7 +47,10 @@ def read_corpus(spark: SparkSession, docs_path: str, labels_path: str) -> DataFr
 
 def write_lines(rows: DataFrame, position: str, text: str, path: str) -> None:
     """Write ``text`` to a new folder whose files, in name order, follow ``position``."""
-    rows.orderBy(position).select(text).write.text(path)
+    # Readers take a leading U+FEFF for the file's byte order mark, so such a file needs a real one.
+    needs_mark = (F.monotonically_increasing_id() % 2**33 == 0) & F.col(text).startswith("\ufeff")
+    line = F.concat(F.when(needs_mark, "\ufeff").otherwise(""), text)
+    rows.orderBy(position).select(line).write.text(path)
 
 
 def write_one_file(rows: DataFrame, position: str, text: str, path: str) -> None:
