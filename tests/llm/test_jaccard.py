@@ -113,9 +113,7 @@ def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
 
 
-def test_large_groups_and_a_shared_template_make_no_pairs(spark, after_each_store):
-    sizes = []
-    after_each_store(lambda _, table: sizes.append(table.count()))
+def test_large_groups_and_a_shared_template_make_no_pairs(spark, sizes):
     rows = [(i, prose(100)) for i in range(1000)]
     rows += [(i, f"{prose(100, 1)} visitor {i}") for i in range(1000, 2000)]
     rows += [(i, f"{prose(86, 2)} {i} {i} {i} {i} {prose(12, i)}") for i in range(2000, 3000)]
@@ -125,9 +123,7 @@ def test_large_groups_and_a_shared_template_make_no_pairs(spark, after_each_stor
     assert max(sizes) < 10 * len(rows)
 
 
-def test_a_fragment_that_leads_a_large_group_does_not_make_it_pair_up(spark, after_each_store):
-    sizes = []
-    after_each_store(lambda _, table: sizes.append(table.count()))
+def test_a_fragment_that_leads_a_large_group_does_not_make_it_pair_up(spark, sizes):
     # The fragment's shingles are the rarest of the group, because the ending is a common passage.
     fragment, ending = prose(100), prose(28, 1)
     rows = [(i, f"{fragment} {ending} visitor {i}") for i in range(1500)] + [(-1, fragment)]
@@ -137,38 +133,54 @@ def test_a_fragment_that_leads_a_large_group_does_not_make_it_pair_up(spark, aft
     assert max(sizes) < 10 * len(rows)
 
 
-def copies_without_their_original(n: int, n_words: int, n_edits: int) -> list[tuple]:
+def copies_without_their_original(n: int, original: list[str], n_edits: int) -> list[tuple]:
     draw, rows = random.Random(0), []
     for no in range(n):
-        own = words(n_words)
-        for place in draw.sample(range(5, n_words - 5), n_edits):
-            own[place] = f"edit{no}"
+        own = list(original)
+        for place in draw.sample(range(5, len(own) - 5), n_edits):
+            own[place] = f"{own[-1]}{no}"
         rows.append((no, " ".join(own)))
     return rows
 
 
-@pytest.mark.parametrize(("n_words", "n_edits"), [(60, 1), (130, 2)])
-def test_a_group_that_has_no_central_member_takes_linear_room(
-    spark, after_each_store, monkeypatch, n_words, n_edits
-):
-    sizes, deal = [], deltas.tiled
+@pytest.fixture
+def sizes(after_each_store, monkeypatch) -> list[int]:
+    """The rows of every table that is stored, and of both sides of the tiles of comparisons."""
+    counts, deal = [], deltas.tiled
 
     def watched(*arguments) -> tuple:
         sides = deal(*arguments)
-        sizes.extend(side.count() for side in sides)
+        counts.extend(side.count() for side in sides)
         return sides
 
-    after_each_store(lambda _, table: sizes.append(table.count()))
+    after_each_store(lambda _, table: counts.append(table.count()))
     monkeypatch.setattr(deltas, "tiled", watched)
-    rows = copies_without_their_original(8000, n_words, n_edits)
-    found = jaccard_join(documents(spark, rows), count_links=False)
+    return counts
+
+
+@pytest.mark.parametrize(("n_words", "n_edits"), [(60, 1), (130, 2)])
+def test_a_group_that_has_no_central_member_takes_linear_room(spark, sizes, n_words, n_edits):
+    rows = copies_without_their_original(8000, words(n_words), n_edits)
+    found = jaccard_join(documents(spark, rows), count_links=n_edits == 1)
     assert_rows(found.select("doc_id", "component_id"), [(no, 0) for no, _ in rows])
     assert max(sizes) < 3 * len(rows)
 
 
+def test_large_groups_that_are_built_on_one_template_are_not_compared(spark, sizes, monkeypatch):
+    monkeypatch.setattr(deltas, "TILE_SETS", 32)
+    rows = [
+        (first + no, text)
+        for first in (0, 1000, 2000)
+        for no, text in copies_without_their_original(500, words(425) + words(75, 1 + first), 2)
+    ]
+    found = jaccard_join(documents(spark, rows), count_links=False)
+    assert_rows(found.select("doc_id", "component_id"), [(no, no - no % 1000) for no, _ in rows])
+    assert max(sizes) < 10 * len(rows)
+
+
 def test_a_group_near_the_threshold_falls_into_the_exact_components(spark, monkeypatch):
     monkeypatch.setattr(deltas, "TILE_SETS", 16)
-    rows = copies_without_their_original(300, 120, 2)
+    rows = copies_without_their_original(300, words(120), 2)
     expected = brute_force(rows)
     assert 20 < len({row[2] for row in expected}) < 280
     assert_rows(jaccard_join(documents(spark, rows)), expected)

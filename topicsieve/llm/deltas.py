@@ -71,8 +71,9 @@ def components(profiles: DataFrame, threshold: Threshold) -> DataFrame:
 def link_counts(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """``set_id`` and ``n_linked``: how many documents of other sets it is linked with.
 
-    The members with slack to spare are all linked with each other, so they are counted, not
-    compared. The outlying ones, and the visitors, are compared with all members.
+    Equal profiles have the same links, and are counted as one class. The members with slack to
+    spare form a clique, as does an outlying class that has reach, so those are not compared. The
+    outlying classes, and those of visitors, are compared with all classes of members.
     """
 
     def count(guests: pa.Table, hosts: pa.Table) -> pa.Table:
@@ -81,16 +82,27 @@ def link_counts(profiles: DataFrame, threshold: Threshold) -> DataFrame:
         # Two outlying members meet twice, and each counts the link when it is the guest.
         met_once = ~guest["is_member"].to_numpy()[:, None] | (host["slack"].to_numpy() >= 0)
         n_linked = np.append(linked @ host["n_docs"], guest["n_docs"] @ (linked & met_once))
-        columns = {"set_id": np.append(guest["node"], host["node"]), "n_linked": n_linked}
+        columns = {"node": np.append(guest["node"], host["node"]), "n_linked": n_linked}
         return pa.table(columns).filter(n_linked > 0)
 
-    close = profiles.where("is_member AND slack >= 0").drop("delta")
-    totals = size_up(store(close.groupBy("family").agg(F.sum("n_docs").alias("n_close"))))
-    counted = lookup(close, totals, ["family"]).selectExpr("set_id", "n_close - n_docs AS n_linked")
-    rows = profiles.withColumnRenamed("set_id", "node")
-    guests, hosts = rows.where("NOT is_member OR slack < 0"), rows.where("is_member")
-    compared = _compare(guests, hosts, threshold, count, "set_id BIGINT, n_linked BIGINT")
-    return counted.union(compared).groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
+    traits = ["family", "slack", "delta", "is_member"]
+    clique = F.when(F.col("slack") >= 0, F.xxhash64("family")).otherwise(F.col("node"))
+    rows = profiles.withColumn("node", F.xxhash64(*traits)).withColumn(
+        "clique", F.when(F.col("is_member") & (_reach(threshold) >= 0), clique)
+    )
+    classes = store(rows.groupBy("node", "clique", *traits).agg(F.sum("n_docs").alias("n_docs")))
+    in_cliques = classes.where("clique IS NOT NULL").select("node", "clique", "n_docs")
+    sizes = size_up(store(in_cliques.groupBy("clique").agg(F.sum("n_docs").alias("n_linked"))))
+    guests, hosts = classes.where("NOT is_member OR slack < 0"), classes.where("is_member")
+    per_class = store(
+        _compare(guests, hosts, threshold, count, "node BIGINT, n_linked BIGINT")
+        .union(lookup(in_cliques, sizes, ["clique"]).select("node", "n_linked"))
+        .groupBy("node")
+        .agg(F.sum("n_linked").alias("n_linked"))
+    )
+    own = rows.selectExpr("set_id", "node", "if(clique IS NULL, 0, n_docs) AS n_own")
+    counted = lookup(own, size_up(per_class), ["node"])
+    return counted.groupBy("set_id").agg(F.expr("sum(n_linked - n_own) AS n_linked"))
 
 
 def _reach(threshold: Threshold) -> Column:

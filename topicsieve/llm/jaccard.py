@@ -43,8 +43,8 @@ def jaccard_join(
     least hash counts. Other columns are ignored, and no rows give no rows.
 
     Args:
-        count_links: Whether to add ``n_links``. Exact counts compare the outlying members of a
-            family with all others, which the components alone do not need.
+        count_links: Whether to add ``n_links``. Exact counts compare each distinct outlying member
+            of a family with all others, which the components alone do not need.
         boundary: The largest light set. By default it is chosen by cost.
 
     Returns:
@@ -91,11 +91,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def _choose_families(cores: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
     """``set_id`` and its ``family``: the set that leads the most entries of its lists.
 
-    A list has one leader, the set with the fewest rarer shingles, for each class of sizes.
+    A list has one leader, the set with the fewest rarer shingles, for each class of sizes. Lists in
+    which a set still has slack count first. The later ones may be those of a template, which would
+    draw all the different groups of copies that are built on it into one family.
     """
+    has_slack = threshold.slack(F.col("n_shingles"), F.col("n_skipped")) >= 0
     size_class = F.floor(F.log("n_shingles") / math.log(1.5)).alias("size_class")
     entries = signatures(cores, "set_id", threshold, boundary).select(
-        "signature", size_class, "set_id", "n_skipped"
+        "signature", size_class, "set_id", "n_skipped", has_slack.alias("has_slack")
     )
     # Signatures outnumber the documents, so broadcasting these would cost too much memory.
     leaders = store(
@@ -107,7 +110,7 @@ def _choose_families(cores: DataFrame, threshold: Threshold, boundary: int) -> D
         salted_join(entries, leaders, ["signature", "size_class"], "set_id")
         .where("family IS NOT NULL")
         .groupBy("set_id", "family")
-        .agg(F.sum("n_listed").alias("n_led"))
+        .agg(F.expr("array(sum(if(has_slack, n_listed, 0)), sum(n_listed)) AS n_led"))
         .groupBy("set_id")
         .agg(F.max(F.struct("n_led", "family"))["family"].alias("family"))
     )
