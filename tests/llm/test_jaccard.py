@@ -2,16 +2,20 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import Result, assert_rows
 from tests.llm.texts import documents, prose, with_clashes, words
 from topicsieve.llm import deltas, frames, shingles
 from topicsieve.llm.jaccard import drop_near_duplicates, jaccard_join
 from topicsieve.llm.signatures import Threshold, cheapest_boundary
 from topicsieve.operators.lookup import BUDGET_SETTING
 
+# The boundary, the similarity in percent, the words per shingle, and the words in all.
+SETTINGS = [(0, 80, 5, 2000), (25, 80, 5, 3), (128, 80, 5, 50), (None, 60, 1, 40), (9, 70, 2, 8)]
+
 
 def brute_force(rows: list[tuple], pct: int = 80, n: int = 5) -> list[tuple]:
     sets = {}
@@ -45,21 +49,29 @@ def drifting_copies(seed: int, vocabulary: int) -> list[tuple]:
     return list(zip(draw.sample(range(-500, 10**6), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(
-    ("boundary", "pct", "n", "vocabulary"),
-    [(0, 80, 5, 2000), (25, 80, 5, 3), (128, 80, 5, 50), (None, 60, 1, 40), (9, 70, 2, 8)],
-)
+@pytest.fixture(scope="module")
+def joined_in_small_pieces(spark) -> dict[tuple, Result]:
+    """The join of each of ``SETTINGS``, run side by side: one alone leaves most cores idle."""
+
+    def join(boundary: int | None, pct: int, n: int, vocabulary: int) -> Result:
+        docs = documents(spark.newSession(), drifting_copies(vocabulary, vocabulary))
+        return Result.of(jaccard_join(docs, pct, n, boundary=boundary))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(deltas, "TILE_SETS", 8)
+        patch.setattr(deltas, "COLUMNS_PER_PRODUCT", 7)
+        patch.setattr(deltas, "SHORT_LIST_PAIRS", 4)
+        patch.setattr(frames, "CHUNK_BYTES", 20_000)
+        patch.setattr(shingles, "MAX_HOT_SHINGLES", 2000)
+        return dict(zip(SETTINGS, pool.map(join, *zip(*SETTINGS))))
+
+
+@pytest.mark.parametrize(("boundary", "pct", "n", "vocabulary"), SETTINGS)
 def test_links_and_components_are_exact_at_any_boundary(
-    spark, monkeypatch, boundary, pct, n, vocabulary
+    joined_in_small_pieces, boundary, pct, n, vocabulary
 ):
-    monkeypatch.setattr(deltas, "TILE_SETS", 8)
-    monkeypatch.setattr(deltas, "COLUMNS_PER_PRODUCT", 7)
-    monkeypatch.setattr(deltas, "SHORT_LIST_PAIRS", 4)
-    monkeypatch.setattr(frames, "CHUNK_BYTES", 20_000)
-    monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 2000)
-    rows = drifting_copies(vocabulary, vocabulary)
-    found = jaccard_join(documents(spark, rows), pct, n, boundary=boundary)
-    assert_rows(found, brute_force(rows, pct, n))
+    found = joined_in_small_pieces[boundary, pct, n, vocabulary]
+    assert_rows(found, brute_force(drifting_copies(vocabulary, vocabulary), pct, n))
 
 
 def test_components_are_the_same_without_counting_links(spark):

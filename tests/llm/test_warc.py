@@ -136,3 +136,12 @@ def test_one_archive_is_read_in_ranges_and_can_be_indexed_again(spark, tmp_path,
     shutil.copy(archive, copy)
     index_archives(spark, str(copy))
     assert_rows(read_index(spark, str(copy)), read_index(spark, str(folder)).collect())
+
+
+def test_the_dictionary_is_trained_on_whole_records_within_a_budget(spark, tmp_path, monkeypatch):
+    samples = []
+    monkeypatch.setattr(warc, "train_dictionary", lambda records, *_: samples.extend(records))
+    rows = [(no, "u", f"{prose(500_000 if no < 3 else 5000, no)}</html>") for no in range(30)]
+    write_warc(pages_of(spark, rows), f"{tmp_path}/warc", dictionary_sample_bytes=360_000)
+    payloads = [record.split(b"\r\n\r\n")[2].decode() for record in samples]
+    assert 320_000 < sum(map(len, payloads)) <= 360_000 and {*payloads} < {row[2] for row in rows}
