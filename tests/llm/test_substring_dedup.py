@@ -15,6 +15,7 @@ from topicsieve.llm.substring_dedup import factorize, remove_repeated_passages
 from topicsieve.llm.words import Runs, bounds_of, mix
 from topicsieve.operators.lookup import BUDGET_SETTING
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SEQUENCES = st.lists(st.integers(1, 3), min_size=3, max_size=40)
 
 
@@ -87,8 +88,8 @@ def test_spans_are_exact_however_the_work_is_cut(
     configure(BUDGET_SETTING, budget)
     monkeypatch.setattr(substring_dedup, "BLOCK_WINDOWS", block_windows)
     monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 20_000)
-    monkeypatch.setattr(substring_dedup, "POSTINGS_PER_STEP", 100)
-    monkeypatch.setitem(frames.STORING_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    monkeypatch.setattr(substring_dedup, "STEP_BYTES", 2000)
+    monkeypatch.setitem(frames.STORING_SETTINGS, BATCH_ROWS, "9")
     rows = patchwork(block_windows, vocabulary)
     expected = brute_force(rows, width)
     assert 0.1 < sum(row[3] for row in expected) / sum(row[2] for row in expected) < 0.9

@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,14 @@ from topicsieve.llm.words import Runs, Words, changes, mix, owners, ranges
 BLOCK_WINDOWS = 256
 
 TEXT_BYTES_PER_BUCKET = 2**23
-POSTINGS_PER_STEP = 2**21
+STEP_BYTES = 2**25
 
 _BLOCK = ["doc_id", "block_no"]
 _REFERENCE = ["reference_id", "reference_no"]
-_POSTINGS = "doc_id ARRAY<BIGINT>, block_no ARRAY<INT>, window ARRAY<BIGINT>"
 _PAIRS = "doc_id BIGINT, block_no INT, reference_id BIGINT, reference_no INT"
+_PACKED = "bucket INT, doc_id ARRAY<BIGINT>, block_no ARRAY<INT>"
+_PACKED_PAIRS = f"{_PACKED}, reference_id ARRAY<BIGINT>, reference_no ARRAY<INT>"
+_POSTINGS = f"{_PACKED}, window ARRAY<BIGINT>, pairs ARRAY<STRUCT<{_PAIRS}>>"
 
 
 class _Blocks(NamedTuple):
@@ -158,30 +161,57 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
             "window": words.take(np.flatnonzero(words.sizes >= width)).grams(width).values,
         }
         earliest, pairs = _chain(pd.DataFrame(postings))
-        columns = {name: values.to_numpy() for name, values in earliest.items()}
-        rows = packed(columns["window"] % n_buckets, **columns)
+        rows = _by_bucket(earliest, "window", n_buckets)
         # The chunk's own pairs ride along with its postings, dealt evenly over the rows.
         bounds = np.linspace(0, len(pairs), len(rows["bucket"]) + 1).astype(np.int64)
+        pairs = pa.RecordBatch.from_pandas(pairs, preserve_index=False)
         return {**rows, "pairs": as_lists(pairs.to_struct_array(), bounds)}
 
     def chain_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_new = [], 0
-        for batch in batches:
-            yield pa.RecordBatch.from_struct_array(batch["pairs"].flatten())
-            held.append(pd.DataFrame({name: flat(batch[name]) for name in (*_BLOCK, "window")}))
-            n_new += len(held[-1])
-            if n_new >= POSTINGS_PER_STEP:
-                earliest, pairs = _chain(pd.concat(held))
-                held, n_new = [earliest], 0
-                yield pairs
-        yield _chain(pd.concat(held))[1]
-
-    postings = map_texts(texts, post, f"bucket INT, {_POSTINGS}, pairs ARRAY<STRUCT<{_PAIRS}>>")
-    buckets = postings.repartitionById(n_partitions, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(chain_bucket, _PAIRS).distinct()
-
-
-def _chain(postings: pd.DataFrame) -> tuple[pd.DataFrame, pa.RecordBatch]:
+        earliest = None
+        for step in _steps(batches):
+            earliest, pairs = _chain(pd.concat([earliest, _unpacked(step, [*_BLOCK, "window"])]))
+            of_chunks = pa.table(pc.list_flatten(step["pairs"])).to_pandas()
+            yield pa.record_batch(_by_bucket(pd.concat([pairs, of_chunks]), "doc_id", n_partitions))
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = None
+        for step in _steps(batches):
+            pairs = pd.concat([pairs, _unpacked(step, _BLOCK + _REFERENCE)]).drop_duplicates()
+        yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
+
+    # Each window of a copied block reports the same pair from a bucket of its own, so the pairs
+    # travel packed as well, and become rows only once they are distinct.
+    rows = map_texts(texts, post, _POSTINGS)
+    for step, schema in ((chain_bucket, _PACKED_PAIRS), (distinct, _PAIRS)):
+        rows = rows.repartitionById(n_partitions, "bucket").groupBy("bucket")
+        rows = rows.applyInArrow(step, schema)
+    return rows
+
+
+def _by_bucket(rows: pd.DataFrame, key: str, n_buckets: int) -> dict:
+    columns = {name: values.to_numpy() for name, values in rows.items()}
+    return packed(mix(columns[key]) % n_buckets, **columns)
+
+
+def _unpacked(rows: pa.Table, names: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({name: flat(rows[name]) for name in names})
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A bucket in parts of bounded size, so that a task holds only what is distinct in it."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= STEP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _chain(postings: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The earliest posting of each window, and each later one's block with the one before it."""
     doc_id, block_no, window = (postings[name].to_numpy() for name in (*_BLOCK, "window"))
     shared = np.flatnonzero(pd.Index(window).duplicated(keep=False))
@@ -192,7 +222,7 @@ def _chain(postings: pd.DataFrame) -> tuple[pd.DataFrame, pa.RecordBatch]:
     pairs = pd.DataFrame(dict(zip(_BLOCK + _REFERENCE, columns))).drop_duplicates()
     is_earliest = np.ones(len(postings), bool)
     is_earliest[later] = False
-    return postings[is_earliest], pa.RecordBatch.from_pandas(pairs, preserve_index=False)
+    return postings[is_earliest], pairs
 
 
 def _long_factors(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -224,7 +254,7 @@ def _long_factors(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         .join(blocks.hint("merge"), _BLOCK)
         .withColumn("is_own", F.expr("doc_id = reference_id AND block_no = reference_no"))
     )
-    return map_texts(both, parse, "doc_id BIGINT, first_word BIGINT, end_word BIGINT")
+    return map_texts(both, parse, "doc_id BIGINT, first_word INT, end_word INT")
 
 
 def _cut_spans(chunk: pa.RecordBatch) -> dict:
