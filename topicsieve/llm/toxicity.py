@@ -38,7 +38,9 @@ WINDOW_TERMS = 64
 MIN_DICTIONARY_BYTES = 2**16
 SEGMENT_BYTES = 32
 COMPRESSION_LEVEL = 3
-NEAR_COPY_SIMILARITY = 0.8
+
+# Examples this similar share most of their words, and would make those look typical of their class.
+REDUNDANT_SIMILARITY = 0.5
 
 # The consecutive windows that make a passage, of about 200 words.
 PASSAGE_WINDOWS = 8
@@ -163,7 +165,7 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
         pairs = zip(shingles(later["text"]), shingles(later["first"])) if len(later) else []
         for row, (own, first) in zip(np.flatnonzero(~stays), pairs):
             n_shared = len(np.intersect1d(own, first, assume_unique=True))
-            stays[row] = n_shared < NEAR_COPY_SIMILARITY * (len(own) + len(first) - n_shared)
+            stays[row] = n_shared < REDUNDANT_SIMILARITY * (len(own) + len(first) - n_shared)
         return {name: chunk[name].filter(stays) for name in ("label", "text")}
 
     sketched = map_texts(sample, sketch, "label INT, least BIGINT, text STRING")
