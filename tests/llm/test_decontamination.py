@@ -22,8 +22,12 @@ def benchmark(spark, rows=ITEMS):
     return local_table(spark, rows, "item_id BIGINT, question STRING, answer STRING")
 
 
+@pytest.mark.parametrize("table_bytes", [1, 7000, 2**23])
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8, 1.0])
-def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypatch, threshold):
+def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(
+    monkeypatch, threshold, table_bytes
+):
+    monkeypatch.setattr(wand, "TABLE_BYTES", table_bytes)
     monkeypatch.setattr(wand, "WALKS_PER_STEP", 500)
     monkeypatch.setattr(wand, "POSTINGS_PER_STEP", 3000)
     draw = np.random.default_rng(0)
@@ -40,6 +44,15 @@ def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypat
     assert np.allclose([hit[2] for hit in found], [scores[hit[:2]] for hit in found])
 
 
+def test_queries_without_indexed_terms_hit_nothing_and_disturb_no_others():
+    index = wand.BlockMaxIndex.of(np.array([5, 5]), np.array([1, 2]), np.array([0.4, 0.6]), 0.5)
+    nothing = np.zeros(0, np.int64)
+    assert not len(index.search(nothing, nothing)[0])
+    assert not len(index.search(np.array([0, 3]), np.array([9, 9]))[0])
+    found = index.search(np.array([0, 2, 7, 8]), np.array([9, 1, 2, 9]))
+    assert list(zip(*found)) == [(7, 5, 0.6)]
+
+
 def test_common_terms_lead_nowhere_and_few_ranges_are_opened():
     draw = np.random.default_rng(0)
     entries = [np.unique(draw.zipf(1.15, 40)) for _ in range(5000)]

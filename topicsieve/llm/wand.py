@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from topicsieve.llm.words import Runs, bounds_of, changes, owners, run_bounds
+from topicsieve.llm.words import Runs, bounds_of, changes, owners, ranges, run_bounds
 
 # A block knows the entries that it lists as the bits of one byte.
 BLOCK_ENTRIES = 8
@@ -24,6 +24,10 @@ BLOCK_ENTRIES = 8
 POSTINGS_PER_STEP = 2**17
 WALKS_PER_STEP = 2**12
 
+# The queries of a step each have a sum per entry and a flag per term, so that nothing is hashed.
+# These tables take about this much, and only the cells that a step has touched are cleared.
+TABLE_BYTES = 2**23
+
 # The share of the threshold that an entry's trailing terms stay below. More leaves fewer postings
 # to read, and more ranges to open.
 TRAILING_SHARE = 0.6
@@ -36,28 +40,27 @@ _N_BITS, _LOWEST_BIT = _BITS.sum(axis=1), _BITS.argmax(axis=1)
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings in order of term and place, cut into blocks that know their greatest impact.
+    """Posting lists cut into blocks that know their greatest impact, stored range by range.
 
     Attributes:
         entries: The entry at each place. They are ordered by their rarest term, so that those which
             are retrieved together tend to share a range.
-        blocks: Each block's key, ``term number * n_ranges + range number``.
-        leading: For each term, the numbers of its leading postings.
-        trailing: For each place, the sum of its entry's other impacts.
+        block_terms: For each range, the term of each of its blocks.
+        leading: For each term, the places of its leading postings.
+        lacking: For each place, what its leading postings must add to all its others for a hit.
     """
 
     threshold: float
     terms: pd.Index
     entries: np.ndarray
-    n_ranges: int
-    places: np.ndarray
     impacts: np.ndarray
-    blocks: pd.Index
+    block_terms: Runs
     block_starts: np.ndarray
     block_bits: np.ndarray
     block_max: np.ndarray
     leading: Runs
-    trailing: np.ndarray
+    leading_impacts: np.ndarray
+    lacking: np.ndarray
 
     @classmethod
     def of(
@@ -67,25 +70,26 @@ class BlockMaxIndex(NamedTuple):
         terms = pd.Series(term).value_counts().index
         term_no = terms.get_indexer(term)
         entries = pd.Series(term_no).groupby(entry).max().sort_values(kind="stable").index
-        place, n_ranges = entries.get_indexer(entry), -(-len(entries) // BLOCK_ENTRIES)
-        order = np.lexsort((place, term_no))
-        place, term_no, impact = place[order], term_no[order], impact[order]
-        block = term_no * n_ranges + place // BLOCK_ENTRIES
-        starts = np.flatnonzero(changes(block))
+        place = entries.get_indexer(entry)
+        order = np.lexsort((place, term_no, place // BLOCK_ENTRIES))
+        place, term_no, impact = place[order], term_no[order].astype(np.int32), impact[order]
+        range_no = place // BLOCK_ENTRIES
+        starts = np.flatnonzero(changes(range_no) | changes(term_no))
         leads = pd.Series(impact).groupby(place).cumsum().to_numpy() > TRAILING_SHARE * threshold
+        by_term = np.flatnonzero(leads)[np.argsort(term_no[leads], kind="stable")]
+        n_leading = np.bincount(term_no[leads], minlength=len(terms))
         return cls(
             threshold - ROUNDING,
             terms,
             entries.to_numpy(),
-            n_ranges,
-            place,
             impact,
-            blocks=pd.Index(block[starts]),
+            block_terms=Runs(term_no[starts], bounds_of(np.bincount(range_no[starts]))),
             block_starts=starts,
             block_bits=_as_bits(place, starts),
             block_max=np.maximum.reduceat(impact, starts),
-            leading=Runs(np.arange(len(place)), bounds_of(np.bincount(term_no))).where(leads),
-            trailing=np.bincount(place, impact * ~leads),
+            leading=Runs(place[by_term], bounds_of(n_leading)),
+            leading_impacts=impact[by_term],
+            lacking=threshold - ROUNDING - np.bincount(place, impact * ~leads),
         )
 
     def search(self, query: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,30 +102,53 @@ class BlockMaxIndex(NamedTuple):
         pairs = pairs[changes(pairs)]
         asked = Runs(pairs & 0xFFFFFFFF, bounds_of(np.bincount(pairs >> 32)))
         found = [(pairs[:0], pairs[:0], np.zeros(0))]
+        rows = np.arange(len(asked.sizes)) % self._queries_per_step * len(self.terms)
+        flags = np.repeat(rows, asked.sizes) + asked.values
+        is_asked = np.zeros(self._queries_per_step * len(self.terms), bool)
+        n_blocks = self.block_terms.sizes
         for query, range_no, hopeful in self._open_ranges(asked):
-            own = asked.take(query)
-            walk = owners(own.sizes)
-            block = self.blocks.get_indexer(own.values * self.n_ranges + range_no[walk])
-            for hit, slot, score in self._walk(walk[block >= 0], block[block >= 0], hopeful):
+            sizes = n_blocks[range_no]
+            block = ranges(self.block_terms.bounds[range_no], sizes)
+            probes = np.repeat(rows[query], sizes) + self.block_terms.values[block]
+            own = flags[asked.bounds[query[0]] : asked.bounds[query[-1] + 1]]
+            is_asked[own] = True
+            met = np.flatnonzero(is_asked[probes])
+            is_asked[own] = False
+            for hit, slot, score in self._walk(owners(sizes)[met], block[met], hopeful):
                 found.append((query[hit], range_no[hit] * BLOCK_ENTRIES + slot, score))
         query, place, score = map(np.concatenate, zip(*found))
         return query, self.entries[place], score
 
+    @property
+    def _n_places(self) -> int:
+        return (len(self.block_terms.bounds) - 1) * BLOCK_ENTRIES
+
+    @property
+    def _queries_per_step(self) -> int:
+        return max(TABLE_BYTES // (self._n_places * self.impacts.itemsize + len(self.terms)), 1)
+
     def _open_ranges(self, asked: Runs) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of queries, each with a range and the bits of its entries that might hit."""
         loads = Runs(self.leading.sizes[asked.values], asked.bounds).sums()
-        steps = run_bounds(changes(np.cumsum(loads) // POSTINGS_PER_STEP))
-        width = self.n_ranges * BLOCK_ENTRIES
+        is_first = changes(np.cumsum(loads) // POSTINGS_PER_STEP)
+        is_first[:: self._queries_per_step] = True
+        steps, width = run_bounds(is_first), self._n_places
+        sums = np.zeros(self._queries_per_step * width)
+        firsts, sizes = self.leading.bounds[asked.values], self.leading.sizes[asked.values]
         for start, end in zip(steps[:-1], steps[1:]):
-            posting, _ = self.leading.take(asked.values[asked.bounds[start] : asked.bounds[end]])
-            query = np.repeat(np.arange(start, end), loads[start:end])
-            number, cells = pd.factorize(query * width + self.places[posting])
-            bounds = np.bincount(number, self.impacts[posting]) + self.trailing[cells % width]
-            cells = np.sort(cells[bounds >= self.threshold])
+            own = slice(asked.bounds[start], asked.bounds[end])
+            posting = ranges(firsts[own], sizes[own])
+            place = self.leading.values[posting]
+            touched = np.repeat(np.arange(end - start) * width, loads[start:end]) + place
+            np.add.at(sums, touched, self.leading_impacts[posting])
+            cells = np.sort(touched[sums[touched] >= self.lacking[place]])
+            sums[touched] = 0
+            cells = cells[changes(cells)] + start * width
             for first in range(0, len(cells), WALKS_PER_STEP):
                 some = cells[first : first + WALKS_PER_STEP]
-                walks, starts = np.unique(some // BLOCK_ENTRIES, return_index=True)
-                yield *np.divmod(walks, self.n_ranges), _as_bits(some, starts)
+                starts = np.flatnonzero(changes(some // BLOCK_ENTRIES))
+                query, place = np.divmod(some[starts], width)
+                yield query, place // BLOCK_ENTRIES, _as_bits(some, starts)
 
     def _walk(self, walk: np.ndarray, block: np.ndarray, hopeful: np.ndarray) -> Iterator[tuple]:
         """WAND inside the open ranges, with a cursor per block and its maximum as the bound.
