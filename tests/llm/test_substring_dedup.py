@@ -124,3 +124,18 @@ def test_a_passage_that_all_documents_share_makes_no_hot_reference(spark, after_
     assert_rows(found.select("doc_id", "n_removed"), [(no, 60 * (no > 0)) for no, _ in rows])
     uses = stored[0].groupBy("reference_id").count().toPandas()["count"]
     assert uses.sum() < len(rows) and uses.max() <= 2
+
+
+def test_text_from_many_sources_is_not_parsed_once_for_each(spark, monkeypatch):
+    n_parsed = spark.sparkContext.accumulator(0)
+    parse = substring_dedup.factorize
+
+    def counted(texts, references, *others):
+        n_parsed.add(len(texts.values) + len(references.values))
+        return parse(texts, references, *others)
+
+    monkeypatch.setattr(substring_dedup, "factorize", counted)
+    draw, phrases = random.Random(0), [prose(12, seed) for seed in range(25)]
+    rows = [(no, " ".join(draw.choices(phrases, k=40))) for no in range(150)]
+    assert_rows(remove_repeated_passages(documents(spark, rows)), brute_force(rows))
+    assert 0 < n_parsed.value < 3 * 150 * 40 * 12

@@ -3,10 +3,14 @@
 Documents are cut into *blocks*, and every block is a reference for the text that comes after it.
 Parsing each block against each other one would be quadratic, and nearly always find nothing. So:
 
-1. An index of all windows of words names, for each block, reference blocks that between them hold
-   every window of it that has occurred before. No other reference could add to its spans.
-2. The block is factored greedily against each of those (Kuruppu, Puglisi and Zobel, 2010), and the
-   factors of at least a window's length are its duplicate spans.
+1. An index of all windows of words names, for each block, the fewest *stretches* that cover what
+   has occurred before, each with a reference block. No other reference could add to its spans.
+2. The stretches travel to their references. A reference is indexed once, its stretches are factored
+   greedily against it (Kuruppu, Puglisi and Zobel, 2010), and the factors of at least a window's
+   length are the duplicate spans.
+
+No word of a block lies in more than two stretches, so the work follows the size of the corpus even
+where every sentence of a block comes from another source.
 
 A window's holders refer each to the one before it, inside a chunk of text first and then across
 chunks. So a passage that a third of the corpus repeats is neither a hot key nor a source of pairs.
@@ -32,9 +36,10 @@ from topicsieve.llm.frames import (
     packed,
     store,
 )
-from topicsieve.llm.words import Runs, Words, changes, mix, owners, ranges
+from topicsieve.llm.words import Runs, Words, bounds_of, changes, mix, owners, ranges
 
 # The windows that start in one block. Blocks overlap, so that each window lies whole in one.
+# A window's offset in its block is held in one byte.
 BLOCK_WINDOWS = 256
 
 TEXT_BYTES_PER_BUCKET = 2**23
@@ -42,10 +47,17 @@ STEP_BYTES = 2**25
 
 _BLOCK = ["doc_id", "block_no"]
 _REFERENCE = ["reference_id", "reference_no"]
-_PAIRS = "doc_id BIGINT, block_no INT, reference_id BIGINT, reference_no INT"
-_PACKED = "bucket INT, doc_id ARRAY<BIGINT>, block_no ARRAY<INT>"
-_PACKED_PAIRS = f"{_PACKED}, reference_id ARRAY<BIGINT>, reference_no ARRAY<INT>"
-_POSTINGS = f"{_PACKED}, window ARRAY<BIGINT>, pairs ARRAY<STRUCT<{_PAIRS}>>"
+_PLACE = [*_BLOCK, "offset"]
+_STRETCH = [*_PLACE, "n_windows", *_REFERENCE]
+_STRETCHES = (
+    "doc_id BIGINT, block_no INT, offset TINYINT, n_windows SMALLINT, "
+    "reference_id BIGINT, reference_no INT"
+)
+_PACKED = "bucket INT, doc_id ARRAY<BIGINT>, block_no ARRAY<INT>, offset ARRAY<TINYINT>"
+_PACKED_STRETCHES = (
+    f"{_PACKED}, n_windows ARRAY<SMALLINT>, reference_id ARRAY<BIGINT>, reference_no ARRAY<INT>"
+)
+_POSTINGS = f"{_PACKED}, window ARRAY<BIGINT>, stretches ARRAY<STRUCT<{_STRETCHES}>>"
 
 
 class _Blocks(NamedTuple):
@@ -98,7 +110,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 
 def factorize(
-    texts: Runs, references: Runs, is_own: np.ndarray, min_words: int
+    texts: Runs,
+    references: Runs,
+    is_own: np.ndarray,
+    min_words: int,
+    against: np.ndarray | None = None,
+    skipped: np.ndarray | int = 0,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parse each text against its reference: the number, start and end of every long factor.
 
@@ -109,22 +126,26 @@ def factorize(
 
     Args:
         texts: Word hashes, at least ``min_words`` of each text, as of each reference.
-        is_own: Which texts are their own reference, and so may only copy from an earlier start.
+        is_own: Which texts are part of their reference, and so may only copy from an earlier start.
+        against: The number of each text's reference. By default it is the text's own number.
+        skipped: The words of its reference that come before a text which is part of it.
     """
-    (number, at, keys), (_, indexed_at, indexed) = (
-        _windows(side, min_words) for side in (texts, references)
-    )
+    numbers = np.arange(len(references.sizes))
+    against = numbers if against is None else against
+    number, at, keys = _windows(texts, min_words, against)
+    _, indexed_at, indexed = _windows(references, min_words, numbers)
+    reference_starts, reference_ends = references.bounds[against], references.bounds[against + 1]
     is_first = ~pd.Index(indexed).duplicated()
     entry = pd.Index(indexed[is_first]).get_indexer(keys)
     source = indexed_at[is_first][entry]
-    is_earlier = source - references.bounds[number] < at - texts.bounds[number]
+    is_earlier = source - reference_starts[number] < at - (texts.bounds[:-1] - skipped)[number]
     usable = (entry >= 0) & (is_earlier | ~is_own[number])
     number, at, source = number[usable], at[usable], source[usable]
 
     factors, seeds = [np.zeros((3, 0), np.int64)], np.flatnonzero(changes(number))
     while len(seeds):
         own, start, origin = number[seeds], at[seeds], source[seeds]
-        lengths = np.minimum(texts.bounds[own + 1] - start, references.bounds[own + 1] - origin)
+        lengths = np.minimum(texts.bounds[own + 1] - start, reference_ends[own] - origin)
         lane, step = owners(lengths), ranges(0, lengths)
         differs = texts.values[start[lane] + step] != references.values[origin[lane] + step]
         np.minimum.at(lengths, lane[differs], step[differs])
@@ -138,15 +159,15 @@ def factorize(
     return tuple(np.concatenate(factors, axis=1))
 
 
-def _windows(words: Runs, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's run, its first word, and a hash of its words and its run."""
+def _windows(words: Runs, width: int, against: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each window's run, its first word, and a hash of its words and its run's reference."""
     grams = words.grams(width)
     number = owners(grams.sizes)
-    return number, ranges(words.bounds[:-1], grams.sizes), grams.values ^ mix(number)
+    return number, ranges(words.bounds[:-1], grams.sizes), grams.values ^ mix(against)[number]
 
 
 def _references(texts: DataFrame, width: int) -> DataFrame:
-    """Each block with the references to parse it against; a block can be its own."""
+    """The stretches of each block, each with its reference; a block can be its own."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_partitions = max(n_partitions, n_bytes // (16 * TEXT_BYTES_PER_BUCKET))
@@ -158,40 +179,42 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
         postings = {
             "doc_id": np.repeat(chunk["doc_id"].to_numpy()[blocks.text_no], blocks.n_windows),
             "block_no": np.repeat(blocks.block_no, blocks.n_windows),
+            "offset": ranges(0, blocks.n_windows).astype(np.int8),
             "window": words.take(np.flatnonzero(words.sizes >= width)).grams(width).values,
         }
-        earliest, pairs = _chain(pd.DataFrame(postings))
-        rows = _by_bucket(earliest, "window", n_buckets)
-        # The chunk's own pairs ride along with its postings, dealt evenly over the rows.
-        bounds = np.linspace(0, len(pairs), len(rows["bucket"]) + 1).astype(np.int64)
-        pairs = pa.RecordBatch.from_pandas(pairs, preserve_index=False)
-        return {**rows, "pairs": as_lists(pairs.to_struct_array(), bounds)}
+        earliest, repeats = _chain(pd.DataFrame(postings, copy=False))
+        rows = _by_bucket(earliest, earliest["window"], n_buckets)
+        # The chunk's own stretches ride along with its postings, dealt evenly over the rows.
+        stretches = pa.RecordBatch.from_pandas(_joined(repeats), preserve_index=False)
+        bounds = np.linspace(0, len(stretches), len(rows["bucket"]) + 1).astype(np.int64)
+        return {**rows, "stretches": as_lists(stretches.to_struct_array(), bounds)}
 
     def chain_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = None
         for step in _steps(batches):
-            earliest, pairs = _chain(pd.concat([earliest, _unpacked(step, [*_BLOCK, "window"])]))
-            of_chunks = pa.table(pc.list_flatten(step["pairs"])).to_pandas()
-            yield pa.record_batch(_by_bucket(pd.concat([pairs, of_chunks]), "doc_id", n_partitions))
+            earliest, repeats = _chain(pd.concat([earliest, _unpacked(step, [*_PLACE, "window"])]))
+            repeats = pd.concat([repeats, pa.table(pc.list_flatten(step["stretches"])).to_pandas()])
+            block = repeats["block_no"] + mix(repeats["doc_id"].to_numpy())
+            yield pa.record_batch(_by_bucket(repeats, block, n_buckets))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = None
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = None
         for step in _steps(batches):
-            pairs = pd.concat([pairs, _unpacked(step, _BLOCK + _REFERENCE)]).drop_duplicates()
-        yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
+            stretches = _joined(pd.concat([stretches, _unpacked(step, _STRETCH)]))
+        yield pa.RecordBatch.from_pandas(_fewest(stretches, width), preserve_index=False)
 
-    # Each window of a copied block reports the same pair from a bucket of its own, so the pairs
-    # travel packed as well, and become rows only once they are distinct.
+    # Each window of a copied block is reported from a bucket of its own, so the reports travel
+    # packed as well, and become rows only once they are joined into stretches.
     rows = map_texts(texts, post, _POSTINGS)
-    for step, schema in ((chain_bucket, _PACKED_PAIRS), (distinct, _PAIRS)):
+    for step, schema in ((chain_bucket, _PACKED_STRETCHES), (cover, _STRETCHES)):
         rows = rows.repartitionById(n_partitions, "bucket").groupBy("bucket")
         rows = rows.applyInArrow(step, schema)
     return rows
 
 
-def _by_bucket(rows: pd.DataFrame, key: str, n_buckets: int) -> dict:
+def _by_bucket(rows: pd.DataFrame, key: pd.Series, n_buckets: int) -> dict:
     columns = {name: values.to_numpy() for name, values in rows.items()}
-    return packed(mix(columns[key]) % n_buckets, **columns)
+    return packed(mix(key.to_numpy()) % n_buckets, **columns)
 
 
 def _unpacked(rows: pa.Table, names: list[str]) -> pd.DataFrame:
@@ -211,50 +234,109 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _places(rows: pd.DataFrame) -> np.ndarray:
+    """A number for each row's first window that sorts like the corpus and counts along a text."""
+    doc_no, _ = pd.factorize(rows["doc_id"].to_numpy(), sort=True)
+    offset = rows["offset"].to_numpy().view(np.uint8)
+    return (doc_no << 32) + rows["block_no"].to_numpy() * BLOCK_WINDOWS + offset
+
+
 def _chain(postings: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The earliest posting of each window, and each later one's block with the one before it."""
-    doc_id, block_no, window = (postings[name].to_numpy() for name in (*_BLOCK, "window"))
-    shared = np.flatnonzero(pd.Index(window).duplicated(keep=False))
-    shared = shared[np.lexsort((block_no[shared], doc_id[shared], window[shared]))]
-    follows = np.flatnonzero(~changes(window[shared]))
-    later, earlier = shared[follows], shared[follows - 1]
-    columns = doc_id[later], block_no[later], doc_id[earlier], block_no[earlier]
-    pairs = pd.DataFrame(dict(zip(_BLOCK + _REFERENCE, columns))).drop_duplicates()
-    is_earliest = np.ones(len(postings), bool)
-    is_earliest[later] = False
-    return postings[is_earliest], pairs
-
-
-def _long_factors(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``first_word`` and ``end_word`` of the long factors of every pair of blocks."""
+    """Each window's earliest posting, and each later one as a stretch against the one before it."""
+    codes, _ = pd.factorize(postings["window"].to_numpy())
+    shared = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    shared = shared[np.argsort(_places(postings.take(shared)), kind="stable")]
+    code, rank = np.divmod(np.sort((codes[shared] << 32) + np.arange(len(shared))), 2**32)
+    follows, before = np.flatnonzero(~changes(code)), np.full(len(postings), -1)
+    before[shared[rank[follows]]] = shared[rank[follows - 1]]
+    earlier = postings.take(before[before >= 0])
+    repeats = postings.loc[before >= 0, _PLACE].assign(
+        n_windows=np.ones(len(earlier), np.int16),
+        reference_id=earlier["doc_id"].to_numpy(),
+        reference_no=earlier["block_no"].to_numpy(),
+    )
+    return postings[before < 0], repeats
+
+
+def _joined(stretches: pd.DataFrame) -> pd.DataFrame:
+    """The stretches in order. Neighbours in a block that have the same reference become one."""
+    places = _places(stretches)
+    order = np.argsort(places)
+    stretches = stretches.take(order)
+    n_windows = stretches["n_windows"].to_numpy()
+    is_first = changes(places[order] - bounds_of(n_windows)[:-1])
+    for name in _BLOCK + _REFERENCE:
+        is_first |= changes(stretches[name].to_numpy())
+    n_windows = np.add.reduceat(n_windows, np.flatnonzero(is_first), dtype=np.int16)
+    return stretches[is_first].assign(n_windows=n_windows)
+
+
+def _fewest(stretches: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Of :func:`_joined` stretches, the fewest that cover the same words of each block."""
+    starts = _places(stretches)
+    ends = starts + stretches["n_windows"].to_numpy() + width - 1
+    following = np.maximum(np.searchsorted(starts, ends, "right") - 1, np.arange(len(starts)) + 1)
+    opens_block = changes(starts - stretches["offset"].to_numpy().view(np.uint8))
+    is_needed, reached = np.append(opens_block, True), np.flatnonzero(opens_block)
+    while len(reached):
+        reached = following[reached][~is_needed[following[reached]]]
+        is_needed[reached] = True
+    return stretches[is_needed[:-1]]
+
+
+def _long_factors(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``first_word`` and ``end_word`` of the long factors of every stretch."""
 
     def cut_blocks(chunk: pa.RecordBatch) -> dict:
         words = Words.verbatim(chunk["text"])
         blocks = _Blocks.of(words.bounds, width)
-        starts = words.starts[blocks.first_word]
-        ends = words.ends[blocks.first_word + blocks.n_windows + width - 2]
+        spaced, word_starts = _single_spaced(words)
+        starts = word_starts[blocks.first_word]
+        ends = word_starts[blocks.first_word + blocks.n_windows + width - 1] - 1
         return {
             "doc_id": chunk["doc_id"].take(blocks.text_no),
             "block_no": blocks.block_no,
-            "text": [words.text.values[start:end].tobytes() for start, end in zip(starts, ends)],
+            "text": [spaced[start:end].tobytes() for start, end in zip(starts, ends)],
         }
 
     def parse(chunk: pa.RecordBatch) -> dict:
-        own, reference = (Words.verbatim(chunk[name]).hashes() for name in ("text", "reference"))
-        row, first, end = factorize(own, reference, np.asarray(chunk["is_own"]), width)
-        before = chunk["block_no"].to_numpy()[row] * np.int64(BLOCK_WINDOWS)
+        own = pa.RecordBatch.from_struct_array(chunk["stretches"].flatten())
+        against = owners(chunk["stretches"].value_lengths().to_numpy())
+        words = (Words.verbatim(side["text"]).hashes() for side in (own, chunk))
+        skipped = own["skipped"].to_numpy()
+        row, first, end = factorize(*words, np.asarray(own["is_own"]), width, against, skipped)
+        before = (own["block_no"].to_numpy() * np.int64(BLOCK_WINDOWS) + skipped)[row]
         spans = {"first_word": before + first, "end_word": before + end}
-        return {"doc_id": chunk["doc_id"].take(row), **spans}
+        return {"doc_id": own["doc_id"].take(row), **spans}
 
-    paired = join_side(pairs.select("doc_id").union(pairs.select("reference_id")).distinct())
-    wanted = texts.join(paired, "doc_id", "left_semi")
+    paired = stretches.select("doc_id").union(stretches.select("reference_id")).distinct()
+    wanted = texts.join(join_side(paired), "doc_id", "left_semi")
     blocks = store(map_texts(wanted, cut_blocks, "doc_id BIGINT, block_no INT, text STRING"))
-    both = (
-        pairs.join(blocks.toDF(*_REFERENCE, "reference").hint("merge"), _REFERENCE)
-        .join(blocks.hint("merge"), _BLOCK)
-        .withColumn("is_own", F.expr("doc_id = reference_id AND block_no = reference_no"))
+    stretch = F.struct(
+        *_BLOCK,
+        "skipped",
+        F.expr("doc_id = reference_id AND block_no = reference_no").alias("is_own"),
+        F.expr("substring_index(up_to_end, ' ', -n_words)").alias("text"),
+    )
+    at_references = (
+        stretches.join(blocks.hint("merge"), _BLOCK)
+        .selectExpr("*", "pmod(offset, 256) AS skipped", f"n_windows + {width - 1} AS n_words")
+        .selectExpr("*", "substring_index(text, ' ', skipped + n_words) AS up_to_end")
+        .select(*_REFERENCE, stretch.alias("stretch"))
+        .repartition(*_REFERENCE)
+        .groupBy(*_REFERENCE)
+        .agg(F.collect_list("stretch").alias("stretches"))
+        .join(blocks.toDF(*_REFERENCE, "text").hint("merge"), _REFERENCE)
     )
-    return map_texts(both, parse, "doc_id BIGINT, first_word INT, end_word INT")
+    return map_texts(at_references, parse, "doc_id BIGINT, first_word INT, end_word INT")
+
+
+def _single_spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words with one space after each, and the bounds of the words in those."""
+    stays = _covered(words.starts, words.ends, len(words.text.values))
+    spaced = np.where(stays, words.text.values, np.uint8(ord(" ")))
+    stays[words.ends] = True
+    return spaced[stays], bounds_of(words.ends - words.starts + 1)
 
 
 def _cut_spans(chunk: pa.RecordBatch) -> dict:
