@@ -6,9 +6,9 @@ feature by its deviation, which on rare words makes it need several times as man
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,13 @@ from topicsieve.functions.scores import best_class, probabilities
 from topicsieve.functions.vectors import each, slots, sum_slots, vector
 from topicsieve.operators.lookup import measure
 from topicsieve.operators.model import EmptyModelError, class_set, training_documents
-from topicsieve.operators.penalties import PenalizedFit
+from topicsieve.operators.packing import pack, unpack
+from topicsieve.operators.penalties import Examples, PenalizedFit
 from topicsieve.operators.scoring import sum_weights
-from topicsieve.operators.sparse import log_loss_sums
+from topicsieve.operators.sparse import Batches, log_loss_sums
 from topicsieve.operators.tally import WeightTable
 from topicsieve.operators.tokenizer import Tokenizer, occurrences
-from topicsieve.sources.folders import materialize_as_table
+from topicsieve.sources.folders import LARGE_ROWS, materialize_as_table, short_lived_data
 
 HASH_WIDTH = 2**20
 
@@ -96,7 +97,8 @@ def train_logistic(
     members = vector(membership(len(classes))[slot] for slot in trained).alias("members")
 
     examples = docs.select("features", members)
-    penalty, fitted = _fit(examples, used, len(trained), max_iterations)
+    with short_lived_data(corpus.sparkSession):
+        penalty, fitted = _fit(examples, used, len(trained), max_iterations)
     rows = used.append_column("weights", pa.array(list(fitted[:, :-1].T)))
     stored = measure(corpus.sparkSession.createDataFrame(rows))
     table = WeightTable.of(stored.frame, stored.n_bytes, len(trained))
@@ -108,9 +110,32 @@ def _fit(
     examples: DataFrame, used: pa.Table, n_classes: int, max_iterations: int
 ) -> tuple[float, np.ndarray]:
     """The penalty, and a row of coefficients per class."""
-    sums = partial(log_loss_sums, space=(used["token"].to_numpy(), np.ones(len(used))))
+
+    def sums(batches: Batches, models: np.ndarray) -> np.ndarray:
+        return log_loss_sums(batches, models, (range(n_used), np.ones(n_used)))
+
+    n_used, packed = len(used), _packed(Examples.of(examples), used["token"].to_numpy())
     squares = np.append(used["heat"].to_numpy(), examples.count())
-    curvatures = np.tile(TYPICAL_VARIANCE * squares, (n_classes, 1))
-    regression = PenalizedFit("the regression", examples, sums, curvatures, max_iterations)
+    curvatures = np.broadcast_to(TYPICAL_VARIANCE * squares, (n_classes, n_used + 1))
+    regression = PenalizedFit("the regression", packed, sums, curvatures, max_iterations)
     best = regression.compare(PENALTIES)
     return best.penalty, regression.fit(best.penalty, best.descent.point)
+
+
+def _packed(examples: Examples, used: np.ndarray) -> Examples:
+    """The examples stored batch by batch, with each feature as its place among the ``used``."""
+
+    def packed(batches: Batches) -> Batches:
+        columns = pd.Index(used)
+        for batch in batches:
+            features = batch["features"]
+            places = columns.get_indexer(features.values.to_numpy()).astype(np.int32)
+            features = pa.ListArray.from_arrays(features.offsets, places)
+            batch = batch.drop_columns("features").append_column("features", features)
+            yield pa.record_batch({"examples": [pack(batch)]})
+
+    def unpacked(rows: Batches) -> Batches:
+        return (unpack(value) for batch in rows for value in batch["examples"])
+
+    rows = materialize_as_table(examples.rows.mapInArrow(packed, "examples BINARY"), **LARGE_ROWS)
+    return Examples(rows, examples.n_entries, unpacked)
