@@ -41,3 +41,19 @@ def test_a_pass_reads_a_row_per_bundle_and_their_size_does_not_matter(
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     monkeypatch.setattr(bundles, "BUNDLE_BYTES", 1)
     assert learn() == pytest.approx(weights, rel=1e-6)
+
+
+def test_weighted_predictions_store_no_row_per_training_word(configure, monkeypatch, corpus):
+    configure(BUDGET_SETTING, 600)
+    sizes, write = [], folders.write_table
+
+    def watched(*arguments, **options):
+        table = write(*arguments, **options)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(folders, "write_table", watched)
+    weights = learn_word_weights(corpus, NEWS_CLASSES, Tokenizer(), min_reduction=0)
+    model, docs = train(corpus, NEWS_CLASSES, Tokenizer()), corpus.where("doc_id < 20")
+    compared = compare_weighted(model, weights, docs.drop("labels"), docs.drop("text"))
+    assert compared.where("loss IS NOT NULL").count() == 20 and max(sizes) <= N_DOCS
