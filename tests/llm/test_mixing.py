@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
@@ -18,7 +19,8 @@ from topicsieve.llm.mixing import (
     rake,
     tempered_targets,
 )
-from topicsieve.llm.topics import fit_topics
+from topicsieve.llm.topics import TERM_BUCKETS, fit_topics
+from topicsieve.llm.words import Words
 from topicsieve.sources.tables import local_table
 
 DOCUMENTS = "doc_id BIGINT, source STRING, lang STRING, text STRING"
@@ -186,6 +188,17 @@ def test_topics_do_not_depend_on_the_partitioning(spark):
     assert all(map(np.array_equal, one, other))
 
 
+def test_topics_are_learned_from_every_document_whatever_the_partitioning(spark):
+    # Each made-up word is in two documents, so it has no weight if either is left out.
+    texts = [f"pair{no // 2} kind{no // 2 % 3}" for no in range(6000)]
+    docs = documents(spark, enumerate(texts))
+    one, other = (fit_topics(docs.repartition(n), 3) for n in (1, 5))
+    terms = Words.alphanumeric(pa.array(texts)).hashes().values % TERM_BUCKETS
+    holders = np.bincount(terms, minlength=TERM_BUCKETS)
+    assert np.allclose(np.abs(one.weights), np.log(6001 / (holders + 1)) * (holders > 0))
+    assert all(map(np.array_equal, one, other))
+
+
 def test_profiles_of_odd_rows(spark):
     texts = ["Glaciers, rainfall and glaciers", "GLACIERS 2", None, "?", prose(200_000)]
     rows = [(no, None, "en", text) for no, text in enumerate(texts)]

@@ -1,9 +1,9 @@
 """Topics learned from the text, for a corpus that has no topic column.
 
 A document is its words weighted by TF-IDF, folded with random signs into a short vector. Latent
-semantic analysis of a bounded sample finds the directions in which documents differ most, and
-spherical k-means there finds the topics. The model is one matrix and one weight per hash bucket,
-about 1 MB whatever the corpus, and every document is then assigned by its whole text.
+semantic analysis of all documents finds the directions in which they differ most, and spherical
+k-means there, again of all documents, finds the topics. Tasks do the sums of every step. The model
+is one matrix and one weight per hash bucket, about 1 MB whatever the corpus.
 """
 
 from collections.abc import Iterator
@@ -23,14 +23,22 @@ from topicsieve.llm.frames import (
     text_chunks,
     valid_text,
 )
-from topicsieve.llm.words import Runs, Words, changes, owners, run_bounds
-from topicsieve.operators.sparse import summed, summed_in_blocks
+from topicsieve.llm.words import Runs, Words, changes, mix, owners, run_bounds
+from topicsieve.operators.convergence import converge
+from topicsieve.operators.sparse import summed_in_blocks
 
 TERM_BUCKETS = 2**18
 DIMENSIONS = 1024
 POWER_STEPS = 30
 RESTARTS = 10
 
+# Coordinates are rounded to multiples of one over this before they are summed. Their sums and those
+# of their products are then exact, and so the same in any order, for up to 2**29 documents.
+GRID = 2**12
+
+# The sums of all tasks are collected as they are up to this many numbers, and else added in Spark.
+MAX_COLLECTED_CELLS = 2**20
+
 
 class TopicModel(NamedTuple):
     """Each term's signed weight, the mean document, and a column of ``directions`` per topic."""
@@ -46,14 +54,20 @@ class TopicModel(NamedTuple):
 
 
 def fit_topics(
-    docs: DataFrame, n_topics: int = 8, sample_docs: int = 4000, seed: int = 0
+    docs: DataFrame,
+    n_topics: int = 8,
+    sample_docs: int | None = None,
+    seed: int = 0,
+    max_iterations: int = 300,
 ) -> TopicModel:
     """Learn up to ``n_topics`` topics, largest first, from the documents (``doc_id``, ``text``).
 
-    At most ``sample_docs`` rows are used, chosen by a hash whatever the partitioning. Their texts
-    count in full, however long, and only ``n_topics`` numbers for each reach the application. Null
-    and empty texts add nothing, repeated rows count again, and other columns are ignored. Texts
-    that are all alike, like no rows at all, give a single topic.
+    Every row counts with its whole text, whatever the partitioning, and only sums of a fixed size
+    reach the application. Null and empty texts add nothing, repeated rows count again, and other
+    columns are ignored. Texts that are all alike, like no rows at all, give a single topic.
+
+    Args:
+        sample_docs: For a quick preview, learn from at most this many rows, chosen by a hash.
     """
     if not 0 < n_topics <= DIMENSIONS:
         raise ValueError(f"n_topics must be from 1 to {DIMENSIONS}")
@@ -69,34 +83,36 @@ def fit_topics(
         sums = np.zeros((DIMENSIONS + 1, DIMENSIONS + 1))
         for chunk in text_chunks(batches):
             vectors = _vectors(Words.alphanumeric(chunk["text"]).hashes(), weights)
-            counted = np.column_stack([vectors, vectors.any(axis=1)])
+            counted = np.column_stack([_on_grid(vectors), vectors.any(axis=1)])
             sums += counted.T @ counted
         return sums.ravel()
 
     def project(chunk: pa.RecordBatch) -> dict:
-        vectors = _vectors(Words.alphanumeric(chunk["text"]).hashes(), weights)
+        vectors = _on_grid(_vectors(Words.alphanumeric(chunk["text"]).hashes(), weights))
         filled = vectors.any(axis=1)
-        points = _unit((vectors[filled] - mean) @ axes)
+        points = _on_grid(_unit((vectors[filled] - mean) @ axes))
         return {"key": chunk["key"].filter(filled), "point": as_vectors(points)}
 
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), valid_text("text").alias("text"))
-    sample = store(bounded_sample(texts, "key", sample_docs))
-    holders = summed(sample, count_holders, TERM_BUCKETS)
+    if sample_docs is not None:
+        texts = store(bounded_sample(texts, "key", sample_docs))
+    # Each task sends whole sums, so there are few tasks.
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    scanned = texts.select("text").coalesce(2 * n_cores)
+    holders = summed_in_blocks(scanned, count_holders, TERM_BUCKETS, shuffle=True)
     # A term of a single document links it with no other, and would only add noise.
-    rarity = np.log((sample.count() + 1) / (holders + 1)) * (holders > 1)
+    rarity = np.log((texts.count() + 1) / (holders + 1)) * (holders > 1)
     random = np.random.default_rng(seed)
     weights = (rarity * random.choice([-1, 1], TERM_BUCKETS)).astype(np.float32)
 
-    sums = summed_in_blocks(sample.coalesce(1), moments, (DIMENSIONS + 1) ** 2, shuffle=False)
+    sums = summed_in_blocks(scanned, moments, (DIMENSIONS + 1) ** 2, shuffle=True)
     sums = sums.reshape(DIMENSIONS + 1, -1)
     if not sums[-1, -1]:
         return TopicModel(weights, np.zeros(DIMENSIONS), np.zeros((DIMENSIONS, 1)))
     mean = sums[-1, :-1] / sums[-1, -1]
     axes = _main_axes(sums[:-1, :-1] - np.outer(sums[-1, :-1], mean), n_topics, random)
-    projected = map_texts(sample, project, "key BIGINT, point ARRAY<DOUBLE>").toArrow()
-    points = flat(projected.sort_by("key")["point"]).reshape(-1, n_topics)
-    trials = [_spherical_kmeans(points, n_topics, random) for _ in range(RESTARTS)]
-    centroids = max(trials, key=lambda trial: (points @ trial.T).max(axis=1).sum().round(6))
+    points = store(map_texts(texts, project, "key BIGINT, point ARRAY<DOUBLE>")).coalesce(n_cores)
+    centroids = _spherical_kmeans(points, _seeds(points, n_topics, random), max_iterations)
     return TopicModel(weights, mean, axes @ centroids.T)
 
 
@@ -108,20 +124,72 @@ def _main_axes(scatter: np.ndarray, k: int, random: np.random.Generator) -> np.n
     return axes
 
 
-def _spherical_kmeans(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centroids of unit vectors, seeded by k-means++ and moved until nothing is gained."""
-    centroids = points[[random.integers(len(points))]]
-    for _ in range(k - 1):
-        distances = ((points**2).sum(axis=1) - (points @ centroids.T).max(axis=1)).round(9).clip(0)
-        if distances.any():
-            chosen = random.choice(len(points), p=distances / distances.sum())
-            centroids = np.vstack([centroids, points[chosen]])
-    before = -np.inf
-    while (fit := (likeness := points @ centroids.T).max(axis=1).sum()) > before + 1e-9:
-        nearest, before = likeness.argmax(axis=1), fit
-        topics, sizes = np.unique(nearest, return_counts=True)
-        centroids = _unit((topics[np.argsort(-sizes, kind="stable"), None] == nearest) @ points)
-    return centroids
+def _seeds(points: DataFrame, k: int, random: np.random.Generator) -> list[np.ndarray]:
+    """For each restart, up to ``k`` starting centroids by k-means++. A pass draws one for each.
+
+    Every point waits for a random time that shrinks with its distance from the centroids so far.
+    The first to arrive is thus drawn in proportion to that distance.
+    """
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, own = batch["key"].to_numpy(), _unit(_coordinates(batch))
+            waits = np.full((RESTARTS, len(batch)), np.inf)
+            for centroids, salt, row in zip(trials, salts, waits):
+                likeness = (own @ centroids.T).max(axis=1, initial=-1)
+                distances = ((own**2).sum(axis=1) - likeness).round(9)
+                draws = ((mix(keys ^ salt) & 2**52 - 1) + 0.5) / 2**52
+                np.divide(-np.log(draws), distances, out=row, where=distances > 0)
+            firsts = {"wait": waits.min(axis=1), "point": as_vectors(own[waits.argmin(axis=1)])}
+            yield pa.record_batch({"trial_no": np.arange(RESTARTS), **firsts})
+
+    trials = [np.zeros((0, k))] * RESTARTS
+    for _ in range(k):
+        salts = random.integers(2**63, size=RESTARTS)
+        arrivals = points.mapInArrow(race, "trial_no BIGINT, wait DOUBLE, point ARRAY<DOUBLE>")
+        arrived = arrivals.where(F.col("wait") < np.inf).groupBy("trial_no")
+        for trial_no, point in arrived.agg(F.min(F.struct("wait", "point"))["point"]).collect():
+            trials[trial_no] = np.vstack([trials[trial_no], point])
+    return trials
+
+
+def _spherical_kmeans(
+    points: DataFrame, seeds: list[np.ndarray], max_iterations: int
+) -> np.ndarray:
+    """The centroids that fit all points best. Those of all restarts move in the same passes."""
+    trials, fits = list(seeds), np.zeros(len(seeds))
+    k = seeds[0].shape[1]
+    size = len(seeds) * k * (k + 1)
+    shuffle = points.rdd.getNumPartitions() * size > MAX_COLLECTED_CELLS
+
+    def member_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((len(trials), k, k + 1))
+        for own in map(_coordinates, batches):
+            counted = np.column_stack([own, np.ones(len(own))])
+            for centroids, total in zip(trials, sums):
+                nearest = (own @ centroids.T).round(9).argmax(axis=1)
+                total += (np.arange(k)[:, None] == nearest) @ counted
+        return sums.ravel()
+
+    def step() -> float:
+        before = fits.copy()
+        totals = summed_in_blocks(points.select("point"), member_sums, size, shuffle)
+        for trial_no, total in enumerate(totals.reshape(-1, k, k + 1)):
+            sizes = total[:, -1]
+            sums = total[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)], :-1]
+            trials[trial_no], fits[trial_no] = _unit(sums), np.linalg.norm(sums, axis=1).sum()
+        return (fits - before).max() / max(fits.max(), 1)
+
+    converge("learning the topics", step, max_iterations)
+    return trials[fits.round(6).argmax()]
+
+
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return flat(batch["point"]).reshape(len(batch), -1)
+
+
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors * GRID) / GRID
 
 
 def _term_counts(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
