@@ -88,7 +88,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens into a flatter mix. A document without tokens is never drawn."""
+    """Sample half the tokens into a flatter mix. A document without tokens is never drawn.
+
+    The topics of the mix are learned from all documents that reach this stage.
+    """
     profiles = profile_documents(docs)
     return _without(docs, mix(profiles, flatter_targets(profiles)).where("NOT sampled"))
 

@@ -1,5 +1,6 @@
 """The jobs and the pipeline on the sample tables."""
 
+import math
 import zlib
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import corpus_pipeline
 from tests.comparing import assert_rows, run_sql
 from tests.llm.test_quality_rules import COUNTS, plain_counts
 from tests.llm.texts import by_id, prose, with_clashes
-from topicsieve.llm import jobs, jobs_sql
+from topicsieve.llm import jobs, jobs_sql, mixing
 from topicsieve.llm.__main__ import main
 from topicsieve.llm.frames import store
 from topicsieve.llm.trigrams import train_language_model
@@ -181,3 +182,13 @@ def test_each_stage_takes_nulls_and_an_empty_table(spark, news_dir, stage):
     keeping = (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_contaminated)
     assert list(by_id(stage(spark, blank, news_dir))) == ([1] if stage in keeping else [])
     assert stage(spark, blank.limit(0), news_dir).count() == 0
+
+
+def test_the_last_stage_weighs_words_by_all_its_documents(spark, monkeypatch):
+    models, fit = [], mixing.fit_topics
+    monkeypatch.setattr(mixing, "fit_topics", lambda docs: models.append(fit(docs)) or models[-1])
+    # Made-up texts, whose rarest words are in two documents.
+    rows = [(no, f"pair{no // 2} kind{no // 2 % 8}", "en", "web", 12) for no in range(5000)]
+    kept = corpus_pipeline.sample_to_targets(spark, local_table(spark, rows, DOCUMENTS), "")
+    assert abs(models[0].weights).max() == pytest.approx(math.log(5001 / 3))
+    assert kept.count() == pytest.approx(2500, rel=0.05)
