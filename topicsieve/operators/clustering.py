@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.functions.labels import class_array, slot_of
+from topicsieve.operators.centroids import CLUSTER, Centroids, assigned, moved, summed_clusters
 from topicsieve.operators.convergence import converge
 from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import top_per_group
 from topicsieve.operators.scoring import predict
-from topicsieve.operators.sparse import Space, assign, cluster_sums, summed
+from topicsieve.operators.sparse import Space
 from topicsieve.operators.tokenizer import occurrences
-from topicsieve.sources.folders import materialize, materialize_as_table
+from topicsieve.session import PASS_SETTINGS, using_settings
+from topicsieve.sources.folders import (
+    LARGE_ROWS,
+    materialize,
+    materialize_as_table,
+    rolling_tables,
+    task_reader,
+)
 
 HASH_WIDTH = 2**20
 MAX_CENTROID_CELLS = 2**25
@@ -33,13 +41,14 @@ def cluster(
 
     A document is the idf-weighted set of its words, hashed into ``n_features`` buckets, which
     bounds the centroids. The documents of each ``group_no``, from 0 to below ``n_groups``, get
-    clusters of their own; as many groups as fit one broadcast are clustered at a time.
+    clusters of their own; as many groups as ``MAX_CENTROID_CELLS`` holds are clustered at a time.
 
     Every step assigns every document: one half of the corpus to the centroids of the other, then
     the other way round. So no document is compared with a centroid that it has pulled towards
     itself, which is what traps plain k-means on sparse text. The final centroids are those of both
-    halves. A step shuffles only each task's partial sums. Halves and starting clusters follow from
-    a document's words, so equal documents always end up together.
+    halves. A step shuffles only each task's partial sums, and hands the centroids on through the
+    shared folder. Halves and starting clusters follow from a document's words, so equal documents
+    always end up together.
     """
     per_turn = MAX_CENTROID_CELLS // (n_clusters * n_features)
     if per_turn == 0:
@@ -129,38 +138,39 @@ def _hashed_vectors(docs: DataFrame, n_clusters: int, n_features: int) -> DataFr
 def _cluster_groups(
     vectors: DataFrame, groups: range, n_clusters: int, n_features: int, max_iterations: int
 ) -> DataFrame:
-    """The arrays that the tasks refer to are broadcast by Spark along with their functions."""
-    space = used, _ = _feature_space(vectors, n_features)
-    group_starts = np.searchsorted(used, np.array(groups[1:]) * n_features)
-
-    def assigned_by(centroids: np.ndarray):
-        return lambda batches: (assign(batch, space, centroids) for batch in batches)
-
-    def sum_half(half: int, assigned) -> np.ndarray:
+    """Of each step, only the documents' summed similarity reaches the driver."""
+    spark, space = vectors.sparkSession, _feature_space(vectors, n_features)
+    bounds = np.searchsorted(space[0], np.array([*groups, groups.stop]) * n_features).tolist()
+    columns = dict(zip(groups, map(slice, bounds, bounds[1:])))
+    centroids = Centroids(n_clusters, spark.sparkContext.broadcast(space), columns)
+    # Each task loads all centroids and sends whole sums, so there are few tasks.
+    vectors = vectors.coalesce(spark.sparkContext.defaultParallelism)
+    halves, similarity = None, 0.0
+
+    def move_to(sums: DataFrame) -> DataFrame:
+        nonlocal centroids
+        table = store(moved(sums, centroids), **LARGE_ROWS)
+        centroids = centroids._replace(read=task_reader(table, [*CLUSTER, "centroid"]))
+        return table
+
+    def follow(half: int) -> DataFrame:
         rows = vectors.where(F.col("half") == half).select("features", "cluster_no")
-        size = n_clusters * len(used)
-        sums = summed(rows, lambda part: cluster_sums(assigned(part), space, n_clusters), size)
-        return sums.reshape(n_clusters, len(used))
-
-    def moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        parts = (np.split(matrix, group_starts, axis=1) for matrix in (centroids, sums))
-        return np.hstack(list(map(_moved_centroids, *parts)))
-
-    both, similarity = sum_half(1, iter), 0.0
-    centroids = moved(np.zeros_like(both), both)
+        return move_to(summed_clusters(rows, centroids))
 
     def step() -> float:
-        nonlocal both, centroids, similarity
-        before, similarity, both = similarity, 0.0, 0.0
-        for half in (0, 1):
-            sums = sum_half(half, assigned_by(centroids))
-            similarity, both = similarity + np.vdot(centroids, sums), both + sums
-            centroids = moved(centroids, sums)
+        nonlocal halves, similarity
+        halves = follow(0).union(follow(1))
+        before, similarity = similarity, sum(own for (own,) in halves[["similarity"]].collect())
         return 1 - before / similarity if similarity > 0 else 0.0
 
-    converge("k-means", step, max_iterations)
-    final = vectors.select("doc_id", "group_no", "features", "cluster_no")
-    return final.mapInArrow(assigned_by(moved(centroids, both)), final.schema).drop("features")
+    with rolling_tables(spark, keep=2) as store, using_settings(spark, PASS_SETTINGS):
+        follow(1)
+        converge("k-means", step, max_iterations)
+        if halves is not None:
+            move_to(halves)
+        final = vectors.select("doc_id", "group_no", "features", "cluster_no")
+        final = final.mapInArrow(lambda batches: assigned(batches, centroids), final.schema)
+        return materialize_as_table(final.drop("features"))
 
 
 def _feature_space(vectors: DataFrame, n_features: int) -> Space:
@@ -172,19 +182,3 @@ def _feature_space(vectors: DataFrame, n_features: int) -> Space:
     n_docs = pd.Series(features // n_features).map(group_docs).to_numpy(float)
     idf = np.log((n_docs + 1) / (holding + 1))
     return features[idf > 0], idf[idf > 0]
-
-
-def _moved_centroids(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """One group's sums as unit vectors. A cluster that won no document keeps its centroid.
-
-    The direction that the whole group shares is taken out first. Otherwise the largest cluster,
-    which resembles the group most, would draw in nearly every document.
-    """
-    shared = _unit_length(sums.sum(axis=0))
-    moved = _unit_length(sums - shared * (sums * shared).sum(axis=-1, keepdims=True))
-    return np.where(moved.any(axis=-1, keepdims=True), moved, centroids).astype(np.float32)
-
-
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-6)
