@@ -50,3 +50,8 @@ def test_a_table_that_arrow_cannot_open_travels_with_its_reader(spark, monkeypat
     table = spark.range(3)
     monkeypatch.setattr(type(table), "inputFiles", lambda _: ["made-up://store/part.parquet"])
     assert task_reader(table, ["id"])().to_pydict() == {"id": [0, 1, 2]}
+
+
+def test_finding_themes_collects_the_features_once_and_no_sums(small_model, docs, collected):
+    themes = clustering.discover_subtopics(small_model, docs).collect()
+    assert sum(row.n_stories for row in themes) == 120 and sum(collected) <= N_WORDS
