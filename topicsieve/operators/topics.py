@@ -1,32 +1,26 @@
 """Large class sets and the topic tree.
 
 With hundreds of codes a rare word has counts in few of them, and one vector over all codes would
-be mostly zeros. So the codes are cut into blocks, and a word has a vector only for the blocks in
-which it occurs. The codes themselves stay in a table.
+be mostly zeros. So a word has counts only for the codes in which it occurs. Documents are counted
+and scored in bundles, whose distinct words are all that is summed or joined. The codes themselves
+stay in a table.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.functions.labels import class_credit, gold_entries, training_entries
-from topicsieve.functions.scores import rounded
-from topicsieve.functions.vectors import each, slots, sum_slots, vector
-from topicsieve.operators.families import class_totals
+from topicsieve.functions.labels import gold_entries, training_entries
+from topicsieve.functions.scores import DECIMALS
+from topicsieve.operators.bundles import EVERY_BUNDLE, map_bundles
+from topicsieve.operators.code_scores import BundleScores, count_by_code
 from topicsieve.operators.grading import with_accuracy
-from topicsieve.operators.lookup import Sized, lookup, measure, size_up
-from topicsieve.operators.scoring import log_counts
-from topicsieve.operators.tally import add_up, of_words
-from topicsieve.operators.tokenizer import Tokenizer, bags, occurrences
-from topicsieve.sources.folders import cached_by_document, materialize, materialize_as_table
-
-BLOCK_WIDTH = 16
-
-# No token is empty, so this key is free for the document rows. Every block has one, through which
-# it learns the length of each document, even of one that shares no word with it.
-WHOLE_DOCUMENT = ""
+from topicsieve.operators.lookup import Sized, lookup, measure
+from topicsieve.operators.tokenizer import Tokenizer
+from topicsieve.sources.folders import materialize
 
 TOP_CHOICE = "top"
 
@@ -36,12 +30,13 @@ class CodeModels:
     """One multinomial model for each set of rival codes. A set is named by its ``choice``.
 
     Attributes:
-        weights: ``choice``, ``token``, ``block`` and the word's ``weights`` in that block.
+        words: Each ``token`` with its ``counts``, as pairs of a ``code_no`` and ``n``.
         constants: Each trained ``code`` of a set that has a vocabulary, with its prior and cost.
     """
 
-    weights: Sized
-    constants: Sized
+    words: DataFrame
+    constants: DataFrame
+    tokenizer: Tokenizer
 
     @classmethod
     def train(
@@ -52,30 +47,32 @@ class CodeModels:
         A document trains the sets of the codes that it names. A code's counts do not depend on its
         rivals, only its prior and its vocabulary do, so all sets share one pass.
         """
-        codes = measure(_numbered(choices))
-        counts = materialize(count_by_block(docs, labels, codes, tokenizer))
-        weights = vector(log_counts(of_words(slots("counts", BLOCK_WIDTH)))).alias("weights")
-        rows = counts.select("choice", "token", "block", weights).fillna({"token": WHOLE_DOCUMENT})
-        return cls(size_up(rows), measure(_code_constants(counts, codes)))
+        codes = measure(choices.withColumn("code_no", F.monotonically_increasing_id()))
+        counts = materialize(_count_words(docs, labels, codes, tokenizer))
+        return cls(counts.where("token IS NOT NULL"), _code_constants(counts, codes), tokenizer)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``code`` and ``log_score`` for each trained code of a document's ``choice``.
+    def choose(self, docs: DataFrame, rule: Callable[[BundleScores], pa.Table]) -> DataFrame:
+        """The ``doc_id``, ``place``, ``code`` and ``log_score`` that ``rule`` picks in each bundle.
 
-        ``docs`` are tokenized; one without a token has no rows.
+        A document without a token has no rows. Rows with the same id are scored together.
         """
-        rows = bags(docs, document_row=True).where("tf > 0").fillna({"token": WHOLE_DOCUMENT})
-        sums = sum_slots(each("tf * {weight}", weight=slots("weights", BLOCK_WIDTH)))
-        summed = (
-            lookup(rows, self.weights, ["choice", "token"])
-            .groupBy("doc_id", "block")
-            .agg(F.max("tf").alias("n_tokens"), sums.alias("sums"))
-            .select("doc_id", "n_tokens", "block", F.posexplode("sums").alias("slot", "evidence"))
-        )
-        return (
-            lookup(summed, self.constants, ["block", "slot"])
-            .where(F.isnotnull("code"))
-            .selectExpr("doc_id", "code", "log_prior + evidence - n_tokens * cost AS log_score")
+
+        def step(bags: pa.RecordBatch, found: pa.Table) -> pa.Table:
+            return rule(BundleScores(bags, found, DECIMALS))
+
+        tokens = F.flatten(F.collect_list("tokens")).alias("tokens")
+        texts = (
+            self.tokenizer.tokenize(docs.select("doc_id", "text").repartition("doc_id"))
+            .groupBy("doc_id")
+            .agg(tokens, F.max(F.size("tokens")).alias("n_tokens"))
+            .where("n_tokens > 0")
         )
+        everywhere = F.lit(EVERY_BUNDLE).alias("token")
+        constants = self.constants.select(everywhere, F.struct("*").alias("constants"))
+        table = self.words.unionByName(constants, allowMissingColumns=True)
+        id_type = docs.schema["doc_id"].dataType.simpleString()
+        schema = f"doc_id {id_type}, place INT, code STRING, log_score DOUBLE"
+        return map_bundles(texts, table, step, schema)
 
 
 def suggest_codes(
@@ -89,10 +86,7 @@ def suggest_codes(
     """Train on every ``code`` as one class set and rank the ``k`` best for each document."""
     choice = F.lit(TOP_CHOICE).alias("choice")
     models = CodeModels.train(train_docs, train_labels, codes.select("code", choice), tokenizer)
-    scores = models.score(tokenizer.tokenize(docs.select("doc_id", "text", choice)))
-    best_first = Window.partitionBy("doc_id").orderBy(rounded("log_score").desc(), F.desc("code"))
-    place = F.row_number().over(best_first).alias("place")
-    return scores.select("doc_id", place, "code", "log_score").where(F.col("place") <= k)
+    return models.choose(docs, lambda scores: scores.best(TOP_CHOICE, k))
 
 
 def predict_path(
@@ -104,26 +98,19 @@ def predict_path(
 ) -> DataFrame:
     """Walk each document down the tree, choosing among siblings with a model of just those.
 
-    The documents are tokenized and shuffled once. At each level a document is scored only against
-    the children of the code that it chose, so the work does not grow with the breadth of the tree.
-    A code has one parent, so no walk can visit a code twice.
+    The documents meet the counts of their words once, however deep the tree. At each level a
+    document is scored only against the children of the code that it chose. A code has one parent,
+    so no walk can visit a code twice.
     """
 
     def under(parent: str) -> Column:
-        return F.coalesce(F.concat(F.lit("under "), parent), F.lit(TOP_CHOICE)).alias("choice")
+        return F.coalesce(F.concat(F.lit("under "), parent), F.lit(TOP_CHOICE))
 
-    choices = topic_codes.select("code", under("parent_code"))
+    choice, below = under("parent_code").alias("choice"), under("code").alias("below")
+    choices = topic_codes.select("code", choice, below)
     models = CodeModels.train(train_docs, train_labels, choices, tokenizer)
-    best = F.max(F.struct(rounded("log_score"), "code", "log_score")).alias("best")
-    levels = []
-    with cached_by_document(tokenizer.tokenize(docs.select("doc_id", "text"))) as held:
-        walking = held.withColumn("choice", F.lit(TOP_CHOICE))
-        while not levels or not levels[-1].isEmpty():
-            chosen = models.score(walking).groupBy("doc_id").agg(best)
-            columns = ["doc_id", f"{len(levels) + 1} AS depth", "best.code", "best.log_score"]
-            levels.append(materialize_as_table(chosen.selectExpr(*columns)))
-            walking = held.join(levels[-1].select("doc_id", under("code")), "doc_id")
-    return reduce(DataFrame.union, levels)
+    paths = models.choose(docs, lambda scores: scores.walk(TOP_CHOICE))
+    return paths.withColumnRenamed("place", "depth")
 
 
 def ancestors(topic_codes: DataFrame) -> Sized:
@@ -204,55 +191,52 @@ def rollup_counts(corpus: DataFrame, topic_codes: DataFrame, tokenizer: Tokenize
     return topic_codes.select("code").join(totals, "code", "left").fillna(0)
 
 
-def count_by_block(
+def _count_words(
     docs: DataFrame, labels: DataFrame, codes: Sized, tokenizer: Tokenizer
 ) -> DataFrame:
-    """Each word's ``counts`` per block. Label lines become blocks before they meet their texts."""
+    """Each word's ``counts``. Those of the null token say how often each code is named."""
     entries = labels.select("doc_id", F.explode(training_entries("labels")).alias("code"))
-    mentions = vector(each("count_if(slot = {slot})", slot=range(BLOCK_WIDTH))).alias("mentions")
     named = (
         lookup(entries, codes, ["code"])
-        .where(F.isnotnull("block"))
-        .groupBy("doc_id", "choice", "block")
-        .agg(mentions)
+        .where(F.isnotnull("code_no"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("choice", "block", "mentions")).alias("blocks"))
+        .agg(F.collect_list("code_no").alias("code_nos"))
     )
     examples = tokenizer.tokenize(docs.select("doc_id", "text").join(named, "doc_id"))
-    rows = occurrences(examples.select("tokens", F.inline_outer("blocks")), document_row=True)
-    return add_up(rows, class_credit(BLOCK_WIDTH), ["choice", "block"])
-
-
-def _numbered(choices: DataFrame) -> DataFrame:
-    """Give each code a ``slot`` in a ``block`` of its rivals, which is named by its first code."""
-    place = F.row_number().over(Window.partitionBy("choice").orderBy("code")) - 1
-    in_block = Window.partitionBy("choice", F.floor(F.col("place") / BLOCK_WIDTH))
-    block, slot = F.min("code").over(in_block), F.col("place") % BLOCK_WIDTH
-    numbered = choices.withColumn("place", place)
-    return numbered.select("code", "choice", block.alias("block"), slot.alias("slot"))
+    # A bundle's sums are shuffled as they are, so a task only adds up its own share of the words.
+    return (
+        examples.select("tokens", "code_nos")
+        .mapInArrow(count_by_code, "token STRING, code_nos ARRAY<BIGINT>, counts ARRAY<BIGINT>")
+        .repartition("token")
+        .select("token", F.inline(F.arrays_zip("code_nos", "counts")).alias("code_no", "n"))
+        .groupBy("token", "code_no")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("code_no", "n")).alias("counts"))
+    )
 
 
 def _code_constants(counts: DataFrame, codes: Sized) -> DataFrame:
     """Each trained code's ``log_prior`` among its rivals and its ``cost`` per token."""
-    position = ["block", "slot"]
-    used = counts.select("block", "token", F.posexplode("counts").alias("slot", "n"))
+    used = counts.select("token", F.inline("counts"))
     vocabularies = (
-        lookup(used.where("n > 0 AND token IS NOT NULL"), codes, position)
+        lookup(used.where("token IS NOT NULL"), codes, ["code_no"])
         .groupBy("choice")
         .agg(F.count_distinct("token").alias("vocabulary"))
     )
     smoothed_docs = F.col("n_docs") + 1
     prior = smoothed_docs / F.sum(smoothed_docs).over(Window.partitionBy("choice"))
     return (
-        counts.groupBy("block")
-        .agg(*class_totals(BLOCK_WIDTH))
-        .select("block", "class_tokens", F.posexplode("class_docs").alias("slot", "n_docs"))
-        .where(F.col("n_docs") > 0)
-        .join(codes.frame, position)
+        used.groupBy("code_no")
+        .agg(
+            F.expr("sum(if(token IS NULL, n, 0)) AS n_docs"),
+            F.expr("sum(if(token IS NULL, 0, n)) AS n_tokens"),
+        )
+        .join(codes.frame, "code_no")
         .join(vocabularies, "choice")
         .select(
             *codes.frame.columns,
             F.log(prior).alias("log_prior"),
-            F.expr("ln(class_tokens[slot] + vocabulary) AS cost"),
+            F.expr("ln(n_tokens + vocabulary) AS cost"),
         )
     )
