@@ -43,3 +43,30 @@ def test_a_walk_stores_one_table_however_deep_the_tree(spark, monkeypatch):
     paths = topics.predict_path(corpus, corpus, docs_of(spark, texts), codes, Tokenizer())
     assert_rows(paths, expected)
     assert len(expected) == 10 and len(written) == 1
+
+
+def test_many_codes_are_counted_and_scored_a_bundle_at_a_time(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(bundles, "BUNDLE_BYTES", 1)
+    bundle = bundles._bundle
+
+    def bounded(docs):
+        if len(docs) > 7:
+            raise MemoryError("a task holds more than a bundle")
+        return bundle(docs)
+
+    def text() -> str:
+        return " ".join(f"w{draw.randrange(60)}" for _ in range(draw.randint(1, 9)))
+
+    monkeypatch.setattr(bundles, "_bundle", bounded)
+    draw, names = random.Random(0), [f"C{no}" for no in range(40)]
+    training = [(text(), ",".join(draw.choices(names, k=3))) for _ in range(80)] + [("", "C1,C1")]
+    texts, corpus = [*(text() for _ in range(30)), "unseen"], corpus_of(spark, training)
+    codes = local_table(spark, [(name,) for name in [*names, "UNUSED"]], "code STRING")
+    expected = [
+        (doc_id, place, *pair)
+        for doc_id, own in enumerate(texts)
+        for place, pair in enumerate(ranked(training, names, own)[:3], 1)
+    ]
+    found = topics.suggest_codes(corpus, corpus, docs_of(spark, texts), codes, Tokenizer())
+    assert_rows(found, expected)
