@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.small_corpus import corpus_of
 from topicsieve import NEWS_CLASSES, Tokenizer, train
-from topicsieve.operators import bundles, penalties
+from topicsieve.operators import bundles, penalties, word_weights
 from topicsieve.operators.lookup import BUDGET_SETTING
+from topicsieve.operators.sparse import word_weight_sums
 from topicsieve.operators.word_weights import compare_weighted, learn_word_weights
 from topicsieve.sources import folders
 
@@ -57,3 +60,42 @@ def test_weighted_predictions_store_no_row_per_training_word(configure, monkeypa
     model, docs = train(corpus, NEWS_CLASSES, Tokenizer()), corpus.where("doc_id < 20")
     compared = compare_weighted(model, weights, docs.drop("labels"), docs.drop("text"))
     assert compared.where("loss IS NOT NULL").count() == 20 and max(sizes) <= N_DOCS
+
+
+def test_passes_read_cached_bundles_that_hold_each_words_counts_once(monkeypatch, corpus):
+    read = []
+
+    def watched(name, examples, *others):
+        assert examples.rows.is_cached
+        read.append(examples.rows)
+        batches = list(examples.unpack(examples.rows.toArrow().to_batches()))
+        assert sum(map(len, batches)) == N_DOCS
+        assert all(len(batch["counts"].values.dictionary) <= 33 for batch in batches)
+        return penalties.PenalizedFit(name, examples, *others)
+
+    monkeypatch.setattr(word_weights, "PenalizedFit", watched)
+    assert learn_word_weights(corpus, NEWS_CLASSES, Tokenizer(), min_reduction=0).count() == 33
+    assert [rows.is_cached for rows in read] == [False]
+
+
+def test_documents_that_share_a_vocabulary_add_up_as_they_do_one_by_one():
+    draw = np.random.default_rng(0)
+    features, counts = draw.integers(0, 15, 20), draw.integers(5, 50, (20, 3))
+    weights, priors, sizes = draw.random((2, 15)), draw.random(3), np.array([700.0, 800.0, 900.0])
+    docs, expected = [], np.zeros((2, 17))
+    for no, length in enumerate([1] * 20 + [4] * 600 + [7, 2, 7, 20]):
+        words, tf = draw.choice(20, length, replace=False), draw.integers(1, 5, length)
+        members, is_held = draw.permutation([1, no % 2, 0]), no % 50 < 10
+        docs.append({"words": words, "tf": tf, "members": members, "is_held": is_held})
+        own = np.outer(tf, members) * is_held
+        evidence = tf[:, None] * np.log((counts[words] + 1 - own) / (sizes - own.sum(axis=0)))
+        for weight, row in zip(weights, expected):
+            odds = np.exp(priors + weight[features[words]] @ evidence)
+            shares, target = odds / odds.sum(), members / members.sum()
+            row[15 + is_held] -= target @ np.log(shares)
+            np.add.at(row, features[words], evidence @ (shares - target) * (not is_held))
+    batch = pa.RecordBatch.from_pylist(docs)
+    for name, values in {"features": features, "counts": counts}.items():
+        encoded = pa.DictionaryArray.from_arrays(batch["words"].values, values.tolist())
+        batch = batch.append_column(name, pa.ListArray.from_arrays(batch["words"].offsets, encoded))
+    assert word_weight_sums([batch], weights, range(15), priors, sizes) == pytest.approx(expected)
