@@ -206,6 +206,14 @@ def test_the_boundary_follows_the_cost(spark):
     assert cheapest_boundary(cores, Threshold(80)) == 10
 
 
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_a_large_group_of_copies_does_not_make_sets_enumerate_their_subsets(spark, n_edits):
+    rows = copies_without_their_original(2000, words(120, 100), n_edits)
+    rows += [(-no, f"{prose(100, no // 2)} {no}") for no in range(2, 42)]
+    cores = shingles.shingle_sets(documents(spark, rows), 5, 80).cores
+    assert cheapest_boundary(cores, Threshold(80)) == 0
+
+
 def test_a_threshold_of_one_half_is_refused():
     with pytest.raises(ValueError):
         Threshold(50)

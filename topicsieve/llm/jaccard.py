@@ -55,9 +55,8 @@ def jaccard_join(
     sets = shingle_sets(docs, shingle_words, threshold.pct)
     if boundary is None:
         boundary = cheapest_boundary(sets.cores, threshold)
-    cores = sets.cores.drop("n_sets")
-    choices = join_side(_choose_families(cores, threshold, boundary))
-    chosen = cores.join(choices, "set_id", "left")
+    choices = join_side(_choose_families(sets.cores, threshold, boundary))
+    chosen = sets.cores.join(choices, "set_id", "left")
     chosen = chosen.withColumn("family", F.coalesce("family", "set_id"))
     sizes = size_up(store(chosen.groupBy("family").agg(F.count("*").alias("n_members"))))
     centres = store(_consensus(chosen, sizes))
@@ -97,8 +96,10 @@ def _choose_families(cores: DataFrame, threshold: Threshold, boundary: int) -> D
     """
     has_slack = threshold.slack(F.col("n_shingles"), F.col("n_skipped")) >= 0
     size_class = F.floor(F.log("n_shingles") / math.log(1.5)).alias("size_class")
-    entries = signatures(cores, "set_id", threshold, boundary).select(
-        "signature", size_class, "set_id", "n_skipped", has_slack.alias("has_slack")
+    entries = store(
+        signatures(cores, "set_id", threshold, boundary).select(
+            "signature", size_class, "set_id", "n_skipped", has_slack.alias("has_slack")
+        )
     )
     # Signatures outnumber the documents, so broadcasting these would cost too much memory.
     leaders = store(

@@ -32,8 +32,7 @@ class ShingleSets:
     Attributes:
         documents: ``doc_id``, ``n_shingles``, ``set_id`` and that set's ``n_docs``. Empty sets
             are not merged.
-        cores: ``set_id``, ``n_shingles``, ``n_docs`` and the ``core``, rarest shingle first, with
-            the number of sets that hold each (``n_sets``; a lower bound for hot shingles).
+        cores: ``set_id``, ``n_shingles``, ``n_docs`` and the ``core``, rarest shingle first.
     """
 
     documents: DataFrame
@@ -165,14 +164,11 @@ def _cores(shared: DataFrame, sets: DataFrame, n_buckets: int, min_shared_pct: i
             own_sets.take(row[order[bounds[:-1]]])
             .drop_columns("bucket")
             .append_column("core", as_lists(shingle[order], bounds))
-            .append_column("n_sets", as_lists(n_sets[order], bounds))
         )
 
     bucket = _bucket_of(F.col("set_id"), n_buckets).cast("int").alias("bucket")
     addressed = sets.select(bucket, "set_id", "n_shingles", "n_docs")
-    schema = (
-        "set_id BIGINT, n_shingles BIGINT, n_docs BIGINT, core ARRAY<BIGINT>, n_sets ARRAY<BIGINT>"
-    )
+    schema = "set_id BIGINT, n_shingles BIGINT, n_docs BIGINT, core ARRAY<BIGINT>"
     buckets = shared.groupBy("bucket").cogroup(addressed.groupBy("bucket"))
     return buckets.applyInArrow(assemble, schema)
 

@@ -55,13 +55,25 @@ def n_unshared() -> Column:
 
 
 def cheapest_boundary(cores: DataFrame, threshold: Threshold) -> int:
-    """The boundary with the least sum of subsets enumerated and list entries scanned."""
+    """The boundary with the least sum of subsets enumerated and list entries scanned.
+
+    A list counts one entry for each different shingle that its sets go on with, as subsets can only
+    tell those apart. Copies go on alike and are scanned as one family, so however many there are,
+    they do not make it worth enumerating their subsets, nor those of all smaller sets.
+    """
     length = threshold.prefix_length()
-    n_subsets = length.cast("double") * (length + 1) / 2
-    n_scanned = F.aggregate(F.slice("n_sets", 1, length), F.lit(0.0), lambda n, more: n + more)
-    by_size = cores.where(F.col("n_shingles") <= MAX_BOUNDARY).groupBy("n_shingles")
+    steps = F.arrays_zip(F.slice("core", 1, length), F.slice("core", 2, length))
+    entries = cores.where(F.col("n_shingles") <= MAX_BOUNDARY).select(
+        "n_shingles", ((length + 1) / 2).alias("n_subsets"), F.inline(steps).alias("list", "next")
+    )
+    by_size = (
+        entries.groupBy("list", "n_shingles")
+        .agg(F.count("*").alias("n_sets"), F.sum("n_subsets").alias("n_subsets"))
+        .join(entries.groupBy("list").agg(F.count_distinct("next").alias("n_scanned")), "list")
+        .groupBy("n_shingles")
+    )
     saved_if_light = np.zeros(MAX_BOUNDARY + 1)
-    for size, saved in by_size.agg(F.sum(n_scanned - n_subsets)).collect():
+    for size, saved in by_size.agg(F.expr("sum(n_sets * n_scanned - n_subsets)")).collect():
         saved_if_light[size] = saved
     return int(np.argmax(np.cumsum(saved_if_light)))
 
