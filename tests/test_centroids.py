@@ -1,13 +1,16 @@
 """The centroids of k-means stay away from the driver. The texts are made up."""
 
 import random
+import re
 
 import pytest
 
 from tests.small_corpus import docs_of
 from topicsieve import Tokenizer
 from topicsieve.operators import clustering
+from topicsieve.sources import folders
 from topicsieve.sources.folders import exists, rolling_tables, task_reader
+from topicsieve.sources.tables import local_table
 
 N_WORDS = 37
 
@@ -55,3 +58,34 @@ def test_a_table_that_arrow_cannot_open_travels_with_its_reader(spark, monkeypat
 def test_finding_themes_collects_the_features_once_and_no_sums(small_model, docs, collected):
     themes = clustering.discover_subtopics(small_model, docs).collect()
     assert sum(row.n_stories for row in themes) == 120 and sum(collected) <= N_WORDS
+
+
+def test_finding_themes_leaves_the_features_in_the_shared_folder(small_model, docs, collected):
+    themes = clustering.discover_subtopics(small_model, docs).collect()
+    assert sum(row.n_stories for row in themes) == 120 and collected == []
+
+
+def test_finding_themes_broadcasts_no_table_of_stories(small_model, docs, monkeypatch, capsys):
+    write_table = folders.write_table
+
+    def explained(frame, path, **options):
+        frame.explain()
+        return write_table(frame, path, **options)
+
+    monkeypatch.setattr(folders, "write_table", explained)
+    themes = clustering.discover_subtopics(small_model, docs)
+    assert sum(row.n_stories for row in themes.collect()) == 120
+    themes.explain()
+    assert set(re.findall(r"(\w+Join) \[doc_id#", capsys.readouterr().out)) == {"ShuffledHashJoin"}
+
+
+def test_groups_without_telling_features_leave_the_others_their_own(spark):
+    # Group 0 holds only copies, group 1 nothing, and group 2 two themes.
+    draw = random.Random(0)
+    rows = [(n, 2, [f"{n % 2}-{w}" for w in draw.sample(range(9), 5)]) for n in range(100)]
+    rows += [(n, 0, ["vote"]) for n in range(100, 110)]
+    docs = local_table(spark, rows, "doc_id BIGINT, group_no INT, tokens ARRAY<STRING>")
+    found = clustering.cluster(docs, n_clusters=4, n_groups=3).collect()
+    pairs = {(row.cluster_no, row.doc_id % 2) for row in found if row.group_no == 2}
+    assert len(found) == 110 and len(pairs) == len(dict(pairs))
+    assert len({row.cluster_no for row in found if row.group_no == 0}) == 1

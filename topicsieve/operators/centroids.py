@@ -11,10 +11,10 @@ from typing import NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from topicsieve.operators.sparse import Batches, assign, cluster_sums
+from topicsieve.operators.sparse import Batches, Space, assign, cluster_sums
 
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,31 +29,28 @@ class Centroids(NamedTuple):
     """What a task needs in order to use the centroids.
 
     Attributes:
-        space: The features in use, with their weights.
-        columns: For each group, where its features lie in the space.
+        read_features: Loads each ``feature`` in use with its ``rarity``, whose log is its weight.
+        columns: For each group, where its features lie among all of them in ascending order.
         read: Loads the stored centroids. Without any, documents stay in their starting clusters.
     """
 
     n_clusters: int
-    space: Broadcast
+    read_features: Callable[[], pa.Table]
     columns: dict[int, slice]
     read: Callable[[], pa.Table] | None = None
 
 
 def assigned(batches: Batches, centroids: Centroids) -> Batches:
     """The documents with the ``cluster_no`` of their most similar centroid."""
-    if centroids.read is None:
-        return batches
-    matrix = _loaded(centroids)
-    return (assign(batch, centroids.space.value, matrix) for batch in batches)
+    return _assigned(batches, centroids, _space(centroids))
 
 
 def summed_clusters(docs: DataFrame, centroids: Centroids) -> DataFrame:
     """Assign the documents, and add up those of each cluster."""
 
     def task_sums(batches: Batches) -> Batches:
-        docs, space = assigned(batches, centroids), centroids.space.value
-        sums = cluster_sums(docs, space, centroids.n_clusters)
+        space = _space(centroids)
+        sums = cluster_sums(_assigned(batches, centroids, space), space, centroids.n_clusters)
         for cluster_no, row in enumerate(np.split(sums, centroids.n_clusters)):
             for group_no, columns in centroids.columns.items():
                 yield _row(group_no, cluster_no, row[columns])
@@ -87,6 +84,20 @@ def moved(sums: DataFrame, centroids: Centroids) -> DataFrame:
     return groups.applyInArrow(move, f"{_SUMS}, centroid BINARY, similarity DOUBLE")
 
 
+def _assigned(batches: Batches, centroids: Centroids, space: Space) -> Batches:
+    if centroids.read is None:
+        return batches
+    matrix = _loaded(centroids)
+    return (assign(batch, space, matrix) for batch in batches)
+
+
+def _space(centroids: Centroids) -> Space:
+    features, rarity = (column.to_numpy() for column in centroids.read_features().columns)
+    # Each stored file is in order, so a stable sort only has to merge them.
+    order = np.argsort(features, kind="stable")
+    return features[order], np.log(rarity[order])
+
+
 def _row(group_no: int, cluster_no: int, total: np.ndarray, **more) -> pa.RecordBatch:
     cells = np.flatnonzero(total).astype(np.int32)
     filled = {"cells": cells.tobytes(), "values": total[cells].tobytes()}

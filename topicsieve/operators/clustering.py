@@ -1,9 +1,8 @@
 """Grouping documents by their words alone, with spherical k-means (Dhillon and Modha, 2001)."""
 
 from functools import reduce
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from topicsieve.operators.lookup import lookup, measure
 from topicsieve.operators.model import Model
 from topicsieve.operators.ranking import top_per_group
 from topicsieve.operators.scoring import predict
-from topicsieve.operators.sparse import Space
 from topicsieve.operators.tokenizer import occurrences
 from topicsieve.session import PASS_SETTINGS, using_settings
 from topicsieve.sources.folders import (
@@ -58,7 +56,7 @@ def cluster(
     for first in range(0, n_groups, per_turn):
         groups = range(first, min(first + per_turn, n_groups))
         own = vectors.where(f"group_no BETWEEN {first} AND {groups[-1]} AND size(features) > 0")
-        turns.append(_cluster_groups(own, groups, n_clusters, n_features, max_iterations))
+        turns.append(_cluster_groups(own, groups, n_clusters, max_iterations))
     return reduce(DataFrame.union, turns)
 
 
@@ -79,7 +77,7 @@ def discover_subtopics(
     """
     docs = materialize(model.tokenizer.tokenize(stories.select("doc_id", "text")))
     group_no = slot_of("prediction", model.classes).alias("group_no")
-    grouped = docs.join(predict(model, docs).select("doc_id", group_no), "doc_id")
+    grouped = _joined_by_shuffle(docs, predict(model, docs).select("doc_id", group_no))
     members = materialize(cluster(grouped, themes_per_class, len(model.classes), n_features))
 
     theme, in_class = ["group_no", "cluster_no"], Window.partitionBy("group_no")
@@ -88,8 +86,9 @@ def discover_subtopics(
         .agg(F.count("*").alias("n_stories"), F.min("doc_id").alias("example_story_id"))
         .withColumn("class_stories", F.sum("n_stories").over(in_class))
     )
+    word_sets = docs.withColumn("tokens", F.array_distinct("tokens"))
     holders = (
-        occurrences(docs.withColumn("tokens", F.array_distinct("tokens")).join(members, "doc_id"))
+        occurrences(_joined_by_shuffle(word_sets, members))
         .groupBy(*theme, "token")
         .agg(F.count("*").alias("holding"))
         .withColumn("class_holding", F.sum("holding").over(Window.partitionBy("group_no", "token")))
@@ -120,6 +119,14 @@ def discover_subtopics(
     )
 
 
+def _joined_by_shuffle(docs: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Both sides have a row per document, so neither may be broadcast through the driver.
+
+    Left to itself, Spark judges them by the size of compressed files, which is many times too low.
+    """
+    return docs.join(assignments.hint("shuffle_hash"), "doc_id")
+
+
 def _hashed_vectors(docs: DataFrame, n_clusters: int, n_features: int) -> DataFrame:
     """Each group has its own range of feature numbers, so groups never meet in a centroid."""
     if "group_no" not in docs.columns:
@@ -136,13 +143,14 @@ def _hashed_vectors(docs: DataFrame, n_clusters: int, n_features: int) -> DataFr
 
 
 def _cluster_groups(
-    vectors: DataFrame, groups: range, n_clusters: int, n_features: int, max_iterations: int
+    vectors: DataFrame, groups: range, n_clusters: int, max_iterations: int
 ) -> DataFrame:
-    """Of each step, only the documents' summed similarity reaches the driver."""
-    spark, space = vectors.sparkSession, _feature_space(vectors, n_features)
-    bounds = np.searchsorted(space[0], np.array([*groups, groups.stop]) * n_features).tolist()
+    """The driver gets only each group's number of features, and each step's summed similarity."""
+    spark, features = vectors.sparkSession, materialize_as_table(_shared_features(vectors))
+    widths = dict(features.groupBy("group_no").count().collect())
+    bounds = [0, *accumulate(widths.get(group_no, 0) for group_no in groups)]
     columns = dict(zip(groups, map(slice, bounds, bounds[1:])))
-    centroids = Centroids(n_clusters, spark.sparkContext.broadcast(space), columns)
+    centroids = Centroids(n_clusters, task_reader(features, ["feature", "rarity"]), columns)
     # Each task loads all centroids and sends whole sums, so there are few tasks.
     vectors = vectors.coalesce(spark.sparkContext.defaultParallelism)
     halves, similarity = None, 0.0
@@ -173,12 +181,18 @@ def _cluster_groups(
         return materialize_as_table(final.drop("features"))
 
 
-def _feature_space(vectors: DataFrame, n_features: int) -> Space:
-    """The features that several documents of a group hold, but not all."""
-    group_docs = dict(vectors.groupBy("group_no").count().collect())
-    holders = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    shared = holders.where(F.col("count") >= MIN_DOCS_PER_FEATURE).toArrow().sort_by("feature")
-    features, holding = (column.to_numpy() for column in shared.columns)
-    n_docs = pd.Series(features // n_features).map(group_docs).to_numpy(float)
-    idf = np.log((n_docs + 1) / (holding + 1))
-    return features[idf > 0], idf[idf > 0]
+def _shared_features(vectors: DataFrame) -> DataFrame:
+    """The features that several documents of a group hold, but not all, with their ``rarity``."""
+    group_docs = measure(vectors.groupBy("group_no").agg(F.count("*").alias("n_docs")))
+    holders = (
+        vectors.select("group_no", F.explode("features").alias("feature"))
+        .groupBy("group_no", "feature")
+        .agg(F.count("*").alias("holding"))
+        .where(F.col("holding") >= MIN_DOCS_PER_FEATURE)
+    )
+    return (
+        lookup(holders, group_docs, ["group_no"])
+        .where("holding < n_docs")
+        .selectExpr("group_no", "feature", "(n_docs + 1) / (holding + 1) AS rarity")
+        .sortWithinPartitions("feature")
+    )
